@@ -1,0 +1,334 @@
+"""Gini decision trees and random forests whose size may grow with the data.
+
+MLlib assembles a whole model in one process, and an unpruned tree is as large as its training
+table. Here only the crown of each tree is held in one place. Its large nodes are split from
+class histograms, a level of all trees per pass. Rows are then shuffled by tree and crown node,
+and each task finishes a subtree of bounded size and scores the rows that fell into it
+(the scheme of PLANET; Panda, Herbach, Basu and Bayardo, 2009).
+
+The root is node 1, and the children of node n are 2n and 2n + 1.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from fractions import Fraction
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from creditloom.functions.numbers import literal
+from creditloom.models.blocks import Blocks, as_matrix
+from creditloom.operators.sampling import SEED, train_rows
+from creditloom.runtime import checkpoint, parallelism, small_table
+
+FOREST_SIZE = 500
+MAX_DEPTH = 30
+ROWS_PER_SUBTREE = 250_000
+# The pruned tree: fewest rows to split a node, fewest in a leaf, and the complexity parameter.
+MIN_SPLIT = 20
+MIN_LEAF = 7
+COMPLEXITY = Fraction(1, 100)
+
+# Histograms count three kinds of rows: unpaid and paid ones to learn from, and those only scored.
+_KINDS = 3
+_KIND = "IF(split = 'train', nvl(status, 2), 2)"
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+
+# Per split node, the feature and the last of its bins that goes to the lower child.
+Splits = dict[int, tuple[int, int]]
+
+
+@dataclass(frozen=True)
+class _Growth:
+    """How trees grow. ``thresholds`` holds the upper edges of each feature's bins."""
+
+    thresholds: list[np.ndarray]
+    features_per_split: int
+    trees: int = 1
+    bootstrap: bool = False
+    min_leaf: int = 1
+    seed: int = SEED
+
+
+def decision_tree(
+    rows: DataFrame, features: Sequence[str], bins: int = 128, rows_per_subtree: int = ROWS_PER_SUBTREE
+) -> DataFrame:
+    """Grow one unpruned tree on the train rows and add every row's ``leaf`` and that leaf's ``p_paid``."""
+    growth = _Growth(_thresholds(rows, features, bins), len(features))
+    return _grow_and_score(rows, features, growth, "0", "true", rows_per_subtree)
+
+
+def random_forest(
+    rows: DataFrame,
+    features: Sequence[str],
+    keys: Sequence[str] = ("loan_id",),
+    trees: int = FOREST_SIZE,
+    bins: int = 32,
+    seed: int = SEED,
+    rows_per_subtree: int = ROWS_PER_SUBTREE,
+) -> DataFrame:
+    """Grow unpruned trees on bootstraps of the train rows, and give the other rows their mean ``p_paid``.
+
+    Each split chooses among the square root of the number of features. A row's count in each
+    bootstrap is a Poisson draw from a hash of its ``keys``, so a repeated task draws the same.
+    """
+    growth = _Growth(_thresholds(rows, features, bins), round(len(features) ** 0.5), trees, bootstrap=True, seed=seed)
+    draw = f"shiftrightunsigned(xxhash64({seed}, {', '.join(keys)}), 12)"
+    return _grow_and_score(rows, features, growth, draw, "split != 'train'", rows_per_subtree).drop("leaf")
+
+
+@dataclass(frozen=True)
+class PrunedTree:
+    """A small tree: per split node its feature and threshold, and per node its unpaid and paid train rows."""
+
+    splits: dict[int, tuple[str, float]]
+    counts: dict[int, tuple[int, int]]
+
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        min_split: int = MIN_SPLIT,
+        min_leaf: int = MIN_LEAF,
+        complexity: Fraction | float = COMPLEXITY,
+        bins: int = 128,
+    ) -> PrunedTree:
+        """Grow on the train rows, keeping subtrees that save ``complexity`` of the root's errors per split.
+
+        A node with fewer errors than one split must save is never opened, so each level has at
+        most 1 / complexity open nodes however large the table is.
+        """
+        train = train_rows(rows)
+        growth, n = _Growth(_thresholds(rows, features, bins), len(features), min_leaf=min_leaf), train.count()
+        if not n:
+            return cls({}, {1: (0, 0)})
+
+        def worth_opening(kinds: np.ndarray, root: np.ndarray) -> bool:
+            return kinds.sum() >= min_split and kinds[:2].min() >= complexity * int(root[:2].min())
+
+        (grown,), (kinds,) = _grow_crowns(Blocks(train, ["0", _KIND, *features], n), growth, worth_opening)
+        counts = {node: (int(unpaid), int(paid)) for node, (unpaid, paid, _) in kinds.items()}
+
+        def prune(node: int) -> tuple[int, list[int]]:
+            if node in grown:
+                (left_errors, left), (right_errors, right) = prune(2 * node), prune(2 * node + 1)
+                errors, kept = left_errors + right_errors, [node, *left, *right]
+                if min(counts[node]) - errors >= complexity * min(counts[1]) * len(kept):
+                    return errors, kept
+            return min(counts[node]), []
+
+        kept = {node: grown[node] for node in prune(1)[1]}
+        splits = {node: (features[place], float(growth.thresholds[place][cut])) for node, (place, cut) in kept.items()}
+        return cls(splits, {node: pair for node, pair in counts.items() if node == 1 or node // 2 in splits})
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``leaf`` and the share ``p_paid`` of that leaf's train rows."""
+
+        def descend(node: int, at_leaf: Callable[[int], str]) -> str:
+            if node not in self.splits:
+                return at_leaf(node)
+            feature, threshold = self.splits[node]
+            return f"IF({feature} <= {literal(threshold)}, {descend(2 * node, at_leaf)}, {descend(2 * node + 1, at_leaf)})"
+
+        leaf, p_paid = descend(1, "{}L".format), descend(1, lambda node: literal(self.paid_share(node)))
+        return rows.withColumns({"leaf": F.expr(leaf), "p_paid": F.expr(p_paid)})
+
+    def rules(self, spark: SparkSession) -> DataFrame:
+        """Each leaf with the SQL condition that leads to it, its train rows and their paid share."""
+
+        def conditions(node: int) -> list[str]:
+            if node == 1:
+                return []
+            feature, threshold = self.splits[node // 2]
+            return [*conditions(node // 2), f"{feature} {'>' if node % 2 else '<='} {threshold!r}"]
+
+        leaves = [
+            (node, " AND ".join(conditions(node)) or "true", sum(pair), self.paid_share(node))
+            for node, pair in sorted(self.counts.items())
+            if node not in self.splits
+        ]
+        return small_table(spark, leaves, "leaf bigint, rule string, train_rows bigint, p_paid double")
+
+    def paid_share(self, node: int) -> float | None:
+        unpaid, paid = self.counts[node]
+        return paid / (unpaid + paid) if unpaid + paid else None
+
+
+def _thresholds(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
+    shares = ", ".join(str(edge / bins) for edge in range(1, bins))
+    quantiles = train_rows(rows).selectExpr(*(f"percentile_approx(double({x}), array({shares}), {8 * bins})" for x in features))
+    return [np.unique(edges or []) for edges in quantiles.first()]
+
+
+def _grow_and_score(
+    rows: DataFrame, features: Sequence[str], growth: _Growth, draw: str, scored: str, rows_per_subtree: int
+) -> DataFrame:
+    rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    n = rows.count()
+    blocks = Blocks(rows, [draw, _KIND, *features, f"IF({scored}, _row, -1)"], n)
+    tasks = parallelism(rows.sparkSession)
+    largest = min(rows_per_subtree, n * growth.trees / tasks)
+    crowns = _grow_crowns(blocks, growth, lambda kinds, _: kinds.sum() > largest)[0] if n else []
+
+    parcels = blocks.rows.mapInArrow(partial(_pack, growth, crowns), "tree int, node bigint, rows binary, ids binary")
+    leaves = (
+        parcels.repartition(max(tasks, n * growth.trees // (100 * rows_per_subtree)), "tree", "node")
+        .groupBy("tree", "node")
+        .applyInArrow(lambda parcel: _finish(growth, parcel), "_row bigint, leaf bigint, p_paid double")
+    )
+    means = leaves.groupBy("_row").agg(F.expr("max(leaf) AS leaf"), F.expr("round(avg(p_paid), 14) AS p_paid"))
+    return rows.join(means, "_row").drop("_row")
+
+
+def _grow_crowns(
+    blocks: Blocks, growth: _Growth, keep_open: Callable[[np.ndarray, np.ndarray], bool]
+) -> tuple[list[Splits], list[dict[int, np.ndarray]]]:
+    """Split the roots, and then each node that ``keep_open`` accepts by its and its root's row counts.
+
+    Returns per tree the splits and every node's counts of the three kinds of rows.
+    """
+    random = np.random.default_rng(growth.seed)
+    crowns, kinds = [{} for _ in range(growth.trees)], [{} for _ in range(growth.trees)]
+    level = [(tree, 1) for tree in range(growth.trees)]
+    while level:
+        offered = _offer_features(growth, random, len(level))
+        histograms = blocks.sum(partial(_count_level, growth, crowns, level, offered))
+        choices, cuts, splittable = _best_splits(histograms, growth.min_leaf)
+        parents, level = level, []
+        for slot, (tree, node) in enumerate(parents):
+            counts = histograms[:, :, choices[slot], slot]
+            kinds[tree][node] = counts.sum(axis=1)
+            if splittable[slot]:
+                crowns[tree][node] = (int(offered[choices[slot], slot]), int(cuts[slot]))
+                for child, side in zip((2 * node, 2 * node + 1), np.hsplit(counts, [cuts[slot] + 1])):
+                    kinds[tree][child] = side.sum(axis=1)
+                    if child < 2**MAX_DEPTH and keep_open(kinds[tree][child], kinds[tree][1]):
+                        level.append((tree, child))
+    return crowns, kinds
+
+
+def _count_level(
+    growth: _Growth, crowns: list[Splits], level: list[tuple[int, int]], offered: np.ndarray, block: np.ndarray
+) -> np.ndarray:
+    """One block's share of the histograms of the open nodes."""
+    codes, kind = _encode(growth, block), block[:, 1].astype(np.intp)
+    slots = {open_node: slot for slot, open_node in enumerate(level)}
+    histograms = np.zeros((_KINDS, _bins(growth), *offered.shape))
+    for tree in {tree for tree, _ in level}:
+        weight = _bootstrap_weights(growth, block, tree)
+        for node, rows in _descend(crowns[tree], codes, np.flatnonzero(weight)):
+            if (slot := slots.get((tree, node))) is not None:
+                picked = codes[offered[:, slot]][:, rows]
+                histograms[..., slot : slot + 1] = _histograms(growth, picked, kind[rows], weight[rows], 0, 1)
+    return histograms
+
+
+def _pack(growth: _Growth, crowns: list[Splits], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcel up each block's rows by tree and crown node: a byte per feature and three more per row."""
+    for block in map(as_matrix, batches):
+        codes, ids = _encode(growth, block), block[:, -1].astype(np.int64)
+        for tree, crown in enumerate(crowns):
+            weight = _bootstrap_weights(growth, block, tree)
+            packed = np.vstack([np.array([ids >= 0, block[:, 1], weight], np.uint8), codes]).T
+            parcels = [
+                (tree, node, packed[rows].tobytes(), ids[rows][ids[rows] >= 0].tobytes())
+                for node, rows in _descend(crown, codes, np.flatnonzero((weight > 0) | (ids >= 0)))
+            ]
+            if parcels:
+                trees, *others = zip(*parcels)
+                yield pa.record_batch([np.array(trees, np.int32), *map(list, others)], ["tree", "node", "rows", "ids"])
+
+
+def _finish(growth: _Growth, parcels: pa.Table) -> pa.Table:
+    """Grow the subtree under one crown node, level by level, and tell each scored row its leaf."""
+    tree, root = parcels["tree"][0].as_py(), parcels["node"][0].as_py()
+    packed = np.frombuffer(b"".join(parcels["rows"].to_pylist()), np.uint8).reshape(-1, 3 + len(growth.thresholds))
+    kind, weight, codes = packed[:, 1].astype(np.intp), packed[:, 2].astype(float), packed[:, 3:].T.ravel()
+    random, n = np.random.default_rng([growth.seed, tree, root]), len(packed)
+
+    leaf, p_paid = np.zeros(n, np.int64), np.zeros(n)
+    nodes, rows, slot = np.array([root]), np.arange(n), np.zeros(n, np.intp)
+    while len(nodes):
+        offered = _offer_features(growth, random, len(nodes))
+        picked = codes.take((offered * n).take(slot, axis=1) + rows)
+        histograms = _histograms(growth, picked, kind.take(rows), weight.take(rows), slot, len(nodes))
+        choices, cuts, splittable = _best_splits(histograms, growth.min_leaf)
+        unpaid, paid, waiting = histograms[:, :, 0].sum(axis=1)
+        splittable &= nodes < 2**MAX_DEPTH
+        if growth.bootstrap:
+            # A forest scores none of its train rows, so branches that no other row takes can stay unmade.
+            splittable &= waiting > 0
+
+        goes_on = splittable.take(slot)
+        with np.errstate(invalid="ignore"):
+            leaf[rows[~goes_on]], p_paid[rows[~goes_on]] = nodes[slot[~goes_on]], (paid / (unpaid + paid))[slot[~goes_on]]
+        rows, slot = rows[goes_on], slot[goes_on]
+        upper = codes.take((offered[choices, np.arange(len(nodes))] * n).take(slot) + rows) > cuts.take(slot)
+        nodes, slot = (2 * nodes[splittable, None] + [0, 1]).ravel(), 2 * (np.cumsum(splittable) - 1).take(slot) + upper
+
+    scored, ids = packed[:, 0] > 0, np.frombuffer(b"".join(parcels["ids"].to_pylist()), np.int64)
+    return pa.table({"_row": ids, "leaf": leaf[scored], "p_paid": pa.array(p_paid[scored], from_pandas=True)})
+
+
+def _bins(growth: _Growth) -> int:
+    return max(map(len, growth.thresholds)) + 1
+
+
+def _encode(growth: _Growth, block: np.ndarray) -> np.ndarray:
+    """The bin of each feature and row."""
+    return np.array([np.searchsorted(edges, block[:, 2 + place]) for place, edges in enumerate(growth.thresholds)], np.uint8)
+
+
+def _bootstrap_weights(growth: _Growth, block: np.ndarray, tree: int) -> np.ndarray:
+    """How often the tree sees each row. Rows that are only scored count once."""
+    if not growth.bootstrap:
+        return np.ones(len(block))
+    multiplier = np.random.default_rng([growth.seed, tree]).integers(2**64, dtype=np.uint64) | np.uint64(1)
+    times = np.searchsorted(_POISSON_CDF, block[:, 0].astype(np.uint64) * multiplier / 2.0**64)
+    return np.where(block[:, 1] == 2, 1.0, times)
+
+
+def _descend(splits: Splits, codes: np.ndarray, rows: np.ndarray, node: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    """Each unsplit node that some of the rows reach, with those rows."""
+    if node in splits and len(rows):
+        feature, cut = splits[node]
+        upper = codes[feature].take(rows) > cut
+        yield from _descend(splits, codes, rows[~upper], 2 * node)
+        yield from _descend(splits, codes, rows[upper], 2 * node + 1)
+    elif len(rows):
+        yield node, rows
+
+
+def _offer_features(growth: _Growth, random: np.random.Generator, nodes: int) -> np.ndarray:
+    """For each of the nodes, a column with the features that it may split on."""
+    return random.random((len(growth.thresholds), nodes)).argsort(axis=0)[: growth.features_per_split]
+
+
+def _histograms(
+    growth: _Growth, picked: np.ndarray, kind: np.ndarray, weight: np.ndarray, slot: np.ndarray | int, nodes: int
+) -> np.ndarray:
+    """Row weights by kind, bin, offered feature and node, from each row's bins of its node's features."""
+    shape = (_KINDS, _bins(growth), nodes)
+    first_bin = kind * (shape[1] * nodes) + slot
+    counts = [np.bincount(first_bin + bins * np.intp(nodes), weight, math.prod(shape)).reshape(shape) for bins in picked]
+    return np.stack(counts, axis=2)
+
+
+def _best_splits(histograms: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node, the offered feature and cut with the least Gini impurity, and whether any split is possible."""
+    unpaid, paid = histograms[:2].cumsum(axis=1)
+    lower = unpaid + paid
+    upper = lower[-1] - lower
+    with np.errstate(invalid="ignore"):
+        impurity = unpaid * paid / lower + (unpaid[-1] - unpaid) * (paid[-1] - paid) / upper
+    impurity[np.minimum(lower, upper) < min_leaf] = np.inf
+    impurity = impurity.reshape(-1, histograms.shape[3])
+    cuts, choices = np.divmod(impurity.argmin(axis=0), histograms.shape[2])
+    return choices, cuts, np.isfinite(impurity.min(axis=0)) & (unpaid[-1, 0] > 0) & (paid[-1, 0] > 0)
