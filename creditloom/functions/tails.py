@@ -12,7 +12,7 @@ NORMAL_FROM_DOF = 1_000_000
 
 def student_two_tails(t: float, dof: int) -> float:
     """P(|T| >= |t|), the regularised incomplete beta function at dof / (dof + t²)."""
-    if dof >= NORMAL_FROM_DOF or t == 0:
+    if dof >= NORMAL_FROM_DOF or abs(t) < 1e-17:
         return math.erfc(abs(t) / math.sqrt(2))
     x, rest = dof / (dof + t * t), t * t / (dof + t * t)
     if x <= rest:

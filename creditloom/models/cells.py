@@ -42,8 +42,9 @@ def summarise(points: DataFrame, columns: Sequence[str], max_cells: int = MAX_CE
     """Summarise on the finest grid that fills about ``max_cells`` cells, never mixing two of a ``group``.
 
     If there are no more distinct points than that, each is its own cell and nothing is lost.
+    A null coordinate, such as the undefined component of a lone row, counts as 0.
     """
-    coordinates = [f"(double({column}) + 0D)" for column in columns]
+    coordinates = [f"nvl(double({column}) + 0D, 0D)" for column in columns]
     cell = f"xxhash64({group}, {', '.join(coordinates)})"
     distinct, lows, span = points.selectExpr(
         f"approx_count_distinct({cell})",
@@ -79,4 +80,4 @@ def summarise(points: DataFrame, columns: Sequence[str], max_cells: int = MAX_CE
     )
     ids, groups, sizes, scatter = (found[name].to_numpy() for name in ("id", "group", "size", "scatter"))
     centres = np.array(found["centre"].to_pylist()).reshape(-1, len(columns))
-    return Cells(list(columns), cell, ids, groups, sizes, centres, scatter)
+    return Cells(coordinates, cell, ids, groups, sizes, centres, scatter)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import literal
+from creditloom.functions.numbers import literal, uniform_draw
 from creditloom.models.blocks import Blocks, as_matrix
 from creditloom.operators.sampling import SEED, train_rows
 from creditloom.runtime import checkpoint, parallelism, small_table
@@ -30,6 +30,7 @@ from creditloom.runtime import checkpoint, parallelism, small_table
 FOREST_SIZE = 500
 MAX_DEPTH = 30
 ROWS_PER_SUBTREE = 250_000
+PROBES_PER_BIN = 100
 # The pruned tree: fewest rows to split a node, fewest in a leaf, and the complexity parameter.
 MIN_SPLIT = 20
 MIN_LEAF = 7
@@ -60,7 +61,7 @@ def decision_tree(
     rows: DataFrame, features: Sequence[str], bins: int = 128, rows_per_subtree: int = ROWS_PER_SUBTREE
 ) -> DataFrame:
     """Grow one unpruned tree on the train rows and add every row's ``leaf`` and that leaf's ``p_paid``."""
-    growth = _Growth(_thresholds(rows, features, bins), len(features))
+    growth = _Growth(_thresholds(rows, features, bins, rows.count()), len(features))
     return _grow_and_score(rows, features, growth, "0", "true", rows_per_subtree)
 
 
@@ -78,7 +79,7 @@ def random_forest(
     Each split chooses among the square root of the number of features. A row's count in each
     bootstrap is a Poisson draw from a hash of its ``keys``, so a repeated task draws the same.
     """
-    growth = _Growth(_thresholds(rows, features, bins), round(len(features) ** 0.5), trees, bootstrap=True, seed=seed)
+    growth = _Growth(_thresholds(rows, features, bins, rows.count()), round(len(features) ** 0.5), trees, bootstrap=True, seed=seed)
     draw = f"shiftrightunsigned(xxhash64({seed}, {', '.join(keys)}), 12)"
     return _grow_and_score(rows, features, growth, draw, "split != 'train'", rows_per_subtree).drop("leaf")
 
@@ -106,9 +107,9 @@ class PrunedTree:
         most 1 / complexity open nodes however large the table is.
         """
         train = train_rows(rows)
-        growth, n = _Growth(_thresholds(rows, features, bins), len(features), min_leaf=min_leaf), train.count()
-        if not n:
+        if not (n := train.count()):
             return cls({}, {1: (0, 0)})
+        growth = _Growth(_thresholds(train, features, bins, n), len(features), min_leaf=min_leaf)
 
         def worth_opening(kinds: np.ndarray, root: np.ndarray) -> bool:
             return kinds.sum() >= min_split and kinds[:2].min() >= complexity * int(root[:2].min())
@@ -161,9 +162,11 @@ class PrunedTree:
         return paid / (unpaid + paid) if unpaid + paid else None
 
 
-def _thresholds(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
+def _thresholds(rows: DataFrame, features: Sequence[str], bins: int, n: int) -> list[np.ndarray]:
+    """Quantiles of a bounded sample of the train rows, chosen by hash so that row order plays no part."""
+    probes = train_rows(rows).where(uniform_draw("loan_id", seed=bins) < PROBES_PER_BIN * bins / max(n, 1))
     shares = ", ".join(str(edge / bins) for edge in range(1, bins))
-    quantiles = train_rows(rows).selectExpr(*(f"percentile_approx(double({x}), array({shares}), {8 * bins})" for x in features))
+    quantiles = probes.selectExpr(*(f"percentile(double({feature}), array({shares}))" for feature in features))
     return [np.unique(edges or []) for edges in quantiles.first()]
 
 

@@ -100,8 +100,9 @@ def point_in_time_features(ledger: DataFrame, loans: DataFrame) -> DataFrame:
     placed = join_lookup(_bookings(ledger), stretches, "account_id").where(
         "trans_day < grant_day AND (previous_grant IS NULL OR trans_day >= previous_grant)"
     )
-    histories = _measures(_accumulate(_totals(placed, "account_id", "grant_day")), "account_id", "grant_day")
-    return granted.join(histories, ["account_id", "grant_day"]).select(
+    keys = ["account_id", "grant_day"]
+    totals = _accumulate(stretches.join(_totals(placed, *keys), keys, "left")).where("first_day IS NOT NULL")
+    return granted.join(_measures(totals, *keys), keys).select(
         "loan_id", "account_id", *ACCOUNT_MEASURES, binary_status().alias("status")
     )
 

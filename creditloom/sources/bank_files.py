@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from creditloom.sources.delimited import read_csv
 from creditloom.sources.tables import SCHEMAS
@@ -30,9 +31,13 @@ def bank_file_path(folder: str, name: str) -> str:
 
 def read_bank_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Load one extract as a typed table. Header names are ignored; NaN and "?" become null."""
-    rows = read_csv(spark, bank_file_path(folder, name), FILE_SCHEMAS[name], separator=SEPARATOR)
-    typed = rows.withColumns(
-        {column: F.col(column).try_cast(kind) for column, kind in NUMBERS_AS_TEXT.items() if column in rows.columns}
+    declared = StructType.fromDDL(FILE_SCHEMAS[name])
+    # Doubles are read as text too, because a cast knows NaN in every spelling and the reader in only one.
+    doubles = [field.name for field in declared if field.dataType == DoubleType()]
+    as_read = StructType([StructField(field.name, StringType()) if field.name in doubles else field for field in declared])
+    typed = read_csv(spark, bank_file_path(folder, name), as_read, separator=SEPARATOR).withColumns(
+        {column: F.col(column).cast("double") for column in doubles}
+        | {column: F.col(column).try_cast(kind) for column, kind in NUMBERS_AS_TEXT.items() if column in declared.names}
     )
     return typed.withColumns(
         {column: F.expr(f"nanvl({column}, NULL)") for column, kind in typed.dtypes if kind == "double"}

@@ -47,3 +47,9 @@ def _sorted(table: pa.Table) -> pa.Table:
     plain = [field for field in table.schema if not pa.types.is_list(field.type)]
     exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def read_export(folder: Path) -> pd.DataFrame:
+    """A folder of comma-separated parts, read without Spark."""
+    parts = [pd.read_csv(part, float_precision="round_trip") for part in sorted(folder.glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
