@@ -38,3 +38,8 @@ def bin_number(value: str, low: str, high: str, bins: int) -> Column:
 def uniform_draw(key: str, seed: int) -> Column:
     """A repeatable draw from [0, 1) that depends on the seed and the key alone."""
     return F.expr(f"bigint(conv(substr(md5(concat('{seed}:', {key})), 1, 8), 16, 10)) / {2**32}D")
+
+
+def bitmap_position(key: str) -> dict[str, Column]:
+    """The ``word`` and the ``bit`` that stand for an id in a bitmap. Consecutive ids share a word by 64."""
+    return {"word": F.expr(f"shiftright({key}, 6)"), "bit": F.expr(f"shiftleft(1L, int({key} & 63))")}

@@ -15,7 +15,7 @@ from creditloom.runtime import checkpoint, parallelism
 FEWEST_ROWS_PER_TASK = 4_000
 MOST_ROWS_PER_TASK = 2_000_000
 # No process ever receives more than this many partial sums.
-FAN_IN = 32
+FAN_IN = 16
 
 
 def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:

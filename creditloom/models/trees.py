@@ -30,6 +30,7 @@ from creditloom.runtime import checkpoint, parallelism, small_table
 FOREST_SIZE = 500
 MAX_DEPTH = 30
 ROWS_PER_SUBTREE = 250_000
+NODES_PER_PASS = 4_096
 PROBES_PER_BIN = 100
 # The pruned tree: fewest rows to split a node, fewest in a leaf, and the complexity parameter.
 MIN_SPLIT = 20
@@ -199,13 +200,14 @@ def _grow_crowns(
     """
     random = np.random.default_rng(growth.seed)
     crowns, kinds = [{} for _ in range(growth.trees)], [{} for _ in range(growth.trees)]
-    level = [(tree, 1) for tree in range(growth.trees)]
-    while level:
+    waiting = [(tree, 1) for tree in range(growth.trees)]
+    while waiting:
+        level, waiting = waiting[:NODES_PER_PASS], waiting[NODES_PER_PASS:]
         offered = _offer_features(growth, random, len(level))
-        histograms = blocks.sum(partial(_count_level, growth, crowns, level, offered))
+        open_crowns = {tree: crowns[tree] for tree, _ in level}
+        histograms = blocks.sum(partial(_count_level, growth, open_crowns, level, offered))
         choices, cuts, splittable = _best_splits(histograms, growth.min_leaf)
-        parents, level = level, []
-        for slot, (tree, node) in enumerate(parents):
+        for slot, (tree, node) in enumerate(level):
             counts = histograms[:, :, choices[slot], slot]
             kinds[tree][node] = counts.sum(axis=1)
             if splittable[slot]:
@@ -213,20 +215,20 @@ def _grow_crowns(
                 for child, side in zip((2 * node, 2 * node + 1), np.hsplit(counts, [cuts[slot] + 1])):
                     kinds[tree][child] = side.sum(axis=1)
                     if child < 2**MAX_DEPTH and keep_open(kinds[tree][child], kinds[tree][1]):
-                        level.append((tree, child))
+                        waiting.append((tree, child))
     return crowns, kinds
 
 
 def _count_level(
-    growth: _Growth, crowns: list[Splits], level: list[tuple[int, int]], offered: np.ndarray, block: np.ndarray
+    growth: _Growth, crowns: dict[int, Splits], level: list[tuple[int, int]], offered: np.ndarray, block: np.ndarray
 ) -> np.ndarray:
     """One block's share of the histograms of the open nodes."""
     codes, kind = _encode(growth, block), block[:, 1].astype(np.intp)
     slots = {open_node: slot for slot, open_node in enumerate(level)}
     histograms = np.zeros((_KINDS, _bins(growth), *offered.shape))
-    for tree in {tree for tree, _ in level}:
+    for tree, crown in crowns.items():
         weight = _bootstrap_weights(growth, block, tree)
-        for node, rows in _descend(crowns[tree], codes, np.flatnonzero(weight)):
+        for node, rows in _descend(crown, codes, np.flatnonzero(weight)):
             if (slot := slots.get((tree, node))) is not None:
                 picked = codes[offered[:, slot]][:, rows]
                 histograms[..., slot : slot + 1] = _histograms(growth, picked, kind[rows], weight[rows], 0, 1)

@@ -157,7 +157,9 @@ def _measures(totals: DataFrame, *keys: str) -> DataFrame:
         return f"try_divide({value}_sum, {CENTS_PER_UNIT} * {value}_count) AS {value}_mean"
 
     def deviation(value: str) -> str:
-        return f"sqrt(try_divide({value}_scatter, {value}_count - 1)) / {CENTS_PER_UNIT} AS {value}_std"
+        # In cents, n times the scatter is a whole number. Rounding to it keeps equal short histories tied.
+        n = f"double({value}_count)"
+        return f"sqrt(try_divide(rint({n} * {value}_scatter), {n} * ({n} - 1))) / {CENTS_PER_UNIT} AS {value}_std"
 
     return totals.withColumn("date_diff", whole_periods("first_day", "last_day")).selectExpr(
         *keys,

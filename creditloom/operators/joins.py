@@ -72,4 +72,4 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     it splits only when both sides come straight from a shuffle. Restating the key hides the
     aggregate's partitioning, so that its few rows are shuffled anew.
     """
-    return rows.join(summary.withColumn(key, F.expr(f"{key} + 0")), key, how)
+    return rows.join(summary.withColumn(key, F.expr(f"{key} | 0")), key, how)

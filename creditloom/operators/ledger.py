@@ -8,7 +8,7 @@ from creditloom.functions.labels import binary_status, disponent_label
 from creditloom.functions.money import DEPOSIT_OPERATIONS, normalize_type, signed_amount
 from creditloom.operators.accounts import distinct_accounts, fill_no_loan, flag_disponent, loans_per_account
 from creditloom.operators.joins import join_lookup, join_summary
-from creditloom.operators.ordering import previous_value, row_numbers
+from creditloom.operators.ordering import arrange_for_export, previous_value, row_numbers
 
 LOAN_TERMS = ["loan_id", "account_id", "amount_loan", "duration", "payments", "status"]
 
@@ -55,11 +55,12 @@ def in_booking_order(ledger: DataFrame) -> DataFrame:
 def number_stored_rows(stored: DataFrame, name: str = "row_no") -> DataFrame:
     """Number the rows of a Parquet table from 1 in the order of its files, without shuffling them."""
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
-    starts = placed.groupBy("_file").count().selectExpr("_file", "sum(count) OVER (ORDER BY _file) - count AS _start")
-    files = len(stored.inputFiles())
-    return join_lookup(placed, starts, "_file", lookup_rows=files).selectExpr(
-        f"_start + _place + 1 AS {name}", *stored.columns
-    )
+    # Spark names a file by the number of its task and its own number within that task.
+    file_order = "int(regexp_extract(_file, 'part-([0-9]+)')), int(regexp_extract(_file, 'c([0-9]+)[.]'))"
+    sizes = placed.groupBy("_file").count()
+    starts = sizes.selectExpr("_file", f"sum(count) OVER (ORDER BY {file_order}) - count AS _start")
+    numbered = join_lookup(placed, starts, "_file", lookup_rows=len(stored.inputFiles()))
+    return numbered.selectExpr(f"_start + _place + 1 AS {name}", *stored.columns)
 
 
 def loan_transactions(ledger: DataFrame, loans: DataFrame, disp: DataFrame) -> DataFrame:
@@ -115,7 +116,9 @@ def balance_timeline(ledger: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def stamp_scenarios(ledger: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """The ledger of each scenario's account under its hypothetical loan terms, in booking order."""
-    stamped = in_booking_order(with_day(join_lookup(ledger, scenarios, "account_id")))
-    timed = stamped.withColumn("epoch_seconds", epoch_seconds("trans_day"))
-    return timed.drop("trans_day").withColumnRenamed("amount", "amount_trans")
+    """The ledger of each scenario's account under its hypothetical loan terms, arranged for export by account."""
+    stamped = with_day(join_lookup(ledger, scenarios, "account_id")).withColumns(
+        {"epoch_seconds": epoch_seconds("trans_day"), "undated": F.isnull("trans_day")}
+    )
+    arranged = arrange_for_export(stamped, ["account_id"], ["undated", "epoch_seconds", "trans_id", "scenario_id"])
+    return arranged.drop("trans_day", "undated").withColumnRenamed("amount", "amount_trans")

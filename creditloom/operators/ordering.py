@@ -1,45 +1,48 @@
-"""Row numbers and running aggregates for groups of any size.
+"""Row numbers, running aggregates and ordered output for groups of any size.
 
-A window gives each group to one task. Here the sort order is cut into slices of similar size
-instead, each slice is windowed alone, and the few groups that cross a cut get what came before
-them from a small table of slice totals.
+A window gives each group to one task. Here the order of each large group is cut into slices of
+similar size instead. Each slice is windowed alone and gets what came before it from a small
+table of slice totals. The rows are read several times; checkpoint them if they are costly.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from creditloom.runtime import checkpoint, parallelism
+from creditloom.runtime import checkpoint, parallelism, small_table
 
 SLICES_PER_TASK = 4
+FEWEST_ROWS_PER_SLICE = 10_000
 PROBES_PER_SLICE = 32
 
 
 def row_numbers(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ascending ``order``, in a new bigint column."""
     numbered = running_sums(rows.withColumn("_one", F.lit(1)), groups, order, ["_one"])
-    return numbered.select(*rows.columns, F.col("running__one").alias(name))
+    return numbered.selectExpr(*rows.columns, f"running__one AS {name}")
 
 
 def running_sums(rows: DataFrame, groups: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Add ``running_<value>``, the sum up to each row in ascending ``order``, and the group's ``total_<value>``.
-
-    ``rows`` is read several times; checkpoint it if it is costly.
-    """
+    """Add ``running_<value>``, the sum up to each row in ascending ``order``, and the group's ``total_<value>``."""
     sliced = _Sliced(rows, groups, order)
     carried = sliced.with_carry(
         [f"sum({value}) AS {value}" for value in values],
         [f"sum({value}) OVER ({sliced.earlier_slices}) AS _before_{value}" for value in values]
         + [f"sum({value}) OVER ({sliced.all_slices}) AS _all_{value}" for value in values],
     )
+    so_far, in_all = (
+        f"OVER ({sliced.window} ROWS BETWEEN UNBOUNDED PRECEDING AND {last})"
+        for last in ("CURRENT ROW", "UNBOUNDED FOLLOWING")
+    )
     return carried.selectExpr(
         *rows.columns,
-        *(f"sum({v}) OVER ({sliced.rows_through('CURRENT ROW')}) + nvl(_before_{v}, 0) AS running_{v}" for v in values),
-        *(f"nvl(_all_{v}, sum({v}) OVER ({sliced.rows_through('UNBOUNDED FOLLOWING')})) AS total_{v}" for v in values),
+        *(f"sum({value}) {so_far} + nvl(_before_{value}, 0) AS running_{value}" for value in values),
+        *(f"nvl(_all_{value}, sum({value}) {in_all}) AS total_{value}" for value in values),
     )
 
 
@@ -50,54 +53,75 @@ def previous_value(rows: DataFrame, groups: Sequence[str], order: Sequence[str],
     return carried.selectExpr(*rows.columns, f"nvl(lag({value}) OVER ({sliced.window}), _before) AS {name}")
 
 
+def arrange_for_export(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Lay the rows out so that, written with a folder per group, each group is in order across its files.
+
+    Small groups cost a file each and are spread over all tasks; a large one fills consecutive tasks.
+    """
+    sliced, tasks = _Sliced(rows, groups, order), parallelism(rows.sparkSession)
+    task = f"IF(_cuts IS NULL, pmod(hash({', '.join(groups)}), {tasks}), int(_slice / (size(_cuts) + 1) * {tasks}))"
+    dealt = sliced.labelled().selectExpr(*rows.columns, f"{task} AS _task").repartitionById(tasks, "_task")
+    return dealt.sortWithinPartitions(*groups, *order).drop("_task")
+
+
 class _Sliced:
-    """Rows cut into slices of their sort order, and the windows over those."""
+    """Rows whose large groups are cut into slices of their order, and the windows over those."""
 
     def __init__(self, rows: DataFrame, groups: Sequence[str], order: Sequence[str]):
-        cuts = _cut_points(rows, [*groups, *order])
-        if len(set(cuts)) < len(cuts):
+        cuts = _cut_points(rows, groups, order)
+        if any(len(set(keys)) < len(keys) for keys in cuts.values()):
             # Equal rows fill a whole slice. Stored row ids allow cuts between them.
-            rows, order = checkpoint(rows.withColumn("_row_id", F.monotonically_increasing_id())), [*order, "_row_id"]
-            cuts = _cut_points(rows, [*groups, *order])
-        self._rows, self._groups, self._sort_key = rows, list(groups), [*groups, *order]
-        self._search_steps = [2**bit for bit in reversed(range(len(cuts).bit_length()))]
-        self._cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(self._sort_key).schema))
+            rows = checkpoint(rows.withColumn("_row_id", F.monotonically_increasing_id()))
+            order = [*order, "_row_id"]
+            cuts = _cut_points(rows, groups, order)
+        self._rows, self._groups, self._order = rows, list(groups), list(order)
+        self._most_cuts = max(map(len, cuts.values()), default=0)
+
+        fields = [StructField(f"_cut_{group}", rows.schema[group].dataType) for group in groups]
+        schema = StructType(fields).add("_cuts", ArrayType(rows.select(*order).schema))
+        large_groups = small_table(rows.sparkSession, [(*group, keys) for group, keys in cuts.items()], schema)
+        self._large_groups = large_groups.withColumn("_cuts", F.expr("sort_array(_cuts)"))
 
         self.window = f"PARTITION BY {', '.join([*groups, '_slice'])} ORDER BY {', '.join(order)}"
         self.all_slices = f"PARTITION BY {', '.join(groups)}" if groups else ""
         self.earlier_slices = f"{self.all_slices} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-    def rows_through(self, last: str) -> str:
-        return f"{self.window} ROWS BETWEEN UNBOUNDED PRECEDING AND {last}"
+    def labelled(self, large_only: bool = False) -> DataFrame:
+        """The rows with ``_slice``, the number of their group's cuts at or below them, found by binary search."""
+        if self._groups:
+            how = "inner" if large_only else "left"
+            joined = self._rows.join(F.broadcast(self._large_groups), _same(self._groups, "_cut_"), how)
+        else:
+            joined = self._rows.withColumn("_cuts", self._large_groups.scalar())
+        rows = joined.selectExpr("*", f"struct({', '.join(self._order)}) AS _key", "0 AS _slice")
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            rows = rows.withColumn("_slice", F.expr(f"_slice + IF(_key >= get(_cuts, _slice + {2**bit - 1}), {2**bit}, 0)"))
+        return rows
 
     def with_carry(self, slice_totals: Sequence[str], carried: Sequence[str]) -> DataFrame:
-        """The rows with their ``_slice`` and ``carried`` columns, computed from the ``slice_totals`` of their group.
+        """The labelled rows with ``carried`` columns, computed from the ``slice_totals`` of their group.
 
-        Only a group that holds a cut lies in several slices, so the broadcast table has at most two
-        rows per cut. All other groups get nulls.
+        The broadcast table has one row per slice of a large group. All other groups get nulls.
         """
-        cut_rows, keys = self._rows, [*self._groups, "_slice"]
-        if self._groups:
-            one_per_cut = self._rows.sparkSession.range(1, numPartitions=1).select(F.explode(self._cuts).alias("_cut"))
-            holds_cut = F.expr(" AND ".join(f"{group} <=> _cut.{group}" for group in self._groups))
-            cut_rows = cut_rows.join(F.broadcast(one_per_cut), holds_cut, "left_semi")
-        totals = self._label(cut_rows).groupBy(keys).agg(*map(F.expr, slice_totals))
+        keys = [*self._groups, "_slice"]
+        totals = self.labelled(large_only=True).groupBy(keys).agg(*map(F.expr, slice_totals))
         carry = totals.selectExpr(*(f"{key} AS _carry_{key}" for key in keys), *carried)
-        same_slice = F.expr(" AND ".join(f"{key} <=> _carry_{key}" for key in keys))
-        return self._label(self._rows).join(F.broadcast(carry), same_slice, "left")
-
-    def _label(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of cuts at or below the row, by a binary search in generated code."""
-        labelled = rows.withColumns({"_cuts": self._cuts, "_slice": F.lit(0)})
-        for step in self._search_steps:
-            reached = f"struct({', '.join(self._sort_key)}) >= get(_cuts, _slice + {step - 1})"
-            labelled = labelled.withColumn("_slice", F.expr(f"_slice + IF({reached}, {step}, 0)"))
-        return labelled
-
-
-def _cut_points(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Sort keys, as JSON, that cut the rows into even slices, from a sample of bounded size."""
-    probes = PROBES_PER_SLICE * SLICES_PER_TASK * parallelism(rows.sparkSession)
-    keys = rows.sample(min(probes / max(rows.count(), 1), 1.0), seed=0).select(F.struct(*columns).alias("key"))
-    ordered = keys.selectExpr("transform(sort_array(collect_list(key)), key -> to_json(key))").first()[0]
-    return ordered[PROBES_PER_SLICE::PROBES_PER_SLICE]
+        return self.labelled().join(F.broadcast(carry), _same(keys, "_carry_"), "left")
+
+
+def _same(columns: Sequence[str], prefix: str) -> Column:
+    return F.expr(" AND ".join(f"{column} <=> {prefix}{column}" for column in columns))
+
+
+def _cut_points(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> dict[tuple, list[tuple]]:
+    """The sort keys at which each large group is cut, from a sample whose size depends on the cluster alone."""
+    n = rows.count()
+    if n <= FEWEST_ROWS_PER_SLICE:
+        return {}
+    slice_rows = max(n / (SLICES_PER_TASK * parallelism(rows.sparkSession)), FEWEST_ROWS_PER_SLICE)
+    probes = rows.select(*groups, *order).sample(PROBES_PER_SLICE / slice_rows, seed=0).toArrow()
+    ordered = probes.sort_by([(column, "ascending") for column in order], null_placement="at_start")
+    keys = defaultdict(list)
+    for probe in zip(*ordered.to_pydict().values()):
+        keys[probe[: len(groups)]].append(probe[len(groups) :])
+    return {group: cuts for group, own in keys.items() if (cuts := own[PROBES_PER_SLICE::PROBES_PER_SLICE])}

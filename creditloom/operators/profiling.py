@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, FractionalType, IntegralType, StructField
 
 from creditloom.operators.columns import stack, text_columns, union_all
 from creditloom.operators.quantiles import Extent, exact_percentiles
@@ -27,26 +29,39 @@ _MOMENTS = {
 
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and exact distinct values of every column of the named tables, in one aggregation."""
-
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        # Adding 0 makes the two zeros of a double one value.
-        comparable = rows.withColumns({column: F.expr(f"{column} + 0D") for column, kind in rows.dtypes if kind == "double"})
-        return stack(comparable, rows.columns, keep=[f"'{name}' AS table_name"], kind="string")
-
-    values = union_all(map(cells, tables, tables.values())).groupBy("table_name", "column_name", "value").count()
-    no_nulls_yet = [(name, column, None, 0) for name, rows in tables.items() for column in rows.columns]
-    return (
-        values.unionByName(small_table(values.sparkSession, no_nulls_yet, values.schema))
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(count) FILTER (WHERE value IS NULL) AS missing"),
-            F.expr("count(value) AS distinct_values"),
-        )
+    """Rows, nulls and exact distinct values of every column of the named tables."""
+    columns = [(name, field) for name, rows in tables.items() for field in rows.schema]
+    # Cells are counted in two aggregations for all tables: as whole numbers where they fit, else as text.
+    cells = {"bigint": defaultdict(list), "string": defaultdict(list)}
+    for number, (name, field) in enumerate(columns):
+        kind, value = _comparable(field)
+        cells[kind][name].append(f"{number}, cast({value} AS {kind})")
+
+    def count(per_table: Mapping[str, list[str]]) -> DataFrame:
+        stacked = (tables[name].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, value)") for name, own in per_table.items())
+        values = union_all(stacked).groupBy("number", "value").count().groupBy("number")
+        return values.agg(F.sum("count"), F.expr("sum(IF(value IS NULL, count, 0))"), F.count("value"))
+
+    counts = union_all(count(per_table) for per_table in cells.values() if per_table)
+    found = {number: three for number, *three in counts.collect()}
+    return small_table(
+        counts.sparkSession,
+        [(name, field.name, *found.get(number, [0, 0, 0])) for number, (name, field) in enumerate(columns)],
+        "table_name string, column_name string, row_count bigint, missing bigint, distinct_values bigint",
     )
 
 
+def _comparable(field: StructField) -> tuple[str, str]:
+    """The type and expression under which two values of the column are equal only if they are the same."""
+    kind = field.dataType
+    if isinstance(kind, IntegralType):
+        return "bigint", field.name
+    if isinstance(kind, DecimalType) and kind.precision <= 15:
+        return "bigint", f"rint(double({field.name}) * {10**kind.scale})"
+    # Adding 0 makes the two zeros of a double one value.
+    return "string", f"{field.name} + 0" if isinstance(kind, FractionalType) else field.name
+
+
 def profile_numeric(rows: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Counts, moments and exact percentiles per column; skewness and excess kurtosis are population forms."""
     values = stack(rows, columns).withColumn("weight", F.lit(1))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.dates import parse_yymmdd
 from creditloom.functions.money import TRANSACTION_TYPES
+from creditloom.functions.numbers import bitmap_position
 from creditloom.operators.accounts import OWNER, accounts_with_right, loans_per_account
 from creditloom.operators.joins import join_summary
 from creditloom.operators.ledger import with_day
@@ -31,10 +32,9 @@ CARD_CHECKS = {"card_no_disp": "known IS NULL"}
 
 def check_ledger(ledger: DataFrame) -> DataFrame:
     """Count incomplete, misspelt and repeated transactions."""
-    # One bit per id, 64 ids to a word: consecutive ids shrink 64-fold before they are shuffled.
-    words = ledger.groupBy(F.expr("shiftright(trans_id, 6)")).agg(
-        F.expr("count(*) AS bookings"), F.expr("bit_count(bit_or(shiftleft(1L, int(trans_id & 63)))) AS ids")
-    )
+    # As a bitmap, the ids shrink up to 64-fold before they are shuffled.
+    ids = ledger.withColumns(bitmap_position("trans_id")).groupBy("word")
+    words = ids.agg(F.expr("count(*) AS bookings"), F.expr("bit_count(bit_or(bit)) AS ids"))
     repeats = words.selectExpr(
         "'trans_repeated' AS check_name", "nvl(sum(bookings), 0) AS checked", "nvl(sum(bookings - ids), 0) AS failed"
     )

@@ -12,18 +12,24 @@ def exact_mean(money: str) -> str:
     return f"(sum({money}) * 100)::BIGINT::DOUBLE / (100 * count({money}))"
 
 
+def exact_deviation(money: str) -> str:
+    """The sample deviation of a decimal column, from sums that are not rounded."""
+    x, n = f"({money} * 100)::HUGEINT", f"count({money})"
+    return f"sqrt(({n} * sum({x} * {x}) - sum({x}) * sum({x}))::DOUBLE / nullif({n} * ({n} - 1), 0)) / 100"
+
+
 def long_form(table: str, columns: list[str], keep: str = "") -> str:
     """A subquery with one row of ``name`` and ``value`` per cell."""
     return "(" + " UNION ALL ".join(f"SELECT '{c}' AS name, {c}::DOUBLE AS value, {keep} FROM {table}" for c in columns) + ")"
 
 
 MEASURES = f"""
-    stddev_samp(signed_amount) AS amount_std,
+    {exact_deviation("signed_amount")} AS amount_std,
     {exact_mean("signed_amount")} AS amount_mean,
     count(signed_amount) AS num_transactions,
     coalesce(sum(withdrawn), 0)::DOUBLE AS total_withdrawn,
     coalesce({exact_mean("withdrawn")}, 0) AS average_withdrawn,
-    stddev_samp(balance) AS balance_std,
+    {exact_deviation("balance")} AS balance_std,
     {exact_mean("balance")} AS balance_mean,
     ((max(trans_day) - min(trans_day)) // 30)::INT AS date_diff"""
 

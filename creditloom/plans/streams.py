@@ -38,7 +38,8 @@ def stream_monthly_cash_flow(
 ) -> DataFrame:
     """Keep each account's monthly income and withdrawals current, although rows come twice or late."""
     transactions = arrivals or stream_table(spark, input_dir, "trans_dev")
-    return live_tables.live_monthly_cash_flow(transactions, Outputs(spark, output_dir).folder).catch_up()
+    months = live_tables.live_monthly_cash_flow(transactions, Outputs(spark, output_dir).folder)
+    return months.catch_up().select("account_id", "month_start", "transactions", "income", "withdrawn")
 
 
 def stream_loan_offers(

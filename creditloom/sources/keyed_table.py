@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditloom.runtime import checkpoint
 from creditloom.sources.folders import complete_folders
 
 COMPACT_EVERY = 16
@@ -15,9 +16,10 @@ COMPACT_EVERY = 16
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the numbered batches merged since.
 
-    Merging writes only the batch, so its cost does not grow with the table; reading lays the
-    batches over the snapshot. A folder counts once Spark has marked it complete, and merging a
-    batch number again replaces that batch, so a job that stopped anywhere can simply repeat it.
+    Merging writes only the batch, and reading lays the batches over the snapshot; after
+    ``compact_every`` batches they are folded into a new one. A folder counts once Spark has
+    marked it complete, and merging the newest batch number again replaces that batch, so a job
+    that stopped anywhere can simply repeat it.
 
     Keys are never null. Of two rows with one key the later batch wins, unless a ``precedence``
     column is named: then the higher value wins, whichever arrived first.
@@ -34,8 +36,8 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.compact_every = compact_every
         self.precedence = precedence
+        self.compact_every = compact_every
         self._schema = None
 
     def last_batch(self) -> int | None:
@@ -48,18 +50,37 @@ class KeyedTable:
 
     def merge(self, batch: int, rows: DataFrame, delete_where: str = "false") -> None:
         """Insert or replace ``rows``; those that meet ``delete_where`` delete their key instead."""
-        _, earlier = self._parts(batch - 1)
-        if len(earlier) >= self.compact_every:
-            self._write("snapshot", batch - 1, self._resolve(batch - 1))
-        self._write("batch", batch, rows.selectExpr("*", f"{batch}L AS _batch", f"({delete_where}) <=> true AS _deleted"))
+        if len(self._parts(batch - 1)[1]) >= self.compact_every:
+            self._write("snapshot", batch - 1, self._resolve(batch - 1).orderBy(self.keys))
+        marked = rows.selectExpr("*", f"{batch}L AS _batch", f"({delete_where}) IS TRUE AS _deleted")
+        self._write("batch", batch, marked)
+
+    def accumulate(self, batch: int, rows: DataFrame, functions: Mapping[str, str]) -> None:
+        """Merge ``rows`` combined with what their keys held before the batch, by an aggregate function per column."""
+        rows = checkpoint(rows)
+        if (earlier := self.lookup(rows, before=batch)) is not None:
+            combined = (F.expr(f"{function}({column}) AS {column}") for column, function in functions.items())
+            rows = rows.unionByName(earlier).groupBy(self.keys).agg(*combined)
+        self.merge(batch, rows.selectExpr(*(f"cast({column} AS {kind})" for column, kind in (earlier or rows).dtypes)))
 
     def read(self) -> DataFrame:
         """The current rows. Later merges do not change a table that was read before them."""
-        return self._resolve(self.last_batch()).drop("_batch", "_deleted")
+        if (last := self.last_batch()) is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
+        return self._resolve(last).drop("_batch", "_deleted")
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys, which is cheaper than reading all and joining."""
-        return self._resolve(self.last_batch(), keys).drop("_batch", "_deleted")
+    def lookup(self, rows: DataFrame, before: int) -> DataFrame | None:
+        """What the keys of ``rows`` held before a batch, or None if the table did not exist then.
+
+        Only the range of the first key that the rows span is read, which skips most of a long history.
+        """
+        snapshot, batches = self._parts(before - 1)
+        if not snapshot + batches:
+            return None
+        first_key = F.col(self.keys[0])
+        in_range = first_key.between(*rows.agg(F.min(first_key), F.max(first_key)).first())
+        versions = self._read(snapshot + batches).where(in_range).join(rows, self.keys, "left_semi")
+        return self._winners(versions).drop("_batch", "_deleted")
 
     def changes_since(self, batch: int) -> DataFrame:
         """The rows merged after ``batch``, of which there must be at least one batch."""
@@ -68,32 +89,28 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """Folders that the newest snapshot covers, for the storage's retention policy to expire."""
-        newest = max(self._complete("snapshot"), default=-1)
+        *older, newest = self._complete("snapshot") or [-1]
         batches = [self._folder("batch", number) for number in self._complete("batch") if number <= newest]
-        return batches + [self._folder("snapshot", number) for number in self._complete("snapshot") if number < newest]
+        return batches + [self._folder("snapshot", number) for number in older]
 
     def _parts(self, last: int) -> tuple[list[str], list[str]]:
         """The folder of the newest snapshot up to batch ``last``, if any, and those of the batches after it."""
         newest = [number for number in self._complete("snapshot") if number <= last][-1:]
         batches = [number for number in self._complete("batch") if max(newest, default=-1) < number <= last]
-        return [self._folder("snapshot", number) for number in newest], [self._folder("batch", number) for number in batches]
+        return [self._folder("snapshot", n) for n in newest], [self._folder("batch", n) for n in batches]
 
-    def _resolve(self, last: int | None, keys: DataFrame | None = None) -> DataFrame:
-        if last is None:
-            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
+    def _resolve(self, last: int) -> DataFrame:
         snapshot, batches = self._parts(last)
-        if keys is not None:
-            return self._winners(self._read(snapshot + batches).join(keys, self.keys, "left_semi"))
         if not batches:
             return self._read(snapshot)
         if not snapshot:
             return self._winners(self._read(batches))
         # Only the keys that changed are ranked; the bulk of the snapshot just passes a filter.
         settled, changes = self._read(snapshot), self._read(batches)
-        untouched = settled.join(changes.select(self.keys), self.keys, "left_anti")
+        changed_keys = changes.select(self.keys).distinct()
         if self.precedence:
-            changes = changes.unionByName(settled.join(changes.select(self.keys), self.keys, "left_semi"))
-        return self._winners(changes).unionByName(untouched)
+            changes = changes.unionByName(settled.join(changed_keys, self.keys, "left_semi"))
+        return self._winners(changes).unionByName(settled.join(changed_keys, self.keys, "left_anti"))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         order = [self.precedence, "_batch"] if self.precedence else ["_batch"]
@@ -103,19 +120,19 @@ class KeyedTable:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*folders)
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number:010d}"
-
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(kind, number))
         self._schema = rows.schema
 
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.path}/{kind}-{number:010d}"
+
     def _complete(self, kind: str) -> list[int]:
         return [int(name.removeprefix(f"{kind}-")) for name in complete_folders(self.spark, f"{self.path}/{kind}-*")]
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the highest ``order``. Spark drops the losers of a task before it shuffles."""
-    newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(column) for column in order))
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

@@ -37,7 +37,7 @@ class StoredLedger:
         """Insert a delivery's new transactions, apply its corrections and set its broken lines aside."""
         batch = self.transactions.last_batch() + 1
         delivered = checkpoint(latest_per_key(valid_transactions(lines), ["trans_id"], ["line_id"]))
-        stored = self.transactions.lookup(delivered.select("trans_id")).selectExpr(
+        stored = self.transactions.lookup(delivered, before=batch).selectExpr(
             "trans_id", "line_id AS stored_line_id", "origin AS stored_origin", "account_id AS previous_account_id"
         )
         changes = (

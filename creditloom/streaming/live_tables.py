@@ -12,14 +12,16 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from creditloom.functions.numbers import bitmap_position
 from creditloom.models.logistic import LogisticModel
 from creditloom.operators.accounts import flag_disponent
 from creditloom.operators.cash_flow import monthly_cash_flow
 from creditloom.operators.features import APPLICATION_FEATURES, account_features, loan_features
 from creditloom.operators.offers import QUALIFIES, prospects
-from creditloom.runtime import concurrently
+from creditloom.runtime import checkpoint, concurrently
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.ledger_lines import invalid_lines, valid_transactions
 
@@ -80,11 +82,29 @@ def live_account_features(transactions: DataFrame, folder: str) -> LiveTable:
 
 
 def live_monthly_cash_flow(transactions: DataFrame, folder: str) -> LiveTable:
-    """Income and withdrawals per account and month, each ``trans_id`` counting once."""
-    table = KeyedTable(transactions.sparkSession, f"{folder}/live_monthly_cash_flow", ["account_id", "month_start"])
-    needed = transactions.select("trans_id", "account_id", "trans_date", "trans_type", "amount")
-    months = monthly_cash_flow(needed.dropDuplicates(["trans_id"]))
-    return LiveTable(months, table, lambda changed, number: table.merge(number, changed))
+    """Income and withdrawals per account and month, each ``trans_id`` counting once however late its copy comes.
+
+    Spark's streaming deduplication would keep a state entry per transaction for ever and send all
+    copies of one to the same task. The counted ids are stored as a bitmap instead, a bit for each.
+    """
+    spark = transactions.sparkSession
+    months = KeyedTable(spark, f"{folder}/live_monthly_cash_flow", ["month_start", "account_id"])
+    counted = KeyedTable(spark, f"{folder}/live_counted_transactions", ["word"])
+
+    def store(batch: DataFrame, number: int) -> None:
+        bookings = batch.withColumns(bitmap_position("trans_id"))
+        words = checkpoint(bookings.groupBy("word").agg(F.expr("bit_or(bit) AS bits")))
+        new = batch.distinct().withColumns(bitmap_position("trans_id"))
+        if (known := counted.lookup(words, before=number)) is not None:
+            new = new.join(known, "word", "left").where("bit & nvl(bits, 0) = 0")
+        sums = dict.fromkeys(["transactions", "income", "withdrawn"], "sum")
+        concurrently(
+            spark,
+            partial(months.accumulate, number, monthly_cash_flow(new), sums),
+            partial(counted.accumulate, number, words, {"bits": "bit_or"}),
+        )
+
+    return LiveTable(transactions.select("trans_id", "account_id", "trans_date", "trans_type", "amount"), months, store)
 
 
 def live_loan_offers(transactions: DataFrame, loans: DataFrame, disp: DataFrame, folder: str) -> LiveTable:

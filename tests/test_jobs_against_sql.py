@@ -20,7 +20,7 @@ STATEMENTS = {name: sql for name, job in jobs().items() if (sql := _statement(na
     "stream_ledger_ingest": ingest_sql.LATEST_LINES,
     "stream_account_features": features_sql.ACCOUNT_FEATURES,
 }
-JOINED_TO_LOOKUPS = [
+CHANGE_PLAN_WITH_SIZE = [
     "amount_frequencies",
     "balance_timeline",
     "box_summary",
@@ -29,8 +29,10 @@ JOINED_TO_LOOKUPS = [
     "point_in_time_features",
     "refresh_account_features",
     "roc_auc",
+    "roc_curve",
     "sorted_ledger",
     "spearman_matrix",
+    "transaction_gaps",
     "transactions_without_loan",
     "what_if_ledgers",
 ]
@@ -41,8 +43,9 @@ def test_job_matches_its_sql(spark, bank_dir, name):
     assert_same_rows(jobs()[name](spark, bank_dir), run_sql(STATEMENTS[name], bank_dir))
 
 
-@pytest.mark.parametrize("name", JOINED_TO_LOOKUPS)
-def test_job_matches_its_sql_when_lookups_are_too_large_to_broadcast(spark, settings, bank_dir, monkeypatch, name):
+@pytest.mark.parametrize("name", CHANGE_PLAN_WITH_SIZE)
+def test_job_matches_its_sql_on_the_plan_for_large_inputs(spark, settings, bank_dir, monkeypatch, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("creditloom.operators.joins.ROWS_PER_SALT", 200)
+    monkeypatch.setattr("creditloom.operators.ordering.FEWEST_ROWS_PER_SLICE", 40)
     assert_same_rows(jobs()[name](spark, bank_dir), run_sql(STATEMENTS[name], bank_dir))

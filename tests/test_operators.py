@@ -80,7 +80,8 @@ def test_adaptive_execution_can_split_a_hot_key_in_a_join_to_an_aggregate(spark,
 
 
 @pytest.mark.parametrize("distinct_times", [3, 10**9], ids=["mostly_copies", "all_different"])
-def test_running_aggregates_match_whole_group_windows(spark, distinct_times):
+def test_running_aggregates_match_whole_group_windows(spark, monkeypatch, distinct_times):
+    monkeypatch.setattr(ordering, "FEWEST_ROWS_PER_SLICE", 100)
     draw = random.Random(1)
     groups = ["hot", "hot", None, '"𝔃\\', *map(str, range(4))]
     rows = [(draw.choice([draw.choice(groups), str(draw.randrange(300))]), draw.randrange(distinct_times) / 7) for _ in range(6_000)]
@@ -97,7 +98,8 @@ def test_running_aggregates_match_whole_group_windows(spark, distinct_times):
 
 
 @pytest.mark.parametrize("time", ["id", "0"], ids=["one_group", "one_row_repeated"])
-def test_no_task_numbers_a_whole_group(spark, settings, time):
+def test_no_task_numbers_a_whole_group(spark, settings, monkeypatch, time):
+    monkeypatch.setattr(ordering, "FEWEST_ROWS_PER_SLICE", 100)
     settings({"spark.sql.adaptive.enabled": "false"})
     numbered = ordering.row_numbers(spark.range(50_000).selectExpr("7 AS key", f"{time} AS time"), ["key"], ["time"], "n")
     assert numbered.selectExpr("count(DISTINCT n)", "min(n)", "max(n)").first() == (50_000, 1, 50_000)

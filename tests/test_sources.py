@@ -89,7 +89,8 @@ def test_sorted_ledger_is_in_order_within_and_across_files(spark, settings, bank
     assert max(map(len, files)) < len(numbered) / 2 and "k_symbol" in files[0].column_names
 
 
-def test_each_chosen_account_is_exported_apart_in_date_order(spark, bank_dir, tmp_path):
+def test_each_chosen_account_is_exported_apart_in_date_order(spark, bank_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr("creditloom.operators.ordering.FEWEST_ROWS_PER_SLICE", 100)
     sizes = dict(ledger.what_if_ledgers(spark, bank_dir, str(tmp_path)).groupBy("account_id").count().collect())
     for account, size in sizes.items():
         own = read_export(tmp_path / "what_if_ledgers" / f"account_id={account}")
