@@ -69,9 +69,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(options.master)
     folders = {name: getattr(options, name) for name in ("output_dir", "export_dir") if name in accepted}
-    result = Outputs(spark, options.output_dir).table(f"results/{options.job}", job(spark, options.input_dir, **folders))
+    result = job(spark, options.input_dir, **folders)
+    stored = Outputs(spark, options.output_dir).table(f"results/{options.job}", result)
     if options.show:
-        round_report(result, SHOWN_PLACES).show(options.show, truncate=False)
+        round_report(stored, SHOWN_PLACES).show(options.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

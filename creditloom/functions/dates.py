@@ -16,11 +16,10 @@ def parse_yymmdd(number: str) -> Column:
     day, so the parts are checked first. Every fourth year of 1969-2068 is a leap year.
     """
     year, month, day = f"({number} div 10000)", f"({number} div 100 % 100)", f"({number} % 100)"
-    month_length = f"CASE WHEN {month} = 2 THEN IF({year} % 4 = 0, 29, 28) WHEN {month} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
-    return F.expr(
-        f"""CASE WHEN {number} BETWEEN 0 AND 999999 AND {month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND {month_length}
-            THEN make_date({year} + IF({year} >= {CENTURY_PIVOT}, 1900, 2000), {month}, {day}) END"""
-    )
+    month_length = f"IF({month} = 2, IF({year} % 4 = 0, 29, 28), IF({month} IN (4, 6, 9, 11), 30, 31))"
+    possible = f"{number} <= 999999 AND {month} >= 1 AND {month} <= 12 AND {day} >= 1 AND {day} <= {month_length}"
+    century = f"IF({year} >= {CENTURY_PIVOT}, 1900, 2000)"
+    return F.expr(f"CASE WHEN {possible} THEN make_date({century} + {year}, {month}, {day}) END")
 
 
 def epoch_seconds(day: str) -> Column:

@@ -8,10 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def literal(value: float | None) -> str:
-    """SQL text for a double that keeps every bit of it."""
-    return "double(NULL)" if value is None else f"({float(value)!r}D)"
+from creditloom.functions.sql import literal
 
 
 def weighted_sum(terms: Sequence[str], weights: Sequence[float], constant: float = 0.0) -> Column:

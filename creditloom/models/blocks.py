@@ -33,8 +33,11 @@ class Blocks:
 
     def sum(self, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """One pass: add up what ``summarise`` makes of each block, a matrix of some thousand rows."""
-        partials = self.rows.mapInArrow(lambda blocks: _add(summarise(as_matrix(block)) for block in blocks), "sum binary")
-        tasks = self.tasks
+
+        def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _add(summarise(as_matrix(batch)) for batch in batches)
+
+        partials, tasks = self.rows.mapInArrow(add_blocks, "sum binary"), self.tasks
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
             partials = partials.repartition(tasks).mapInArrow(lambda sums: _add(_unpack(sums)), "sum binary")

@@ -6,14 +6,14 @@ of squares need (the clustering features of BIRCH; Zhang, Ramakrishnan and Livny
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import literal
+from creditloom.functions.sql import array_of, exprs, literal
 
 MAX_CELLS = 2_048
 # Level j cuts the widest coordinate into 2 ** (j / 2) steps; a double can tell 2 ** 52 apart.
@@ -23,7 +23,10 @@ LEVELS_PER_SCAN = 18
 
 @dataclass(frozen=True)
 class Cells:
-    """Per cell: its id, ``group``, number of points, centre, and sum of squared distances to that."""
+    """Per cell: its id, ``group``, number of points, centre, and sum of squared distances to that.
+
+    ``columns`` and ``cell_of_row`` are the SQL for a row's coordinates and for the id of its cell.
+    """
 
     columns: list[str]
     cell_of_row: str
@@ -46,38 +49,31 @@ def summarise(points: DataFrame, columns: Sequence[str], max_cells: int = MAX_CE
     """
     coordinates = [f"nvl(double({column}) + 0D, 0D)" for column in columns]
     cell = f"xxhash64({group}, {', '.join(coordinates)})"
-    distinct, lows, span = points.selectExpr(
-        f"approx_count_distinct({cell})",
-        f"array({', '.join(f'min({x})' for x in coordinates)})",
-        f"array_max(array({', '.join(f'max({x}) - min({x})' for x in coordinates)}))",
-    ).first()
+    extent = array_of("min({0})", coordinates), array_of("max({0}) - min({0})", coordinates)
+    distinct, lows, spans = points.selectExpr(f"approx_count_distinct({cell})", *extent).first()
 
-    def on_grid(level: int | str) -> str:
-        steps = (f"floor(({x} - {literal(low)}) / {literal(span)} * pow(2, {level} / 2))" for x, low in zip(coordinates, lows))
-        return f"xxhash64({group}, {', '.join(steps)})"
+    def cell_at(level: int | str) -> str:
+        shares = (f"({x} - {literal(low)}) / {literal(max(spans))}" for x, low in zip(coordinates, lows))
+        return f"xxhash64({group}, {', '.join(f'floor({share} * pow(2, {level} / 2))' for share in shares)})"
 
     if distinct > max_cells:
-        fitting = [-1]
-        while fitting[-1] < FINEST_LEVEL:
-            first, last = fitting[-1] + 1, fitting[-1] + LEVELS_PER_SCAN
-            tried = points.withColumn("_level", F.expr(f"explode(sequence({first}, {last}))")).groupBy("_level")
-            filled = tried.agg(F.expr(f"approx_count_distinct({on_grid('_level')})")).collect()
-            fitting += sorted(level for level, cells in filled if cells <= max_cells)
-            if fitting[-1] < last:
-                break
-        cell = on_grid(fitting[-1])
-
-    found = (
-        points.groupBy(F.expr(f"{cell} AS id"))
-        .agg(
-            F.expr(f"max({group}) AS group"),
-            F.expr("count(*) AS size"),
-            F.expr(f"count(*) * ({' + '.join(f'IF(min({x}) = max({x}), 0, var_pop({x}))' for x in coordinates)}) AS scatter"),
-            F.expr(f"array({', '.join(f'IF(min({x}) = max({x}), min({x}), avg({x}))' for x in coordinates)}) AS centre"),
-        )
-        .toArrow()
-        .sort_by("id")
-    )
-    ids, groups, sizes, scatter = (found[name].to_numpy() for name in ("id", "group", "size", "scatter"))
+        cell = cell_at(_finest_level(points, cell_at, max_cells))
+
+    # A coordinate that is constant in a cell is passed on as it is, free of rounding.
+    variances = " + ".join(f"IF(min({x}) = max({x}), 0, var_pop({x}))" for x in coordinates)
+    centre = array_of("IF(min({0}) = max({0}), min({0}), avg({0}))", coordinates)
+    features = exprs(f"max({group})", "count(*)", f"count(*) * ({variances})", f"{centre} AS centre")
+    found = points.groupBy(F.expr(f"{cell} AS id")).agg(*features).toArrow().sort_by("id")
+    ids, groups, sizes, scatter = (column.to_numpy() for column in found.columns[:4])
     centres = np.array(found["centre"].to_pylist()).reshape(-1, len(columns))
     return Cells(coordinates, cell, ids, groups, sizes, centres, scatter)
+
+
+def _finest_level(points: DataFrame, cell_at: Callable[[str], str], max_cells: int) -> int:
+    """The last level before the first that fills too many cells."""
+    for first in range(0, FINEST_LEVEL, LEVELS_PER_SCAN):
+        levels = points.selectExpr("*", f"explode(sequence({first}, {first + LEVELS_PER_SCAN - 1})) AS _level")
+        filled = levels.groupBy("_level").agg(F.expr(f"approx_count_distinct({cell_at('_level')})")).collect()
+        if too_fine := [level for level, cells in filled if cells > max_cells]:
+            return min(too_fine) - 1
+    return FINEST_LEVEL

@@ -12,9 +12,8 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import literal
+from creditloom.functions.sql import literal
 from creditloom.models.blocks import Blocks
 from creditloom.models.cells import Cells
 from creditloom.operators.sampling import SEED
@@ -24,14 +23,14 @@ CLUSTERS = 4
 STARTS = 25
 ELBOW_STARTS = 10
 ELBOW_MAX_K = 10
-# A clustering is settled once no more than this share of the points has a nearer centre.
+# A clustering is settled once no more than this share of the points is nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
 MAX_STEPS = 300
 
 
 @dataclass(frozen=True)
 class KMeansModel:
-    """Centres numbered from 1 by their members' mean first coordinate, and the within-cluster sum of squares."""
+    """The centres of the clusters 1, 2, ... and their within-cluster sum of squares."""
 
     columns: list[str]
     centres: np.ndarray
@@ -39,36 +38,37 @@ class KMeansModel:
 
     def transform(self, points: DataFrame) -> DataFrame:
         """Add ``cluster``, the number of the nearest centre."""
-        squares = (
+        squares = ", ".join(
             " + ".join(f"pow({column} - {literal(value)}, 2)" for column, value in zip(self.columns, centre))
             for centre in self.centres
         )
-        distances = points.withColumn("_distances", F.expr(f"cast(array({', '.join(squares)}) AS array<double>)"))
-        return distances.selectExpr(*points.columns, "int(array_position(_distances, array_min(_distances))) AS cluster")
+        measured = points.selectExpr("*", f"cast(array({squares}) AS array<double>) AS _squares")
+        return measured.selectExpr(*points.columns, "int(array_position(_squares, array_min(_squares))) AS cluster")
 
 
 def fit_kmeans(
     points: DataFrame, cells: Cells, ks: Sequence[int] = (CLUSTERS,), starts: int = STARTS, seed: int = SEED
 ) -> list[KMeansModel]:
-    """The best of ``starts`` clusterings for each k, with fewer clusters if there are fewer distinct points."""
+    """The best of ``starts`` clusterings for each k, its clusters in order of their mean first coordinate.
+
+    With fewer than k distinct points, each is its own cluster.
+    """
     if not cells.n:
         return [KMeansModel(cells.columns, cells.centres, 0.0) for _ in ks]
     random = np.random.default_rng(seed)
-    moving = {k: min((_converged_start(cells, k, random) for _ in range(starts)), key=lambda start: start[0])[1] for k in ks}
+    models = {k: min((_run_start(cells, k, random) for _ in range(starts)), key=lambda model: model.wcss) for k in ks}
 
+    # Each pass assigns the points to the means of the previous one. If few move, that one stands.
     blocks = Blocks(points, cells.columns, cells.n)
-    previous, models = moving, {}
+    means = {k: model.centres for k, model in models.items()}
     for step in range(MAX_STEPS):
-        sums = blocks.sum(partial(_assign, [(previous[k], centres) for k, centres in moving.items()]))
-        previous, moving = moving, {}
-        for (k, centres), found in zip(previous.items(), np.split(sums, np.cumsum([len(c) for c in previous.values()]))):
-            changed, sizes, squares, offsets = found[:, 0], found[:, 1], found[:, 2], found[:, 3:]
-            if step == 0 or changed.sum() > SETTLED_SHARE * cells.n:
-                shifts = offsets / np.maximum(sizes, 1)[:, None]
-                moving[k] = centres + shifts
-                order = [place for place in np.lexsort(moving[k].T[::-1]) if sizes[place]]
-                models[k] = KMeansModel(cells.columns, centres[order], float(squares.sum() - (offsets * shifts).sum()))
-        if not moving:
+        sums = blocks.sum(partial(_assign, [(models[k].centres, centres) for k, centres in means.items()], max(ks)))
+        for k, found in zip(list(means), sums):
+            if step and found[:, 0].sum() <= SETTLED_SHARE * cells.n:
+                del means[k]
+            else:
+                models[k], means[k] = _lloyd_step(cells.columns, means[k], found[: len(means[k])])
+        if not means:
             break
     return [models[k] for k in ks]
 
@@ -81,36 +81,45 @@ def elbow_curve(points: DataFrame, cells: Cells, max_k: int = ELBOW_MAX_K, start
     return small_table(points.sparkSession, lines, "k int, n bigint, wcss double, delta double")
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    relative = centres - centres[0]
-    return ((relative**2).sum(axis=1) / 2 - (points - centres[0]) @ relative.T).argmin(axis=1)
-
-
-def _assign(clusterings: list[tuple[np.ndarray, np.ndarray]], block: np.ndarray) -> np.ndarray:
-    """Per centre, over one block: members it gained, members, and their squared and plain offsets."""
+def _assign(clusterings: list[tuple[np.ndarray, np.ndarray]], most_centres: int, block: np.ndarray) -> np.ndarray:
+    """Per clustering and centre, over one block: members gained, members, and their squared and plain offsets."""
     sums = []
-    for previous, centres in clusterings:
+    for previous_centres, centres in clusterings:
         nearest = _nearest(block, centres)
-        offsets = block - centres[nearest]
-        per_row = np.column_stack([nearest != _nearest(block, previous), np.ones(len(block)), (offsets**2).sum(axis=1), offsets])
-        sums.append(np.eye(len(centres))[nearest].T @ per_row)
-    return np.vstack(sums)
+        moved, offsets = nearest != _nearest(block, previous_centres), block - centres[nearest]
+        per_row = np.column_stack([moved, np.ones(len(block)), (offsets**2).sum(axis=1), offsets])
+        sums.append(np.eye(most_centres)[nearest].T @ per_row)
+    return np.array(sums)
+
 
+def _lloyd_step(columns: list[str], centres: np.ndarray, sums: np.ndarray) -> tuple[KMeansModel, np.ndarray]:
+    """The clustering that the centres induce, and the means of its clusters."""
+    filled = sums[:, 1] > 0
+    centres, sizes, squares, offsets = centres[filled], sums[filled, 1:2], sums[filled, 2], sums[filled, 3:]
+    means = centres + offsets / sizes
+    order = np.lexsort(means.T[::-1])
+    return KMeansModel(columns, centres[order], float(squares.sum() - (offsets**2 / sizes).sum())), means[order]
 
-def _converged_start(cells: Cells, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ start (Arthur and Vassilvitskii, 2007) on the weighted cells."""
+
+def _run_start(cells: Cells, k: int, random: np.random.Generator) -> KMeansModel:
+    """One k-means++ start (Arthur and Vassilvitskii, 2007), run to convergence on the weighted cells."""
     chosen, chances, squares = [], cells.sizes, np.inf
     while len(chosen) < k and chances.any():
         chosen.append(cells.centres[random.choice(len(chances), p=chances / chances.sum())])
         squares = np.minimum(squares, ((cells.centres - chosen[-1]) ** 2).sum(axis=1))
         chances = cells.sizes * squares
 
-    centres, settled = np.array(chosen), None
+    centres, previous = np.array(chosen), None
     for _ in range(MAX_STEPS):
         nearest = _nearest(cells.centres, centres)
         offsets = cells.centres - centres[nearest]
-        if np.array_equal(nearest, settled):
+        if np.array_equal(nearest, previous):
             break
-        members, settled = (nearest == np.arange(len(centres))[:, None]) * cells.sizes.astype(float), nearest
-        centres = centres + members @ offsets / np.maximum(members.sum(axis=1, keepdims=True), 1)
-    return cells.sizes @ (offsets**2).sum(axis=1), centres
+        members = (nearest == np.arange(len(centres))[:, None]) * cells.sizes.astype(float)
+        centres, previous = centres + members @ offsets / np.maximum(members.sum(axis=1, keepdims=True), 1), nearest
+    return KMeansModel(cells.columns, centres, cells.scatter.sum() + cells.sizes @ (offsets**2).sum(axis=1))
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    relative = centres - centres[0]
+    return ((relative**2).sum(axis=1) / 2 - (points - centres[0]) @ relative.T).argmin(axis=1)

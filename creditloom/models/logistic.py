@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.labels import probability
-from creditloom.functions.numbers import literal, weighted_sum
+from creditloom.functions.numbers import weighted_sum
+from creditloom.functions.sql import literal
 from creditloom.models.blocks import Blocks
 from creditloom.models.scaling import Scaler
 from creditloom.operators.sampling import FOLDS, class_sizes, stratified_folds
@@ -28,6 +29,8 @@ C_GRID = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 STEP_TOLERANCE = 1e-6
 MAX_PASSES = 200
 
+_NO_FOLD = -1
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -40,6 +43,7 @@ class LogisticModel:
     accuracy_by_c: list[list[float]] = field(default_factory=list)
 
     def log_odds(self) -> Column:
+        """The log odds of paid, from the unscaled features."""
         if self.coefficients is None:
             return F.expr(literal(None))
         return weighted_sum(self.scaler.expressions(), self.coefficients, self.intercept)
@@ -57,6 +61,7 @@ class LogisticModel:
         return small_table(spark, trials, "c double, accuracy double, best boolean")
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one line of JSON, replacing an earlier one."""
         small_table(spark, [(json.dumps(asdict(self)),)], "value string").write.mode("overwrite").text(path)
 
     @classmethod
@@ -65,14 +70,16 @@ class LogisticModel:
         return cls(**{**stored, "scaler": Scaler(**stored["scaler"])})
 
 
-def fit_logistic(train: DataFrame, scaler: Scaler, c: float = 1.0) -> LogisticModel:
-    """Fit one unweighted model on complete rows; it needs both classes."""
+def fit_logistic(train: DataFrame, scaler: Scaler, c: float = 1.0, balanced: bool = False) -> LogisticModel:
+    """Fit one model on complete rows, which must hold both classes; ``balanced`` weights the classes equally."""
     sizes = class_sizes(train)
     if not all(sizes):
         return LogisticModel(scaler)
+    class_weights = _balancing_weights(np.array([sizes])) if balanced else np.ones((1, 2))
     blocks = Blocks(train, ["status", "0", *scaler.expressions()], sum(sizes))
-    weights, _ = _newton(blocks, len(scaler.features), np.array([-1]), np.full((1, 2), c))
-    return LogisticModel(scaler, c, weights[0, 0].item(), weights[0, 1:].tolist())
+    weights, _ = _newton(blocks, len(scaler.features), np.array([_NO_FOLD]), c * class_weights)
+    intercept, *coefficients = weights[0].tolist()
+    return LogisticModel(scaler, c, intercept, coefficients)
 
 
 def tune_logistic(
@@ -92,27 +99,32 @@ def tune_logistic(
     if min(sizes) < 2:
         return LogisticModel(scaler)
 
-    # Rows are dealt to the folds in turn. The extra last fold is empty: its models are the refits.
+    # For each c there is a model per fold and, last, the refit. Rows are dealt to the folds in turn.
+    left_out = [*range(folds), _NO_FOLD]
     held_out = np.array([[len(range(fold, size, folds)) for size in sizes] for fold in range(folds)] + [[0, 0]])
-    fitted = np.array(sizes) - held_out
-    balanced = fitted.sum(axis=1, keepdims=True) / (2 * fitted)
-
+    class_weights = np.vstack([c * _balancing_weights(np.array(sizes) - held_out) for c in grid])
     blocks = Blocks(stratified_folds(train, keys, folds), ["status", "fold", *scaler.expressions()], sum(sizes))
-    weights, correct = _newton(
-        blocks, len(features), np.tile(np.arange(folds + 1), len(grid)), np.vstack([c * balanced for c in grid])
-    )
+    weights, correct = _newton(blocks, len(features), np.tile(left_out, len(grid)), class_weights)
 
     fold_sizes = {fold: int(size) for fold, size in enumerate(held_out.sum(axis=1)) if size}
     accuracies = [
         sum(Fraction(int(hits[fold]), size) for fold, size in fold_sizes.items()) / len(fold_sizes)
-        for hits in correct.reshape(len(grid), -1)
+        for hits in correct.reshape(len(grid), len(left_out))
     ]
     best = accuracies.index(max(accuracies))
-    intercept, *coefficients = weights.reshape(len(grid), folds + 1, -1)[best, folds].tolist()
-    return LogisticModel(scaler, grid[best], intercept, coefficients, [[c, float(a)] for c, a in zip(grid, accuracies)])
+    intercept, *coefficients = weights.reshape(len(grid), len(left_out), -1)[best, -1].tolist()
+    trials = [[c, float(accuracy)] for c, accuracy in zip(grid, accuracies)]
+    return LogisticModel(scaler, grid[best], intercept, coefficients, trials)
+
+
+def _balancing_weights(sizes: np.ndarray) -> np.ndarray:
+    """For each pair of class sizes, the row weights that give both classes half of the total."""
+    return sizes.sum(axis=1, keepdims=True) / (2 * sizes)
 
 
-def _newton(blocks: Blocks, features: int, held_out: np.ndarray, class_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _newton(
+    blocks: Blocks, features: int, held_out: np.ndarray, class_weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Solve one regression per entry of ``held_out``, the fold it leaves out, and of ``class_weights``.
 
     Returns each one's weights, intercept first, and how many held-out rows it predicts rightly.

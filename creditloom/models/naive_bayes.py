@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.functions.labels import probability
-from creditloom.functions.numbers import literal
+from creditloom.functions.sql import array_of, exprs, literal
 from creditloom.models.scaling import Scaler
 
 # Keeps a feature that is constant within a class from having no spread at all.
@@ -36,12 +36,10 @@ class NaiveBayesModel:
 
     @classmethod
     def _fit(cls, train: DataFrame, terms: list[str], variance: str) -> NaiveBayesModel:
-        moments = train.groupBy("status").agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"array({', '.join(f'avg({term})' for term in terms)}) AS means"),
-            F.expr(f"array({', '.join(map(variance.format, terms))}) AS variances"),
-        )
-        return cls(terms, {row.status: row for row in moments.where("status IN (0, 1)").collect()})
+        means, variances = array_of("avg({0})", terms), array_of(variance, terms)
+        moments = exprs("count(*) AS n", f"{means} AS means", f"{variances} AS variances")
+        classes = train.where("status IN (0, 1)").groupBy("status").agg(*moments).collect()
+        return cls(terms, {row.status: row for row in classes})
 
     def log_odds(self) -> Column:
         """Summed feature by feature in logs, so that two vanishing likelihoods still have a ratio."""
@@ -50,7 +48,8 @@ class NaiveBayesModel:
 
         def surprise(status: int, place: int) -> str:
             mean, variance = self.classes[status].means[place], self.classes[status].variances[place]
-            return f"(pow({self.terms[place]} - {literal(mean)}, 2) / {literal(variance)} + {literal(math.log(variance))})"
+            square = f"pow({self.terms[place]} - {literal(mean)}, 2)"
+            return f"({square} / {literal(variance)} + {literal(math.log(variance))})"
 
         evidence = " + ".join(f"({surprise(0, place)} - {surprise(1, place)})" for place in range(len(self.terms)))
         return F.expr(f"{literal(math.log(self.classes[1].n / self.classes[0].n))} + ({evidence}) / 2")

@@ -1,40 +1,38 @@
-"""Exact nearest neighbours without comparing all pairs, and classification by their vote.
+"""An exact nearest-neighbour join that does not compare all pairs.
 
 Space is cut into regions that hold similar numbers of candidates. A query first meets the
 candidates of its own region, which tells it a radius that surely holds its k nearest. It then
-visits just the regions that this radius reaches. Each task cuts its region up in the same way.
+visits just the regions that this radius reaches. Each task cuts its region into patches and
+treats those in the same way.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditloom.functions.labels import predicted_status
 from creditloom.models.blocks import as_matrix
+from creditloom.models.regions import Regions
 from creditloom.operators.sampling import SEED
-from creditloom.runtime import checkpoint, concurrently, parallelism, small_table
+from creditloom.runtime import checkpoint, parallelism
 
 NEIGHBOURS = 5
-K_GRID = tuple(range(2, 200, 5))
 
 CANDIDATES_PER_REGION = 100_000
 MAX_REGIONS = 32_768
 PROBES_PER_REGION = 32
 CANDIDATES_PER_PATCH = 256
-# Bounds a task's queries at this many wanted neighbours, however many fall into one region.
-NEIGHBOURS_PER_TASK = 500_000
+# A task takes about this many queries at a time, however many fall into one region.
+QUERIES_PER_GROUP = 5_000
 
-# A region is its number, or a cut: (axis, position, the part below, the part above).
-Region = int | tuple
+_QUERY_COLUMNS = ["loan_id", "status"]
 
 
 def nearest_neighbours(
@@ -53,178 +51,117 @@ def nearest_neighbours(
     candidate's ``tie_break`` and ``status`` prefixed by ``neighbour_``. A ``reach`` below 1 skips
     regions beyond that share of the radius: faster, and no distance is over 1 / reach of the true one.
     """
-    spark, order = queries.sparkSession, [f"neighbour_{column}" for column in tie_break]
-    axes = [f"x{place}" for place in range(len(features))]
+    axes, order = [f"x{place}" for place in range(len(features))], [f"neighbour_{key}" for key in tie_break]
+    search = _Search(axes, order, k, max(CANDIDATES_PER_PATCH, 4 * k), reach)
     coordinates = [f"double({feature}) AS {axis}" for feature, axis in zip(features, axes)]
-    # Of many equal candidates only the first k can be anyone's neighbours.
-    candidates = checkpoint(
-        candidates.selectExpr(*(f"{column} AS neighbour_{column}" for column in (*tie_break, "status")), *coordinates)
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(axes)} ORDER BY {', '.join(order)}) AS copy")
-        .where(f"copy <= {k}")
-        .drop("copy")
-    )
-    patch_size = max(CANDIDATES_PER_PATCH, 4 * k)
-    regions = spark.sparkContext.broadcast(_cut_regions(candidates.select(axes), patch_size))
-    residents = _send(candidates, regions, axes, reach=0)
+    queries = queries.selectExpr(*_QUERY_COLUMNS, *coordinates, "0D AS radius")
+    candidates = candidates.selectExpr(*(f"{key} AS neighbour_{key}" for key in (*tie_break, "status")), *coordinates)
 
-    queries = queries.selectExpr("loan_id", "status", *coordinates, "double('inf') AS radius")
-    at_home = _send(queries, regions, axes, reach=0)
-    bounded = _meet(at_home, residents, k, partial(_bound_radius, axes, k, patch_size), queries.schema)
+    # Of many equal candidates only the first k can be anyone's neighbours.
+    candidates = checkpoint(_first(candidates, k, per=axes, order=order).drop("neighbour_no"))
+    regions = _cut_regions(candidates.select(axes), search.patch_size)
+    residents = _send(candidates, regions, axes)
 
-    pairs = StructType([*queries.schema[:2], *candidates.drop(*axes).schema]).add("distance", "double")
-    search = partial(_search, axes, order, k, patch_size, reach)
-    found = _meet(_send(bounded, regions, axes, reach), residents, k, search, pairs)
-    neighbour_no = f"row_number() OVER (PARTITION BY loan_id ORDER BY distance, {', '.join(order)}) AS neighbour_no"
-    return found.selectExpr("*", neighbour_no).where(f"neighbour_no <= {k}")
+    with_radius = _meet(_send(queries, regions, axes), residents, search.bound_radius, queries.schema)
+    both_sides = [*queries.select(_QUERY_COLUMNS).schema, *candidates.drop(*axes).schema]
+    pair = StructType(both_sides).add("distance", "double")
+    found = _meet(_send(with_radius, regions, axes, reach), residents, search.nearest, pair)
+    return _first(found, k, per=["loan_id"], order=["distance", *order])
 
 
-def classify(
-    queries: DataFrame, candidates: DataFrame, features: Sequence[str], k: int = NEIGHBOURS, tie_break: Sequence[str] = ("loan_id",)
-) -> DataFrame:
-    """Each query's share of paid neighbours, the status that predicts, and the ``radius`` that holds them."""
-    votes = (
-        nearest_neighbours(queries, candidates, features, k, tie_break=tie_break)
-        .groupBy("loan_id")
-        .agg(F.expr("avg(neighbour_status) AS p_paid"), F.expr("max(distance) AS radius"))
-    )
-    scored = queries.select("loan_id", "status").join(votes, "loan_id", "left")
-    return scored.select("loan_id", "status", "p_paid", predicted_status().alias("predicted"), "radius")
+def _first(rows: DataFrame, k: int, per: Sequence[str], order: Sequence[str]) -> DataFrame:
+    number = f"row_number() OVER (PARTITION BY {', '.join(per)} ORDER BY {', '.join(order)}) AS neighbour_no"
+    return rows.selectExpr("*", number).where(f"neighbour_no <= {k}")
 
 
-def accuracy_by_k(
-    queries: DataFrame,
-    candidates: DataFrame,
-    features: Sequence[str],
-    ks: Sequence[int] = K_GRID,
-    tie_break: Sequence[str] = ("loan_id",),
-) -> DataFrame:
-    """How many queries a strict majority of k neighbours gets right; the ``best`` k is the smallest of the top.
-
-    One search for the largest k serves all of them, as a running vote down each list of neighbours.
-    """
-    neighbours = nearest_neighbours(queries, candidates, features, max(ks), tie_break=tie_break)
-    (loans, unpaid), available = concurrently(
-        queries.sparkSession, queries.selectExpr("count(*)", "count_if(status = 0)").first, candidates.count
-    )
-    voters = {k: min(k, available) for k in sorted(ks)}
-    paid_votes = "sum(neighbour_status) OVER (PARTITION BY loan_id ORDER BY neighbour_no ROWS UNBOUNDED PRECEDING)"
-    tallies = (
-        neighbours.selectExpr("neighbour_no", f"int(2 * {paid_votes} > neighbour_no) = status AS correct")
-        .where(f"neighbour_no IN ({', '.join(map(str, voters.values()))})")
-        .groupBy("neighbour_no")
-        .agg(F.count_if("correct"))
-    )
-    correct = {0: unpaid, **dict(tallies.collect())}
-    hits = {k: correct.get(count, 0) for k, count in voters.items()}
-    lines = [(k, loans, right, right / loans if loans else None, k == max(hits, key=hits.get)) for k, right in hits.items()]
-    return small_table(queries.sparkSession, lines, "k int, loans bigint, correct bigint, accuracy double, best boolean")
-
-
-def _cut_regions(points: DataFrame, patch_size: int) -> Region:
+def _cut_regions(points: DataFrame, patch_size: int) -> Regions:
     """Cuts placed on a sample of bounded size. They affect the speed of the search, never its result."""
     n = max(points.count(), 1)
-    wanted = max(min(2 * parallelism(points.sparkSession), n // (2 * patch_size)), math.ceil(n / CANDIDATES_PER_REGION))
-    share = min(PROBES_PER_REGION * min(wanted, MAX_REGIONS) / n, 1.0)
-    return _cut(as_matrix(points.sample(share, SEED).toArrow()), PROBES_PER_REGION // 2, [])
+    to_fill_cluster = min(2 * parallelism(points.sparkSession), n // (2 * patch_size))
+    wanted = min(max(to_fill_cluster, math.ceil(n / CANDIDATES_PER_REGION)), MAX_REGIONS)
+    probes = points.sample(min(PROBES_PER_REGION * wanted / n, 1.0), SEED)
+    return Regions(as_matrix(probes.toArrow()), PROBES_PER_REGION // 2)
 
 
-def _send(points: DataFrame, regions: Broadcast, axes: Sequence[str], reach: float) -> DataFrame:
-    """Each point once for every ``region`` within ``reach`` times its radius; at 0, for its own."""
+def _send(points: DataFrame, regions: Regions, axes: Sequence[str], reach: float | None = None) -> DataFrame:
+    """Each point with its own ``region``, or once for every region within ``reach`` times its radius."""
 
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            radius = reach * batch["radius"].to_numpy() if reach else None
-            numbers, rows = zip(*_visit(regions.value, as_matrix(batch.select(axes)), radius))
-            region = np.repeat(numbers, [len(part) for part in rows]).astype(np.int32)
-            yield batch.take(np.concatenate(rows)).append_column("region", pa.array(region))
+            radius = None if reach is None else reach * batch["radius"].to_numpy()
+            numbers, places = zip(*regions.visit(as_matrix(batch.select(axes)), radius))
+            region = np.repeat(numbers, [len(part) for part in places])
+            yield batch.take(np.concatenate(places)).append_column("region", pa.array(region))
 
-    return points.mapInArrow(address, StructType(list(points.schema)).add("region", "integer"))
+    return points.mapInArrow(address, StructType(list(points.schema)).add("region", "long"))
 
 
-def _meet(visitors: DataFrame, residents: DataFrame, k: int, work: Callable, schema: StructType) -> DataFrame:
+def _meet(visitors: DataFrame, residents: DataFrame, work: Callable, schema: StructType) -> DataFrame:
     """Run ``work`` on each region's visitors and residents; a crowded region is served in several shifts."""
     visitors = checkpoint(visitors)
-    # One row per region, and so at most about 2 * MAX_REGIONS.
-    shifts = F.broadcast(visitors.groupBy("region").agg(F.expr(f"int(ceil(count(*) * {k} / {NEIGHBOURS_PER_TASK})) AS shifts")))
-    dealt = visitors.join(shifts, "region").withColumn("shift", F.expr("pmod(hash(loan_id), shifts)"))
-    copied = residents.join(shifts, "region").withColumn("shift", F.expr("explode(sequence(0, shifts - 1))"))
-    # The groups are small but costly, so adaptive execution must not merge them by their size.
-    tasks = parallelism(visitors.sparkSession)
-    left, right = (side.drop("shifts").repartition(tasks, "region", "shift").groupBy("region", "shift") for side in (dealt, copied))
-    return left.cogroup(right).applyInArrow(lambda queries, candidates: work(queries, candidates), schema)
-
-
-def _bound_radius(axes: list[str], k: int, patch_size: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    """The queries with the distance to the k-th nearest candidate of their own patch."""
-    at, points, patches = as_matrix(queries.select(axes)), as_matrix(candidates.select(axes)), []
-    radius = np.full(len(at), np.inf)
-    if len(points) >= k:
-        for patch, rows in _visit(_cut(points, patch_size, patches), at, None):
-            squares, slack = _rough_squares(at[rows], points[patches[patch]])
-            radius[rows] = np.sqrt(np.partition(squares, k - 1)[:, k - 1] + 2 * slack)
-    return queries.select(["loan_id", "status", *axes]).append_column("radius", pa.array(radius))
-
-
-def _search(
-    axes: list[str], order: list[str], k: int, patch_size: int, reach: float, queries: pa.Table, candidates: pa.Table
-) -> pa.Table:
-    """Each query's k nearest candidates of one region that lie within its radius."""
-    candidates = candidates.sort_by([(column, "ascending") for column in order])
-    at, points, patches = as_matrix(queries.select(axes)), as_matrix(candidates.select(axes)), []
-    radius, shortlist = queries["radius"].to_numpy(), []
-    for patch, rows in _visit(_cut(points, patch_size, patches), at, reach * radius):
-        squares, slack = _rough_squares(at[rows], points[patches[patch]])
-        near_query, near_point = np.nonzero(squares <= (radius[rows] ** 2 + slack)[:, None])
-        shortlist.append(np.stack([rows[near_query], patches[patch][near_point]]))
-
-    # Summed axis by axis, equal points get bit-identical distances in whichever task they are met.
-    query, point = np.hstack(shortlist)
-    distance = np.sqrt(sum((a[query] - b[point]) ** 2 for a, b in zip(at.T.copy(), points.T.copy())))
-    ranked = np.lexsort((point, distance, query))
-    best = ranked[np.arange(len(ranked)) - np.searchsorted(query[ranked], query[ranked]) < k]
-    own, theirs = queries.select(["loan_id", "status"]), candidates.select([*order, "neighbour_status"])
-    columns = [*own.take(query[best]).columns, *theirs.take(point[best]).columns, distance[best]]
-    return pa.table(columns, [*own.column_names, *theirs.column_names, "distance"])
+    shifts = F.expr(f"int(ceil(count(*) / {QUERIES_PER_GROUP})) AS shifts")
+    one_per_region = F.broadcast(visitors.groupBy("region").agg(shifts))
+
+    def in_shifts(rows: DataFrame, shift: str) -> GroupedData:
+        dealt = rows.join(one_per_region, "region").withColumn("shift", F.expr(shift)).drop("shifts")
+        # The groups are small but costly, so adaptive execution must not merge them by their size.
+        return dealt.repartition(parallelism(rows.sparkSession), "region", "shift").groupBy("region", "shift")
+
+    meetings = in_shifts(visitors, "pmod(hash(loan_id), shifts)").cogroup(
+        in_shifts(residents, "explode(sequence(0, shifts - 1))")
+    )
+    return meetings.applyInArrow(lambda queries, candidates: work(queries, candidates), schema)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What a task does with the queries and candidates of one region."""
+
+    axes: list[str]
+    order: list[str]
+    k: int
+    patch_size: int
+    reach: float
+
+    def bound_radius(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        """The queries with the distance to the k-th nearest candidate of their own patch."""
+        at, points = as_matrix(queries.select(self.axes)), as_matrix(candidates.select(self.axes))
+        radius = np.full(len(at), np.inf)
+        if len(points) >= self.k:
+            patches = Regions(points, self.patch_size)
+            for patch, places in patches.visit(at):
+                squares, slack = _rough_squares(at[places], points[patches.members[patch]])
+                radius[places] = np.sqrt(np.partition(squares, self.k - 1)[:, self.k - 1] + 2 * slack)
+        return queries.select([*_QUERY_COLUMNS, *self.axes]).append_column("radius", pa.array(radius))
+
+    def nearest(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        """Each query's k nearest among the candidates that lie within its radius."""
+        candidates = candidates.sort_by([(column, "ascending") for column in self.order])
+        at, points = as_matrix(queries.select(self.axes)), as_matrix(candidates.select(self.axes))
+        radius, patches, shortlist = queries["radius"].to_numpy(), Regions(points, self.patch_size), []
+        for patch, places in patches.visit(at, self.reach * radius):
+            squares, slack = _rough_squares(at[places], points[patches.members[patch]])
+            near_query, near_point = np.nonzero(squares <= (radius[places] ** 2 + slack)[:, None])
+            shortlist.append([places[near_query], patches.members[patch][near_point]])
+
+        # Summed axis by axis, equal points get bit-identical distances in whichever task they are met.
+        query, point = np.hstack(shortlist)
+        distance = np.sqrt(sum((a[query] - b[point]) ** 2 for a, b in zip(at.T.copy(), points.T.copy())))
+        ranked = np.lexsort((point, distance, query))
+        place_in_own_list = np.arange(len(ranked)) - np.searchsorted(query[ranked], query[ranked])
+        best = ranked[place_in_own_list < self.k]
+        return pa.table(
+            {column: queries[column].take(query[best]) for column in _QUERY_COLUMNS}
+            | {column: candidates[column].take(point[best]) for column in [*self.order, "neighbour_status"]}
+            | {"distance": distance[best]}
+        )
 
 
 def _rough_squares(at: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances by one matrix product, and per query a bound on their rounding error."""
+    """Squared distances by a matrix product, and per query a bound on their rounding error."""
     origin = points[0] if len(points) else 0
     at, points = at - origin, points - origin
     own, theirs = (at**2).sum(axis=1), (points**2).sum(axis=1)
-    squares = np.column_stack([-2 * at, own, np.ones(len(at))]) @ np.column_stack([points, np.ones(len(points)), theirs]).T
-    return squares, 1e-13 * (own + theirs.max(initial=0))
-
-
-def _cut(points: np.ndarray, smallest: int, parts: list[np.ndarray], rows: np.ndarray | None = None) -> Region:
-    """Halve the points along their widest axis while both halves keep ``smallest``; append the ends to ``parts``."""
-    rows = np.arange(len(points)) if rows is None else rows
-    if len(rows) >= 2 * smallest:
-        for axis in np.argsort(-points[rows].var(axis=0)):
-            values = points[rows, axis]
-            middle = np.median(values)
-            for below in (values <= middle, values < middle):
-                if smallest <= below.sum() <= len(rows) - smallest:
-                    low, high = values[below].max(), values[~below].min()
-                    position = min((low + high) / 2, np.nextafter(high, low))
-                    return (axis, position, *(_cut(points, smallest, parts, rows[side]) for side in (below, ~below)))
-    parts.append(rows)
-    return len(parts) - 1
-
-
-def _visit(root: Region, at: np.ndarray, radius: np.ndarray | None) -> Iterator[tuple[int, np.ndarray]]:
-    """Each part's number with the rows of ``at`` that lie within their radius of it, or without radii, in it."""
-    pending = [(root, np.arange(len(at)), np.zeros_like(at))]
-    while pending:
-        region, rows, gaps = pending.pop()
-        if isinstance(region, int):
-            yield region, rows
-            continue
-        axis, position, below, above = region
-        offset = at[rows, axis] - position
-        for part, inside in ((below, offset <= 0), (above, offset > 0)):
-            part_gaps = gaps.copy()
-            part_gaps[~inside, axis] = offset[~inside] ** 2
-            reached = inside if radius is None else part_gaps.sum(axis=1) <= radius[rows] ** 2
-            if reached.any():
-                pending.append((part, rows[reached], part_gaps[reached]))
+    left = np.column_stack([-2 * at, own, np.ones(len(at))])
+    right = np.column_stack([points, np.ones(len(points)), theirs])
+    return left @ right.T, 1e-13 * (own + theirs.max(initial=0))

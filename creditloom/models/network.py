@@ -110,7 +110,9 @@ def _initial_weights(units: list[int], random: np.random.Generator) -> np.ndarra
     return np.concatenate(parts, dtype=np.float32)
 
 
-def _forward(layers: list[np.ndarray], inputs: np.ndarray, random: np.random.Generator | None = None) -> list[np.ndarray]:
+def _forward(
+    layers: list[np.ndarray], inputs: np.ndarray, random: np.random.Generator | None = None
+) -> list[np.ndarray]:
     """Every layer's output, starting with the inputs. Given ``random``, hidden units drop out."""
     outputs = [inputs]
     for layer in layers[:-1]:

@@ -43,8 +43,8 @@ class PrincipalComponents:
 
     def transform(self, rows: DataFrame, count: int) -> DataFrame:
         """Add the first ``count`` components as ``pc1``, ``pc2``, ...; null if fitted on under two rows."""
-        terms = self.scaler.expressions()
-        return rows.withColumns({name: weighted_sum(terms, row) for name, row in zip(component_names(count), self.loadings)})
+        scores = (weighted_sum(self.scaler.expressions(), loadings) for loadings in self.loadings)
+        return rows.withColumns(dict(zip(component_names(count), scores)))
 
     def variance_report(self, spark: SparkSession, share: float = VARIANCE_TO_KEEP) -> DataFrame:
         """Each component's deviation and share of the variance, and whether it is ``kept``."""
@@ -53,7 +53,8 @@ class PrincipalComponents:
             (place + 1, variance**0.5, variance / running[-1], running[place] / running[-1], place < kept)
             for place, variance in enumerate(self.variances if kept else [])
         ]
-        return small_table(spark, lines, "component int, deviation double, share double, running_share double, kept boolean")
+        schema = "component int, deviation double, share double, running_share double, kept boolean"
+        return small_table(spark, lines, schema)
 
     def loadings_report(self, spark: SparkSession) -> DataFrame:
         """Each feature's ``loading`` on each component that has variance, and its ``correlation`` with it."""

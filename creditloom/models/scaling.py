@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import literal
+from creditloom.functions.sql import array_of, literal
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,8 @@ class Scaler:
 
     @classmethod
     def _fit(cls, rows: DataFrame, features: Sequence[str], origin: str, unit: str) -> Scaler:
-        per_feature = (", ".join(sql.format(f"double({feature})") for feature in features) for sql in (origin, unit))
-        return cls(list(features), *rows.selectExpr(*(f"array({values})" for values in per_feature)).first())
+        values = [f"double({feature})" for feature in features]
+        return cls(list(features), *rows.selectExpr(array_of(origin, values), array_of(unit, values)).first())
 
     def expressions(self) -> list[str]:
         """Each scaled feature as SQL."""

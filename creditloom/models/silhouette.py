@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from creditloom.models.blocks import Blocks
-from creditloom.models.cells import summarise
+from creditloom.models.cells import Cells, summarise
 from creditloom.runtime import small_table
 
 TOLERANCE = 0.015
@@ -36,24 +36,27 @@ def silhouette(points: DataFrame, columns: Sequence[str], group: str, tolerance:
         members = (cells.groups[:, None] == names) * cells.sizes[:, None].astype(float)
         blocks = blocks or Blocks(points, [group, *columns], cells.n)
         sizes = members.sum(axis=0)
-        low, high = blocks.sum(partial(_width_brackets, names, members, cells.centres, cells.scatter / cells.sizes)) / sizes
+        low, high = blocks.sum(partial(_width_brackets, cells, names, members)) / sizes
         if (high - low).max() <= 2 * tolerance:
             return small_table(points.sparkSession, zip(names, map(int, sizes), (low + high) / 2), schema)
     raise ArithmeticError(f"No grid of up to {CELL_BUDGETS[-1]} cells gives the silhouette within {tolerance}.")
 
 
-def _width_brackets(
-    names: np.ndarray, members: np.ndarray, centres: np.ndarray, variances: np.ndarray, block: np.ndarray
-) -> np.ndarray:
-    """Per group, over one block: the sum of the lowest and the sum of the highest possible widths."""
-    sums, sizes, relative = np.zeros((2, len(names))), members.sum(axis=0), centres - centres[0]
-    for part in np.array_split(block, min(len(block) * len(centres) // DISTANCES_AT_ONCE + 1, len(block))):
-        own, points = part[:, :1] == names, part[:, 1:] - centres[0]
-        squares = np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ relative.T + (relative**2).sum(axis=1), 0)
-        others = sizes - own
+def _width_brackets(cells: Cells, names: np.ndarray, members: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """Per group, over one block: the sum of the lowest and the sum of the highest possible widths.
+
+    ``members`` counts the points of each cell in each of the groups that ``names`` lists.
+    """
+    sums, origin = np.zeros((2, len(names))), cells.centres[0]
+    centres, variances = cells.centres - origin, cells.scatter / cells.sizes
+    rows_at_once = DISTANCES_AT_ONCE // len(centres) + 1
+    for part in np.split(block, range(rows_at_once, len(block), rows_at_once)):
+        own_group, points = part[:, :1] == names, part[:, 1:] - origin
+        squares = np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1), 0)
+        others = members.sum(axis=0) - own_group
         least, most = (np.sqrt(bound) @ members / np.maximum(others, 1) for bound in (squares, squares + variances))
         for side, (within, between) in enumerate([(most, least), (least, most)]):
-            a, b = within[own], np.where(own, np.inf, between).min(axis=1)
-            defined = (others[own] > 0) & (np.maximum(a, b) > 0)
-            sums[side] += np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=defined) @ own
+            a, b = within[own_group], np.where(own_group, np.inf, between).min(axis=1)
+            defined = (others[own_group] > 0) & (np.maximum(a, b) > 0)
+            sums[side] += np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=defined) @ own_group
     return sums

@@ -63,8 +63,10 @@ class WardHierarchy:
             return np.average(cells.centres[group == name], axis=0, weights=cells.sizes[group == name]).tolist()
 
         numbers = {name: number for number, name in enumerate(sorted(set(group), key=centre), start=1)}
-        one_per_cell = small_table(points.sparkSession, zip(cells.ids, map(numbers.get, group)), "_cell bigint, cluster int")
-        return points.withColumn("_cell", F.expr(cells.cell_of_row)).join(F.broadcast(one_per_cell), "_cell").drop("_cell")
+        labels = zip(cells.ids, map(numbers.get, group))
+        one_per_cell = small_table(points.sparkSession, labels, "_cell bigint, cluster int")
+        placed = points.withColumn("_cell", F.expr(cells.cell_of_row))
+        return placed.join(F.broadcast(one_per_cell), "_cell").drop("_cell")
 
     def top_merges(self, spark: SparkSession, count: int) -> DataFrame:
         """The top of the dendrogram: the last merges, each with the ``clusters`` and ``wcss`` it leaves."""
@@ -73,4 +75,5 @@ class WardHierarchy:
             (left, merge.smaller_size, merge.larger_size, (2 * merge.cost) ** 0.5, total)
             for left, merge, total in zip(range(1, count + 1), self.merges[::-1], wcss[::-1])
         ]
-        return small_table(spark, lines, "clusters int, smaller_size bigint, larger_size bigint, height double, wcss double")
+        schema = "clusters int, smaller_size bigint, larger_size bigint, height double, wcss double"
+        return small_table(spark, lines, schema)

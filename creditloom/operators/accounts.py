@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.sql import exprs
 from creditloom.operators.joins import join_summary
 
 # The two rights that a client can have on an account; a disponent is its second user.
@@ -29,7 +30,7 @@ def flag_disponent(rows: DataFrame, disp: DataFrame) -> DataFrame:
 def loans_per_account(loans: DataFrame) -> DataFrame:
     """Each borrowing account's number of ``loans`` and their common ``outcome``."""
     outcome = "CASE WHEN every(status <=> 1) THEN 'paid' WHEN every(status <=> -1) THEN 'unpaid' ELSE 'unknown' END"
-    return loans.groupBy("account_id").agg(F.expr("count(*) AS loans"), F.expr(f"{outcome} AS outcome"))
+    return loans.groupBy("account_id").agg(*exprs("count(*) AS loans", f"{outcome} AS outcome"))
 
 
 def fill_no_loan(rows: DataFrame) -> DataFrame:
@@ -57,15 +58,12 @@ def borrower_cards(cards: DataFrame, disp: DataFrame, loans: DataFrame, ledger:
 def defaulted_clients(loans: DataFrame, disp: DataFrame) -> DataFrame:
     """The clients with a right on an account that left a loan unpaid, and what those loans add up to."""
     unpaid = loans.where("status != 1").groupBy("account_id")
-    per_account = unpaid.agg(F.expr("count(*) AS loans"), F.expr("sum(cast(amount AS decimal(20,0))) AS amount"))
+    per_account = unpaid.agg(*exprs("count(*) AS loans", "sum(cast(amount AS decimal(20,0))) AS amount"))
     rights = disp.groupBy("client_id", "account_id").agg(F.expr(f"any(disp_type <=> '{OWNER}') AS owns"))
-    return (
-        join_summary(rights, per_account, "account_id")
-        .groupBy("client_id")
-        .agg(
-            F.expr("count(*) AS accounts"),
-            F.expr("count_if(owns) AS owned_accounts"),
-            F.expr("sum(loans) AS unpaid_loans"),
-            F.expr("sum(amount) AS unpaid_amount"),
-        )
+    totals = exprs(
+        "count(*) AS accounts",
+        "count_if(owns) AS owned_accounts",
+        "sum(loans) AS unpaid_loans",
+        "sum(amount) AS unpaid_amount",
     )
+    return join_summary(rights, per_account, "account_id").groupBy("client_id").agg(*totals)

@@ -5,79 +5,78 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.labels import binary_status
 from creditloom.functions.money import CENTS_PER_UNIT, CREDIT, WITHDRAWAL, cents, normalize_type, signed_amount
+from creditloom.functions.sql import exprs
 from creditloom.operators.joins import join_summary
 from creditloom.operators.ledger import dated_bookings
 
+_FLOWS = ["count(*) AS transactions", "sum(greatest(amount, 0)) AS income", "sum(greatest(-amount, 0)) AS withdrawn"]
+
 
 def monthly_cash_flow(ledger: DataFrame) -> DataFrame:
-    """Transactions and exact income and withdrawals per account and month, for a batch or a stream."""
+    """Transactions and exact income and withdrawals per account and calendar month."""
     bookings = dated_bookings(ledger).withColumn("amount", signed_amount())
-    return bookings.groupBy("account_id", F.trunc("trans_day", "month").alias("month_start")).agg(
-        F.expr("count(*) AS transactions"),
-        F.expr("sum(greatest(amount, 0)) AS income"),
-        F.expr("sum(greatest(-amount, 0)) AS withdrawn"),
-    )
+    return bookings.groupBy("account_id", F.trunc("trans_day", "month").alias("month_start")).agg(*exprs(*_FLOWS))
 
 
 def deposit_regularity(ledger: DataFrame) -> DataFrame:
-    """Number, mean and sample variance of the days between an account's credits, and its withdrawals.
+    """Number, mean and sample variance of the days between an account's credits, and between its withdrawals."""
+    series = _series(ledger).where("trans_type IS NOT NULL")
+    return series.select("account_id", "trans_type", "gaps", "gap_mean", "gap_variance")
 
-    Bookings of one day only add gaps of 0, so a count and the set of booking days say it all.
-    That set is bounded by the calendar however many transactions the account has.
-    """
-    bookings = dated_bookings(ledger).withColumn("trans_type", normalize_type())
-    series = (
-        bookings.where(f"trans_type IN ('{CREDIT}', '{WITHDRAWAL}')")
-        .groupBy("account_id", "trans_type")
-        .agg(F.expr("count(*) - 1 AS gaps"), F.expr("sort_array(collect_set(unix_date(trans_day))) AS days"))
-    )
-    squares = "transform(slice(days, 2, size(days)), (day, place) -> (day - days[place]) * (day - days[place]))"
-    sums = series.selectExpr(
-        "*", "double(array_max(days) - days[0]) AS span", f"aggregate({squares}, 0D, (sum, square) -> sum + square) AS squares"
-    )
-    return sums.selectExpr(
-        "account_id",
-        "trans_type",
-        "gaps",
-        "try_divide(span, gaps) AS gap_mean",
-        "try_divide(gaps * squares - span * span, double(gaps) * (gaps - 1)) AS gap_variance",
-    )
 
+def loan_affordability(ledger: DataFrame, loans: DataFrame) -> DataFrame:
+    """Each loan's monthly payment as a share of its account's income, beside spending and regularity.
 
-def monthly_averages(ledger: DataFrame) -> DataFrame:
-    """Each account's transactions, income and withdrawals per calendar month, idle months included."""
-    bookings = dated_bookings(ledger).withColumn("amount", signed_amount()).withColumn("amount", cents("amount"))
-    totals = bookings.groupBy("account_id").agg(
-        F.expr("int(months_between(trunc(max(trans_day), 'month'), trunc(min(trans_day), 'month'))) + 1 AS months"),
-        F.expr("count(*) AS transactions"),
-        F.expr("sum(greatest(amount, 0)) AS income"),
-        F.expr("sum(greatest(-amount, 0)) AS withdrawn"),
+    Monthly figures are averages over all calendar months of the history, idle ones included.
+    """
+    totals = exprs(
+        "int(months_between(trunc(max(last_day), 'month'), trunc(min(first_day), 'month'))) + 1 AS months",
+        "sum(transactions) AS transactions",
+        f"sum(income) / {CENTS_PER_UNIT} AS income",
+        f"sum(withdrawn) / {CENTS_PER_UNIT} AS withdrawn",
+        f"max(gap_variance) FILTER (WHERE trans_type = '{CREDIT}') AS credit_gap_variance",
+        f"max(gap_variance) FILTER (WHERE trans_type = '{WITHDRAWAL}') AS withdrawal_gap_variance",
     )
-    return totals.selectExpr(
-        "account_id",
+    accounts = _series(ledger).groupBy("account_id").agg(*totals)
+    return join_summary(loans.withColumn("status", binary_status()), accounts, "account_id").selectExpr(
+        "loan_id",
         "months",
         "transactions / months AS monthly_transactions",
-        f"income / ({CENTS_PER_UNIT} * months) AS monthly_income",
-        f"withdrawn / ({CENTS_PER_UNIT} * months) AS monthly_withdrawn",
+        "income / months AS monthly_income",
+        "withdrawn / months AS monthly_withdrawn",
+        "try_divide(payments, income / months) AS payment_share",
+        "credit_gap_variance",
+        "withdrawal_gap_variance",
+        "status",
     )
 
 
-def loan_affordability(ledger: DataFrame, loans: DataFrame) -> DataFrame:
-    """Each loan's monthly payment as a share of its account's income, beside spending and regularity."""
-    variances = {kind: f"{kind}_gap_variance" for kind in (CREDIT, WITHDRAWAL)}
-    regularity = (
-        deposit_regularity(ledger)
-        .groupBy("account_id")
-        .agg(*(F.expr(f"max(gap_variance) FILTER (WHERE trans_type = '{kind}') AS {name}") for kind, name in variances.items()))
+def _series(ledger: DataFrame) -> DataFrame:
+    """Flows in cents and gaps in days of each account's credits, withdrawals and, under a null type, the rest.
+
+    Bookings of one day only add gaps of 0, so a count and the set of booking days say it all.
+    That set is bounded by the calendar however many transactions the account has.
+    """
+    bookings = (
+        dated_bookings(ledger)
+        .withColumns({"amount": signed_amount(), "trans_type": normalize_type()})
+        .withColumn("amount", cents("amount"))
+        .withColumn("trans_type", F.expr(f"IF(trans_type IN ('{CREDIT}', '{WITHDRAWAL}'), trans_type, NULL)"))
     )
-    accounts = monthly_averages(ledger).join(regularity, "account_id", "left")
-    return join_summary(loans, accounts, "account_id").select(
-        "loan_id",
-        "months",
-        "monthly_transactions",
-        "monthly_income",
-        "monthly_withdrawn",
-        F.expr("try_divide(payments, monthly_income) AS payment_share"),
-        *variances.values(),
-        binary_status().alias("status"),
+    series = bookings.groupBy("account_id", "trans_type").agg(
+        *exprs(*_FLOWS, "sort_array(collect_set(trans_day)) AS days")
+    )
+    gaps = "transform(slice(days, 2, size(days)), (day, place) -> datediff(day, days[place]))"
+    sums = series.selectExpr(
+        "*",
+        "days[0] AS first_day",
+        "element_at(days, -1) AS last_day",
+        "transactions - 1 AS gaps",
+        "double(datediff(element_at(days, -1), days[0])) AS span",
+        f"aggregate({gaps}, 0D, (total, gap) -> total + gap * gap) AS squares",
+    )
+    return sums.selectExpr(
+        "*",
+        "try_divide(span, gaps) AS gap_mean",
+        "try_divide(gaps * squares - span * span, double(gaps) * (gaps - 1)) AS gap_variance",
     )

@@ -9,6 +9,8 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame
 
+from creditloom.functions.sql import array_of
+
 
 @dataclass(frozen=True)
 class CorrelationSummary:
@@ -26,19 +28,16 @@ class CorrelationSummary:
 
 def correlation_summary(rows: DataFrame, columns: Sequence[str]) -> CorrelationSummary:
     """Summarise the rows that have all the columns; deviations are sample deviations."""
-    n, means, deviations, covariances = (
-        rows.dropna(subset=list(columns))
-        .selectExpr(
-            "count(*)",
-            f"array({', '.join(f'nvl(avg({x}), 0)' for x in columns)})",
-            f"array({', '.join(f'IF(min({x}) < max({x}), stddev_samp({x}), 0)' for x in columns)})",
-            f"array({', '.join(f'nvl(covar_samp({x}, {y}), 0)' for x, y in combinations(columns, 2))})",
-        )
-        .first()
-    )
-    deviations = np.array(deviations)
+    complete = rows.dropna(subset=list(columns))
+    n, means, deviations, covariances = complete.selectExpr(
+        "count(*)",
+        array_of("nvl(avg({0}), 0)", columns),
+        array_of("IF(min({0}) < max({0}), stddev_samp({0}), 0)", columns),
+        array_of("nvl(covar_samp({0}), 0)", (f"{x}, {y}" for x, y in combinations(columns, 2))),
+    ).first()
+
     upper = np.zeros((len(columns), len(columns)))
     upper[np.triu_indices(len(columns), k=1)] = covariances
-    scale = np.outer(deviations, deviations)
-    correlations = np.divide(upper + upper.T + np.diag(deviations**2), scale, out=np.zeros_like(scale), where=scale > 0)
-    return CorrelationSummary(n, np.array(means, dtype=float), deviations, correlations.clip(-1, 1))
+    covariance, scale = upper + upper.T + np.diag(np.square(deviations)), np.outer(deviations, deviations)
+    correlations = np.divide(covariance, scale, out=np.zeros_like(scale), where=scale > 0)
+    return CorrelationSummary(n, np.array(means, dtype=float), np.array(deviations), correlations.clip(-1, 1))

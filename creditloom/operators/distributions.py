@@ -5,16 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.labels import binary_status
 from creditloom.functions.money import CENTS_PER_UNIT, cents
-from creditloom.functions.numbers import bin_number, literal
+from creditloom.functions.numbers import bin_number
+from creditloom.functions.sql import exprs, literal
 from creditloom.operators.joins import join_summary
 from creditloom.runtime import collect_bounded, small_table
 
 MAX_HISTOGRAMS = 10_000
+GRID_BINS = 25
 # A density curve runs this many bandwidths beyond the data.
 CURVE_MARGIN = 3
 # Values are pooled in cells of 1/256 bandwidth, and a cell's kernel is followed for 10 bandwidths.
@@ -29,12 +31,13 @@ def histogram(values: DataFrame, groups: Sequence[str], bins: int, unit: int = 1
     by ``unit``: money given in whole cents falls on the right side of every edge.
     """
     values = values.dropna(subset=[*groups, "value"])
-    extents = values.groupBy(*groups).agg(F.expr("count(*) AS total"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+    extents = values.groupBy(*groups).agg(*exprs("count(*) AS total", "min(value) AS low", "max(value) AS high"))
     found = collect_bounded(extents, MAX_HISTOGRAMS, "groups to draw a histogram of")
-    ranges = small_table(values.sparkSession, [(*row[:-2], *_widened(row.low, row.high, unit)) for row in found], extents.schema)
+    widened = [(*group, *_widened(low, high, unit)) for *group, low, high in found]
+    ranges = small_table(values.sparkSession, widened, extents.schema)
 
-    binned = values.join(F.broadcast(ranges), list(groups)).withColumn("bin", bin_number("value", "low", "high", bins))
-    counts = binned.groupBy(*groups, "bin").count()
+    own_bin = bin_number("value", "low", "high", bins).alias("bin")
+    counts = values.join(F.broadcast(ranges), list(groups)).groupBy(*groups, own_bin).count()
     every_bin = ranges.withColumn("bin", F.expr(f"explode(sequence(0, {bins - 1}))"))
     return every_bin.join(counts, [*groups, "bin"], "left").selectExpr(
         *groups,
@@ -57,48 +60,62 @@ def density_curve(rows: DataFrame, column: str, points: int = 200) -> DataFrame:
     if low == high:
         return small_table(spark, [], "point_no int, x double, bandwidth double, density double")
 
+    # From here on, positions are in bandwidths from the start of the curve.
     bandwidth = deviation * n**-0.2
     start = low - CURVE_MARGIN * bandwidth
-    step = (high + CURVE_MARGIN * bandwidth - start) / (points - 1)
-    x = f"({literal(start)} + point_no * {literal(step)})"
-    position, reach = f"(value - {literal(start)}) / {literal(step)}", literal(KERNEL_REACH * bandwidth / step)
-
-    cells = values.groupBy(F.expr(f"floor((value - {literal(start)}) / {literal(bandwidth / CELLS_PER_BANDWIDTH)})"))
-    nearby = f"sequence(greatest(floor({position} - {reach}), 0), least(ceil({position} + {reach}), {points - 1}))"
-    kernels = (
-        cells.agg(F.expr("count(*) AS n"), F.expr("avg(value) AS value"))
-        .selectExpr("n", "value", f"explode({nearby}) AS point_no")
-        .selectExpr("point_no", f"n * exp(-0.5 * pow(({x} - value) / {literal(bandwidth)}, 2)) AS mass")
+    step = literal(((high - low) / bandwidth + 2 * CURVE_MARGIN) / (points - 1))
+    positions = values.selectExpr(f"(value - {literal(start)}) / {literal(bandwidth)} AS position")
+    cells = positions.groupBy(F.expr(f"floor(position * {CELLS_PER_BANDWIDTH})")).agg(
+        *exprs("count(*) AS n", "avg(position) AS position")
+    )
+
+    first_point = f"greatest(floor((position - {KERNEL_REACH}) / {step}), 0)"
+    last_point = f"least(ceil((position + {KERNEL_REACH}) / {step}), {points - 1})"
+    kernels = cells.selectExpr("*", f"explode(sequence({first_point}, {last_point})) AS point_no").selectExpr(
+        "point_no", f"n * exp(-0.5 * pow(point_no * {step} - position, 2)) AS mass"
     )
     every_point = spark.range(points, numPartitions=1).selectExpr("id AS point_no", "0D AS mass")
     masses = kernels.unionByName(every_point).groupBy("point_no").agg(F.expr("sum(mass) AS mass"))
     return masses.selectExpr(
         "int(point_no) AS point_no",
-        f"{x} AS x",
+        f"{literal(start)} + point_no * {step} * {literal(bandwidth)} AS x",
         f"{literal(bandwidth)} AS bandwidth",
         f"mass / {literal(n * bandwidth * math.sqrt(math.tau))} AS density",
     )
 
 
-def loan_transaction_grid(ledger: DataFrame, loans: DataFrame, bins: int = 25) -> DataFrame:
+def scatter_grid(rows: DataFrame, x: str, y: str, by: Sequence[str], bins: int = GRID_BINS) -> DataFrame:
+    """A scatter plot of any number of rows: each group's count and mean position in the occupied cells of one grid."""
+    points = rows.dropna(subset=[x, y]).selectExpr(*by, f"double({x}) AS x", f"double({y}) AS y")
+    x_low, x_high, y_low, y_high = points.selectExpr("min(x)", "max(x)", "min(y)", "max(y)").first()
+    cells = points.groupBy(*by, _axis("x", x_low, x_high, bins), _axis("y", y_low, y_high, bins))
+    return cells.agg(*exprs("count(*) AS n", f"avg(x) AS {x}", f"avg(y) AS {y}"))
+
+
+def loan_transaction_grid(ledger: DataFrame, loans: DataFrame, bins: int = GRID_BINS) -> DataFrame:
     """Count pairs of a labelled loan and a transaction of its account by loan size (x) and transaction size (y).
 
     The pairs are never formed: both sides are counted per account and bin, and the counts multiplied.
     """
     xs = loans.select("account_id", binary_status().alias("status"), F.expr("double(amount) AS x")).dropna()
     ys = ledger.select("account_id", cents("amount").alias("y")).dropna()
-    y_extents = ys.groupBy("account_id").agg(F.expr("min(y) AS y_low"), F.expr("max(y) AS y_high"))
-    extents = join_summary(xs, y_extents, "account_id").selectExpr("min(x)", "max(x)", "min(y_low)", "max(y_high)").first()
-    x_low, x_high, y_low, y_high = (extent or 0.0 for extent in extents)
+    y_extents = ys.groupBy("account_id").agg(*exprs("min(y) AS y_low", "max(y) AS y_high"))
+    paired = join_summary(xs, y_extents, "account_id")
+    x_low, x_high, y_low, y_high = paired.selectExpr("min(x)", "max(x)", "min(y_low)", "max(y_high)").first()
 
-    x_bin = bin_number("x", *map(literal, _widened(x_low, x_high, 1)), bins).alias("x_bin")
-    y_bin = bin_number("y", *map(literal, _widened(y_low, y_high, CENTS_PER_UNIT)), bins).alias("y_bin")
+    x_bin, y_bin = _axis("x", x_low, x_high, bins), _axis("y", y_low, y_high, bins, CENTS_PER_UNIT)
     x_counts = xs.groupBy("account_id", "status", x_bin).agg(F.expr("count(*) AS loans"))
     y_counts = ys.groupBy("account_id", y_bin).agg(F.expr("count(*) AS transactions"))
     cells = x_counts.join(y_counts, "account_id").groupBy("status", "x_bin", "y_bin")
     return cells.agg(F.expr("sum(loans * transactions) AS n"))
 
 
+def _axis(column: str, low: float | None, high: float | None, bins: int, unit: int = 1) -> Column:
+    """``<column>_bin`` over the given range, which is null when there are no values to bin."""
+    low, high = _widened(low or 0.0, high or 0.0, unit)
+    return bin_number(column, literal(low), literal(high), bins).alias(f"{column}_bin")
+
+
 def _widened(low: float, high: float, unit: int) -> tuple[float, float]:
     """A range that bins can divide: a single value is widened by half a unit each way."""
     return (low, high) if low < high else (low - unit / 2, high + unit / 2)

@@ -41,6 +41,12 @@ class CategoryEncoder:
             f"nvl(bits, array_repeat(0, {len(self.levels).bit_length()})) AS bits",
         )
 
+    def indicator_columns(self, rows: DataFrame) -> DataFrame:
+        """Replace the column by one 0/1 column per level, named ``<column>_<level>``."""
+        value = F.col(self.column)
+        flags = [value.eqNullSafe(level).cast("int").alias(f"{self.column}_{level}") for level in self.levels]
+        return rows.select(*(column for column in rows.columns if column != self.column), *flags)
+
     def _codes(self, number: int) -> tuple[list[int], list[int]]:
         one_hot = [int(other == number) for other in range(1, len(self.levels) + 1)]
         return one_hot, [int(digit) for digit in f"{number:0{len(self.levels).bit_length()}b}"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.dates import parse_yymmdd, whole_periods
 from creditloom.functions.labels import binary_status
 from creditloom.functions.money import CENTS_PER_UNIT, cents, signed_amount
+from creditloom.functions.sql import exprs
 from creditloom.operators.joins import join_lookup, join_summary
 from creditloom.operators.ledger import with_day
 
@@ -126,7 +127,7 @@ def _totals(bookings: DataFrame, *keys: str) -> DataFrame:
             f"sum({value}) AS {value}_sum",
             f"var_pop({value}) * count({value}) AS {value}_scatter",
         ]
-    return bookings.groupBy(*keys).agg(*map(F.expr, totals))
+    return bookings.groupBy(*keys).agg(*exprs(*totals))
 
 
 def _accumulate(stretches: DataFrame) -> DataFrame:
@@ -143,11 +144,12 @@ def _accumulate(stretches: DataFrame) -> DataFrame:
         count, mean, offset = f"{value}_count", f"try_divide({value}_sum, {value}_count)", f"{value}_offset"
         # Means are taken relative to the first stretch's, or large balances would drown the spread.
         offsets.append(f"{mean} - first({mean}, true) {so_far} AS {offset}")
-        between = f"sum({count} * {offset} * {offset}) {so_far} - pow(sum({count} * {offset}) {so_far}, 2) / nullif(sum({count}) {so_far}, 0)"
+        n, linear, squared = (f"sum({count} * pow({offset}, {power})) {so_far}" for power in (0, 1, 2))
+        between_stretches = f"greatest({squared} - pow({linear}, 2) / {n}, 0)"
         totals += [
             f"sum({count}) {so_far} AS {count}",
             f"sum({value}_sum) {so_far} AS {value}_sum",
-            f"sum({value}_scatter) {so_far} + greatest({between}, 0) AS {value}_scatter",
+            f"sum({value}_scatter) {so_far} + {between_stretches} AS {value}_scatter",
         ]
     return stretches.selectExpr("*", *offsets).selectExpr("account_id", "grant_day", *totals)
 

@@ -1,5 +1,8 @@
 """Row-level work on the ledger: cleaning it, ordering it and joining it to loans."""
 
+import re
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from creditloom.functions.money import DEPOSIT_OPERATIONS, normalize_type, signe
 from creditloom.operators.accounts import distinct_accounts, fill_no_loan, flag_disponent, loans_per_account
 from creditloom.operators.joins import join_lookup, join_summary
 from creditloom.operators.ordering import arrange_for_export, previous_value, row_numbers
+from creditloom.runtime import small_table
 
 LOAN_TERMS = ["loan_id", "account_id", "amount_loan", "duration", "payments", "status"]
 
@@ -55,17 +59,19 @@ def in_booking_order(ledger: DataFrame) -> DataFrame:
 def number_stored_rows(stored: DataFrame, name: str = "row_no") -> DataFrame:
     """Number the rows of a Parquet table from 1 in the order of its files, without shuffling them."""
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
-    # Spark names a file by the number of its task and its own number within that task.
-    file_order = "int(regexp_extract(_file, 'part-([0-9]+)')), int(regexp_extract(_file, 'c([0-9]+)[.]'))"
-    sizes = placed.groupBy("_file").count()
-    starts = sizes.selectExpr("_file", f"sum(count) OVER (ORDER BY {file_order}) - count AS _start")
-    numbered = join_lookup(placed, starts, "_file", lookup_rows=len(stored.inputFiles()))
+    sizes = dict(placed.groupBy("_file").count().collect())
+    # Spark names a file by the number of its task and its own number there, which can outgrow their padding.
+    files = sorted(sizes, key=lambda file: [int(number) for number in re.findall("[0-9]+", file)])
+    starts = zip(files, accumulate((sizes[file] for file in files), initial=0))
+    one_per_file = small_table(stored.sparkSession, starts, "_file string, _start bigint")
+    numbered = join_lookup(placed, one_per_file, "_file", lookup_rows=len(files))
     return numbered.selectExpr(f"_start + _place + 1 AS {name}", *stored.columns)
 
 
 def loan_transactions(ledger: DataFrame, loans: DataFrame, disp: DataFrame) -> DataFrame:
     """Each loan with every cleaned transaction of its account, its label and the second-user flag."""
-    labelled = flag_disponent(loan_terms(loans), disp).withColumns({"status": binary_status(), "disp": disponent_label()})
+    flagged = flag_disponent(loan_terms(loans), disp)
+    labelled = flagged.withColumns({"status": binary_status(), "disp": disponent_label()})
     joined = join_lookup(clean(ledger), labelled, "account_id")
     return joined.select(*LOAN_TERMS, "trans_id", "trans_day", "trans_type", "amount_trans", "balance", "disp")
 
@@ -90,16 +96,16 @@ def without_loan(ledger: DataFrame, loans: DataFrame) -> DataFrame:
 
 def first_transactions(ledger: DataFrame, loans: DataFrame) -> DataFrame:
     """Each loan with its account's earliest transaction; undated ones come last."""
-    earliest = "min(struct(trans_day IS NULL AS undated, trans_day, trans_id, amount, balance)) AS first"
-    firsts = with_day(ledger).groupBy("account_id").agg(F.expr(earliest))
-    return join_summary(loans.withColumn("status", binary_status()), firsts, "account_id").selectExpr(
-        "loan_id", "account_id", "status", "first.trans_id", "first.trans_day", "first.amount AS amount_trans", "first.balance"
-    )
+    earliest = F.expr("min(struct(trans_day IS NULL AS undated, trans_day, trans_id, amount_trans, balance)) AS first")
+    firsts = clean(ledger).groupBy("account_id").agg(earliest).select("account_id", "first.*")
+    joined = join_summary(loans.withColumn("status", binary_status()), firsts, "account_id")
+    return joined.select("loan_id", "account_id", "status", "trans_id", "trans_day", "amount_trans", "balance")
 
 
 def transaction_gaps(ledger: DataFrame) -> DataFrame:
     """Seconds since the account's previous transaction of the same type, 0 for the first."""
-    bookings = dated_bookings(ledger).select("trans_id", "account_id", normalize_type().alias("trans_type"), "trans_day")
+    cleaned = dated_bookings(ledger).withColumn("trans_type", normalize_type())
+    bookings = cleaned.select("trans_id", "account_id", "trans_type", "trans_day")
     linked = previous_value(bookings, ["account_id", "trans_type"], ["trans_day", "trans_id"], "previous_day")
     gap = f"nvl(datediff(trans_day, previous_day), 0) * {SECONDS_PER_DAY}L AS gap_seconds"
     return linked.selectExpr(*bookings.columns, gap)

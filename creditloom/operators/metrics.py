@@ -7,9 +7,9 @@ either, and measures each group of the columns ``by`` apart. Paid is the positiv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creditloom.functions.labels import DECISION_THRESHOLD
+from creditloom.functions.sql import exprs, literal
 from creditloom.operators.ordering import running_sums
 from creditloom.runtime import checkpoint
 
@@ -22,7 +22,7 @@ _RATES = [
 
 def confusion_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """The confusion matrix, accuracy, error rate and precision when paid means above the threshold."""
-    counts = _outcomes(scored, by).groupBy(*by).agg(*map(F.expr, _confusion(threshold)))
+    counts = _outcomes(scored, by).groupBy(*by).agg(*exprs(*_confusion(threshold)))
     return counts.selectExpr("*", *_RATES)
 
 
@@ -54,7 +54,8 @@ class RankedScores:
 
     def __init__(self, scored: DataFrame, by: Sequence[str] = ()):
         self.by = list(by)
-        counts = _outcomes(scored, by).groupBy(*by, "p_paid").agg(F.expr("sum(paid) AS paid"), F.expr("sum(unpaid) AS unpaid"))
+        per_score = _outcomes(scored, by).groupBy(*by, "p_paid")
+        counts = per_score.agg(*exprs("sum(paid) AS paid", "sum(unpaid) AS unpaid"))
         ordered = checkpoint(counts).selectExpr("*", "-p_paid AS descending", "1 AS point")
         self._points = running_sums(ordered, by, ["descending"], ["paid", "unpaid", "point"])
 
@@ -81,15 +82,19 @@ class RankedScores:
             "try_divide(sum(unpaid * (running_paid - paid / 2)), double(sum(paid)) * sum(unpaid)) AS auc",
             *_confusion(threshold),
         ]
-        return self._points.groupBy(*self.by).agg(*map(F.expr, totals)).selectExpr("*", *_RATES)
+        return self._points.groupBy(*self.by).agg(*exprs(*totals)).selectExpr("*", *_RATES)
 
 
 def _outcomes(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return scored.dropna(subset=["status", "p_paid"]).selectExpr(*by, "p_paid", "status AS paid", "1 - status AS unpaid")
+    usable = scored.dropna(subset=["status", "p_paid"])
+    return usable.selectExpr(*by, "p_paid", "status AS paid", "1 - status AS unpaid")
 
 
 def _confusion(threshold: float) -> list[str]:
-    cells = {"tn": ("unpaid", "<="), "fp": ("unpaid", ">"), "fn": ("paid", "<="), "tp": ("paid", ">")}
+    says_paid = f"p_paid > {literal(threshold)}"
     return [
-        f"nvl(sum({outcome}) FILTER (WHERE p_paid {side} {threshold!r}D), 0) AS {cell}" for cell, (outcome, side) in cells.items()
+        f"nvl(sum(unpaid) FILTER (WHERE NOT {says_paid}), 0) AS tn",
+        f"nvl(sum(unpaid) FILTER (WHERE {says_paid}), 0) AS fp",
+        f"nvl(sum(paid) FILTER (WHERE NOT {says_paid}), 0) AS fn",
+        f"nvl(sum(paid) FILTER (WHERE {says_paid}), 0) AS tp",
     ]

@@ -75,9 +75,9 @@ def weight_by_seniority(offers: DataFrame, ledger: DataFrame, durations: Sequenc
         "income / greatest(date_diff, 1) AS money_flow",
         "nvl(round(average_withdrawn / (average_withdrawn + withdrawal_std), 9), 0) AS steadiness",
     )
-    signals, names = checkpoint(signals), ["seniority", "money_flow", "steadiness"]
-    ranks = mid_ranks(signals, "account_id", names)
-    trust = ranks.selectExpr("account_id", f"(({' + '.join(names)}) / {len(names)} - 0.5) / ranked_rows AS trust")
+    signals = checkpoint(signals)
+    ranks = mid_ranks(signals, "account_id", ["seniority", "money_flow", "steadiness"])
+    trust = ranks.selectExpr("account_id", "((seniority + money_flow + steadiness) / 3 - 0.5) / ranked_rows AS trust")
     return (
         signals.join(trust, "account_id")
         .withColumn("duration", nearest_value("base_duration * pow(2, 2 * trust - 1)", durations))

@@ -9,17 +9,20 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
+from creditloom.functions.sql import array_of
 from creditloom.runtime import checkpoint, parallelism, small_table
 
 SLICES_PER_TASK = 4
 FEWEST_ROWS_PER_SLICE = 10_000
 PROBES_PER_SLICE = 32
 
+Group = tuple
+
 
 def row_numbers(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ascending ``order``, in a new bigint column."""
@@ -27,30 +30,35 @@ def row_numbers(rows: DataFrame, groups: Sequence[str], order: Sequence[str], na
     return numbered.selectExpr(*rows.columns, f"running__one AS {name}")
 
 
-def running_sums(rows: DataFrame, groups: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Add ``running_<value>``, the sum up to each row in ascending ``order``, and the group's ``total_<value>``."""
-    sliced = _Sliced(rows, groups, order)
-    carried = sliced.with_carry(
-        [f"sum({value}) AS {value}" for value in values],
-        [f"sum({value}) OVER ({sliced.earlier_slices}) AS _before_{value}" for value in values]
-        + [f"sum({value}) OVER ({sliced.all_slices}) AS _all_{value}" for value in values],
-    )
-    so_far, in_all = (
-        f"OVER ({sliced.window} ROWS BETWEEN UNBOUNDED PRECEDING AND {last})"
-        for last in ("CURRENT ROW", "UNBOUNDED FOLLOWING")
-    )
-    return carried.selectExpr(
-        *rows.columns,
-        *(f"sum({value}) {so_far} + nvl(_before_{value}, 0) AS running_{value}" for value in values),
-        *(f"nvl(_all_{value}, sum({value}) {in_all}) AS total_{value}" for value in values),
-    )
+def running_sums(rows: DataFrame, groups: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Add ``running_<count>``, its sum up to each row in ascending ``order``, and the group's ``total_<count>``."""
+    slices = _Slices(rows, groups, order)
+    sums_before = {
+        group: [list(accumulate(sums, initial=0)) for sums in zip(*per_slice)]
+        for group, per_slice in slices.totals(array_of("sum({0})", counts), if_empty=[0] * len(counts)).items()
+    }
+    so_far = f"OVER ({slices.window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    in_all = f"OVER ({slices.window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    carried, added = [], []
+    for place, count in enumerate(counts):
+        carried.append(f"_carry[{place}][_slice] AS _before_{count}")
+        carried.append(f"element_at(_carry[{place}], -1) AS _all_{count}")
+        added.append(f"sum({count}) {so_far} + nvl(_before_{count}, 0) AS running_{count}")
+        added.append(f"nvl(_all_{count}, sum({count}) {in_all}) AS total_{count}")
+    labelled = slices.labelled(sums_before, "array<array<bigint>>").selectExpr("*", *carried)
+    return labelled.selectExpr(*rows.columns, *added)
 
 
 def previous_value(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the previous row's value of the first ``order`` column, null on a group's first row."""
-    sliced, value = _Sliced(rows, groups, order), order[0]
-    carried = sliced.with_carry([f"max({value}) AS _last"], [f"max(_last) OVER ({sliced.earlier_slices}) AS _before"])
-    return carried.selectExpr(*rows.columns, f"nvl(lag({value}) OVER ({sliced.window}), _before) AS {name}")
+    slices, value = _Slices(rows, groups, order), order[0]
+    last_values = {
+        group: list(accumulate(per_slice, lambda earlier, own: earlier if own is None else own))
+        for group, per_slice in slices.totals(f"max({value})", if_empty=None).items()
+    }
+    labelled = slices.labelled(last_values, f"array<{rows.schema[value].dataType.simpleString()}>")
+    carried = labelled.withColumn("_before", F.expr("get(_carry, _slice - 1)"))
+    return carried.selectExpr(*rows.columns, f"nvl(lag({value}) OVER ({slices.window}), _before) AS {name}")
 
 
 def arrange_for_export(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -58,70 +66,68 @@ def arrange_for_export(rows: DataFrame, groups: Sequence[str], order: Sequence[s
 
     Small groups cost a file each and are spread over all tasks; a large one fills consecutive tasks.
     """
-    sliced, tasks = _Sliced(rows, groups, order), parallelism(rows.sparkSession)
+    tasks = parallelism(rows.sparkSession)
     task = f"IF(_cuts IS NULL, pmod(hash({', '.join(groups)}), {tasks}), int(_slice / (size(_cuts) + 1) * {tasks}))"
-    dealt = sliced.labelled().selectExpr(*rows.columns, f"{task} AS _task").repartitionById(tasks, "_task")
-    return dealt.sortWithinPartitions(*groups, *order).drop("_task")
+    dealt = _Slices(rows, groups, order).labelled().selectExpr(*rows.columns, f"{task} AS _task")
+    return dealt.repartitionById(tasks, "_task").sortWithinPartitions(*groups, *order).drop("_task")
+
 
+class _Slices:
+    """The points at which the order of each large group is cut.
 
-class _Sliced:
-    """Rows whose large groups are cut into slices of their order, and the windows over those."""
+    There are at most ``SLICES_PER_TASK`` cuts per task of the cluster, which bounds everything
+    that is collected or broadcast here.
+    """
 
     def __init__(self, rows: DataFrame, groups: Sequence[str], order: Sequence[str]):
-        cuts = _cut_points(rows, groups, order)
-        if any(len(set(keys)) < len(keys) for keys in cuts.values()):
+        self.rows, self.groups, self.order = rows, list(groups), list(order)
+        self.cuts = self._cut_points()
+        if any(len(set(keys)) < len(keys) for keys in self.cuts.values()):
             # Equal rows fill a whole slice. Stored row ids allow cuts between them.
-            rows = checkpoint(rows.withColumn("_row_id", F.monotonically_increasing_id()))
-            order = [*order, "_row_id"]
-            cuts = _cut_points(rows, groups, order)
-        self._rows, self._groups, self._order = rows, list(groups), list(order)
-        self._most_cuts = max(map(len, cuts.values()), default=0)
-
-        fields = [StructField(f"_cut_{group}", rows.schema[group].dataType) for group in groups]
-        schema = StructType(fields).add("_cuts", ArrayType(rows.select(*order).schema))
-        large_groups = small_table(rows.sparkSession, [(*group, keys) for group, keys in cuts.items()], schema)
-        self._large_groups = large_groups.withColumn("_cuts", F.expr("sort_array(_cuts)"))
-
-        self.window = f"PARTITION BY {', '.join([*groups, '_slice'])} ORDER BY {', '.join(order)}"
-        self.all_slices = f"PARTITION BY {', '.join(groups)}" if groups else ""
-        self.earlier_slices = f"{self.all_slices} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    def labelled(self, large_only: bool = False) -> DataFrame:
-        """The rows with ``_slice``, the number of their group's cuts at or below them, found by binary search."""
-        if self._groups:
-            how = "inner" if large_only else "left"
-            joined = self._rows.join(F.broadcast(self._large_groups), _same(self._groups, "_cut_"), how)
+            self.rows = checkpoint(rows.withColumn("_row_id", F.monotonically_increasing_id()))
+            self.order.append("_row_id")
+            self.cuts = self._cut_points()
+        self.window = f"PARTITION BY {', '.join([*groups, '_slice'])} ORDER BY {', '.join(self.order)}"
+
+    def totals(self, aggregate: str, if_empty: object) -> dict[Group, list]:
+        """For each large group, the aggregate of each of its slices."""
+        found = {group: [if_empty] * (len(cuts) + 1) for group, cuts in self.cuts.items()}
+        if found:
+            per_slice = self.labelled(how="inner").groupBy(*self.groups, "_slice").agg(F.expr(aggregate))
+            for *group, number, total in per_slice.collect():
+                found[tuple(group)][number] = total
+        return found
+
+    def labelled(self, carry: dict[Group, list] | None = None, carry_type: str = "int", how: str = "left") -> DataFrame:
+        """The rows with their ``_slice`` and their group's ``_cuts`` and ``_carry``, which are null for a small one."""
+        group_fields = [f"_{group} {self.rows.schema[group].dataType.simpleString()}" for group in self.groups]
+        details = f"struct<_cuts: array<{self.rows.select(self.order).schema.simpleString()}>, _carry: {carry_type}>"
+        large_groups = small_table(
+            self.rows.sparkSession,
+            [(*group, (cuts, carry and carry[group])) for group, cuts in self.cuts.items()],
+            ", ".join([*group_fields, f"_large {details}"]),
+        )
+        if self.groups:
+            same_group = F.expr(" AND ".join(f"{group} <=> _{group}" for group in self.groups))
+            rows = self.rows.join(F.broadcast(large_groups), same_group, how)
         else:
-            joined = self._rows.withColumn("_cuts", self._large_groups.scalar())
-        rows = joined.selectExpr("*", f"struct({', '.join(self._order)}) AS _key", "0 AS _slice")
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            rows = rows.withColumn("_slice", F.expr(f"_slice + IF(_key >= get(_cuts, _slice + {2**bit - 1}), {2**bit}, 0)"))
+            rows = self.rows.withColumn("_large", large_groups.scalar())
+
+        # The slice is the number of cuts at or below the row, found by binary search in generated code.
+        rows = rows.selectExpr("*", "_large.*", f"struct({', '.join(self.order)}) AS _sort_key", "0 AS _slice")
+        for bit in reversed(range(max(map(len, self.cuts.values()), default=0).bit_length())):
+            reached = f"get(_cuts, _slice + {2**bit - 1}) <= _sort_key"
+            rows = rows.withColumn("_slice", F.expr(f"_slice + IF({reached}, {2**bit}, 0)"))
         return rows
 
-    def with_carry(self, slice_totals: Sequence[str], carried: Sequence[str]) -> DataFrame:
-        """The labelled rows with ``carried`` columns, computed from the ``slice_totals`` of their group.
-
-        The broadcast table has one row per slice of a large group. All other groups get nulls.
-        """
-        keys = [*self._groups, "_slice"]
-        totals = self.labelled(large_only=True).groupBy(keys).agg(*map(F.expr, slice_totals))
-        carry = totals.selectExpr(*(f"{key} AS _carry_{key}" for key in keys), *carried)
-        return self.labelled().join(F.broadcast(carry), _same(keys, "_carry_"), "left")
-
-
-def _same(columns: Sequence[str], prefix: str) -> Column:
-    return F.expr(" AND ".join(f"{column} <=> {prefix}{column}" for column in columns))
-
-
-def _cut_points(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> dict[tuple, list[tuple]]:
-    """The sort keys at which each large group is cut, from a sample whose size depends on the cluster alone."""
-    n = rows.count()
-    if n <= FEWEST_ROWS_PER_SLICE:
-        return {}
-    slice_rows = max(n / (SLICES_PER_TASK * parallelism(rows.sparkSession)), FEWEST_ROWS_PER_SLICE)
-    probes = rows.select(*groups, *order).sample(PROBES_PER_SLICE / slice_rows, seed=0).toArrow()
-    ordered = probes.sort_by([(column, "ascending") for column in order], null_placement="at_start")
-    keys = defaultdict(list)
-    for probe in zip(*ordered.to_pydict().values()):
-        keys[probe[: len(groups)]].append(probe[len(groups) :])
-    return {group: cuts for group, own in keys.items() if (cuts := own[PROBES_PER_SLICE::PROBES_PER_SLICE])}
+    def _cut_points(self) -> dict[Group, list[tuple]]:
+        n = self.rows.count()
+        if n <= FEWEST_ROWS_PER_SLICE:
+            return {}
+        slice_rows = max(n / (SLICES_PER_TASK * parallelism(self.rows.sparkSession)), FEWEST_ROWS_PER_SLICE)
+        probes = self.rows.select(*self.groups, *self.order).sample(PROBES_PER_SLICE / slice_rows, seed=0).toArrow()
+        ordered = probes.sort_by([(column, "ascending") for column in self.order], null_placement="at_start")
+        keys = defaultdict(list)
+        for probe in zip(*ordered.to_pydict().values()):
+            keys[probe[: len(self.groups)]].append(probe[len(self.groups) :])
+        return {group: cuts for group, own in keys.items() if (cuts := own[PROBES_PER_SLICE::PROBES_PER_SLICE])}

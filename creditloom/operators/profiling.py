@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, FractionalType, IntegralType, StructField
 
+from creditloom.functions.sql import exprs
 from creditloom.operators.columns import stack, text_columns, union_all
 from creditloom.operators.quantiles import Extent, exact_percentiles
 from creditloom.runtime import concurrently, small_table
@@ -17,32 +19,36 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 # Box-plot fences lie this many interquartile ranges beyond the quartiles.
 FENCE_FACTOR = 1.5
 
+_COUNTS = ["count(*) AS row_count", "count_if(value IS NULL) AS missing", "avg(int(value IS NULL)) AS missing_share"]
 _MOMENTS = {
     "min_value": "min(value)",
     "max_value": "max(value)",
     "mean": "avg(value)",
-    "std": "sqrt(var_samp(value))",
-    "variance": "var_samp(value)",
+    "std": "IF(min(value) < max(value), 1, 0) * sqrt(var_samp(value))",
+    "variance": "IF(min(value) < max(value), 1, 0) * var_samp(value)",
     "skewness": "IF(min(value) < max(value), skewness(value), NULL)",
     "kurtosis": "IF(min(value) < max(value), kurtosis(value), NULL)",
 }
 
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and exact distinct values of every column of the named tables."""
+    """Rows, nulls and exact distinct values of every column of the named tables.
+
+    Two aggregations serve all tables: one of the cells that fit a whole number, and one of the rest as text.
+    """
     columns = [(name, field) for name, rows in tables.items() for field in rows.schema]
-    # Cells are counted in two aggregations for all tables: as whole numbers where they fit, else as text.
-    cells = {"bigint": defaultdict(list), "string": defaultdict(list)}
+    cells = defaultdict(list)
     for number, (name, field) in enumerate(columns):
         kind, value = _comparable(field)
-        cells[kind][name].append(f"{number}, cast({value} AS {kind})")
-
-    def count(per_table: Mapping[str, list[str]]) -> DataFrame:
-        stacked = (tables[name].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, value)") for name, own in per_table.items())
-        values = union_all(stacked).groupBy("number", "value").count().groupBy("number")
-        return values.agg(F.sum("count"), F.expr("sum(IF(value IS NULL, count, 0))"), F.count("value"))
-
-    counts = union_all(count(per_table) for per_table in cells.values() if per_table)
+        cells[kind, name].append(f"{number}, cast({value} AS {kind})")
+    stacked = defaultdict(list)
+    for (kind, name), own in cells.items():
+        stacked[kind].append(tables[name].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (number, value)"))
+
+    totals = exprs("sum(count) AS row_count", "sum(IF(value IS NULL, count, 0)) AS missing", "count(value) AS n")
+    counts = union_all(
+        union_all(parts).groupBy("number", "value").count().groupBy("number").agg(*totals) for parts in stacked.values()
+    )
     found = {number: three for number, *three in counts.collect()}
     return small_table(
         counts.sparkSession,
@@ -51,51 +57,40 @@ def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _comparable(field: StructField) -> tuple[str, str]:
-    """The type and expression under which two values of the column are equal only if they are the same."""
-    kind = field.dataType
-    if isinstance(kind, IntegralType):
-        return "bigint", field.name
-    if isinstance(kind, DecimalType) and kind.precision <= 15:
-        return "bigint", f"rint(double({field.name}) * {10**kind.scale})"
-    # Adding 0 makes the two zeros of a double one value.
-    return "string", f"{field.name} + 0" if isinstance(kind, FractionalType) else field.name
-
-
 def profile_numeric(rows: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Counts, moments and exact percentiles per column; skewness and excess kurtosis are population forms."""
     values = stack(rows, columns).withColumn("weight", F.lit(1))
+    percentile_names = [f"p{percent:02d}" for percent in percents]
+    profiles = {name: {"column_name": name, "row_count": 0, "missing": 0, "distinct_values": 0} for name in columns}
 
-    def count_distinct() -> dict[str, int]:
-        return dict(values.groupBy("column_name").agg(F.count_distinct("value")).collect())
+    def add(*aggregates: str) -> None:
+        for found in values.groupBy("column_name").agg(*exprs(*aggregates)).collect():
+            profiles[found.column_name].update(found.asDict())
 
-    def describe() -> dict[str, dict]:
-        measures = ["count(*) AS row_count", "count(value) AS n", *(f"{sql} AS {name}" for name, sql in _MOMENTS.items())]
-        found = values.groupBy("column_name").agg(*map(F.expr, measures)).collect()
-        extents = [Extent(row.column_name, row.n, row.min_value, row.max_value) for row in found]
-        percentiles = exact_percentiles(values, extents, [percent / 100 for percent in percents])
-        return {row.column_name: {**row.asDict(), "percentiles": percentiles.get(row.column_name)} for row in found}
+    def add_moments_and_percentiles() -> None:
+        add(*_COUNTS, *(f"{sql} AS {name}" for name, sql in _MOMENTS.items()))
+        extents = [
+            Extent(name, known["row_count"] - known["missing"], known.get("min_value"), known.get("max_value"))
+            for name, known in profiles.items()
+        ]
+        for name, percentiles in exact_percentiles(values, extents, [percent / 100 for percent in percents]).items():
+            profiles[name].update(zip(percentile_names, percentiles))
 
-    distinct, described = concurrently(rows.sparkSession, count_distinct, describe)
+    add_distinct_values = partial(add, "count(DISTINCT value) AS distinct_values")
+    concurrently(rows.sparkSession, add_moments_and_percentiles, add_distinct_values)
 
-    def profile(column: str) -> tuple:
-        found = described.get(column, {"row_count": 0, "n": 0})
-        total, missing = found["row_count"], found["row_count"] - found["n"]
-        counts = (column, total, missing, missing / total if total else None, distinct.get(column, 0))
-        return (*counts, *map(found.get, _MOMENTS), *(found.get("percentiles") or [None] * len(percents)))
-
-    statistics = [*_MOMENTS, *(f"p{percent:02d}" for percent in percents)]
-    schema = "column_name string, row_count bigint, missing bigint, missing_share double, distinct_values bigint, "
-    return small_table(rows.sparkSession, map(profile, columns), schema + ", ".join(f"{name} double" for name in statistics))
+    types = {"column_name": "string", "row_count": "bigint", "missing": "bigint", "missing_share": "double"}
+    types |= {"distinct_values": "bigint"} | dict.fromkeys([*_MOMENTS, *percentile_names], "double")
+    lines = [[profile.get(field) for field in types] for profile in profiles.values()]
+    return small_table(rows.sparkSession, lines, ", ".join(f"{field} {kind}" for field, kind in types.items()))
 
 
 def profile_categorical(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Every value of each text column, null included, with its count and its share of the non-null rows."""
     values = stack(rows, columns or text_columns(rows), kind="string").withColumnRenamed("value", "category")
     counts = values.groupBy("column_name", "category").agg(F.expr("count(*) AS n"))
-    one_per_column = counts.groupBy("column_name").agg(
-        F.expr("sum(n) FILTER (WHERE category IS NOT NULL) AS filled"), F.expr("count(category) AS distinct_values")
-    )
+    totals = exprs("sum(n) FILTER (WHERE category IS NOT NULL) AS filled", "count(category) AS distinct_values")
+    one_per_column = counts.groupBy("column_name").agg(*totals)
     return counts.join(F.broadcast(one_per_column), "column_name").selectExpr(
         "column_name", "category", "n", "IF(category IS NULL, NULL, 100D * n / filled) AS pct", "distinct_values"
     )
@@ -108,21 +103,34 @@ def box_summary(values: DataFrame, unit: int = 1) -> DataFrame:
     are divided by ``unit`` for the result: given in whole cents, they meet the fences exactly.
     """
     values = values.where("value IS NOT NULL")
-    found = values.groupBy("column_name").agg(F.sum("weight"), F.min("value"), F.max("value")).collect()
-    quartiles = exact_percentiles(values, map(Extent._make, found), [0.25, 0.5, 0.75])
+    extents = values.groupBy("column_name").agg(*exprs("sum(weight)", "min(value)", "max(value)")).collect()
+    quartiles = exact_percentiles(values, map(Extent._make, extents), [0.25, 0.5, 0.75])
     one_per_column = small_table(
         values.sparkSession,
         [(name, *three) for name, three in quartiles.items()],
         "column_name string, q1 double, median double, q3 double",
     )
-    low, high = f"value < q1 - {FENCE_FACTOR} * (q3 - q1)", f"value > q3 + {FENCE_FACTOR} * (q3 - q1)"
-    figures = [
+    fenced = values.join(F.broadcast(one_per_column), "column_name").selectExpr(
+        "*", f"value < q1 - {FENCE_FACTOR} * (q3 - q1) AS low", f"value > q3 + {FENCE_FACTOR} * (q3 - q1) AS high"
+    )
+    figures = exprs(
         "sum(weight) AS n",
         f"sum(value * weight) / sum(weight) / {unit} AS mean",
         *(f"max({quartile}) / {unit} AS {quartile}" for quartile in ("q1", "median", "q3")),
-        f"min(value) FILTER (WHERE NOT ({low} OR {high})) / {unit} AS whisker_low",
-        f"max(value) FILTER (WHERE NOT ({low} OR {high})) / {unit} AS whisker_high",
-        f"sum(IF({low}, weight, 0)) AS outliers_low",
-        f"sum(IF({high}, weight, 0)) AS outliers_high",
-    ]
-    return values.join(F.broadcast(one_per_column), "column_name").groupBy("column_name").agg(*map(F.expr, figures))
+        f"min(value) FILTER (WHERE NOT (low OR high)) / {unit} AS whisker_low",
+        f"max(value) FILTER (WHERE NOT (low OR high)) / {unit} AS whisker_high",
+        "sum(IF(low, weight, 0)) AS outliers_low",
+        "sum(IF(high, weight, 0)) AS outliers_high",
+    )
+    return fenced.groupBy("column_name").agg(*figures)
+
+
+def _comparable(field: StructField) -> tuple[str, str]:
+    """The type and expression under which two values of the column are equal only if they are the same."""
+    kind = field.dataType
+    if isinstance(kind, IntegralType):
+        return "bigint", field.name
+    if isinstance(kind, DecimalType) and kind.precision <= 15:
+        return "bigint", f"rint(double({field.name}) * {10**kind.scale})"
+    # Adding 0 makes the two zeros of a double one value.
+    return "string", f"{field.name} + 0" if isinstance(kind, FractionalType) else field.name

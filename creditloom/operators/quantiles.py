@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import bin_number
+from creditloom.functions.sql import exprs
 from creditloom.runtime import small_table
 
 BINS_PER_SCAN = 16_384
@@ -73,7 +74,7 @@ def _narrow(values: DataFrame, brackets: dict[tuple[str, int], _Bracket], bins:
         values.join(F.broadcast(bounds), "column_name")
         .where("value BETWEEN low AND high")
         .groupBy("bracket", bin_number("value", "low", "high", bins).alias("bin"))
-        .agg(F.expr("sum(weight) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+        .agg(*exprs("sum(weight) AS n", "min(value) AS low", "max(value) AS high"))
         .toArrow()
         .sort_by("bin")
     )

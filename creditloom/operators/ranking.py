@@ -1,12 +1,13 @@
-"""Ranks over a whole table, with ties."""
+"""Ranks over a whole table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.sql import exprs
 from creditloom.operators.joins import join_lookup
-from creditloom.operators.ordering import running_sums
+from creditloom.operators.ordering import row_numbers, running_sums
 from creditloom.runtime import checkpoint
 
 
@@ -16,24 +17,19 @@ def mid_ranks(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     The result has ``key``, the ranked ``columns`` and the number of ``ranked_rows``. Ties are
     counted before anything is sorted. ``rows`` is read twice and must not change in between.
     """
-    values = ", ".join(f"struct({place} AS place, double({column}) + 0D AS value)" for place, column in enumerate(columns))
-    cells = rows.selectExpr(key, f"explode(array({values})) AS cell")
+    values = (f"struct({place} AS place, double({column}) + 0D AS value)" for place, column in enumerate(columns))
+    cells = rows.selectExpr(key, f"explode(array({', '.join(values)})) AS cell")
     ties = checkpoint(cells.groupBy("cell.place", "cell.value").agg(F.expr("count(*) AS ties")))
     ranks = running_sums(ties, ["place"], ["value"], ["ties"]).selectExpr(
         "struct(place, value) AS cell", "running_ties - (ties - 1) / 2 AS rank", "total_ties"
     )
-    return (
-        join_lookup(cells, ranks, "cell", lookup_rows=ties.count())
-        .groupBy(key)
-        .agg(
-            *(F.expr(f"max(rank) FILTER (WHERE cell.place = {place}) AS {column}") for place, column in enumerate(columns)),
-            F.expr("max(total_ties) AS ranked_rows"),
-        )
-    )
+    ranked_cells = join_lookup(cells, ranks, "cell", lookup_rows=ties.count())
+    side_by_side = (f"max(IF(cell.place = {place}, rank, NULL)) AS {column}" for place, column in enumerate(columns))
+    return ranked_cells.groupBy(key).agg(*exprs(*side_by_side, "max(total_ties) AS ranked_rows"))
 
 
 def rank_by_frequency(rows: DataFrame, column: str, weight: str = "1") -> DataFrame:
     """Every non-null value with its count ``n`` and its ``place``: most frequent first, then smallest."""
     counts = rows.where(f"{column} IS NOT NULL").groupBy(column).agg(F.expr(f"sum({weight}) AS n"))
-    ordered = checkpoint(counts).selectExpr("*", "-n AS rarity", "1 AS step")
-    return running_sums(ordered, [], ["rarity", column], ["step"]).selectExpr(column, "n", "running_step AS place")
+    ordered = checkpoint(counts).selectExpr("*", "-n AS rarity")
+    return row_numbers(ordered, [], ["rarity", column], "place").drop("rarity")

@@ -33,10 +33,12 @@ def train_test_split(
 
 
 def train_rows(rows: DataFrame) -> DataFrame:
+    """The rows that a model may learn from, those for validation included."""
     return rows.where("split = 'train'")
 
 
 def held_out_rows(rows: DataFrame) -> DataFrame:
+    """The test rows."""
     return rows.where("split = 'test'")
 
 
@@ -45,7 +47,9 @@ def class_sizes(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.selectExpr("count_if(status = 0)", "count_if(status = 1)").first())
 
 
-def stratified_folds(rows: DataFrame, keys: Sequence[str] = ("loan_id",), folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def stratified_folds(
+    rows: DataFrame, keys: Sequence[str] = ("loan_id",), folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
     """Add ``fold``. Within each 1/0 ``status`` the folds differ in size by at most one row."""
     return _shuffle_within_class(rows, keys, seed).selectExpr(*rows.columns, f"int(_place % {folds}) AS fold")
 
@@ -60,14 +64,9 @@ def undersample(rows: DataFrame, keys: Sequence[str] = ("loan_id",), seed: int =
 def _shuffle_within_class(rows: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     """Add ``_place``, from 0, in a random order of each class. ``rows`` is read twice."""
     key_list = ", ".join(keys)
-    hashed = rows.selectExpr("*", f"xxhash64({seed}, {key_list}) AS _hash").selectExpr(
-        "*", f"shiftright(_hash, {64 - SLICE_BITS}) AS _slice"
-    )
-    # At most two classes times 2**SLICE_BITS rows.
-    starts = (
-        hashed.groupBy("status", "_slice")
-        .count()
-        .selectExpr("status", "_slice", "sum(count) OVER (PARTITION BY status ORDER BY _slice) - count AS _start")
-    )
-    within_slice = f"row_number() OVER (PARTITION BY status, _slice ORDER BY _hash, {key_list})"
-    return hashed.join(F.broadcast(starts), ["status", "_slice"]).selectExpr("*", f"_start + {within_slice} - 1 AS _place")
+    hashed = rows.selectExpr("*", f"xxhash64({seed}, {key_list}) AS _hash")
+    sliced = hashed.selectExpr("*", f"shiftright(_hash, {64 - SLICE_BITS}) AS _slice")
+    start = "sum(count) OVER (PARTITION BY status ORDER BY _slice) - count AS _start"
+    one_per_class_and_slice = sliced.groupBy("status", "_slice").count().selectExpr("status", "_slice", start)
+    place = f"_start + row_number() OVER (PARTITION BY status, _slice ORDER BY _hash, {key_list}) - 1 AS _place"
+    return sliced.join(F.broadcast(one_per_class_and_slice), ["status", "_slice"]).selectExpr("*", place)

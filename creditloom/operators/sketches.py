@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.sql import exprs
 from creditloom.operators.profiling import PERCENTS
 
 # An estimated percentile is off by at most one 4,000th of the rows.
@@ -14,7 +15,11 @@ REGISTER_BITS = 14
 
 
 def approx_percentiles(
-    rows: DataFrame, group: str, columns: Sequence[str], percents: Sequence[int] = PERCENTS, accuracy: int = RANK_ACCURACY
+    rows: DataFrame,
+    group: str,
+    columns: Sequence[str],
+    percents: Sequence[int] = PERCENTS,
+    accuracy: int = RANK_ACCURACY,
 ) -> DataFrame:
     """Per group and column, the exact count ``n`` and an ``estimate`` for each ``pct``."""
     shares = ", ".join(str(percent / 100) for percent in percents)
@@ -38,16 +43,11 @@ def approx_distinct_by_period(rows: DataFrame, day: str, columns: Mapping[str, s
     ``columns`` maps each result's name to a whole-number or text column. Rows are sketched once,
     by month, and longer periods merge those sketches.
     """
-    monthly = rows.groupBy(F.trunc(day, "month").alias("month")).agg(
-        F.expr("count(*) AS row_count"),
-        *(F.expr(f"hll_sketch_agg({column}, {REGISTER_BITS}) AS {name}") for name, column in columns.items()),
-    )
+    sketches = (f"hll_sketch_agg({column}, {REGISTER_BITS}) AS {name}" for name, column in columns.items())
+    monthly = rows.groupBy(F.trunc(day, "month").alias("month")).agg(*exprs("count(*) AS row_count", *sketches))
     periods = "explode(array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')) AS period"
-    merged = (
-        monthly.selectExpr("*", periods)
-        .groupBy("period")
-        .agg(F.expr("sum(row_count) AS row_count"), *(F.expr(f"hll_union_agg({name}) AS {name}") for name in columns))
-    )
+    unions = (f"hll_union_agg({name}) AS {name}" for name in columns)
+    merged = monthly.selectExpr("*", periods).groupBy("period").agg(*exprs("sum(row_count) AS row_count", *unions))
     # A sketch that was never merged estimates from its order of updates; a merged one from its registers.
     estimates = (f"hll_sketch_estimate(hll_union({name}, {name})) AS {name}" for name in columns)
     return merged.selectExpr("period", "row_count", *estimates)

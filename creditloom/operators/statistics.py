@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.sql import exprs
 from creditloom.functions.tails import chi_square_tail, student_two_tails
 from creditloom.operators.columns import stack
 from creditloom.operators.covariance import correlation_summary
@@ -37,7 +38,7 @@ def spearman_matrix(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFr
 
 def extreme_pairs(matrix: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` highest and lowest correlations of a matrix, each with its ``side`` and ``place``."""
-    sides = matrix.where("r IS NOT NULL").selectExpr("stack(2, 'highest', -r, 'lowest', r) AS (side, sort_key)", "x", "y", "r")
+    sides = matrix.where("r IS NOT NULL").selectExpr("*", "stack(2, 'highest', -r, 'lowest', r) AS (side, sort_key)")
     place = "row_number() OVER (PARTITION BY side ORDER BY sort_key, x, y) AS place"
     return sides.selectExpr("side", place, "x", "y", "r").where(f"place <= {count}")
 
@@ -65,7 +66,7 @@ def chi_square_tests(crosstab: DataFrame, outcomes: Sequence[str] = ("unpaid", "
     """
     cells = stack(crosstab, outcomes, "outcome", keep=["feature", f"{' + '.join(outcomes)} AS row_total"])
     margins = cells.groupBy("feature", "outcome").agg(
-        F.expr("sum(value) AS column_total"), F.expr("sum(row_total) AS n"), F.expr("count(*) AS categories")
+        *exprs("sum(value) AS column_total", "sum(row_total) AS n", "count(*) AS categories")
     )
     dof = "int((categories - 1) * (count(*) OVER (PARTITION BY feature) - 1)) AS dof"
     expected = "(row_total * column_total / n)"
@@ -77,7 +78,8 @@ def chi_square_tests(crosstab: DataFrame, outcomes: Sequence[str] = ("unpaid", "
         .collect()
     )
     tests = [(*row, chi_square_tail(row.statistic, row.dof)) for row in found]
-    return small_table(crosstab.sparkSession, tests, "feature string, n bigint, dof int, statistic double, p_value double")
+    schema = "feature string, n bigint, dof int, statistic double, p_value double"
+    return small_table(crosstab.sparkSession, tests, schema)
 
 
 def ols_significance(rows: DataFrame, features: Sequence[str], target: str = "status") -> DataFrame:
@@ -87,7 +89,8 @@ def ols_significance(rows: DataFrame, features: Sequence[str], target: str = "st
     """
     summary = correlation_summary(rows, [*features, target])
     terms, dof = ["intercept", *features], summary.n - len(features) - 1
-    schema = "term string, n bigint, coefficient double, std_error double, t double, p_value double, significant boolean"
+    schema = """term string, n bigint, coefficient double, std_error double,
+        t double, p_value double, significant boolean"""
     # A constant column has a zero row here, so one test covers every degenerate case.
     if dof < 1 or np.linalg.eigvalsh(summary.correlations)[0] < NEGLIGIBLE:
         return small_table(rows.sparkSession, [(term, summary.n, *[None] * 5) for term in terms], schema)
@@ -116,7 +119,7 @@ def _correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         rows.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)")
         .dropna()
         .groupBy("pair")
-        .agg(F.expr("count(*) AS n"), F.expr(f"{r} AS r"))
+        .agg(*exprs("count(*) AS n", f"{r} AS r"))
         .selectExpr("pair", "n", f"IF(1 - r * r < {NEGLIGIBLE}, sign(r), r) AS r")
     )
     results = {row.pair: (row.n, row.r) for row in found.collect()}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.labels import disponent_label
 from creditloom.functions.money import normalize_type
+from creditloom.functions.sql import exprs
 from creditloom.operators.accounts import flag_disponent
 from creditloom.operators.joins import join_summary
 
@@ -21,10 +22,17 @@ def shares(rows: DataFrame, column: str, weight: str = "1") -> DataFrame:
 
 def class_balance(rows: DataFrame) -> DataFrame:
     """Count and share of each 1/0 ``status``, and the weight that gives both classes the same total."""
-    counts = rows.where("status IS NOT NULL").groupBy("status").agg(F.expr("count(*) AS loans"))
-    return counts.selectExpr(
-        "*", "loans / sum(loans) OVER () AS share", "sum(loans) OVER () / (count(*) OVER () * loans) AS weight"
-    )
+    counts = rows.selectExpr("count_if(status = 0) AS unpaid", "count_if(status = 1) AS paid")
+    classes = counts.selectExpr("*", "stack(2, 0, unpaid, 1, paid) AS (status, loans)").where("loans > 0")
+    weight = "(unpaid + paid) / ((sign(unpaid) + sign(paid)) * loans) AS weight"
+    return classes.selectExpr("status", "loans", "loans / (unpaid + paid) AS share", weight)
+
+
+def crosstab(rows: DataFrame, feature: str) -> DataFrame:
+    """Unpaid and paid counts for each non-null category of a feature of rows with a 1/0 ``status``."""
+    categories = rows.dropna(subset=[feature, "status"]).groupBy(F.col(feature).cast("string").alias("category"))
+    counts = categories.agg(*exprs("count_if(status = 0) AS unpaid", "count_if(status = 1) AS paid"))
+    return counts.selectExpr(f"'{feature}' AS feature", "*")
 
 
 def pivot(rows: DataFrame, index: str, column: str, levels: Mapping[str, str], aggregate: str) -> DataFrame:
@@ -37,27 +45,24 @@ def pivot(rows: DataFrame, index: str, column: str, levels: Mapping[str, str], a
 
 
 def status_crosstab(ledger: DataFrame, loans: DataFrame, disp: DataFrame) -> DataFrame:
-    """Unpaid and paid counts per category: of loans by second user, and of their transactions by type."""
-    outcomes = (
-        loans.where("status IS NOT NULL")
-        .groupBy("account_id")
-        .agg(F.expr("count_if(status != 1) AS unpaid"), F.expr("count_if(status = 1) AS paid"))
-    )
-    borrowers = flag_disponent(outcomes, disp).withColumn("disp", disponent_label())
+    """The :func:`crosstab` of loans by second user, and of pairs of a loan and a transaction by type.
+
+    The pairs are never formed: both sides are counted per account, and the counts multiplied.
+    """
+    outcomes = exprs("count_if(status != 1) AS unpaid", "count_if(status = 1) AS paid")
+    borrowers = flag_disponent(loans.where("status IS NOT NULL").groupBy("account_id").agg(*outcomes), disp)
+
     # One row per account and type, and one more per account, which counts each of its loans once.
     per_type = ledger.groupBy("account_id", normalize_type().alias("trans_type")).count()
     activity = per_type.groupingSets([["account_id", "trans_type"], ["account_id"]], "account_id", "trans_type").agg(
-        F.expr("grouping(trans_type) = 1 AS whole_account"), F.expr("sum(count) AS transactions")
+        *exprs("grouping(trans_type) = 1 AS whole_account", "sum(count) AS transactions")
     )
-    cells = join_summary(activity, borrowers, "account_id").selectExpr(
+    cells = join_summary(activity, borrowers.withColumn("disp", disponent_label()), "account_id").selectExpr(
         "IF(whole_account, 'disp', 'trans_type') AS feature",
         "IF(whole_account, disp, trans_type) AS category",
         "IF(whole_account, 1, transactions) AS times",
         "unpaid",
         "paid",
     )
-    return (
-        cells.where("category IS NOT NULL")
-        .groupBy("feature", "category")
-        .agg(F.expr("sum(times * unpaid) AS unpaid"), F.expr("sum(times * paid) AS paid"))
-    )
+    totals = exprs("sum(times * unpaid) AS unpaid", "sum(times * paid) AS paid")
+    return cells.where("category IS NOT NULL").groupBy("feature", "category").agg(*totals)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.dates import parse_yymmdd
 from creditloom.functions.money import TRANSACTION_TYPES
 from creditloom.functions.numbers import bitmap_position
+from creditloom.functions.sql import exprs
 from creditloom.operators.accounts import OWNER, accounts_with_right, loans_per_account
 from creditloom.operators.joins import join_summary
 from creditloom.operators.ledger import with_day
@@ -33,28 +34,33 @@ CARD_CHECKS = {"card_no_disp": "known IS NULL"}
 def check_ledger(ledger: DataFrame) -> DataFrame:
     """Count incomplete, misspelt and repeated transactions."""
     # As a bitmap, the ids shrink up to 64-fold before they are shuffled.
-    ids = ledger.withColumns(bitmap_position("trans_id")).groupBy("word")
-    words = ids.agg(F.expr("count(*) AS bookings"), F.expr("bit_count(bit_or(bit)) AS ids"))
-    repeats = words.selectExpr(
-        "'trans_repeated' AS check_name", "nvl(sum(bookings), 0) AS checked", "nvl(sum(bookings - ids), 0) AS failed"
-    )
-    return _count_failures(with_day(ledger), LEDGER_CHECKS).unionByName(repeats)
+    words = with_day(ledger).withColumns(bitmap_position("trans_id")).groupBy("word")
+    counts = words.agg(*exprs(*_failures(LEDGER_CHECKS), "count(*) - bit_count(bit_or(bit)) AS trans_repeated"))
+    return _as_report(counts.selectExpr(*(f"nvl(sum({count}), 0) AS {count}" for count in counts.columns[1:])))
 
 
 def check_loans(loans: DataFrame, ledger: DataFrame, disp: DataFrame) -> DataFrame:
     """Count loans with inconsistent terms, no clear outcome, or an account that does not fit them."""
-    histories = with_day(ledger).groupBy("account_id").agg(F.expr("count(*) AS transactions"), F.expr("max(trans_day) AS last_day"))
-    owners = accounts_with_right(disp, OWNER).withColumn("owned", F.lit(True))
-    accounts = loans_per_account(loans).join(histories, "account_id", "left").join(owners, "account_id", "left")
-    granted = loans.withColumn("grant_day", parse_yymmdd("loan_date"))
-    return _count_failures(join_summary(granted, accounts, "account_id", "left"), LOAN_CHECKS)
+    history = exprs("count(*) AS transactions", "max(trans_day) AS last_day")
+    accounts = (
+        loans_per_account(loans)
+        .join(with_day(ledger).groupBy("account_id").agg(*history), "account_id", "left")
+        .join(accounts_with_right(disp, OWNER).withColumn("owned", F.lit(True)), "account_id", "left")
+    )
+    described = join_summary(loans.withColumn("grant_day", parse_yymmdd("loan_date")), accounts, "account_id")
+    return _as_report(described.selectExpr(*_failures(LOAN_CHECKS)))
 
 
 def check_cards(cards: DataFrame, disp: DataFrame) -> DataFrame:
     """Count cards that belong to no known right."""
-    return _count_failures(cards.join(disp.selectExpr("disp_id", "true AS known"), "disp_id", "left"), CARD_CHECKS)
+    described = cards.join(disp.selectExpr("disp_id", "true AS known"), "disp_id", "left")
+    return _as_report(described.selectExpr(*_failures(CARD_CHECKS)))
+
+
+def _failures(checks: Mapping[str, str]) -> list[str]:
+    return ["count(*) AS checked", *(f"count_if({fails}) AS {name}" for name, fails in checks.items())]
 
 
-def _count_failures(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
-    counts = rows.selectExpr("count(*) AS checked", *(f"count_if({fails}) AS {name}" for name, fails in checks.items()))
-    return counts.unpivot("checked", list(checks), "check_name", "failed").select("check_name", "checked", "failed")
+def _as_report(counts: DataFrame) -> DataFrame:
+    """One line per check from a single row of counts."""
+    return counts.unpivot("checked", None, "check_name", "failed").select("check_name", "checked", "failed")

@@ -20,7 +20,8 @@ def exact_deviation(money: str) -> str:
 
 def long_form(table: str, columns: list[str], keep: str = "") -> str:
     """A subquery with one row of ``name`` and ``value`` per cell."""
-    return "(" + " UNION ALL ".join(f"SELECT '{c}' AS name, {c}::DOUBLE AS value, {keep} FROM {table}" for c in columns) + ")"
+    cells = (f"SELECT '{column}' AS name, {column}::DOUBLE AS value, {keep} FROM {table}" for column in columns)
+    return f"({' UNION ALL '.join(cells)})"
 
 
 MEASURES = f"""

@@ -1,4 +1,4 @@
-"""Jobs that compare models on the original features, on their principal components and on both."""
+"""Jobs that compare models, feature sets and ways to balance the classes on the same held-out loans."""
 
 from __future__ import annotations
 
@@ -7,16 +7,16 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.models import neighbours
-from creditloom.models.logistic import tune_logistic
+from creditloom.models import knn
+from creditloom.models.logistic import fit_logistic, tune_logistic
 from creditloom.models.naive_bayes import NaiveBayesModel
 from creditloom.models.scaling import Scaler
 from creditloom.models.trees import PrunedTree
 from creditloom.operators.columns import union_all
-from creditloom.operators.features import COMPARISON_FEATURES
+from creditloom.operators.features import BASELINE_FEATURES, COMPARISON_FEATURES
 from creditloom.operators.metrics import RankedScores
-from creditloom.operators.sampling import class_sizes, held_out_rows, train_rows
-from creditloom.plans.bank import Bank
+from creditloom.operators.sampling import class_sizes, held_out_rows, train_rows, undersample
+from creditloom.plans.bank import Bank, labelled_loans
 from creditloom.plans.exports import exported
 from creditloom.plans.preparation import FeatureVariants
 from creditloom.plans.reports import report_ranking, report_significance
@@ -34,14 +34,16 @@ def _pruned_tree(loans: DataFrame, features: list[str]) -> DataFrame:
 
 def _nearest_neighbours(loans: DataFrame, features: list[str]) -> DataFrame:
     scaled = Scaler.minmax(train_rows(loans), features).transform(loans)
-    return checkpoint(neighbours.classify(held_out_rows(scaled), train_rows(scaled), features))
+    return checkpoint(knn.classify(held_out_rows(scaled), train_rows(scaled), features))
 
 
 # Each fits on the train rows and scores the test rows.
 CLASSIFIERS = {"naive_bayes": _naive_bayes, "tree": _pruned_tree, "knn": _nearest_neighbours}
 
 
-def compare_models(spark: SparkSession, input_dir: str, output_dir: str | None = None, export_dir: str | None = None) -> DataFrame:
+def compare_models(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, export_dir: str | None = None
+) -> DataFrame:
     """The held-out accuracy and AUC of naive Bayes, a pruned tree and five nearest neighbours on each feature set."""
     outputs = Outputs(spark, output_dir)
     variants = FeatureVariants(exported("loan_features", Bank(spark, input_dir).loan_features, outputs, export_dir))
@@ -51,37 +53,61 @@ def compare_models(spark: SparkSession, input_dir: str, output_dir: str | None =
         scored = CLASSIFIERS[model](loans, variants.sets[feature_set])
         return scored.selectExpr(f"'{model}' AS model", f"'{feature_set}' AS feature_set", "status", "p_paid")
 
-    test_rows, _, _, *scores = concurrently(
+    *scores, test_rows, _, _ = concurrently(
         spark,
+        *(partial(score, model, feature_set) for model, feature_set in trials if variants.sets[feature_set]),
         held_out_rows(loans).count,
         partial(report_significance, outputs, loans, COMPARISON_FEATURES),
         partial(outputs.report, "components_kept", variants.components.variance_report(spark)),
-        *(partial(score, model, feature_set) for model, feature_set in trials if variants.sets[feature_set]),
     )
     measured = RankedScores(union_all(scores), ["model", "feature_set"]).summary()
-    return (
-        small_table(spark, [(*trial, test_rows) for trial in trials], "model string, feature_set string, test_rows bigint")
-        .join(measured, ["model", "feature_set"], "left")
-        .select("model", "feature_set", "test_rows", "accuracy", "error_rate", "auc")
+    every_trial = small_table(spark, trials, "model string, feature_set string")
+    return every_trial.join(measured, ["model", "feature_set"], "left").selectExpr(
+        "model", "feature_set", f"{test_rows}L AS test_rows", "accuracy", "error_rate", "auc"
     )
 
 
 def compare_logistic_feature_sets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The held-out confusion matrix and AUC of the tuned logistic regression on each exported feature set."""
     outputs, variants = Outputs(spark, output_dir), FeatureVariants(Bank(spark, input_dir).loan_features())
-    tables, (unpaid, paid) = concurrently(spark, partial(variants.export, outputs), partial(class_sizes, held_out_rows(variants.loans)))
+    exports, (unpaid, paid) = concurrently(
+        spark, partial(variants.export, outputs), partial(class_sizes, held_out_rows(variants.loans))
+    )
+    chosen_c = {}
 
-    def score(feature_set: str) -> tuple[float | None, DataFrame]:
-        loans = checkpoint(tables[feature_set])
+    def score(feature_set: str) -> DataFrame:
+        loans = checkpoint(exports[feature_set])
         model = tune_logistic(train_rows(loans), variants.sets[feature_set])
-        return model.c, model.score(held_out_rows(loans)).selectExpr(f"'{feature_set}' AS feature_set", "status", "p_paid")
-
-    usable = [name for name, features in variants.sets.items() if features]
-    chosen, scores = zip(*map_concurrently(spark, score, usable))
-    measured = report_ranking(outputs, "logistic_feature_sets", union_all(scores), by=["feature_set"])
-    trials = [(name, unpaid + paid, paid, dict(zip(usable, chosen)).get(name)) for name in variants.sets]
-    return (
-        small_table(spark, trials, "feature_set string, test_rows bigint, test_paid bigint, c double")
-        .join(measured, "feature_set", "left")
-        .select("feature_set", "test_rows", "test_paid", "c", "tn", "fp", "fn", "tp", "auc")
+        chosen_c[feature_set] = model.c
+        return model.score(held_out_rows(loans)).selectExpr(f"'{feature_set}' AS feature_set", "status", "p_paid")
+
+    scores = map_concurrently(spark, score, [name for name, features in variants.sets.items() if features])
+    measured = report_ranking(outputs, "logistic_feature_sets", union_all(scores), by=["feature_set"]).summary()
+    every_set = small_table(
+        spark,
+        [(name, unpaid + paid, paid, chosen_c.get(name)) for name in variants.sets],
+        "feature_set string, test_rows bigint, test_paid bigint, c double",
+    )
+    return every_set.join(measured, "feature_set", "left").select(*every_set.columns, "tn", "fp", "fn", "tp", "auc")
+
+
+def compare_class_balancing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What weighting the classes, or undersampling the paid loans, does to the baseline logistic regression.
+
+    Both trade accuracy for ``recall_unpaid``, the share of the unpaid test loans that are caught.
+    """
+    loans = labelled_loans(Bank(spark, input_dir).loan_measures(), BASELINE_FEATURES)
+    train = train_rows(loans)
+    scaler = Scaler.standard(train, BASELINE_FEATURES)
+    fits = {
+        "none": lambda: fit_logistic(train, scaler),
+        "weights": lambda: fit_logistic(train, scaler, balanced=True),
+        "undersample": lambda: fit_logistic(checkpoint(undersample(train).where("kept")), scaler),
+    }
+    scores = union_all(
+        model.score(held_out_rows(loans)).selectExpr(f"'{name}' AS balancing", "status", "p_paid")
+        for name, model in zip(fits, concurrently(spark, *fits.values()))
     )
+    measured = RankedScores(scores, ["balancing"]).summary()
+    recall = "try_divide(tn, tn + fp) AS recall_unpaid"
+    return measured.selectExpr("balancing", "tn", "fp", "fn", "tp", "accuracy", recall, "auc")

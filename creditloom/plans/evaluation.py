@@ -25,12 +25,13 @@ def roc_curve(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each scorer's exact area under the ROC curve."""
-    return metrics.RankedScores(_judged_scores(spark, input_dir), ["scorer"]).summary().select("scorer", "paid", "unpaid", "auc")
+    ranked = metrics.RankedScores(_judged_scores(spark, input_dir), ["scorer"])
+    return ranked.summary().select("scorer", "paid", "unpaid", "auc")
 
 
 def _judged_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """The scores that are probabilities, and not codes such as -1 or 99, of loans with a known outcome."""
     bank = Bank(spark, input_dir)
-    scores = bank.table("outside_scores").where("probability BETWEEN 0 AND 1").withColumnRenamed("probability", "p_paid")
+    scores = bank.table("outside_scores").withColumnRenamed("probability", "p_paid").where("p_paid BETWEEN 0 AND 1")
     outcomes = bank.loans().where("status IS NOT NULL").select("loan_id", binary_status().alias("status"))
     return join_lookup(scores, outcomes, "loan_id")

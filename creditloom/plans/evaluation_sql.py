@@ -21,7 +21,8 @@ PER_CLASS_REPORT = f"""{_WITH_SCORES}, classes AS (
     FROM (SELECT *, unnest([true, false]) AS class FROM scores) GROUP BY scorer, class
 )
 FROM classes
-UNION ALL SELECT scorer, 'macro', avg(precision_value), avg(recall), avg(f1), sum(support)::BIGINT FROM classes GROUP BY scorer
+UNION ALL SELECT scorer, 'macro', avg(precision_value), avg(recall), avg(f1), sum(support)::BIGINT
+FROM classes GROUP BY scorer
 UNION ALL SELECT scorer, 'weighted', weighted_avg(precision_value, support), weighted_avg(recall, support),
     weighted_avg(f1, support), sum(support)::BIGINT
 FROM classes GROUP BY scorer"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.labels import binary_status, disponent_label
 from creditloom.functions.money import CENTS_PER_UNIT, CREDIT, TRANSACTION_TYPES, WITHDRAWAL, cents, normalize_type
+from creditloom.functions.sql import exprs
 from creditloom.operators import distributions, profiling, sketches, tabulation
 from creditloom.operators.accounts import (
     distinct_accounts,
@@ -58,17 +59,16 @@ def category_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """The shares of card types among cards, and of accounts with a second user among borrowers' transactions."""
     bank = Bank(spark, input_dir)
     borrowers = flag_disponent(_activity(bank).join(loans_per_account(bank.loans()), "account_id"), bank.disp())
-    subjects = {
-        "card_type": tabulation.shares(bank.table("card_dev"), "card_type"),
-        "disp": tabulation.shares(borrowers.withColumn("disp", disponent_label()), "disp", weight="loans * transactions"),
-    }
-    return union_all(rows.selectExpr(f"'{name}' AS subject", f"{name} AS category", "n", "share") for name, rows in subjects.items())
+    cards = tabulation.shares(bank.table("card_dev").withColumnRenamed("card_type", "category"), "category")
+    pairs = tabulation.shares(borrowers.withColumn("category", disponent_label()), "category", "loans * transactions")
+    return cards.selectExpr("'card_type' AS subject", "*").unionByName(pairs.selectExpr("'disp' AS subject", "*"))
 
 
 def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     """How unbalanced paid and unpaid loans are, with the weights that would balance them."""
     bank = Bank(spark, input_dir)
-    return tabulation.class_balance(loans_with_history(bank.loans(), bank.ledger()).withColumn("status", binary_status()))
+    loans = loans_with_history(bank.loans(), bank.ledger())
+    return tabulation.class_balance(loans.withColumn("status", binary_status()))
 
 
 def ledger_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -86,14 +86,16 @@ def account_average_histograms(spark: SparkSession, input_dir: str) -> DataFrame
         F.expr("avg(balance) AS balance"),
     )
     borrowers = checkpoint(averages.join(distinct_accounts(bank.loans()), "account_id", "left_semi"))
-    bins = distributions.histogram(stack(borrowers, [CREDIT, WITHDRAWAL, "balance"], "measure"), ["measure"], ACCOUNT_BINS, CENTS_PER_UNIT)
+    values = stack(borrowers, [CREDIT, WITHDRAWAL, "balance"], "measure")
+    bins = distributions.histogram(values, ["measure"], ACCOUNT_BINS, CENTS_PER_UNIT)
     return bins.drop("density").withColumnRenamed("n", "accounts")
 
 
 def class_density(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each model feature's distribution among paid and among unpaid loans."""
     loans = checkpoint(Bank(spark, input_dir).loan_measures().select("status", *APPLICATION_FEATURES))
-    return distributions.histogram(stack(loans, APPLICATION_FEATURES, "feature", keep=["status"]), ["feature", "status"], CLASS_BINS)
+    values = stack(loans, APPLICATION_FEATURES, "feature", keep=["status"])
+    return distributions.histogram(values, ["feature", "status"], CLASS_BINS)
 
 
 def box_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -121,14 +123,14 @@ def density_curve(spark: SparkSession, input_dir: str) -> DataFrame:
 def scatter_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     """Loan size against transaction size for paid and unpaid loans, as counts on a 25 x 25 grid."""
     bank = Bank(spark, input_dir)
-    return distributions.loan_transaction_grid(bank.ledger(), bank.loans(), LEDGER_BINS)
+    return distributions.loan_transaction_grid(bank.ledger(), bank.loans())
 
 
 def pivot_mean_amount(spark: SparkSession, input_dir: str) -> DataFrame:
     """The mean transaction amount by operation against the account's loan outcome."""
     bank = Bank(spark, input_dir)
     bookings = _in_cents(bank.ledger().dropna(subset=["account_id", "operation", "amount"]), "amount")
-    per_account = bookings.groupBy("account_id", "operation").agg(F.expr("sum(amount) AS total"), F.expr("count(*) AS n"))
+    per_account = bookings.groupBy("account_id", "operation").agg(*exprs("sum(amount) AS total", "count(*) AS n"))
     labelled = fill_no_loan(join_summary(per_account, loans_per_account(bank.loans()), "account_id", "left"))
     outcomes = {"no_loan": "no_loan", "paid": "paid", "unknown": "unknown_outcome", "unpaid": "unpaid"}
     return tabulation.pivot(labelled, "operation", "outcome", outcomes, f"sum(total) / ({CENTS_PER_UNIT} * sum(n))")
@@ -138,13 +140,15 @@ def pivot_sum_amount(spark: SparkSession, input_dir: str) -> DataFrame:
     """The exact total of transaction amounts by month against transaction type."""
     bookings = with_day(Bank(spark, input_dir).ledger()).where("amount IS NOT NULL")
     types = {kind: kind.replace(" ", "_") for kind in TRANSACTION_TYPES}
-    return tabulation.pivot(bookings.withColumn("month_start", F.trunc("trans_day", "month")), "month_start", "trans_type", types, "sum(amount)")
+    monthly = bookings.withColumn("month_start", F.trunc("trans_day", "month"))
+    return tabulation.pivot(monthly, "month_start", "trans_type", types, "sum(amount)")
 
 
 def approx_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimated yearly percentiles of amounts and balances, in one pass."""
     dated = with_day(Bank(spark, input_dir).ledger()).where("trans_day IS NOT NULL")
-    return sketches.approx_percentiles(dated.withColumn("trans_year", F.year("trans_day")), "trans_year", ["amount", "balance"])
+    yearly = dated.withColumn("trans_year", F.year("trans_day"))
+    return sketches.approx_percentiles(yearly, "trans_year", ["amount", "balance"])
 
 
 def approx_distinct_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The results of the exploratory jobs in DuckDB's SQL."""
 
 from creditloom.operators.features import APPLICATION_FEATURES, LOAN_MEASURES
+from creditloom.operators.profiling import PERCENTS
 from creditloom.plans.bank_sql import WITH_BANK, long_form
 
 
 def _profile(table: str, column: str) -> str:
-    percentiles = ", ".join(f"quantile_cont(x, {percent / 100}) AS p{percent:02d}" for percent in (1, 5, 25, 50, 75, 95, 99))
+    percentiles = ", ".join(f"quantile_cont(x, {percent / 100}) AS p{percent:02d}" for percent in PERCENTS)
     return f"""
     SELECT '{column}' AS column_name, count(*) AS row_count, count(*) - count(x) AS missing,
         missing / nullif(row_count, 0) AS missing_share, count(DISTINCT x) AS distinct_values,
@@ -41,11 +42,14 @@ PROFILE_NUMERIC = " UNION ALL ".join(
     for column in columns
 )
 
-PROFILE_LOAN_FEATURES = WITH_BANK + " UNION ALL ".join(_profile("features", column) for column in [*LOAN_MEASURES, "status", "disp"])
+PROFILE_LOAN_FEATURES = WITH_BANK + " UNION ALL ".join(
+    _profile("features", column) for column in [*LOAN_MEASURES, "status", "disp"]
+)
 
 PROFILE_CATEGORICAL = " UNION ALL ".join(
     f"""SELECT '{column}' AS column_name, {column} AS category, count(*) AS n,
-        100 * nullif(count({column}), 0) / sum(count({column})) OVER () AS pct, count({column}) OVER () AS distinct_values
+        100 * nullif(count({column}), 0) / sum(count({column})) OVER () AS pct,
+        count({column}) OVER () AS distinct_values
     FROM trans_dev GROUP BY {column}"""
     for column in ("trans_type", "operation", "k_symbol", "bank")
 )
@@ -63,9 +67,12 @@ CLASS_BALANCE = f"""{WITH_BANK}
 SELECT status, count(*) AS loans, count(*) / sum(count(*)) OVER () AS share, 1 / (share * count(*) OVER ()) AS weight
 FROM labelled GROUP BY status"""
 
-_LEDGER_CENTS = long_form("(SELECT amount * 100 AS amount, balance * 100 AS balance FROM trans_dev)", ["amount", "balance"])
+_LEDGER_CENTS = long_form(
+    "(SELECT amount * 100 AS amount, balance * 100 AS balance FROM trans_dev)", ["amount", "balance"]
+)
 
-LEDGER_HISTOGRAMS = f"SELECT name AS column_name, bin, bin_low, bin_high, n FROM {_histogram(_LEDGER_CENTS, 'name', 25, 100)}"
+LEDGER_HISTOGRAMS = f"""
+SELECT name AS column_name, bin, bin_low, bin_high, n FROM {_histogram(_LEDGER_CENTS, "name", 25, 100)}"""
 
 ACCOUNT_AVERAGE_HISTOGRAMS = f"""{WITH_BANK}, averages AS (
     SELECT avg(amount * 100) FILTER (clean_type = 'credit') AS credit,
@@ -76,7 +83,8 @@ SELECT name AS measure, bin, bin_low, bin_high, n AS accounts
 FROM {_histogram(long_form("averages", ["credit", "withdrawal", "balance"]), "name", 30, 100)}"""
 
 CLASS_DENSITY = f"""{WITH_BANK}
-SELECT * RENAME (name AS feature) FROM {_histogram(long_form("labelled", APPLICATION_FEATURES, "status"), "name, status", 40)}"""
+SELECT * RENAME (name AS feature)
+FROM {_histogram(long_form("labelled", APPLICATION_FEATURES, "status"), "name, status", 40)}"""
 
 _BOX_COLUMNS = ["amount_trans", "balance", "amount_loan", "duration", "payments"]
 
@@ -88,8 +96,10 @@ BOX_SUMMARY = f"""{WITH_BANK}, cents AS (
         q[1] - 1.5 * (q[3] - q[1]) AS low, q[3] + 1.5 * (q[3] - q[1]) AS high
     FROM cents GROUP BY name
 )
-SELECT name AS column_name, count(*) AS n, avg(x) / 100 AS mean, q[1] / 100 AS q1, q[2] / 100 AS median, q[3] / 100 AS q3,
-    min(x) FILTER (x BETWEEN low AND high) / 100 AS whisker_low, max(x) FILTER (x BETWEEN low AND high) / 100 AS whisker_high,
+SELECT name AS column_name, count(*) AS n, avg(x) / 100 AS mean,
+    q[1] / 100 AS q1, q[2] / 100 AS median, q[3] / 100 AS q3,
+    min(x) FILTER (x BETWEEN low AND high) / 100 AS whisker_low,
+    max(x) FILTER (x BETWEEN low AND high) / 100 AS whisker_high,
     count(*) FILTER (x < low) AS outliers_low, count(*) FILTER (x > high) AS outliers_high
 FROM cents JOIN quartiles USING (name) GROUP BY name, q"""
 
@@ -110,4 +120,5 @@ SELECT date_trunc('month', trans_day)::DATE AS month_start,
     (sum(amount) FILTER (trans_type = 'credit'))::DECIMAL(24, 2) AS credit,
     (sum(amount) FILTER (trans_type = 'withdrawal'))::DECIMAL(24, 2) AS withdrawal,
     (sum(amount) FILTER (trans_type = 'withdrawal in cash'))::DECIMAL(24, 2) AS withdrawal_in_cash
-FROM bookings WHERE amount IS NOT NULL AND trans_day IS NOT NULL AND clean_type IN ('credit', 'withdrawal') GROUP BY 1"""
+FROM bookings WHERE amount IS NOT NULL AND trans_day IS NOT NULL AND clean_type IN ('credit', 'withdrawal')
+GROUP BY 1"""

@@ -21,7 +21,8 @@ def loan_features(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def training_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the model table: seven features and the repayment label per loan."""
-    return Outputs(spark, output_dir).export("model_table", features.model_table(Bank(spark, input_dir).loan_features()))
+    table = features.model_table(Bank(spark, input_dir).loan_features())
+    return Outputs(spark, output_dir).export("model_table", table)
 
 
 def application_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,12 +17,14 @@ POINT_IN_TIME_FEATURES = f"""{WITH_BANK}
 SELECT loan_id, account_id, {MEASURES}, status
 FROM pairs WHERE trans_day < grant_day GROUP BY loan_id, account_id, status"""
 
-MONTHS = """
+_MONTHS = """
 SELECT account_id, date_trunc('month', trans_day)::DATE AS month_start, count(*) AS transactions,
     coalesce(sum(signed_amount) FILTER (signed_amount > 0), 0)::DECIMAL(24, 2) AS income,
     coalesce(sum(withdrawn), 0)::DECIMAL(24, 2) AS withdrawn"""
 
-MONTHLY_CASH_FLOW = f"{WITH_BANK} {MONTHS} FROM dated GROUP BY ALL"
+MONTHLY_CASH_FLOW = f"{WITH_BANK} {_MONTHS} FROM dated GROUP BY ALL"
+
+MONTHLY_CASH_FLOW_WITHOUT_COPIES = f"{WITH_BANK} {_MONTHS} FROM (SELECT DISTINCT * FROM dated) GROUP BY ALL"
 
 _REGULARITY = """
 SELECT account_id, clean_type AS trans_type, count(gap) AS gaps, avg(gap) AS gap_mean, var_samp(gap) AS gap_variance
@@ -36,7 +38,7 @@ DEPOSIT_REGULARITY = f"{WITH_BANK} {_REGULARITY}"
 LOAN_AFFORDABILITY = f"""{WITH_BANK}, regularity AS ({_REGULARITY}), monthly AS (
     SELECT account_id, (date_diff('month', min(month_start), max(month_start)) + 1)::INT AS months,
         sum(transactions)::DOUBLE AS transactions, sum(income)::DOUBLE AS income, sum(withdrawn)::DOUBLE AS withdrawn
-    FROM ({MONTHS} FROM dated GROUP BY ALL) GROUP BY account_id
+    FROM ({_MONTHS} FROM dated GROUP BY ALL) GROUP BY account_id
 )
 SELECT loan_id, months, transactions / months AS monthly_transactions, income / months AS monthly_income,
     withdrawn / months AS monthly_withdrawn, payments / nullif(monthly_income, 0) AS payment_share,

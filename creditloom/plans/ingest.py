@@ -25,8 +25,11 @@ def load_bank_files(spark: SparkSession, input_dir: str, output_dir: str | None
     The output folder can serve as the input folder of the other jobs.
     """
     outputs = Outputs(spark, output_dir)
-    loaded = map_concurrently(spark, lambda name: outputs.table(name, read_bank_file(spark, input_dir, name)), FILE_SCHEMAS)
-    return column_counts(dict(zip(FILE_SCHEMAS, loaded)))
+
+    def load(name: str) -> tuple[str, DataFrame]:
+        return name, outputs.table(name, read_bank_file(spark, input_dir, name))
+
+    return column_counts(dict(map_concurrently(spark, load, FILE_SCHEMAS)))
 
 
 def load_ledger_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,8 +48,8 @@ def load_ledger_files(spark: SparkSession, input_dir: str, output_dir: str | Non
 def validate_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the rows that break each assumption the feature jobs make about ledger, loans and cards."""
     bank = Bank(spark, input_dir)
-    ledger, disp = bank.ledger(), bank.disp()
-    return union_all([check_ledger(ledger), check_loans(bank.loans(), ledger, disp), check_cards(bank.table("card_dev"), disp)])
+    ledger, disp, cards = bank.ledger(), bank.disp(), bank.table("card_dev")
+    return union_all([check_ledger(ledger), check_loans(bank.loans(), ledger, disp), check_cards(cards, disp)])
 
 
 def ledger_upsert(
@@ -66,7 +69,7 @@ def ledger_upsert(
 def refresh_account_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: Iterable[DataFrame] | None = None
 ) -> DataFrame:
-    """Merge deliveries as ``ledger_upsert`` does, and after each renew the stored features of the accounts it touched."""
+    """Merge deliveries into the stored ledger, and after each renew the features of the accounts that it touched."""
     bank, stored = Bank(spark, input_dir), StoredLedger(spark, Outputs(spark, output_dir).folder)
     stored.open_with(bank.ledger())
     stored.refresh_features()

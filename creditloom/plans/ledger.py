@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.operators import accounts, ledger
 from creditloom.operators.encoding import CategoryEncoder
 from creditloom.plans.bank import Bank
+from creditloom.plans.exports import EXPORT_SCHEMAS
+from creditloom.sources.delimited import read_csv
 from creditloom.sources.outputs import Outputs
 
 
@@ -69,7 +71,7 @@ def balance_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
 def what_if_ledgers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stamp hypothetical loan terms on the ledgers of their accounts, export each account apart and read them back.
 
-    Filtering the result on ``account_id`` opens that account's files only.
+    :func:`read_what_if_ledger` reads one account's export without the others.
     """
     bank = Bank(spark, input_dir)
     stamped = ledger.stamp_scenarios(bank.ledger(), bank.table("loan_scenarios"))
@@ -78,6 +80,12 @@ def what_if_ledgers(spark: SparkSession, input_dir: str, output_dir: str | None
     return exported.select("scenario_id", "account_id", *booking, "amount_loan", "duration", "payments")
 
 
+def read_what_if_ledger(spark: SparkSession, output_dir: str, account_id: int) -> DataFrame:
+    """The stamped ledger of one account, from the output folder of ``what_if_ledgers``."""
+    rows = read_csv(spark, f"{output_dir}/what_if_ledgers/account_id={account_id}", EXPORT_SCHEMAS["what_if_ledgers"])
+    return rows.selectExpr(f"{account_id}L AS account_id", "*")
+
+
 def account_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Label every account of the ledger as paid, unpaid, unknown or without a loan."""
     bank = Bank(spark, input_dir)

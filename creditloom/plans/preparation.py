@@ -27,8 +27,8 @@ def train_test_split(spark: SparkSession, input_dir: str) -> DataFrame:
 def undersample(spark: SparkSession, input_dir: str) -> DataFrame:
     """Balance the classes: mark all loans of the rarer outcome and as many random ones of the other."""
     bank = Bank(spark, input_dir)
-    labelled = loans_with_history(bank.loans(), bank.ledger()).select("loan_id", binary_status().alias("status")).dropna()
-    return sampling.undersample(checkpoint(labelled))
+    labelled = loans_with_history(bank.loans().where("status IS NOT NULL"), bank.ledger())
+    return sampling.undersample(checkpoint(labelled.select("loan_id", binary_status().alias("status"))))
 
 
 def stratified_folds(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def pca_variance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def feature_variants(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export three feature sets on one split: the originals, the components that hold 80% of their variance, and both."""
+    """Export three feature sets on one split: the originals, the components for 80% of their variance, and both."""
     variants = FeatureVariants(Bank(spark, input_dir).loan_features())
     variants.export(Outputs(spark, output_dir))
     # The weakest component never holds the 20% that would make it necessary.

@@ -10,15 +10,16 @@ from creditloom.runtime import concurrently
 from creditloom.sources.outputs import Outputs
 
 
-def report_ranking(outputs: Outputs, model: str, scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Write the ROC curve of held-out scores, and their AUC, confusion matrix, accuracy and precision; return the latter."""
+def report_ranking(outputs: Outputs, model: str, scored: DataFrame, by: Sequence[str] = ()) -> RankedScores:
+    """Write the ROC curve of held-out scores, and their AUC, confusion matrix, accuracy and precision."""
     ranked = RankedScores(scored, by)
-    return outputs.reports({f"{model}_roc_curve": ranked.roc_curve(), f"{model}_metrics": ranked.summary()})[-1]
+    outputs.reports({f"{model}_roc_curve": ranked.roc_curve(), f"{model}_metrics": ranked.summary()})
+    return ranked
 
 
-def report_decisions(outputs: Outputs, model: str, scored: DataFrame, by: Sequence[str] = ()) -> None:
+def report_decisions(outputs: Outputs, model: str, scored: DataFrame) -> None:
     """Write the accuracy, confusion matrix and per-class report of held-out scores."""
-    outputs.reports({f"{model}_metrics": confusion_metrics(scored, by), f"{model}_per_class": per_class_report(scored, by)})
+    outputs.reports({f"{model}_metrics": confusion_metrics(scored), f"{model}_per_class": per_class_report(scored)})
 
 
 def report_significance(outputs: Outputs, loans: DataFrame, features: Sequence[str]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,16 +42,17 @@ def score_what_if(spark: SparkSession, input_dir: str, output_dir: str | None =
     bank = Bank(spark, input_dir)
     accounts = checkpoint(bank.accounts())
     loans = features.loan_features(accounts, bank.loans())
-    model, scenarios = concurrently(
+    scenarios = features.scenario_features(accounts, bank.table("loan_scenarios"))
+    model, exported = concurrently(
         spark,
         lambda: tune_logistic(train_rows(labelled_loans(loans, MODEL_FEATURES)), MODEL_FEATURES),
-        partial(Outputs(spark, output_dir).export, "scenario_features", features.scenario_features(accounts, bank.table("loan_scenarios"))),
+        partial(Outputs(spark, output_dir).export, "scenario_features", scenarios),
     )
-    return model.score(scenarios).drop("p_default")
+    return model.score(exported).drop("p_default")
 
 
 def score_two_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the two baseline models, logistic regression and naive Bayes, and export both scores for every application."""
+    """Train the baseline logistic regression and naive Bayes, and export both scores for every application."""
     bank, outputs = Bank(spark, input_dir), Outputs(spark, output_dir)
     loans, applications = concurrently(
         spark,
@@ -59,7 +61,7 @@ def score_two_models(spark: SparkSession, input_dir: str, output_dir: str | None
     )
     scaler = Scaler.standard(train_rows(loans), BASELINE_FEATURES)
 
-    def run(name: str, fit) -> DataFrame:
+    def run(name: str, fit: Callable) -> DataFrame:
         model = fit(train_rows(loans), scaler)
         scored = model.score(applications)
         concurrently(

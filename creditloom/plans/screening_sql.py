@@ -24,14 +24,17 @@ FROM counted WHERE category IS NOT NULL AND status IS NOT NULL GROUP BY feature,
 
 PEARSON_MATRIX = WITH_BANK + _correlations("features", [*LOAN_MEASURES, "status"])
 
-_MID_RANKS = ", ".join(f"rank() OVER (ORDER BY {x}) + (count(*) OVER (PARTITION BY {x}) - 1) / 2 AS {x}" for x in LOAN_MEASURES)
+_MID_RANKS = ", ".join(
+    f"rank() OVER (ORDER BY {x}) + (count(*) OVER (PARTITION BY {x}) - 1) / 2 AS {x}" for x in LOAN_MEASURES
+)
 
 SPEARMAN_MATRIX = f"""{WITH_BANK}, ranks AS MATERIALIZED (
     SELECT {_MID_RANKS} FROM features WHERE {" AND ".join(f"{x} IS NOT NULL" for x in LOAN_MEASURES)}
 ) {_correlations("ranks", LOAN_MEASURES)}"""
 
 EXTREME_CORRELATION_PAIRS = f"""
-SELECT side, (row_number() OVER (PARTITION BY side ORDER BY CASE side WHEN 'lowest' THEN r ELSE -r END, x, y))::INT AS place,
+SELECT side,
+    (row_number() OVER (PARTITION BY side ORDER BY CASE side WHEN 'lowest' THEN r ELSE -r END, x, y))::INT AS place,
     x, y, r
 FROM (SELECT *, unnest(['highest', 'lowest']) AS side FROM ({SPEARMAN_MATRIX}) WHERE r IS NOT NULL)
 QUALIFY place <= 5"""

@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import literal
+from creditloom.functions.sql import exprs, literal
 from creditloom.models import kmeans
 from creditloom.models.cells import Cells, summarise
 from creditloom.models.pca import PrincipalComponents
 from creditloom.models.silhouette import silhouette
 from creditloom.models.ward import WardHierarchy
 from creditloom.operators.columns import union_all
+from creditloom.operators.distributions import scatter_grid
 from creditloom.operators.features import MODEL_FEATURES
 from creditloom.plans.bank import Bank, labelled_loans
 from creditloom.plans.exports import exported_model_table
@@ -49,7 +50,7 @@ def ward_dendrogram(spark: SparkSession, input_dir: str) -> DataFrame:
 def elbow_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """How the within-cluster sum of squares falls from one to ten clusters, on both feature sets."""
     points = _points(Bank(spark, input_dir).loan_features())
-    return union_all(map_concurrently(spark, lambda name: _elbow(points, name, summarise(points, FEATURE_SETS[name])), FEATURE_SETS))
+    return _elbow_curves(points, _summaries(points))
 
 
 def cluster_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -58,6 +59,11 @@ def cluster_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return _profile(_by_kmeans(points, summarise(points, COMPONENTS)), "cluster")
 
 
+def segment_scatter_grid(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where Ward's four segments lie in the plane of the two components, as counts on a 25 x 25 grid."""
+    return scatter_grid(ward_segments(spark, input_dir), *COMPONENTS, by=["cluster"])
+
+
 def silhouette_by_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """How well paid and unpaid loans are separated in component space, by silhouette width."""
     widths = silhouette(_points(Bank(spark, input_dir).loan_features()), COMPONENTS, "status")
@@ -71,21 +77,20 @@ def segment_borrowers(
     """Segment borrowers by k-means and by Ward on two feature sets, and compare the four results by silhouette."""
     outputs = Outputs(spark, output_dir)
     points = _points(exported_model_table(Bank(spark, input_dir), outputs, export_dir))
-    cells = dict(zip(FEATURE_SETS, map_concurrently(spark, partial(summarise, points), FEATURE_SETS.values())))
+    cells, methods = _summaries(points), {"kmeans": _by_kmeans, "ward": _by_ward}
 
     def segment(feature_set: str, method: str) -> DataFrame:
-        clustered = checkpoint({"kmeans": _by_kmeans, "ward": _by_ward}[method](points, cells[feature_set]))
+        clustered = checkpoint(methods[method](points, cells[feature_set]))
         (width,) = silhouette(clustered, FEATURE_SETS[feature_set], "cluster").selectExpr(_MEAN_SILHOUETTE).first()
-        return clustered.selectExpr(f"'{feature_set}' AS feature_set", f"'{method}' AS method", "*", f"{literal(width)} AS silhouette")
-
-    def report_elbows() -> None:
-        outputs.report("elbow_curve", union_all(map_concurrently(spark, lambda name: _elbow(points, name, cells[name]), cells)))
+        return clustered.selectExpr(
+            "*", f"'{feature_set}' AS feature_set", f"'{method}' AS method", f"{literal(width)} AS silhouette"
+        )
 
     _, _, *segmentations = concurrently(
         spark,
-        report_elbows,
+        lambda: outputs.report("elbow_curve", _elbow_curves(points, cells)),
         partial(report_significance, outputs, points, MODEL_FEATURES),
-        *(partial(segment, feature_set, method) for feature_set in FEATURE_SETS for method in ("kmeans", "ward")),
+        *(partial(segment, feature_set, method) for feature_set in FEATURE_SETS for method in methods),
     )
     segments = union_all(segmentations)
     outputs.report("cluster_profiles", _profile(segments, "feature_set", "method", "cluster"))
@@ -106,12 +111,20 @@ def _by_ward(points: DataFrame, cells: Cells) -> DataFrame:
     return WardHierarchy.fit(cells).transform(points)
 
 
-def _elbow(points: DataFrame, feature_set: str, cells: Cells) -> DataFrame:
-    return kmeans.elbow_curve(points, cells).selectExpr(f"'{feature_set}' AS feature_set", "*")
+def _summaries(points: DataFrame) -> dict[str, Cells]:
+    summaries = map_concurrently(points.sparkSession, partial(summarise, points), FEATURE_SETS.values())
+    return dict(zip(FEATURE_SETS, summaries))
+
+
+def _elbow_curves(points: DataFrame, cells: dict[str, Cells]) -> DataFrame:
+    def curve(feature_set: str) -> DataFrame:
+        return kmeans.elbow_curve(points, cells[feature_set]).selectExpr(f"'{feature_set}' AS feature_set", "*")
+
+    return union_all(map_concurrently(points.sparkSession, curve, cells))
 
 
 def _profile(clustered: DataFrame, *keys: str) -> DataFrame:
-    measures = [
+    measures = exprs(
         "count(*) AS loans",
         "avg(pc1) AS pc1_mean",
         "avg(pc2) AS pc2_mean",
@@ -121,5 +134,5 @@ def _profile(clustered: DataFrame, *keys: str) -> DataFrame:
         "avg(status) AS paid_share",
         "avg(balance_mean) AS balance_mean",
         "avg(amount_loan) AS amount_loan",
-    ]
-    return clustered.groupBy(*keys).agg(*map(F.expr, measures))
+    )
+    return clustered.groupBy(*keys).agg(*measures)

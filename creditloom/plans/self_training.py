@@ -1,24 +1,25 @@
-"""Self-training: the main model labels the offers, and further models learn from loans and offers together."""
+"""Self-training: the main model labels the offers, and further models learn from loans and offers together.
+
+The ``train_*`` jobs start from the enlarged table that ``self_training`` left in ``export_dir``, or export their own.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creditloom.functions.labels import disponent_label, predicted_status
-from creditloom.models import neighbours
+from creditloom.functions.labels import predicted_status
+from creditloom.models import knn
 from creditloom.models.logistic import tune_logistic
 from creditloom.models.network import tune_network
 from creditloom.models.scaling import Scaler
 from creditloom.models.trees import decision_tree, random_forest
 from creditloom.operators import features, statistics
-from creditloom.operators.columns import stack
 from creditloom.operators.features import LOAN_MEASURES, MODEL_FEATURES
 from creditloom.operators.offers import loan_offers
 from creditloom.operators.sampling import held_out_rows, train_rows
-from creditloom.operators.tabulation import class_balance
+from creditloom.operators.tabulation import class_balance, crosstab
 from creditloom.plans.bank import Bank, labelled_loans
 from creditloom.plans.exports import exported
 from creditloom.plans.reports import report_ranking
@@ -66,18 +67,17 @@ def self_training(spark: SparkSession, input_dir: str, output_dir: str | None =
     return scored.select("source", "loan_id", "split", "status", "p_first", "c", "p_second")
 
 
-def train_knn(spark: SparkSession, input_dir: str, output_dir: str | None = None, export_dir: str | None = None) -> DataFrame:
-    """Tune a nearest-neighbour classifier on the enlarged table and evaluate it on the test loans.
-
-    Like the next three jobs, it takes the table that ``self_training`` left in ``export_dir``, or exports its own.
-    """
+def train_knn(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, export_dir: str | None = None
+) -> DataFrame:
+    """Tune a nearest-neighbour classifier on the enlarged table and evaluate it on the test loans."""
     outputs = Outputs(spark, output_dir)
     rows = _enlarged_table(Bank(spark, input_dir), outputs, export_dir).where("status IS NOT NULL")
     rows = Scaler.minmax(train_rows(rows), MODEL_FEATURES).transform(rows)
     train = train_rows(rows)
-    trials = neighbours.accuracy_by_k(train.where("validation"), train.where("NOT validation"), MODEL_FEATURES, tie_break=ENLARGED_KEY)
+    trials = knn.accuracy_by_k(train, MODEL_FEATURES, tie_break=ENLARGED_KEY)
     k = trials.where("best").first().k
-    scored = checkpoint(neighbours.classify(held_out_rows(rows), train, MODEL_FEATURES, k, ENLARGED_KEY))
+    scored = checkpoint(knn.classify(held_out_rows(rows), train, MODEL_FEATURES, k, ENLARGED_KEY))
     concurrently(spark, partial(outputs.report, "knn_tuning", trials), partial(report_ranking, outputs, "knn", scored))
     return scored.selectExpr("loan_id", "status", f"{k} AS k", "p_paid", "predicted")
 
@@ -89,7 +89,7 @@ def train_decision_tree(
     outputs = Outputs(spark, output_dir)
     scored = checkpoint(decision_tree(_enlarged_table(Bank(spark, input_dir), outputs, export_dir), MODEL_FEATURES))
     report_ranking(outputs, "decision_tree", held_out_rows(scored))
-    return scored.select("source", "loan_id", "split", "status", "leaf", "p_paid", predicted_status().alias("predicted"))
+    return _with_prediction(scored.select("source", "loan_id", "split", "status", "leaf", "p_paid"))
 
 
 def train_random_forest(
@@ -100,7 +100,7 @@ def train_random_forest(
     rows = _enlarged_table(Bank(spark, input_dir), outputs, export_dir)
     scored = checkpoint(random_forest(rows, MODEL_FEATURES, ENLARGED_KEY))
     report_ranking(outputs, "random_forest", scored)
-    return scored.select("loan_id", "status", "p_paid", predicted_status().alias("predicted"))
+    return _with_prediction(scored.select("loan_id", "status", "p_paid"))
 
 
 def train_neural_net(
@@ -116,7 +116,11 @@ def train_neural_net(
         partial(outputs.report, "neural_net_tuning", network.tuning_report(spark)),
         partial(report_ranking, outputs, "neural_net", scored),
     )
-    return scored.select("loan_id", "status", F.lit(network.width).alias("width"), "p_paid", predicted_status().alias("predicted"))
+    return _with_prediction(scored.selectExpr("loan_id", "status", f"{network.width} AS width", "p_paid"))
+
+
+def _with_prediction(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("predicted", predicted_status())
 
 
 def _enlarged_table(bank: Bank, outputs: Outputs, export_dir: str | None) -> DataFrame:
@@ -130,8 +134,13 @@ def _train_second_model(outputs: Outputs, first: FirstModel) -> DataFrame:
         second = tune_logistic(train_rows(enlarged).where("status IS NOT NULL"), MODEL_FEATURES, ENLARGED_KEY)
         scored = second.score(first.model.score(enlarged).withColumnRenamed("p_paid", "p_first"))
         scored = scored.withColumnRenamed("p_paid", "p_second")
-        both = stack(held_out_rows(scored).selectExpr("status", "p_first AS first", "p_second AS second"), ["first", "second"], "model", keep=["status"])
-        report_ranking(outputs, "self_training", both.withColumnRenamed("value", "p_paid"), by=["model"])
+        per_model = "stack(2, 'first', p_first, 'second', p_second) AS (model, p_paid)"
+        held_out = held_out_rows(scored).selectExpr("status", per_model)
+        concurrently(
+            outputs.spark,
+            partial(second.save, outputs.spark, outputs.path("models/self_trained_model")),
+            partial(report_ranking, outputs, "self_training", held_out, by=["model"]),
+        )
         return scored
 
     return concurrently(
@@ -144,11 +153,6 @@ def _train_second_model(outputs: Outputs, first: FirstModel) -> DataFrame:
 
 def _describe_loans(outputs: Outputs, loan_features: DataFrame) -> None:
     loans = checkpoint(loan_features)
-    crosstab = (
-        loans.where("status IS NOT NULL")
-        .groupBy(F.lit("disp").alias("feature"), disponent_label().alias("category"))
-        .agg(F.expr("count_if(status = 0) AS unpaid"), F.expr("count_if(status = 1) AS paid"))
-    )
 
     def report_rank_correlations() -> None:
         matrix = statistics.spearman_matrix(loans, "loan_id", LOAN_MEASURES)
@@ -159,7 +163,7 @@ def _describe_loans(outputs: Outputs, loan_features: DataFrame) -> None:
         report_rank_correlations,
         lambda: outputs.report("pearson_matrix", statistics.pearson_matrix(loans, sorted([*LOAN_MEASURES, "status"]))),
         lambda: outputs.report("status_correlations", statistics.correlation_tests(loans, LOAN_MEASURES)),
-        lambda: outputs.report("chi_square_tests", statistics.chi_square_tests(crosstab)),
+        lambda: outputs.report("chi_square_tests", statistics.chi_square_tests(crosstab(loans, "disp"))),
         partial(outputs.export, "loan_features", loans),
         partial(outputs.export, "model_table", features.model_table(loans)),
     )

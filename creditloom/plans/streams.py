@@ -59,6 +59,7 @@ def stream_application_scores(
     model_path = outputs.path("models/application_model")
     if not complete_folders(spark, model_path):
         application_model(bank.loan_measures()).save(spark, model_path)
-    transactions, model = arrivals or stream_table(spark, input_dir, "trans_comp"), LogisticModel.load(spark, model_path)
+    model = LogisticModel.load(spark, model_path)
+    transactions = arrivals or stream_table(spark, input_dir, "trans_comp")
     scores = live_tables.live_application_scores(transactions, bank.table("loan_comp"), model, outputs.folder)
     return scores.catch_up().select("loan_id", "balance_mean", "date_diff", "c", "p_default")

@@ -6,9 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.models import neighbours
+from creditloom.models import knn
 from creditloom.models.logistic import fit_logistic, tune_logistic
 from creditloom.models.naive_bayes import NaiveBayesModel
+from creditloom.models.neighbours import nearest_neighbours
 from creditloom.models.scaling import Scaler
 from creditloom.models.trees import PrunedTree
 from creditloom.operators.features import BASELINE_FEATURES, COMPARISON_FEATURES, MODEL_FEATURES
@@ -40,7 +41,8 @@ def train_default_model(spark: SparkSession, input_dir: str, output_dir: str | N
 def logistic_plain(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train an untuned logistic regression on eight standardised features and score every labelled loan."""
     loans = labelled_loans(Bank(spark, input_dir).loan_measures(), BASELINE_FEATURES)
-    scored = fit_logistic(train_rows(loans), Scaler.standard(train_rows(loans), BASELINE_FEATURES)).score(loans)
+    train = train_rows(loans)
+    scored = fit_logistic(train, Scaler.standard(train, BASELINE_FEATURES)).score(loans)
     report_decisions(Outputs(spark, output_dir), "logistic", held_out_rows(scored))
     return scored.select(*LABELS, "p_paid")
 
@@ -48,13 +50,14 @@ def logistic_plain(spark: SparkSession, input_dir: str, output_dir: str | None =
 def naive_bayes_scaled(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train Gaussian naive Bayes on eight standardised features and score every labelled loan."""
     loans = labelled_loans(Bank(spark, input_dir).loan_measures(), BASELINE_FEATURES)
-    scored = NaiveBayesModel.fit_scaled(train_rows(loans), Scaler.standard(train_rows(loans), BASELINE_FEATURES)).score(loans)
+    train = train_rows(loans)
+    scored = NaiveBayesModel.fit_scaled(train, Scaler.standard(train, BASELINE_FEATURES)).score(loans)
     report_decisions(Outputs(spark, output_dir), "naive_bayes", held_out_rows(scored))
     return scored.select(*LABELS, "p_paid")
 
 
 def naive_bayes_unscaled(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train Gaussian naive Bayes with sample variances on the unscaled comparison features and score every labelled loan."""
+    """Train Gaussian naive Bayes with sample variances on seven unscaled features and score every labelled loan."""
     loans = labelled_loans(Bank(spark, input_dir).loan_features(), COMPARISON_FEATURES)
     scored = NaiveBayesModel.fit_unscaled(train_rows(loans), COMPARISON_FEATURES).score(loans)
     report_ranking(Outputs(spark, output_dir), "naive_bayes_unscaled", held_out_rows(scored))
@@ -76,26 +79,27 @@ def pruned_tree(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
 def pruned_tree_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """The pruned tree as rules that a loan officer can read, one per leaf."""
-    return PrunedTree.fit(labelled_loans(Bank(spark, input_dir).loan_features(), MODEL_FEATURES), MODEL_FEATURES).rules(spark)
+    loans = labelled_loans(Bank(spark, input_dir).loan_features(), MODEL_FEATURES)
+    return PrunedTree.fit(loans, MODEL_FEATURES).rules(spark)
 
 
 def knn_classify(spark: SparkSession, input_dir: str) -> DataFrame:
     """Classify each held-out loan by the vote of its five nearest training loans."""
     loans = _scaled_loans(spark, input_dir)
-    return neighbours.classify(held_out_rows(loans), train_rows(loans), MODEL_FEATURES)
+    return knn.classify(held_out_rows(loans), train_rows(loans), MODEL_FEATURES)
 
 
 def knn_accuracy_by_k(spark: SparkSession, input_dir: str) -> DataFrame:
     """Nearest-neighbour accuracy on the validation loans for forty values of k, with the best marked."""
-    train = train_rows(_scaled_loans(spark, input_dir))
-    return neighbours.accuracy_by_k(train.where("validation"), train.where("NOT validation"), MODEL_FEATURES)
+    return knn.accuracy_by_k(train_rows(_scaled_loans(spark, input_dir)), MODEL_FEATURES)
 
 
 def approx_nearest_loans(spark: SparkSession, input_dir: str) -> DataFrame:
     """The five most similar past loans of every held-out loan, by a search that skips unlikely regions."""
     loans = _scaled_loans(spark, input_dir)
-    found = neighbours.nearest_neighbours(held_out_rows(loans), train_rows(loans), MODEL_FEATURES, reach=APPROXIMATE_REACH)
-    return found.selectExpr("loan_id", "neighbour_no", "neighbour_loan_id AS neighbour_id", "neighbour_status", "distance")
+    found = nearest_neighbours(held_out_rows(loans), train_rows(loans), MODEL_FEATURES, reach=APPROXIMATE_REACH)
+    named = found.withColumnRenamed("neighbour_loan_id", "neighbour_id")
+    return named.select("loan_id", "neighbour_no", "neighbour_id", "neighbour_status", "distance")
 
 
 def _scaled_loans(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -34,11 +34,12 @@ def read_bank_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
     declared = StructType.fromDDL(FILE_SCHEMAS[name])
     # Doubles are read as text too, because a cast knows NaN in every spelling and the reader in only one.
     doubles = [field.name for field in declared if field.dataType == DoubleType()]
-    as_read = StructType([StructField(field.name, StringType()) if field.name in doubles else field for field in declared])
-    typed = read_csv(spark, bank_file_path(folder, name), as_read, separator=SEPARATOR).withColumns(
-        {column: F.col(column).cast("double") for column in doubles}
-        | {column: F.col(column).try_cast(kind) for column, kind in NUMBERS_AS_TEXT.items() if column in declared.names}
-    )
+    as_read = [StructField(field.name, StringType()) if field.name in doubles else field for field in declared]
+    rows = read_csv(spark, bank_file_path(folder, name), StructType(as_read), separator=SEPARATOR)
+
+    strict = {column: F.col(column).cast("double") for column in doubles}
+    lenient = {column: F.col(column).try_cast(kind) for column, kind in NUMBERS_AS_TEXT.items()}
+    typed = rows.withColumns({column: cast for column, cast in (strict | lenient).items() if column in rows.columns})
     return typed.withColumns(
         {column: F.expr(f"nanvl({column}, NULL)") for column, kind in typed.dtypes if kind == "double"}
     )

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.runtime import map_concurrently, scratch_folder
+from creditloom.runtime import default_settings, map_concurrently, parallelism, scratch_folder
 from creditloom.sources.delimited import read_csv, write_csv
 from creditloom.sources.tables import table_path
 
@@ -34,12 +34,15 @@ class Outputs:
         """Write comma-separated text and return it as it reads back, empty text being null."""
         write_csv(rows, self.path(name), partition_by=partition_by)
         has_text = any(kind == "string" for _, kind in rows.dtypes)
-        return read_csv(self.spark, self.path(name), rows.schema, multiline=has_text).select(rows.columns)
+        # Spark would list the folders of a partitioned export with a task for each.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(self.spark))}
+        with default_settings(self.spark, listing if partition_by else {}):
+            return read_csv(self.spark, self.path(name), rows.schema, multiline=has_text).select(rows.columns)
 
-    def report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Export a table meant for people under ``reports/``."""
-        return self.export(f"reports/{name}", rows)
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Write a table meant for people as comma-separated text under ``reports/``."""
+        write_csv(rows, self.path(f"reports/{name}"))
 
-    def reports(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    def reports(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several reports side by side."""
-        return map_concurrently(self.spark, lambda name: self.report(name, tables[name]), tables)
+        map_concurrently(self.spark, lambda name: self.report(name, tables[name]), tables)

@@ -15,7 +15,9 @@ LEDGER_FIELDS = {
     "other_account": "bigint",
 }
 LEDGER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LEDGER_FIELDS.items())
-LOAN_SCHEMA = "loan_id bigint, account_id bigint, loan_date int, amount bigint, duration int, payments bigint, status int"
+LOAN_SCHEMA = (
+    "loan_id bigint, account_id bigint, loan_date int, amount bigint, duration int, payments bigint, status int"
+)
 
 # "dev" tables hold loans with a known outcome, "comp" tables the applications still to be scored.
 SCHEMAS = {

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.operators.accounts import distinct_accounts
 from creditloom.operators.features import account_features
 from creditloom.operators.joins import join_lookup
 from creditloom.runtime import checkpoint, concurrently
@@ -66,7 +67,9 @@ class StoredLedger:
         if done is None:
             self.features.create(account_features(self.read()), newest)
         elif done < newest:
-            moves = self.transactions.changes_since(done).selectExpr("explode(array(account_id, previous_account_id)) AS account_id")
-            touched = checkpoint(moves.dropna().distinct())
-            fresh = account_features(join_lookup(self.read(), touched, "account_id", "left_semi", salt="hash(trans_id)"))
-            self.features.merge(newest, touched.join(fresh, "account_id", "left"), delete_where="num_transactions IS NULL")
+            changes = self.transactions.changes_since(done)
+            accounts = changes.selectExpr("explode(array(account_id, previous_account_id)) AS account_id")
+            touched = checkpoint(distinct_accounts(accounts))
+            histories = join_lookup(self.read(), touched, "account_id", "left_semi", salt="hash(trans_id)")
+            renewed = touched.join(account_features(histories), "account_id", "left")
+            self.features.merge(newest, renewed, delete_where="num_transactions IS NULL")

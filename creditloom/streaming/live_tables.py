@@ -1,8 +1,8 @@
 """Streaming queries that keep a stored table current.
 
-None of them has a watermark: a transaction counts however late it comes. Spark's state holds
-the running aggregates, each batch upserts just the rows that it changed, and a batch that is
-replayed after a stop overwrites its own earlier attempt, so nothing is lost or counted twice.
+None of them has a watermark: a transaction counts however late it comes. Each batch upserts just
+the rows that it changed, and a batch that is replayed after a stop overwrites its own earlier
+attempt, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ from creditloom.operators.accounts import flag_disponent
 from creditloom.operators.cash_flow import monthly_cash_flow
 from creditloom.operators.features import APPLICATION_FEATURES, account_features, loan_features
 from creditloom.operators.offers import QUALIFIES, prospects
-from creditloom.runtime import checkpoint, concurrently
+from creditloom.runtime import checkpoint, concurrently, default_settings
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.ledger_lines import invalid_lines, valid_transactions
 
-# State grows with the accounts or transactions, so it is kept off the heap unless the session says otherwise.
+# State grows with the accounts, so it is kept off the heap unless the session says otherwise.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -43,17 +45,10 @@ class LiveTable:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the query, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.updates.writeStream.outputMode("update").option("checkpointLocation", f"{self.table.path}/progress")
-        writer = writer.foreachBatch(self.store)
-        settings = self.updates.sparkSession.conf
-        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-        try:
-            for name in unset:
-                settings.set(name, STATE_SETTINGS[name])
+        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
+        writer = writer.option("checkpointLocation", f"{self.table.path}/progress")
+        with default_settings(self.updates.sparkSession, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for name in unset:
-                settings.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the table."""
@@ -69,7 +64,9 @@ def live_ledger(lines: DataFrame, folder: str) -> LiveTable:
 
     def store(batch: DataFrame, number: int) -> None:
         concurrently(
-            spark, partial(ledger.merge, number, valid_transactions(batch)), partial(rejected.merge, number, invalid_lines(batch))
+            spark,
+            partial(ledger.merge, number, valid_transactions(batch)),
+            partial(rejected.merge, number, invalid_lines(batch)),
         )
 
     return LiveTable(lines, ledger, store)
@@ -117,7 +114,9 @@ def live_loan_offers(transactions: DataFrame, loans: DataFrame, disp: DataFrame,
     return LiveTable(account_features(transactions), table, store)
 
 
-def live_application_scores(transactions: DataFrame, applications: DataFrame, model: LogisticModel, folder: str) -> LiveTable:
+def live_application_scores(
+    transactions: DataFrame, applications: DataFrame, model: LogisticModel, folder: str
+) -> LiveTable:
     """The features and score of each application, renewed whenever its account has new transactions."""
     table = KeyedTable(transactions.sparkSession, f"{folder}/live_application_scores", ["loan_id"])
 

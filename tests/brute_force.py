@@ -23,7 +23,8 @@ def minmax(rows: pd.DataFrame, train: pd.DataFrame, features: list[str]) -> np.n
 
 
 def standardise(rows: pd.DataFrame, train: pd.DataFrame, features: list[str], ddof: int = 0) -> np.ndarray:
-    return ((rows[features] - train[features].mean()) / train[features].std(ddof=ddof).replace(0, np.inf)).to_numpy(float)
+    mean, deviation = train[features].mean(), train[features].std(ddof=ddof)
+    return ((rows[features] - mean) / deviation.replace(0, np.inf)).to_numpy(float)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -83,15 +84,19 @@ def wcss(points: np.ndarray, labels: np.ndarray) -> float:
     return sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
 
 
+def nearest_centre(points: np.ndarray, centres) -> np.ndarray:
+    return np.argmin([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+
+
 def nearest_mean(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     names = np.unique(labels)
-    return names[np.argmin([((points - points[labels == name].mean(axis=0)) ** 2).sum(axis=1) for name in names], axis=0)]
+    return names[nearest_centre(points, [points[labels == name].mean(axis=0) for name in names])]
 
 
 def best_kmeans_cost(points: np.ndarray, k: int, starts: int) -> float:
     random, costs = np.random.default_rng(1), []
     for _ in range(starts):
-        labels = np.argmin([((points - seed) ** 2).sum(axis=1) for seed in random.choice(points, k, replace=False)], axis=0)
+        labels = nearest_centre(points, random.choice(points, k, replace=False))
         while ((moved := nearest_mean(points, labels)) != labels).any():
             labels = moved
         costs.append(wcss(points, labels))
@@ -135,4 +140,5 @@ def student_p_value(t: float, dof: int) -> float:
 def chi_square_p_value(statistic: float, dof: int) -> float:
     """Integrated over the root of the statistic, where the density is smooth for every dof."""
     front = (1 - dof / 2) * math.log(2) - math.lgamma(dof / 2)
-    return tail_area(lambda x: front + (dof - 1) * np.log(x) - x * x / 2, statistic**0.5, statistic**0.5 + dof**0.5 + 12)
+    root = statistic**0.5
+    return tail_area(lambda x: front + (dof - 1) * np.log(x) - x * x / 2, root, root + dof**0.5 + 12)

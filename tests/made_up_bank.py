@@ -23,12 +23,14 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "decimal(14,2)": pa.decimal128(14, 2),
 }
-ODD_TEXTS = [None, "", " ", " padded ", 'say "hi"', "a;b,c", "back\\slash\\", "žluťoučký 𝔃", "two\nlines", "NaN", "x" * 5000]
+ODD_TEXTS = [None, "", " ", " padded ", 'say "hi"', "a;b,c", "back\\slash\\", "žluťá 𝔃", "a\nb", "NaN", "x" * 5000]
 ODD_DATES = [None, 0, -5, 980230, 999999, 1_000_101, 10229]
 HOT_ACCOUNT = 1
 
 
-def booking(trans_id, account_id, trans_date, trans_type="credit", amount=100, balance=100, operation=None, k_symbol=None):
+def booking(
+    trans_id, account_id, trans_date, trans_type="credit", amount=100, balance=100, operation=None, k_symbol=None
+):
     """One ledger row."""
     money = (None if value is None else Decimal(str(value)).quantize(Decimal("0.01")) for value in (amount, balance))
     return (trans_id, account_id, trans_date, trans_type, operation, *money, k_symbol, None, None)
@@ -62,6 +64,7 @@ def odd_tables(accounts: int = 260) -> dict[str, list]:
     disp = [(n, draw.randrange(200), draw.randrange(accounts + 40), draw.choice(rights)) for n in range(2 * accounts)]
     probabilities = [0.0, -0.0, 0.5, 1.0, -1.0, 99.0, None, float("nan"), *(n / 20 for n in range(20))]
     scores = [(draw.choice(loans)[0], draw.choice(["a", "A", "b "]), draw.choice(probabilities)) for _ in range(900)]
+    paid_only = [(loan[0], "paid only", 0.4) for loan in loans if loan[-1] == 1]
     return {
         "trans_dev": ledger,
         "trans_comp": _ledger(draw, range(accounts, accounts + 40), wealth, first_id=10**15),
@@ -69,11 +72,14 @@ def odd_tables(accounts: int = 260) -> dict[str, list]:
         "loan_dev": loans,
         "loan_comp": [(*loan[:-1], None) for loan in applications],
         "disp": disp,
-        "card_dev": [(n, draw.randrange(3 * accounts), draw.choice(["gold", "Gold", "", None]), None) for n in range(90)],
+        "card_dev": [
+            (n, draw.randrange(3 * accounts), draw.choice(["gold", "Gold", "", None]), None) for n in range(90)
+        ],
         "loan_scenarios": [
-            (n, draw.choice([HOT_ACCOUNT, -2, 7, 200, 9_000]), draw.choice([None, 5_000, 10**9]), 24, None) for n in range(12)
+            (n, draw.choice([HOT_ACCOUNT, -2, 7, 200, 9_000]), draw.choice([None, 5_000, 10**9]), 24, None)
+            for n in range(12)
         ],
-        "outside_scores": [*scores, *[scores[0]] * 450, *[(loan[0], "paid only", 0.4) for loan in loans if loan[-1] == 1]],
+        "outside_scores": [*scores, *[scores[0]] * 450, *paid_only],
         "district": [
             (n, draw.choice(ODD_TEXTS), "west ", *[n] * 6, draw.choice([0.0, 1.5, float("nan"), None]), None)
             + (draw.choice(["?", "1.50", "1.5", "NaN", None]), 2.0, n, draw.choice(["?", "12", "n/a", ""]), n)
@@ -130,8 +136,18 @@ def _loans(draw: random.Random, accounts: list[int], wealth: dict[int, float], f
 
 def _lines(draw: random.Random, ledger: list[tuple]) -> list[tuple]:
     """Ledger files; the broken lines are corrupted on purpose."""
-    broken = ["", "\r", "1;2;3", ";4;10101;credit;;1;1;;;", "9;4;2001-01-01;credit;;1;1;;;", "9;4;10101;credit;;1,5;1;;;"]
-    broken += ["9;4;10101;credit;;1;1;;;;", "9;٤;10101;credit;;1;1;;;", "9;4;10101;credit;;1;1;;;5\n", "9;4;1;;;1.;1;;;\r\r"]
+    broken = [
+        "",
+        "\r",
+        "1;2;3",
+        ";4;10101;credit;;1;1;;;",
+        "9;4;2001-01-01;credit;;1;1;;;",
+        "9;4;10101;credit;;1,5;1;;;",
+        "9;4;10101;credit;;1;1;;;;",
+        "9;٤;10101;credit;;1;1;;;",
+        "9;4;10101;credit;;1;1;;;5\n",
+        "9;4;1;;;1.;1;;;\r\r",
+    ]
     texts = ["trans_id;account_id;date\r", *broken, '999999999999999999;;0;"; ;-999999999999.99;0.5;a\nb;\\;007']
     for _ in range(400):
         trans_id = abs(draw.choice(ledger)[0]) if draw.random() < 0.3 else 50_000 + draw.randrange(200)

@@ -30,7 +30,8 @@ def test_chi_square_tests(spark, bank_dir):
         observed = rows[["unpaid", "paid"]].to_numpy(float)
         expected, dof = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum(), len(rows) - 1
         statistic = (np.maximum(np.abs(observed - expected) - 0.5 * (dof == 1), 0) ** 2 / expected).sum()
-        assert_allclose(result.loc[feature], [observed.sum(), dof, statistic, brute_force.chi_square_p_value(statistic, dof)], rtol=1e-6, atol=1e-25)
+        p_value = brute_force.chi_square_p_value(statistic, dof)
+        assert_allclose(result.loc[feature], [observed.sum(), dof, statistic, p_value], rtol=1e-6, atol=1e-25)
 
 
 def test_status_correlation_tests(spark, bank_dir):
@@ -45,7 +46,8 @@ def test_status_correlation_tests(spark, bank_dir):
 
 
 def test_ols_significance(spark, bank_dir, loans):
-    result = screening.ols_significance(spark, bank_dir).toPandas().set_index("term").loc[["intercept", *MODEL_FEATURES]]
+    result = frame(screening.ols_significance(spark, bank_dir), "term").set_index("term")
+    result = result.loc[["intercept", *MODEL_FEATURES]]
     x = np.column_stack([np.ones(len(loans)), loans[MODEL_FEATURES]])
     inverse = np.linalg.pinv(x)
     coefficients, dof = inverse @ loans.status, len(loans) - 8
@@ -68,7 +70,8 @@ def test_density_curve_is_close_to_the_exact_kernel_sum(spark, bank_dir):
     balances = run_sql("SELECT balance::DOUBLE FROM trans_dev WHERE balance IS NOT NULL", bank_dir)[0].to_numpy()
     bandwidth = balances.std(ddof=1) * len(balances) ** -0.2
     grid = np.linspace(balances.min() - 3 * bandwidth, balances.max() + 3 * bandwidth, 200)
-    exact = np.array([np.exp(-(((x - balances) / bandwidth) ** 2) / 2).mean() for x in grid]) / bandwidth / np.sqrt(2 * np.pi)
+    kernels = np.array([np.exp(-(((x - balances) / bandwidth) ** 2) / 2).mean() for x in grid])
+    exact = kernels / bandwidth / np.sqrt(2 * np.pi)
     assert_allclose(result.x, grid)
     assert_allclose(result.bandwidth, bandwidth)
     assert_allclose(result.density, exact, atol=2e-4 * exact.max())
@@ -76,7 +79,8 @@ def test_density_curve_is_close_to_the_exact_kernel_sum(spark, bank_dir):
 
 def test_approximate_percentiles_are_within_their_rank_error(spark, bank_dir):
     result = frame(exploration.approx_percentiles(spark, bank_dir), "pct")
-    sql = f"{WITH_BANK} SELECT year(trans_day) AS trans_year, amount::DOUBLE AS amount, balance::DOUBLE AS balance FROM bookings"
+    sql = f"""{WITH_BANK}
+        SELECT year(trans_day) AS trans_year, amount::DOUBLE AS amount, balance::DOUBLE AS balance FROM bookings"""
     groups = run_sql(sql, bank_dir).to_pandas().melt("trans_year").dropna().groupby(["trans_year", "variable"]).value
     assert len(result) == 7 * len(groups)
     for year, column, pct, n, estimate in result.to_numpy():
@@ -89,9 +93,10 @@ def test_approximate_percentiles_are_within_their_rank_error(spark, bank_dir):
 def test_approximate_distinct_counts_are_within_five_percent(spark, bank_dir):
     sql = f"""{WITH_BANK}
         SELECT period, count(*), count(DISTINCT account_id), count(DISTINCT other_account), count(DISTINCT amount)
-        FROM (SELECT *, unnest([strftime(trans_day, '%Y-%m'), strftime(trans_day, '%Y'), 'all']) AS period FROM bookings)
+        FROM (SELECT *, unnest([(trans_day::TEXT)[:7], (trans_day::TEXT)[:4], 'all']) AS period FROM bookings)
         WHERE trans_day IS NOT NULL GROUP BY period"""
-    result, exact = frame(exploration.approx_distinct_counts(spark, bank_dir), "period"), frame(run_sql(sql, bank_dir), "period")
+    result = frame(exploration.approx_distinct_counts(spark, bank_dir), "period")
+    exact = frame(run_sql(sql, bank_dir), "period")
     assert_array_equal(result.iloc[:, :2], exact.iloc[:, :2])
     assert_allclose(result.iloc[:, 2:], exact.iloc[:, 2:], rtol=0.05)
 
@@ -111,9 +116,11 @@ def test_folds_keep_the_class_shares(spark, bank_dir, loans):
 
 
 def test_principal_components_of_the_model_features(spark, bank_dir, loans):
-    assert_allclose(frame(preparation.pca_scores(spark, bank_dir), "loan_id"), loans[["loan_id", "pc1", "pc2"]], atol=1e-9)
+    scores = frame(preparation.pca_scores(spark, bank_dir), "loan_id")
+    assert_allclose(scores, loans[["loan_id", "pc1", "pc2"]], atol=1e-9)
     reported = frame(preparation.pca_loadings(spark, bank_dir), "component").pivot(index="component", columns="feature")
-    assert_allclose(reported.loading[MODEL_FEATURES], brute_force.principal_components(loans, MODEL_FEATURES)[1], atol=1e-9)
+    _, loadings = brute_force.principal_components(loans, MODEL_FEATURES)
+    assert_allclose(reported.loading[MODEL_FEATURES], loadings, atol=1e-9)
     assert_allclose(reported.correlation.loc[1, MODEL_FEATURES], loans[MODEL_FEATURES].corrwith(loans.pc1), atol=1e-9)
 
 
@@ -122,7 +129,8 @@ def test_components_are_kept_up_to_eighty_percent_of_the_variance(spark, bank_di
     scores, _ = brute_force.principal_components(loans, COMPARISON_FEATURES)
     shares = scores.var(axis=0) / scores.var(axis=0).sum()
     report = frame(preparation.pca_variance(spark, bank_dir), "component")
-    assert_allclose(report[["deviation", "share", "running_share"]].T, [scores.std(axis=0, ddof=1), shares, shares.cumsum()])
+    assert_allclose(report.deviation, scores.std(axis=0, ddof=1))
+    assert_allclose(report[["share", "running_share"]].T, [shares, shares.cumsum()])
     assert_array_equal(report.kept, shares.cumsum() - shares < 0.8)
 
     kept = report.kept.sum()
@@ -138,19 +146,22 @@ def assert_four_clusters_in_order(points, labels):
 
 
 def test_kmeans_segments_are_settled_and_as_tight_as_many_random_starts(spark, bank_dir, loans):
-    points, labels = coordinates(loans), frame(segmentation.kmeans_segments(spark, bank_dir), "loan_id").cluster.to_numpy()
+    points = coordinates(loans)
+    labels = frame(segmentation.kmeans_segments(spark, bank_dir), "loan_id").cluster.to_numpy()
     assert_four_clusters_in_order(points, labels)
     assert (brute_force.nearest_mean(points, labels) == labels).mean() >= 0.99
     assert brute_force.wcss(points, labels) <= 1.03 * brute_force.best_kmeans_cost(points, 4, 25)
 
     profile, members = frame(segmentation.cluster_profile(spark, bank_dir), "cluster"), loans.groupby(labels)
     assert_array_equal(profile.loans, members.size())
-    assert_allclose(profile[["pc1_mean", "paid_share", "amount_loan"]], members[["pc1", "status", "amount_loan"]].mean())
+    means = members[["pc1", "status", "amount_loan"]].mean()
+    assert_allclose(profile[["pc1_mean", "paid_share", "amount_loan"]], means)
     assert_allclose(profile[["pc1_variance", "pc2_variance"]], members[["pc1", "pc2"]].var())
 
 
 def test_ward_segments_are_nearly_as_tight_as_kmeans(spark, bank_dir, loans):
-    points, labels = coordinates(loans), frame(segmentation.ward_segments(spark, bank_dir), "loan_id").cluster.to_numpy()
+    points = coordinates(loans)
+    labels = frame(segmentation.ward_segments(spark, bank_dir), "loan_id").cluster.to_numpy()
     assert_four_clusters_in_order(points, labels)
     assert brute_force.wcss(points, labels) <= 1.5 * brute_force.best_kmeans_cost(points, 4, 25)
 
@@ -158,6 +169,13 @@ def test_ward_segments_are_nearly_as_tight_as_kmeans(spark, bank_dir, loans):
     assert merges.height.is_monotonic_decreasing and merges.smaller_size[1] + merges.larger_size[1] == len(loans)
     assert_allclose(merges.wcss[[1, 4]], [brute_force.wcss(points, 0 * labels), brute_force.wcss(points, labels)])
 
+    grid = frame(segmentation.segment_scatter_grid(spark, bank_dir), "cluster")
+    edges = [np.linspace(axis.min(), axis.max(), 26) for axis in points.T]
+    for cluster, cells in grid.groupby("cluster"):
+        counts = np.histogram2d(*points[labels == cluster].T, edges)[0]
+        assert_array_equal(cells.n, counts[cells.x_bin, cells.y_bin])
+    assert grid.n.sum() == len(loans)
+
 
 def test_elbow_curve_is_as_low_as_ten_random_starts(spark, bank_dir, loans):
     for feature_set, curve in frame(segmentation.elbow_curve(spark, bank_dir), "k").groupby("feature_set"):

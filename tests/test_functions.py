@@ -15,7 +15,8 @@ def evaluate(spark):
     """The values of an expression of the column ``x``."""
 
     def run(expression, values, kind):
-        return [row[0] for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(expression).collect()]
+        rows = spark.createDataFrame([(value,) for value in values], f"x {kind}")
+        return [result for (result,) in rows.select(expression).collect()]
 
     return run
 
@@ -32,7 +33,8 @@ def test_extreme_and_missing_numbers_are_no_dates(evaluate):
 
 def test_epoch_seconds_ignore_the_session_time_zone(evaluate, settings):
     settings({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    assert evaluate(dates.epoch_seconds("x"), [date(1969, 12, 31), date(2068, 12, 31), None], "date") == [-86_400, 3_124_137_600, None]
+    days = [date(1969, 12, 31), date(2068, 12, 31), None]
+    assert evaluate(dates.epoch_seconds("x"), days, "date") == [-86_400, 3_124_137_600, None]
 
 
 def test_only_exact_withdrawals_are_negative(evaluate):
@@ -55,7 +57,8 @@ def test_labels(evaluate):
 
 def test_nearest_value_goes_down_on_ties(evaluate):
     spans = [0, 18, 19, 36, 37, 54, 55, 900, None]
-    assert evaluate(numbers.nearest_value("x", [12, 24, 48, 60]), spans, "int") == [12, 12, 24, 24, 48, 48, 60, 60, None]
+    nearest = numbers.nearest_value("x", [12, 24, 48, 60])
+    assert evaluate(nearest, spans, "int") == [12, 12, 24, 24, 48, 48, 60, 60, None]
 
 
 def test_edges_belong_to_the_upper_bin_and_the_maximum_to_the_last(evaluate):
@@ -75,4 +78,5 @@ def test_student_tails_match_the_integral_of_the_density(t, dof):
 @examples(deadline=None, database=None, derandomize=True)
 @given(st.floats(1e-6, 400), st.sampled_from([1, 2, 3, 4, 9, 250]))
 def test_chi_square_tail_matches_the_integral_of_the_density(statistic, dof):
-    assert tails.chi_square_tail(statistic, dof) == pytest.approx(brute_force.chi_square_p_value(statistic, dof), rel=1e-8, abs=1e-25)
+    expected = brute_force.chi_square_p_value(statistic, dof)
+    assert tails.chi_square_tail(statistic, dof) == pytest.approx(expected, rel=1e-8, abs=1e-25)

@@ -5,8 +5,8 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from creditloom.models.knn import K_GRID
 from creditloom.models.logistic import C_GRID, LogisticModel
-from creditloom.models.neighbours import K_GRID
 from creditloom.models.network import WIDTHS
 from creditloom.operators.features import APPLICATION_FEATURES, BASELINE_FEATURES, COMPARISON_FEATURES, MODEL_FEATURES
 from creditloom.plans import comparison, features_sql, scoring, self_training, streams, training
@@ -18,6 +18,10 @@ def split(rows):
     return rows[rows.split == "train"], rows[rows.split == "test"]
 
 
+def assert_optimal(p_paid, rows, c, fitted_on):
+    assert_allclose(p_paid, brute_force.tuned_logistic(split(fitted_on)[0], rows, MODEL_FEATURES, c), atol=1e-8)
+
+
 @pytest.fixture(scope="session")
 def loans(bank_dir):
     return brute_force.labelled_loans(bank_dir, MODEL_FEATURES)
@@ -44,13 +48,14 @@ def test_default_model_is_the_optimum_for_its_best_c(spark, bank_dir, loans, tmp
     result = frame(training.train_default_model(spark, bank_dir, str(tmp_path)), "loan_id")
     (c,) = result.c.unique()
     assert_array_equal(result[["loan_id", "split", "status"]], loans[["loan_id", "split", "status"]])
-    assert_allclose(result.p_paid, brute_force.tuned_logistic(split(loans)[0], loans, MODEL_FEATURES, c), atol=1e-8)
+    assert_optimal(result.p_paid, loans, c, fitted_on=loans)
 
     tuning = read_export(tmp_path / "reports/default_model_tuning").sort_values("c", ignore_index=True)
     assert tuple(tuning.c) == C_GRID
     assert c == tuning.c[tuning.accuracy.idxmax()] == LogisticModel.load(spark, f"{tmp_path}/models/default_model").c
     held_out = split(result)[1]
-    assert_allclose(read_export(tmp_path / "reports/default_model_metrics").auc, brute_force.auc(held_out.status, held_out.p_paid))
+    reported = read_export(tmp_path / "reports/default_model_metrics")
+    assert_allclose(reported.auc, brute_force.auc(held_out.status, held_out.p_paid))
     assert len(read_export(tmp_path / "reports/default_model_roc_curve")) == held_out.p_paid.nunique()
 
 
@@ -58,7 +63,7 @@ def test_offers_are_labelled_by_the_default_model(spark, bank_dir, loans, tmp_pa
     result = frame(self_training.label_offers(spark, bank_dir, str(tmp_path)), "account_id")
     offers = frame(run_sql(features_sql.LOAN_OFFERS, bank_dir), "account_id")
     assert_array_equal(result.account_id, offers.account_id)
-    assert_allclose(result.p_paid, brute_force.tuned_logistic(split(loans)[0], offers, MODEL_FEATURES, result.c[0]), atol=1e-8)
+    assert_optimal(result.p_paid, offers, result.c[0], fitted_on=loans)
     assert_array_equal(result.status, result.p_paid > 0.5)
     assert {*MODEL_FEATURES, "status"} <= set(read_export(tmp_path / "labelled_offers").columns)
 
@@ -71,14 +76,16 @@ def test_second_model_learns_from_loans_and_labelled_offers(bank_dir, loans, sel
     labels = ["source", "loan_id", "split", "status"]
     assert_array_equal(result[labels], rows[labels])
     assert_allclose(enlarged[MODEL_FEATURES], rows[MODEL_FEATURES].astype(float), atol=1e-6)
-    assert_allclose(result.p_second, brute_force.tuned_logistic(split(rows)[0], rows, MODEL_FEATURES, result.c[0]), atol=1e-8)
+    assert_optimal(result.p_second, rows, result.c[0], fitted_on=rows)
 
     held_out, reported = split(result)[1], read_export(folder / "reports/self_training_metrics").set_index("model")
     for model in ("first", "second"):
         assert reported.auc[model] == pytest.approx(brute_force.auc(held_out.status, held_out[f"p_{model}"]))
     assert read_export(folder / "reports/enlarged_class_balance").loans.sum() == len(rows)
-    for name in ("loan_features", "model_table", "labelled_offers", "reports/pearson_matrix", "reports/chi_square_tests"):
+    for name in ("loan_features", "model_table", "labelled_offers"):
         assert len(read_export(folder / name))
+    for name in ("pearson_matrix", "spearman_matrix", "status_correlations", "chi_square_tests"):
+        assert len(read_export(folder / "reports" / name))
 
 
 @pytest.mark.parametrize("job", [scoring.score_applications, streams.stream_application_scores])
@@ -92,7 +99,8 @@ def test_applications_get_their_chance_of_default(spark, bank_dir, loans, applic
 def test_applications_can_be_scored_from_an_earlier_export(spark, bank_dir, self_trained, tmp_path):
     result = frame(scoring.score_applications(spark, bank_dir, str(tmp_path), str(self_trained[1])), "loan_id")
     assert not (tmp_path / "model_table").exists()
-    assert_array_equal(read_export(tmp_path / "application_scores").sort_values("Id")[["Id", "Predicted"]], result[["loan_id", "p_default"]])
+    written = read_export(tmp_path / "application_scores").sort_values("Id")
+    assert_array_equal(written[["Id", "Predicted"]], result[["loan_id", "p_default"]])
 
 
 def test_scenarios_are_scored_with_their_accounts_behaviour(spark, bank_dir, loans):
@@ -101,7 +109,7 @@ def test_scenarios_are_scored_with_their_accounts_behaviour(spark, bank_dir, loa
         FROM loan_scenarios JOIN ({features_sql.ACCOUNT_FEATURES}) USING (account_id)"""
     scenarios = frame(run_sql(sql, bank_dir), "scenario_id")
     assert_allclose(result[["scenario_id", *MODEL_FEATURES]], scenarios[["scenario_id", *MODEL_FEATURES]])
-    assert_allclose(result.p_paid, brute_force.tuned_logistic(split(loans)[0], scenarios, MODEL_FEATURES, result.c[0]), atol=1e-8)
+    assert_optimal(result.p_paid, scenarios, result.c[0], fitted_on=loans)
 
 
 def test_baseline_models_score_loans_and_applications(spark, bank_dir, applications, tmp_path):
@@ -126,11 +134,13 @@ def test_unscaled_naive_bayes_uses_sample_variances(spark, bank_dir):
     loans = brute_force.labelled_loans(bank_dir, COMPARISON_FEATURES)
     x, is_train = loans[COMPARISON_FEATURES].to_numpy(float), loans.split == "train"
     expected = brute_force.naive_bayes(x[is_train], loans.status[is_train], x, sample=True)
-    assert_allclose(frame(training.naive_bayes_unscaled(spark, bank_dir), "loan_id").p_paid, expected, rtol=1e-8, atol=1e-12)
+    result = frame(training.naive_bayes_unscaled(spark, bank_dir), "loan_id")
+    assert_allclose(result.p_paid, expected, rtol=1e-8, atol=1e-12)
 
 
 def neighbour_votes(queries, candidates, train, k, features=MODEL_FEATURES):
-    places, distances = brute_force.nearest(*(brute_force.minmax(rows, train, features) for rows in (queries, candidates)), k)
+    scaled = (brute_force.minmax(rows, train, features) for rows in (queries, candidates))
+    places, distances = brute_force.nearest(*scaled, k)
     return candidates.status.to_numpy()[places], distances
 
 
@@ -197,7 +207,7 @@ def test_pruned_tree_keeps_only_subtrees_that_pay(spark, bank_dir, loans):
 
     for leaf, rule in frame(training.pruned_tree_rules(spark, bank_dir), "leaf")[["leaf", "rule"]].to_numpy():
         matching = spark.createDataFrame(loans[["loan_id", *MODEL_FEATURES]]).where(rule).count()
-        # A threshold is one loan's own value, which DuckDB may compute a last digit higher.
+        # A threshold can be one loan's own deviation, which DuckDB may compute a last digit higher.
         assert abs(matching - (result.leaf == leaf).sum()) <= 2 * rule.count("balance_std")
 
 
@@ -236,7 +246,8 @@ def variants(bank_dir):
     scores, _ = brute_force.principal_components(loans, COMPARISON_FEATURES)
     count = np.argmax(scores.var(axis=0).cumsum() >= 0.8 * scores.var(axis=0).sum()) + 1
     kept = {f"pc{place + 1}": scores[:, place] for place in range(count)}
-    return loans.assign(**kept), {"original": COMPARISON_FEATURES, "components": [*kept], "both": [*COMPARISON_FEATURES, *kept]}
+    sets = {"original": COMPARISON_FEATURES, "components": [*kept], "both": [*COMPARISON_FEATURES, *kept]}
+    return loans.assign(**kept), sets
 
 
 def test_models_are_compared_on_three_feature_sets(spark, bank_dir, variants):
@@ -255,10 +266,24 @@ def test_models_are_compared_on_three_feature_sets(spark, bank_dir, variants):
             assert result.auc[model, name] == pytest.approx(brute_force.auc(held_out.status, p_paid), abs=0.005)
 
 
+def assert_measured(line, status, p_paid):
+    assert_array_equal(line[["tn", "fp", "fn", "tp"]], np.bincount(2 * status + (p_paid > 0.5)))
+    assert line.auc == pytest.approx(brute_force.auc(status, p_paid))
+
+
 def test_logistic_regression_is_compared_on_three_feature_sets(spark, bank_dir, variants):
     result = frame(comparison.compare_logistic_feature_sets(spark, bank_dir), "feature_set").set_index("feature_set")
     train, held_out = split(variants[0])
     for name, features in variants[1].items():
         p_paid = brute_force.tuned_logistic(train, held_out, features, result.c[name])
-        assert_array_equal(result.loc[name, ["tn", "fp", "fn", "tp"]], np.bincount(2 * held_out.status + (p_paid > 0.5)))
-        assert result.auc[name] == pytest.approx(brute_force.auc(held_out.status, p_paid))
+        assert_measured(result.loc[name], held_out.status, p_paid)
+
+
+def test_balancing_the_classes_catches_more_unpaid_loans(spark, bank_dir):
+    result = frame(comparison.compare_class_balancing(spark, bank_dir), "balancing").set_index("balancing")
+    train, held_out = split(brute_force.labelled_loans(bank_dir, BASELINE_FEATURES))
+    x, at = (brute_force.standardise(rows, train, BASELINE_FEATURES) for rows in (train, held_out))
+    for name, balanced in [("none", False), ("weights", True)]:
+        assert_measured(result.loc[name], held_out.status, brute_force.logistic(x, train.status, at, 1, balanced))
+    assert result.recall_unpaid["undersample"] >= result.recall_unpaid["none"]
+    assert result.fn["undersample"] > result.fn["none"]

@@ -7,7 +7,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from creditloom.models import blocks, kmeans, logistic, neighbours, network, silhouette, trees
+from creditloom.models import blocks, kmeans, knn, logistic, neighbours, network, silhouette, trees
 from creditloom.models.cells import summarise
 from creditloom.models.importance import feature_importance
 from creditloom.models.scaling import Scaler
@@ -67,9 +67,11 @@ def test_every_fold_and_c_is_fitted_right_on_separable_rows_with_an_outlier(loan
     x, y = brute_force.minmax(table, table, AXES), table.status
     for c, accuracy in model.accuracy_by_c:
         folds = [table.fold == fold for fold in table.fold.unique()]
-        hits = [((brute_force.logistic(x[~own], y[~own], x[own], c, balanced=True) > 0.5) == y[own]).mean() for own in folds]
+        p_paid = [brute_force.logistic(x[~own], y[~own], x[own], c, balanced=True) for own in folds]
+        hits = [((p > 0.5) == y[own]).mean() for p, own in zip(p_paid, folds)]
         assert accuracy == pytest.approx(np.mean(hits))
-    assert_allclose(frame(model.score(loans), "loan_id").p_paid, brute_force.tuned_logistic(table, table, AXES, model.c), atol=1e-9)
+    refitted = brute_force.tuned_logistic(table, table, AXES, model.c)
+    assert_allclose(frame(model.score(loans), "loan_id").p_paid, refitted, atol=1e-9)
 
 
 def test_a_class_with_one_row_gives_no_tuned_model_and_that_too_can_be_saved(spark, loans_at, draw, tmp_path):
@@ -82,13 +84,14 @@ def test_a_class_with_one_row_gives_no_tuned_model_and_that_too_can_be_saved(spa
 @pytest.mark.parametrize("layout", ["lattice", "heavy_tails"])
 def test_neighbours_are_exact_with_ties_copies_and_crowded_regions(loans_at, draw, monkeypatch, layout, k):
     monkeypatch.setattr(neighbours, "CANDIDATES_PER_PATCH", 8)
-    monkeypatch.setattr(neighbours, "NEIGHBOURS_PER_TASK", 60)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_GROUP", 25)
     points = draw.integers(0, 9, (3_000, 3)) / 7 if layout == "lattice" else 1e6 + draw.standard_cauchy((3_000, 3))
     points[::3] = points[0]
     loans = loans_at(points)
     queries, candidates = (frame(rows, "loan_id") for rows in (held_out_rows(loans), train_rows(loans)))
     places, distances = brute_force.nearest(queries[AXES].to_numpy(), candidates[AXES].to_numpy(), k)
-    found = frame(neighbours.nearest_neighbours(held_out_rows(loans), train_rows(loans), AXES, k), "loan_id", "neighbour_no")
+    pairs = neighbours.nearest_neighbours(held_out_rows(loans), train_rows(loans), AXES, k)
+    found = frame(pairs, "loan_id", "neighbour_no")
     assert_array_equal(found.neighbour_loan_id, candidates.loan_id[places.ravel()])
     assert_array_equal(found.distance, distances.ravel())
 
@@ -96,8 +99,9 @@ def test_neighbours_are_exact_with_ties_copies_and_crowded_regions(loans_at, dra
 def test_all_candidates_vote_when_there_are_fewer_than_k_and_a_tie_means_unpaid(loans_at):
     loans = loans_at(np.arange(5.0)[:, None], np.array([1, 0, 1, 0, 1]))
     queries, candidates = loans.where("loan_id = 4"), loans.where("loan_id < 4")
-    assert neighbours.classify(queries, candidates, ["x"]).collect() == [(4, 1, 0.5, 0, 4.0)]
-    trials = neighbours.accuracy_by_k(queries, loans.where("loan_id < 3"), ["x"], ks=[2, 7, 12]).select("correct", "best")
+    assert knn.classify(queries, candidates, ["x"]).collect() == [(4, 1, 0.5, 0, 4.0)]
+    train = loans.where("loan_id != 3").withColumn("validation", loans.loan_id == 4)
+    trials = knn.accuracy_by_k(train, ["x"], ks=[2, 7, 12]).select("correct", "best")
     assert trials.collect() == [(0, False), (1, True), (1, False)]
 
 
@@ -111,7 +115,8 @@ def test_unpruned_tree_learns_a_ring_whether_crown_or_tasks_do_the_work(ring, ro
 def test_a_mass_of_equal_rows_is_one_leaf(loans_at, draw):
     points = draw.normal(size=(3_000, 3))
     points[:1_500] = 0
-    scored = frame(trees.decision_tree(loans_at(points, draw.integers(0, 2, 3_000)), AXES, rows_per_subtree=200), "loan_id")[:1_500]
+    loans = loans_at(points, draw.integers(0, 2, 3_000))
+    scored = frame(trees.decision_tree(loans, AXES, rows_per_subtree=200), "loan_id")[:1_500]
     assert scored.leaf.nunique() == 1
     assert_allclose(scored.p_paid, scored.status[scored.split == "train"].mean(), atol=0.002)
 
@@ -198,7 +203,8 @@ def test_silhouette_refines_its_grid_until_it_is_within_tolerance(loans_at, draw
     monkeypatch.setattr(silhouette, "CELL_BUDGETS", (16, 128, 1_024, 8_192))
     points = draw.normal(size=(3_000, 3))
     labels = np.where(np.arange(3_000) == 0, 9, points[:, 0] > 0.5)
-    found, widths = frame(silhouette.silhouette(loans_at(points, labels), AXES, "status"), "status"), brute_force.silhouette_widths(points, labels)
+    found = frame(silhouette.silhouette(loans_at(points, labels), AXES, "status"), "status")
+    widths = brute_force.silhouette_widths(points, labels)
     assert_allclose(found.silhouette, pd.Series(widths).groupby(labels).mean(), atol=silhouette.TOLERANCE)
     assert tuple(found.iloc[2]) == (9, 1, 0)
 

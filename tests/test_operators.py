@@ -39,18 +39,22 @@ def test_account_features_by_hand(spark):
 def test_each_loan_sees_only_what_came_before_it_even_on_huge_balances(spark):
     ledger = [booking(n, 1, day, balance=900_000_000_000 + n) for n, day in enumerate([991230, 991231, 101, 102, 301])]
     loans = [(n, 1, day, 1, 1, 1, 1) for n, day in enumerate([991230, 101, 201, 202, 202, 999999])]
-    found = features.point_in_time_features(spark.createDataFrame(ledger, LEDGER_SCHEMA), spark.createDataFrame(loans, LOAN_SCHEMA))
+    found = features.point_in_time_features(
+        spark.createDataFrame(ledger, LEDGER_SCHEMA), spark.createDataFrame(loans, LOAN_SCHEMA)
+    )
     expected = [(loan_id, n, np.arange(n).std(ddof=1)) for loan_id, n in [(1, 2), (2, 4), (3, 4), (4, 4)]]
     assert_allclose(frame(found, "loan_id")[["loan_id", "num_transactions", "balance_std"]], expected)
 
 
 def test_offers_go_to_active_accounts_without_a_loan(spark):
-    histories = {1: [990101] * 10, 2: [990101] * 9, 3: [990101] * 9 + [990501], 4: [990101] * 9 + [990401], 5: [990101] * 10}
-    ledger = [booking(20 * account + n, account, day) for account, days in histories.items() for n, day in enumerate(days)]
+    tenth_booking = {1: 990101, 3: 990501, 4: 990401, 5: 990101}
+    ledger = [booking(10 * account + n, account, 990101) for account in range(1, 6) for n in range(9)]
+    ledger += [booking(10 * account + 9, account, day) for account, day in tenth_booking.items()]
     disp = spark.createDataFrame([(1, 1, 4, "DISPONENT"), (2, 2, 4, "DISPONENT")], SCHEMAS["disp"])
     accounts = flag_disponent(features.account_features(spark.createDataFrame(ledger, LEDGER_SCHEMA)), disp)
     found = offers.loan_offers(accounts, spark.createDataFrame([(1, 5, None, None, None, None, None)], LOAN_SCHEMA))
-    assert sorted(found.select("account_id", "amount_loan", "duration", "disp").collect()) == [(1, 0, 12, 0), (4, 300, 12, 1)]
+    terms = found.select("account_id", "amount_loan", "duration", "disp")
+    assert sorted(terms.collect()) == [(1, 0, 12, 0), (4, 300, 12, 1)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -84,24 +88,28 @@ def test_running_aggregates_match_whole_group_windows(spark, monkeypatch, distin
     monkeypatch.setattr(ordering, "FEWEST_ROWS_PER_SLICE", 100)
     draw = random.Random(1)
     groups = ["hot", "hot", None, '"𝔃\\', *map(str, range(4))]
-    rows = [(draw.choice([draw.choice(groups), str(draw.randrange(300))]), draw.randrange(distinct_times) / 7) for _ in range(6_000)]
+    names = [draw.choice(groups) if n % 2 else str(draw.randrange(300)) for n in range(6_000)]
+    rows = [(name, draw.randrange(distinct_times) / 7) for name in names]
     table = spark.createDataFrame(rows, "name string, time double").selectExpr("*", "int(time * 7 % 5) AS value")
     window = "PARTITION BY name ORDER BY time"
-    assert_same_rows(
-        ordering.running_sums(table, ["name"], ["time"], ["value"]),
-        table.selectExpr(
-            "*", f"sum(value) OVER ({window} ROWS UNBOUNDED PRECEDING) AS running_value", "sum(value) OVER (PARTITION BY name) AS total_value"
-        ),
-    )
-    assert_same_rows(ordering.row_numbers(table, ["name"], ["time"], "n"), table.selectExpr("*", f"bigint(row_number() OVER ({window})) AS n"))
-    assert_same_rows(ordering.previous_value(table, ["name"], ["time"], "before"), table.selectExpr("*", f"lag(time) OVER ({window}) AS before"))
+    sums = [
+        f"sum(value) OVER ({window} ROWS UNBOUNDED PRECEDING) AS running_value",
+        "sum(value) OVER (PARTITION BY name) AS total_value",
+    ]
+    for operator, argument, plain in [
+        (ordering.running_sums, ["value"], sums),
+        (ordering.row_numbers, "n", [f"bigint(row_number() OVER ({window})) AS n"]),
+        (ordering.previous_value, "before", [f"lag(time) OVER ({window}) AS before"]),
+    ]:
+        assert_same_rows(operator(table, ["name"], ["time"], argument), table.selectExpr("*", *plain))
 
 
 @pytest.mark.parametrize("time", ["id", "0"], ids=["one_group", "one_row_repeated"])
 def test_no_task_numbers_a_whole_group(spark, settings, monkeypatch, time):
     monkeypatch.setattr(ordering, "FEWEST_ROWS_PER_SLICE", 100)
     settings({"spark.sql.adaptive.enabled": "false"})
-    numbered = ordering.row_numbers(spark.range(50_000).selectExpr("7 AS key", f"{time} AS time"), ["key"], ["time"], "n")
+    rows = spark.range(50_000).selectExpr("7 AS key", f"{time} AS time")
+    numbered = ordering.row_numbers(rows, ["key"], ["time"], "n")
     assert numbered.selectExpr("count(DISTINCT n)", "min(n)", "max(n)").first() == (50_000, 1, 50_000)
     assert largest_task_share(numbered.where("n > 0")) < 0.3
 
@@ -113,7 +121,8 @@ def test_exact_percentiles_with_weights_ties_and_outliers(spark, bins):
     weights = draw.integers(1, 4, len(values))
     table = spark.createDataFrame(pd.DataFrame({"column_name": "x", "value": values, "weight": weights}))
     shares = [0, 0.01, 0.25, 0.5, 0.99, 1]
-    found = exact_percentiles(table, [Extent("x", int(weights.sum()), -1e12, 1e12), Extent("empty", 0, None, None)], shares, bins)
+    extents = [Extent("x", int(weights.sum()), -1e12, 1e12), Extent("empty", 0, None, None)]
+    found = exact_percentiles(table, extents, shares, bins)
     assert found == {"x": pytest.approx(np.quantile(np.repeat(values, weights), shares), rel=1e-12)}
 
 
@@ -133,7 +142,9 @@ def test_auc_counts_ties_half_and_keeps_its_direction(spark):
 
 
 def test_perfect_and_degenerate_relations(spark):
-    rows = spark.range(30).selectExpr("int(id % 2) AS status", "0.1D - id % 2 / 3 AS mirror", "0.1D AS constant", "id", "3 * id + 1 AS thrice")
+    rows = spark.range(30).selectExpr(
+        "int(id % 2) AS status", "0.1D - id % 2 / 3 AS mirror", "0.1D AS constant", "id", "3 * id + 1 AS thrice"
+    )
     tests = statistics.correlation_tests(rows, ["mirror", "constant"]).collect()
     assert tests == [("mirror", 30, -1, None, 0), ("constant", 30, None, None, None)]
     for terms in (["id", "mirror"], ["id", "constant"], ["id", "thrice"]):
@@ -157,6 +168,8 @@ def test_encoder_applies_its_levels_to_other_rows_and_refuses_free_text(spark):
         "new": ([0, 0, 0], [0, 0]),
         None: ([0, 0, 0], [0, 0]),
     }
+    flags = CategoryEncoder("kind", ("a", "b c")).indicator_columns(table("b c"))
+    assert flags.first().asDict() == {"kind_a": 0, "kind_b c": 1}
     with pytest.raises(ValueError, match="more than 2 levels"):
         CategoryEncoder.fit(table("a", "b", "c"), "kind", max_levels=2)
 
@@ -164,4 +177,5 @@ def test_encoder_applies_its_levels_to_other_rows_and_refuses_free_text(spark):
 def test_columns_are_chosen_by_type_matched_by_name_and_rounded_to_even(spark):
     rows = spark.createDataFrame([("a", 1, 0.125)], "text string, whole int, part double")
     assert (columns.text_columns(rows), columns.numeric_columns(rows)) == (["text"], ["whole", "part"])
-    assert columns.round_report(columns.union_all([rows, rows.select("part", "whole", "text")]), 2).collect() == [("a", 1, 0.12)] * 2
+    twice = columns.union_all([rows, rows.select("part", "whole", "text")])
+    assert columns.round_report(twice, 2).collect() == [("a", 1, 0.12)] * 2

@@ -55,9 +55,10 @@ def test_bank_files_load_as_typed_tables(spark, tmp_path):
 
     written = write_bank(tmp_path / "written", **tables)
     for name in FILE_SCHEMAS.keys() - {"district"}:
-        assert_same_rows(read_table(spark, str(tmp_path / "loaded"), name), read_table(spark, written, name).replace("", None))
-    district = read_table(spark, str(tmp_path / "loaded"), "district")
-    assert set(district.select("unemployment_95", "crimes_95").collect()) == {(1.5, 12), (1.5, None), (None, 12), (None, None)}
+        expected = read_table(spark, written, name).replace("", None)
+        assert_same_rows(read_table(spark, str(tmp_path / "loaded"), name), expected)
+    district = read_table(spark, str(tmp_path / "loaded"), "district").select("unemployment_95", "crimes_95")
+    assert set(district.collect()) == {(1.5, 12), (1.5, None), (None, 12), (None, None)}
     for table, column, *found in counts.collect():
         sql = f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column}) FROM {table}"
         assert found == [values[0].as_py() for values in run_sql(sql, str(tmp_path / "loaded")).columns]
@@ -76,9 +77,12 @@ def test_broken_lines_are_rejected_with_a_reason(spark):
         "7;1;10101;credit;;1;1.234;;;": "malformed balance",
         "7;1;10101;credit;;1;1;;;\r\r": "malformed other_account",
     }
-    lines = spark.createDataFrame([(n, "week.csv", n + 1, text) for n, text in enumerate(reasons)], SCHEMAS["trans_lines"])
-    assert dict(invalid_lines(lines).select("line_text", "reason").collect()) == {text: why for text, why in reasons.items() if why}
-    assert valid_transactions(lines).collect() == [(7, None, 999999, ' "credit', None, Decimal("-0.5"), 12, None, None, None, 2)]
+    numbered = [(n, "week.csv", n + 1, text) for n, text in enumerate(reasons)]
+    lines = spark.createDataFrame(numbered, SCHEMAS["trans_lines"])
+    rejected = dict(invalid_lines(lines).select("line_text", "reason").collect())
+    assert rejected == {text: reason for text, reason in reasons.items() if reason}
+    (valid,) = valid_transactions(lines).collect()
+    assert valid == (7, None, 999999, ' "credit', None, Decimal("-0.5"), 12, None, None, None, 2)
 
 
 def test_sorted_ledger_is_in_order_within_and_across_files(spark, settings, bank_dir, tmp_path):
@@ -111,7 +115,7 @@ class TestKeyedTable:
             table.merge(batch, rows(*changes.items()), delete_where="value IS NULL")
             expected = {key: value for key, value in (expected | changes).items() if value is not None}
             assert sorted(KeyedTable(spark, str(tmp_path), ["key"]).read().collect()) == sorted(expected.items())
-        assert table.lookup(rows((0, 0), (1, 0), (5, 0)).select("key")).collect() == [(0, 6)]
+        assert table.lookup(rows((0, 0), (1, 0), (5, 0)), before=7).collect() == [(0, 6)]
         assert len(table.superseded()) == 6
         assert not any(folder in file for file in table.read().inputFiles() for folder in table.superseded())
 
@@ -124,8 +128,9 @@ class TestKeyedTable:
     def test_an_unfinished_batch_does_not_count_and_can_be_repeated(self, spark, rows, tmp_path):
         table = KeyedTable(spark, str(tmp_path), ["key"])
         table.create(rows((1, 1)))
+        failing = "IF(value = 0, raise_error('stopped'), value) AS value"
         with pytest.raises(Exception, match="stopped"):
-            table.merge(1, rows((1, 2), (2, 0)).selectExpr("key", "IF(value = 0, raise_error('stopped'), value) AS value"))
+            table.merge(1, rows((1, 2), (2, 0)).selectExpr("key", failing))
         assert (table.last_batch(), table.read().collect()) == (0, [(1, 1)])
         for _ in range(2):
             table.merge(1, rows((1, 2)))

@@ -3,7 +3,6 @@
 import pytest
 
 from creditloom.plans import features_sql, ingest, ingest_sql, scoring, streams
-from creditloom.plans.bank_sql import WITH_BANK
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.ledger_lines import invalid_lines
 from creditloom.sources.tables import SCHEMAS, read_table
@@ -59,7 +58,7 @@ def run_with_a_stop(spark, job, banks, output_dir):
     ("job", "sql"),
     [
         (streams.stream_account_features, features_sql.ACCOUNT_FEATURES),
-        (streams.stream_monthly_cash_flow, f"{WITH_BANK} {features_sql.MONTHS} FROM (SELECT DISTINCT * FROM dated) GROUP BY ALL"),
+        (streams.stream_monthly_cash_flow, features_sql.MONTHLY_CASH_FLOW_WITHOUT_COPIES),
         (streams.stream_loan_offers, f"SELECT {OFFER_COLUMNS} FROM ({features_sql.LOAN_OFFERS})"),
     ],
     ids=["features", "cash_flow", "offers"],
@@ -70,14 +69,16 @@ def test_stored_table_is_current_after_every_batch(spark, arrive, tmp_path, job,
 
 
 def test_ingest_keeps_the_highest_line_and_each_broken_line_once(spark, arrive, tmp_path):
-    for bank, result in run_with_a_stop(spark, streams.stream_ledger_ingest, arrive("trans_lines"), str(tmp_path / "out")):
+    runs = run_with_a_stop(spark, streams.stream_ledger_ingest, arrive("trans_lines"), str(tmp_path / "out"))
+    for bank, result in runs:
         assert_same_rows(result, run_sql(ingest_sql.LATEST_LINES, bank))
         rejected = KeyedTable(spark, str(tmp_path / "out/live_rejected_lines"), ["line_id"]).changes_since(-1)
         assert_same_rows(rejected, invalid_lines(read_table(spark, bank, "trans_lines")))
 
 
 def test_application_scores_follow_the_stream_with_one_saved_model(spark, arrive, tmp_path):
-    for bank, result in run_with_a_stop(spark, streams.stream_application_scores, arrive("trans_comp"), str(tmp_path / "out")):
+    runs = run_with_a_stop(spark, streams.stream_application_scores, arrive("trans_comp"), str(tmp_path / "out"))
+    for bank, result in runs:
         assert_same_rows(result.select("loan_id", "c", "p_default"), scoring.score_applications(spark, bank))
     write_table(tmp_path / "bank/loan_dev.parquet", "loan_dev", [])
     write_table(tmp_path / "bank/trans_comp.parquet/late.parquet", "trans_comp", odd_tables(accounts=90)["trans_comp"])
@@ -109,7 +110,8 @@ def test_deliveries_can_be_reordered_repeated_and_interrupted(spark, tmp_path):
 
 def test_a_correction_that_moves_a_transaction_changes_both_accounts_and_no_other(spark, tmp_path):
     ledger, lines = [booking(1, 10, 990101), booking(2, 30, 990101)], [(1, "week.csv", 1, "1;20;990101;credit;;5;5;;;")]
-    features = ingest.refresh_account_features(spark, write_bank(tmp_path, trans_dev=ledger, trans_lines=lines), f"{tmp_path}/out")
+    bank = write_bank(tmp_path, trans_dev=ledger, trans_lines=lines)
+    features = ingest.refresh_account_features(spark, bank, f"{tmp_path}/out")
     assert dict(features.select("account_id", "balance_mean").collect()) == {20: 5, 30: 100}
     rewritten = StoredLedger(spark, f"{tmp_path}/out").features.changes_since(0)
     assert {row.account_id for row in rewritten.collect()} == {10, 20}
