@@ -95,11 +95,14 @@ def test_sorted_ledger_is_in_order_within_and_across_files(spark, settings, bank
 
 def test_each_chosen_account_is_exported_apart_in_date_order(spark, bank_dir, monkeypatch, tmp_path):
     monkeypatch.setattr("creditloom.operators.ordering.FEWEST_ROWS_PER_SLICE", 100)
-    sizes = dict(ledger.what_if_ledgers(spark, bank_dir, str(tmp_path)).groupBy("account_id").count().collect())
-    for account, size in sizes.items():
+    exported = ledger.what_if_ledgers(spark, bank_dir, str(tmp_path))
+    for account, size in exported.groupBy("account_id").count().orderBy("count").collect():
         own = read_export(tmp_path / "what_if_ledgers" / f"account_id={account}")
         assert len(own) == size and own.epoch_seconds.fillna(float("inf")).is_monotonic_increasing
         assert {"bank", "other_account", "trans_date"} <= set(own.columns)
+    alone = ledger.read_what_if_ledger(spark, str(tmp_path), account)
+    assert all(f"account_id={account}/" in file for file in alone.inputFiles())
+    assert_same_rows(alone.select(exported.columns), exported.where(exported.account_id == account))
 
 
 class TestKeyedTable:
