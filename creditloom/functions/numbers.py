@@ -29,7 +29,7 @@ def bin_number(value: str, low: str, high: str, bins: int) -> Column:
 
     Multiplying before dividing keeps whole numbers, such as cents, on the right side of an edge.
     """
-    return F.expr(f"int(least(floor(({value} - {low}) * {bins} / ({high} - {low})), {bins - 1}))")
+    return F.expr(f"int(greatest(least(floor(({value} - {low}) * {bins} / ({high} - {low})), {bins - 1}), 0))")
 
 
 def uniform_draw(key: str, seed: int) -> Column:

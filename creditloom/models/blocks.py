@@ -9,8 +9,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from creditloom.runtime import checkpoint, parallelism
+from creditloom.runtime import checkpoint, cores
 
 FEWEST_ROWS_PER_TASK = 4_000
 MOST_ROWS_PER_TASK = 2_000_000
@@ -19,17 +20,32 @@ FAN_IN = 16
 
 
 def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """Numeric columns as a matrix with a line per row."""
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in rows.columns])
 
 
 class Blocks:
-    """Non-null numeric ``columns`` of about ``n`` rows, dealt evenly over the cluster and checkpointed."""
-
-    def __init__(self, rows: DataFrame, columns: Sequence[str], n: int, rows_per_task: int = FEWEST_ROWS_PER_TASK):
-        useful_tasks = min(math.ceil(n / rows_per_task), parallelism(rows.sparkSession))
+    """Non-null numeric ``columns`` of about ``n`` rows, dealt evenly over the cluster and checkpointed.
+
+    Given the ``keys`` of the rows, their order is a random one that the order of the input does not change.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        n: int,
+        rows_per_task: int = FEWEST_ROWS_PER_TASK,
+        keys: Sequence[str] = (),
+    ):
+        useful_tasks = min(math.ceil(n / rows_per_task), cores(rows.sparkSession))
         self.tasks = max(useful_tasks, math.ceil(n / MOST_ROWS_PER_TASK), 2)
-        numbers = rows.selectExpr(*(f"double({column}) AS c{place}" for place, column in enumerate(columns)))
-        self.rows = checkpoint(numbers.repartition(self.tasks))
+        numbers = [f"double({column}) AS c{place}" for place, column in enumerate(columns)]
+        if keys:
+            dealt = rows.repartition(self.tasks, *keys).sortWithinPartitions(F.xxhash64(*keys)).selectExpr(*numbers)
+        else:
+            dealt = rows.selectExpr(*numbers).repartition(self.tasks)
+        self.rows = checkpoint(dealt)
 
     def sum(self, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """One pass: add up what ``summarise`` makes of each block, a matrix of some thousand rows."""

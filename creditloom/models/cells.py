@@ -63,10 +63,12 @@ def summarise(points: DataFrame, columns: Sequence[str], max_cells: int = MAX_CE
     variances = " + ".join(f"IF(min({x}) = max({x}), 0, var_pop({x}))" for x in coordinates)
     centre = array_of("IF(min({0}) = max({0}), min({0}), avg({0}))", coordinates)
     features = exprs(f"max({group})", "count(*)", f"count(*) * ({variances})", f"{centre} AS centre")
-    found = points.groupBy(F.expr(f"{cell} AS id")).agg(*features).toArrow().sort_by("id")
-    ids, groups, sizes, scatter = (column.to_numpy() for column in found.columns[:4])
+    found = points.groupBy(F.expr(f"{cell} AS id")).agg(*features).toArrow()
     centres = np.array(found["centre"].to_pylist()).reshape(-1, len(columns))
-    return Cells(coordinates, cell, ids, groups, sizes, centres, scatter)
+    # In order of their centres, the cells give seeded algorithms the same start in every run.
+    order = np.lexsort(centres.T[::-1])
+    ids, groups, sizes, scatter = (column.to_numpy()[order] for column in found.columns[:4])
+    return Cells(coordinates, cell, ids, groups, sizes, centres[order], scatter)
 
 
 def _finest_level(points: DataFrame, cell_at: Callable[[str], str], max_cells: int) -> int:

@@ -21,12 +21,13 @@ from pyspark.sql.types import StructType
 from creditloom.models.blocks import as_matrix
 from creditloom.models.regions import Regions
 from creditloom.operators.sampling import SEED
-from creditloom.runtime import checkpoint, parallelism
+from creditloom.runtime import checkpoint, cores
 
 NEIGHBOURS = 5
 
 CANDIDATES_PER_REGION = 100_000
 MAX_REGIONS = 32_768
+REGIONS_PER_TASK = 4
 PROBES_PER_REGION = 32
 CANDIDATES_PER_PATCH = 256
 # A task takes about this many queries at a time, however many fall into one region.
@@ -61,11 +62,12 @@ def nearest_neighbours(
     candidates = checkpoint(_first(candidates, k, per=axes, order=order).drop("neighbour_no"))
     regions = _cut_regions(candidates.select(axes), search.patch_size)
     residents = _send(candidates, regions, axes)
+    tasks = max(cores(queries.sparkSession), len(regions.members) // REGIONS_PER_TASK)
 
-    with_radius = _meet(_send(queries, regions, axes), residents, search.bound_radius, queries.schema)
+    with_radius = _meet(_send(queries, regions, axes), residents, tasks, search.bound_radius, queries.schema)
     both_sides = [*queries.select(_QUERY_COLUMNS).schema, *candidates.drop(*axes).schema]
     pair = StructType(both_sides).add("distance", "double")
-    found = _meet(_send(with_radius, regions, axes, reach), residents, search.nearest, pair)
+    found = _meet(_send(with_radius, regions, axes, reach), residents, tasks, search.nearest, pair)
     return _first(found, k, per=["loan_id"], order=["distance", *order])
 
 
@@ -77,7 +79,7 @@ def _first(rows: DataFrame, k: int, per: Sequence[str], order: Sequence[str]) ->
 def _cut_regions(points: DataFrame, patch_size: int) -> Regions:
     """Cuts placed on a sample of bounded size. They affect the speed of the search, never its result."""
     n = max(points.count(), 1)
-    to_fill_cluster = min(2 * parallelism(points.sparkSession), n // (2 * patch_size))
+    to_fill_cluster = min(2 * cores(points.sparkSession), n // (2 * patch_size))
     wanted = min(max(to_fill_cluster, math.ceil(n / CANDIDATES_PER_REGION)), MAX_REGIONS)
     probes = points.sample(min(PROBES_PER_REGION * wanted / n, 1.0), SEED)
     return Regions(as_matrix(probes.toArrow()), PROBES_PER_REGION // 2)
@@ -96,7 +98,7 @@ def _send(points: DataFrame, regions: Regions, axes: Sequence[str], reach: float
     return points.mapInArrow(address, StructType(list(points.schema)).add("region", "long"))
 
 
-def _meet(visitors: DataFrame, residents: DataFrame, work: Callable, schema: StructType) -> DataFrame:
+def _meet(visitors: DataFrame, residents: DataFrame, tasks: int, work: Callable, schema: StructType) -> DataFrame:
     """Run ``work`` on each region's visitors and residents; a crowded region is served in several shifts."""
     visitors = checkpoint(visitors)
     shifts = F.expr(f"int(ceil(count(*) / {QUERIES_PER_GROUP})) AS shifts")
@@ -105,7 +107,7 @@ def _meet(visitors: DataFrame, residents: DataFrame, work: Callable, schema: Str
     def in_shifts(rows: DataFrame, shift: str) -> GroupedData:
         dealt = rows.join(one_per_region, "region").withColumn("shift", F.expr(shift)).drop("shifts")
         # The groups are small but costly, so adaptive execution must not merge them by their size.
-        return dealt.repartition(parallelism(rows.sparkSession), "region", "shift").groupBy("region", "shift")
+        return dealt.repartition(tasks, "region", "shift").groupBy("region", "shift")
 
     meetings = in_shifts(visitors, "pmod(hash(loan_id), shifts)").cogroup(
         in_shifts(residents, "explode(sequence(0, shifts - 1))")

@@ -56,12 +56,18 @@ class NetworkModel:
         return rows.withColumn("p_paid", F.arrow_udf(predict, "double")(*map(F.expr, self.scaler.expressions())))
 
     def tuning_report(self, spark: SparkSession) -> DataFrame:
+        """The validation accuracy of each width that was tried."""
         trials = [(width, accuracy, width == self.width) for width, accuracy in self.accuracy_by_width.items()]
         return small_table(spark, trials, "width int, accuracy double, best boolean")
 
 
 def tune_network(
-    train: DataFrame, features: Sequence[str], widths: Sequence[int] = WIDTHS, epochs: int = EPOCHS, seed: int = SEED
+    train: DataFrame,
+    features: Sequence[str],
+    keys: Sequence[str] = ("loan_id",),
+    widths: Sequence[int] = WIDTHS,
+    epochs: int = EPOCHS,
+    seed: int = SEED,
 ) -> NetworkModel:
     """Train a network of ``width`` and ``width / 2`` units for each width, on standardised features.
 
@@ -78,7 +84,7 @@ def tune_network(
     networks = [_initial_weights(units, random) for units in shapes]
 
     if learning:
-        blocks = Blocks(train.where("NOT validation"), columns, learning, rows_per_task=BATCH_SIZE)
+        blocks = Blocks(train.where("NOT validation"), columns, learning, rows_per_task=BATCH_SIZE, keys=keys)
         for epoch in range(epochs):
             mixed = blocks.sum(partial(_train_copies, networks, shapes, seed + epoch)) / np.float32(learning)
             networks = np.split(mixed, np.cumsum([len(weights) for weights in networks])[:-1])

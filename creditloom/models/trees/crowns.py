@@ -42,16 +42,16 @@ def block_columns(features: Sequence[str], row_id: str = "-1", row_hash: str = "
 
 def read_block(growth: Growth, block: np.ndarray) -> TreeRows:
     ids, hashes, kinds = block[:, :3].T.astype(np.int64)
-    return TreeRows(ids, hashes.astype(np.uint64), kinds, growth.encode(block[:, 3:]))
+    return TreeRows(ids, hashes, kinds, growth.encode(block[:, 3:]))
 
 
 def grow_crowns(blocks: Blocks, growth: Growth, keep_open: Callable[[Crown, int], bool]) -> list[Crown]:
     """Split the roots, and then each node that ``keep_open`` accepts."""
-    random, crowns = np.random.default_rng(growth.seed), [Crown() for _ in range(growth.trees)]
+    crowns = [Crown() for _ in range(growth.trees)]
     waiting = [(tree, 1) for tree in range(growth.trees)]
     while waiting:
         opened, waiting = waiting[:NODES_PER_PASS], waiting[NODES_PER_PASS:]
-        offered = growth.offer_features(random, len(opened))
+        offered = growth.offer_features(*np.array(opened).T)
         splits_so_far = {tree: crowns[tree].splits for tree, _ in opened}
         histograms = blocks.sum(partial(_count, growth, splits_so_far, opened, offered))
 

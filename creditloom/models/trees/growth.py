@@ -53,12 +53,12 @@ class Growth:
         """How often the tree sees each row. A bootstrap draws that from the row's hash, the same in every pass."""
         if not self.bootstrap:
             return np.ones(len(kinds))
-        multiplier = np.random.default_rng([self.seed, tree]).integers(2**64, dtype=np.uint64) | np.uint64(1)
-        return np.where(kinds == UNSEEN, 1.0, np.searchsorted(_POISSON_CDF, hashes * multiplier / 2.0**64))
+        return np.where(kinds == UNSEEN, 1.0, np.searchsorted(_POISSON_CDF, self._draw(tree, hashes) / 2.0**64))
 
-    def offer_features(self, random: np.random.Generator, nodes: int) -> np.ndarray:
-        """For each of the nodes, a column with the features that it may split on."""
-        return random.random((len(self.thresholds), nodes)).argsort(axis=0)[: self.features_per_split]
+    def offer_features(self, trees: np.ndarray | int, nodes: np.ndarray) -> np.ndarray:
+        """For each node, a column with the features that it may split on, the same wherever the node is grown."""
+        features = np.arange(len(self.thresholds))[:, None]
+        return self._draw(trees, nodes * len(features) + features).argsort(axis=0)[: self.features_per_split]
 
     def histograms(
         self, codes: np.ndarray, kinds: np.ndarray, weights: np.ndarray, slots: np.ndarray | int = 0, nodes: int = 1
@@ -83,10 +83,22 @@ class Growth:
         mixed = (unpaid[-1, 0] > 0) & (paid[-1, 0] > 0)
         return BestSplits(choice, cut, mixed & np.isfinite(per_node.min(axis=0)))
 
+    def _draw(self, trees: np.ndarray | int, numbers: np.ndarray) -> np.ndarray:
+        """64 random bits that depend on the seed, the tree and the number alone."""
+        return _scramble(_scramble(np.atleast_1d(trees) + (self.seed << 32)) + numbers.astype(np.uint64))
 
-def candidate_thresholds(train: DataFrame, features: Sequence[str], bins: int, n: int) -> list[np.ndarray]:
-    """Quantiles of a bounded sample of about ``n`` rows, chosen by hash so that row order plays no part."""
-    probes = train.where(uniform_draw("loan_id", SEED + 1) < PROBES_PER_BIN * bins / max(n, 1))
+
+def _scramble(numbers: np.ndarray) -> np.ndarray:
+    """The output function of SplitMix64 (Steele, Lea and Flood, 2014)."""
+    bits = numbers.astype(np.uint64)
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return bits ^ bits >> 31
+
+
+def candidate_thresholds(train: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
+    """Quantiles of a bounded sample of the rows, chosen by hash so that row order plays no part."""
+    probes = train.where(uniform_draw("loan_id", SEED + 1) < PROBES_PER_BIN * bins / max(train.count(), 1))
     shares = ", ".join(str(edge / bins) for edge in range(1, bins))
     quantiles = probes.selectExpr(*(f"percentile(double({feature}), array({shares}))" for feature in features))
     return [np.unique(edges or []) for edges in quantiles.first()]

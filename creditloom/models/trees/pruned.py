@@ -51,7 +51,7 @@ class PrunedTree:
         def worth_opening(crown: Crown, node: int) -> bool:
             return crown.counts[node].sum() >= min_split and _errors(crown, node) >= complexity * _errors(crown, 1)
 
-        growth = Growth(candidate_thresholds(train, features, bins, n), len(features), min_leaf=min_leaf)
+        growth = Growth(candidate_thresholds(train, features, bins), len(features), min_leaf=min_leaf)
         (grown,) = grow_crowns(Blocks(train, block_columns(features), n), growth, worth_opening)
         _, kept = _prune(grown, 1, complexity * _errors(grown, 1))
 

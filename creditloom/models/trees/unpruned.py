@@ -16,7 +16,7 @@ from creditloom.models.blocks import Blocks, as_matrix
 from creditloom.models.trees.crowns import Splits, block_columns, descend, grow_crowns, read_block
 from creditloom.models.trees.growth import MAX_DEPTH, Growth, candidate_thresholds
 from creditloom.operators.sampling import SEED, train_rows
-from creditloom.runtime import checkpoint, parallelism
+from creditloom.runtime import checkpoint, cores
 
 FOREST_SIZE = 500
 ROWS_PER_SUBTREE = 250_000
@@ -29,9 +29,8 @@ def decision_tree(
     rows: DataFrame, features: Sequence[str], bins: int = 128, rows_per_subtree: int = ROWS_PER_SUBTREE
 ) -> DataFrame:
     """Grow one tree on the train rows and add every row's ``leaf`` and that leaf's ``p_paid``."""
-    n = rows.count()
-    growth = Growth(candidate_thresholds(train_rows(rows), features, bins, n), len(features))
-    return _grow_and_score(rows, n, block_columns(features, row_id="_row"), growth, rows_per_subtree)
+    growth = Growth(candidate_thresholds(train_rows(rows), features, bins), len(features))
+    return _grow_and_score(rows, block_columns(features, row_id="_row"), growth, rows_per_subtree)
 
 
 def random_forest(
@@ -48,19 +47,19 @@ def random_forest(
     Each split chooses among the square root of the number of features. A row's count in each
     bootstrap is a Poisson draw from a hash of its ``keys``.
     """
-    n = rows.count()
-    thresholds = candidate_thresholds(train_rows(rows), features, bins, n)
+    thresholds = candidate_thresholds(train_rows(rows), features, bins)
     growth = Growth(thresholds, round(math.sqrt(len(features))), trees, bootstrap=True, seed=seed)
     # Blocks hold doubles, which keep 52 bits of the hash.
     row_hash = f"shiftrightunsigned(xxhash64({seed}, {', '.join(keys)}), 12)"
     columns = block_columns(features, "IF(split = 'train', -1, _row)", row_hash)
-    return _grow_and_score(rows, n, columns, growth, rows_per_subtree).drop("leaf")
+    return _grow_and_score(rows, columns, growth, rows_per_subtree).drop("leaf")
 
 
-def _grow_and_score(rows: DataFrame, n: int, columns: list[str], growth: Growth, rows_per_subtree: int) -> DataFrame:
+def _grow_and_score(rows: DataFrame, columns: list[str], growth: Growth, rows_per_subtree: int) -> DataFrame:
     rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    n = rows.count()
     blocks = Blocks(rows, columns, n)
-    work, tasks = n * growth.trees, parallelism(rows.sparkSession)
+    work, tasks = n * growth.trees, cores(rows.sparkSession)
     largest = min(rows_per_subtree, work / tasks)
     crowns = grow_crowns(blocks, growth, lambda crown, node: crown.counts[node].sum() > largest) if n else []
 
@@ -125,11 +124,10 @@ def _finish(growth: Growth, parcels: pa.Table) -> pa.Table:
     # The bin of row i and feature f is at f * n + i.
     codes, n = packed[:, 3:].T.ravel(), len(packed)
 
-    random = np.random.default_rng([growth.seed, tree, root])
     leaf, p_paid = np.zeros(n, np.int64), np.zeros(n)
     nodes, places, slots = np.array([root]), np.arange(n), np.zeros(n, np.intp)
     while len(nodes):
-        offered = growth.offer_features(random, len(nodes))
+        offered = growth.offer_features(tree, nodes)
         offered_codes = codes.take((offered * n).take(slots, axis=1) + places)
         histograms = growth.histograms(offered_codes, kinds.take(places), weights.take(places), slots, len(nodes))
         best, counts = growth.best_splits(histograms), histograms[:, :, 0].sum(axis=1)

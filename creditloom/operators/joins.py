@@ -62,7 +62,8 @@ def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
     most = 2 * parallelism(facts.sparkSession)
     sizes = facts.select(key).sample(PROBE_SHARE, seed=0).groupBy(key).count()
     salts = f"int(least(ceil(count / {PROBE_SHARE * ROWS_PER_SALT}), {most})) AS _salts"
-    return checkpoint(sizes.orderBy(F.desc("count")).limit(most).selectExpr(f"{key} AS _hot_key", salts))
+    large = sizes.selectExpr(f"{key} AS _hot_key", salts, "count").where("_salts > 1")
+    return checkpoint(large.orderBy(F.desc("count")).limit(most).drop("count"))
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -27,9 +27,9 @@ EXPORT_SCHEMAS = {
         source string, loan_id bigint, split string, validation boolean, status int, average_withdrawn double,
         balance_std double, balance_mean double, date_diff int, amount_loan double, duration int, disp int""",
     "what_if_ledgers": """
-        trans_id bigint, trans_date int, trans_type string, operation string, amount_trans decimal(14,2),
-        balance decimal(14,2), k_symbol string, bank string, other_account bigint, scenario_id bigint,
-        amount_loan bigint, duration int, payments bigint, epoch_seconds bigint""",
+        account_id bigint, trans_id bigint, trans_date int, trans_type string, operation string,
+        amount_trans decimal(14,2), balance decimal(14,2), k_symbol string, bank string, other_account bigint,
+        scenario_id bigint, amount_loan bigint, duration int, payments bigint, epoch_seconds bigint""",
 }
 
 

@@ -75,15 +75,16 @@ def what_if_ledgers(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     bank = Bank(spark, input_dir)
     stamped = ledger.stamp_scenarios(bank.ledger(), bank.table("loan_scenarios"))
-    exported = Outputs(spark, output_dir).export("what_if_ledgers", stamped, partition_by=["account_id"])
+    # The folders are named by a copy of the id, so that each file is complete on its own.
+    in_folders = stamped.selectExpr("*", "account_id AS account")
+    exported = Outputs(spark, output_dir).export("what_if_ledgers", in_folders, partition_by=["account"])
     booking = ["trans_id", "epoch_seconds", "trans_type", "operation", "amount_trans", "balance", "k_symbol"]
     return exported.select("scenario_id", "account_id", *booking, "amount_loan", "duration", "payments")
 
 
 def read_what_if_ledger(spark: SparkSession, output_dir: str, account_id: int) -> DataFrame:
     """The stamped ledger of one account, from the output folder of ``what_if_ledgers``."""
-    rows = read_csv(spark, f"{output_dir}/what_if_ledgers/account_id={account_id}", EXPORT_SCHEMAS["what_if_ledgers"])
-    return rows.selectExpr(f"{account_id}L AS account_id", "*")
+    return read_csv(spark, f"{output_dir}/what_if_ledgers/account={account_id}", EXPORT_SCHEMAS["what_if_ledgers"])
 
 
 def account_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def train_neural_net(
     """Find the best width for a two-layer network on the enlarged table and evaluate it on the test loans."""
     outputs = Outputs(spark, output_dir)
     rows = _enlarged_table(Bank(spark, input_dir), outputs, export_dir).where("status IS NOT NULL")
-    network = tune_network(train_rows(rows), MODEL_FEATURES)
+    network = tune_network(train_rows(rows), MODEL_FEATURES, ENLARGED_KEY)
     scored = checkpoint(network.score(held_out_rows(rows)))
     concurrently(
         spark,

@@ -56,9 +56,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once: the least that a stage of heavy arithmetic should have."""
+    return spark.sparkContext.defaultParallelism
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have on this cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks share a large shuffle on this cluster."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager

@@ -105,11 +105,11 @@ def test_all_candidates_vote_when_there_are_fewer_than_k_and_a_tie_means_unpaid(
     assert trials.collect() == [(0, False), (1, True), (1, False)]
 
 
-@pytest.mark.parametrize("rows_per_subtree", [20, 10**6])
-def test_unpruned_tree_learns_a_ring_whether_crown_or_tasks_do_the_work(ring, rows_per_subtree):
-    scored = frame(trees.decision_tree(ring, AXES, rows_per_subtree=rows_per_subtree), "loan_id")
+def test_unpruned_tree_learns_a_ring_the_same_whether_crown_or_tasks_do_the_work(ring):
+    scored = frame(trees.decision_tree(ring, AXES), "loan_id")
     right = (scored.p_paid > 0.5) == scored.status
     assert len(scored) == 3_000 and right[scored.split == "train"].all() and right[scored.split == "test"].mean() > 0.93
+    assert_array_equal(frame(trees.decision_tree(ring, AXES, rows_per_subtree=20), "loan_id"), scored)
 
 
 def test_a_mass_of_equal_rows_is_one_leaf(loans_at, draw):
@@ -131,6 +131,12 @@ def test_forest_learns_a_ring_and_does_not_depend_on_row_order(ring):
     assert_same_rows(grow(ring), grow(ring.repartition(3)))
 
 
+def test_rows_that_are_only_scored_do_not_change_the_forest(ring):
+    some = "split = 'train' OR x > 0"
+    among_all = trees.random_forest(ring, AXES, trees=10).where(some)
+    assert_same_rows(trees.random_forest(ring.where(some), AXES, trees=10, rows_per_subtree=700), among_all)
+
+
 def test_pruning_keeps_real_structure_and_removes_noise(loans_at, draw):
     points = draw.integers(0, 10, (4_000, 3)).astype(float)
     is_noise = draw.random(4_000) < 0.05
@@ -143,6 +149,8 @@ def test_network_learns_a_ring(ring):
     model = network.tune_network(train_rows(ring), AXES, widths=[2, 200], epochs=8)
     scored = frame(model.score(held_out_rows(ring)), "loan_id")
     assert model.width == 200 and brute_force.auc(scored.status, scored.p_paid) > 0.97
+    reordered = network.tune_network(train_rows(ring).repartition(3), AXES, widths=[2, 200], epochs=8)
+    assert_allclose(reordered.weights, model.weights, atol=1e-4)
 
 
 def test_network_gradient_matches_finite_differences(draw):

@@ -97,11 +97,11 @@ def test_each_chosen_account_is_exported_apart_in_date_order(spark, bank_dir, mo
     monkeypatch.setattr("creditloom.operators.ordering.FEWEST_ROWS_PER_SLICE", 100)
     exported = ledger.what_if_ledgers(spark, bank_dir, str(tmp_path))
     for account, size in exported.groupBy("account_id").count().orderBy("count").collect():
-        own = read_export(tmp_path / "what_if_ledgers" / f"account_id={account}")
+        own = read_export(tmp_path / "what_if_ledgers" / f"account={account}")
         assert len(own) == size and own.epoch_seconds.fillna(float("inf")).is_monotonic_increasing
         assert {"bank", "other_account", "trans_date"} <= set(own.columns)
     alone = ledger.read_what_if_ledger(spark, str(tmp_path), account)
-    assert all(f"account_id={account}/" in file for file in alone.inputFiles())
+    assert all(f"account={account}/" in file for file in alone.inputFiles())
     assert_same_rows(alone.select(exported.columns), exported.where(exported.account_id == account))
 
 
