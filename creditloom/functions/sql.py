@@ -22,6 +22,6 @@ def literal(value: float | None) -> str:
     return "double(NULL)" if value is None else f"({float(value)!r}D)"
 
 
-def array_of(template: str, columns: Iterable[str]) -> str:
+def array_of(template: str, columns: Iterable) -> str:
     """SQL for an array with the template, such as ``min({0})``, applied to each column."""
     return f"array({', '.join(template.format(column) for column in columns)})"

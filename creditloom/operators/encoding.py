@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.sql import array_of
 from creditloom.runtime import collect_bounded, small_table
 
 # Every row gets one entry per level, so a column with more is free text and not a category.
-MAX_LEVELS = 2_048
+MAX_LEVELS = 100_000
 
 
 @dataclass(frozen=True)
@@ -30,15 +31,12 @@ class CategoryEncoder:
 
         Null and unknown values get zeros in both.
         """
-        codes = small_table(
-            rows.sparkSession,
-            [(level, *self._codes(number)) for number, level in enumerate(self.levels, start=1)],
-            f"{self.column} string, one_hot array<int>, bits array<int>",
-        )
-        return rows.join(F.broadcast(codes), self.column, "left").selectExpr(
-            *rows.columns,
-            f"nvl(one_hot, array_repeat(0, {len(self.levels)})) AS one_hot",
-            f"nvl(bits, array_repeat(0, {len(self.levels).bit_length()})) AS bits",
+        count = len(self.levels)
+        numbers = small_table(rows.sparkSession, enumerate(self.levels, start=1), f"_level int, {self.column} string")
+        flags = f"concat(array_repeat(0, _level - 1), array(1), array_repeat(0, {count} - _level))"
+        digits = array_of("getbit(nvl(_level, 0), {0})", reversed(range(count.bit_length())))
+        return rows.join(F.broadcast(numbers), self.column, "left").selectExpr(
+            *rows.columns, f"nvl({flags}, array_repeat(0, {count})) AS one_hot", f"cast({digits} AS array<int>) AS bits"
         )
 
     def indicator_columns(self, rows: DataFrame) -> DataFrame:
@@ -46,7 +44,3 @@ class CategoryEncoder:
         value = F.col(self.column)
         flags = [value.eqNullSafe(level).cast("int").alias(f"{self.column}_{level}") for level in self.levels]
         return rows.select(*(column for column in rows.columns if column != self.column), *flags)
-
-    def _codes(self, number: int) -> tuple[list[int], list[int]]:
-        one_hot = [int(other == number) for other in range(1, len(self.levels) + 1)]
-        return one_hot, [int(digit) for digit in f"{number:0{len(self.levels).bit_length()}b}"]

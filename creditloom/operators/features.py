@@ -15,6 +15,7 @@ from creditloom.functions.money import CENTS_PER_UNIT, cents, signed_amount
 from creditloom.functions.sql import exprs
 from creditloom.operators.joins import join_lookup, join_summary
 from creditloom.operators.ledger import with_day
+from creditloom.operators.ordering import locate_in_sorted
 
 ACCOUNT_MEASURES = [
     "amount_std",
@@ -93,16 +94,14 @@ def point_in_time_features(ledger: DataFrame, loans: DataFrame) -> DataFrame:
     stretch only, and the stretches are then added up, so more loans never mean more ledger rows.
     """
     granted = loans.withColumn("grant_day", parse_yymmdd("loan_date")).where("grant_day IS NOT NULL")
-    stretches = (
-        granted.select("account_id", "grant_day")
-        .distinct()
-        .selectExpr("*", "lag(grant_day) OVER (PARTITION BY account_id ORDER BY grant_day) AS previous_grant")
-    )
-    placed = join_lookup(_bookings(ledger), stretches, "account_id").where(
-        "trans_day < grant_day AND (previous_grant IS NULL OR trans_day >= previous_grant)"
-    )
-    keys = ["account_id", "grant_day"]
-    totals = _accumulate(stretches.join(_totals(placed, *keys), keys, "left")).where("first_day IS NOT NULL")
+    grants = granted.groupBy("account_id").agg(F.expr("sort_array(collect_set(grant_day)) AS grant_days"))
+    in_all, longest = grants.selectExpr("nvl(sum(size(grant_days)), 0)", "nvl(max(size(grant_days)), 0)").first()
+    bookings = join_lookup(_bookings(ledger).where("trans_day IS NOT NULL"), grants, "account_id", lookup_rows=in_all)
+    placed = locate_in_sorted(bookings, "grant_days", "trans_day", longest, "stretch")
+
+    stretches = grants.selectExpr("account_id", "posexplode(grant_days) AS (stretch, grant_day)")
+    per_stretch = stretches.join(_totals(placed, "account_id", "stretch"), ["account_id", "stretch"], "left")
+    totals, keys = _accumulate(per_stretch).where("first_day IS NOT NULL"), ["account_id", "grant_day"]
     return granted.join(_measures(totals, *keys), keys).select(
         "loan_id", "account_id", *ACCOUNT_MEASURES, binary_status().alias("status")
     )

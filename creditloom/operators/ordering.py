@@ -72,6 +72,18 @@ def arrange_for_export(rows: DataFrame, groups: Sequence[str], order: Sequence[s
     return dealt.repartitionById(tasks, "_task").sortWithinPartitions(*groups, *order).drop("_task")
 
 
+def locate_in_sorted(rows: DataFrame, array: str, value: str, longest: int, name: str) -> DataFrame:
+    """Add how many entries of a sorted array, of at most ``longest``, are at or below the value; 0 for null.
+
+    This is a binary search with one projection per step, which stays in generated code.
+    """
+    located = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        reached = f"get({array}, {name} + {2**bit - 1}) <= {value}"
+        located = located.withColumn(name, F.expr(f"{name} + IF({reached}, {2**bit}, 0)"))
+    return located
+
+
 class _Slices:
     """The points at which the order of each large group is cut.
 
@@ -112,13 +124,8 @@ class _Slices:
             rows = self.rows.join(F.broadcast(large_groups), same_group, how)
         else:
             rows = self.rows.withColumn("_large", large_groups.scalar())
-
-        # The slice is the number of cuts at or below the row, found by binary search in generated code.
-        rows = rows.selectExpr("*", "_large.*", f"struct({', '.join(self.order)}) AS _sort_key", "0 AS _slice")
-        for bit in reversed(range(max(map(len, self.cuts.values()), default=0).bit_length())):
-            reached = f"get(_cuts, _slice + {2**bit - 1}) <= _sort_key"
-            rows = rows.withColumn("_slice", F.expr(f"_slice + IF({reached}, {2**bit}, 0)"))
-        return rows
+        rows = rows.selectExpr("*", "_large.*", f"struct({', '.join(self.order)}) AS _sort_key")
+        return locate_in_sorted(rows, "_cuts", "_sort_key", max(map(len, self.cuts.values()), default=0), "_slice")
 
     def _cut_points(self) -> dict[Group, list[tuple]]:
         n = self.rows.count()

@@ -46,6 +46,17 @@ def test_each_loan_sees_only_what_came_before_it_even_on_huge_balances(spark):
     assert_allclose(frame(found, "loan_id")[["loan_id", "num_transactions", "balance_std"]], expected)
 
 
+def test_an_account_with_a_loan_on_every_day_has_a_history_for_each(spark):
+    days = spark.range(1_500).selectExpr("id", "int(date_format(date'1998-01-01' + int(id), 'yyMMdd')) AS day")
+    ledger = days.selectExpr(
+        "1L AS account_id", "day AS trans_date", "'credit' AS trans_type", "1 AS amount", "id AS balance"
+    )
+    loans = days.selectExpr("id AS loan_id", "1L AS account_id", "day AS loan_date", "1 AS status")
+    found = frame(features.point_in_time_features(ledger, loans), "loan_id")
+    assert_array_equal(found.num_transactions, range(1, 1_500))
+    assert_allclose(found.balance_std, pd.Series(range(1_499)).expanding().std())
+
+
 def test_offers_go_to_active_accounts_without_a_loan(spark):
     tenth_booking = {1: 990101, 3: 990501, 4: 990401, 5: 990101}
     ledger = [booking(10 * account + n, account, 990101) for account in range(1, 6) for n in range(9)]
