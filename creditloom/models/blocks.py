@@ -47,14 +47,17 @@ class Blocks:
             dealt = rows.selectExpr(*numbers).repartition(self.tasks)
         self.rows = checkpoint(dealt)
 
-    def sum(self, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """One pass: add up what ``summarise`` makes of each block, a matrix of some thousand rows."""
+    def sum(self, summarise: Callable[[np.ndarray], np.ndarray], large: bool = False) -> np.ndarray:
+        """One pass: add up what ``summarise`` makes of each block, a matrix of some thousand rows.
+
+        A ``large`` sum is completed on the cluster, so that only one copy of it is collected.
+        """
 
         def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _add(summarise(as_matrix(batch)) for batch in batches)
 
         partials, tasks = self.rows.mapInArrow(add_blocks, "sum binary"), self.tasks
-        while tasks > FAN_IN:
+        while tasks > (1 if large else FAN_IN):
             tasks = math.ceil(tasks / FAN_IN)
             partials = partials.repartition(tasks).mapInArrow(lambda sums: _add(_unpack(sums)), "sum binary")
         return sum(_unpack(partials.toArrow().to_batches()))

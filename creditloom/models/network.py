@@ -29,8 +29,8 @@ BATCH_SIZE = 100
 EPOCHS = 2
 # A block too small for this many steps is gone through more than once in an epoch.
 MIN_STEPS = 15
-# Adam's step size and decay rates (Kingma and Ba, 2015).
-LEARNING_RATE = 0.001
+# Adam (Kingma and Ba, 2015). Averaging the copies damps their noise, which allows a large step size.
+LEARNING_RATE = 0.01
 MOMENTUM_DECAY = 0.9
 SCALE_DECAY = 0.999
 
@@ -86,7 +86,7 @@ def tune_network(
     if learning:
         blocks = Blocks(train.where("NOT validation"), columns, learning, rows_per_task=BATCH_SIZE, keys=keys)
         for epoch in range(epochs):
-            mixed = blocks.sum(partial(_train_copies, networks, shapes, seed + epoch)) / np.float32(learning)
+            mixed = blocks.sum(partial(_train_copies, networks, shapes, seed + epoch), large=True) / learning
             networks = np.split(mixed, np.cumsum([len(weights) for weights in networks])[:-1])
 
     correct = np.zeros(len(widths))
@@ -151,10 +151,13 @@ def _train_copies(networks: list[np.ndarray], shapes: list[list[int]], seed: int
         momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
         for step, batch in enumerate(batches, start=1):
             gradient = _gradient(weights, units, batch, random)
-            momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
-            scale += (1 - SCALE_DECAY) * (gradient * gradient - scale)
-            rate = LEARNING_RATE * math.sqrt(1 - SCALE_DECAY**step) / (1 - MOMENTUM_DECAY**step)
-            weights -= rate * momentum / (np.sqrt(scale) + 1e-7)
+            momentum *= MOMENTUM_DECAY
+            momentum += gradient
+            scale *= SCALE_DECAY
+            scale += np.square(gradient, out=gradient)
+            # Both are decayed sums; dividing by the sums of their weights makes them means.
+            momentum_weight, scale_weight = ((1 - decay**step) / (1 - decay) for decay in (MOMENTUM_DECAY, SCALE_DECAY))
+            weights -= momentum / (np.sqrt(scale) + 1e-7) * (LEARNING_RATE * math.sqrt(scale_weight) / momentum_weight)
     return np.concatenate(copies) * np.float32(len(block))
 
 

@@ -22,7 +22,6 @@ def join_lookup(
     *,
     lookup_rows: int | None = None,
     salt: str = "spark_partition_id()",
-    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to a narrow ``lookup``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
@@ -31,14 +30,13 @@ def join_lookup(
     by ``salt``, and only that key's lookup rows are copied.
 
     The default salt, the input partition, separates even exact copies and is stable under retries
-    for facts read from storage. Facts that come out of a shuffle should name a column instead, and
-    can give a cheaper table with the same keys as the ``probe`` on which hot keys are found.
+    for facts read from storage. Facts that come out of a shuffle should be salted by a column.
     """
     allowed = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     if allowed and (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), key, how)
 
-    hot_keys = F.broadcast(_hot_keys(facts if probe is None else probe, key))
+    hot_keys = F.broadcast(_hot_keys(facts, key))
     is_hot = F.expr(f"{key} <=> _hot_key")
     salted_facts = (
         facts.withColumn("_salt", F.expr(salt))

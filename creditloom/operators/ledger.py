@@ -64,7 +64,7 @@ def number_stored_rows(stored: DataFrame, name: str = "row_no") -> DataFrame:
     files = sorted(sizes, key=lambda file: [int(number) for number in re.findall("[0-9]+", file)])
     starts = zip(files, accumulate((sizes[file] for file in files), initial=0))
     one_per_file = small_table(stored.sparkSession, starts, "_file string, _start bigint")
-    numbered = join_lookup(placed, one_per_file, "_file", lookup_rows=len(files))
+    numbered = placed.join(F.broadcast(one_per_file), "_file")
     return numbered.selectExpr(f"_start + _place + 1 AS {name}", *stored.columns)
 
 
@@ -115,10 +115,9 @@ def balance_timeline(ledger: DataFrame, loans: DataFrame) -> DataFrame:
     """Every account's bookings numbered in time, with deposits marked and the loan outcome attached."""
     details = ["trans_id", "trans_day", "operation", "amount", "balance"]
     bookings = dated_bookings(ledger).select("account_id", *details)
-    points = row_numbers(bookings, ["account_id"], ["trans_day", "trans_id"], "point_no")
+    points = row_numbers(bookings, ["account_id"], ["trans_day", "trans_id"], "point_no", loans_per_account(loans))
     is_deposit = F.col("operation").isin(*DEPOSIT_OPERATIONS).eqNullSafe(True)
-    labelled = join_lookup(points, loans_per_account(loans), "account_id", "left", salt="point_no", probe=bookings)
-    return fill_no_loan(labelled).select("account_id", "point_no", *details, is_deposit.alias("is_deposit"), "outcome")
+    return fill_no_loan(points).select("account_id", "point_no", *details, is_deposit.alias("is_deposit"), "outcome")
 
 
 def stamp_scenarios(ledger: DataFrame, scenarios: DataFrame) -> DataFrame:

@@ -24,10 +24,22 @@ PROBES_PER_SLICE = 32
 Group = tuple
 
 
-def row_numbers(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 in ascending ``order``, in a new bigint column."""
-    numbered = running_sums(rows.withColumn("_one", F.lit(1)), groups, order, ["_one"])
-    return numbered.selectExpr(*rows.columns, f"running__one AS {name}")
+def row_numbers(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str, per_group: DataFrame | None = None
+) -> DataFrame:
+    """Number each group's rows from 1 in ascending ``order``, in a new bigint column.
+
+    A table with at most a row ``per_group`` can be left-joined in the same shuffle.
+    """
+    slices = _Slices(rows, groups, order)
+    sizes = slices.totals("count(*)", if_empty=0)
+    rows_before = {group: list(accumulate(per_slice, initial=0)) for group, per_slice in sizes.items()}
+    labelled = slices.labelled(rows_before, "array<bigint>").selectExpr("*", "nvl(_carry[_slice], 0) AS _before")
+    attached = []
+    if per_group is not None:
+        labelled = labelled.join(slices.for_every_slice(per_group), [*groups, "_slice"], "left")
+        attached = per_group.drop(*groups).columns
+    return labelled.selectExpr(*rows.columns, *attached, f"_before + row_number() OVER ({slices.window}) AS {name}")
 
 
 def running_sums(rows: DataFrame, groups: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
@@ -112,20 +124,28 @@ class _Slices:
 
     def labelled(self, carry: dict[Group, list] | None = None, carry_type: str = "int", how: str = "left") -> DataFrame:
         """The rows with their ``_slice`` and their group's ``_cuts`` and ``_carry``, which are null for a small one."""
+        rows = self._with_cuts(self.rows, carry, carry_type, how).withColumn("_sort_key", F.struct(*self.order))
+        return locate_in_sorted(rows, "_cuts", "_sort_key", max(map(len, self.cuts.values()), default=0), "_slice")
+
+    def for_every_slice(self, per_group: DataFrame) -> DataFrame:
+        """Each group's row once for every ``_slice`` of the group."""
+        every_slice = "explode(sequence(0, nvl(array_size(_cuts), 0))) AS _slice"
+        return self._with_cuts(per_group, None, "int", "left").selectExpr(*per_group.columns, every_slice)
+
+    def _with_cuts(self, rows: DataFrame, carry: dict[Group, list] | None, carry_type: str, how: str) -> DataFrame:
         group_fields = [f"_{group} {self.rows.schema[group].dataType.simpleString()}" for group in self.groups]
         details = f"struct<_cuts: array<{self.rows.select(self.order).schema.simpleString()}>, _carry: {carry_type}>"
         large_groups = small_table(
-            self.rows.sparkSession,
+            rows.sparkSession,
             [(*group, (cuts, carry and carry[group])) for group, cuts in self.cuts.items()],
             ", ".join([*group_fields, f"_large {details}"]),
         )
         if self.groups:
             same_group = F.expr(" AND ".join(f"{group} <=> _{group}" for group in self.groups))
-            rows = self.rows.join(F.broadcast(large_groups), same_group, how)
+            rows = rows.join(F.broadcast(large_groups), same_group, how)
         else:
-            rows = self.rows.withColumn("_large", large_groups.scalar())
-        rows = rows.selectExpr("*", "_large.*", f"struct({', '.join(self.order)}) AS _sort_key")
-        return locate_in_sorted(rows, "_cuts", "_sort_key", max(map(len, self.cuts.values()), default=0), "_slice")
+            rows = rows.withColumn("_large", large_groups.scalar())
+        return rows.selectExpr("*", "_large.*")
 
     def _cut_points(self) -> dict[Group, list[tuple]]:
         n = self.rows.count()

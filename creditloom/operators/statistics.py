@@ -39,7 +39,8 @@ def spearman_matrix(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFr
 def extreme_pairs(matrix: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` highest and lowest correlations of a matrix, each with its ``side`` and ``place``."""
     sides = matrix.where("r IS NOT NULL").selectExpr("*", "stack(2, 'highest', -r, 'lowest', r) AS (side, sort_key)")
-    place = "row_number() OVER (PARTITION BY side ORDER BY sort_key, x, y) AS place"
+    # Correlations that differ only by rounding are tied, and their names decide.
+    place = "row_number() OVER (PARTITION BY side ORDER BY round(sort_key, 13), x, y) AS place"
     return sides.selectExpr("side", place, "x", "y", "r").where(f"place <= {count}")
 
 

@@ -88,7 +88,8 @@ def compare_logistic_feature_sets(spark: SparkSession, input_dir: str, output_di
         [(name, unpaid + paid, paid, chosen_c.get(name)) for name in variants.sets],
         "feature_set string, test_rows bigint, test_paid bigint, c double",
     )
-    return every_set.join(measured, "feature_set", "left").select(*every_set.columns, "tn", "fp", "fn", "tp", "auc")
+    counts = (f"IF(c IS NULL, NULL, nvl({cell}, 0)) AS {cell}" for cell in ("tn", "fp", "fn", "tp"))
+    return every_set.join(measured, "feature_set", "left").selectExpr(*every_set.columns, *counts, "auc")
 
 
 def compare_class_balancing(spark: SparkSession, input_dir: str) -> DataFrame:

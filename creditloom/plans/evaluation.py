@@ -10,26 +10,26 @@ from creditloom.plans.bank import Bank
 
 def confusion_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each scorer's confusion matrix, accuracy, error rate and precision at the 0.5 threshold."""
-    return metrics.confusion_metrics(_judged_scores(spark, input_dir), ["scorer"])
+    return metrics.confusion_metrics(_labelled_scores(spark, input_dir), ["scorer"])
 
 
 def per_class_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each scorer's precision, recall, F1 and support per class, with their plain and weighted means."""
-    return metrics.per_class_report(_judged_scores(spark, input_dir), ["scorer"])
+    return metrics.per_class_report(_labelled_scores(spark, input_dir), ["scorer"])
 
 
 def roc_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each scorer's full ROC curve, one point per distinct score."""
-    return metrics.RankedScores(_judged_scores(spark, input_dir), ["scorer"]).roc_curve()
+    return metrics.RankedScores(_labelled_scores(spark, input_dir), ["scorer"]).roc_curve()
 
 
 def roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each scorer's exact area under the ROC curve."""
-    ranked = metrics.RankedScores(_judged_scores(spark, input_dir), ["scorer"])
+    ranked = metrics.RankedScores(_labelled_scores(spark, input_dir), ["scorer"])
     return ranked.summary().select("scorer", "paid", "unpaid", "auc")
 
 
-def _judged_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def _labelled_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """The scores that are probabilities, and not codes such as -1 or 99, of loans with a known outcome."""
     bank = Bank(spark, input_dir)
     scores = bank.table("outside_scores").withColumnRenamed("probability", "p_paid").where("p_paid BETWEEN 0 AND 1")

@@ -34,7 +34,7 @@ SPEARMAN_MATRIX = f"""{WITH_BANK}, ranks AS MATERIALIZED (
 
 EXTREME_CORRELATION_PAIRS = f"""
 SELECT side,
-    (row_number() OVER (PARTITION BY side ORDER BY CASE side WHEN 'lowest' THEN r ELSE -r END, x, y))::INT AS place,
+    (row_number() OVER (PARTITION BY side ORDER BY round(IF(side = 'lowest', r, -r), 13), x, y))::INT AS place,
     x, y, r
 FROM (SELECT *, unnest(['highest', 'lowest']) AS side FROM ({SPEARMAN_MATRIX}) WHERE r IS NOT NULL)
 QUALIFY place <= 5"""

@@ -1,4 +1,4 @@
-"""Jobs that group borrowers into segments and judge the groupings."""
+"""Jobs that group borrowers into segments and measure the groupings."""
 
 from __future__ import annotations
 

@@ -5,21 +5,25 @@ import pytest
 from creditloom.session import build_session
 from tests.made_up_bank import write_odd_bank
 
+# Thousands of tiny queries never repay the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
-    parser.addoption("--bank", action="append", help="check the jobs on this folder of tables instead of the usual two")
+    parser.addoption("--bank", action="append", help="check the jobs on this folder of tables, not the made-up bank")
     parser.addoption("--exhaustive", action="store_true", help="run every job on every degenerate bank")
 
 
 def pytest_generate_tests(metafunc):
     if "bank_dir" in metafunc.fixturenames:
-        banks = metafunc.config.getoption("bank", None) or ["sf0.01", "made_up"]
+        banks = metafunc.config.getoption("bank", None) or ["made_up"]
         metafunc.parametrize("bank_dir", banks, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    jvm = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": JVM_OPTIONS}
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **jvm})
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

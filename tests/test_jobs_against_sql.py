@@ -30,7 +30,6 @@ CHANGE_PLAN_WITH_SIZE = [
     "refresh_account_features",
     "roc_auc",
     "roc_curve",
-    "sorted_ledger",
     "spearman_matrix",
     "transaction_gaps",
     "transactions_without_loan",
@@ -43,6 +42,11 @@ def test_job_matches_its_sql(spark, bank_dir, name):
     assert_same_rows(jobs()[name](spark, bank_dir), run_sql(STATEMENTS[name], bank_dir))
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql_on_the_supplied_tables(spark, data_dir, name):
+    assert_same_rows(jobs()[name](spark, f"{data_dir}/sf0.01"), run_sql(STATEMENTS[name], f"{data_dir}/sf0.01"))
+
+
 @pytest.mark.parametrize("name", CHANGE_PLAN_WITH_SIZE)
 def test_job_matches_its_sql_on_the_plan_for_large_inputs(spark, settings, bank_dir, monkeypatch, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

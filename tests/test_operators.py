@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from creditloom.operators import columns, features, joins, offers, ordering, sampling, statistics
+from creditloom.operators import columns, features, joins, offers, ordering, sampling, sketches, statistics
 from creditloom.operators.accounts import flag_disponent
 from creditloom.operators.encoding import CategoryEncoder
 from creditloom.operators.metrics import RankedScores
@@ -145,6 +145,16 @@ def test_samples_and_folds_do_not_depend_on_row_order_and_favour_no_ids(spark):
     assert_allclose(np.bincount(kept.loan_id // 4_000), 400, atol=70)
 
 
+def test_distinct_estimates_hold_for_many_values_and_ignore_repeats_and_order(spark):
+    rows = spark.range(200_000, numPartitions=1).selectExpr("date'1999-12-31' + int(id % 2) AS day", "id div 2 AS key")
+
+    def estimate(table):
+        return dict(sketches.approx_distinct_by_period(table, "day", {"keys": "key"}).drop("row_count").collect())
+
+    assert estimate(rows) == estimate(rows.union(rows).repartition(5))
+    assert_allclose(list(estimate(rows).values()), [100_000] * 5, rtol=0.03)
+
+
 def test_auc_counts_ties_half_and_keeps_its_direction(spark):
     scores = {"tied": [0.3, 0.3], "backwards": [0.9, 0.1], "right": [0.1, 0.9]}
     rows = [(name, status, p) for name, pair in scores.items() for status, p in enumerate(pair)]

@@ -55,6 +55,11 @@ def test_account_features_take_one_shuffle_of_partial_aggregates(plan_of):
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "partial_sum" in plan
 
 
+def test_balance_timeline_numbers_and_labels_the_ledger_in_one_shuffle(plan_of, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert len(re.findall(r"\(\d+\) Exchange\nInput .*trans_id", plan_of("balance_timeline"))) == 1
+
+
 def session_on(master, settings):
     """Just enough of a session for choosing the shared folder."""
     chosen = []
