@@ -18,6 +18,12 @@ def monthly_cash_flow(ledger: DataFrame) -> DataFrame:
     return bookings.groupBy("account_id", F.trunc("trans_day", "month").alias("month_start")).agg(*exprs(*_FLOWS))
 
 
+def add_cash_flows(flows: DataFrame, others: DataFrame) -> DataFrame:
+    """The :func:`monthly_cash_flow` of two sets of transactions together, from that of each."""
+    sums = (f"cast(sum({name}) AS {kind}) AS {name}" for name, kind in flows.drop("account_id", "month_start").dtypes)
+    return flows.unionByName(others).groupBy("account_id", "month_start").agg(*exprs(*sums))
+
+
 def deposit_regularity(ledger: DataFrame) -> DataFrame:
     """Number, mean and sample variance of the days between an account's credits, and between its withdrawals."""
     series = _series(ledger).where("trans_type IS NOT NULL")

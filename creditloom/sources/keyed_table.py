@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditloom.runtime import checkpoint
 from creditloom.sources.folders import complete_folders
 
 COMPACT_EVERY = 16
@@ -55,14 +54,6 @@ class KeyedTable:
         marked = rows.selectExpr("*", f"{batch}L AS _batch", f"({delete_where}) IS TRUE AS _deleted")
         self._write("batch", batch, marked)
 
-    def accumulate(self, batch: int, rows: DataFrame, functions: Mapping[str, str]) -> None:
-        """Merge ``rows`` combined with what their keys held before the batch, by an aggregate function per column."""
-        rows = checkpoint(rows)
-        if (earlier := self.lookup(rows, before=batch)) is not None:
-            combined = (F.expr(f"{function}({column}) AS {column}") for column, function in functions.items())
-            rows = rows.unionByName(earlier).groupBy(self.keys).agg(*combined)
-        self.merge(batch, rows.selectExpr(*(f"cast({column} AS {kind})" for column, kind in (earlier or rows).dtypes)))
-
     def read(self) -> DataFrame:
         """The current rows. Later merges do not change a table that was read before them."""
         if (last := self.last_batch()) is None:
@@ -72,7 +63,7 @@ class KeyedTable:
     def lookup(self, rows: DataFrame, before: int) -> DataFrame | None:
         """What the keys of ``rows`` held before a batch, or None if the table did not exist then.
 
-        Only the range of the first key that the rows span is read, which skips most of a long history.
+        Only the range of the first key that the rows span is read, so keys that grow with time skip old files.
         """
         snapshot, batches = self._parts(before - 1)
         if not snapshot + batches:

@@ -22,14 +22,14 @@ def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
-_WELL_FORMED = _matches("record", ";".join(FIELD_PATTERNS.values()))
+_WELL_FORMED = _matches("line_text", ";".join(FIELD_PATTERNS.values()) + r"\r?")
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """Lines without their carriage return, leaving out blank lines and headers."""
-    record = F.expr(r"IF(endswith(line_text, '\r'), substr(line_text, 1, length(line_text) - 1), line_text)")
-    records = lines.withColumn("record", record).where("record != '' AND NOT startswith(line_text, 'trans_id;')")
-    return records.withColumn("fields", F.split("record", ";"))
+    """The lines that are neither blank nor headers, with the ``fields`` before their carriage return."""
+    record = r"IF(endswith(line_text, '\r'), substr(line_text, 1, length(line_text) - 1), line_text)"
+    records = lines.where(r"line_text NOT IN ('', '\r') AND NOT startswith(line_text, 'trans_id;')")
+    return records.selectExpr("*", f"split({record}, ';') AS fields")
 
 
 def valid_transactions(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditloom.functions.numbers import bitmap_position
 from creditloom.models.logistic import LogisticModel
 from creditloom.operators.accounts import flag_disponent
-from creditloom.operators.cash_flow import monthly_cash_flow
+from creditloom.operators.cash_flow import add_cash_flows, monthly_cash_flow
 from creditloom.operators.features import APPLICATION_FEATURES, account_features, loan_features
 from creditloom.operators.offers import QUALIFIES, prospects
 from creditloom.runtime import checkpoint, concurrently, default_settings
@@ -89,17 +89,19 @@ def live_monthly_cash_flow(transactions: DataFrame, folder: str) -> LiveTable:
     counted = KeyedTable(spark, f"{folder}/live_counted_transactions", ["word"])
 
     def store(batch: DataFrame, number: int) -> None:
-        bookings = batch.withColumns(bitmap_position("trans_id"))
-        words = checkpoint(bookings.groupBy("word").agg(F.expr("bit_or(bit) AS bits")))
-        new = batch.distinct().withColumns(bitmap_position("trans_id"))
+        position = bitmap_position("trans_id")
+        new = batch.distinct().withColumns(position)
+        words = checkpoint(batch.withColumns(position).groupBy("word").agg(F.expr("bit_or(bit) AS bits")))
         if (known := counted.lookup(words, before=number)) is not None:
-            new = new.join(known, "word", "left").where("bit & nvl(bits, 0) = 0")
-        sums = dict.fromkeys(["transactions", "income", "withdrawn"], "sum")
-        concurrently(
-            spark,
-            partial(months.accumulate, number, monthly_cash_flow(new), sums),
-            partial(counted.accumulate, number, words, {"bits": "bit_or"}),
-        )
+            new = new.join(known, "word", "left").where("(bit & nvl(bits, 0)) = 0")
+            words = words.unionByName(known).groupBy("word").agg(F.expr("bit_or(bits) AS bits"))
+        concurrently(spark, partial(add_to_months, new, number), partial(counted.merge, number, words))
+
+    def add_to_months(new: DataFrame, number: int) -> None:
+        flows = checkpoint(monthly_cash_flow(new))
+        if (earlier := months.lookup(flows, before=number)) is not None:
+            flows = add_cash_flows(flows, earlier)
+        months.merge(number, flows)
 
     return LiveTable(transactions.select("trans_id", "account_id", "trans_date", "trans_type", "amount"), months, store)
 
