@@ -26,7 +26,8 @@ from creditloom.operators.sampling import FOLDS, class_sizes, stratified_folds
 from creditloom.runtime import concurrently, small_table
 
 C_GRID = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
-STEP_TOLERANCE = 1e-6
+# The optimum is reached when a step promises less than this share of the objective, whatever the number of rows.
+NEGLIGIBLE_GAIN = 1e-13
 MAX_PASSES = 200
 
 _NO_FOLD = -1
@@ -144,7 +145,7 @@ def _newton(
         weights[better], lowest[better] = trial[better], objective[better]
         step /= 2
         step[better] = -np.linalg.solve(hessian[better], gradient[better, :, None])[:, :, 0]
-        if np.abs(step).max() < STEP_TOLERANCE:
+        if (np.abs((gradient * step).sum(axis=1)) <= NEGLIGIBLE_GAIN * lowest).all():
             return weights + step, sums[:, 0]
     raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
 

@@ -24,7 +24,7 @@ def accounts_with_right(disp: DataFrame, right: str = DISPONENT) -> DataFrame:
 def flag_disponent(rows: DataFrame, disp: DataFrame) -> DataFrame:
     """Add ``disp``: 1 if the account has a second user, else 0. Rows are never multiplied."""
     flags = accounts_with_right(disp).withColumn("disp", F.lit(1))
-    return rows.join(flags, "account_id", "left").fillna({"disp": 0})
+    return join_summary(rows, flags, "account_id", "left").fillna({"disp": 0})
 
 
 def loans_per_account(loans: DataFrame) -> DataFrame:

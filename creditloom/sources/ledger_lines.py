@@ -1,7 +1,6 @@
 """Ledger files delivered by the offices, checked line by line. Works on batches and on streams."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creditloom.sources.tables import LEDGER_FIELDS
 

@@ -74,6 +74,13 @@ def test_every_fold_and_c_is_fitted_right_on_separable_rows_with_an_outlier(loan
     assert_allclose(frame(model.score(loans), "loan_id").p_paid, refitted, atol=1e-9)
 
 
+def test_logistic_regression_converges_on_collinear_features_with_the_weight_of_billions_of_rows(loans_at, draw):
+    points = draw.normal(size=(400, 2))
+    loans = loans_at(np.column_stack([points, points.sum(axis=1)]), points[:, 0] + draw.normal(size=400) > 0)
+    scored = frame(logistic.fit_logistic(loans, Scaler.standard(loans, AXES), c=1e11).score(loans), "loan_id")
+    assert_allclose(scored.p_paid, brute_force.logistic(points, scored.status, points, 1e11, balanced=False), atol=1e-9)
+
+
 def test_a_class_with_one_row_gives_no_tuned_model_and_that_too_can_be_saved(spark, loans_at, draw, tmp_path):
     model = logistic.tune_logistic(loans_at(draw.normal(size=(9, 3)), np.arange(9) > 0), AXES)
     model.save(spark, str(tmp_path / "model"))

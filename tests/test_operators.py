@@ -125,6 +125,14 @@ def test_no_task_numbers_a_whole_group(spark, settings, monkeypatch, time):
     assert largest_task_share(numbered.where("n > 0")) < 0.3
 
 
+@pytest.mark.parametrize("groups", [[], ["key"]])
+def test_row_numbers_with_the_thousands_of_slices_of_a_large_cluster(spark, monkeypatch, groups):
+    monkeypatch.setattr(ordering, "FEWEST_ROWS_PER_SLICE", 32)
+    monkeypatch.setattr(ordering, "SLICES_PER_TASK", 1_000)
+    numbered = ordering.row_numbers(spark.range(250_000).selectExpr("7 AS key", "id"), groups, ["id"], "n")
+    assert numbered.selectExpr("count_if(n = id + 1)").first()[0] == 250_000
+
+
 @pytest.mark.parametrize("bins", [4, 16_384])
 def test_exact_percentiles_with_weights_ties_and_outliers(spark, bins):
     draw = np.random.default_rng(3)
