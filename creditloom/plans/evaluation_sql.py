@@ -3,7 +3,8 @@
 _WITH_SCORES = """
 WITH scores AS (
     SELECT scorer, probability, status = 1 AS is_paid, probability > 0.5 AS says_paid
-    FROM outside_scores JOIN loan_dev USING (loan_id) WHERE probability BETWEEN 0 AND 1 AND status IS NOT NULL
+    FROM outside_scores JOIN loan_dev USING (loan_id)
+    WHERE probability BETWEEN 0 AND 1 AND NOT isnan(probability) AND status IS NOT NULL
 )"""
 
 CONFUSION_METRICS = f"""{_WITH_SCORES}

@@ -10,6 +10,8 @@ from creditloom.models.logistic import C_GRID, LogisticModel
 from creditloom.models.network import WIDTHS
 from creditloom.operators.features import APPLICATION_FEATURES, BASELINE_FEATURES, COMPARISON_FEATURES, MODEL_FEATURES
 from creditloom.plans import comparison, features_sql, scoring, self_training, streams, training
+from creditloom.plans.bank import Bank
+from creditloom.sources.outputs import Outputs
 from tests import brute_force
 from tests.comparing import frame, read_export, run_sql
 
@@ -222,6 +224,21 @@ def test_forest_and_network_score_every_test_loan(spark, bank_dir, loans, self_t
     assert set(result.width) == {tuning.width[tuning.accuracy.idxmax()]}
 
 
+def assert_ranks_held_out_loans(result, least_auc):
+    rows = frame(result, "loan_id")
+    held_out = split(rows)[1] if "split" in rows else rows
+    assert len(held_out) >= 1_000
+    assert brute_force.auc(held_out.status, held_out.p_paid) >= least_auc
+
+
+@pytest.fixture(scope="session")
+def large_export(spark, data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("large_export"))
+    first = self_training.FirstModel(Bank(spark, f"{data_dir}/sf0.1"))
+    Outputs(spark, folder).export("enlarged_table", first.enlarged_table())
+    return folder
+
+
 @pytest.mark.parametrize(
     ("job", "least_auc"),
     [
@@ -229,14 +246,14 @@ def test_forest_and_network_score_every_test_loan(spark, bank_dir, loans, self_t
         (self_training.train_decision_tree, 0.55),
         (self_training.train_random_forest, 0.75),
         (self_training.train_neural_net, 0.75),
-        (training.pruned_tree, 0.55),
     ],
 )
-def test_model_ranks_held_out_loans_well(spark, data_dir, job, least_auc):
-    result = frame(job(spark, f"{data_dir}/sf0.1"), "loan_id")
-    held_out = split(result)[1] if "split" in result else result
-    assert len(held_out) >= 1_000
-    assert brute_force.auc(held_out.status, held_out.p_paid) >= least_auc
+def test_model_of_the_enlarged_table_ranks_held_out_loans_well(spark, data_dir, large_export, job, least_auc):
+    assert_ranks_held_out_loans(job(spark, f"{data_dir}/sf0.1", export_dir=large_export), least_auc)
+
+
+def test_pruned_tree_ranks_held_out_loans_well(spark, data_dir):
+    assert_ranks_held_out_loans(training.pruned_tree(spark, f"{data_dir}/sf0.1"), 0.55)
 
 
 @pytest.fixture(scope="session")
