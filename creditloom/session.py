@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One model job generates more than the 100 classes that Spark would keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Keeps hot shuffle blocks visible to adaptive execution above 2,000 partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
 }
