@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import array_of
+from creditloom.functions.sql import array_of, exprs
+
+# A share of variance below this is rounding noise: the relation is perfect.
+NEGLIGIBLE_SHARE = 1e-13
+
+
+class PairMoments(NamedTuple):
+    """Over the ``n`` rows that have both columns: the first's mean and sample deviation, and their correlation.
+
+    A constant column has deviation 0 and no correlation with anything.
+    """
+
+    n: int = 0
+    mean: float = 0.0
+    deviation: float = 0.0
+    r: float | None = None
 
 
 @dataclass(frozen=True)
@@ -21,23 +37,36 @@ class CorrelationSummary:
     deviations: np.ndarray
     correlations: np.ndarray
 
-    def r(self, i: int, j: int) -> float | None:
-        """The correlation of two columns, or None if either is constant."""
-        return float(self.correlations[i, j]) if self.deviations[i] and self.deviations[j] else None
+
+def pair_moments(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> dict[tuple[str, str], PairMoments]:
+    """The moments of each pair of columns.
+
+    Each row is fed to one narrow aggregate per pair. A single aggregate for all pairs would be too
+    wide for Spark to generate code for.
+    """
+    pairs = list(pairs)
+    columns = sorted({column for pair in pairs for column in pair})
+    places = (f"{number}, {columns.index(x)}, {columns.index(y)}" for number, (x, y) in enumerate(pairs))
+    values = (
+        rows.selectExpr(f"{array_of('double({0})', columns)} AS cells")
+        .selectExpr("cells", f"inline({array_of('struct({0})', places)}) AS (pair, i, j)")
+        .selectExpr("pair", "cells[i] AS x", "cells[j] AS y")
+        .dropna()
+    )
+    deviations = array_of("IF(min({0}) < max({0}), stddev_samp({0}), 0)", ["x", "y"])
+    found = values.groupBy("pair").agg(*exprs("count(*)", "avg(x)", deviations, "covar_samp(x, y)"))
+
+    moments = dict.fromkeys(pairs, PairMoments())
+    for number, n, mean, (deviation, other_deviation), covariance in found.collect():
+        r = covariance / deviation / other_deviation if deviation and other_deviation else None
+        is_perfect = r is not None and 1 - r * r < NEGLIGIBLE_SHARE
+        moments[pairs[number]] = PairMoments(n, mean, deviation, float(round(r)) if is_perfect else r)
+    return moments
 
 
 def correlation_summary(rows: DataFrame, columns: Sequence[str]) -> CorrelationSummary:
-    """Summarise the rows that have all the columns; deviations are sample deviations."""
-    complete = rows.dropna(subset=list(columns))
-    n, means, deviations, covariances = complete.selectExpr(
-        "count(*)",
-        array_of("nvl(avg({0}), 0)", columns),
-        array_of("IF(min({0}) < max({0}), stddev_samp({0}), 0)", columns),
-        array_of("nvl(covar_samp({0}), 0)", (f"{x}, {y}" for x, y in combinations(columns, 2))),
-    ).first()
-
-    upper = np.zeros((len(columns), len(columns)))
-    upper[np.triu_indices(len(columns), k=1)] = covariances
-    covariance, scale = upper + upper.T + np.diag(np.square(deviations)), np.outer(deviations, deviations)
-    correlations = np.divide(covariance, scale, out=np.zeros_like(scale), where=scale > 0)
-    return CorrelationSummary(n, np.array(means, dtype=float), np.array(deviations), correlations.clip(-1, 1))
+    """Summarise the rows that have all the columns."""
+    moments = pair_moments(rows.dropna(subset=list(columns)), combinations_with_replacement(columns, 2))
+    correlations = [[(moments.get((x, y)) or moments[y, x]).r or 0.0 for y in columns] for x in columns]
+    counts, means, deviations, _ = zip(*(moments[column, column] for column in columns))
+    return CorrelationSummary(counts[0], np.array(means), np.array(deviations), np.array(correlations))

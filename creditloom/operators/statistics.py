@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 from creditloom.functions.sql import exprs
 from creditloom.functions.tails import chi_square_tail, student_two_tails
 from creditloom.operators.columns import stack
-from creditloom.operators.covariance import correlation_summary
+from creditloom.operators.covariance import NEGLIGIBLE_SHARE, correlation_summary, pair_moments
 from creditloom.operators.ranking import mid_ranks
 from creditloom.runtime import small_table
 
 SIGNIFICANCE_LEVEL = 0.05
-# A share of variance below this is rounding noise: the relation is perfect.
-NEGLIGIBLE = 1e-13
 
 
 def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and ``r`` for each pair of columns ``x`` and ``y``, over the rows that have both."""
-    return _correlate(rows, list(combinations(columns, 2)))
+    matrix = [(x, y, found.n, found.r) for (x, y), found in pair_moments(rows, combinations(columns, 2)).items()]
+    return small_table(rows.sparkSession, matrix, "x string, y string, n bigint, r double")
 
 
 def spearman_matrix(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -31,9 +30,7 @@ def spearman_matrix(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFr
 
     ``rows`` is unique in ``key`` and read twice; checkpoint it if it is computed.
     """
-    summary = correlation_summary(mid_ranks(rows.dropna(subset=list(columns)), key, columns), columns)
-    pairs = [(columns[i], columns[j], summary.n, summary.r(i, j)) for i, j in combinations(range(len(columns)), 2)]
-    return small_table(rows.sparkSession, pairs, "x string, y string, n bigint, r double")
+    return pearson_matrix(mid_ranks(rows.dropna(subset=list(columns)), key, columns), columns)
 
 
 def extreme_pairs(matrix: DataFrame, count: int = 5) -> DataFrame:
@@ -55,8 +52,8 @@ def correlation_tests(rows: DataFrame, features: Sequence[str], target: str = "s
         t = r * ((n - 2) / (1 - r * r)) ** 0.5
         return feature, n, r, t, round(student_two_tails(t, n - 2), 4)
 
-    found = _correlate(rows, [(feature, target) for feature in features]).collect()
-    tests = [test(row.x, row.n, row.r) for row in found]
+    moments = pair_moments(rows, [(feature, target) for feature in features])
+    tests = [test(feature, found.n, found.r) for (feature, _), found in moments.items()]
     return small_table(rows.sparkSession, tests, "feature string, n bigint, r double, t double, p_value double")
 
 
@@ -93,7 +90,7 @@ def ols_significance(rows: DataFrame, features: Sequence[str], target: str = "st
     schema = """term string, n bigint, coefficient double, std_error double,
         t double, p_value double, significant boolean"""
     # A constant column has a zero row here, so one test covers every degenerate case.
-    if dof < 1 or np.linalg.eigvalsh(summary.correlations)[0] < NEGLIGIBLE:
+    if dof < 1 or np.linalg.eigvalsh(summary.correlations)[0] < NEGLIGIBLE_SHARE:
         return small_table(rows.sparkSession, [(term, summary.n, *[None] * 5) for term in terms], schema)
 
     # Solving on the correlations keeps features of very different sizes well conditioned.
@@ -110,19 +107,3 @@ def ols_significance(rows: DataFrame, features: Sequence[str], target: str = "st
         return term, summary.n, coefficient, error, coefficient / error, p_value, bool(p_value <= SIGNIFICANCE_LEVEL)
 
     return small_table(rows.sparkSession, map(test, terms, coefficients, errors), schema)
-
-
-def _correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """One aggregation for all pairs; r is null for a pair with a constant column."""
-    cells = ", ".join(f"{number}, double({x}), double({y})" for number, (x, y) in enumerate(pairs))
-    r = "IF(min(a) < max(a) AND min(b) < max(b), try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), NULL)"
-    found = (
-        rows.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)")
-        .dropna()
-        .groupBy("pair")
-        .agg(*exprs("count(*) AS n", f"{r} AS r"))
-        .selectExpr("pair", "n", f"IF(1 - r * r < {NEGLIGIBLE}, sign(r), r) AS r")
-    )
-    results = {row.pair: (row.n, row.r) for row in found.collect()}
-    matrix = [(x, y, *results.get(number, (0, None))) for number, (x, y) in enumerate(pairs)]
-    return small_table(rows.sparkSession, matrix, "x string, y string, n bigint, r double")
