@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from creditloom.functions.sql import array_of, exprs, literal
 
 MAX_CELLS = 2_048
-# Level j cuts the widest coordinate into 2 ** (j / 2) steps; a double can tell 2 ** 52 apart.
-FINEST_LEVEL = 104
-LEVELS_PER_SCAN = 18
+# Into how many steps a grid may cut the widest coordinate; a double can tell 2 ** 52 apart.
+GRID_STEPS = [2 ** (level / 2) for level in range(105)]
+GRIDS_PER_SCAN = 18
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,12 @@ def summarise(points: DataFrame, columns: Sequence[str], max_cells: int = MAX_CE
     extent = array_of("min({0})", coordinates), array_of("max({0}) - min({0})", coordinates)
     distinct, lows, spans = points.selectExpr(f"approx_count_distinct({cell})", *extent).first()
 
-    def cell_at(level: int | str) -> str:
+    def cell_at(steps: str) -> str:
         shares = (f"({x} - {literal(low)}) / {literal(max(spans))}" for x, low in zip(coordinates, lows))
-        return f"xxhash64({group}, {', '.join(f'floor({share} * pow(2, {level} / 2))' for share in shares)})"
+        return f"xxhash64({group}, {', '.join(f'floor({share} * {steps})' for share in shares)})"
 
     if distinct > max_cells:
-        cell = cell_at(_finest_level(points, cell_at, max_cells))
+        cell = cell_at(literal(_finest_grid(points, cell_at, max_cells)))
 
     # A coordinate that is constant in a cell is passed on as it is, free of rounding.
     variances = " + ".join(f"IF(min({x}) = max({x}), 0, var_pop({x}))" for x in coordinates)
@@ -71,11 +72,14 @@ def summarise(points: DataFrame, columns: Sequence[str], max_cells: int = MAX_CE
     return Cells(coordinates, cell, ids, groups, sizes, centres[order], scatter)
 
 
-def _finest_level(points: DataFrame, cell_at: Callable[[str], str], max_cells: int) -> int:
-    """The last level before the first that fills too many cells."""
-    for first in range(0, FINEST_LEVEL, LEVELS_PER_SCAN):
-        levels = points.selectExpr("*", f"explode(sequence({first}, {first + LEVELS_PER_SCAN - 1})) AS _level")
-        filled = levels.groupBy("_level").agg(F.expr(f"approx_count_distinct({cell_at('_level')})")).collect()
-        if too_fine := [level for level, cells in filled if cells > max_cells]:
-            return min(too_fine) - 1
-    return FINEST_LEVEL
+def _finest_grid(points: DataFrame, cell_at: Callable[[str], str], max_cells: int) -> float:
+    """The steps of the last grid before the first that fills too many cells."""
+    finest = 0.0
+    for grids in batched(GRID_STEPS, GRIDS_PER_SCAN):
+        on_each = points.selectExpr("*", f"explode(array({', '.join(map(literal, grids))})) AS _steps")
+        filled = on_each.groupBy("_steps").agg(F.expr(f"approx_count_distinct({cell_at('_steps')})"))
+        for steps, cells in sorted(filled.collect()):
+            if cells > max_cells:
+                return finest
+            finest = steps
+    return finest

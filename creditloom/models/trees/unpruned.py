@@ -20,7 +20,7 @@ from creditloom.runtime import checkpoint, cores
 
 FOREST_SIZE = 500
 ROWS_PER_SUBTREE = 250_000
-SUBTREES_PER_TASK = 100
+SUBTREES_PER_TASK = 20
 
 _LEAF_SCHEMA = "_row bigint, leaf bigint, p_paid double"
 
