@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from creditloom import cli, runtime
+from creditloom.plans.bank import Bank
+from creditloom.sources.tables import stream_table
 from tests.comparing import read_export
 
 ONE_LEDGER_SCAN = [
@@ -95,6 +97,17 @@ def test_a_job_run_twice_from_the_command_line_replaces_its_outputs(spark, data_
     assert "balance_mean" in capsys.readouterr().out
 
 
+def test_the_examples_in_the_readme_run(spark, data_dir, tmp_path, capsys):
+    bank = Bank(spark, f"{data_dir}/sf0.001")
+    names = {"ledger": bank.ledger(), "loans": bank.loans(), "disp": bank.disp(), "output_dir": str(tmp_path)}
+    names["transactions"] = stream_table(spark, bank.folder, "trans_dev")
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
+        exec(example, names)
+    names["query"].stop()
+    assert re.search("auc.*p_paid.*num_transactions", capsys.readouterr().out, re.DOTALL)
+
+
 def test_an_export_folder_is_refused_where_it_has_no_use():
     with pytest.raises(SystemExit):
         cli.main(["loan_offers", "in", "out", "--export-dir", "earlier"])

@@ -3,10 +3,11 @@
 import pytest
 
 from creditloom.plans import features_sql, ingest, ingest_sql, scoring, streams
-from creditloom.sources.keyed_table import KeyedTable
+from creditloom.sources.keyed_table import COMPACT_EVERY, KeyedTable
 from creditloom.sources.ledger_lines import invalid_lines
 from creditloom.sources.tables import SCHEMAS, read_table
 from creditloom.streaming.deliveries import StoredLedger
+from creditloom.streaming.live_tables import live_monthly_cash_flow
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up_bank import booking, odd_tables, write_bank, write_table
 
@@ -94,6 +95,18 @@ def test_an_offer_is_withdrawn_when_its_account_stops_qualifying(spark, tmp_path
         assert streams.stream_loan_offers(spark, bank, str(tmp_path / "out"), arrivals).count() == offers
 
 
+def test_a_copy_is_recognised_after_the_tables_were_compacted(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    for batch in range(COMPACT_EVERY + 2):
+        rows = [booking(0, 1, 990101), booking(50 * batch + 1, 1, 990101)]
+        write_table(tmp_path / "landing" / f"{batch}.parquet", "trans_dev", rows)
+    arrivals = spark.readStream.schema(SCHEMAS["trans_dev"]).option("maxFilesPerTrigger", 1)
+    live = live_monthly_cash_flow(arrivals.parquet(str(tmp_path / "landing")), str(tmp_path / "out"))
+    (month,) = live.catch_up().collect()
+    assert month.transactions == month.income / 100 == COMPACT_EVERY + 3
+    assert live.table.superseded()
+
+
 def test_deliveries_can_be_reordered_repeated_and_interrupted(spark, tmp_path):
     bank, output = write_bank(tmp_path / "bank", **odd_tables(accounts=90)), str(tmp_path / "out")
     lines = read_table(spark, bank, "trans_lines")
