@@ -121,5 +121,7 @@ def _run_start(cells: Cells, k: int, random: np.random.Generator) -> KMeansModel
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    relative = centres - centres[0]
-    return ((relative**2).sum(axis=1) / 2 - (points - centres[0]) @ relative.T).argmin(axis=1)
+    # Measured from the smallest centre, a cluster of far outliers costs the others no precision.
+    origin = centres[(centres**2).sum(axis=1).argmin()]
+    relative = centres - origin
+    return ((relative**2).sum(axis=1) / 2 - (points - origin) @ relative.T).argmin(axis=1)

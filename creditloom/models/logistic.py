@@ -67,6 +67,7 @@ class LogisticModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:
+        """Read a model that :meth:`save` wrote."""
         stored = json.loads(spark.read.text(path).first().value)
         return cls(**{**stored, "scaler": Scaler(**stored["scaler"])})
 

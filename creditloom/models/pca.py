@@ -68,4 +68,5 @@ class PrincipalComponents:
 
 
 def component_names(count: int) -> list[str]:
+    """The column names of the first ``count`` components."""
     return [f"pc{number}" for number in range(1, count + 1)]

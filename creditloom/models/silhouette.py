@@ -47,7 +47,8 @@ def _width_brackets(cells: Cells, names: np.ndarray, members: np.ndarray, block:
 
     ``members`` counts the points of each cell in each of the groups that ``names`` lists.
     """
-    sums, origin = np.zeros((2, len(names))), cells.centres[0]
+    # Measured from the middle, a far outlier costs the other distances no precision.
+    sums, origin = np.zeros((2, len(names))), np.median(cells.centres, axis=0)
     centres, variances = cells.centres - origin, cells.scatter / cells.sizes
     rows_at_once = DISTANCES_AT_ONCE // len(centres) + 1
     for part in np.split(block, range(rows_at_once, len(block), rows_at_once)):

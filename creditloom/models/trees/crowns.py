@@ -41,6 +41,7 @@ def block_columns(features: Sequence[str], row_id: str = "-1", row_hash: str = "
 
 
 def read_block(growth: Growth, block: np.ndarray) -> TreeRows:
+    """Take a block of :func:`block_columns` apart and bin its features."""
     ids, hashes, kinds = block[:, :3].T.astype(np.int64)
     return TreeRows(ids, hashes, kinds, growth.encode(block[:, 3:]))
 

@@ -23,6 +23,7 @@ class CategoryEncoder:
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> CategoryEncoder:
+        """Learn the non-null levels; more than ``max_levels`` are an error."""
         found = collect_bounded(rows.select(column).dropna().distinct(), max_levels, f"levels of {column}")
         return cls(column, tuple(sorted(level for (level,) in found)))
 

@@ -21,15 +21,19 @@ class Bank:
     folder: str
 
     def table(self, name: str) -> DataFrame:
+        """Any table of the folder."""
         return read_table(self.spark, self.folder, name)
 
     def ledger(self) -> DataFrame:
+        """The transactions of the bank's existing accounts."""
         return self.table("trans_dev")
 
     def loans(self) -> DataFrame:
+        """The loans that were granted."""
         return self.table("loan_dev")
 
     def disp(self) -> DataFrame:
+        """The clients' rights on accounts."""
         return self.table("disp")
 
     def accounts(self) -> DataFrame:

@@ -41,4 +41,5 @@ def exported(name: str, build: Callable[[], DataFrame], outputs: Outputs, export
 
 
 def exported_model_table(bank: Bank, outputs: Outputs, export_dir: str | None) -> DataFrame:
+    """The model table as ``training_table`` and ``self_training`` export it."""
     return exported("model_table", lambda: model_table(bank.loan_features()), outputs, export_dir)

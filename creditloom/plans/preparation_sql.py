@@ -12,7 +12,9 @@ def _scaled(x: str, origin: str, unit: str) -> str:
 
 TRAIN_TEST_SPLIT = f"{WITH_BANK} SELECT loan_id, status, split, draw >= 0.8 AS validation FROM complete"
 
-_IN_RANGE = (_scaled(x, f"min({x}) {_TRAIN}", f"max({x}) {_TRAIN} - min({x}) {_TRAIN}") for x in MODEL_FEATURES)
+_IN_RANGE = (
+    _scaled(x, f"min({x}::DOUBLE) {_TRAIN}", f"max({x}) {_TRAIN} - min({x}::DOUBLE) {_TRAIN}") for x in MODEL_FEATURES
+)
 
 MINMAX_SCALE = f"{WITH_BANK} SELECT loan_id, split, status, {', '.join(_IN_RANGE)} FROM complete"
 

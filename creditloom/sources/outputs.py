@@ -22,6 +22,7 @@ class Outputs:
         self.folder = folder or scratch_folder(spark)
 
     def path(self, name: str) -> str:
+        """Where the named result lies."""
         return f"{self.folder}/{name}"
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:

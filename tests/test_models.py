@@ -224,6 +224,16 @@ def test_silhouette_refines_its_grid_until_it_is_within_tolerance(loans_at, draw
     assert tuple(found.iloc[2]) == (9, 1, 0)
 
 
+def test_a_far_outlier_blurs_neither_the_clusters_nor_their_silhouette(loans_at, draw):
+    labels = np.append(draw.integers(2, 5, 300), 1)
+    points = np.column_stack([np.where(labels == 1, -1e13, 20.0 * labels), np.zeros(301)]) + draw.normal(size=(301, 2))
+    loans = loans_at(points, labels)
+    (model,) = kmeans.fit_kmeans(loans, summarise(loans, ["x", "y"]))
+    assert_array_equal(frame(model.transform(loans), "loan_id").cluster, labels)
+    found = frame(silhouette.silhouette(loans, ["x", "y"], "status"), "status")
+    assert_allclose(found.silhouette, pd.Series(brute_force.silhouette_widths(points, labels)).groupby(labels).mean())
+
+
 def test_silhouette_of_groups_on_one_spot_is_zero(loans_at):
     found = silhouette.silhouette(loans_at(np.full((6, 2), 0.1), np.arange(6) % 2), ["x", "y"], "status")
     assert found.collect() == [(0, 3, 0), (1, 3, 0)]
