@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 
 from creditloom.llm.arrays import run_of_item
-from creditloom.llm.fitting import minimise
+from creditloom.llm.optimiser import minimise
 
 UNLABELLED = -1
 # Training cuts sequences into pieces of this length, so that all pieces advance side by side.

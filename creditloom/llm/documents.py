@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from creditloom.runtime import checkpoint
+
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 # The arrays that describe this much text stay in the processor's cache.
@@ -39,6 +41,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
+def with_notes(rows: DataFrame, notes: DataFrame) -> DataFrame:
+    """Left-join at most one row of ``notes`` per ``row_key``.
+
+    Stored first, the notes are shuffled anew, which lets adaptive execution split a much-repeated row.
+    """
+    return rows.join(checkpoint(notes), "row_key", "left")
+
+
 def per_text(compute: Callable[[pa.Array], Mapping[str, object]], fields: str) -> Column:
     """A struct of ``fields`` for each text, from a function that gives those columns for a chunk of texts."""
     schema = StructType.fromDDL(fields)

@@ -1,10 +1,7 @@
-"""What the text classifiers share: bounded training samples and a small optimiser."""
+"""Bounded training samples for the text classifiers."""
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,8 +12,6 @@ from creditloom.llm.documents import whole_text
 from creditloom.operators.joins import join_summary
 from creditloom.runtime import small_table
 
-REMEMBERED_STEPS = 10
-
 
 def sample_texts(docs: DataFrame, max_docs: int, max_bytes: int, labels: DataFrame | None = None) -> DataFrame:
     """At most ``max_docs`` distinct whole texts of ``max_bytes`` together, chosen by their hash.
@@ -52,43 +47,3 @@ def flatten(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of a column of lists, and their bounds."""
     whole = column.combine_chunks()
     return whole.flatten().to_numpy(zero_copy_only=False), bounds_of(whole.value_lengths().to_numpy())
-
-
-def sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
-
-
-def log_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The summed logistic loss, and its slope in each logit."""
-    return float((np.logaddexp(0, logits) - labels * logits).sum()), sigmoid(logits) - labels
-
-
-def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int) -> np.ndarray:
-    """Take up to ``steps`` steps of L-BFGS (Nocedal, 1980) down a function that returns its value and gradient."""
-    point, (value, gradient), history = start, objective(start), deque(maxlen=REMEMBERED_STEPS)
-    for _ in range(steps):
-        step = -_scaled_by_curvature(gradient, history)
-        while (trial := objective(point + step))[0] > value + 1e-4 * (gradient @ step):
-            step = step / 2
-            if np.abs(step).max() < 1e-9:
-                return point
-        if step @ (trial[1] - gradient) > 1e-12:
-            history.append((step, trial[1] - gradient))
-        gain, point, (value, gradient) = value - trial[0], point + step, trial
-        if gain <= 1e-7 * abs(value):
-            break
-    return point
-
-
-def _scaled_by_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
-    if not history:
-        return gradient / max(np.linalg.norm(gradient), 1)
-    direction, weights = gradient.astype(float), []
-    for step, change in reversed(history):
-        weights.append(step @ direction / (step @ change))
-        direction -= weights[-1] * change
-    step, change = history[-1]
-    direction *= step @ change / (change @ change)
-    for (step, change), weight in zip(history, reversed(weights)):
-        direction += (weight - change @ direction / (step @ change)) * step
-    return direction

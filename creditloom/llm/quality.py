@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 
 from creditloom.llm.arrays import bounds_of, lists, run_of_item
 from creditloom.llm.documents import per_text, report
-from creditloom.llm.fitting import collect_encoded, flatten, log_loss, minimise, sample_texts, sigmoid
+from creditloom.llm.fitting import collect_encoded, flatten, sample_texts
 from creditloom.llm.layout import Layout, style_matrix
+from creditloom.llm.optimiser import log_loss, minimise, sigmoid
 
 PASSAGE_WORDS = 48
 WORD_BUCKETS = 32

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.llm.decontamination import SpacedSeeds
+from creditloom.llm.licences import LicenceModel
+from creditloom.llm.line_dedup import LineIndex
+from creditloom.llm.mixing import cyclic_weights, plan_mix
+from creditloom.llm.pii import PiiModel
+from creditloom.llm.pii_examples import made_up_examples
 from creditloom.llm.quality import QualityModel
 from creditloom.llm.quality_rules import QualityRules
+from creditloom.llm.repeats import remove_repeats
 from creditloom.llm.simhash import near_duplicate_groups
 from creditloom.llm.toxicity import ToxicityModel
 from creditloom.sources.tables import read_table
@@ -14,11 +21,65 @@ from creditloom.sources.tables import read_table
 DECISION_THRESHOLD = 0.3
 
 
+def licence_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's licence family, with the paragraphs that show it."""
+    docs = read_table(spark, input_dir, "documents")
+    return LicenceModel.fit(docs).scan(docs)
+
+
+def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that are certain by their format."""
+
+    def listed(spans: str) -> str:
+        return f"concat_ws(',', transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)))"
+
+    found = PiiModel.fit(made_up_examples(spark)).redact(read_table(spark, input_dir, "documents"))
+    counts = (
+        f"bigint(size(filter(certain, span -> span.kind = '{kind}'))) AS n_{kind}"
+        for kind in ("email", "ip", "card", "phone")
+    )
+    return found.selectExpr("*", "filter(spans, span -> span.certain) AS certain").selectExpr(
+        "doc_id", *counts, f"sha2({listed('certain')}, 256) AS base_sha256", f"{listed('spans')} AS spans"
+    )
+
+
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score each document's quality with a model that has not seen the labels of a fifth of them."""
     return _held_out_scores(spark, input_dir, QualityModel, "quality", _in_fold(0, of=5))
 
 
+def benchmark_overlaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the ``benchmark`` table, in how many windows, and of which items."""
+    found = SpacedSeeds().scan(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
+    items = "concat_ws(',', cast(item_ids AS array<string>)) AS items"
+    return found.selectExpr("doc_id", "contaminated", "bigint(size(starts)) AS n_windows", items)
+
+
+def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many words of each document a mix of the corpus's own size takes, when sources weigh 1, 2 and 3 in turn."""
+    docs = read_table(spark, input_dir, "documents")
+    plan = plan_mix(docs, cyclic_weights(docs))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "shard")
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return remove_repeats(read_table(spark, input_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def shared_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many lines each document loses to an earlier one, and a digest of the rest."""
+    docs = read_table(spark, input_dir, "documents")
+    rows = LineIndex.build(docs).deduplicate(docs)
+    return rows.selectExpr("doc_id", "n_lines", "bigint(size(dropped)) AS n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's SimHash, in hexadecimal, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, input_dir, "documents"))

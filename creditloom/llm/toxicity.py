@@ -1,7 +1,7 @@
 """Toxicity scores from a linear model on character n-grams scaled by naive Bayes log-count ratios.
 
-The model is that of Wang and Manning (2012) with a logistic loss. Spark counts the n-grams of the
-training texts and picks those that go with the label; only their presence in each text is collected.
+The model is that of Wang and Manning (2012) with a logistic loss, on n-grams within words. Spark counts
+those of the training texts and picks the ones that go with the label; only their presence is collected.
 Scoring is one pass over the texts without a shuffle.
 """
 
@@ -13,19 +13,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import distinct, lists, run_of_item
 from creditloom.llm.documents import CHUNK_BYTES, per_text, report
-from creditloom.llm.fitting import collect_encoded, flatten, log_loss, minimise, sample_texts, sigmoid
+from creditloom.llm.fitting import collect_encoded, flatten, sample_texts
+from creditloom.llm.optimiser import log_loss, minimise, sigmoid
 from creditloom.runtime import checkpoint
 
-NGRAM_LENGTHS = range(3, 6)
+NGRAM_LENGTHS = range(3, 11)
 HASH_BITS = 22
 # An odd multiplier near 2^32 divided by the golden ratio.
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 FIT_STEPS = 200
+# Beyond this many characters, a text needs more telling n-grams the longer it is.
+DAMPING_LENGTH = 1_000
+
+_ENCODED = "ngrams array<int>, damping double"
 
 
 @dataclass(frozen=True)
@@ -42,11 +48,11 @@ class ToxicityModel:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        max_docs: int = 20_000,
-        max_bytes: int = 2**27,
+        max_docs: int = 16_000,
+        max_bytes: int = 2**26,
         max_ngrams: int = 4_096,
-        min_chi_square: float = 25.0,
-        penalty: float = 100.0,
+        min_chi_square: float = 20.0,
+        penalty: float = 1.0,
     ) -> ToxicityModel:
         """Learn from at most ``max_docs`` texts, of ``max_bytes`` together, that ``labels`` marks 1 (toxic) or 0.
 
@@ -56,17 +62,15 @@ class ToxicityModel:
         """
         sample = checkpoint(sample_texts(docs, max_docs, max_bytes, labels))
         ngrams, ratios = _log_count_ratios(sample, max_ngrams, min_chi_square)
-        examples = collect_encoded(sample, per_text(partial(_ngram_lists, ngrams), "ngrams array<int>"))
+        examples = collect_encoded(sample, per_text(partial(_encode, ngrams), _ENCODED))
         (present, bounds), targets = flatten(examples["ngrams"]), examples["label"].to_numpy()
         rows, columns = run_of_item(bounds), np.searchsorted(ngrams, present)
+        values = ratios[columns] * examples["damping"].to_numpy()[rows]
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            intercept, coefficients = point[0], point[1:]
-            logits = intercept + np.bincount(rows, (ratios * coefficients)[columns], len(targets))
-            loss, slopes = log_loss(logits, targets)
-            pull = np.append(intercept / penalty, penalty * coefficients)
-            gradient = np.append(slopes.sum(), ratios * np.bincount(columns, slopes[rows], len(ngrams)))
-            return loss + pull @ point / 2, gradient + pull
+            loss, slopes = log_loss(point[0] + np.bincount(rows, values * point[1:][columns], len(targets)), targets)
+            gradient = np.append(slopes.sum(), np.bincount(columns, values * slopes[rows], len(ngrams)))
+            return loss + penalty * (point @ point) / 2, gradient + penalty * point
 
         fitted = minimise(objective, np.zeros(1 + len(ngrams)), FIT_STEPS)
         return cls(ngrams, ratios, fitted[1:], float(fitted[0]))
@@ -81,7 +85,7 @@ class ToxicityModel:
     def _scores(self, texts: pa.Array) -> dict[str, np.ndarray]:
         rows, present = _present_ngrams(self.ngrams, texts)
         weights = (self.ratios * self.coefficients)[np.searchsorted(self.ngrams, present)]
-        return {"score": sigmoid(self.intercept + np.bincount(rows, weights, len(texts)))}
+        return {"score": sigmoid(self.intercept + _damping(texts) * np.bincount(rows, weights, len(texts)))}
 
 
 def _log_count_ratios(sample: DataFrame, max_ngrams: int, min_chi_square: float) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +93,7 @@ def _log_count_ratios(sample: DataFrame, max_ngrams: int, min_chi_square: float)
     n, toxic_share = sample.agg(F.count("*"), F.avg("label")).first()
     if not n or toxic_share in (0, 1):
         return np.zeros(0, np.int64), np.zeros(0)
-    held = per_text(partial(_ngram_lists, None), "ngrams array<int>")["ngrams"]
+    held = per_text(partial(_encode, None), _ENCODED)["ngrams"]
     occurrences = sample.select("label", F.explode(held).alias("ngram"))
     counts = checkpoint(
         occurrences.groupBy("ngram").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
@@ -107,9 +111,14 @@ def _log_count_ratios(sample: DataFrame, max_ngrams: int, min_chi_square: float)
     return chosen["ngram"].to_numpy(), chosen["ratio"].to_numpy()
 
 
-def _ngram_lists(wanted: np.ndarray | None, texts: pa.Array) -> dict[str, pa.Array]:
+def _encode(wanted: np.ndarray | None, texts: pa.Array) -> dict[str, object]:
     rows, present = _present_ngrams(wanted, texts)
-    return {"ngrams": lists(present.astype(np.int32), np.searchsorted(rows, np.arange(len(texts) + 1)))}
+    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return {"ngrams": lists(present.astype(np.int32), bounds), "damping": _damping(texts)}
+
+
+def _damping(texts: pa.Array) -> np.ndarray:
+    return (1 + pc.utf8_length(texts).to_numpy() / DAMPING_LENGTH) ** -0.5
 
 
 def _present_ngrams(wanted: np.ndarray | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -118,22 +127,23 @@ def _present_ngrams(wanted: np.ndarray | None, texts: pa.Array) -> tuple[np.ndar
     if wanted is not None:
         is_wanted[wanted] = True
     pairs = []
-    for first_rows, last_rows, hashes in _hashed_ngrams(texts):
-        found = np.flatnonzero(is_wanted.take(hashes) & (first_rows == last_rows))
-        pairs.append(distinct(first_rows[found].astype(np.int64) << HASH_BITS | hashes[found]))
+    for rows, hashes, in_one_word in _hashed_ngrams(texts):
+        found = np.flatnonzero(is_wanted.take(hashes) & in_one_word)
+        pairs.append(distinct(rows[found].astype(np.int64) << HASH_BITS | hashes[found]))
     return np.divmod(distinct(np.concatenate(pairs)), 2**HASH_BITS)
 
 
 def _hashed_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Piece by piece, the texts in which each n-gram of the joined, lower-cased texts starts and ends, and its hash."""
+    """Piece by piece: each lower-cased n-gram's text and hash, and whether it has spaces at its ends only."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
     joined = "".join(padded)
-    all_rows = np.repeat(np.arange(len(padded), dtype=np.int32), [len(text) for text in padded])
+    rows = np.repeat(np.arange(len(padded), dtype=np.int32), [len(text) for text in padded])
     for start in range(0, len(joined), CHUNK_BYTES):
         piece = slice(start, start + CHUNK_BYTES + max(NGRAM_LENGTHS))
         characters = np.maximum(np.frombuffer(joined[piece].encode("utf-32-le"), np.uint32), ord(" "))
-        rows, hashes = all_rows[piece], characters * HASH_MULTIPLIER
-        for last in range(1, max(NGRAM_LENGTHS)):
-            hashes = (hashes[:-1] ^ characters[last:]) * HASH_MULTIPLIER
-            if last + 1 in NGRAM_LENGTHS:
-                yield rows[:-last], rows[last:], hashes >> (32 - HASH_BITS)
+        in_word, hashes = characters != ord(" "), characters * HASH_MULTIPLIER
+        hashes, in_one_word = (hashes[:-1] ^ characters[1:]) * HASH_MULTIPLIER, in_word[1:]
+        for length in NGRAM_LENGTHS:
+            hashes = (hashes[:-1] ^ characters[length - 1 :]) * HASH_MULTIPLIER
+            in_one_word = in_one_word[:-1] & in_word[length - 2 : -1]
+            yield rows[piece], hashes >> (32 - HASH_BITS), in_one_word
