@@ -1,8 +1,8 @@
 """Quality rules: label each line content or boilerplate, and keep documents that are mostly content.
 
 A conditional random field labels the lines. It learns from the lines of a sample that plain rules
-can label with confidence, and from one page labelled by hand. Lines that the rules leave open, such
-as headings and short sentences, are then decided by their looks and by their neighbours.
+can label with confidence, and from made-up pages. Lines that the rules leave open, such as
+headings and short sentences, are then decided by their looks and by their neighbours.
 """
 
 from __future__ import annotations
@@ -18,32 +18,7 @@ from creditloom.llm.crf import UNLABELLED, ChainCrf
 from creditloom.llm.documents import per_text, report
 from creditloom.llm.fitting import collect_encoded, flatten, sample_texts
 from creditloom.llm.layout import KIND, Layout, style_matrix
-
-BOILERPLATE, CONTENT = 0, 1
-
-# A made-up page, so that both labels are learned even from a corpus that lacks one of them.
-LABELLED_PAGE = [
-    (BOILERPLATE, "Home | News | Sport | Weather | Contact"),
-    (BOILERPLATE, "Sign In"),
-    (BOILERPLATE, "Home > Travel > Europe > Rivers"),
-    (BOILERPLATE, "SUBSCRIBE NOW!! LIMITED OFFER!! DO NOT MISS OUT ON THIS!!"),
-    (CONTENT, "The river rises in the hills north of the town and reaches the sea after a slow week."),
-    (CONTENT, "Few boats use it."),
-    (CONTENT, "In 1887 a flood carried off the old bridge, and the ferry (which still runs) took its place."),
-    (CONTENT, "most of the people who live along the banks have never seen the spring where it begins"),
-    (CONTENT, "Herons, otters and kingfishers returned once the tanneries closed."),
-    (BOILERPLATE, "*** *** *** ### *** *** ***"),
-    (BOILERPLATE, "cheap cheap cheap flights flights flights book book book now now now"),
-    (BOILERPLATE, "win$$$ big%%% prizes&&& every### day*** with$$$ our%%% lucky&&& draw###"),
-    (CONTENT, '"We used to swim here every summer," said the keeper of the lock, who is now retired.'),
-    (CONTENT, "Der Fluss friert nur in sehr kalten Wintern vollständig zu."),
-    (CONTENT, "Is the water safe to drink? Nobody has tested it lately, so walkers carry their own"),
-    (CONTENT, "It is worth the trip!"),
-    (BOILERPLATE, "rivers | walking | history | wildlife | bridges | ferries | floods | holidays | maps |"),
-    (BOILERPLATE, "1 2 3 4 5 6 7 8 9 10 Next >>"),
-    (BOILERPLATE, "Privacy Policy Terms Of Use Cookie Settings Site Map Careers"),
-    (BOILERPLATE, '<div class="footer"> {{ links }} </div>'),
-]
+from creditloom.llm.page_examples import BOILERPLATE, CONTENT, made_up_pages
 
 _FINDINGS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -67,11 +42,12 @@ class QualityRules:
         examples = collect_encoded(sample, per_text(_training_lines, "features array<float>, labels array<tinyint>"))
         (features, _), (labels, bounds) = flatten(examples["features"]), flatten(examples["labels"])
 
-        page_labels, page_lines = zip(*LABELLED_PAGE)
-        page = Layout(pa.array(["\n".join(page_lines)]))
-        labels = np.append(labels, page_labels)
-        features = np.append(features, _line_features(page.style(page.line_words))).reshape(len(labels), -1)
-        return cls(ChainCrf.fit(features.astype(float), labels, np.append(bounds, len(labels)), penalty))
+        pages = made_up_pages()
+        layout = Layout(pa.array(["\n".join(line for _, line in page) for page in pages]))
+        bounds = np.append(bounds, len(labels) + layout.text_lines[1:])
+        labels = np.append(labels, [label for page in pages for label, _ in page])
+        features = np.append(features, _line_features(layout.style(layout.line_words))).reshape(len(labels), -1)
+        return cls(ChainCrf.fit(features.astype(float), labels, bounds, penalty))
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """For every row, ``doc_id`` and the measures and verdict of its whole text.
