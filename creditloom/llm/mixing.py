@@ -80,15 +80,21 @@ def plan_mix(
     )
 
     in_line = Window.partitionBy("origin", "shard").orderBy("draw", "row_key").rowsBetween(Window.unboundedPreceding, 0)
-    spanned = f"sequence(place DIV {block}, (place + size - 1) DIV {block})"
-    drawn = f"filter({spanned}, number -> size > 0 AND {priority('number')} <= last_drawn)"
-    bounds = f"greatest(number * {block} - place, 0) AS start, least((number + 1) * {block} - place, size) AS end"
+
+    def edges(neighbour: str, outermost: str) -> str:
+        """The drawn blocks of a text that are its outermost or whose neighbour on that side is not drawn."""
+        is_edge = f"number = {outermost} OR {priority(neighbour)} > last_drawn"
+        return f"filter(sequence(first, last), number -> size > 0 AND {priority('number')} <= last_drawn AND ({is_edge}))"
+
+    bounds = f"greatest(low * {block} - place, 0) AS start, least((high + 1) * {block} - place, size) AS end"
+    excerpts = f"zip_with({edges('number - 1', 'first')}, {edges('number + 1', 'last')}, (low, high) -> struct({bounds}))"
     return (
         lots.join(choices, ["origin", "shard"])
         .withColumn("lot_end", F.sum(F.col("size") * F.col("copies")).over(in_line))
         .selectExpr("*", "explode(sequence(1, copies)) AS copy")
         .selectExpr("*", "lot_end - copy * size AS place")
-        .selectExpr("*", f"transform({drawn}, number -> struct({bounds})) AS excerpts")
+        .selectExpr("*", f"place DIV {block} AS first", f"(place + size - 1) DIV {block} AS last")
+        .selectExpr("*", f"{excerpts} AS excerpts")
         .selectExpr(
             *("doc_id", "row_key", "origin.source", "shard", "size", "source_size", "target", "passes", "excerpts"),
             "aggregate(excerpts, passes * size, (total, excerpt) -> total + excerpt.end - excerpt.start) AS taken",
@@ -157,7 +163,7 @@ def _targets(units: DataFrame, weights: DataFrame, share: float, max_passes: int
         .selectExpr("*", "least(most, weight * max(level) OVER ()) AS target")
         .selectExpr(
             *("origin", "source_size", "source_rows", "target"),
-            *("target = most AS exhausted", "IF(target = most, 0, target) AS votes"),
+            *("target = most AND most > 0 AS exhausted", "IF(target = most, 0, target) AS votes"),
         )
     )
 
