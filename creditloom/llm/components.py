@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.joins import join_summary
-from creditloom.runtime import checkpoint
+from creditloom.runtime import checkpoint, materialize
 
 LINK_SCHEMA = "node bigint, root bigint"
 LINKS_PER_BLOCK = 500_000
@@ -26,7 +26,7 @@ def component_roots(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) ->
     Those take a minimum per node, so a hub's neighbours are never gathered.
     """
     while True:
-        links = checkpoint(links.distinct())
+        links = materialize(links.distinct())
         blocks = links.coalesce(max(math.ceil(links.count() / links_per_block), 1))
         links = checkpoint(blocks.mapInArrow(partial(shrink_to_stars, links_per_block=links_per_block), LINK_SCHEMA))
         if _are_stars(links):

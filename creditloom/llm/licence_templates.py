@@ -6,7 +6,7 @@ FRAMES = (
     "This work is licensed under a {}",
     "Released under the {}",
     "Distributed under the terms of the {}",
-    "Text is available under {}",
+    "Available under {}",
     "Use of this source code is governed by the {}",
 )
 

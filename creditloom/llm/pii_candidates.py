@@ -123,7 +123,7 @@ def features() -> dict[str, Column]:
         "cued": F.coalesce(*(F.when(F.col("kind") == kind, announced(cues)) for kind, cues in CUES.items())),
         "cued_otherwise": announced(OTHER_CUES),
         "has_unit": after.rlike(rf"^ ?(?:{'|'.join(UNITS)})\b"),
-        "glued": before.rlike(r"[a-z0-9_]-?\z") | after.rlike("^-?[a-z0-9_]"),
+        "glued": before.rlike(r"(?:\w-?|\d[.,/])\z") | after.rlike(r"^(?:-?\w|[.,/]\d)"),
     }
 
 
