@@ -10,10 +10,9 @@ would crowd a bucket are dealt by a hash of all their bytes instead.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +30,17 @@ from creditloom.llm.suffixes import (
     repeated_spans,
     single_windows,
 )
-from creditloom.runtime import cores, default_settings
+from creditloom.runtime import default_settings, parallelism
 
 # Crowded anchors are found on a sample that expects this many of their segments. It only steers the dealing.
 PROBES_PER_CROWD = 50
 MOST_CROWDED_ANCHORS = 2**16
 # Within a bucket, this many bits tell nearly all anchors apart.
 ANCHOR_BITS = 24
+COMPRESSION_LEVEL = 5
 
 _BLOCK_SCHEMA = "bucket bigint, numbers binary, content binary"
-# The blocks are larger than the corpus, so their shuffle files go as soon as the spans are stored.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPAN_SCHEMA = ", ".join(f"{name} bigint" for name in SPAN_COLUMNS)
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, piece_bytes: int = 2**22) -> DataFrame:
@@ -64,15 +63,17 @@ def remove_repeats(docs: DataFrame, window: int = 50, piece_bytes: int = 2**22)
     rows = docs.select("doc_id", key, whole_text().cast("binary").alias("text"))
     texts = rows.select("row_key.*", "text")
 
-    buckets = max(math.ceil((n_bytes or 0) / piece_bytes), cores(docs.sparkSession))
+    tasks = parallelism(docs.sparkSession)
+    buckets = tasks * max(round((n_bytes or 0) / (tasks * piece_bytes)), 1)
     sorter = _Sorter(window, piece_bytes, buckets, _crowded_anchors(texts, window, piece_bytes))
-
-    def sort_bucket(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch for spans in sorter.sort(blocks) for batch in spans.to_batches())
-
-    with default_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        dealt = texts.mapInArrow(sorter.deal, _BLOCK_SCHEMA).groupBy("bucket")
-        spans = dealt.applyInArrow(sort_bucket, ", ".join(f"{name} bigint" for name in SPAN_COLUMNS))
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(piece_bytes),
+        # The blocks are larger than the corpus, so their shuffle files go as soon as the spans are stored.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    with default_settings(docs.sparkSession, settings):
+        dealt = texts.mapInArrow(sorter.deal, _BLOCK_SCHEMA).repartitionById(tasks, F.col("bucket").cast("int"))
+        spans = dealt.sortWithinPartitions("bucket").mapInArrow(sorter.sort, _SPAN_SCHEMA)
         packed = F.expr("sort_array(collect_set(shiftleft(start, 32) + end)) AS spans")
         marked = with_notes(rows, spans.groupBy(F.struct("id", "variant").alias("row_key")).agg(packed))
 
@@ -91,28 +92,38 @@ class _Sorter:
     crowded: np.ndarray
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for segments in _segments(batches, self.window, self.piece_bytes):
-            segments, settled = collapse_copies(segments)
-            if (is_crowded := np.isin(segments["anchor"], self.crowded)).any():
-                windows, copies = collapse_copies(single_windows(segments.filter(is_crowded), self.window))
-                segments = pa.concat_tables([segments.filter(~is_crowded), windows])
-                settled = pa.concat_tables([settled, copies])
-
-            digits, buckets = np.divmod(segments["anchor"].to_numpy(), self.buckets)
-            order = np.argsort(buckets, kind="stable")
-            numbers = np.array([*segments.select(SPAN_COLUMNS).columns, digits % 2**ANCHOR_BITS])[:, order]
-            data, bounds = flat_bytes(segments["content"].take(order).combine_chunks())
-            blocks = [(buckets[0], compress(_byte_planes(np.array(settled.columns))), None)]
-            for first, last in pairwise([*np.flatnonzero(opens_run(buckets[order])), len(order)]):
-                content = compress(data[bounds[first] : bounds[last]])
-                blocks.append((buckets[order[first]], compress(_byte_planes(numbers[:, first:last])), content))
-            yield pa.record_batch(list(zip(*blocks)), ["bucket", "numbers", "content"])
-
-    def sort(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Turn texts into blocks, one per piece and bucket."""
+        return map(self._blocks, _segments(batches, self.window, self.piece_bytes))
+
+    def sort(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn blocks that come in order of their buckets into the spans to remove."""
+        blocks = (block for batch in batches for block in batch.to_pylist())
+        for _, bucket in groupby(blocks, lambda block: block["bucket"]):
+            for spans in self._spans(bucket):
+                yield from spans.to_batches()
+
+    def _blocks(self, segments: pa.Table) -> pa.RecordBatch:
+        segments, settled = collapse_copies(segments)
+        if (is_crowded := np.isin(segments["anchor"], self.crowded)).any():
+            windows, copies = collapse_copies(single_windows(segments.filter(is_crowded), self.window))
+            segments = pa.concat_tables([segments.filter(~is_crowded), windows])
+            settled = pa.concat_tables([settled, copies])
+
+        digits, buckets = np.divmod(segments["anchor"].to_numpy(), self.buckets)
+        order = np.argsort(buckets, kind="stable")
+        numbers = np.array([*segments.select(SPAN_COLUMNS).columns, digits % 2**ANCHOR_BITS])[:, order]
+        data, bounds = flat_bytes(segments["content"].take(order).combine_chunks())
+        compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL).compress
+        blocks = [(buckets[0], compress(_byte_planes(np.array(settled.columns))), None)]
+        for first, last in pairwise([*np.flatnonzero(opens_run(buckets[order])), len(order)]):
+            content = compress(data[bounds[first] : bounds[last]])
+            blocks.append((buckets[order[first]], compress(_byte_planes(numbers[:, first:last])), content))
+        return pa.record_batch(list(zip(*blocks)), ["bucket", "numbers", "content"])
+
+    def _spans(self, blocks: Iterable[dict]) -> Iterator[pa.Table]:
         decompress = zstandard.ZstdDecompressor().decompress
         held, size, room = [], 0, 6 * self.piece_bytes
-        for block in (block for batch in batches for block in batch.to_pylist()):
+        for block in blocks:
             if block["content"] is None:
                 yield pa.table(_numbers(decompress(block["numbers"]), SPAN_COLUMNS))
                 continue
@@ -134,9 +145,9 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int, piece_bytes: int)
     """All segments of the texts, piece by piece, however long a single text is."""
     for texts in batches:
         windows = len(flat_bytes(texts["text"])[0]) - window + 1
-        for first in range(0, windows, piece_bytes):
-            if len(segments := cut_segments(texts, first, min(first + piece_bytes, windows), window)):
-                yield segments
+        if windows > 0:
+            edges = np.linspace(0, windows, max(round(windows / piece_bytes), 1) + 1, dtype=int).tolist()
+            yield from filter(len, (cut_segments(texts, first, last, window) for first, last in pairwise(edges)))
 
 
 def _crowded_anchors(texts: DataFrame, window: int, piece_bytes: int) -> np.ndarray:
