@@ -37,10 +37,14 @@ def made_up_pages(count: int = 200, lines: int = 12, seed: int = 0) -> list[list
             label ^= draws.random() < SWITCH_CHANCE
             start = draws.randrange(len(PROSE))
             words = (PROSE * 2)[start : start + draws.choice(LINE_LENGTHS)]
-            pages[-1].append((label, " ".join(words) if label == CONTENT else _spoilt(words, draws)))
+            pages[-1].append((label, (_plain if label == CONTENT else _spoilt)(words, draws)))
     return pages
 
 
+def _plain(words: list[str], draws: random.Random) -> str:
+    return draws.choice([" ".join(words), f"{' '.join(words[1:]).capitalize().rstrip('.,')}."])
+
+
 def _spoilt(words: list[str], draws: random.Random) -> str:
     return draws.choice(
         [
