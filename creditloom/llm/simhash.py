@@ -26,7 +26,7 @@ from creditloom.llm.components import LINK_SCHEMA, component_roots, shrink_to_st
 from creditloom.llm.documents import keyed_rows, per_text, row_key
 from creditloom.operators.columns import union_all
 from creditloom.operators.joins import join_lookup, join_summary
-from creditloom.runtime import checkpoint
+from creditloom.runtime import checkpoint, parallelism
 
 BITS = 64
 HASH_SEED = 42
@@ -108,7 +108,10 @@ def _grouped(docs: DataFrame, shingle_words: int, distance: int, bucket_size: in
 
     computed = per_text(fingerprints, "value bigint")["value"]
     rows = checkpoint(docs.select("doc_id", row_key(), computed.alias("fingerprint")))
-    links = close_links(checkpoint(rows.select("fingerprint").distinct()), distance, bucket_size)
+    # Each fingerprint becomes dozens of rows, so adaptive execution must not merge these tasks by their size.
+    tasks = parallelism(docs.sparkSession)
+    spread = rows.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
+    links = close_links(checkpoint(spread), distance, bucket_size)
     rooted = rows.join(component_roots(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
