@@ -69,7 +69,8 @@ def _grow(binned: list, rows: np.ndarray, slopes: np.ndarray, curvatures: np.nda
     if best is None:
         return float(-LEARNING_RATE * slope / (curvature + LEAF_PENALTY))
     feature, threshold, low = best
-    return Split(feature, threshold, *(_grow(binned, rows[side], slopes, curvatures, depth - 1) for side in (low, ~low)))
+    branches = (_grow(binned, rows[side], slopes, curvatures, depth - 1) for side in (low, ~low))
+    return Split(feature, threshold, *branches)
 
 
 def _leaf_values(node: Split | float, features: np.ndarray) -> np.ndarray:

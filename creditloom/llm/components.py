@@ -34,7 +34,9 @@ def component_roots(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) ->
         links = _small_star(checkpoint(_large_star(links)))
 
 
-def shrink_to_stars(links: Iterator[pa.RecordBatch], links_per_block: int = LINKS_PER_BLOCK) -> Iterator[pa.RecordBatch]:
+def shrink_to_stars(
+    links: Iterator[pa.RecordBatch], links_per_block: int = LINKS_PER_BLOCK
+) -> Iterator[pa.RecordBatch]:
     """Replace each block of a stream of links by links to the smallest node that the block connects them to."""
     block, size = [], 0
     for batch in links:
@@ -75,4 +77,5 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of those."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    return join_summary(links, smallest, "node").selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
+    joined = join_summary(links, smallest, "node")
+    return joined.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")

@@ -1,4 +1,4 @@
-"""The wording of licence notices: the templates that predictions are compared with, and text that only resembles them."""
+"""The wording of licence notices: templates to compare predictions with, and text that only resembles them."""
 
 # Ways of saying that a licence applies.
 FRAMES = (
@@ -86,7 +86,7 @@ TEMPLATES = [
 ]
 
 # Notices of licences outside the families, and made-up sentences that use the same words for other things.
-OTHER_LICENCES = ("Zlib License", "Artistic License, Version 2.0", "Eclipse Public License 1.0", "Open Font Licence 4.0")
+OTHER_LICENCES = ("Zlib License", "Artistic License, Version 2.0", "Eclipse Public License 1.0", "Open Font Licence")
 NEAR_MISSES = (
     *(frame.format(name) for name in OTHER_LICENCES for frame in FRAMES),
     "SPDX-License-Identifier: Zlib",

@@ -181,7 +181,9 @@ def _coded(words: pa.Array, tokens: Tokens, byte_bounds: np.ndarray) -> tuple[np
     return np.append(rows, rows[pairs]), np.append(numbers, (numbers[pairs] + 1) * len(words) + numbers[pairs + 1])
 
 
-def _examples(families: list[str], notices: list[tuple[str, str]], prose: list[str], seed: int) -> list[tuple[int, str]]:
+def _examples(
+    families: list[str], notices: list[tuple[str, str]], prose: list[str], seed: int
+) -> list[tuple[int, str]]:
     """Shuffled pairs of a family's number and a paragraph: the prose, and notices that lose words or sit in prose."""
     draws, examples = random.Random(seed), [(0, line) for line in ["", *prose]]
     for number, family in enumerate(families):
@@ -210,7 +212,10 @@ def _cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.nd
     return -np.log(chances[is_label].clip(1e-300)).sum(), chances - is_label
 
 
-def _regression(ngrams: Ngrams, examples: list[tuple[int, str]], classes: int, penalty: float) -> tuple[np.ndarray, ...]:
+def _regression(
+    ngrams: Ngrams, examples: list[tuple[int, str]], classes: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and biases of the classes, under a penalty on their squares."""
     labels, texts = zip(*examples)
     rows, columns = ngrams.in_texts(texts)
 

@@ -70,7 +70,7 @@ class LineIndex:
         return self._updated(self.references.unionByName(added), added, keys_per_shard)
 
     def delete(self, docs: DataFrame, keys_per_shard: int = CAPACITY) -> LineIndex:
-        """Forget the documents with these ``doc_id``s, so that the next holder owns their lines. Unknown ids are fine."""
+        """Forget the documents with these ids, so that the next holder owns their lines. Unknown ids are ignored."""
         ids = docs.select(precedence().alias("id"))
         removed = materialize(self.references.join(ids, "id", "left_semi"))
         return self._updated(self.references.join(ids, "id", "left_anti"), removed, keys_per_shard)
@@ -115,7 +115,7 @@ class LineIndex:
         copies = checkpoint(lines.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("copies")))
         copy = F.pmod(F.xxhash64("row_key", "line", F.spark_partition_id()), "copies")
         probes = join_lookup(lines, copies, "shard", lookup_rows=self.shards).withColumn("copy", copy)
-        filters = self.filters.join(copies, "shard").selectExpr("shard", "slots", "explode(sequence(0, copies - 1)) copy")
+        filters = self.filters.join(copies, "shard").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
         groups = probes.groupBy("shard", "copy").cogroup(checkpoint(filters).groupBy("shard", "copy"))
         suspects = groups.applyInArrow(_passing, probes.schema)
         dropped = suspects.join(self.counts.where(_SHARED), KEY).where("row_key.id != owner")

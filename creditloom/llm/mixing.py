@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.sql import exprs
 from creditloom.llm.documents import WORD, row_key, whole_text
 from creditloom.operators.joins import join_lookup
 from creditloom.runtime import checkpoint
@@ -60,55 +61,17 @@ def plan_mix(
     )
     lots = _dealt(join_lookup(units, checkpoint(quotas), "origin", lookup_rows=n_sources), seed)
     shards = lots.groupBy("origin", "shard", "exhausted", "house").agg(F.expr("sum(size * copies) AS votes"))
-
-    def priority(number: str) -> str:
-        """A shard's last block may be short, so it is drawn last."""
-        return f"struct(({number} + 1) * {block} > shard_size, xxhash64({seed}, origin, shard, {number}))"
-
-    all_blocks = f"transform(sequence(0, shard_size DIV {block}), number -> {priority('number')})"
-    choices = (
-        apportion(shards, ["origin"], "shard")
-        .selectExpr("*", "greatest(votes, 1) AS shard_size", f"{max_passes} * votes AS most")
-        .selectExpr("*", f"IF(exhausted, most, least(seats * {block}, most)) AS quota")
-        .selectExpr(
-            "origin",
-            "shard",
-            "shard_size",
-            "int(quota DIV shard_size) AS passes",
-            f"get(sort_array({all_blocks}), int(round(quota % shard_size / {block})) - 1) AS last_drawn",
-        )
-    )
-
-    in_line = Window.partitionBy("origin", "shard").orderBy("draw", "row_key").rowsBetween(Window.unboundedPreceding, 0)
-
-    def edges(neighbour: str, outermost: str) -> str:
-        """The drawn blocks of a text that are its outermost or whose neighbour on that side is not drawn."""
-        is_edge = f"number = {outermost} OR {priority(neighbour)} > last_drawn"
-        return f"filter(sequence(first, last), number -> size > 0 AND {priority('number')} <= last_drawn AND ({is_edge}))"
-
-    bounds = f"greatest(low * {block} - place, 0) AS start, least((high + 1) * {block} - place, size) AS end"
-    excerpts = f"zip_with({edges('number - 1', 'first')}, {edges('number + 1', 'last')}, (low, high) -> struct({bounds}))"
-    return (
-        lots.join(choices, ["origin", "shard"])
-        .withColumn("lot_end", F.sum(F.col("size") * F.col("copies")).over(in_line))
-        .selectExpr("*", "explode(sequence(1, copies)) AS copy")
-        .selectExpr("*", "lot_end - copy * size AS place")
-        .selectExpr("*", f"place DIV {block} AS first", f"(place + size - 1) DIV {block} AS last")
-        .selectExpr("*", f"{excerpts} AS excerpts")
-        .selectExpr(
-            *("doc_id", "row_key", "origin.source", "shard", "size", "source_size", "target", "passes", "excerpts"),
-            "aggregate(excerpts, passes * size, (total, excerpt) -> total + excerpt.end - excerpt.start) AS taken",
-        )
-    )
+    quotas_per_shard = _last_drawn(apportion(shards, ["origin"], "shard"), block, max_passes, seed)
+    return _taken(lots.join(quotas_per_shard, ["origin", "shard"]), block, seed)
 
 
 def mixed_texts(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: ``doc_id``, ``text``, ``source``, ``shard``, ``epoch`` and ``n_words`` for each pass or excerpt."""
+    """The mix itself: a row for each pass or excerpt, with its ``text``, its ``epoch`` from 0, and its ``n_words``."""
     texts = docs.select(row_key(), whole_text().alias("text")).distinct()
     spaced_words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
     whole = "transform(array_repeat(text, passes), (piece, epoch) -> struct(piece, epoch, size))"
-    excerpt = "concat_ws('', slice(words, int(part.start) + 1, int(part.end - part.start)))"
-    excerpts = f"transform(excerpts, part -> struct({excerpt} AS piece, passes AS epoch, part.end - part.start AS size))"
+    excerpt = "concat_ws('', slice(words, int(part.start) + 1, int(part.end - part.start))) AS piece"
+    excerpts = f"transform(excerpts, part -> struct({excerpt}, passes AS epoch, part.end - part.start AS size))"
     return (
         plan.where("taken > 0")
         .join(texts, "row_key")
@@ -149,7 +112,7 @@ def apportion(parties: DataFrame, by: Sequence[str], name: str) -> DataFrame:
 
 def _targets(units: DataFrame, weights: DataFrame, share: float, max_passes: int) -> DataFrame:
     """Each source's target. It is ``exhausted`` if that is all it can give; the others' targets are their ``votes``."""
-    sizes = units.groupBy("origin").agg(F.expr("sum(size * copies) AS source_size"), F.sum("copies").alias("source_rows"))
+    sizes = units.groupBy("origin").agg(*exprs("sum(size * copies) AS source_size", "sum(copies) AS source_rows"))
     positive = weights.where("weight > 0").groupBy(F.struct("source").alias("origin"))
     # Sources run dry in this order. Supposing any number of them dry gives a lower bound on the words
     # per unit of weight, and supposing the right number gives the true value.
@@ -176,3 +139,48 @@ def _dealt(units: DataFrame, seed: int) -> DataFrame:
         .withColumn("draw", F.expr(f"xxhash64({seed}, row_key, first_copy)"))
         .withColumn("shard", F.expr("pmod(draw, n_shards)"))
     )
+
+
+def _priority(number: str, block: int, seed: int) -> str:
+    """SQL for the order in which a shard's blocks are drawn. Its last block may be short, so it comes last."""
+    return f"struct(({number} + 1) * {block} > shard_size, xxhash64({seed}, origin, shard, {number}))"
+
+
+def _last_drawn(shards: DataFrame, block: int, max_passes: int, seed: int) -> DataFrame:
+    """Each shard's quota as whole ``passes`` and the priority of the last block drawn beyond them, null for none."""
+    all_blocks = f"transform(sequence(0, shard_size DIV {block}), number -> {_priority('number', block, seed)})"
+    return (
+        shards.selectExpr("*", "greatest(votes, 1) AS shard_size", f"{max_passes} * votes AS most")
+        .selectExpr("*", f"IF(exhausted, most, least(seats * {block}, most)) AS quota")
+        .selectExpr(
+            *("origin", "shard", "shard_size", "int(quota DIV shard_size) AS passes"),
+            f"get(sort_array({all_blocks}), int(round(quota % shard_size / {block})) - 1) AS last_drawn",
+        )
+    )
+
+
+def _taken(lots: DataFrame, block: int, seed: int) -> DataFrame:
+    """Line up each shard's rows, and give each the stretches of its words that lie in drawn blocks."""
+
+    def is_drawn(number: str) -> str:
+        return f"{_priority(number, block, seed)} <= last_drawn"
+
+    def edges(neighbour: str, outermost: str) -> str:
+        """The drawn blocks of a text that are its outermost or whose neighbour on that side is not drawn."""
+        is_edge = f"number = {outermost} OR NOT {is_drawn(neighbour)}"
+        return f"filter(sequence(first, last), number -> size > 0 AND {is_drawn('number')} AND ({is_edge}))"
+
+    in_line = Window.partitionBy("origin", "shard").orderBy("draw", "row_key").rowsBetween(Window.unboundedPreceding, 0)
+    bounds = f"greatest(low * {block} - place, 0) AS start, least((high + 1) * {block} - place, size) AS end"
+    lows, highs = edges("number - 1", "first"), edges("number + 1", "last")
+    return (
+        lots.withColumn("lot_end", F.sum(F.col("size") * F.col("copies")).over(in_line))
+        .selectExpr("*", "explode(sequence(1, copies)) AS copy")
+        .selectExpr("*", "lot_end - copy * size AS place")
+        .selectExpr("*", f"place DIV {block} AS first", f"(place + size - 1) DIV {block} AS last")
+        .selectExpr("*", f"zip_with({lows}, {highs}, (low, high) -> struct({bounds})) AS excerpts")
+        .selectExpr(
+            *("doc_id", "row_key", "origin.source", "shard", "size", "source_size", "target", "passes", "excerpts"),
+            "aggregate(excerpts, passes * size, (total, excerpt) -> total + excerpt.end - excerpt.start) AS taken",
+        )
+    )

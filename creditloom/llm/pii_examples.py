@@ -11,6 +11,7 @@ from creditloom.llm.pii_candidates import CUES, KINDS, OTHER_CUES, UNITS
 
 # In the formats, # stands for a digit, ~ for a hexadecimal digit and ? for a letter. The card and
 # account numbers that are written out are published test numbers.
+WILDCARDS = {"#": "0123456789", "~": "0123456789abcdef", "?": "aeioulmnrst"}
 
 # Formats that are personal data unless their context says otherwise.
 DISTINCTIVE = {
@@ -58,13 +59,16 @@ def made_up_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
         return F.coalesce(*(F.when(F.col("kind") == kind, pick(purpose, own)) for kind, own in options.items()))
 
     def filled(character: Column, place: Column) -> Column:
-        alphabet = F.create_map(*map(F.lit, ("#", "0123456789", "~", "0123456789abcdef", "?", "aeioulmnrst")))[character]
+        alphabet = F.map_from_arrays(F.lit([*WILDCARDS]), F.lit([*WILDCARDS.values()]))[character]
         choice = F.pmod(F.xxhash64("doc_id", place), F.length(alphabet))
         return F.coalesce(F.substr(alphabet, choice + 1, F.lit(1)), character)
 
     style, context = F.col("style"), F.col("context")
-    formats = F.when(style == "distinctive", pick_for_kind("format", DISTINCTIVE))
-    formats = formats.when(style == "ambiguous", pick_for_kind("format", AMBIGUOUS)).otherwise(pick("format", LOOKALIKES))
+    formats = (
+        F.when(style == "distinctive", pick_for_kind("format", DISTINCTIVE))
+        .when(style == "ambiguous", pick_for_kind("format", AMBIGUOUS))
+        .otherwise(pick("format", LOOKALIKES))
+    )
     cue = F.when(context == "cue", pick_for_kind("cue", CUES)).when(context == "other cue", pick("cue", OTHER_CUES))
     unit = F.when(context == "unit", F.concat(F.lit(" "), pick("unit", UNITS)))
     personal = ((style != "lookalike") & (context == "cue")) | ((style == "distinctive") & (context == "plain"))

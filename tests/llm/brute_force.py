@@ -102,7 +102,8 @@ def certain_spans(text):
         return [int(digit) for digit in re.findall("[0-9]", value)]
 
     def luhn(value):
-        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1])) % 10 == 0
+        terms = (digit * (1 + place % 2) for place, digit in enumerate(digits(value)[::-1]))
+        return sum(sum(divmod(term, 10)) for term in terms) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),

@@ -26,7 +26,8 @@ def test_attention_gradient_matches_finite_differences():
 
     nudges = 1e-6 * np.eye(len(weights.flat()))
     numeric = [(loss(weights.flat() + nudge)[0] - loss(weights.flat() - nudge)[0]) / 2e-6 for nudge in nudges]
-    assert Pooling(weights, passages, bounds).gradient(loss(weights.flat())[1]).flat() == pytest.approx(numeric, abs=1e-6)
+    gradient = Pooling(weights, passages, bounds).gradient(loss(weights.flat())[1])
+    assert gradient.flat() == pytest.approx(numeric, abs=1e-6)
 
 
 def test_attention_finds_the_one_passage_that_spoils_a_document(spark):

@@ -38,12 +38,14 @@ def test_wrapped_and_late_notices_are_located(spark, model):
     (row,) = model.scan(table(spark, [(1, f"{opening}\n{header}\n\nAll rights reserved.")])).collect()
     first = opening.count("\n") + 1
     assert row.families == ["MIT", "proprietary"]
-    assert [(notice.line, notice.similarity) for notice in row.notices] == [(first, 1), (first + header.count("\n") + 2, 1)]
+    assert [notice.line for notice in row.notices] == [first, first + header.count("\n") + 2]
+    assert [notice.similarity for notice in row.notices] == [1, 1]
 
 
 def test_a_prediction_unlike_every_template_is_not_confirmed(spark, model):
     (row,) = model.scan(table(spark, [(1, "We argued about the GNU Affero AGPL all night.")])).collect()
-    assert row.licence == "unknown" and [(notice.family, notice.confirmed) for notice in row.notices] == [("AGPL", False)]
+    assert row.licence == "unknown"
+    assert [(notice.family, notice.confirmed) for notice in row.notices] == [("AGPL", False)]
 
 
 def test_odd_rows_and_empty_tables(spark, model, odd_docs, no_docs):

@@ -36,7 +36,7 @@ def test_odd_rows_match_brute_force(odd_docs, monkeypatch):
 
 
 def test_insertions_and_deletions_give_the_index_of_the_documents_left(spark, tmp_path):
-    rows = [(number, f"{prose(number % 4, 20)}\n{prose(100 + number // 2, 10)}\nown {number:10}") for number in range(12)]
+    rows = [(n, f"{prose(n % 4, 20)}\n{prose(100 + n // 2, 10)}\nown {n:10}") for n in range(12)]
     first, later = table(spark, rows[6:]), table(spark, rows[:8])
     whole = LineIndex.build(first, keys_per_shard=4).insert(later, keys_per_shard=4)
     assert bag(whole.deduplicate(table(spark, rows))) == bag(brute_force.without_shared_lines(rows))

@@ -43,7 +43,8 @@ def test_format_and_context_decide_the_other_spans(spark, model):
         "Pay to NL91 ABNA 0417 1643 00 soon, ssn 078-05-1120": "Pay to [IBAN] soon, ssn [SSN]",
         "It came from 2001:db8::8a2e:370 twice": "It came from [IP] twice",
     }
-    clean = ["Your order 2025550143 has left.", "It is 4111111111111112 now", "On 2021-03-04 at 12:30:15, 1500 km (1999)"]
+    clean = ["Your order 2025550143 has left.", "It is 4111111111111112 now"]
+    clean += ["On 2021-03-04 at 12:30:15, 1500 km (1999)"]
     expected |= dict(zip(clean, clean))
     rows = sorted(model.redact(table(spark, enumerate(expected))).collect())
     assert [row.redacted for row in rows] == list(expected.values())
@@ -61,7 +62,8 @@ def test_odd_rows_and_empty_tables(spark, model, odd_docs, no_docs):
     assert bag(model.redact(odd_docs)) == bag([(doc_id, [], text or "") for doc_id, text, _ in odd_rows()])
     repeated = table(spark, [(1, "a x@y.org"), (1, "a x@y.org"), (1, "10.0.0.1"), (None, "x@y.org")])
     untrained = PiiModel.fit(made_up_examples(spark, 0))
-    assert bag(untrained.redact(repeated).drop("spans")) == bag([(1, "a [EMAIL]")] * 2 + [(1, "[IP]"), (None, "[EMAIL]")])
+    expected = [(1, "a [EMAIL]"), (1, "a [EMAIL]"), (1, "[IP]"), (None, "[EMAIL]")]
+    assert bag(untrained.redact(repeated).drop("spans")) == bag(expected)
     assert not bag(model.redact(no_docs))
 
 

@@ -37,15 +37,16 @@ def test_transitions_learned_from_partial_labels_beat_judging_items_alone():
 
 
 def test_measures_match_brute_force(spark, odd_docs):
-    draws = np.random.default_rng(0)
-    rows = [(n, "".join(draws.choice(["a ", "b ", "\n", "é|"], draws.integers(60), p=[0.6, 0.2, 0.1, 0.1]))) for n in range(300)]
+    draws, pieces = np.random.default_rng(0), ["a ", "b ", "\n", "é|"]
+    rows = [(n, "".join(draws.choice(pieces, draws.integers(60), p=[0.6, 0.2, 0.1, 0.1]))) for n in range(300)]
     rules = QualityRules.fit(odd_docs)
     for docs, own in ((odd_docs, odd_rows()), (table(spark, rows), rows)):
         assert bag(rules.judge(docs).select(BASE)) == bag([(row[0], *brute_force.base_measures(row[1])) for row in own])
 
 
 def test_content_share_decides(spark, rules):
-    framed = "\n".join([junk(200, 8), prose(201, 15).replace("\n", " "), "Yes.", prose(202, 30).replace("\n", " "), junk(201, 8)])
+    before, after = prose(201, 15).replace("\n", " "), prose(202, 30).replace("\n", " ")
+    framed = "\n".join([junk(200, 8), before, "Yes.", after, junk(201, 8)])
     good = [framed, prose(203), prose(204).replace(".", "").lower()]
     bad = [*map(junk, range(204, 208)), f"{prose(208, 20)}\n{junk(208)}", "Too short.", f"{prose(209)}\n" * 2, None]
     rows = sorted(rules.judge(table(spark, enumerate(good + bad))).collect())

@@ -32,7 +32,8 @@ def small(data_dir):
 @pytest.fixture(scope="module")
 def benchmark_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tables")
-    small_table(spark, [(1, prose(500, 30))], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = small_table(spark, [(1, prose(500, 30))], "item_id bigint, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -73,7 +74,9 @@ def test_licence_lines_and_benchmark_passages_are_found(spark, data_dir):
     assert all(brute_force.leak_starts(row[1], dict(items).values()) for row in docs if row[0] in leaking - verbatim)
 
 
-@pytest.mark.parametrize("query, column, fold", [(queries.quality_scores, 1, (5, 0)), (queries.toxicity_scores, 2, (4, 2))])
+@pytest.mark.parametrize(
+    "query, column, fold", [(queries.quality_scores, 1, (5, 0)), (queries.toxicity_scores, 2, (4, 2))]
+)
 def test_held_out_accuracy(spark, data_dir, query, column, fold):
     truth = {row[0]: row[column] for row in stored(f"{data_dir}/sf0.1", "labels")}
     rows = query(spark, f"{data_dir}/sf0.1").collect()
@@ -91,7 +94,8 @@ def test_native_queries_run_no_python(spark, small, query, capsys):
 
 def test_each_stage_removes_its_own_kind_of_document(spark, benchmark_dir):
     footer, long = "A footer that two documents share.", prose(3, 3_000).replace("\n", " ")
-    texts = [f"{prose(0)}\n{footer}", junk(1), f"{prose(2)}\n{footer}", long, f"{long} More.", f"{prose(5)} {prose(500, 30)}"]
+    texts = [f"{prose(0)}\n{footer}", junk(1), f"{prose(2)}\n{footer}", long, f"{long} More."]
+    texts.append(f"{prose(5)} {prose(500, 30)}")
     table(spark, enumerate(texts)).write.parquet(f"{benchmark_dir}/documents.parquet")
     mix = corpus_pipeline.run(spark, benchmark_dir)
     expected, pieces = {0: texts[0], 2: prose(2), 3: long}, sorted(mix.collect())

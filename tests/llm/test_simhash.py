@@ -34,7 +34,8 @@ def test_signatures_lose_no_link(spark, settings, distance, bucket_size):
     for family in range(40):
         members = [draws.getrandbits(64)]
         for _ in range(6 if family else 120):
-            members.append(draws.choice(members) ^ sum(1 << bit for bit in draws.sample(range(64), draws.randint(1, 6))))
+            flipped = draws.sample(range(64), draws.randint(1, 6))
+            members.append(draws.choice(members) ^ sum(1 << bit for bit in flipped))
         prints |= {member - 2**63 for member in members}
     links = close_links(small_table(spark, zip(prints), "fingerprint bigint"), distance, bucket_size)
     roots = brute_force.smallest_reachable(prints, brute_force.within_bits(distance))
@@ -46,7 +47,8 @@ def test_components_are_joined_across_blocks(spark, settings):
     path = random.Random(0).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((500, spoke) for spoke in range(100, 160)), (7, 7)]
     roots = component_roots(small_table(spark, links, LINK_SCHEMA), links_per_block=30)
-    assert bag(roots) == bag([*((node, 0) for node in range(1, 60)), *((node, 100) for node in [*range(101, 160), 500])])
+    expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 160), 500], 100)
+    assert bag(roots) == bag(expected.items())
 
 
 def test_empty_table(no_docs):
