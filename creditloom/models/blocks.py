@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creditloom.runtime import checkpoint, cores
 
@@ -25,46 +25,33 @@ def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 class Blocks:
-    """Non-null numeric ``columns`` of about ``n`` rows, dealt evenly over the cluster and checkpointed.
-
-    Given the ``keys`` of the rows, their order is a random one that the order of the input does not change.
-    """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        columns: Sequence[str],
-        n: int,
-        rows_per_task: int = FEWEST_ROWS_PER_TASK,
-        keys: Sequence[str] = (),
-    ):
+    """Non-null numeric ``columns`` of about ``n`` rows, at least one, dealt over the cluster and checkpointed."""
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str], n: int, rows_per_task: int = FEWEST_ROWS_PER_TASK):
         useful_tasks = min(math.ceil(n / rows_per_task), cores(rows.sparkSession))
         self.tasks = max(useful_tasks, math.ceil(n / MOST_ROWS_PER_TASK), 2)
         numbers = [f"double({column}) AS c{place}" for place, column in enumerate(columns)]
-        if keys:
-            dealt = rows.repartition(self.tasks, *keys).sortWithinPartitions(F.xxhash64(*keys)).selectExpr(*numbers)
-        else:
-            dealt = rows.selectExpr(*numbers).repartition(self.tasks)
-        self.rows = checkpoint(dealt)
+        self.rows = checkpoint(rows.selectExpr(*numbers).repartition(self.tasks))
 
-    def sum(self, summarise: Callable[[np.ndarray], np.ndarray], large: bool = False) -> np.ndarray:
-        """One pass: add up what ``summarise`` makes of each block, a matrix of some thousand rows.
+    def sum(self, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """One pass: add up what ``summarise`` makes of each block, a matrix of some thousand rows."""
+        return self.reduce(summarise, np.add)
 
-        A ``large`` sum is completed on the cluster, so that only one copy of it is collected.
-        """
+    def reduce(
+        self, summarise: Callable[[np.ndarray], np.ndarray], combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> np.ndarray:
+        """Like :meth:`sum`, for any way to ``combine`` two summaries in which their order does not matter."""
 
-        def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _add(summarise(as_matrix(batch)) for batch in batches)
+        def combined(summaries: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            if (first := next(summaries, None)) is not None:
+                yield pa.record_batch({"sum": [pickle.dumps(reduce(combine, summaries, first))]})
 
-        partials, tasks = self.rows.mapInArrow(add_blocks, "sum binary"), self.tasks
-        while tasks > (1 if large else FAN_IN):
+        partials = self.rows.mapInArrow(lambda batches: combined(map(summarise, map(as_matrix, batches))), "sum binary")
+        tasks = self.tasks
+        while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
-            partials = partials.repartition(tasks).mapInArrow(lambda sums: _add(_unpack(sums)), "sum binary")
-        return sum(_unpack(partials.toArrow().to_batches()))
-
-
-def _add(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch({"sum": [pickle.dumps(sum(arrays))]})
+            partials = partials.repartition(tasks).mapInArrow(lambda sums: combined(_unpack(sums)), "sum binary")
+        return reduce(combine, _unpack(partials.toArrow().to_batches()))
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

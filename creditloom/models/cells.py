@@ -6,9 +6,9 @@ of squares need (the clustering features of BIRCH; Zhang, Ramakrishnan and Livny
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.sql import array_of, exprs, literal
 
-MAX_CELLS = 2_048
-# Into how many steps a grid may cut the widest coordinate; a double can tell 2 ** 52 apart.
-GRID_STEPS = [2 ** (level / 2) for level in range(105)]
-GRIDS_PER_SCAN = 18
+# Into how many steps a grid may cut the widest coordinate. A double can tell 2 ** 52 apart, and
+# on the last grid each point is its own cell.
+GRID_STEPS = [0, *(2 ** (level / 2) for level in range(106))]
+GRIDS_PER_SCAN = 11
 
 
 @dataclass(frozen=True)
@@ -42,23 +42,23 @@ class Cells:
         return int(self.sizes.sum())
 
 
-def summarise(points: DataFrame, columns: Sequence[str], max_cells: int = MAX_CELLS, group: str = "0") -> Cells:
-    """Summarise on the finest grid that fills about ``max_cells`` cells, never mixing two of a ``group``.
+def as_coordinates(columns: Sequence[str]) -> list[str]:
+    """SQL for the columns as doubles. A null, such as the undefined component of a lone row, counts as 0."""
+    return [f"nvl(double({column}) + 0D, 0D)" for column in columns]
 
-    If there are no more distinct points than that, each is its own cell and nothing is lost.
-    A null coordinate, such as the undefined component of a lone row, counts as 0.
-    """
-    coordinates = [f"nvl(double({column}) + 0D, 0D)" for column in columns]
-    cell = f"xxhash64({group}, {', '.join(coordinates)})"
-    extent = array_of("min({0})", coordinates), array_of("max({0}) - min({0})", coordinates)
-    distinct, lows, spans = points.selectExpr(f"approx_count_distinct({cell})", *extent).first()
+
+def summarise(points: DataFrame, columns: Sequence[str], max_cells: int, group: str = "0") -> Cells:
+    """Summarise on the finest grid that fills about ``max_cells`` cells, never mixing two of a ``group``."""
+    coordinates = as_coordinates(columns)
+    extent = array_of("nvl(min({0}), 0)", coordinates), array_of("nvl(max({0}) - min({0}), 0)", coordinates)
+    lows, spans = points.selectExpr(*extent).first()
 
     def cell_at(steps: str) -> str:
-        shares = (f"({x} - {literal(low)}) / {literal(max(spans))}" for x, low in zip(coordinates, lows))
-        return f"xxhash64({group}, {', '.join(f'floor({share} * {steps})' for share in shares)})"
+        shares = {x: f"({x} - {literal(low)}) / {literal(max(spans) or 1)}" for x, low in zip(coordinates, lows)}
+        places = (f"IF({steps} < {literal(GRID_STEPS[-1])}, floor({shares[x]} * {steps}), {x})" for x in coordinates)
+        return f"xxhash64({group}, {', '.join(places)})"
 
-    if distinct > max_cells:
-        cell = cell_at(literal(_finest_grid(points, cell_at, max_cells)))
+    cell = cell_at(literal(_finest_grid(points, cell_at, max_cells)))
 
     # A coordinate that is constant in a cell is passed on as it is, free of rounding.
     variances = " + ".join(f"IF(min({x}) = max({x}), 0, var_pop({x}))" for x in coordinates)
@@ -73,13 +73,13 @@ def summarise(points: DataFrame, columns: Sequence[str], max_cells: int = MAX_CE
 
 
 def _finest_grid(points: DataFrame, cell_at: Callable[[str], str], max_cells: int) -> float:
-    """The steps of the last grid before the first that fills too many cells."""
-    finest = 0.0
-    for grids in batched(GRID_STEPS, GRIDS_PER_SCAN):
+    """The steps of the last grid before one that fills too many cells: a scan of far-apart grids, then one between."""
+    finest, untried = GRID_STEPS[0], GRID_STEPS[1:]
+    while untried:
+        grids = untried[:: -(len(untried) // GRIDS_PER_SCAN + 1)]
         on_each = points.selectExpr("*", f"explode(array({', '.join(map(literal, grids))})) AS _steps")
-        filled = on_each.groupBy("_steps").agg(F.expr(f"approx_count_distinct({cell_at('_steps')})"))
-        for steps, cells in sorted(filled.collect()):
-            if cells > max_cells:
-                return finest
-            finest = steps
+        filled = on_each.groupBy("_steps").agg(F.expr(f"approx_count_distinct({cell_at('_steps')})")).collect()
+        too_fine = min((steps for steps, cells in filled if cells > max_cells), default=math.inf)
+        finest = max([finest, *(steps for steps in grids if steps < too_fine)])
+        untried = [steps for steps in untried if finest < steps < too_fine]
     return finest

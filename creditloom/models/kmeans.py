@@ -1,21 +1,21 @@
 """k-means from many starts.
 
-The starts compete on the grid summary, where a start costs no pass over the rows. The winner
-for each k is then refined on all rows by Lloyd's algorithm, all values of k in the same passes.
+Every start is seeded and run to its end on all rows. All starts, and all values of k, share their passes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import literal
 from creditloom.models.blocks import Blocks
-from creditloom.models.cells import Cells
+from creditloom.models.cells import as_coordinates
+from creditloom.models.draws import scramble
 from creditloom.operators.sampling import SEED
 from creditloom.runtime import small_table
 
@@ -25,7 +25,7 @@ ELBOW_STARTS = 10
 ELBOW_MAX_K = 10
 # A clustering is settled once no more than this share of the points is nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
-MAX_STEPS = 300
+MAX_STEPS = 1_000
 
 
 @dataclass(frozen=True)
@@ -47,40 +47,72 @@ class KMeansModel:
 
 
 def fit_kmeans(
-    points: DataFrame, cells: Cells, ks: Sequence[int] = (CLUSTERS,), starts: int = STARTS, seed: int = SEED
+    points: DataFrame, columns: Sequence[str], ks: Sequence[int] = (CLUSTERS,), starts: int = STARTS, seed: int = SEED
 ) -> list[KMeansModel]:
-    """The best of ``starts`` clusterings for each k, its clusters in order of their mean first coordinate.
+    """The best of ``starts`` runs of Lloyd's algorithm for each k, with clusters in order of mean first coordinate.
 
     With fewer than k distinct points, each is its own cluster.
     """
-    if not cells.n:
-        return [KMeansModel(cells.columns, cells.centres, 0.0) for _ in ks]
-    random = np.random.default_rng(seed)
-    models = {k: min((_run_start(cells, k, random) for _ in range(starts)), key=lambda model: model.wcss) for k in ks}
+    coordinates, n = as_coordinates(columns), points.count()
+    if not n:
+        return [KMeansModel(coordinates, np.zeros((0, len(columns))), 0.0) for _ in ks]
+    blocks = Blocks(points, coordinates, n)
+    seeds = _seed_centres(blocks, len(columns), max(ks), starts, seed)
 
     # Each pass assigns the points to the means of the previous one. If few move, that one stands.
-    blocks = Blocks(points, cells.columns, cells.n)
-    means = {k: model.centres for k, model in models.items()}
+    means = {(k, start): seeds[start, :k] for k in ks for start in range(starts)}
+    models = {run: KMeansModel(coordinates, centres, np.inf) for run, centres in means.items()}
     for step in range(MAX_STEPS):
-        sums = blocks.sum(partial(_assign, [(models[k].centres, centres) for k, centres in means.items()], max(ks)))
-        for k, found in zip(list(means), sums):
-            if step and found[:, 0].sum() <= SETTLED_SHARE * cells.n:
-                del means[k]
+        sums = blocks.sum(partial(_assign, [(models[run].centres, centres) for run, centres in means.items()], max(ks)))
+        for run, found in zip(list(means), sums):
+            if step and found[:, 0].sum() <= SETTLED_SHARE * n:
+                del means[run]
             else:
-                models[k], means[k] = _lloyd_step(cells.columns, means[k], found[: len(means[k])])
+                models[run], means[run] = _lloyd_step(coordinates, means[run], found[: len(means[run])])
         if not means:
-            break
-    return [models[k] for k in ks]
+            return [min((models[k, start] for start in range(starts)), key=lambda model: model.wcss) for k in ks]
+    raise ArithmeticError(f"k-means did not settle in {MAX_STEPS} steps.")
 
 
-def elbow_curve(points: DataFrame, cells: Cells, max_k: int = ELBOW_MAX_K, starts: int = ELBOW_STARTS) -> DataFrame:
+def elbow_curve(
+    points: DataFrame, columns: Sequence[str], max_k: int = ELBOW_MAX_K, starts: int = ELBOW_STARTS
+) -> DataFrame:
     """The within-cluster sum of squares for each k from 1, and its ``delta`` from the k before."""
-    ks = range(1, max_k + 1) if cells.n else []
-    wcss = [model.wcss for model in fit_kmeans(points, cells, ks, starts)]
-    lines = [(k, cells.n, now, now - before) for k, now, before in zip(ks, wcss, wcss[:1] + wcss)]
+    ks, n = range(1, max_k + 1), points.count()
+    wcss = [model.wcss for model in fit_kmeans(points, columns, ks, starts)]
+    lines = [(k, n, now, now - before) for k, now, before in zip(ks, wcss, wcss[:1] + wcss) if n]
     return small_table(points.sparkSession, lines, "k int, n bigint, wcss double, delta double")
 
 
+def _seed_centres(blocks: Blocks, dimensions: int, k: int, starts: int, seed: int) -> np.ndarray:
+    """For each start, k points by k-means++ (Arthur and Vassilvitskii, 2007), one of each in every pass."""
+
+    def earlier(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.where(one[:, :1] <= other[:, :1], one, other)
+
+    chosen = np.zeros((starts, 0, dimensions))
+    for salts in np.random.default_rng(seed).integers(2**64, size=(k, starts), dtype=np.uint64):
+        winners = blocks.reduce(partial(_race, chosen, salts), earlier)
+        chosen = np.concatenate([chosen, winners[:, None, 1:]], axis=1)
+    return chosen
+
+
+def _race(chosen: np.ndarray, salts: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """Per start, over one block: the shortest waiting time and the point that has it.
+
+    Each distinct point waits an exponential time, drawn from its hash, at the rate of its squared distance
+    to the centres so far. So it comes first with a chance in proportion to that distance.
+    """
+    hashes = reduce(lambda so_far, column: scramble(so_far + column), block.T.copy().view(np.uint64), np.uint64(0))
+    winners = []
+    for centres, salt in zip(chosen, salts):
+        rates = np.min([((block - centre) ** 2).sum(axis=1) for centre in centres] or [1.0], axis=0)
+        with np.errstate(divide="ignore"):
+            waits = -np.log(((scramble(hashes + salt) >> 12) + 0.5) / 2**52) / rates
+        winners.append([waits.min(), *block[waits.argmin()]])
+    return np.array(winners)
+
+
 def _assign(clusterings: list[tuple[np.ndarray, np.ndarray]], most_centres: int, block: np.ndarray) -> np.ndarray:
     """Per clustering and centre, over one block: members gained, members, and their squared and plain offsets."""
     sums = []
@@ -101,25 +133,6 @@ def _lloyd_step(columns: list[str], centres: np.ndarray, sums: np.ndarray) -> tu
     return KMeansModel(columns, centres[order], float(squares.sum() - (offsets**2 / sizes).sum())), means[order]
 
 
-def _run_start(cells: Cells, k: int, random: np.random.Generator) -> KMeansModel:
-    """One k-means++ start (Arthur and Vassilvitskii, 2007), run to convergence on the weighted cells."""
-    chosen, chances, squares = [], cells.sizes, np.inf
-    while len(chosen) < k and chances.any():
-        chosen.append(cells.centres[random.choice(len(chances), p=chances / chances.sum())])
-        squares = np.minimum(squares, ((cells.centres - chosen[-1]) ** 2).sum(axis=1))
-        chances = cells.sizes * squares
-
-    centres, previous = np.array(chosen), None
-    for _ in range(MAX_STEPS):
-        nearest = _nearest(cells.centres, centres)
-        offsets = cells.centres - centres[nearest]
-        if np.array_equal(nearest, previous):
-            break
-        members = (nearest == np.arange(len(centres))[:, None]) * cells.sizes.astype(float)
-        centres, previous = centres + members @ offsets / np.maximum(members.sum(axis=1, keepdims=True), 1), nearest
-    return KMeansModel(cells.columns, centres, cells.scatter.sum() + cells.sizes @ (offsets**2).sum(axis=1))
-
-
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     # Measured from the smallest centre, a cluster of far outliers costs the others no precision.
     origin = centres[(centres**2).sum(axis=1).argmin()]

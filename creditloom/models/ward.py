@@ -1,10 +1,13 @@
 """Ward's hierarchical clustering (Ward, 1963), started from the cells of a grid summary.
 
-The result is exact as long as each distinct point is its own cell.
+Merging single points would compare all pairs. So at every size the merging starts from the finest grid
+that has about ``start_groups`` occupied cells. It is exact if that leaves each distinct point on its own.
+Otherwise the merges are Ward's for those groups, and can differ much from the merges of single points.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,10 +15,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.models.cells import Cells
+from creditloom.models.cells import Cells, summarise
 from creditloom.models.kmeans import CLUSTERS
 from creditloom.runtime import small_table
 
+START_GROUPS = 2_048
+
 
 class Merge(NamedTuple):
     """Two groups, each named by one of its cells, and what joining them adds to the sum of squares."""
@@ -35,8 +40,9 @@ class WardHierarchy:
     merges: list[Merge]
 
     @classmethod
-    def fit(cls, cells: Cells) -> WardHierarchy:
+    def fit(cls, points: DataFrame, columns: Sequence[str], start_groups: int = START_GROUPS) -> WardHierarchy:
         """Follow nearest neighbours until two are each other's, and merge those (Murtagh, 1983)."""
+        cells = summarise(points, columns, start_groups)
         centres, sizes = cells.centres.copy(), cells.sizes.astype(float)
         merges, chain = [], []
         while len(merges) < len(sizes) - 1:
@@ -69,11 +75,15 @@ class WardHierarchy:
         return placed.join(F.broadcast(one_per_cell), "_cell").drop("_cell")
 
     def top_merges(self, spark: SparkSession, count: int) -> DataFrame:
-        """The top of the dendrogram: the last merges, each with the ``clusters`` and ``wcss`` it leaves."""
-        wcss = self.cells.scatter.sum() + np.cumsum([merge.cost for merge in self.merges])
+        """The top of the dendrogram: the last merges, with the ``clusters`` and ``wcss`` that each leaves.
+
+        ``start_groups`` is how many groups the merging began with. Their spread, ``start_wcss``, is 0 if it is exact.
+        """
+        start_groups, start_wcss = len(self.cells.ids), self.cells.scatter.sum()
+        wcss = start_wcss + np.cumsum([merge.cost for merge in self.merges])
         lines = [
-            (left, merge.smaller_size, merge.larger_size, (2 * merge.cost) ** 0.5, total)
+            (left, merge.smaller_size, merge.larger_size, (2 * merge.cost) ** 0.5, total, start_groups, start_wcss)
             for left, merge, total in zip(range(1, count + 1), self.merges[::-1], wcss[::-1])
         ]
         schema = "clusters int, smaller_size bigint, larger_size bigint, height double, wcss double"
-        return small_table(spark, lines, schema)
+        return small_table(spark, lines, f"{schema}, start_groups int, start_wcss double")

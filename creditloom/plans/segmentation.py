@@ -1,4 +1,7 @@
-"""Jobs that group borrowers into segments and measure the groupings."""
+"""Jobs that group borrowers into segments and measure the groupings.
+
+Ward's clustering starts from about ``start_groups`` groups of nearby loans, and takes time in their square.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +12,9 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.sql import exprs, literal
 from creditloom.models import kmeans
-from creditloom.models.cells import Cells, summarise
 from creditloom.models.pca import PrincipalComponents
 from creditloom.models.silhouette import silhouette
-from creditloom.models.ward import WardHierarchy
+from creditloom.models.ward import START_GROUPS, WardHierarchy
 from creditloom.operators.columns import union_all
 from creditloom.operators.distributions import scatter_grid
 from creditloom.operators.features import MODEL_FEATURES
@@ -24,6 +26,7 @@ from creditloom.sources.outputs import Outputs
 
 COMPONENTS = ["pc1", "pc2"]
 FEATURE_SETS = {"components": COMPONENTS, "both": [*COMPONENTS, *MODEL_FEATURES]}
+SEGMENTATIONS = [(feature_set, method) for feature_set in FEATURE_SETS for method in ("kmeans", "ward")]
 DENDROGRAM_MERGES = 20
 
 _MEAN_SILHOUETTE = "sum(n * silhouette) / sum(n) AS silhouette"
@@ -32,36 +35,42 @@ _MEAN_SILHOUETTE = "sum(n * silhouette) / sum(n) AS silhouette"
 def kmeans_segments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group borrowers into four segments by k-means on their two principal components."""
     points = _points(Bank(spark, input_dir).loan_features())
-    return _by_kmeans(points, summarise(points, COMPONENTS)).select("loan_id", *COMPONENTS, "cluster")
+    return _by_kmeans(points, COMPONENTS).select("loan_id", *COMPONENTS, "cluster")
 
 
-def ward_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+def ward_segments(spark: SparkSession, input_dir: str, start_groups: int = START_GROUPS) -> DataFrame:
     """Group borrowers into four segments by Ward's hierarchical clustering on their two principal components."""
     points = _points(Bank(spark, input_dir).loan_features())
-    return _by_ward(points, summarise(points, COMPONENTS)).select("loan_id", *COMPONENTS, "cluster")
+    return _by_ward(points, COMPONENTS, start_groups).select("loan_id", *COMPONENTS, "cluster")
 
 
-def ward_dendrogram(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The last twenty merges of Ward's clustering with their heights, to see where to cut it."""
-    cells = summarise(_points(Bank(spark, input_dir).loan_features()), COMPONENTS)
-    return WardHierarchy.fit(cells).top_merges(spark, DENDROGRAM_MERGES)
+def ward_dendrogram(spark: SparkSession, input_dir: str, start_groups: int = START_GROUPS) -> DataFrame:
+    """The last twenty merges of Ward's clustering of groups of nearby loans, to see where to cut it."""
+    points = _points(Bank(spark, input_dir).loan_features())
+    return WardHierarchy.fit(points, COMPONENTS, start_groups).top_merges(spark, DENDROGRAM_MERGES)
 
 
 def elbow_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """How the within-cluster sum of squares falls from one to ten clusters, on both feature sets."""
-    points = _points(Bank(spark, input_dir).loan_features())
-    return _elbow_curves(points, _summaries(points))
+    return _elbow_curves(_points(Bank(spark, input_dir).loan_features()))
 
 
 def cluster_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each k-means segment's size, centre, spread, repayment rate and typical account."""
-    points = _points(Bank(spark, input_dir).loan_features())
-    return _profile(_by_kmeans(points, summarise(points, COMPONENTS)), "cluster")
+    return _profile(_by_kmeans(_points(Bank(spark, input_dir).loan_features()), COMPONENTS), "cluster")
 
 
-def segment_scatter_grid(spark: SparkSession, input_dir: str) -> DataFrame:
+def segment_scatter_grid(spark: SparkSession, input_dir: str, start_groups: int = START_GROUPS) -> DataFrame:
     """Where Ward's four segments lie in the plane of the two components, as counts on a 25 x 25 grid."""
-    return scatter_grid(ward_segments(spark, input_dir), *COMPONENTS, by=["cluster"])
+    return scatter_grid(ward_segments(spark, input_dir, start_groups), *COMPONENTS, by=["cluster"])
+
+
+def segmentation_maps(spark: SparkSession, input_dir: str, start_groups: int = START_GROUPS) -> DataFrame:
+    """All four segmentations on one 25 x 25 grid over the two components, to compare where their segments lie."""
+    points = _points(Bank(spark, input_dir).loan_features())
+    segments = union_all(map_concurrently(spark, lambda kind: _segments(points, *kind, start_groups), SEGMENTATIONS))
+    cells = scatter_grid(segments, *COMPONENTS, by=["feature_set", "method", "cluster"])
+    return cells.withColumnsRenamed({"n": "loans", "pc1": "pc1_mean", "pc2": "pc2_mean"})
 
 
 def silhouette_by_status(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -72,25 +81,26 @@ def silhouette_by_status(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def segment_borrowers(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, export_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    export_dir: str | None = None,
+    start_groups: int = START_GROUPS,
 ) -> DataFrame:
     """Segment borrowers by k-means and by Ward on two feature sets, and compare the four results by silhouette."""
     outputs = Outputs(spark, output_dir)
     points = _points(exported_model_table(Bank(spark, input_dir), outputs, export_dir))
-    cells, methods = _summaries(points), {"kmeans": _by_kmeans, "ward": _by_ward}
 
-    def segment(feature_set: str, method: str) -> DataFrame:
-        clustered = checkpoint(methods[method](points, cells[feature_set]))
+    def measured(feature_set: str, method: str) -> DataFrame:
+        clustered = checkpoint(_segments(points, feature_set, method, start_groups))
         (width,) = silhouette(clustered, FEATURE_SETS[feature_set], "cluster").selectExpr(_MEAN_SILHOUETTE).first()
-        return clustered.selectExpr(
-            "*", f"'{feature_set}' AS feature_set", f"'{method}' AS method", f"{literal(width)} AS silhouette"
-        )
+        return clustered.selectExpr("*", f"{literal(width)} AS silhouette")
 
     _, _, *segmentations = concurrently(
         spark,
-        lambda: outputs.report("elbow_curve", _elbow_curves(points, cells)),
+        lambda: outputs.report("elbow_curve", _elbow_curves(points)),
         partial(report_significance, outputs, points, MODEL_FEATURES),
-        *(partial(segment, feature_set, method) for feature_set in FEATURE_SETS for method in methods),
+        *(partial(measured, *kind) for kind in SEGMENTATIONS),
     )
     segments = union_all(segmentations)
     outputs.report("cluster_profiles", _profile(segments, "feature_set", "method", "cluster"))
@@ -103,24 +113,25 @@ def _points(loan_features: DataFrame) -> DataFrame:
     return checkpoint(PrincipalComponents.fit(loans, MODEL_FEATURES).transform(loans, len(COMPONENTS)))
 
 
-def _by_kmeans(points: DataFrame, cells: Cells) -> DataFrame:
-    return kmeans.fit_kmeans(points, cells)[0].transform(points)
+def _by_kmeans(points: DataFrame, columns: list[str]) -> DataFrame:
+    return kmeans.fit_kmeans(points, columns)[0].transform(points)
 
 
-def _by_ward(points: DataFrame, cells: Cells) -> DataFrame:
-    return WardHierarchy.fit(cells).transform(points)
+def _by_ward(points: DataFrame, columns: list[str], start_groups: int) -> DataFrame:
+    return WardHierarchy.fit(points, columns, start_groups).transform(points)
 
 
-def _summaries(points: DataFrame) -> dict[str, Cells]:
-    summaries = map_concurrently(points.sparkSession, partial(summarise, points), FEATURE_SETS.values())
-    return dict(zip(FEATURE_SETS, summaries))
+def _segments(points: DataFrame, feature_set: str, method: str, start_groups: int) -> DataFrame:
+    columns = FEATURE_SETS[feature_set]
+    clustered = _by_kmeans(points, columns) if method == "kmeans" else _by_ward(points, columns, start_groups)
+    return clustered.selectExpr("*", f"'{feature_set}' AS feature_set", f"'{method}' AS method")
 
 
-def _elbow_curves(points: DataFrame, cells: dict[str, Cells]) -> DataFrame:
-    def curve(feature_set: str) -> DataFrame:
-        return kmeans.elbow_curve(points, cells[feature_set]).selectExpr(f"'{feature_set}' AS feature_set", "*")
+def _elbow_curves(points: DataFrame) -> DataFrame:
+    def curve(name: str) -> DataFrame:
+        return kmeans.elbow_curve(points, FEATURE_SETS[name]).selectExpr(f"'{name}' AS feature_set", "*")
 
-    return union_all(map_concurrently(points.sparkSession, curve, cells))
+    return union_all(map_concurrently(points.sparkSession, curve, FEATURE_SETS))
 
 
 def _profile(clustered: DataFrame, *keys: str) -> DataFrame:

@@ -50,7 +50,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: the better choice for ledger-sized data read often."""
+    """Like :func:`checkpoint`, but as Parquet: the better choice for ledger-sized data read often.
+
+    Loops that join need it, too. A checkpoint keeps the estimated size of its plan, and joins multiply
+    those estimates until planning spends all its time on their digits.
+    """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -79,16 +83,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run independent Spark actions side by side, all or ``at_once`` of them, and return their results in order."""
+    with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Any], T], items: Iterable) -> list[T]:
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Any], T], items: Iterable, at_once: int | None = None
+) -> list[T]:
     """:func:`concurrently` for one action over several items."""
-    return concurrently(spark, *(partial(action, item) for item in items))
+    return concurrently(spark, *(partial(action, item) for item in items), at_once=at_once)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
