@@ -18,11 +18,6 @@ def disponent_label(flag: str = "disp") -> Column:
     return F.expr(f"IF({flag} = 1, 'disponent', 'no_disponent')")
 
 
-def binary_disponent(label: str = "disp") -> Column:
-    """The inverse of :func:`disponent_label`; anything but ``disponent`` gives 0."""
-    return F.expr(f"int({label} <=> 'disponent')")
-
-
 def predicted_status(p_paid: str = "p_paid", threshold: float = DECISION_THRESHOLD) -> Column:
     """1 above the threshold and 0 at or below it; null without a probability."""
     return F.expr(f"int({p_paid} > {threshold!r}D)")

@@ -24,7 +24,7 @@ def stack(
     rows: DataFrame, columns: Sequence[str], name: str = "column_name", keep: Sequence[str] = (), kind: str = "double"
 ) -> DataFrame:
     """One row per cell: ``keep``, the column's ``name`` and its ``value``, so that one pass covers all columns."""
-    cells = ", ".join(f"'{column}', cast({column} AS {kind})" for column in columns)
+    cells = ", ".join(f"'{column}', cast(`{column}` AS {kind})" for column in columns)
     return rows.selectExpr(*keep, f"stack({len(columns)}, {cells}) AS ({name}, value)")
 
 

@@ -39,9 +39,3 @@ class CategoryEncoder:
         return rows.join(F.broadcast(numbers), self.column, "left").selectExpr(
             *rows.columns, f"nvl({flags}, array_repeat(0, {count})) AS one_hot", f"cast({digits} AS array<int>) AS bits"
         )
-
-    def indicator_columns(self, rows: DataFrame) -> DataFrame:
-        """Replace the column by one 0/1 column per level, named ``<column>_<level>``."""
-        value = F.col(self.column)
-        flags = [value.eqNullSafe(level).cast("int").alias(f"{self.column}_{level}") for level in self.levels]
-        return rows.select(*(column for column in rows.columns if column != self.column), *flags)

@@ -25,15 +25,18 @@ def join_lookup(
 ) -> DataFrame:
     """Join many ``facts`` to a narrow ``lookup``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    The lookup is counted, unless ``lookup_rows`` gives its size, and broadcast if it is small and
-    the session allows broadcasts. If not, the facts of each hot key are dealt over several tasks
+    The lookup is stored and counted, unless ``lookup_rows`` gives its size, and broadcast if it is small
+    and the session allows broadcasts. If not, the facts of each hot key are dealt over several tasks
     by ``salt``, and only that key's lookup rows are copied.
 
     The default salt, the input partition, separates even exact copies and is stable under retries
     for facts read from storage. Facts that come out of a shuffle should be salted by a column.
     """
     allowed = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if allowed and (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_ROWS:
+    if allowed and lookup_rows is None:
+        lookup = checkpoint(lookup)
+        lookup_rows = lookup.count()
+    if allowed and lookup_rows <= BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), key, how)
 
     hot_keys = F.broadcast(_hot_keys(facts, key))

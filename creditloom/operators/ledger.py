@@ -1,8 +1,5 @@
 """Row-level work on the ledger: cleaning it, ordering it and joining it to loans."""
 
-import re
-from itertools import accumulate
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +8,8 @@ from creditloom.functions.labels import binary_status, disponent_label
 from creditloom.functions.money import DEPOSIT_OPERATIONS, normalize_type, signed_amount
 from creditloom.operators.accounts import distinct_accounts, fill_no_loan, flag_disponent, loans_per_account
 from creditloom.operators.joins import join_lookup, join_summary
-from creditloom.operators.ordering import arrange_for_export, previous_value, row_numbers
-from creditloom.runtime import small_table
+from creditloom.operators.ordering import arrange_for_export, previous_row, row_numbers, running_sums
+from creditloom.runtime import checkpoint
 
 LOAN_TERMS = ["loan_id", "account_id", "amount_loan", "duration", "payments", "status"]
 
@@ -57,14 +54,13 @@ def in_booking_order(ledger: DataFrame) -> DataFrame:
 
 
 def number_stored_rows(stored: DataFrame, name: str = "row_no") -> DataFrame:
-    """Number the rows of a Parquet table from 1 in the order of its files, without shuffling them."""
+    """Number the rows of a Parquet table from 1 in the order of its files."""
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
-    sizes = dict(placed.groupBy("_file").count().collect())
     # Spark names a file by the number of its task and its own number there, which can outgrow their padding.
-    files = sorted(sizes, key=lambda file: [int(number) for number in re.findall("[0-9]+", file)])
-    starts = zip(files, accumulate((sizes[file] for file in files), initial=0))
-    one_per_file = small_table(stored.sparkSession, starts, "_file string, _start bigint")
-    numbered = placed.join(F.broadcast(one_per_file), "_file")
+    task, part = "int(regexp_extract(_file, '^part-([0-9]+)'))", "int(regexp_extract(_file, '-c([0-9]+)[.]'))"
+    files = checkpoint(placed.groupBy("_file").count().selectExpr("*", f"{task} AS task", f"{part} AS part"))
+    starts = running_sums(files, [], ["task", "part"], ["count"]).selectExpr("_file", "running_count - count AS _start")
+    numbered = join_lookup(placed, starts, "_file")
     return numbered.selectExpr(f"_start + _place + 1 AS {name}", *stored.columns)
 
 
@@ -106,11 +102,27 @@ def transaction_gaps(ledger: DataFrame) -> DataFrame:
     """Seconds since the account's previous transaction of the same type, 0 for the first."""
     cleaned = dated_bookings(ledger).withColumn("trans_type", normalize_type())
     bookings = cleaned.select("trans_id", "account_id", "trans_type", "trans_day")
-    linked = previous_value(bookings, ["account_id", "trans_type"], ["trans_day", "trans_id"], "previous_day")
-    gap = f"nvl(datediff(trans_day, previous_day), 0) * {SECONDS_PER_DAY}L AS gap_seconds"
+    linked = previous_row(bookings, ["account_id", "trans_type"], ["trans_day", "trans_id"], "previous")
+    gap = f"nvl(datediff(trans_day, previous.trans_day), 0) * {SECONDS_PER_DAY}L AS gap_seconds"
     return linked.selectExpr(*bookings.columns, gap)
 
 
+def unreconciled_balances(ledger: DataFrame) -> DataFrame:
+    """The transactions whose balance is not their account's previous balance plus their signed amount.
+
+    A copy directly follows its original in the account's order, and is recognised by that.
+    """
+    order = ["trans_day", "trans_id", "balance"]
+    signed = dated_bookings(ledger).select("account_id", *order, signed_amount().alias("change"))
+    linked = previous_row(signed, ["account_id"], order, "previous")
+    return linked.selectExpr(
+        *("trans_id", "account_id", "trans_day", "previous.trans_id AS previous_trans_id"),
+        "cast(previous.balance + change AS decimal(16,2)) AS expected_balance",
+        "balance",
+        "cast(balance - previous.balance - change AS decimal(16,2)) AS difference",
+    ).where("trans_id != previous_trans_id AND difference != 0")
+
+
 def balance_timeline(ledger: DataFrame, loans: DataFrame) -> DataFrame:
     """Every account's bookings numbered in time, with deposits marked and the loan outcome attached."""
     details = ["trans_id", "trans_day", "operation", "amount", "balance"]

@@ -2,7 +2,8 @@
 
 A window gives each group to one task. Here the order of each large group is cut into slices of
 similar size instead. Each slice is windowed alone and gets what came before it from a small
-table of slice totals. The rows are read several times; checkpoint them if they are costly.
+table of cut points or slice totals. The rows are read once to place the cuts, once more if totals
+are needed, and once for the result; checkpoint them if they are costly.
 """
 
 from __future__ import annotations
@@ -61,43 +62,48 @@ def running_sums(rows: DataFrame, groups: Sequence[str], order: Sequence[str], c
     return labelled.selectExpr(*rows.columns, *added)
 
 
-def previous_value(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add the previous row's value of the first ``order`` column, null on a group's first row."""
-    slices, value = _Slices(rows, groups, order), order[0]
-    last_values = {
-        group: list(accumulate(per_slice, lambda earlier, own: earlier if own is None else own))
-        for group, per_slice in slices.totals(f"max({value})", if_empty=None).items()
-    }
-    labelled = slices.labelled(last_values, f"array<{rows.schema[value].dataType.simpleString()}>")
-    carried = labelled.withColumn("_before", F.expr("get(_carry, _slice - 1)"))
-    return carried.selectExpr(*rows.columns, f"nvl(lag({value}) OVER ({slices.window}), _before) AS {name}")
+def previous_row(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add the previous row's ``order`` columns as a struct, null on a group's first row.
+
+    Every cut is the last row of its slice, so it is also what comes before the next slice.
+    """
+    slices = _Slices(rows, groups, order)
+    last_cut = f"struct({', '.join(f'_cuts[_slice - 1].{column}' for column in order)})"
+    carried = slices.labelled().withColumn("_before", F.expr(f"IF(_slice > 0, {last_cut}, NULL)"))
+    previous = f"lag(struct({', '.join(order)})) OVER ({slices.window})"
+    return carried.selectExpr(*rows.columns, f"nvl({previous}, _before) AS {name}")
 
 
 def arrange_for_export(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Lay the rows out so that, written with a folder per group, each group is in order across its files.
 
-    Small groups cost a file each and are spread over all tasks; a large one fills consecutive tasks.
+    Small groups cost a file each and are spread over all tasks. The slices of all large groups
+    are lined up and fill the tasks evenly, so each such group fills consecutive tasks.
     """
-    tasks = parallelism(rows.sparkSession)
-    task = f"IF(_cuts IS NULL, pmod(hash({', '.join(groups)}), {tasks}), int(_slice / (size(_cuts) + 1) * {tasks}))"
-    dealt = _Slices(rows, groups, order).labelled().selectExpr(*rows.columns, f"{task} AS _task")
+    slices, tasks = _Slices(rows, groups, order), parallelism(rows.sparkSession)
+    *first_slices, all_slices = accumulate((len(cuts) + 1 for cuts in slices.cuts.values()), initial=0)
+    lined_up = f"int((_carry + _slice) * {tasks} DIV {max(all_slices, 1)})"
+    task = f"nvl({lined_up}, pmod(hash({', '.join(groups)}), {tasks})) AS _task"
+    dealt = slices.labelled(dict(zip(slices.cuts, first_slices)), "bigint").selectExpr(*rows.columns, task)
     return dealt.repartitionById(tasks, "_task").sortWithinPartitions(*groups, *order).drop("_task")
 
 
-def locate_in_sorted(rows: DataFrame, array: str, value: str, longest: int, name: str) -> DataFrame:
-    """Add how many entries of a sorted array, of at most ``longest``, are at or below the value; 0 for null.
+def locate_in_sorted(
+    rows: DataFrame, array: str, value: str, longest: int, name: str, comparison: str = "<="
+) -> DataFrame:
+    """Add how many entries of a sorted array, of at most ``longest``, are ``<=`` or ``<`` the value; 0 for null.
 
     This is a binary search with one projection per step, which stays in generated code.
     """
     located = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(longest.bit_length())):
-        reached = f"get({array}, {name} + {2**bit - 1}) <= {value}"
+        reached = f"get({array}, {name} + {2**bit - 1}) {comparison} {value}"
         located = located.withColumn(name, F.expr(f"{name} + IF({reached}, {2**bit}, 0)"))
     return located
 
 
 class _Slices:
-    """The points at which the order of each large group is cut.
+    """The rows after which the order of each large group is cut.
 
     There are at most ``SLICES_PER_TASK`` cuts per task of the cluster, which bounds everything
     that is collected or broadcast here.
@@ -125,7 +131,8 @@ class _Slices:
     def labelled(self, carry: dict[Group, list] | None = None, carry_type: str = "int", how: str = "left") -> DataFrame:
         """The rows with their ``_slice`` and their group's ``_cuts`` and ``_carry``, which are null for a small one."""
         rows = self._with_cuts(self.rows, carry, carry_type, how).withColumn("_sort_key", F.struct(*self.order))
-        return locate_in_sorted(rows, "_cuts", "_sort_key", max(map(len, self.cuts.values()), default=0), "_slice")
+        longest = max(map(len, self.cuts.values()), default=0)
+        return locate_in_sorted(rows, "_cuts", "_sort_key", longest, "_slice", "<")
 
     def for_every_slice(self, per_group: DataFrame) -> DataFrame:
         """Each group's row once for every ``_slice`` of the group."""
@@ -148,11 +155,13 @@ class _Slices:
         return rows.selectExpr("*", "_large.*")
 
     def _cut_points(self) -> dict[Group, list[tuple]]:
-        n = self.rows.count()
-        if n <= FEWEST_ROWS_PER_SLICE:
+        """One scan draws enough probes for the smallest slices; those are then thinned to suit the cluster."""
+        drawn = self.rows.select(*self.groups, *self.order).sample(PROBES_PER_SLICE / FEWEST_ROWS_PER_SLICE, seed=0)
+        drawn = checkpoint(drawn)
+        if (n := drawn.count()) <= PROBES_PER_SLICE:
             return {}
-        slice_rows = max(n / (SLICES_PER_TASK * parallelism(self.rows.sparkSession)), FEWEST_ROWS_PER_SLICE)
-        probes = self.rows.select(*self.groups, *self.order).sample(PROBES_PER_SLICE / slice_rows, seed=0).toArrow()
+        wanted = PROBES_PER_SLICE * SLICES_PER_TASK * parallelism(self.rows.sparkSession)
+        probes = drawn.sample(min(wanted / n, 1.0), seed=1).toArrow()
         ordered = probes.sort_by([(column, "ascending") for column in self.order], null_placement="at_start")
         keys = defaultdict(list)
         for probe in zip(*ordered.to_pydict().values()):

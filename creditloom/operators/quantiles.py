@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import bin_number
 from creditloom.functions.sql import exprs
+from creditloom.operators.ordering import locate_in_sorted
 from creditloom.runtime import small_table
 
 BINS_PER_SCAN = 16_384
@@ -65,14 +67,21 @@ def exact_percentiles(
 def _narrow(values: DataFrame, brackets: dict[tuple[str, int], _Bracket], bins: int) -> dict[tuple[str, int], _Bracket]:
     """One scan. It collects at most ``bins`` rows per open bracket, and ranks share their brackets."""
     open_brackets = sorted({bracket for bracket in brackets.values() if bracket.low < bracket.high})
+    numbers = {bracket: number for number, bracket in enumerate(open_brackets)}
+    per_column = {name: list(own) for name, own in groupby(open_brackets, lambda bracket: bracket.column_name)}
     bounds = small_table(
         values.sparkSession,
-        [(number, name, low, high) for number, (name, low, high, _) in enumerate(open_brackets)],
-        "bracket int, column_name string, low double, high double",
+        [(name, numbers[own[0]], [b.low for b in own], [b.high for b in own]) for name, own in per_column.items()],
+        "column_name string, first int, lows array<double>, highs array<double>",
     )
+    # A column's brackets do not overlap, so a search finds the only one that a value can lie in.
+    longest = max(map(len, per_column.values()))
+    # Coming out of a generator, the bracket keeps the filter from being pushed into every step of that search.
+    found = "stack(1, first + passed - 1, get(lows, passed - 1), get(highs, passed - 1)) AS (bracket, low, high)"
     counted = (
-        values.join(F.broadcast(bounds), "column_name")
-        .where("value BETWEEN low AND high")
+        locate_in_sorted(values.join(F.broadcast(bounds), "column_name"), "lows", "value", longest, "passed")
+        .selectExpr("value", "weight", found)
+        .where("value <= high")
         .groupBy("bracket", bin_number("value", "low", "high", bins).alias("bin"))
         .agg(*exprs("sum(weight) AS n", "min(value) AS low", "max(value) AS high"))
         .toArrow()
@@ -82,8 +91,8 @@ def _narrow(values: DataFrame, brackets: dict[tuple[str, int], _Bracket], bins:
 
     narrowed = {}
     for (name, rank), bracket in brackets.items():
-        if bracket in open_brackets:
-            own = np.flatnonzero(number == open_brackets.index(bracket))
+        if bracket in numbers:
+            own = np.flatnonzero(number == numbers[bracket])
             below = bracket.values_below + np.cumsum(n[own]) - n[own]
             hit = np.searchsorted(below, rank, side="right") - 1
             narrowed[name, rank] = _Bracket(name, float(low[own[hit]]), float(high[own[hit]]), int(below[hit]))

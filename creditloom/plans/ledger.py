@@ -8,6 +8,7 @@ from creditloom.operators import accounts, ledger
 from creditloom.operators.encoding import CategoryEncoder
 from creditloom.plans.bank import Bank
 from creditloom.plans.exports import EXPORT_SCHEMAS
+from creditloom.runtime import materialize
 from creditloom.sources.delimited import read_csv
 from creditloom.sources.outputs import Outputs
 
@@ -33,7 +34,7 @@ def loan_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
 def loan_ledger_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every loan with its raw transactions as one flat table, keeping loans that have none."""
     bank = Bank(spark, input_dir)
-    flat = ledger.loans_with_raw_transactions(bank.ledger(), bank.loans())
+    flat = materialize(ledger.loans_with_raw_transactions(bank.ledger(), bank.loans()))
     Outputs(spark, output_dir).export("loan_ledger", flat)
     return flat
 
@@ -56,6 +57,11 @@ def transaction_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return ledger.transaction_gaps(Bank(spark, input_dir).ledger())
 
 
+def reconcile_balances(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The transactions whose running balance does not follow from the previous balance and the signed amount."""
+    return ledger.unreconciled_balances(Bank(spark, input_dir).ledger())
+
+
 def encode_transaction_types(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each transaction's type as one-hot flags and as binary digits, with the levels learned from the ledger."""
     types = ledger.clean(Bank(spark, input_dir).ledger()).select("trans_id", "trans_type")

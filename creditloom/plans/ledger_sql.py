@@ -34,6 +34,13 @@ SELECT trans_id, account_id, clean_type AS trans_type, trans_day,
     86400 * coalesce(trans_day - lag(trans_day) OVER series, 0) AS gap_seconds
 FROM dated WINDOW series AS (PARTITION BY account_id, clean_type ORDER BY trans_day, trans_id)"""
 
+RECONCILE_BALANCES = f"""{WITH_BANK}
+SELECT trans_id, account_id, trans_day, lag(trans_id) OVER history AS previous_trans_id,
+    (lag(balance) OVER history + signed_amount)::DECIMAL(16, 2) AS expected_balance, balance,
+    (balance - expected_balance)::DECIMAL(16, 2) AS difference
+FROM (SELECT DISTINCT * FROM dated) WINDOW history AS (PARTITION BY account_id ORDER BY trans_day, trans_id)
+QUALIFY difference != 0"""
+
 ENCODE_TRANSACTION_TYPES = f"""{WITH_BANK}, levels AS (
     SELECT coalesce(list_sort(list(DISTINCT clean_type) FILTER (clean_type IS NOT NULL)), []) AS names,
         CASE WHEN len(names) > 0 THEN len(bin(len(names))) ELSE 0 END AS digits

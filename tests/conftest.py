@@ -1,12 +1,13 @@
 import os
+import re
 
 import pytest
 
 from creditloom.session import build_session
 from tests.made_up_bank import write_odd_bank
 
-# Thousands of tiny queries never repay the JVM's optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Thousands of tiny queries generate much code.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 
 
 def pytest_addoption(parser):
@@ -59,3 +60,29 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def rows_scanned(spark, settings):
+    """Counts the rows that all queries of an action read from the Parquet files whose path holds some text."""
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_query():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    def scanned(query, path_part):
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)", history.executionMetrics(query).mkString("\n")))
+        for node in as_java(history.planGraph(query).allNodes()):
+            if node.name().startswith("Scan parquet") and path_part in node.desc():
+                (rows,) = (metric for metric in as_java(node.metrics()) if metric.name() == "number of output rows")
+                yield int(values.get(str(rows.accumulatorId()), "0").replace(",", ""))
+
+    def count(action, path_part):
+        first = last_query() + 1
+        action()
+        return sum(sum(scanned(query, path_part)) for query in range(first, last_query() + 1))
+
+    return count

@@ -50,7 +50,6 @@ def test_cents_are_whole_up_to_the_largest_amount(evaluate):
 
 def test_labels(evaluate):
     assert evaluate(labels.binary_status("x"), [1, -1, 0, 7, None], "int") == [1, 0, 0, 0, None]
-    assert evaluate(labels.binary_disponent("x"), ["disponent", "no_disponent", None], "string") == [1, 0, 0]
     assert evaluate(labels.predicted_status("x"), [0.5, 0.5000001, None], "double") == [0, 1, None]
     assert evaluate(labels.probability(F.col("x")), [-1e300, -28.0, 0.0, 1e300, None], "double") == [0, 0, 0.5, 1, None]
 

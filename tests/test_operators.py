@@ -68,6 +68,18 @@ def test_offers_go_to_active_accounts_without_a_loan(spark):
     assert sorted(terms.collect()) == [(1, 0, 12, 0), (4, 300, 12, 1)]
 
 
+def test_an_old_steady_account_gets_longer_and_a_new_erratic_one_shorter(spark):
+    habits = {1: (60, 90_000, [50, 50, 50]), 2: (20, 9_000, [30, 50, 70]), 3: (2, 90, [1, 2, 147])}
+    ledger = [booking(0, account, 990101, amount=income) for account, (_, income, _) in habits.items()]
+    ledger += [booking(0, account, 990101, "withdrawal", amount) for account in habits for amount in habits[account][2]]
+    proposed = spark.createDataFrame(
+        [(account, 2_400.0, 24, months, 50.0) for account, (months, _, _) in habits.items()],
+        "account_id bigint, amount_loan double, duration int, date_diff int, average_withdrawn double",
+    )
+    weighted = offers.weight_by_seniority(proposed, spark.createDataFrame(ledger, LEDGER_SCHEMA))
+    assert dict(weighted.select("account_id", "duration").collect()) == {1: 36, 2: 24, 3: 12}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_gives_the_plain_join_with_the_hot_key_spread(spark, settings, monkeypatch, how):
     settings({"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.adaptive.enabled": "false"})
@@ -110,9 +122,22 @@ def test_running_aggregates_match_whole_group_windows(spark, monkeypatch, distin
     for operator, argument, plain in [
         (ordering.running_sums, ["value"], sums),
         (ordering.row_numbers, "n", [f"bigint(row_number() OVER ({window})) AS n"]),
-        (ordering.previous_value, "before", [f"lag(time) OVER ({window}) AS before"]),
     ]:
         assert_same_rows(operator(table, ["name"], ["time"], argument), table.selectExpr("*", *plain))
+    previous = ordering.previous_row(table, ["name"], ["time"], "previous")
+    assert_same_rows(
+        previous.selectExpr(*table.columns, "previous.time AS before"),
+        table.selectExpr("*", f"lag(time) OVER ({window}) AS before"),
+    )
+
+
+def test_many_large_groups_are_exported_evenly_and_each_in_order(spark, settings, monkeypatch):
+    monkeypatch.setattr(ordering, "FEWEST_ROWS_PER_SLICE", 1_000)
+    settings({"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(200_000).selectExpr("id % 80 AS account", "xxhash64(id) AS time")
+    arranged = ordering.arrange_for_export(rows, ["account"], ["time"])
+    assert largest_task_share(arranged) < 0.1
+    assert arranged.toArrow().to_pandas().groupby("account").time.is_monotonic_increasing.all()
 
 
 @pytest.mark.parametrize("time", ["id", "0"], ids=["one_group", "one_row_repeated"])
@@ -197,8 +222,6 @@ def test_encoder_applies_its_levels_to_other_rows_and_refuses_free_text(spark):
         "new": ([0, 0, 0], [0, 0]),
         None: ([0, 0, 0], [0, 0]),
     }
-    flags = CategoryEncoder("kind", ("a", "b c")).indicator_columns(table("b c"))
-    assert flags.first().asDict() == {"kind_a": 0, "kind_b c": 1}
     with pytest.raises(ValueError, match="more than 2 levels"):
         CategoryEncoder.fit(table("a", "b", "c"), "kind", max_levels=2)
 
