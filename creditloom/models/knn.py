@@ -1,19 +1,57 @@
 """Classification by the vote of the nearest neighbours."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.labels import predicted_status
 from creditloom.functions.sql import exprs
 from creditloom.models.neighbours import NEIGHBOURS, nearest_neighbours
+from creditloom.models.scaling import Scaler
 from creditloom.operators.sampling import class_sizes
 from creditloom.runtime import concurrently, small_table
+from creditloom.sources.settings import read_settings, write_settings
 
 K_GRID = tuple(range(2, 200, 5))
 
 
+@dataclass(frozen=True)
+class NeighbourModel:
+    """The scaling, the scaled loans that vote, and how many of them do."""
+
+    scaler: Scaler
+    voters: DataFrame
+    k: int
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``p_paid`` to complete rows with unscaled features, a ``status`` and a unique ``loan_id``."""
+        votes = classify(self.scaler.transform(rows), self.voters, self.scaler.features, self.k)
+        return rows.join(votes.select("loan_id", "p_paid"), "loan_id")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model with its scaling, replacing an earlier one."""
+        self.voters.write.mode("overwrite").parquet(f"{path}/voters")
+        write_settings(spark, f"{path}/settings", {"scaler": asdict(self.scaler), "k": self.k})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NeighbourModel:
+        """Read a model that :meth:`save` wrote."""
+        stored = read_settings(spark, f"{path}/settings")
+        return cls(Scaler(**stored["scaler"]), spark.read.parquet(f"{path}/voters"), stored["k"])
+
+
+def tune_neighbours(train: DataFrame, features: Sequence[str]) -> NeighbourModel:
+    """Min-max scale, and let the other rows vote with the k that gets most ``validation`` rows right."""
+    scaler = Scaler.minmax(train, features)
+    scaled = scaler.transform(train)
+    voters = scaled.where("NOT validation").select("loan_id", "status", *features)
+    return NeighbourModel(scaler, voters, accuracy_by_k(scaled, features).where("best").first().k)
+
+
 def classify(
     queries: DataFrame,
     candidates: DataFrame,

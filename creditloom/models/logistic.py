@@ -7,7 +7,6 @@ and each pass serves every ``c`` and every fold of a cross-validation at once.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from fractions import Fraction
@@ -24,6 +23,7 @@ from creditloom.models.blocks import Blocks
 from creditloom.models.scaling import Scaler
 from creditloom.operators.sampling import FOLDS, class_sizes, stratified_folds
 from creditloom.runtime import concurrently, small_table
+from creditloom.sources.settings import read_settings, write_settings
 
 C_GRID = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 # The optimum is reached when a step promises less than this share of the objective, whatever the number of rows.
@@ -63,12 +63,12 @@ class LogisticModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one line of JSON, replacing an earlier one."""
-        small_table(spark, [(json.dumps(asdict(self)),)], "value string").write.mode("overwrite").text(path)
+        write_settings(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:
         """Read a model that :meth:`save` wrote."""
-        stored = json.loads(spark.read.text(path).first().value)
+        stored = read_settings(spark, path)
         return cls(**{**stored, "scaler": Scaler(**stored["scaler"])})
 
 

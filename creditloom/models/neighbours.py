@@ -26,7 +26,6 @@ from creditloom.runtime import checkpoint, cores
 NEIGHBOURS = 5
 
 CANDIDATES_PER_REGION = 100_000
-MAX_REGIONS = 32_768
 REGIONS_PER_TASK = 4
 PROBES_PER_REGION = 32
 CANDIDATES_PER_PATCH = 256
@@ -77,10 +76,10 @@ def _first(rows: DataFrame, k: int, per: Sequence[str], order: Sequence[str]) ->
 
 
 def _cut_regions(points: DataFrame, patch_size: int) -> Regions:
-    """Cuts placed on a sample of bounded size. They affect the speed of the search, never its result."""
+    """Cuts placed on a few sampled points per region. They affect the speed of the search, never its result."""
     n = max(points.count(), 1)
     to_fill_cluster = min(2 * cores(points.sparkSession), n // (2 * patch_size))
-    wanted = min(max(to_fill_cluster, math.ceil(n / CANDIDATES_PER_REGION)), MAX_REGIONS)
+    wanted = max(to_fill_cluster, math.ceil(n / CANDIDATES_PER_REGION))
     probes = points.sample(min(PROBES_PER_REGION * wanted / n, 1.0), SEED)
     return Regions(as_matrix(probes.toArrow()), PROBES_PER_REGION // 2)
 

@@ -1,64 +1,81 @@
-"""Feed-forward networks with two hidden ReLU layers and dropout, for a range of widths.
+"""Feed-forward networks with two hidden layers, for a range of widths, trained by MLlib.
 
-Training is by iterative parameter mixing (McDonald, Hall and Mann, 2010): in each pass every
-block of rows improves its own copy of the shared weights by Adam, and the copies are averaged.
-All widths are trained in the same passes. Their weights depend on the widths, not on the data.
+Every step of its L-BFGS uses the gradient over all learning rows, and it has no step size to tune.
+The validation rows decide when each width stops, and which width wins.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import pairwise
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel as Perceptron
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.models.blocks import Blocks
+from creditloom.functions.labels import SMALLEST_PROBABILITY, predicted_status
+from creditloom.functions.sql import array_of, literal
 from creditloom.models.scaling import Scaler
 from creditloom.operators.sampling import SEED
-from creditloom.runtime import concurrently, small_table
+from creditloom.runtime import checkpoint, concurrently, map_concurrently, small_table
+from creditloom.sources.settings import read_settings, write_settings
 
 WIDTHS = tuple(range(100, 1000, 50))
-DROPOUT = 0.3
-BATCH_SIZE = 100
-EPOCHS = 2
-# A block too small for this many steps is gone through more than once in an epoch.
-MIN_STEPS = 15
-# Adam (Kingma and Ba, 2015). Averaging the copies damps their noise, which allows a large step size.
-LEARNING_RATE = 0.01
-MOMENTUM_DECAY = 0.9
-SCALE_DECAY = 0.999
+STEPS_PER_CHECK = 12
+MIN_IMPROVEMENT = 0.02
+# Each task returns a gradient as large as the network, so it should have much more than that to compute.
+ROWS_PER_TASK = 4_000
+WIDTHS_AT_ONCE = 6
+
+
+class Trial(NamedTuple):
+    """How one width did on the validation rows after the ``steps`` that suited them best."""
+
+    width: int
+    steps: int
+    loss: float | None
+    accuracy: float | None
 
 
 @dataclass(frozen=True)
 class NetworkModel:
-    """The scaling and weights of the best width, and the validation accuracy of every width."""
+    """The scaling, the trial of every width, and the best one's network, which is None if nothing was learned."""
 
     scaler: Scaler
     width: int
-    weights: np.ndarray
-    accuracy_by_width: dict[int, float | None]
+    trials: list[Trial]
+    network: Perceptron | None
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``p_paid`` to rows with unscaled features."""
-        weights, units = self.weights.astype(float), _units(len(self.scaler.features), self.width)
-
-        def predict(*features: pa.Array) -> pa.Array:
-            inputs = np.column_stack([feature.to_numpy(zero_copy_only=False) for feature in features])
-            # The last bits of a matrix product depend on a row's place in its batch.
-            return pa.array(_forward(_layers(weights, units), inputs)[-1][:, 0].round(10), from_pandas=True)
-
-        return rows.withColumn("p_paid", F.arrow_udf(predict, "double")(*map(F.expr, self.scaler.expressions())))
+        """Add ``p_paid`` to complete rows with unscaled features."""
+        if self.network is None:
+            return rows.withColumn("p_paid", F.expr(literal(None)))
+        return _scored(self.network, _with_vectors(rows, self.scaler)).select(*rows.columns, "p_paid")
 
     def tuning_report(self, spark: SparkSession) -> DataFrame:
-        """The validation accuracy of each width that was tried."""
-        trials = [(width, accuracy, width == self.width) for width, accuracy in self.accuracy_by_width.items()]
-        return small_table(spark, trials, "width int, accuracy double, best boolean")
+        """The steps, validation loss and validation accuracy of each width that was tried."""
+        lines = [(*trial, trial.width == self.width) for trial in self.trials]
+        return small_table(spark, lines, "width int, steps int, loss double, accuracy double, best boolean")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model with its scaling, replacing an earlier one."""
+        if self.network is not None:
+            self.network.write().overwrite().save(f"{path}/network")
+        settings = {"scaler": asdict(self.scaler), "width": self.width, "trials": self.trials}
+        write_settings(spark, f"{path}/settings", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NetworkModel:
+        """Read a model that :meth:`save` wrote."""
+        stored = read_settings(spark, f"{path}/settings")
+        trials = [Trial(*trial) for trial in stored["trials"]]
+        network = Perceptron.load(f"{path}/network") if trials[0].steps else None
+        return cls(Scaler(**stored["scaler"]), stored["width"], trials, network)
 
 
 def tune_network(
@@ -66,102 +83,63 @@ def tune_network(
     features: Sequence[str],
     keys: Sequence[str] = ("loan_id",),
     widths: Sequence[int] = WIDTHS,
-    epochs: int = EPOCHS,
+    steps_per_check: int = STEPS_PER_CHECK,
+    min_improvement: float = MIN_IMPROVEMENT,
     seed: int = SEED,
 ) -> NetworkModel:
-    """Train a network of ``width`` and ``width / 2`` units for each width, on standardised features.
+    """Train a network of ``width`` and ``width / 2`` sigmoid units for each width, on standardised features.
 
-    The rows marked ``validation`` are not learned from; the smallest width that gets most of them right wins.
+    The rows marked ``validation`` are not learned from. A width trains on for as long as ``steps_per_check``
+    steps take ``min_improvement`` off their log loss, and the smallest width that gets most of them right wins.
+    The other rows are laid out by their ``keys``, so that neither their order nor the cluster's size matters.
     """
-    widths = sorted(widths)
-    scaler, (learning, validating) = concurrently(
-        train.sparkSession,
-        partial(Scaler.standard, train, features),
-        train.selectExpr("count_if(NOT validation)", "count_if(validation)").first,
+    spark, widths = train.sparkSession, sorted(widths)
+    learning = train.where("NOT validation")
+    scaler, n = concurrently(spark, partial(Scaler.standard, train, features), learning.count)
+    if not n:
+        return NetworkModel(scaler, widths[0], [Trial(width, 0, None, None) for width in widths], None)
+
+    dealt = learning.repartition(math.ceil(n / ROWS_PER_TASK), *keys).sortWithinPartitions(F.xxhash64(*keys))
+    learning, validation = (
+        checkpoint(_with_vectors(rows, scaler).select("status", "features"))
+        for rows in (dealt, train.where("validation"))
     )
-    columns, shapes = ["status", *scaler.expressions()], [_units(len(features), width) for width in widths]
-    random = np.random.default_rng(seed)
-    networks = [_initial_weights(units, random) for units in shapes]
-
-    if learning:
-        blocks = Blocks(train.where("NOT validation"), columns, learning, rows_per_task=BATCH_SIZE, keys=keys)
-        for epoch in range(epochs):
-            mixed = blocks.sum(partial(_train_copies, networks, shapes, seed + epoch), large=True) / learning
-            networks = np.split(mixed, np.cumsum([len(weights) for weights in networks])[:-1])
-
-    correct = np.zeros(len(widths))
-    if validating:
-        blocks = Blocks(train.where("validation"), columns, validating, rows_per_task=BATCH_SIZE)
-        correct = blocks.sum(partial(_count_correct, networks, shapes))
-    best = int(correct.argmax())
-    accuracies = {width: hits / validating if validating else None for width, hits in zip(widths, correct.tolist())}
-    return NetworkModel(scaler, widths[best], networks[best], accuracies)
-
-
-def _units(features: int, width: int) -> list[int]:
-    return [features, width, width // 2, 1]
-
-
-def _layers(weights: np.ndarray, units: list[int]) -> list[np.ndarray]:
-    """Views of the flat weights, a matrix per layer whose last row is the bias."""
-    ends = np.cumsum([(inputs + 1) * outputs for inputs, outputs in pairwise(units)])
-    return [part.reshape(-1, outputs) for part, outputs in zip(np.split(weights, ends[:-1]), units[1:])]
-
-
-def _initial_weights(units: list[int], random: np.random.Generator) -> np.ndarray:
-    """Uniform weights scaled to each layer's size (Glorot and Bengio, 2010), and zero biases."""
-    parts = []
-    for inputs, outputs in pairwise(units):
-        parts += [random.uniform(-1, 1, inputs * outputs) * math.sqrt(6 / (inputs + outputs)), np.zeros(outputs)]
-    return np.concatenate(parts, dtype=np.float32)
-
-
-def _forward(
-    layers: list[np.ndarray], inputs: np.ndarray, random: np.random.Generator | None = None
-) -> list[np.ndarray]:
-    """Every layer's output, starting with the inputs. Given ``random``, hidden units drop out."""
-    outputs = [inputs]
-    for layer in layers[:-1]:
-        hidden = np.maximum(outputs[-1] @ layer[:-1] + layer[-1], 0)
-        if random is not None:
-            hidden *= (random.random(hidden.shape, np.float32) >= DROPOUT) * np.float32(1 / (1 - DROPOUT))
-        outputs.append(hidden)
-    return [*outputs, (1 + np.tanh((outputs[-1] @ layers[-1][:-1] + layers[-1][-1]) / 2)) / 2]
-
-
-def _gradient(weights: np.ndarray, units: list[int], batch: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The gradient of the mean log loss of a batch whose first column is the status."""
-    layers, gradient = _layers(weights, units), np.empty_like(weights)
-    *inputs, chance = _forward(layers, batch[:, 1:], random)
-    error = (chance - batch[:, :1]) / len(batch)
-    for layer, slope, seen in zip(layers[::-1], _layers(gradient, units)[::-1], inputs[::-1]):
-        np.matmul(seen.T, error, out=slope[:-1])
-        slope[-1] = error.sum(axis=0)
-        error = error @ layer[:-1].T * (seen > 0) / (1 - DROPOUT)
-    return gradient
-
-
-def _train_copies(networks: list[np.ndarray], shapes: list[list[int]], seed: int, block: np.ndarray) -> np.ndarray:
-    """All networks after an epoch on one block, side by side and weighted by its number of rows."""
-    random = np.random.default_rng(seed)
-    steps = max(math.ceil(len(block) / BATCH_SIZE), MIN_STEPS)
-    batches = block.astype(np.float32)[np.resize(random.permutation(len(block)), (steps, min(BATCH_SIZE, len(block))))]
-    copies = [weights.copy() for weights in networks]
-    for weights, units in zip(copies, shapes):
-        momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
-        for step, batch in enumerate(batches, start=1):
-            gradient = _gradient(weights, units, batch, random)
-            momentum *= MOMENTUM_DECAY
-            momentum += gradient
-            scale *= SCALE_DECAY
-            scale += np.square(gradient, out=gradient)
-            # Both are decayed sums; dividing by the sums of their weights makes them means.
-            momentum_weight, scale_weight = ((1 - decay**step) / (1 - decay) for decay in (MOMENTUM_DECAY, SCALE_DECAY))
-            weights -= momentum / (np.sqrt(scale) + 1e-7) * (LEARNING_RATE * math.sqrt(scale_weight) / momentum_weight)
-    return np.concatenate(copies) * np.float32(len(block))
-
-
-def _count_correct(networks: list[np.ndarray], shapes: list[list[int]], block: np.ndarray) -> np.ndarray:
-    paid, inputs = block[:, :1] == 1, block[:, 1:].astype(np.float32)
-    chances = (_forward(_layers(weights, units), inputs)[-1] for weights, units in zip(networks, shapes))
-    return np.array([((chance > 0.5) == paid).sum() for chance in chances])
+
+    def fit(width: int) -> tuple[Trial, Perceptron]:
+        layers = [len(features), width, width // 2, 2]
+        trainer = MultilayerPerceptronClassifier(labelCol="status", layers=layers, maxIter=steps_per_check, seed=seed)
+        return _train_while_improving(trainer, learning, validation, min_improvement)
+
+    # The widest take longest, so they start first.
+    results = map_concurrently(spark, fit, widths[::-1], at_once=WIDTHS_AT_ONCE)[::-1]
+    best, network = max(results, key=lambda result: result[0].accuracy or 0)
+    return NetworkModel(scaler, best.width, [trial for trial, _ in results], network)
+
+
+def _train_while_improving(
+    trainer: MultilayerPerceptronClassifier, learning: DataFrame, validation: DataFrame, min_improvement: float
+) -> tuple[Trial, Perceptron]:
+    """A loss cannot fall for ever, so this needs no limit. Without validation rows it stops at the first check."""
+    loss = F.expr(f"-avg(ln(greatest(IF(status = 1, p_paid, 1 - p_paid), {SMALLEST_PROBABILITY})))")
+    accuracy = F.avg((predicted_status() == F.col("status")).cast("int"))
+
+    def go_on(steps_so_far: int) -> tuple[Trial, Perceptron]:
+        network = trainer.fit(learning)
+        trainer.setInitialWeights(network.weights)
+        measures = _scored(network, validation).agg(loss, accuracy).first()
+        return Trial(trainer.getLayers()[1], steps_so_far + trainer.getMaxIter(), *measures), network
+
+    (trial, network), improvement = go_on(0), math.inf
+    while trial.loss is not None and improvement > min_improvement:
+        further = go_on(trial.steps)
+        if (improvement := trial.loss - further[0].loss) > 0:
+            trial, network = further
+    return trial, network
+
+
+def _with_vectors(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.expr(array_of("{0}", scaler.expressions()))))
+
+
+def _scored(network: Perceptron, rows: DataFrame) -> DataFrame:
+    return network.transform(rows).withColumn("p_paid", vector_to_array(F.col("probability"))[1])

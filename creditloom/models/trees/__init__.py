@@ -1,15 +1,16 @@
 """Gini decision trees and random forests whose size may grow with the data.
 
 MLlib assembles a whole model in one process, and an unpruned tree is as large as its training
-table. Here only the crown of each tree is held in one place. Its large nodes are split from
-class histograms, a level of all trees per pass. Rows are then shuffled by tree and crown node,
-and each task finishes a subtree of bounded size and scores the rows that fell into it
-(the scheme of PLANET; Panda, Herbach, Basu and Bayardo, 2009).
+table. Here such a model is a table. Large nodes are split from class histograms that are summed
+over the cluster, a level of all trees at a time, and each node that is small enough is finished
+by one task (the scheme of PLANET; Panda, Herbach, Basu and Bayardo, 2009).
+A pruned tree is small whatever the data, and is held in one place.
 
 The root is node 1, and the children of node n are 2n and 2n + 1.
 """
 
+from creditloom.models.trees.forest import Forest
 from creditloom.models.trees.pruned import PrunedTree
 from creditloom.models.trees.unpruned import decision_tree, random_forest
 
-__all__ = ["PrunedTree", "decision_tree", "random_forest"]
+__all__ = ["Forest", "PrunedTree", "decision_tree", "random_forest"]

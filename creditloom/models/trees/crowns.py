@@ -1,18 +1,15 @@
-"""Growing the top of each tree from histograms that are summed over the cluster."""
+"""Growing the top of one tree, a level per pass, from histograms that are summed over the cluster."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 
 from creditloom.models.blocks import Blocks
-from creditloom.models.trees.growth import KINDS, MAX_DEPTH, UNSEEN, Growth
-
-NODES_PER_PASS = 4_096
+from creditloom.models.trees.growth import MAX_DEPTH, Growth, encode
 
 # Per split node, the feature and the last of its bins that goes to the lower child.
 Splits = dict[int, tuple[int, int]]
@@ -20,79 +17,45 @@ Splits = dict[int, tuple[int, int]]
 
 @dataclass
 class Crown:
-    """The splits of a tree's top, and each of its nodes' weight of every kind of row."""
+    """The splits of a tree's top, and each of its nodes' unpaid and paid rows."""
 
     splits: Splits = field(default_factory=dict)
     counts: dict[int, np.ndarray] = field(default_factory=dict)
 
 
-class TreeRows(NamedTuple):
-    """A block as the trees see it. A row's id is -1 unless it is to be scored."""
-
-    ids: np.ndarray
-    hashes: np.ndarray
-    kinds: np.ndarray
-    codes: np.ndarray
-
-
-def block_columns(features: Sequence[str], row_id: str = "-1", row_hash: str = "0") -> list[str]:
-    """The columns of the blocks that :func:`read_block` reads."""
-    return [row_id, row_hash, f"IF(split = 'train', nvl(status, {UNSEEN}), {UNSEEN})", *features]
-
-
-def read_block(growth: Growth, block: np.ndarray) -> TreeRows:
-    """Take a block of :func:`block_columns` apart and bin its features."""
-    ids, hashes, kinds = block[:, :3].T.astype(np.int64)
-    return TreeRows(ids, hashes, kinds, growth.encode(block[:, 3:]))
-
-
-def grow_crowns(blocks: Blocks, growth: Growth, keep_open: Callable[[Crown, int], bool]) -> list[Crown]:
-    """Split the roots, and then each node that ``keep_open`` accepts."""
-    crowns = [Crown() for _ in range(growth.trees)]
-    waiting = [(tree, 1) for tree in range(growth.trees)]
+def grow_crown(blocks: Blocks, growth: Growth, keep_open: Callable[[Crown, int], bool]) -> Crown:
+    """Split the root of blocks of status and features, and then the few nodes that ``keep_open`` accepts."""
+    crown, waiting = Crown(), [1]
     while waiting:
-        opened, waiting = waiting[:NODES_PER_PASS], waiting[NODES_PER_PASS:]
-        offered = growth.offer_features(*np.array(opened).T)
-        splits_so_far = {tree: crowns[tree].splits for tree, _ in opened}
-        histograms = blocks.sum(partial(_count, growth, splits_so_far, opened, offered))
-
-        for slot, (choice, cut, possible) in enumerate(zip(*growth.best_splits(histograms))):
-            tree, node = opened[slot]
-            crown, per_bin = crowns[tree], histograms[:, :, choice, slot]
+        opened, waiting = waiting, []
+        histograms = blocks.sum(partial(_count, growth, crown.splits, opened))
+        for slot, (feature, cut, possible) in enumerate(zip(*growth.best_splits(histograms, 0, np.array(opened)))):
+            node, per_bin = opened[slot], histograms[:, :, feature, slot]
             crown.counts[node] = per_bin.sum(axis=1)
             if not possible:
                 continue
-            crown.splits[node] = (int(offered[choice, slot]), int(cut))
+            crown.splits[node] = (int(feature), int(cut))
             for child, side in zip((2 * node, 2 * node + 1), np.hsplit(per_bin, [cut + 1])):
                 crown.counts[child] = side.sum(axis=1)
                 if child < 2**MAX_DEPTH and keep_open(crown, child):
-                    waiting.append((tree, child))
-    return crowns
+                    waiting.append(child)
+    return crown
 
 
-def descend(splits: Splits, codes: np.ndarray, places: np.ndarray, node: int = 1) -> Iterator[tuple[int, np.ndarray]]:
-    """Each unsplit node that some of the rows at ``places`` reach, with the places of those."""
-    if not len(places):
-        return
+def _descend(splits: Splits, bins: np.ndarray, places: np.ndarray, node: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    """Each unsplit node, with the places of the rows that reach it."""
     if node not in splits:
         yield node, places
         return
     feature, cut = splits[node]
-    upper = codes[feature].take(places) > cut
-    yield from descend(splits, codes, places[~upper], 2 * node)
-    yield from descend(splits, codes, places[upper], 2 * node + 1)
+    upper = bins[feature].take(places) > cut
+    yield from _descend(splits, bins, places[~upper], 2 * node)
+    yield from _descend(splits, bins, places[upper], 2 * node + 1)
 
 
-def _count(
-    growth: Growth, splits: dict[int, Splits], opened: list[tuple[int, int]], offered: np.ndarray, block: np.ndarray
-) -> np.ndarray:
+def _count(growth: Growth, splits: Splits, opened: list[int], block: np.ndarray) -> np.ndarray:
     """One block's share of the histograms of the opened nodes."""
-    rows, slots = read_block(growth, block), {tree_and_node: slot for slot, tree_and_node in enumerate(opened)}
-    histograms = np.zeros((len(KINDS), growth.bins, *offered.shape))
-    for tree in splits:
-        weights = growth.weights(tree, rows.hashes, rows.kinds)
-        for node, places in descend(splits[tree], rows.codes, np.flatnonzero(weights)):
-            if (slot := slots.get((tree, node))) is not None:
-                codes = rows.codes[offered[:, slot]].take(places, axis=1)
-                histograms[..., [slot]] = growth.histograms(codes, rows.kinds[places], weights[places])
-    return histograms
+    bins = encode(growth.thresholds, block[:, 1:])
+    reached = dict(_descend(splits, bins, np.arange(len(block))))
+    per_node = [growth.histograms(bins[:, reached[node]], block[reached[node], 0]) for node in opened]
+    return np.concatenate(per_node, axis=3)

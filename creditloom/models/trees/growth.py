@@ -10,22 +10,24 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from creditloom.functions.numbers import uniform_draw
+from creditloom.functions.sql import exprs
+from creditloom.models.draws import scramble
+from creditloom.operators.columns import stack
+from creditloom.operators.quantiles import Extent, exact_percentiles
 from creditloom.operators.sampling import SEED
 
 MAX_DEPTH = 30
-PROBES_PER_BIN = 100
-
-# Histograms count three kinds of rows: the two classes to learn from, and rows that are only scored.
-UNPAID, PAID, UNSEEN = KINDS = range(3)
+UNPAID, PAID = 0, 1
+# Hundreds of quantiles are narrowed down at once, so each gets a coarser histogram than a lone one would.
+BINS_PER_QUANTILE = 1_024
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
 
 class BestSplits(NamedTuple):
-    """Per node: which offered feature to split on, its last bin that goes to the lower child, and whether to."""
+    """Per node: the feature to split on, its last bin that goes to the lower child, and whether to."""
 
-    choice: np.ndarray
+    feature: np.ndarray
     cut: np.ndarray
     possible: np.ndarray
 
@@ -45,60 +47,61 @@ class Growth:
     def bins(self) -> int:
         return max(map(len, self.thresholds)) + 1
 
-    def encode(self, values: np.ndarray) -> np.ndarray:
-        """The bin of each value, with one line per feature."""
-        return np.array([np.searchsorted(edges, column) for edges, column in zip(self.thresholds, values.T)], np.uint8)
-
-    def weights(self, tree: int, hashes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    def weights(self, tree: int, hashes: np.ndarray) -> np.ndarray:
         """How often the tree sees each row. A bootstrap draws that from the row's hash, the same in every pass."""
         if not self.bootstrap:
-            return np.ones(len(kinds))
-        return np.where(kinds == UNSEEN, 1.0, np.searchsorted(_POISSON_CDF, self._draw(tree, hashes) / 2.0**64))
-
-    def offer_features(self, trees: np.ndarray | int, nodes: np.ndarray) -> np.ndarray:
-        """For each node, a column with the features that it may split on, the same wherever the node is grown."""
-        features = np.arange(len(self.thresholds))[:, None]
-        return self._draw(trees, nodes * len(features) + features).argsort(axis=0)[: self.features_per_split]
+            return np.ones(len(hashes))
+        return np.searchsorted(_POISSON_CDF, self._draw(tree, hashes) / 2.0**64)
 
     def histograms(
-        self, codes: np.ndarray, kinds: np.ndarray, weights: np.ndarray, slots: np.ndarray | int = 0, nodes: int = 1
+        self,
+        bins: np.ndarray,
+        status: np.ndarray,
+        weights: np.ndarray | None = None,
+        slots: np.ndarray | int = 0,
+        nodes: int = 1,
     ) -> np.ndarray:
-        """Row weights by kind, bin, offered feature and node; ``slots`` says which of the nodes holds each row."""
-        shape = (len(KINDS), self.bins, nodes)
-        first_bin = kinds * (self.bins * nodes) + slots
-        counts = (np.bincount(first_bin + line * np.intp(nodes), weights, math.prod(shape)) for line in codes)
-        return np.stack([count.reshape(shape) for count in counts], axis=2)
-
-    def best_splits(self, histograms: np.ndarray) -> BestSplits:
-        """The split with the least Gini impurity for each node; a pure node has none."""
-        unpaid, paid = histograms[:UNSEEN].cumsum(axis=1)
+        """Row weights by status, bin, feature and node; ``slots`` says which of the nodes holds each row."""
+        shape, weights = (2, self.bins, nodes), np.ones(len(status)) if weights is None else weights.astype(float)
+        first_bin = status.astype(np.intp) * (self.bins * nodes) + slots
+        counts = (np.bincount(first_bin + line * np.intp(nodes), weights, math.prod(shape)) for line in bins)
+        return np.stack([count.reshape(shape) for count in counts], axis=2, dtype=float)
+
+    def best_splits(self, histograms: np.ndarray, tree: int, nodes: np.ndarray) -> BestSplits:
+        """The split with the least Gini impurity for each node; a pure node has none.
+
+        Each node has its own random order of the features, the same wherever it is grown. It chooses among
+        the first ``features_per_split``, and if none of those can split it, takes the next one that can.
+        """
+        unpaid, paid = histograms.cumsum(axis=1)
         lower = unpaid + paid
         upper = lower[-1] - lower
         with np.errstate(invalid="ignore"):
             impurity = unpaid * paid / lower + (unpaid[-1] - unpaid) * (paid[-1] - paid) / upper
         impurity[np.minimum(lower, upper) < self.min_leaf] = np.inf
 
-        per_node = impurity.reshape(self.bins * self.features_per_split, -1)
-        cut, choice = np.divmod(per_node.argmin(axis=0), self.features_per_split)
+        places, slots = np.arange(len(self.thresholds))[:, None], np.arange(len(nodes))
+        order = self._draw(tree, nodes * len(places) + places).argsort(axis=0)
+        lowest = impurity.min(axis=0)[order, slots]
+        lowest[places > np.maximum(np.isfinite(lowest).argmax(axis=0), self.features_per_split - 1)] = np.inf
+        feature = order[lowest.argmin(axis=0), slots]
         mixed = (unpaid[-1, 0] > 0) & (paid[-1, 0] > 0)
-        return BestSplits(choice, cut, mixed & np.isfinite(per_node.min(axis=0)))
+        return BestSplits(feature, impurity[:, feature, slots].argmin(axis=0), mixed & np.isfinite(lowest.min(axis=0)))
 
-    def _draw(self, trees: np.ndarray | int, numbers: np.ndarray) -> np.ndarray:
+    def _draw(self, tree: int, numbers: np.ndarray) -> np.ndarray:
         """64 random bits that depend on the seed, the tree and the number alone."""
-        return _scramble(_scramble(np.atleast_1d(trees) + (self.seed << 32)) + numbers.astype(np.uint64))
+        return scramble(scramble(np.array([tree + (self.seed << 32)])) + numbers.astype(np.uint64))
 
 
-def _scramble(numbers: np.ndarray) -> np.ndarray:
-    """The output function of SplitMix64 (Steele, Lea and Flood, 2014)."""
-    bits = numbers.astype(np.uint64)
-    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
-    return bits ^ bits >> 31
+def encode(thresholds: Sequence[Sequence[float]], values: np.ndarray) -> np.ndarray:
+    """The bin of each value, with one line per feature."""
+    return np.array([np.searchsorted(edges, column) for edges, column in zip(thresholds, values.T)], np.uint8)
 
 
 def candidate_thresholds(train: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
-    """Quantiles of a bounded sample of the rows, chosen by hash so that row order plays no part."""
-    probes = train.where(uniform_draw("loan_id", SEED + 1) < PROBES_PER_BIN * bins / max(train.count(), 1))
-    shares = ", ".join(str(edge / bins) for edge in range(1, bins))
-    quantiles = probes.selectExpr(*(f"percentile(double({feature}), array({shares}))" for feature in features))
-    return [np.unique(edges or []) for edges in quantiles.first()]
+    """Each feature's exact quantiles over all the rows."""
+    values = stack(train, features).selectExpr("*", "1 AS weight")
+    extents = values.groupBy("column_name").agg(*exprs("count(value)", "min(value)", "max(value)")).collect()
+    shares = [edge / bins for edge in range(1, bins)]
+    quantiles = exact_percentiles(values, map(Extent._make, extents), shares, BINS_PER_QUANTILE)
+    return [np.unique(quantiles.get(feature, [])) for feature in features]

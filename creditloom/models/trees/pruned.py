@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.sql import literal
 from creditloom.models.blocks import Blocks
-from creditloom.models.trees.crowns import Crown, block_columns, grow_crowns
+from creditloom.models.trees.crowns import Crown, grow_crown
 from creditloom.models.trees.growth import PAID, UNPAID, Growth, candidate_thresholds
 from creditloom.operators.sampling import train_rows
 from creditloom.runtime import small_table
@@ -52,7 +52,7 @@ class PrunedTree:
             return crown.counts[node].sum() >= min_split and _errors(crown, node) >= complexity * _errors(crown, 1)
 
         growth = Growth(candidate_thresholds(train, features, bins), len(features), min_leaf=min_leaf)
-        (grown,) = grow_crowns(Blocks(train, block_columns(features), n), growth, worth_opening)
+        grown = grow_crown(Blocks(train, ["status", *features], n), growth, worth_opening)
         _, kept = _prune(grown, 1, complexity * _errors(grown, 1))
 
         splits = {

@@ -1,4 +1,4 @@
-"""Fully grown trees. They are never assembled, so the rows to score go along with the train rows."""
+"""Growing trees in full. The rows of each open node travel in parcels, a byte for status, weight and each bin."""
 
 from __future__ import annotations
 
@@ -11,147 +11,153 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.sql import exprs
-from creditloom.models.blocks import Blocks, as_matrix
-from creditloom.models.trees.crowns import Splits, block_columns, descend, grow_crowns, read_block
-from creditloom.models.trees.growth import MAX_DEPTH, Growth, candidate_thresholds
-from creditloom.operators.sampling import SEED, train_rows
-from creditloom.runtime import checkpoint, cores
+from creditloom.models.blocks import as_matrix
+from creditloom.models.trees.forest import LEAF, PIECE, PIECE_SCHEMA, Forest, piece
+from creditloom.models.trees.growth import MAX_DEPTH, Growth, candidate_thresholds, encode
+from creditloom.operators.columns import union_all
+from creditloom.operators.sampling import SEED
+from creditloom.runtime import checkpoint, cores, materialize
 
 FOREST_SIZE = 500
 ROWS_PER_SUBTREE = 250_000
 SUBTREES_PER_TASK = 20
+ROWS_PER_PARCEL = 10_000
 
-_LEAF_SCHEMA = "_row bigint, leaf bigint, p_paid double"
+# The weight is that of the whole node.
+_PARCEL_SCHEMA = "tree bigint, root bigint, weight double, packed binary"
+_CELL_SCHEMA = "tree bigint, root bigint, weight double, cell bigint, sum double"
+_SPLIT_SCHEMA = f"{PIECE_SCHEMA}, weight double, sides array<double>"
 
 
 def decision_tree(
-    rows: DataFrame, features: Sequence[str], bins: int = 128, rows_per_subtree: int = ROWS_PER_SUBTREE
-) -> DataFrame:
-    """Grow one tree on the train rows and add every row's ``leaf`` and that leaf's ``p_paid``."""
-    growth = Growth(candidate_thresholds(train_rows(rows), features, bins), len(features))
-    return _grow_and_score(rows, block_columns(features, row_id="_row"), growth, rows_per_subtree)
+    train: DataFrame, features: Sequence[str], bins: int = 128, rows_per_subtree: int = ROWS_PER_SUBTREE
+) -> Forest:
+    """Grow one tree on complete rows. Its thresholds are among the ``bins`` quantiles of all those rows."""
+    growth = Growth(candidate_thresholds(train, features, bins), len(features))
+    return _grow(train, features, "0L", growth, rows_per_subtree)
 
 
 def random_forest(
-    rows: DataFrame,
+    train: DataFrame,
     features: Sequence[str],
     keys: Sequence[str] = ("loan_id",),
     trees: int = FOREST_SIZE,
     bins: int = 32,
     seed: int = SEED,
     rows_per_subtree: int = ROWS_PER_SUBTREE,
-) -> DataFrame:
-    """Grow trees on bootstraps of the train rows, and return the other rows with their mean ``p_paid``.
+) -> Forest:
+    """Grow trees on bootstraps of complete rows, with thresholds among the ``bins`` quantiles of all those rows.
 
-    Each split chooses among the square root of the number of features. A row's count in each
-    bootstrap is a Poisson draw from a hash of its ``keys``.
+    Each split chooses among the square root of the number of features, and tries further ones only if
+    none of those can split. A row's count in each bootstrap is a Poisson draw from a hash of its ``keys``.
     """
-    thresholds = candidate_thresholds(train_rows(rows), features, bins)
+    thresholds = candidate_thresholds(train, features, bins)
     growth = Growth(thresholds, round(math.sqrt(len(features))), trees, bootstrap=True, seed=seed)
-    # Blocks hold doubles, which keep 52 bits of the hash.
-    row_hash = f"shiftrightunsigned(xxhash64({seed}, {', '.join(keys)}), 12)"
-    columns = block_columns(features, "IF(split = 'train', -1, _row)", row_hash)
-    return _grow_and_score(rows, columns, growth, rows_per_subtree).drop("leaf")
-
-
-def _grow_and_score(rows: DataFrame, columns: list[str], growth: Growth, rows_per_subtree: int) -> DataFrame:
-    rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-    n = rows.count()
-    blocks = Blocks(rows, columns, n)
-    work, tasks = n * growth.trees, cores(rows.sparkSession)
-    largest = min(rows_per_subtree, work / tasks)
-    crowns = grow_crowns(blocks, growth, lambda crown, node: crown.counts[node].sum() > largest) if n else []
-
-    # A node that stayed large cannot be split, being pure or all alike. Its rows are scored where they lie.
-    large_leaves = {
-        (tree, node): _paid_share(counts)
-        for tree, crown in enumerate(crowns)
-        for node, counts in crown.counts.items()
-        if node not in crown.splits and counts.sum() > largest
-    }
-    layout = (growth, [crown.splits for crown in crowns], large_leaves)
-    leaves = (
-        blocks.rows.mapInArrow(partial(_pack, *layout), "tree bigint, node bigint, packed binary, ids binary")
-        .repartition(max(tasks, work // (SUBTREES_PER_TASK * rows_per_subtree)), "tree", "node")
-        .groupBy("tree", "node")
-        .applyInArrow(lambda parcels: _finish(growth, parcels), _LEAF_SCHEMA)
-    )
-    if large_leaves:
-        leaves = leaves.unionByName(blocks.rows.mapInArrow(partial(_score_large_leaves, *layout), _LEAF_SCHEMA))
-
-    # Rounding hides the order in which the trees were added up, so that equal rows score equally.
-    means = leaves.groupBy("_row").agg(*exprs("max(leaf) AS leaf", "round(avg(p_paid), 14) AS p_paid"))
-    return rows.join(means, "_row").drop("_row")
-
-
-def _pack(
-    growth: Growth, crowns: list[Splits], large_leaves: dict, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Parcel up each block's rows by tree and crown node, in a byte each for scored, kind, weight and features."""
+    return _grow(train, features, f"xxhash64({seed}, {', '.join(keys)})", growth, rows_per_subtree)
+
+
+def _grow(train: DataFrame, features: Sequence[str], row_hash: str, growth: Growth, rows_per_subtree: int) -> Forest:
+    """Split all nodes above ``rows_per_subtree`` a level at a time, and finish the others. The trees are the same."""
+    n = train.count()
+    tasks = max(cores(train.sparkSession), n * growth.trees // (SUBTREES_PER_TASK * rows_per_subtree))
+    rows = train.selectExpr(f"{row_hash} AS row_hash", "status", *(f"double({feature})" for feature in features))
+    parcels = rows.mapInArrow(partial(_root_parcels, growth, n), _PARCEL_SCHEMA)
+
+    def finished(small: DataFrame) -> DataFrame:
+        nodes = small.repartition(tasks, *PIECE).groupBy(PIECE)
+        return nodes.applyInArrow(lambda own: _finish(growth, own), PIECE_SCHEMA)
+
+    levels, heaviest = [], n
+    while heaviest > rows_per_subtree:
+        parcels = materialize(parcels)
+        large, small = (parcels.where(f"weight {sign} {rows_per_subtree}") for sign in (">", "<="))
+        cells = large.mapInArrow(partial(_histogram_cells, growth), _CELL_SCHEMA)
+        histograms = cells.groupBy(*PIECE, "weight", "cell").agg(F.sum("sum").alias("sum")).groupBy(PIECE)
+        splits = checkpoint(histograms.applyInArrow(lambda own: _split(growth, own), _SPLIT_SCHEMA))
+        levels.append(checkpoint(splits.drop("weight", "sides").unionByName(finished(small))))
+
+        # A large node's parcels are divided in parts of bounded size, each with a copy of its split.
+        splits, parts = splits.where(f"features[0] != {LEAF}"), f"ceil(weight / {rows_per_subtree})"
+        copies = splits.selectExpr(*PIECE, "features", "cuts", "sides", f"explode(sequence(0, {parts} - 1)) AS part")
+        dealt = large.selectExpr("*", f"pmod(xxhash64(monotonically_increasing_id()), {parts}) AS part")
+        guided = dealt.join(copies, [*PIECE, "part"]).groupBy(*PIECE, "part")
+        parcels = guided.applyInArrow(lambda own: _divide(growth, own), _PARCEL_SCHEMA)
+        heaviest = splits.selectExpr("nvl(max(array_max(sides)), 0)").first()[0]
+    pieces = materialize(union_all([*levels, finished(parcels)]))
+    return Forest(list(features), [edges.tolist() for edges in growth.thresholds], len(levels) + 1, pieces)
+
+
+def _root_parcels(growth: Growth, n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = read_block(growth, as_matrix(batch))
-        scored = rows.ids >= 0
-        for tree, splits in enumerate(crowns):
-            weights = growth.weights(tree, rows.hashes, rows.kinds)
-            packed = np.vstack([np.array([scored, rows.kinds, weights], np.uint8), rows.codes]).T
-            parcels = [
-                (tree, node, packed[places].tobytes(), rows.ids[places[scored[places]]].tobytes())
-                for node, places in descend(splits, rows.codes, np.flatnonzero(scored | (weights > 0)))
-                if (tree, node) not in large_leaves
-            ]
-            if parcels:
-                yield pa.record_batch([list(column) for column in zip(*parcels)], ["tree", "node", "packed", "ids"])
-
-
-def _score_large_leaves(
-    growth: Growth, crowns: list[Splits], large_leaves: dict, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = read_block(growth, as_matrix(batch))
-        for tree, splits in enumerate(crowns):
-            for node, places in descend(splits, rows.codes, np.flatnonzero(rows.ids >= 0)):
-                if (tree, node) in large_leaves:
-                    yield _leaf_rows(*np.broadcast_arrays(rows.ids[places], node, large_leaves[tree, node]))
+        bins = encode(growth.thresholds, as_matrix(batch.drop_columns(["row_hash", "status"])))
+        for tree in range(growth.trees):
+            weights = growth.weights(tree, batch["row_hash"].to_numpy())
+            packed = np.vstack([np.array([batch["status"].to_numpy(), weights], np.uint8), bins]).T
+            yield from _parcels(tree, 1, n, packed[weights > 0])
+
+
+def _parcels(tree: int, node: int, weight: float, packed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(packed), ROWS_PER_PARCEL):
+        content = packed[start : start + ROWS_PER_PARCEL].tobytes()
+        yield pa.record_batch({"tree": [tree], "root": [node], "weight": [float(weight)], "packed": [content]})
+
+
+def _unpack(growth: Growth, parcels: pa.Table | pa.RecordBatch) -> tuple[int, int, np.ndarray]:
+    """The tree and node of parcels that share them, and a line for each of their rows."""
+    packed = np.frombuffer(b"".join(parcels["packed"].to_pylist()), np.uint8).reshape(-1, 2 + len(growth.thresholds))
+    return parcels["tree"][0].as_py(), parcels["root"][0].as_py(), packed
+
+
+def _histogram_cells(growth: Growth, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcel in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        _, _, packed = _unpack(growth, parcel)
+        sums = growth.histograms(packed.T[2:], packed[:, 0], packed[:, 1]).ravel()
+        cells = np.flatnonzero(sums)
+        node = parcel.drop_columns("packed").take(np.zeros_like(cells))
+        yield node.append_column("cell", pa.array(cells)).append_column("sum", pa.array(sums[cells]))
+
+
+def _split(growth: Growth, cells: pa.Table) -> pa.Table:
+    """A large node as a piece of its own, with the weights of its lower and upper ``sides``."""
+    tree, node = cells["tree"][0].as_py(), cells["root"].to_numpy()[:1]
+    histogram = np.zeros((2, growth.bins, len(growth.thresholds), 1))
+    histogram.flat[cells["cell"].to_numpy()] = cells["sum"].to_numpy()
+    best, (unpaid, paid) = growth.best_splits(histogram, tree, node), histogram[:, :, 0].sum(axis=1)
+    sides = [side.sum() for side in np.hsplit(histogram[:, :, best.feature[0]], best.cut + 1)]
+    feature = np.where(best.possible & (node < 2**MAX_DEPTH), best.feature, LEAF)
+    alone = piece(tree, node, feature, best.cut, paid / (unpaid + paid))
+    return alone.append_column("weight", cells["weight"][:1]).append_column("sides", [[sides]])
+
+
+def _divide(growth: Growth, parcels: pa.Table) -> pa.Table:
+    """Repack some of a large node's rows for its two children."""
+    tree, node, packed = _unpack(growth, parcels)
+    (feature,), (cut,), sides = (parcels[name][0].as_py() for name in ("features", "cuts", "sides"))
+    side = packed[:, 2 + feature] > cut
+    children = (_parcels(tree, 2 * node + upper, sides[upper], packed[side == upper]) for upper in (0, 1))
+    return pa.Table.from_batches(parcel for child in children for parcel in child)
 
 
 def _finish(growth: Growth, parcels: pa.Table) -> pa.Table:
-    """Grow the subtree under one crown node, level by level, and tell each scored row its leaf."""
-    tree, root = parcels["tree"][0].as_py(), parcels["node"][0].as_py()
-    ids = np.frombuffer(b"".join(parcels["ids"].to_pylist()), np.int64)
-    packed = np.frombuffer(b"".join(parcels["packed"].to_pylist()), np.uint8).reshape(-1, 3 + len(growth.thresholds))
-    scored, kinds, weights = packed[:, 0] > 0, packed[:, 1].astype(np.intp), packed[:, 2].astype(float)
-    # The bin of row i and feature f is at f * n + i.
-    codes, n = packed[:, 3:].T.ravel(), len(packed)
-
-    leaf, p_paid = np.zeros(n, np.int64), np.zeros(n)
-    nodes, places, slots = np.array([root]), np.arange(n), np.zeros(n, np.intp)
+    """Grow the whole subtree under one node, level by level. ``slots`` says which of a level's nodes holds each row."""
+    tree, root, packed = _unpack(growth, parcels)
+    rows, nodes, slots, levels = packed.T.copy(), np.array([root]), np.zeros(len(packed), np.intp), []
     while len(nodes):
-        offered = growth.offer_features(tree, nodes)
-        offered_codes = codes.take((offered * n).take(slots, axis=1) + places)
-        histograms = growth.histograms(offered_codes, kinds.take(places), weights.take(places), slots, len(nodes))
-        best, counts = growth.best_splits(histograms), histograms[:, :, 0].sum(axis=1)
-        # A branch that no scored row takes changes no result and stays unmade.
-        wanted = np.bincount(slots, scored.take(places), len(nodes)) > 0
-        splitting = best.possible & wanted & (nodes < 2**MAX_DEPTH)
-
-        stays = ~splitting.take(slots)
-        leaf[places[stays]], p_paid[places[stays]] = nodes[slots[stays]], _paid_share(counts)[slots[stays]]
-        places, slots = places[~stays], slots[~stays]
-
-        chosen = offered[best.choice, np.arange(len(nodes))]
-        upper = codes.take((chosen * n).take(slots) + places) > best.cut.take(slots)
-        nodes = (2 * nodes[splitting, None] + [0, 1]).ravel()
-        slots = (2 * np.cumsum(splitting) - 2).take(slots) + upper
-    return pa.table(_leaf_rows(ids, leaf[scored], p_paid[scored]))
-
-
-def _paid_share(counts: np.ndarray) -> np.ndarray:
-    """NaN for a tree that saw no train row."""
-    unpaid, paid, _ = counts
-    with np.errstate(invalid="ignore"):
-        return paid / (unpaid + paid)
-
-
-def _leaf_rows(ids: np.ndarray, leaf: np.ndarray, p_paid: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"_row": ids, "leaf": leaf.copy(), "p_paid": pa.array(p_paid.copy(), from_pandas=True)})
+        p_paid = np.bincount(slots, rows[0] * rows[1]) / np.bincount(slots, rows[1])
+        features, cuts = np.full(len(nodes), LEAF), np.zeros(len(nodes), np.intp)
+        levels.append((nodes, features, cuts, p_paid))
+
+        is_open = (p_paid > 0) & (p_paid < 1) & (nodes < 2**MAX_DEPTH)
+        rows, slots = _keep_nodes(is_open, rows, slots)
+        best = growth.best_splits(growth.histograms(rows[2:], *rows[:2], slots, is_open.sum()), tree, nodes[is_open])
+        features[is_open], cuts[is_open] = np.where(best.possible, best.feature, LEAF), best.cut
+
+        rows, slots = _keep_nodes(best.possible, rows, slots)
+        upper = rows[2 + best.feature[best.possible][slots], np.arange(len(slots))] > best.cut[best.possible][slots]
+        nodes, slots = (2 * nodes[features != LEAF, None] + [0, 1]).ravel(), 2 * slots + upper
+    return piece(tree, *map(np.concatenate, zip(*levels)))
+
+
+def _keep_nodes(kept: np.ndarray, rows: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the kept nodes, and their slots among those."""
+    return rows.compress(kept[slots], axis=1), (np.cumsum(kept) - 1)[slots[kept[slots]]]

@@ -33,7 +33,7 @@ def score_applications(
         lambda: outputs.export("scoring_table", bank.applications().select("loan_id", *APPLICATION_FEATURES).dropna()),
     )
     scored = model.score(applications)
-    outputs.export("application_scores", _as_submission(scored))
+    outputs.export("application_scores", as_submission(scored))
     return scored.select("loan_id", "c", "p_default")
 
 
@@ -67,7 +67,7 @@ def score_two_models(spark: SparkSession, input_dir: str, output_dir: str | None
         concurrently(
             spark,
             partial(report_decisions, outputs, name, model.score(held_out_rows(loans))),
-            partial(outputs.export, f"{name}_scores", _as_submission(scored)),
+            partial(outputs.export, f"{name}_scores", as_submission(scored)),
         )
         return scored.selectExpr(f"'{name}' AS model", "loan_id", "p_default")
 
@@ -85,5 +85,6 @@ def application_model(model_table: DataFrame) -> LogisticModel:
     return tune_logistic(train_rows(labelled_loans(model_table, APPLICATION_FEATURES)), APPLICATION_FEATURES)
 
 
-def _as_submission(scored: DataFrame) -> DataFrame:
+def as_submission(scored: DataFrame) -> DataFrame:
+    """Each application's chance of default in the two columns of a result file."""
     return scored.selectExpr("loan_id AS Id", "p_default AS Predicted")

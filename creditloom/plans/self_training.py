@@ -72,7 +72,7 @@ def train_knn(
 ) -> DataFrame:
     """Tune a nearest-neighbour classifier on the enlarged table and evaluate it on the test loans."""
     outputs = Outputs(spark, output_dir)
-    rows = _enlarged_table(Bank(spark, input_dir), outputs, export_dir).where("status IS NOT NULL")
+    rows = enlarged_table(Bank(spark, input_dir), outputs, export_dir).where("status IS NOT NULL")
     rows = Scaler.minmax(train_rows(rows), MODEL_FEATURES).transform(rows)
     train = train_rows(rows)
     trials = knn.accuracy_by_k(train, MODEL_FEATURES, tie_break=ENLARGED_KEY)
@@ -87,7 +87,8 @@ def train_decision_tree(
 ) -> DataFrame:
     """Grow an unpruned decision tree on the enlarged table and evaluate it on the test loans."""
     outputs = Outputs(spark, output_dir)
-    scored = checkpoint(decision_tree(_enlarged_table(Bank(spark, input_dir), outputs, export_dir), MODEL_FEATURES))
+    rows = enlarged_table(Bank(spark, input_dir), outputs, export_dir)
+    scored = checkpoint(decision_tree(labelled_train_rows(rows), MODEL_FEATURES).score(rows))
     report_ranking(outputs, "decision_tree", held_out_rows(scored))
     return _with_prediction(scored.select("source", "loan_id", "split", "status", "leaf", "p_paid"))
 
@@ -97,8 +98,9 @@ def train_random_forest(
 ) -> DataFrame:
     """Grow a random forest of 500 trees on the enlarged table and evaluate it on the test loans."""
     outputs = Outputs(spark, output_dir)
-    rows = _enlarged_table(Bank(spark, input_dir), outputs, export_dir)
-    scored = checkpoint(random_forest(rows, MODEL_FEATURES, ENLARGED_KEY))
+    rows = enlarged_table(Bank(spark, input_dir), outputs, export_dir)
+    forest = random_forest(labelled_train_rows(rows), MODEL_FEATURES, ENLARGED_KEY)
+    scored = checkpoint(forest.score(held_out_rows(rows)))
     report_ranking(outputs, "random_forest", scored)
     return _with_prediction(scored.select("loan_id", "status", "p_paid"))
 
@@ -108,7 +110,7 @@ def train_neural_net(
 ) -> DataFrame:
     """Find the best width for a two-layer network on the enlarged table and evaluate it on the test loans."""
     outputs = Outputs(spark, output_dir)
-    rows = _enlarged_table(Bank(spark, input_dir), outputs, export_dir).where("status IS NOT NULL")
+    rows = enlarged_table(Bank(spark, input_dir), outputs, export_dir).where("status IS NOT NULL")
     network = tune_network(train_rows(rows), MODEL_FEATURES, ENLARGED_KEY)
     scored = checkpoint(network.score(held_out_rows(rows)))
     concurrently(
@@ -119,12 +121,18 @@ def train_neural_net(
     return _with_prediction(scored.selectExpr("loan_id", "status", f"{network.width} AS width", "p_paid"))
 
 
-def _with_prediction(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("predicted", predicted_status())
+def enlarged_table(bank: Bank, outputs: Outputs, export_dir: str | None) -> DataFrame:
+    """Loans and labelled offers as ``self_training`` exports them, checkpointed for many passes."""
+    return checkpoint(exported("enlarged_table", lambda: FirstModel(bank).enlarged_table(), outputs, export_dir))
 
 
-def _enlarged_table(bank: Bank, outputs: Outputs, export_dir: str | None) -> DataFrame:
-    return checkpoint(exported("enlarged_table", lambda: FirstModel(bank).enlarged_table(), outputs, export_dir))
+def labelled_train_rows(rows: DataFrame) -> DataFrame:
+    """The train rows of the enlarged table, without offers that no first model could label."""
+    return train_rows(rows).where("status IS NOT NULL")
+
+
+def _with_prediction(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("predicted", predicted_status())
 
 
 def _train_second_model(outputs: Outputs, first: FirstModel) -> DataFrame:

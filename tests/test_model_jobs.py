@@ -166,6 +166,13 @@ def test_five_nearest_neighbours_vote(spark, bank_dir, loans):
     assert (found <= distances[:, -1:] / training.APPROXIMATE_REACH + 1e-12).all()
 
 
+def test_approximate_search_keeps_its_recall_where_it_skips_regions(spark, data_dir):
+    train, held_out = split(brute_force.labelled_loans(f"{data_dir}/sf0.1", MODEL_FEATURES))
+    _, distances = neighbour_votes(held_out, train, train, 5)
+    found = frame(training.approx_nearest_loans(spark, f"{data_dir}/sf0.1"), "loan_id", "neighbour_no")
+    assert 0.97 <= (found.distance.to_numpy().reshape(-1, 5) <= distances[:, -1:] + 1e-12).mean() < 1
+
+
 def test_accuracy_is_measured_for_forty_values_of_k(spark, bank_dir, loans):
     result, correct = frame(training.knn_accuracy_by_k(spark, bank_dir), "k"), correct_by_k(split(loans)[0])
     assert_array_equal(result.correct, correct)

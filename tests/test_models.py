@@ -11,6 +11,7 @@ from creditloom.models import blocks, kmeans, knn, logistic, neighbours, network
 from creditloom.models.cells import summarise
 from creditloom.models.importance import feature_importance
 from creditloom.models.scaling import Scaler
+from creditloom.models.trees import forest
 from creditloom.models.ward import WardHierarchy
 from creditloom.operators.sampling import held_out_rows, stratified_folds, train_rows, train_test_split
 from creditloom.runtime import checkpoint
@@ -112,36 +113,49 @@ def test_all_candidates_vote_when_there_are_fewer_than_k_and_a_tie_means_unpaid(
     assert trials.collect() == [(0, False), (1, True), (1, False)]
 
 
-def test_unpruned_tree_learns_a_ring_the_same_whether_crown_or_tasks_do_the_work(ring):
-    scored = frame(trees.decision_tree(ring, AXES), "loan_id")
+def test_unpruned_tree_learns_a_ring_the_same_whether_cluster_or_tasks_do_the_work(ring, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_VISIT", 700)
+    scored = frame(trees.decision_tree(train_rows(ring), AXES).score(ring), "loan_id")
     right = (scored.p_paid > 0.5) == scored.status
     assert len(scored) == 3_000 and right[scored.split == "train"].all() and right[scored.split == "test"].mean() > 0.93
-    assert_array_equal(frame(trees.decision_tree(ring, AXES, rows_per_subtree=20), "loan_id"), scored)
+    in_pieces = trees.decision_tree(train_rows(ring), AXES, rows_per_subtree=20)
+    assert_array_equal(frame(in_pieces.score(ring), "loan_id"), scored)
 
 
 def test_a_mass_of_equal_rows_is_one_leaf(loans_at, draw):
     points = draw.normal(size=(3_000, 3))
     points[:1_500] = 0
     loans = loans_at(points, draw.integers(0, 2, 3_000))
-    scored = frame(trees.decision_tree(loans, AXES, rows_per_subtree=200), "loan_id")[:1_500]
+    scored = frame(trees.decision_tree(train_rows(loans), AXES, rows_per_subtree=200).score(loans), "loan_id")[:1_500]
     assert scored.leaf.nunique() == 1
     assert_allclose(scored.p_paid, scored.status[scored.split == "train"].mean(), atol=0.002)
 
 
-def test_forest_learns_a_ring_and_does_not_depend_on_row_order(ring):
-    def grow(rows):
-        return trees.random_forest(rows, AXES, trees=30, rows_per_subtree=500)
+def test_forest_learns_a_ring_whatever_the_row_order_and_subtree_size(ring):
+    grown = trees.random_forest(train_rows(ring), AXES, trees=30)
+    scored = frame(grown.score(held_out_rows(ring)), "loan_id")
+    assert brute_force.auc(scored.status, scored.p_paid) > 0.98 and scored.p_paid.nunique() > 10
+    reordered = trees.random_forest(train_rows(ring).repartition(3), AXES, trees=30, rows_per_subtree=1_500)
+    assert reordered.levels > 1
+    assert_same_rows(reordered.nodes(), grown.nodes())
 
-    scored = frame(grow(ring), "loan_id")
-    assert set(scored.split) == {"test"} and brute_force.auc(scored.status, scored.p_paid) > 0.98
-    assert scored.p_paid.nunique() > 10
-    assert_same_rows(grow(ring), grow(ring.repartition(3)))
 
+def test_saved_forest_scores_each_row_as_before_and_alone(spark, ring, tmp_path):
+    grown = trees.random_forest(train_rows(ring), AXES, trees=10)
+    grown.save(spark, str(tmp_path))
+    reloaded = trees.Forest.load(spark, str(tmp_path))
+    assert_same_rows(reloaded.score(ring.where("x > 0")), grown.score(ring).where("x > 0"))
 
-def test_rows_that_are_only_scored_do_not_change_the_forest(ring):
-    some = "split = 'train' OR x > 0"
-    among_all = trees.random_forest(ring, AXES, trees=10).where(some)
-    assert_same_rows(trees.random_forest(ring.where(some), AXES, trees=10, rows_per_subtree=700), among_all)
+
+def test_forest_thresholds_come_from_all_rows_and_no_splittable_leaf_stays_mixed(loans_at, draw):
+    points = np.column_stack([draw.integers(0, 8, (20_000, 2)), np.zeros(20_000)])
+    loans = loans_at(points, points.sum(axis=1) % 2)
+    leaves = trees.random_forest(loans, AXES, trees=8).nodes().where("feature IS NULL")
+    assert {leaf.p_paid for leaf in leaves.collect()} == {0, 1}
+
+    values = draw.lognormal(size=(20_000, 1))
+    (thresholds,) = trees.random_forest(loans_at(values), ["x"], trees=1).thresholds
+    assert_allclose(thresholds, np.quantile(values, np.arange(1, 32) / 32), rtol=1e-12)
 
 
 def test_pruning_keeps_real_structure_and_removes_noise(loans_at, draw):
@@ -152,24 +166,25 @@ def test_pruning_keeps_real_structure_and_removes_noise(loans_at, draw):
     assert trees.PrunedTree.fit(loans_at(points, is_noise), AXES).splits == {}
 
 
-def test_network_learns_a_ring(ring):
-    model = network.tune_network(train_rows(ring), AXES, widths=[2, 200], epochs=8)
-    scored = frame(model.score(held_out_rows(ring)), "loan_id")
-    assert model.width == 200 and brute_force.auc(scored.status, scored.p_paid) > 0.97
-    reordered = network.tune_network(train_rows(ring).repartition(3), AXES, widths=[2, 200], epochs=8)
-    assert_allclose(reordered.weights, model.weights, atol=1e-4)
-
+def test_network_learns_a_ring_alike_on_any_partitioning_and_can_be_saved(spark, ring, settings, tmp_path):
+    def scores(model):
+        return frame(model.score(held_out_rows(ring)), "loan_id")
 
-def test_network_gradient_matches_finite_differences(draw):
-    units, batch = [3, 6, 3, 1], np.column_stack([draw.integers(0, 2, 20), draw.normal(size=(20, 3))])
-    weights = draw.normal(size=len(network._initial_weights(units, draw))) / 2
+    model = network.tune_network(train_rows(ring), AXES, widths=[2, 40], steps_per_check=60)
+    scored = scores(model)
+    assert model.width == 40 and brute_force.auc(scored.status, scored.p_paid) > 0.97
+    settings({"spark.sql.shuffle.partitions": "3"})
+    other = network.tune_network(train_rows(ring).repartition(3), AXES, widths=[40], steps_per_check=60)
+    assert np.abs(scores(other).p_paid - scored.p_paid).mean() < 0.01
+    model.save(spark, str(tmp_path))
+    assert_array_equal(scores(network.NetworkModel.load(spark, str(tmp_path))), scored)
 
-    def loss(moved):
-        chance = network._forward(network._layers(moved, units), batch[:, 1:], np.random.default_rng(0))[-1][:, 0]
-        return -np.log(np.where(batch[:, 0] == 1, chance, 1 - chance)).mean()
 
-    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
-    assert_allclose(network._gradient(weights, units, batch, np.random.default_rng(0)), slopes, atol=1e-6)
+def test_saved_neighbours_vote_as_before(spark, ring, tmp_path):
+    model = knn.tune_neighbours(train_rows(ring), AXES)
+    model.save(spark, str(tmp_path))
+    reloaded = knn.NeighbourModel.load(spark, str(tmp_path))
+    assert_same_rows(reloaded.score(held_out_rows(ring)), model.score(held_out_rows(ring)))
 
 
 def test_importance_puts_the_noise_last(ring):
@@ -192,26 +207,30 @@ def same_partition(labels, others):
 def test_ward_is_exact_on_few_distinct_points(loans_at, draw):
     points = draw.lognormal(size=(120, 2))[draw.integers(0, 120, 200)]
     loans = loans_at(points)
-    found = frame(WardHierarchy.fit(summarise(loans, ["x", "y"])).transform(loans), "loan_id")
+    found = frame(WardHierarchy.fit(loans, ["x", "y"]).transform(loans), "loan_id")
     assert same_partition(found.cluster, brute_force.ward(points, 4))
 
 
 @pytest.mark.parametrize(("planted", "spread"), [(4, 0.6), (3, 0)])
-def test_both_methods_find_planted_clusters_from_a_coarse_grid(loans_at, draw, planted, spread):
+def test_kmeans_and_ward_from_a_coarse_grid_find_planted_clusters(loans_at, draw, planted, spread):
     labels = draw.integers(0, planted, 2_000)
     loans = loans_at(np.array([[0, 0], [10, 9], [20, -3], [31, 8]])[labels] + spread * draw.normal(size=(2_000, 2)))
-    cells = summarise(loans, ["x", "y"], max_cells=64)
-    for model in (kmeans.fit_kmeans(loans, cells)[0], WardHierarchy.fit(cells)):
+    for model in (kmeans.fit_kmeans(loans, ["x", "y"])[0], WardHierarchy.fit(loans, ["x", "y"], start_groups=64)):
         assert_array_equal(frame(model.transform(loans), "loan_id").cluster, labels + 1)
 
 
-def test_kmeans_settles_on_the_rows_and_not_just_on_the_grid(loans_at, draw):
+def test_kmeans_settles_alike_on_any_partitioning_or_says_that_it_did_not(loans_at, draw, monkeypatch):
     points = draw.lognormal(size=(4_000, 3))
     loans = loans_at(points)
-    (model,) = kmeans.fit_kmeans(loans, summarise(loans, AXES, max_cells=20))
+    (model,) = kmeans.fit_kmeans(loans, AXES)
     labels = frame(model.transform(loans), "loan_id").cluster.to_numpy()
     assert (brute_force.nearest_mean(points, labels) == labels).mean() >= 0.995
     assert model.wcss == pytest.approx(brute_force.wcss(points, labels))
+    monkeypatch.setattr(blocks, "MOST_ROWS_PER_TASK", 900)
+    assert_allclose(kmeans.fit_kmeans(loans.repartition(3), AXES)[0].centres, model.centres)
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError):
+        kmeans.fit_kmeans(loans, AXES)
 
 
 def test_silhouette_refines_its_grid_until_it_is_within_tolerance(loans_at, draw, monkeypatch):
@@ -228,7 +247,7 @@ def test_a_far_outlier_blurs_neither_the_clusters_nor_their_silhouette(loans_at,
     labels = np.append(draw.integers(2, 5, 300), 1)
     points = np.column_stack([np.where(labels == 1, -1e13, 20.0 * labels), np.zeros(301)]) + draw.normal(size=(301, 2))
     loans = loans_at(points, labels)
-    (model,) = kmeans.fit_kmeans(loans, summarise(loans, ["x", "y"]))
+    (model,) = kmeans.fit_kmeans(loans, ["x", "y"])
     assert_array_equal(frame(model.transform(loans), "loan_id").cluster, labels)
     found = frame(silhouette.silhouette(loans, ["x", "y"], "status"), "status")
     assert_allclose(found.silhouette, pd.Series(brute_force.silhouette_widths(points, labels)).groupby(labels).mean())
