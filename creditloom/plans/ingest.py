@@ -19,17 +19,19 @@ from creditloom.sources.tables import LEDGER_FIELDS
 from creditloom.streaming.deliveries import StoredLedger
 
 
-def load_bank_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_bank_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, tables: Iterable[str] = tuple(FILE_SCHEMAS)
+) -> DataFrame:
     """Load the bank's semicolon-separated extracts into typed tables, and count what arrived in each column.
 
-    The output folder can serve as the input folder of the other jobs.
+    Only the named ``tables`` need to be there. The output folder can serve as the input folder of the other jobs.
     """
     outputs = Outputs(spark, output_dir)
 
     def load(name: str) -> tuple[str, DataFrame]:
         return name, outputs.table(name, read_bank_file(spark, input_dir, name))
 
-    return column_counts(dict(map_concurrently(spark, load, FILE_SCHEMAS)))
+    return column_counts(dict(map_concurrently(spark, load, tables)))
 
 
 def load_ledger_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.sources.records import has_multiline_values, read_records
+
 # Spark would escape quotes with a backslash and trim spaces, and a lone space is a value here.
 DIALECT = {
     "header": True,
@@ -38,16 +41,13 @@ def read_csv(
     """Read text files with headers. Empty fields are null, and a malformed row fails the read.
 
     A given schema names the columns by position; without one, names and types are inferred.
-    Files whose quoted values span lines cannot be split among tasks, so unless ``multiline``
-    says which kind they are, they are scanned first to find out.
+    Files are split among tasks. They are scanned first for quoted values that span lines, which cost
+    a shuffle to put together. ``multiline`` skips that scan: False if there are none, and True to
+    read each file whole, which suits the many small files that Spark writes.
     """
-    if multiline is None:
-        multiline = _has_multiline_values(spark, path)
-    reader = spark.read.options(**DIALECT, sep=separator, multiLine=multiline, mode="FAILFAST")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
-
-
-def _has_multiline_values(spark: SparkSession, path: str) -> bool:
-    """A line with an odd number of quotes ends inside a value."""
-    odd_quotes = """contains(value, '"') AND (length(value) - length(replace(value, '"'))) % 2 = 1"""
-    return spark.read.text(path).where(odd_quotes).count() > 0
+    options = {**DIALECT, "sep": separator, "mode": "FAILFAST"}
+    if multiline is not None or not has_multiline_values(spark, path, separator):
+        return spark.read.options(**options).csv(path, schema, multiLine=multiline, inferSchema=schema is None)
+    schema = schema or read_csv(spark, path, separator=separator, multiline=True).schema
+    parsed = F.from_csv("value", schema if isinstance(schema, str) else schema.toDDL(), options)
+    return read_records(spark, path, separator).select(F.inline(F.array(parsed)))

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.sql import exprs
+from creditloom.operators.ordering import locate_in_sorted
+from creditloom.runtime import small_table
 from creditloom.sources.folders import complete_folders
 
 COMPACT_EVERY = 16
+ROWS_PER_FILE = 2_000_000
 
 
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the numbered batches merged since.
 
-    Merging writes only the batch, and reading lays the batches over the snapshot; after
-    ``compact_every`` batches they are folded into a new one. A folder counts once Spark has
-    marked it complete, and merging the newest batch number again replaces that batch, so a job
-    that stopped anywhere can simply repeat it.
+    A snapshot lists files that are sorted by key, each with its range of the first key. Merging writes
+    only the batch, and reading lays the batches over the snapshot. After ``compact_every`` batches
+    they are folded into the files whose ranges they touch; the next snapshot keeps all other files.
+
+    A folder counts once Spark has marked it complete, and merging the newest batch number again
+    replaces that batch, so a job that stopped anywhere can simply repeat it.
 
     Keys are never null. Of two rows with one key the later batch wins, unless a ``precedence``
     column is named: then the higher value wins, whichever arrived first.
@@ -44,60 +51,93 @@ class KeyedTable:
         return max(self._complete("snapshot") + self._complete("batch"), default=None)
 
     def create(self, rows: DataFrame, batch: int = 0) -> None:
-        """Start the table from rows that hold each key once."""
-        self._write("snapshot", batch, rows.selectExpr("*", f"{batch}L AS _batch", "false AS _deleted"))
-
-    def merge(self, batch: int, rows: DataFrame, delete_where: str = "false") -> None:
-        """Insert or replace ``rows``; those that meet ``delete_where`` delete their key instead."""
-        if len(self._parts(batch - 1)[1]) >= self.compact_every:
-            self._write("snapshot", batch - 1, self._resolve(batch - 1).orderBy(self.keys))
-        marked = rows.selectExpr("*", f"{batch}L AS _batch", f"({delete_where}) IS TRUE AS _deleted")
-        self._write("batch", batch, marked)
+        """Start the table, or start it afresh, from rows that hold each key once."""
+        self._write_snapshot(batch, rows.selectExpr("*", f"{batch}L AS _batch", "false AS _deleted"), kept=[])
+
+    def merge(self, batch: int, rows: DataFrame, delete_where: str = "false", columns: Sequence[str] = ("*",)) -> None:
+        """Insert or replace the ``columns`` of ``rows``; those that meet ``delete_where`` delete their key instead."""
+        snapshot, batches = self._parts(batch - 1)
+        if len(batches) >= self.compact_every:
+            files = self._files(snapshot)
+            touched = self._touched(files, self._read(batches))
+            self._write_snapshot(batch - 1, self._overlay(touched, batches), kept=sorted(set(files) - set(touched)))
+        marked = rows.selectExpr(*columns, f"{batch}L AS _batch", f"({delete_where}) IS TRUE AS _deleted")
+        self._write(marked, self._name("batch", batch))
+        self._schema = marked.schema
 
     def read(self) -> DataFrame:
         """The current rows. Later merges do not change a table that was read before them."""
         if (last := self.last_batch()) is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
-        return self._resolve(last).drop("_batch", "_deleted")
+        snapshot, batches = self._parts(last)
+        return self._overlay(self._files(snapshot), batches, snapshot).drop("_batch", "_deleted")
 
     def lookup(self, rows: DataFrame, before: int) -> DataFrame | None:
         """What the keys of ``rows`` held before a batch, or None if the table did not exist then.
 
-        Only the range of the first key that the rows span is read, so keys that grow with time skip old files.
+        ``rows`` may leave out all keys but the first. Only the files that could hold them are read.
         """
         snapshot, batches = self._parts(before - 1)
-        if not snapshot + batches:
+        if snapshot is None and not batches:
             return None
-        first_key = F.col(self.keys[0])
-        in_range = first_key.between(*rows.agg(F.min(first_key), F.max(first_key)).first())
-        versions = self._read(snapshot + batches).where(in_range).join(rows, self.keys, "left_semi")
-        return self._winners(versions).drop("_batch", "_deleted")
-
-    def changes_since(self, batch: int) -> DataFrame:
-        """The rows merged after ``batch``, of which there must be at least one batch."""
-        later = [self._folder("batch", number) for number in self._complete("batch") if number > batch]
-        return self._read(later).drop("_batch", "_deleted")
+        wanted = rows.select([key for key in self.keys if key in rows.columns])
+        found = self._overlay(self._touched(self._files(snapshot), wanted), batches, snapshot, wanted)
+        return found.drop("_batch", "_deleted")
+
+    def changes_since(self, batch: int) -> DataFrame | None:
+        """The rows of the one or more consecutive batches after ``batch``, or None if any of them has expired."""
+        later = range(batch + 1, self.last_batch() + 1)
+        if not set(later) <= set(self._complete("batch")):
+            return None
+        return self._read([self._name("batch", number) for number in later]).drop("_batch", "_deleted")
 
     def superseded(self) -> list[str]:
-        """Folders that the newest snapshot covers, for the storage's retention policy to expire."""
-        *older, newest = self._complete("snapshot") or [-1]
-        batches = [self._folder("batch", number) for number in self._complete("batch") if number <= newest]
-        return batches + [self._folder("snapshot", number) for number in older]
-
-    def _parts(self, last: int) -> tuple[list[str], list[str]]:
-        """The folder of the newest snapshot up to batch ``last``, if any, and those of the batches after it."""
-        newest = [number for number in self._complete("snapshot") if number <= last][-1:]
-        batches = [number for number in self._complete("batch") if max(newest, default=-1) < number <= last]
-        return [self._folder("snapshot", n) for n in newest], [self._folder("batch", n) for n in batches]
-
-    def _resolve(self, last: int) -> DataFrame:
-        snapshot, batches = self._parts(last)
+        """Files and folders that the newest snapshot has made needless, for a retention policy to expire."""
+        if not (snapshots := self._complete("snapshot")):
+            return []
+        *older, newest = snapshots
+        replaced = {file for number in older for file in self._files(number)} - set(self._files(newest))
+        batches = [self._name("batch", number) for number in self._complete("batch") if number <= newest]
+        names = [*sorted(file.name for file in replaced), *batches, *(self._name("snapshot", n) for n in older)]
+        return [f"{self.path}/{name}" for name in names]
+
+    def _parts(self, last: int) -> tuple[int | None, list[str]]:
+        """The number of the newest snapshot up to batch ``last``, if any, and the batches after it."""
+        snapshots = [number for number in self._complete("snapshot") if number <= last]
+        batches = [number for number in self._complete("batch") if max(snapshots, default=-1) < number <= last]
+        return max(snapshots, default=None), [self._name("batch", number) for number in batches]
+
+    def _files(self, snapshot: int | None) -> list[Row]:
+        """The ``name`` and the ``low`` and ``high`` first key of each file: what Spark would list to read them."""
+        if snapshot is None:
+            return []
+        return self.spark.read.parquet(f"{self.path}/{self._name('snapshot', snapshot)}").collect()
+
+    def _touched(self, files: list[Row], rows: DataFrame) -> list[Row]:
+        """The files whose range holds a first key of the rows. The smallest key from each file's start decides."""
+        if not files:
+            return []
+        first_key, lows = self.keys[0], sorted({file.low for file in files})
+        starts = small_table(self.spark, [(lows,)], f"lows array<{rows.schema[first_key].dataType.simpleString()}>")
+        placed = locate_in_sorted(rows.withColumn("_lows", starts.scalar()), "_lows", first_key, len(lows), "_start")
+        smallest = sorted(key for _, key in placed.groupBy("_start").agg(F.min(first_key)).collect())
+        return [file for file in files if bisect_left(smallest, file.low) < bisect_right(smallest, file.high)]
+
+    def _overlay(
+        self, files: list[Row], batches: list[str], snapshot: int | None = None, wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """The batches laid over the files, for the ``wanted`` keys or all. With neither, the snapshot's columns."""
+
+        def read(names: list[str]) -> DataFrame:
+            return self._read(names) if wanted is None else self._read(names).join(wanted, wanted.columns, "left_semi")
+
+        if not files:
+            return self._winners(read(batches)) if batches else read([self._name("rows", snapshot)]).limit(0)
+        settled = read([file.name for file in files])
         if not batches:
-            return self._read(snapshot)
-        if not snapshot:
-            return self._winners(self._read(batches))
-        # Only the keys that changed are ranked; the bulk of the snapshot just passes a filter.
-        settled, changes = self._read(snapshot), self._read(batches)
+            return settled
+        # Only the keys that changed are ranked; the bulk of the files just passes a filter.
+        changes = read(batches)
         changed_keys = changes.select(self.keys).distinct()
         if self.precedence:
             changes = changes.unionByName(settled.join(changed_keys, self.keys, "left_semi"))
@@ -107,17 +147,25 @@ class KeyedTable:
         order = [self.precedence, "_batch"] if self.precedence else ["_batch"]
         return latest_per_key(rows, self.keys, order).where("NOT _deleted")
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _write_snapshot(self, number: int, rows: DataFrame, kept: list[Row]) -> None:
+        """Write the rows as sorted files, and then the list of those and the ``kept`` ones."""
+        folder, first_key = self._name("rows", number), self.keys[0]
+        self._write(rows.orderBy(self.keys), folder)
+        self._schema = rows.schema
+        per_file = self._read([folder]).groupBy(F.expr(f"concat('{folder}/', _metadata.file_name) AS name"))
+        files = per_file.agg(*exprs(f"min({first_key}) AS low", f"max({first_key}) AS high"))
+        self._write(files.unionByName(small_table(self.spark, kept, files.schema)), self._name("snapshot", number))
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, name: str) -> None:
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(kind, number))
-        self._schema = rows.schema
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.path}/{name}")
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number:010d}"
+    def _name(self, kind: str, number: int) -> str:
+        return f"{kind}-{number:010d}"
 
     def _complete(self, kind: str) -> list[int]:
         return [int(name.removeprefix(f"{kind}-")) for name in complete_folders(self.spark, f"{self.path}/{kind}-*")]

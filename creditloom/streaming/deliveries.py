@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.accounts import distinct_accounts
 from creditloom.operators.features import account_features
-from creditloom.operators.joins import join_lookup
 from creditloom.runtime import checkpoint, concurrently
 from creditloom.sources.keyed_table import KeyedTable, latest_per_key
 from creditloom.sources.ledger_lines import invalid_lines, valid_transactions
 from creditloom.sources.tables import LEDGER_FIELDS
 
+HISTORY_KEY = ["account_id", "trans_id"]
+HISTORY_FIELDS = [*HISTORY_KEY, "trans_date", "trans_type", "amount", "balance"]
+
 
 class StoredLedger:
     """Each transaction once, in the version of its highest line, and the lines that were rejected.
 
+    The transactions are stored by id, for corrections, and their ``histories`` by account, for features.
+    So a delivery reads only the files that hold its transactions and its accounts.
     Every step can be repeated, after a stop or by mistake, and deliveries may come in any order.
     """
 
@@ -26,6 +30,7 @@ class StoredLedger:
         self.spark = spark
         self.transactions = KeyedTable(spark, f"{folder}/ledger", ["trans_id"])
         self.rejected_lines = KeyedTable(spark, f"{folder}/rejected_lines", ["line_id"])
+        self.histories = KeyedTable(spark, f"{folder}/account_histories", HISTORY_KEY)
         self.features = KeyedTable(spark, f"{folder}/account_features", ["account_id"])
 
     def open_with(self, ledger: DataFrame) -> None:
@@ -62,14 +67,23 @@ class StoredLedger:
 
         A correction can remove an account's first or last day, which no running total can undo,
         so those accounts are summarised anew. One that has no transactions left is deleted.
+        If a delivery that the features have not seen has expired, all accounts are summarised anew.
         """
         done, newest = self.features.last_batch(), self.transactions.last_batch()
-        if done is None:
-            self.features.create(account_features(self.read()), newest)
-        elif done < newest:
-            changes = self.transactions.changes_since(done)
-            accounts = changes.selectExpr("explode(array(account_id, previous_account_id)) AS account_id")
-            touched = checkpoint(distinct_accounts(accounts))
-            histories = join_lookup(self.read(), touched, "account_id", "left_semi", salt="hash(trans_id)")
-            renewed = touched.join(account_features(histories), "account_id", "left")
-            self.features.merge(newest, renewed, delete_where="num_transactions IS NULL")
+        if done == newest:
+            return
+        if done is None or (changes := self.transactions.changes_since(done)) is None:
+            self.histories.create(self.read().where("account_id IS NOT NULL").select(HISTORY_FIELDS), newest)
+            self.features.create(account_features(self.histories.read()), newest)
+            return
+
+        # Each change leaves the transaction's previous account and enters its present one.
+        moves = "stack(2, previous_account_id, false, account_id, true) AS (account_id, entered)"
+        moved = changes.selectExpr(moves, "line_id", *HISTORY_FIELDS[1:]).where("account_id IS NOT NULL")
+        latest = checkpoint(latest_per_key(moved, HISTORY_KEY, ["line_id", "entered"]))
+        self.histories.merge(newest, latest, delete_where="NOT entered", columns=HISTORY_FIELDS)
+
+        touched = distinct_accounts(latest)
+        histories = self.histories.lookup(touched, before=newest + 1)
+        renewed = touched.join(account_features(histories), "account_id", "left")
+        self.features.merge(newest, renewed, delete_where="num_transactions IS NULL")

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.functions.numbers import bitmap_position
 from creditloom.models.logistic import LogisticModel
-from creditloom.operators.accounts import flag_disponent
+from creditloom.operators.accounts import DISPONENT, distinct_accounts, flag_disponent
 from creditloom.operators.cash_flow import add_cash_flows, monthly_cash_flow
 from creditloom.operators.features import APPLICATION_FEATURES, account_features, loan_features
 from creditloom.operators.offers import QUALIFIES, prospects
@@ -107,11 +107,17 @@ def live_monthly_cash_flow(transactions: DataFrame, folder: str) -> LiveTable:
 
 
 def live_loan_offers(transactions: DataFrame, loans: DataFrame, disp: DataFrame, folder: str) -> LiveTable:
-    """The standing offers: they appear, change, and are withdrawn when an account stops qualifying."""
+    """The standing offers: they appear, change, and are withdrawn when an account stops qualifying.
+
+    Borrowers and second users are taken once, as they are when the table is set up.
+    """
     table = KeyedTable(transactions.sparkSession, f"{folder}/live_loan_offers", ["account_id"])
+    borrowers = checkpoint(distinct_accounts(loans))
+    second_users = checkpoint(disp.where(F.col("disp_type") == DISPONENT).select("account_id", "disp_type").distinct())
 
     def store(accounts: DataFrame, number: int) -> None:
-        table.merge(number, flag_disponent(prospects(accounts, loans), disp), delete_where=f"({QUALIFIES}) IS NOT TRUE")
+        offers = flag_disponent(prospects(accounts, borrowers), second_users)
+        table.merge(number, offers, delete_where=f"({QUALIFIES}) IS NOT TRUE")
 
     return LiveTable(account_features(transactions), table, store)
 

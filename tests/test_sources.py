@@ -1,4 +1,5 @@
 import csv
+import random
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -31,6 +32,19 @@ def test_files_without_multiline_values_are_split_among_tasks(spark, settings, t
     assert rows.groupBy("n", "text").count().collect() == [(1, 'a,"b"', 2_000)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_multiline_values_and_stray_quotes_load_unchanged_in_many_tasks(spark, settings, tmp_path, line_end):
+    draw, pieces = random.Random(0), ["a", "é", ";", '"', "\n", "\r\n", " "]
+    texts = ["".join(draw.choices(pieces, k=draw.choice([1, 5, 5, 40, 900]))) for _ in range(150)]
+    rows = [(n, draw.choice(['5" disk', "plain"]), text, draw.choice(['a"b', "c"])) for n, text in enumerate(texts)]
+    lines = [f'{n};{before};"{text.replace('"', '""')}";{after}' for n, before, text, after in rows]
+    (tmp_path / "one.csv").write_text(line_end.join(["n;a;b;c", *lines, "", ""]), encoding="utf-8", newline="")
+    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    loaded = read_csv(spark, str(tmp_path / "one.csv"), "n int, a string, b string, c string", separator=";")
+    assert sorted(loaded.collect()) == [(n, a, text.replace(line_end, "\n"), c) for n, a, text, c in rows]
+    assert loaded.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_a_malformed_row_fails_the_read(spark, tmp_path):
     (tmp_path / "bad.csv").write_text("n\n1\nseven\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
@@ -64,6 +78,12 @@ def test_bank_files_load_as_typed_tables(spark, tmp_path):
         assert found == [values[0].as_py() for values in run_sql(sql, str(tmp_path / "loaded")).columns]
 
 
+def test_only_the_named_extracts_need_to_be_there(spark, tmp_path):
+    (tmp_path / "disp.csv").write_text("a;b;c;d\n1;2;3;OWNER\n")
+    counts = ingest.load_bank_files(spark, str(tmp_path), tables=["disp"])
+    assert {row.table_name for row in counts.collect()} == {"disp"}
+
+
 def test_broken_lines_are_rejected_with_a_reason(spark):
     # Made-up lines, all but the first three corrupted on purpose.
     reasons = {
@@ -119,9 +139,20 @@ class TestKeyedTable:
             expected = {key: value for key, value in (expected | changes).items() if value is not None}
             assert sorted(KeyedTable(spark, str(tmp_path), ["key"]).read().collect()) == sorted(expected.items())
         assert table.lookup(rows((0, 0), (1, 0), (5, 0)), before=7).collect() == [(0, 6)]
-        assert len(table.superseded()) == 6
+        assert len([path for path in table.superseded() if not path.endswith(".parquet")]) == 6
         assert not any(folder in file for file in table.read().inputFiles() for folder in table.superseded())
 
+    def test_lookups_and_compactions_touch_only_the_files_of_their_keys(self, spark, rows, monkeypatch, tmp_path):
+        monkeypatch.setattr("creditloom.sources.keyed_table.ROWS_PER_FILE", 50)
+        table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=1)
+        table.create(rows(*((key * 7 % 1_000, 0) for key in range(1_000))))
+        opening_files, changes = set(table.read().inputFiles()), rows((3, 1), (998, 1))
+        assert len(opening_files) >= 20 and len(table.lookup(changes, before=1).inputFiles()) == 2
+        table.merge(1, changes)
+        table.merge(2, rows((2_000, 1)))
+        assert len(opening_files - set(table.read().inputFiles())) == 2
+        assert dict(table.read().collect()) == dict.fromkeys(range(1_000), 0) | {3: 1, 998: 1, 2_000: 1}
+
     def test_precedence_beats_arrival(self, spark, rows, tmp_path):
         table = KeyedTable(spark, str(tmp_path), ["key"], precedence="value", compact_every=1)
         for batch, value in enumerate([5, 9, 7]):

@@ -1,5 +1,7 @@
 """Streams and deliveries end in the same tables however their input is cut, ordered, repeated or interrupted."""
 
+import shutil
+
 import pytest
 
 from creditloom.plans import features_sql, ingest, ingest_sql, scoring, streams
@@ -128,3 +130,24 @@ def test_a_correction_that_moves_a_transaction_changes_both_accounts_and_no_othe
     assert dict(features.select("account_id", "balance_mean").collect()) == {20: 5, 30: 100}
     rewritten = StoredLedger(spark, f"{tmp_path}/out").features.changes_since(0)
     assert {row.account_id for row in rewritten.collect()} == {10, 20}
+
+
+def test_a_small_delivery_reads_little_of_the_stored_ledger(spark, rows_scanned, monkeypatch, tmp_path):
+    monkeypatch.setattr("creditloom.sources.keyed_table.ROWS_PER_FILE", 200)
+    lines = [(1, "week.csv", 1, "3;20;990101;credit;;5;5;;;"), (2, "week.csv", 2, "9999;90;990101;credit;;5;5;;;")]
+    bank = write_bank(tmp_path, trans_dev=[booking(n, n % 100, 990101) for n in range(6_000)], trans_lines=lines)
+    ingest.refresh_account_features(spark, bank, f"{tmp_path}/out", deliveries=[])
+    assert 0 < rows_scanned(lambda: ingest.refresh_account_features(spark, bank, f"{tmp_path}/out"), "/rows-") <= 1_200
+
+
+def test_features_are_rebuilt_if_a_delivery_expired_before_they_saw_it(spark, tmp_path):
+    bank, output = write_bank(tmp_path / "bank", **odd_tables(accounts=90)), str(tmp_path / "out")
+    ingest.refresh_account_features(spark, bank, output, deliveries=[])
+    stored, lines = StoredLedger(spark, output), read_table(spark, bank, "trans_lines")
+    stored.transactions.compact_every = 1
+    stored.merge(lines.where("line_id < 200"))
+    stored.merge(lines.where("line_id >= 200"))
+    (expired,) = (path for path in stored.transactions.superseded() if "/batch-" in path)
+    shutil.rmtree(expired)
+    stored.refresh_features()
+    assert_same_rows(stored.features.read(), run_sql(ingest_sql.MERGED_ACCOUNT_FEATURES, bank))
