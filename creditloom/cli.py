@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 from collections.abc import Callable, Sequence
 
@@ -14,8 +15,11 @@ from creditloom.plans import (
     evaluation,
     exploration,
     features,
+    final_models,
     ingest,
     ledger,
+    monitoring,
+    overview,
     preparation,
     scoring,
     screening,
@@ -33,13 +37,16 @@ JOB_MODULES = (
     features,
     exploration,
     screening,
+    overview,
     preparation,
     segmentation,
     training,
     self_training,
     scoring,
+    final_models,
     comparison,
     evaluation,
+    monitoring,
     streams,
 )
 SHOWN_PLACES = 4
@@ -63,18 +70,31 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     job = jobs()[options.job]
-    accepted = inspect.signature(job).parameters
-    if options.export_dir and "export_dir" not in accepted:
-        parser.error(f"{options.job} does not start from an export")
+    signature = inspect.signature(job)
+    given = dict(options.set) | ({"export_dir": options.export_dir} if options.export_dir else {})
+    if "output_dir" in signature.parameters:
+        given["output_dir"] = options.output_dir
+    try:
+        signature.bind(None, options.input_dir, **given)
+    except TypeError as mismatch:
+        parser.error(f"{options.job}: {mismatch}")
 
     spark = build_session(options.master)
-    folders = {name: getattr(options, name) for name in ("output_dir", "export_dir") if name in accepted}
-    result = job(spark, options.input_dir, **folders)
+    result = job(spark, options.input_dir, **given)
     stored = Outputs(spark, options.output_dir).table(f"results/{options.job}", result)
     if options.show:
         round_report(stored, SHOWN_PLACES).show(options.show, truncate=False)
 
 
+def _job_argument(assignment: str) -> tuple[str, object]:
+    """``NAME=VALUE``, the value being a Python literal or else plain text."""
+    name, _, value = assignment.partition("=")
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
     parser = argparse.ArgumentParser(
@@ -87,6 +107,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("input_dir", help="the folder of the bank's tables")
     parser.add_argument("output_dir", help="the folder for the result, exports and reports")
     parser.add_argument("--export-dir", help="an earlier output folder whose exported table to start from")
+    parser.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_job_argument,
+        metavar="NAME=VALUE",
+        help="a further argument of the job, such as start_groups=4096",
+    )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print (default: 20)")
     return parser

@@ -23,6 +23,7 @@ from creditloom.plans.bank import Bank
 from creditloom.runtime import checkpoint, map_concurrently, materialize
 
 PROFILED_COLUMNS = {"trans_dev": ["amount", "balance"], "loan_dev": ["amount", "duration", "payments"]}
+BORROWER_MEASURES = ["amount_trans", "balance", "amount_loan", "duration", "payments"]
 LEDGER_BINS = 25
 ACCOUNT_BINS = 30
 CLASS_BINS = 40
@@ -99,20 +100,8 @@ def class_density(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def box_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Box-plot figures and outlier counts over all pairs of a loan and a transaction of its account.
-
-    The pairs are not formed: a transaction weighs its account's loans, and a loan its transactions.
-    """
-    bank = Bank(spark, input_dir)
-    bookings = _borrowers_transactions(bank).selectExpr("loans AS weight", "amount AS amount_trans", "balance")
-    loans = join_summary(bank.loans(), _activity(bank), "account_id").selectExpr(
-        "transactions AS weight", "amount AS amount_loan", "duration", "payments"
-    )
-
-    def weighted_values(rows: DataFrame) -> DataFrame:
-        return stack(materialize(_in_cents(rows, *rows.columns[1:])), rows.columns[1:], keep=["weight"])
-
-    return profiling.box_summary(union_all(map_concurrently(spark, weighted_values, [bookings, loans])), CENTS_PER_UNIT)
+    """Box-plot figures and outlier counts over all pairs of a loan and a transaction of its account."""
+    return profiling.box_summary(borrower_measures(Bank(spark, input_dir)), CENTS_PER_UNIT)
 
 
 def density_curve(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -158,6 +147,22 @@ def approx_distinct_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return sketches.approx_distinct_by_period(dated, "trans_day", counted)
 
 
+def borrower_measures(bank: Bank) -> DataFrame:
+    """The ``BORROWER_MEASURES`` of all pairs of a loan and a transaction, stacked, in cents and with a ``weight``.
+
+    The pairs are not formed: a transaction weighs its account's loans, and a loan its transactions.
+    """
+    bookings = _borrowers_transactions(bank).selectExpr("loans AS weight", "amount AS amount_trans", "balance")
+    loans = join_summary(bank.loans(), _activity(bank), "account_id").selectExpr(
+        "transactions AS weight", "amount AS amount_loan", "duration", "payments"
+    )
+
+    def weighted_values(rows: DataFrame) -> DataFrame:
+        return stack(materialize(_in_cents(rows, *rows.columns[1:])), rows.columns[1:], keep=["weight"])
+
+    return union_all(map_concurrently(bank.spark, weighted_values, [bookings, loans]))
+
+
 def _in_cents(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({column: cents(column) for column in columns})
 

@@ -6,7 +6,16 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from creditloom.operators.features import COMPARISON_FEATURES, LOAN_MEASURES, MODEL_FEATURES
-from creditloom.plans import exploration, features_sql, preparation, screening, screening_sql, segmentation
+from creditloom.plans import (
+    exploration,
+    features_sql,
+    ledger_sql,
+    overview,
+    preparation,
+    screening,
+    screening_sql,
+    segmentation,
+)
 from creditloom.plans.bank_sql import WITH_BANK
 from tests import brute_force
 from tests.comparing import frame, read_export, run_sql
@@ -14,6 +23,10 @@ from tests.comparing import frame, read_export, run_sql
 
 @pytest.fixture(scope="session")
 def loans(bank_dir):
+    return with_components(bank_dir)
+
+
+def with_components(bank_dir):
     """The complete labelled loans with their first two components."""
     rows = brute_force.labelled_loans(bank_dir, MODEL_FEATURES)
     scores, _ = brute_force.principal_components(rows, MODEL_FEATURES)
@@ -166,6 +179,7 @@ def test_ward_segments_are_nearly_as_tight_as_kmeans(spark, bank_dir, loans):
     assert brute_force.wcss(points, labels) <= 1.5 * brute_force.best_kmeans_cost(points, 4, 25)
 
     merges = frame(segmentation.ward_dendrogram(spark, bank_dir), "clusters").set_index("clusters")
+    assert set(merges.start_groups) == {len(loans)} and set(merges.start_wcss) == {0}
     assert merges.height.is_monotonic_decreasing and merges.smaller_size[1] + merges.larger_size[1] == len(loans)
     assert_allclose(merges.wcss[[1, 4]], [brute_force.wcss(points, 0 * labels), brute_force.wcss(points, labels)])
 
@@ -203,3 +217,43 @@ def test_segmentations_are_compared_by_silhouette(spark, bank_dir, loans, tmp_pa
     assert all(costs[name, "ward"] <= 1.5 * costs[name, "kmeans"] for name in segmentation.FEATURE_SETS)
     lines = {"elbow_curve": 20, "cluster_profiles": 16, "regression_significance": 8, "status_correlations": 7}
     assert {name: len(read_export(tmp_path / "reports" / name)) for name in lines} == lines
+
+    edges = [np.linspace(axis.min(), axis.max(), 26) for axis in coordinates(loans).T]
+    maps = frame(segmentation.segmentation_maps(spark, bank_dir), "cluster")
+    members = result.merge(loans, on="loan_id").groupby(["feature_set", "method", "cluster"])
+    for segment, cells in maps.groupby(["feature_set", "method", "cluster"]):
+        counts = np.histogram2d(*coordinates(members.get_group(segment)).T, edges)[0]
+        assert_array_equal(cells.loans, counts[cells.x_bin, cells.y_bin])
+    assert maps.loans.sum() == 4 * len(loans)
+
+
+def test_segmentations_of_thousands_of_loans_keep_their_error_bounds(spark, data_dir, tmp_path):
+    loans = with_components(f"{data_dir}/sf0.1")
+    result = frame(segmentation.segment_borrowers(spark, f"{data_dir}/sf0.1", str(tmp_path)), "loan_id")
+    curves = read_export(tmp_path / "reports/elbow_curve")
+    assert len(loans) >= 5_000
+    for feature_set, both in result.groupby("feature_set"):
+        points = coordinates(loans, feature_set)
+        by_kmeans, by_ward = (rows.cluster.to_numpy() for _, rows in both.groupby("method"))
+        assert (brute_force.nearest_mean(points, by_kmeans) == by_kmeans).mean() >= 0.99
+        assert brute_force.wcss(points, by_kmeans) <= 1.03 * brute_force.best_kmeans_cost(points, 4, 25)
+        assert brute_force.wcss(points, by_ward) <= 1.5 * brute_force.wcss(points, by_kmeans)
+        for _, rows in both.groupby("method"):
+            assert_allclose(rows.silhouette, brute_force.silhouette_widths(points, rows.cluster).mean(), atol=0.02)
+        for line in curves[curves.feature_set == feature_set].itertuples():
+            assert line.wcss <= 1.15 * brute_force.best_kmeans_cost(points, line.k, 10)
+
+
+def test_exploration_report_rounds_its_figures_and_writes_its_tables(spark, bank_dir, tmp_path):
+    figures = frame(overview.exploration_report(spark, bank_dir, str(tmp_path)), "section", "subject")
+    values = figures.set_index(["section", "subject", "figure"]).value
+    pairs = run_sql(ledger_sql.LOAN_TRANSACTIONS, bank_dir)
+    for subject in exploration.BORROWER_MEASURES:
+        column = pairs[subject].to_pandas().astype(float)
+        expected = {"rows": len(column), "missing": column.isna().sum(), "distinct": column.nunique()}
+        expected |= dict(zip(["min", "q1", "median", "q3", "max"], np.trunc(column.quantile(np.arange(5) / 4))))
+        assert values["profile", subject].to_dict() == expected | {"missing_pct": round(100 * column.isna().mean(), 2)}
+    for test in screening.status_correlation_tests(spark, bank_dir).collect():
+        assert values["correlation", test.feature].to_dict() == {"r": round(test.r, 4), "p_value": test.p_value}
+    assert len(figures) == len(read_export(tmp_path / "reports/exploration_figures")) == 73
+    assert len([report for report in (tmp_path / "reports").iterdir() if len(read_export(report))]) == 9

@@ -33,6 +33,13 @@ ONE_LEDGER_SCAN = [
     "train_test_split",
     "transaction_gaps",
 ]
+LEDGER_PASSES = {
+    "account_features": 1,
+    "balance_timeline": 3,
+    "loan_ledger_export": 2,
+    "reconcile_balances": 2,
+    "transaction_gaps": 2,
+}
 
 
 @pytest.fixture
@@ -45,13 +52,22 @@ def plan_of(spark, data_dir, capsys):
 
 
 @pytest.mark.parametrize("name", ONE_LEDGER_SCAN)
-def test_plan_scans_the_needed_ledger_columns_once_and_stays_in_the_jvm(plan_of, name):
+def test_last_plan_scans_the_needed_ledger_columns_once_and_stays_in_the_jvm(plan_of, name):
     plan = plan_of(name)
     (columns,) = re.findall(r"trans_dev\.parquet.*?ReadSchema: (\S+)", plan, re.DOTALL)
     assert "k_symbol" not in columns
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize("name", LEDGER_PASSES)
+def test_whole_job_passes_over_the_ledger_no_more_often_than_it_needs(spark, data_dir, rows_scanned, name):
+    def run():
+        cli.jobs()[name](spark, f"{data_dir}/sf0.01").write.format("noop").mode("overwrite").save()
+
+    ledger_rows = pq.read_metadata(f"{data_dir}/sf0.01/trans_dev.parquet").num_rows
+    assert rows_scanned(run, "trans_dev.parquet") == LEDGER_PASSES[name] * ledger_rows
+
+
 def test_account_features_take_one_shuffle_of_partial_aggregates(plan_of):
     plan = plan_of("account_features")
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1 and "partial_sum" in plan
@@ -108,6 +124,11 @@ def test_the_examples_in_the_readme_run(spark, data_dir, tmp_path, capsys):
     assert re.search("auc.*p_paid.*num_transactions", capsys.readouterr().out, re.DOTALL)
 
 
+def test_job_arguments_can_be_set_from_the_command_line(spark, data_dir, tmp_path):
+    cli.main(["ward_dendrogram", f"{data_dir}/sf0.001", str(tmp_path), "--set", "start_groups=8", "--show", "0"])
+    assert 1 < pq.read_table(tmp_path / "results/ward_dendrogram.parquet")["start_groups"][0].as_py() <= 8
+
+
 def test_an_export_folder_is_refused_where_it_has_no_use():
     with pytest.raises(SystemExit):
         cli.main(["loan_offers", "in", "out", "--export-dir", "earlier"])
