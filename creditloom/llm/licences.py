@@ -115,7 +115,8 @@ class LicenceModel:
         calibrate the temperature and the odds of ``unknown``.
         """
         families = [UNKNOWN, *dict(templates)]
-        ngrams = Ngrams.of([*(text for _, text in templates), *NEAR_MISSES])
+        # Blind to the names of other licences, the model must learn that a notice without a known name is unknown.
+        ngrams = Ngrams.of([text for _, text in templates])
         shares = np.zeros((len(ngrams.codes), len(templates)), np.float32)
         shares.T[ngrams.in_texts([text for _, text in templates])] = 1
         shares /= shares.sum(axis=0)
