@@ -38,7 +38,7 @@ class PiiModel:
         examples: DataFrame,
         max_candidates: int = 40_000,
         precision: float = 0.99,
-        n_trees: int = 24,
+        n_trees: int = 40,
         depth: int = 4,
     ) -> PiiModel:
         """Learn from at most ``max_candidates`` candidates in texts with true ``spans`` (``kind``, ``start``, ``end``).

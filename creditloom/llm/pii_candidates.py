@@ -118,7 +118,7 @@ def features() -> dict[str, Column]:
         "dated": value.rlike(r"^(?:(?:19|20)\d\d[./-]\d\d[./-]\d\d|\d\d[./-]\d\d[./-](?:19|20)\d\d)\b"),
         "common_domain": F.lower(value).rlike(r"\b(?:com|org|net|edu|gov|io|uk|de|fr|es)$"),
         "octets": value.rlike(rf"^{octet}(?:\.{octet}){{3}}$"),
-        "luhn": F.length(digits).between(12, 19) & _passes_luhn(digits),
+        "luhn": F.length(digits).between(12, 19) & passes_luhn(digits),
         "mod_97": (F.col("kind") == "iban") & _passes_mod_97(F.replace(value, F.lit(" "))),
         "cued": F.coalesce(*(F.when(F.col("kind") == kind, announced(cues)) for kind, cues in CUES.items())),
         "cued_otherwise": announced(OTHER_CUES),
@@ -127,7 +127,8 @@ def features() -> dict[str, Column]:
     }
 
 
-def _passes_luhn(digits: Column) -> Column:
+def passes_luhn(digits: Column) -> Column:
+    """Whether a string of digits ends in its Luhn check digit."""
     doubled = F.transform(F.split(F.reverse(digits), ""), lambda digit, place: digit.try_cast("int") * (place % 2 + 1))
     return F.aggregate(doubled, F.lit(0), lambda total, term: total + term - 9 * (term > 9).cast("int")) % 10 == 0
 

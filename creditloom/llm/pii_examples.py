@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm.pii_candidates import CUES, KINDS, OTHER_CUES, UNITS
+from creditloom.llm.pii_candidates import CUES, KINDS, OTHER_CUES, UNITS, passes_luhn
 
 # In the formats, # stands for a digit, ~ for a hexadecimal digit and ? for a letter. The card and
 # account numbers that are written out are published test numbers.
@@ -29,17 +29,18 @@ DISTINCTIVE = {
 # Formats that are personal data only after a word that announces it.
 AMBIGUOUS = {
     "email": ("????? at ?????? dot ?????",),
-    "ip": ("1##.3##.##.##",),
+    "ip": ("1##.3##.##.##", "9##.8##.##.#"),
     "card": ("4###############", "################", "5### #### #### ####", "####-####-####-####"),
-    "phone": ("##########", "###-####", "### ### ###", "#### ####"),
+    "phone": ("##########", "###-####", "### ### ###", "#### ####", "19##-20##", "## ## ## ##"),
     "iban": ("DE## #### #### #### #### ##",),
     "ssn": ("#########", "### ## ####"),
 }
-# Formats that only look like it: dates, times, amounts, versions, book numbers, hashes and code.
+# Formats that only look like it: dates, times, amounts, versions, book numbers, hashes and tables.
 LOOKALIKES = (
-    *("20##-0#-1#", "1#.0#.19##", "0#/1#/20##", "1#:2#:3#", "19##-20##", "20## 20## 20##", "(19##)", "## ## ## ##"),
-    *("#", "##", "####", "######", "#.#", "###.##", "# ### ###", "#.#.##", "#.#########", "9##.8##.##.#"),
+    *("20##-0#-1#", "1#.0#.19##", "0#/1#/20##", "1#:2#:3#", "20## 20## 20##", "(19##)"),
+    *("#", "##", "####", "######", "#.#", "###.##", "# ### ###", "#.#.##", "#.#########"),
     *("978-#-###-#####-#", "~~~~~~~a#########f~~~~~~", "~~~~e##############b~~~", "AB##CDEF####", "~~:~~:~~:~~:~~:~~"),
+    *("#" * 22, "#" * 60, " ".join("#" * 25), " ".join(["###"] * 20), " ".join(["#" * 11] * 3)),
 )
 PLAIN_OPENINGS = ("", "see", "it was", "and then", "the", "which is", "or")
 LINKS = (" ", ": ", " number ", " is ", " no. ")
@@ -71,7 +72,10 @@ def made_up_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
     )
     cue = F.when(context == "cue", pick_for_kind("cue", CUES)).when(context == "other cue", pick("cue", OTHER_CUES))
     unit = F.when(context == "unit", F.concat(F.lit(" "), pick("unit", UNITS)))
-    personal = ((style != "lookalike") & (context == "cue")) | ((style == "distinctive") & (context == "plain"))
+    # One random card number in ten has the right check digit, and is then as good as any other.
+    is_valid_card = (F.col("kind") == "card") & passes_luhn(F.regexp_replace("value", "[^0-9]", ""))
+    is_distinctive = (style == "distinctive") | is_valid_card
+    personal = (style != "lookalike") & ((context == "cue") | (is_distinctive & (context == "plain")))
     span = F.expr("struct(kind, length(before) AS start, length(before) + length(value) AS end)")
     return (
         spark.range(count, numPartitions=4)
