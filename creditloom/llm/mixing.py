@@ -3,7 +3,8 @@
 The word budget is cut into equal blocks. These go to the sources by highest quotients, and each
 source's go to its shards likewise, so that every shard has a whole-number quota. A shard lays its
 documents end to end in a seeded order, is taken whole as often as its quota allows, and fills the
-rest with blocks drawn by seeded hash. Shards are small, so no task ever holds a source.
+rest with blocks drawn by seeded hash. Shards are small, so no task ever holds a source's documents.
+Only the table with a row per source, and each source's with a row per shard, is ranked in one task.
 """
 
 from __future__ import annotations

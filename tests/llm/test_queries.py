@@ -3,6 +3,7 @@
 import hashlib
 import re
 import zlib
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ import pytest
 import corpus_pipeline
 from creditloom.llm import queries
 from creditloom.runtime import materialize, small_table
+from creditloom.sources.tables import read_table
 from tests.llm import brute_force
 from tests.llm.made_up_corpus import CLASHING, bag, junk, prose, table
 
@@ -92,6 +94,13 @@ def test_native_queries_run_no_python(spark, small, query, capsys):
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
+def test_the_example_in_the_guide_runs(spark, small, capsys):
+    tables = {"docs": read_table(spark, small, "documents"), "benchmark": read_table(spark, small, "benchmark")}
+    guide = Path(queries.__file__).with_name("README.md").read_text(encoding="utf-8")
+    exec(re.search(r"```python\n(.*?)```", guide, re.DOTALL)[1], tables)
+    assert re.search("item_ids.*n_lines", capsys.readouterr().out, re.DOTALL)
+
+
 def test_each_stage_removes_its_own_kind_of_document(spark, benchmark_dir):
     footer, long = "A footer that two documents share.", prose(3, 3_000).replace("\n", " ")
     texts = [f"{prose(0)}\n{footer}", junk(1), f"{prose(2)}\n{footer}", long, f"{long} More."]
