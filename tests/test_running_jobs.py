@@ -60,7 +60,9 @@ def test_last_plan_scans_the_needed_ledger_columns_once_and_stays_in_the_jvm(pla
 
 
 @pytest.mark.parametrize("name", LEDGER_PASSES)
-def test_whole_job_passes_over_the_ledger_no_more_often_than_it_needs(spark, data_dir, rows_scanned, name):
+def test_whole_job_passes_over_a_skewed_ledger_only_so_often(spark, data_dir, rows_scanned, monkeypatch, name):
+    monkeypatch.setattr("creditloom.operators.ordering.FEWEST_ROWS_PER_SLICE", 1_000)
+
     def run():
         cli.jobs()[name](spark, f"{data_dir}/sf0.01").write.format("noop").mode("overwrite").save()
 
