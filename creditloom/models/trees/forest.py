@@ -39,13 +39,14 @@ _VISIT_TYPES = {
 
 @dataclass(frozen=True)
 class Forest:
-    """One or more trees, cut into ``pieces`` of bounded size, and the upper edges of each feature's bins.
+    """One or more ``trees``, cut into ``pieces`` of bounded size, and the upper edges of each feature's bins.
 
     No path from a root to a leaf passes through more than ``levels`` pieces.
     """
 
     features: list[str]
     thresholds: list[list[float]]
+    trees: int
     levels: int
     pieces: DataFrame
 
@@ -57,8 +58,7 @@ class Forest:
         """
         numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
         values = numbered.selectExpr("_row", *(f"double({feature})" for feature in self.features)).dropna()
-        trees = [row.tree for row in self.pieces.where("root = 1").select("tree").collect()]
-        visits = values.mapInArrow(partial(_set_out, self.thresholds, trees), _VISIT_SCHEMA)
+        visits = values.mapInArrow(partial(_set_out, self.thresholds, self.trees), _VISIT_SCHEMA)
         arrived = visits.limit(0)
         for _ in range(self.levels):
             visits = materialize(visits)
@@ -80,7 +80,7 @@ class Forest:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the whole model, replacing an earlier one."""
         self.pieces.write.mode("overwrite").parquet(f"{path}/pieces")
-        settings = {"features": self.features, "thresholds": self.thresholds, "levels": self.levels}
+        settings = {name: value for name, value in vars(self).items() if name != "pieces"}
         write_settings(spark, f"{path}/settings", settings)
 
     @classmethod
@@ -104,17 +104,17 @@ def piece(tree: int, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray,
     return pa.table({"tree": [tree], "root": nodes[:1], **{name: [values] for name, values in listed.items()}})
 
 
-def _set_out(thresholds: list, trees: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_out(thresholds: list, trees: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch of rows as a parcel for the root of every tree."""
     for batch in batches:
         ids, bins = batch["_row"].to_numpy(), encode(thresholds, as_matrix(batch.drop_columns("_row"))).T.tobytes()
-        for tree in trees:
+        for tree in range(trees):
             yield from _visits([{"tree": tree, "root": 1, "ids": ids, "bins": bins}]).to_batches()
 
 
 def _descend(parcels: pa.Table, host: pa.Table) -> pa.Table:
-    """Take the rows down one piece, to a leaf or to the root of another piece."""
-    if not len(parcels):
+    """Take the rows down one piece, to a leaf or to the root of another. A tree that drew no row has no piece."""
+    if not len(parcels) or not len(host):
         return _visits([])
     listed = host.select(["nodes", "features", "cuts", "p_paid"])
     nodes, features, cuts, p_paid = (column[0].values.to_numpy() for column in listed.columns)

@@ -84,7 +84,8 @@ def _grow(train: DataFrame, features: Sequence[str], row_hash: str, growth: Grow
         parcels = guided.applyInArrow(lambda own: _divide(growth, own), _PARCEL_SCHEMA)
         heaviest = splits.selectExpr("nvl(max(array_max(sides)), 0)").first()[0]
     pieces = materialize(union_all([*levels, finished(parcels)]))
-    return Forest(list(features), [edges.tolist() for edges in growth.thresholds], len(levels) + 1, pieces)
+    thresholds = [edges.tolist() for edges in growth.thresholds]
+    return Forest(list(features), thresholds, growth.trees, len(levels) + 1, pieces)
 
 
 def _root_parcels(growth: Growth, n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,8 +8,7 @@ from creditloom.functions.labels import binary_status, disponent_label
 from creditloom.functions.money import DEPOSIT_OPERATIONS, normalize_type, signed_amount
 from creditloom.operators.accounts import distinct_accounts, fill_no_loan, flag_disponent, loans_per_account
 from creditloom.operators.joins import join_lookup, join_summary
-from creditloom.operators.ordering import arrange_for_export, previous_row, row_numbers, running_sums
-from creditloom.runtime import checkpoint
+from creditloom.operators.ordering import arrange_for_export, previous_row, row_numbers
 
 LOAN_TERMS = ["loan_id", "account_id", "amount_loan", "duration", "payments", "status"]
 
@@ -58,8 +57,8 @@ def number_stored_rows(stored: DataFrame, name: str = "row_no") -> DataFrame:
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
     # Spark names a file by the number of its task and its own number there, which can outgrow their padding.
     task, part = "int(regexp_extract(_file, '^part-([0-9]+)'))", "int(regexp_extract(_file, '-c([0-9]+)[.]'))"
-    files = checkpoint(placed.groupBy("_file").count().selectExpr("*", f"{task} AS task", f"{part} AS part"))
-    starts = running_sums(files, [], ["task", "part"], ["count"]).selectExpr("_file", "running_count - count AS _start")
+    start = f"sum(count) OVER (ORDER BY {task}, {part} ROWS UNBOUNDED PRECEDING) - count AS _start"
+    starts = placed.groupBy("_file").count().selectExpr("_file", start)
     numbered = join_lookup(placed, starts, "_file")
     return numbered.selectExpr(f"_start + _place + 1 AS {name}", *stored.columns)
 
