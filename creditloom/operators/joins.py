@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.runtime import checkpoint, parallelism
@@ -14,6 +14,11 @@ PROBE_SHARE = 0.01
 ROWS_PER_SALT = 20_000
 
 
+def may_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether a narrow table of this many rows is small enough, in a session that allows broadcasts."""
+    return rows <= BROADCAST_ROWS and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -32,11 +37,10 @@ def join_lookup(
     The default salt, the input partition, separates even exact copies and is stable under retries
     for facts read from storage. Facts that come out of a shuffle should be salted by a column.
     """
-    allowed = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if allowed and lookup_rows is None:
+    if lookup_rows is None and may_broadcast(facts.sparkSession, 0):
         lookup = checkpoint(lookup)
         lookup_rows = lookup.count()
-    if allowed and lookup_rows <= BROADCAST_ROWS:
+    if lookup_rows is not None and may_broadcast(facts.sparkSession, lookup_rows):
         return facts.join(F.broadcast(lookup), key, how)
 
     hot_keys = F.broadcast(_hot_keys(facts, key))
