@@ -4,6 +4,9 @@ The reference table says which document holds which line, and the count table ho
 of them owns it. The filters hold the lines that are shared. Most lines are not, so the filters spare
 them the exact lookup; whatever passes is checked against the counts, and no line is lost by chance.
 A line enters its filter when its count reaches two, and is deleted from it when the count falls back.
+
+An update scans the two exact tables, since a batch's hashed keys fall everywhere in them, but writes
+only patches beside them. Saving the index folds the patches in.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import lists
 from creditloom.llm.cuckoo import CAPACITY, CuckooFilter
 from creditloom.llm.documents import per_text, precedence, row_key, whole_text, with_notes
+from creditloom.llm.patches import Patched
 from creditloom.operators.joins import join_lookup
 from creditloom.runtime import checkpoint, materialize, small_table
 
@@ -41,8 +45,8 @@ class LineIndex:
     ``MIN_KEY_LENGTH`` code points are not indexed. Rows with the same id, or with none, are one document.
     """
 
-    references: DataFrame
-    counts: DataFrame
+    references: Patched
+    counts: Patched
     filters: DataFrame
     shards: int
 
@@ -50,29 +54,28 @@ class LineIndex:
     def build(cls, docs: DataFrame, keys_per_shard: int = CAPACITY) -> LineIndex:
         """Index the documents, of which there may be none."""
         references = materialize(_references(docs))
-        return cls._with_new_filters(references, materialize(_counts(references)), keys_per_shard)
+        return cls._with_new_filters(*_unpatched(references, materialize(_counts(references))), keys_per_shard)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
         """The index that :meth:`save` wrote to the folder."""
         references, counts, filters = (spark.read.parquet(f"{folder}/{table}") for table in _TABLES)
-        return cls(references, counts, filters, filters.agg(F.max("shards")).first()[0] or 1)
+        return cls(*_unpatched(references, counts), filters, filters.agg(F.max("shards")).first()[0] or 1)
 
     def save(self, folder: str) -> None:
         """Write the index to a folder that does not hold one yet."""
-        for table in _TABLES:
-            getattr(self, table).write.parquet(f"{folder}/{table}")
+        for table, rows in zip(_TABLES, (self.references.rows, self.counts.rows, self.filters)):
+            rows.write.parquet(f"{folder}/{table}")
 
     def insert(self, docs: DataFrame, keys_per_shard: int = CAPACITY) -> LineIndex:
         """Add documents without reading the earlier ones. Inserting one again changes nothing."""
-        added = materialize(_references(docs).join(self.references, [*KEY, "id"], "left_anti"))
-        return self._updated(self.references.unionByName(added), added, keys_per_shard)
+        added = materialize(_references(docs).join(self.references.under(_ids(docs)), [*KEY, "id"], "left_anti"))
+        return self._updated(self.references.plus(added), added, keys_per_shard)
 
     def delete(self, docs: DataFrame, keys_per_shard: int = CAPACITY) -> LineIndex:
         """Forget the documents with these ids, so that the next holder owns their lines. Unknown ids are ignored."""
-        ids = docs.select(precedence().alias("id"))
-        removed = materialize(self.references.join(ids, "id", "left_semi"))
-        return self._updated(self.references.join(ids, "id", "left_anti"), removed, keys_per_shard)
+        ids = _ids(docs)
+        return self._updated(self.references.minus(ids), self.references.under(ids), keys_per_shard)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_lines``, the ``dropped`` lines' numbers from 0, and the remaining ``text``.
@@ -90,19 +93,18 @@ class LineIndex:
         return _without_dropped(rows).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
     @classmethod
-    def _with_new_filters(cls, references: DataFrame, counts: DataFrame, keys_per_shard: int) -> LineIndex:
-        shared = counts.where(_SHARED)
+    def _with_new_filters(cls, references: Patched, counts: Patched, keys_per_shard: int) -> LineIndex:
+        shared = counts.rows.where(_SHARED)
         shards = 2 ** math.ceil(math.log2(max(shared.count() / keys_per_shard, 1)))
-        no_filters = small_table(counts.sparkSession, [], _FILTER_SCHEMA)
+        no_filters = small_table(shared.sparkSession, [], _FILTER_SCHEMA)
         return cls(references, counts, _changed(no_filters, shared.withColumn("change", F.lit(1)), shards), shards)
 
-    def _updated(self, references: DataFrame, changed: DataFrame, keys_per_shard: int) -> LineIndex:
+    def _updated(self, references: Patched, changed: DataFrame, keys_per_shard: int) -> LineIndex:
         """Count the keys of the ``changed`` references again, and pass on to the filters those that cross two."""
-        references, touched = materialize(references), checkpoint(changed.select(KEY).distinct())
-        before = self.counts.join(touched, KEY, "left_semi")
-        after = materialize(_counts(references.join(touched, KEY, "left_semi")))
-        counts = materialize(self.counts.join(touched, KEY, "left_anti").unionByName(after))
-        if counts.where(_SHARED).count() > self.shards * keys_per_shard:
+        touched = materialize(changed.select(self.counts.key).distinct())
+        before, after = self.counts.under(touched), materialize(_counts(references.under(touched)))
+        counts = self.counts.minus(touched).plus(after)
+        if counts.rows.where(_SHARED).count() > self.shards * keys_per_shard:
             return self._with_new_filters(references, counts, keys_per_shard)
         signed = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
         changes = signed.where(_SHARED).groupBy(KEY).agg(F.sum("change").alias("change"))
@@ -117,10 +119,19 @@ class LineIndex:
         filters = self.filters.join(copies, "shard").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
         groups = probes.groupBy("shard", "copy").cogroup(checkpoint(filters).groupBy("shard", "copy"))
         suspects = groups.applyInArrow(_passing, probes.schema)
-        dropped = suspects.join(self.counts.where(_SHARED), KEY).where("row_key.id != owner")
+        dropped = suspects.join(self.counts.rows.where(_SHARED), KEY).where("row_key.id != owner")
         return dropped.groupBy("row_key").agg(F.array_sort(F.collect_set("line")).alias("dropped"))
 
 
+def _unpatched(references: DataFrame, counts: DataFrame) -> tuple[Patched, Patched]:
+    """References go by the document. Counts go by half a key, and all keys that share it are counted again."""
+    return Patched(references, "id"), Patched(counts, "key_high")
+
+
+def _ids(docs: DataFrame) -> DataFrame:
+    return materialize(docs.select(precedence().alias("id")).distinct())
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """The ``row_key``, ``line`` number and key of every line whose key is long enough."""
     keyed = per_text(_keyed_lines, "lines array<struct<line: int, key_high: bigint, key_low: bigint>>")["lines"]

@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
 
-from creditloom.llm import line_dedup
+from creditloom.llm import line_dedup, patches
 from creditloom.llm.cuckoo import CAPACITY, CuckooFilter
 from creditloom.llm.line_dedup import LineIndex
+from creditloom.runtime import materialize
 from tests.llm import brute_force
 from tests.llm.made_up_corpus import bag, odd_rows, prose, table
 
@@ -45,10 +46,41 @@ def test_insertions_and_deletions_give_the_index_of_the_documents_left(spark, tm
     left = [row for row in rows if row[0] not in (0, 1, 4)]
     reduced = LineIndex.load(spark, f"{tmp_path}/index").delete(table(spark, [(0, ""), (1, ""), (4, ""), (99, "")]))
     assert bag(reduced.deduplicate(table(spark, left))) == bag(brute_force.without_shared_lines(left))
-    assert stored_tags(reduced) == reduced.counts.where("n_docs > 1").count() < stored_tags(whole)
+    assert stored_tags(reduced) == reduced.counts.rows.where("n_docs > 1").count() < stored_tags(whole)
 
     restored = reduced.insert(later)
-    assert bag(restored.counts) == bag(whole.counts) and stored_tags(restored) == stored_tags(whole)
+    assert bag(restored.counts.rows) == bag(whole.counts.rows) and stored_tags(restored) == stored_tags(whole)
+
+
+def test_an_update_writes_only_what_it_touches(spark, monkeypatch):
+    rows = [(n, prose(n % 300, 100)) for n in range(400)]
+    index, written = LineIndex.build(table(spark, rows)), []
+
+    def counted(rows):
+        stored = materialize(rows)
+        written.append(stored.count())
+        return stored
+
+    for module in (line_dedup, patches):
+        monkeypatch.setattr(module, "materialize", counted)
+    newcomer = (-1, prose(200, 100))
+    updated = index.insert(table(spark, [newcomer])).delete(table(spark, rows[:1]))
+    assert sum(written) < 200 < 3_000 < index.references.rows.count()
+    left = [newcomer, *rows[1:]]
+    assert bag(updated.deduplicate(table(spark, left))) == bag(brute_force.without_shared_lines(left))
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_patches_hide_stored_and_added_rows_and_let_keys_return(spark, settings, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+
+    def numbers(first, last, version):
+        return spark.range(first, last).selectExpr(f"{version} AS version", "id")
+
+    patched = patches.Patched(numbers(0, 4, 0), "id").plus(numbers(3, 6, 1)).minus(spark.range(2, 5))
+    patched = patched.plus(numbers(2, 3, 2)).minus(spark.range(1))
+    assert bag(patched.rows) == bag([(0, 1), (2, 2), (1, 5)])
+    assert bag(patched.under(spark.range(2, 6))) == bag([(2, 2), (1, 5)])
 
 
 def test_empty_table(no_docs):
