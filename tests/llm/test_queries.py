@@ -9,13 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from creditloom.llm import queries
+from creditloom.llm import queries, queries_sql
 from creditloom.runtime import materialize, small_table
 from creditloom.sources.tables import read_table
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm import brute_force
-from tests.llm.made_up_corpus import CLASHING, bag, junk, prose, table
+from tests.llm.made_up_corpus import CLASHING, bag, junk, odd_rows, prose, table
 
 NATIVE = [queries.personal_data, queries.benchmark_overlaps, queries.source_mix]
+STATED_IN_SQL = {
+    queries.repeated_passages: queries_sql.REPEATED_PASSAGES,
+    queries.shared_lines: queries_sql.SHARED_LINES,
+}
 
 
 def stored(folder, name):
@@ -51,6 +56,13 @@ def test_digests_of_the_deduplicated_texts(spark, small):
     )
 
 
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_query_matches_its_sql(spark, small, tmp_path, query):
+    table(spark, odd_rows()).write.parquet(f"{tmp_path}/documents.parquet")
+    for folder in (small, str(tmp_path)):
+        assert_same_rows(query(spark, folder), run_sql(STATED_IN_SQL[query], folder))
+
+
 def test_fingerprints_are_unsigned_hexadecimal(spark, small):
     expected = [(row[0], f"{brute_force.simhash(row[1]) % 2**64:016x}") for row in stored(small, "documents")]
     assert bag(queries.near_duplicates(spark, small).drop("component_id")) == bag(expected)
