@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from creditloom.operators.joins import may_broadcast
 from creditloom.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,6 +42,28 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """One of the :func:`keyed_rows` per key, chosen by a hash of the other columns.
+
+    Only rows that share an id can share a key. Those ids are found without reading a text, and
+    unless they are too many to broadcast, only their rows are shuffled.
+    """
+
+    def collapsed(rows: DataFrame) -> DataFrame:
+        other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+        return rows.groupBy("row_key").agg(F.min_by("row", other_columns).alias("row"))
+
+    shared_ids = checkpoint(docs.groupBy(precedence().alias("shared_id")).count().where("count > 1").drop("count"))
+    rows, n_shared = keyed_rows(docs), shared_ids.count()
+    if not n_shared:
+        return rows
+    if not may_broadcast(docs.sparkSession, n_shared):
+        return collapsed(rows)
+    is_shared = F.expr("row_key.id = shared_id")
+    alone, together = (rows.join(F.broadcast(shared_ids), is_shared, how) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(collapsed(together))
+
+
 def with_notes(rows: DataFrame, notes: DataFrame) -> DataFrame:
     """Left-join at most one row of ``notes`` per ``row_key``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.sql import exprs
-from creditloom.llm.documents import WORD, row_key, whole_text
+from creditloom.llm.documents import WORD, distinct_rows, row_key, whole_text
 from creditloom.operators.joins import join_lookup
 from creditloom.runtime import checkpoint
 
@@ -68,7 +68,7 @@ def plan_mix(
 
 def mixed_texts(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: a row for each pass or excerpt, with its ``text``, its ``epoch`` from 0, and its ``n_words``."""
-    texts = docs.select(row_key(), whole_text().alias("text")).distinct()
+    texts = distinct_rows(docs.select("doc_id", whole_text().alias("text"))).select("row_key", "row.text")
     spaced_words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
     whole = "transform(array_repeat(text, passes), (piece, epoch) -> struct(piece, epoch, size))"
     excerpt = "concat_ws('', slice(words, int(part.start) + 1, int(part.end - part.start))) AS piece"

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import opens_run
 from creditloom.llm.components import LINK_SCHEMA, component_roots, shrink_to_stars
-from creditloom.llm.documents import keyed_rows, per_text, row_key
+from creditloom.llm.documents import distinct_rows, per_text, row_key
 from creditloom.operators.columns import union_all
 from creditloom.operators.joins import join_lookup, join_summary
 from creditloom.runtime import checkpoint, parallelism
@@ -57,12 +57,12 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of :func:`near_duplicate_groups`.
 
     It is the one with the smallest id. Ties go by a hash of the text and then of the other columns.
+    The texts stay where they are if the keys of the rows to drop are few enough to broadcast.
     """
     grouped = _grouped(docs, shingle_words, distance, bucket_size)
-    winners = grouped.groupBy("root").agg(F.min("row_key").alias("row_key"))
-    other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    single_rows = keyed_rows(docs).groupBy("row_key").agg(F.min_by("row", other_columns).alias("row"))
-    return single_rows.join(winners, "row_key", "left_semi").select("row.*")
+    winners = grouped.groupBy("root").agg(F.min("row_key").alias("winner"))
+    losers = join_summary(grouped, winners, "root").where("row_key != winner").select("row_key").distinct()
+    return join_lookup(distinct_rows(docs), losers, "row_key", "left_anti", salt="row_key.id").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
