@@ -30,6 +30,8 @@ STEPS_PER_CHECK = 12
 MIN_IMPROVEMENT = 0.02
 # Each task returns a gradient as large as the network, so it should have much more than that to compute.
 ROWS_PER_TASK = 4_000
+# The rows of a block are one matrix product, which passes over the weights once for all of them.
+ROWS_PER_BLOCK = 512
 WIDTHS_AT_ONCE = 6
 
 
@@ -107,7 +109,9 @@ def tune_network(
 
     def fit(width: int) -> tuple[Trial, Perceptron]:
         layers = [len(features), width, width // 2, 2]
-        trainer = MultilayerPerceptronClassifier(labelCol="status", layers=layers, maxIter=steps_per_check, seed=seed)
+        trainer = MultilayerPerceptronClassifier(
+            labelCol="status", layers=layers, maxIter=steps_per_check, blockSize=ROWS_PER_BLOCK, seed=seed
+        )
         return _train_while_improving(trainer, learning, validation, min_improvement)
 
     # The widest take longest, so they start first.
@@ -125,12 +129,12 @@ def _train_while_improving(
 
     def go_on(steps_so_far: int) -> tuple[Trial, Perceptron]:
         network = trainer.fit(learning)
-        trainer.setInitialWeights(network.weights)
         measures = _scored(network, validation).agg(loss, accuracy).first()
         return Trial(trainer.getLayers()[1], steps_so_far + trainer.getMaxIter(), *measures), network
 
     (trial, network), improvement = go_on(0), math.inf
     while trial.loss is not None and improvement > min_improvement:
+        trainer.setInitialWeights(network.weights)
         further = go_on(trial.steps)
         if (improvement := trial.loss - further[0].loss) > 0:
             trial, network = further
