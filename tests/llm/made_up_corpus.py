@@ -10,7 +10,7 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu ñe ü".split()
 # Names that the operators give to their own columns.
 CLASHING = (
     "row row_key findings score spans tokens seed at size origin shard lines dropped fingerprint root label "
-    "text_hash kept words weight target value kind start end copies"
+    "text_hash kept words weight target value kind start end copies count shared_id winner"
 ).split()
 
 
