@@ -2,7 +2,8 @@
 
 The model is that of Wang and Manning (2012) with a logistic loss, on n-grams within words. Spark counts
 those of the training texts and picks the ones that go with the label; only their presence is collected.
-Scoring is one pass over the texts without a shuffle.
+A text is as toxic as the worst of its overlapping passages, in training as in scoring, so no amount of
+other text hides one. Scoring is one pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -13,11 +14,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import distinct, lists, run_of_item
+from creditloom.llm.arrays import bounds_of, distinct, lists, ranges, run_of_item
 from creditloom.llm.documents import CHUNK_BYTES, per_text, report
 from creditloom.llm.fitting import collect_encoded, flatten, sample_texts
 from creditloom.llm.optimiser import log_loss, minimise, sigmoid
@@ -28,10 +28,13 @@ HASH_BITS = 22
 # An odd multiplier near 2^32 divided by the golden ratio.
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 FIT_STEPS = 200
-# Beyond this many characters, a text needs more telling n-grams the longer it is.
+# Beyond this many characters, a passage needs more telling n-grams the longer it is.
 DAMPING_LENGTH = 1_000
+# A passage starts every so many characters and is twice as long.
+PASSAGE_STRIDE = 2_000
 
-_ENCODED = "ngrams array<int>, damping double"
+# Each n-gram with the number of a passage that holds it, counted within the text, and each passage's damping.
+_ENCODED = "ngrams array<int>, passages array<int>, damping array<double>"
 
 
 @dataclass(frozen=True)
@@ -64,12 +67,18 @@ class ToxicityModel:
         ngrams, ratios = _log_count_ratios(sample, max_ngrams, min_chi_square)
         examples = collect_encoded(sample, per_text(partial(_encode, ngrams), _ENCODED))
         (present, bounds), targets = flatten(examples["ngrams"]), examples["label"].to_numpy()
-        rows, columns = run_of_item(bounds), np.searchsorted(ngrams, present)
-        values = ratios[columns] * examples["damping"].to_numpy()[rows]
+        (passages, _), (damping, text_bounds) = flatten(examples["passages"]), flatten(examples["damping"])
+        rows, columns = text_bounds[run_of_item(bounds)] + passages, np.searchsorted(ngrams, present)
+        values, owners = ratios[columns] * damping[rows], run_of_item(text_bounds)
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, slopes = log_loss(point[0] + np.bincount(rows, values * point[1:][columns], len(targets)), targets)
-            gradient = np.append(slopes.sum(), np.bincount(columns, values * slopes[rows], len(ngrams)))
+            evidence = np.bincount(rows, values * point[1:][columns], len(damping))
+            worst = np.maximum.reduceat(evidence, text_bounds[:-1])
+            loss, slopes = log_loss(point[0] + worst, targets)
+            # Passages that tie for the worst share their text's slope.
+            is_worst = evidence == worst[owners]
+            shares = is_worst * (slopes / np.bincount(owners, is_worst))[owners]
+            gradient = np.append(slopes.sum(), np.bincount(columns, values * shares[rows], len(ngrams)))
             return loss + penalty * (point @ point) / 2, gradient + penalty * point
 
         fitted = minimise(objective, np.zeros(1 + len(ngrams)), FIT_STEPS)
@@ -78,14 +87,15 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability that the text is toxic, for every row.
 
-        Only the whole text counts. A null or empty one gets the score of a text with no telling n-gram.
+        The worst passage decides. A null or empty text gets the score of one with no telling n-gram.
         """
         return report(docs, per_text(self._scores, "score double"))
 
     def _scores(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        rows, present = _present_ngrams(self.ngrams, texts)
+        passages, present, damping, text_bounds = _passage_ngrams(self.ngrams, texts)
         weights = (self.ratios * self.coefficients)[np.searchsorted(self.ngrams, present)]
-        return {"score": sigmoid(self.intercept + _damping(texts) * np.bincount(rows, weights, len(texts)))}
+        evidence = damping * np.bincount(passages, weights, len(damping))
+        return {"score": sigmoid(self.intercept + np.maximum.reduceat(evidence, text_bounds[:-1]))}
 
 
 def _log_count_ratios(sample: DataFrame, max_ngrams: int, min_chi_square: float) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +103,7 @@ def _log_count_ratios(sample: DataFrame, max_ngrams: int, min_chi_square: float)
     n, toxic_share = sample.agg(F.count("*"), F.avg("label")).first()
     if not n or toxic_share in (0, 1):
         return np.zeros(0, np.int64), np.zeros(0)
-    held = per_text(partial(_encode, None), _ENCODED)["ngrams"]
+    held = per_text(_text_ngrams, "ngrams array<int>")["ngrams"]
     occurrences = sample.select("label", F.explode(held).alias("ngram"))
     counts = checkpoint(
         occurrences.groupBy("ngram").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
@@ -111,33 +121,60 @@ def _log_count_ratios(sample: DataFrame, max_ngrams: int, min_chi_square: float)
     return chosen["ngram"].to_numpy(), chosen["ratio"].to_numpy()
 
 
-def _encode(wanted: np.ndarray | None, texts: pa.Array) -> dict[str, object]:
-    rows, present = _present_ngrams(wanted, texts)
-    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-    return {"ngrams": lists(present.astype(np.int32), bounds), "damping": _damping(texts)}
+def _text_ngrams(texts: pa.Array) -> dict[str, object]:
+    rows, present = _present_ngrams(None, *_joined(texts))
+    return {"ngrams": lists(present.astype(np.int32), np.searchsorted(rows, np.arange(len(texts) + 1)))}
 
 
-def _damping(texts: pa.Array) -> np.ndarray:
-    return (1 + pc.utf8_length(texts).to_numpy() / DAMPING_LENGTH) ** -0.5
+def _encode(wanted: np.ndarray, texts: pa.Array) -> dict[str, object]:
+    passages, present, damping, text_bounds = _passage_ngrams(wanted, texts)
+    bounds = np.searchsorted(passages, text_bounds)
+    return {
+        "ngrams": lists(present.astype(np.int32), bounds),
+        "passages": lists((passages - text_bounds[run_of_item(bounds)]).astype(np.int32), bounds),
+        "damping": lists(damping, text_bounds),
+    }
 
 
-def _present_ngrams(wanted: np.ndarray | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and an n-gram in it, for the ``wanted`` n-grams or else for all."""
+def _passage_ngrams(wanted: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a passage and an n-gram that starts in it, the passages' damping, and their texts' bounds.
+
+    Each stride is hashed once. It counts for the passage that it opens and for the one that it closes.
+    """
+    joined, lengths = _joined(texts)
+    counts = -(-lengths // PASSAGE_STRIDE)
+    offsets = PASSAGE_STRIDE * ranges(np.zeros_like(counts), counts)
+    remaining = np.repeat(lengths, counts) - offsets
+    strides, present = _present_ngrams(wanted, joined, np.minimum(remaining, PASSAGE_STRIDE))
+
+    opens = (offsets == 0) | (remaining > PASSAGE_STRIDE)
+    holders = (np.cumsum(opens) - 1)[np.stack([strides, strides - (offsets[strides] > 0)])]
+    passages, present = np.divmod(distinct((holders << HASH_BITS | present).ravel()), 2**HASH_BITS)
+    unpadded = np.minimum(remaining[opens] - 2, 2 * PASSAGE_STRIDE)
+    return passages, present, (1 + unpadded / DAMPING_LENGTH) ** -0.5, bounds_of(np.maximum(counts - 1, 1))
+
+
+def _joined(texts: pa.Array) -> tuple[str, np.ndarray]:
+    """The lower-cased texts in one string, each between two spaces of its own, and their lengths there."""
+    padded = [f" {text.lower()} " for text in texts.to_pylist()]
+    return "".join(padded), np.array([len(text) for text in padded], np.int64)
+
+
+def _present_ngrams(wanted: np.ndarray | None, joined: str, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For stretches of these sizes, the distinct pairs of one's number and a ``wanted``, or else any, n-gram in it."""
     is_wanted = np.full(2**HASH_BITS, wanted is None)
     if wanted is not None:
         is_wanted[wanted] = True
     pairs = []
-    for rows, hashes, in_one_word in _hashed_ngrams(texts):
+    for rows, hashes, in_one_word in _hashed_ngrams(joined, sizes):
         found = np.flatnonzero(is_wanted.take(hashes) & in_one_word)
         pairs.append(distinct(rows[found].astype(np.int64) << HASH_BITS | hashes[found]))
     return np.divmod(distinct(np.concatenate(pairs)), 2**HASH_BITS)
 
 
-def _hashed_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Piece by piece: each lower-cased n-gram's text and hash, and whether it has spaces at its ends only."""
-    padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    joined = "".join(padded)
-    rows = np.repeat(np.arange(len(padded), dtype=np.int32), [len(text) for text in padded])
+def _hashed_ngrams(joined: str, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Piece by piece: the stretch where each n-gram starts, its hash, and whether it has spaces at its ends only."""
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     for start in range(0, len(joined), CHUNK_BYTES):
         piece = slice(start, start + CHUNK_BYTES + max(NGRAM_LENGTHS))
         characters = np.maximum(np.frombuffer(joined[piece].encode("utf-32-le"), np.uint32), ord(" "))

@@ -5,6 +5,7 @@ import pytest
 from creditloom.llm.fitting import sample_texts
 from creditloom.llm.optimiser import log_loss
 from creditloom.llm.quality import Pooling, QualityModel, initial_weights, passage_features
+from creditloom.llm.queries import DECISION_THRESHOLD
 from creditloom.llm.toxicity import ToxicityModel
 from creditloom.runtime import small_table
 from tests.llm.made_up_corpus import bag, junk, odd_rows, prose, table
@@ -53,6 +54,24 @@ def test_toxicity_generalises_to_unseen_texts_and_inflections(spark):
     assert scores[404] > scores[401]
 
 
+def test_toxicity_does_not_fade_with_length_or_depend_on_place(spark):
+    rows = [(n, f"{prose(n)} {INSULTS[n % 3] * (n % 4 == 0)} {prose(-n, 20)}") for n in range(220)]
+    model = ToxicityModel.fit(table(spark, rows), labels(spark, [(n, int(n % 4 == 0)) for n in range(220)]))
+    clean, abuse = prose(500, 200_000), " ".join(INSULTS)
+    throughout = " ".join(f"{prose(1_000 + n)} {INSULTS[n % 3]}" for n in range(3_000))
+    once = [f"{clean[:at]} {abuse} {clean[at:]}" for at in (0, 3_990, 2**18 - 12, 499_990, len(clean))]
+    texts = [clean, clean * 5, "", throughout, throughout * 5, *once]
+    assert min(len(clean), len(throughout)) > 10**6
+    scores = sorted(model.score(table(spark, enumerate(texts))).collect())
+    assert [score >= DECISION_THRESHOLD for _, score in scores] == [False] * 3 + [True] * 7
+
+
+def test_toxicity_is_learned_from_one_passage_of_long_texts(spark):
+    rows = [(n, f"{prose(n % 5, 20_000)} {n} {INSULTS[0] * (n % 4 == 0)} {prose(7, 900)}") for n in range(80)]
+    model = ToxicityModel.fit(table(spark, rows), labels(spark, [(n, int(n % 4 == 0)) for n in range(60)]))
+    assert all((score > 0.5) == (n % 4 == 0) for n, score in model.score(table(spark, rows[60:])).collect())
+
+
 @pytest.mark.parametrize("kind", [QualityModel, ToxicityModel])
 def test_odd_rows_and_labels(spark, kind, odd_docs):
     known = labels(spark, [(0, 1), (0, 0), (1, None), (None, 1), (2, 0), (20, 1), (26, 1), (26, 1), (30, 0), (999, 1)])
