@@ -37,7 +37,7 @@ GENERATORS = (
     Generator("card", _DIGIT, r"[0-9](?:[ -]?[0-9])++", "luhn = 1"),
     Generator("phone", _DIGIT, r"\+[0-9][ ().0-9-]+[0-9]", "digits BETWEEN 9 AND 15"),
     # Addresses that are spelt out or spaced; IPv6; cards among other numbers; national phone numbers.
-    Generator("email", r"(?i)[@\[({]| dot ", rf"(?i)(?<!{_LOCAL}){_LOCAL}++{_AT}[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)++"),
+    Generator("email", r"(?i)[@\[({]| at ", rf"(?i)(?<!{_LOCAL}){_LOCAL}++{_AT}[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)++"),
     Generator("ip", ":", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Generator("card", _DIGIT, r"[0-9](?<![0-9]{2})[0-9]{3}(?:[0-9]{9,15}|(?:[ ./-]{1,3}[0-9]{4}){3})(?![0-9])"),
     Generator("phone", _DIGIT, r"(?<![0-9])[+(]?[0-9]{1,12}(?:[ ()./-]{1,2}[0-9]{2,8}){0,5}(?![0-9])"),

@@ -1,12 +1,15 @@
 """All addresses and numbers here are made up, or are published test numbers."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from creditloom.llm.boosting import BoostedTrees
 from creditloom.llm.pii import PiiModel
+from creditloom.llm.pii_candidates import GENERATORS
 from creditloom.llm.pii_examples import made_up_examples
 from creditloom.runtime import small_table
 from tests.llm import brute_force
@@ -27,6 +30,15 @@ def test_certain_spans_match_the_plain_patterns(spark, model):
         assert [span[:3] for span in row.spans if span.certain] == brute_force.certain_spans(texts[row.doc_id])
 
 
+def test_no_clue_hides_a_match_of_its_pattern(spark):
+    ats, dots = ["@", " @ ", " at ", " AT ", "[at]", " (at) ", "{AT}"], [".", " dot ", " DOT ", "[dot]", " (dot) "]
+    texts = [f"john{at}example{dot}com" for at, dot in product(ats, dots)]
+    texts += ["10.0.0.1", "fe::ab", "4111111111111111", "+49 30 123456", "NL91 ABNA 0417 1643 00", "078-05-1120"]
+    docs, text = table(spark, enumerate(texts)), F.col("text")
+    clued = (F.bool_and(F.when(text.rlike(pattern), text.rlike(clue))) for _, clue, pattern, _ in GENERATORS)
+    assert list(docs.agg(*clued).first()) == [True] * len(GENERATORS)
+
+
 def test_endless_runs_and_thousands_of_spans(spark, model):
     texts = ["7" * 200_000, "1 " * 20_000, f"{'a' * 200_000} @", f"a@b{'.c' * 50_000}", "é x@y.org " * 3_000]
     redacted = [row.redacted for row in sorted(model.redact(table(spark, enumerate(texts))).collect())]
@@ -36,6 +48,7 @@ def test_endless_runs_and_thousands_of_spans(spark, model):
 def test_format_and_context_decide_the_other_spans(spark, model):
     expected = {
         "😀 Mail jo@example.org or jo [at] example [dot] com.": "😀 Mail [EMAIL] or [EMAIL].",
+        "Write to john at example.com today": "Write to [EMAIL] today",
         "Please call 2025550143 after six.": "Please call [PHONE] after six.",
         "Reach us on (202) 555-0143.": "Reach us on [PHONE].",
         "My card number: 4111111111111112": "My card number: [CARD]",
