@@ -21,6 +21,9 @@ from creditloom.runtime import checkpoint
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 LONGEST_WINDOW = 32
+# Wherever one of this many tokens is substituted, some placing of the short mask among them avoids it.
+SHORT_WINDOW = 7
+SHORT_MASK = "11011"
 
 
 @dataclass(frozen=True)
@@ -28,8 +31,9 @@ class SpacedSeeds:
     """Finds runs of ``window`` tokens that equal a run in a benchmark item but for up to ``substitutions`` tokens.
 
     Tokens are lower-cased runs of letters and digits, compared by 64-bit hash. An item shorter than
-    the window must appear whole and unchanged. One shorter than every mask, null and empty included,
-    cannot be told from ordinary prose and matches nothing. The masks are checked to miss no such run.
+    the window must appear whole: with at most one substitution if it has ``SHORT_WINDOW`` tokens, and
+    else unchanged, so an item of one word flags every text with that word. Only items without any token
+    match nothing; :meth:`unindexed` lists them. The masks are checked to miss no run.
 
     The benchmark's seeds are broadcast in blocks of ``seeds_per_block``; each block scans the corpus once.
     """
@@ -67,15 +71,22 @@ class SpacedSeeds:
         contaminated = checkpoint(self._overlaps(docs, benchmark).select("row_key"))
         return join_lookup(keyed_rows(docs), contaminated, "row_key", "left_anti").select("row.*")
 
+    @staticmethod
+    def unindexed(benchmark: DataFrame) -> DataFrame:
+        """The items that cannot be looked for, because they hold no letter or digit."""
+        return benchmark.where(~whole_text().rlike(TOKEN))
+
     @property
     def _reach(self) -> int:
         """How many tokens before its seed a window may start."""
-        return self.window - min(map(len, self.masks))
+        return max(self.window - min(map(len, self.masks)), SHORT_WINDOW - len(SHORT_MASK))
 
     def _overlaps(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        index = checkpoint(self._index(benchmark))
+        items = benchmark.select("item_id", _tokens()).selectExpr("*", f"least(size(tokens), {self.window}) AS width")
+        widths = self._widths_by_mask(items)
+        index = checkpoint(self._index(items, widths))
         blocks = max(math.ceil(index.count() / self.seeds_per_block), 1)
-        seeds = self._seeds(docs.select(row_key(), _tokens()))
+        seeds = self._seeds(docs.select(row_key(), _tokens()), list(widths))
         in_block = (index.where(F.pmod("seed", blocks) == block).select("seed").distinct() for block in range(blocks))
         hits = union_all(
             [
@@ -87,18 +98,31 @@ class SpacedSeeds:
         listed = (F.array_sort(F.collect_set(name)).alias(f"{name}s") for name in ("start", "item_id"))
         return windows.groupBy("row_key").agg(*listed)
 
-    def _index(self, benchmark: DataFrame) -> DataFrame:
+    def _widths_by_mask(self, items: DataFrame) -> dict[str, list[int]]:
+        """The masks to look for, with the widths that each serves. Short items cost nothing unless there are some."""
+        widths = {mask: [self.window] for mask in self.masks}
+        short = items.select("width").where(f"width > 0 AND width < {self.window}").distinct()
+        for (width,) in sorted(short.collect()):
+            widths.setdefault(SHORT_MASK if width >= SHORT_WINDOW else "1" * width, []).append(width)
+        return widths
+
+    def _index(self, items: DataFrame, widths: dict[str, list[int]]) -> DataFrame:
         """Each seed with the distinct contexts it has in the items, so that a shared template is one entry."""
-        width = F.least(F.size("tokens"), F.lit(self.window)).alias("width")
-        seeds = self._seeds(benchmark.select("item_id", _tokens()))
-        entries = seeds.groupBy("seed", self._context().alias("item_context"), width)
-        return entries.agg(F.min("item_id").alias("item_id")).where(F.col("width") >= min(map(len, self.masks)))
 
-    def _seeds(self, rows: DataFrame) -> DataFrame:
+        def seeds(mask: str) -> DataFrame:
+            # An item that must appear whole is found by its first tokens.
+            needed = f"at + {len(mask)} <= IF(width = {self.window}, size(tokens), least(width, {SHORT_WINDOW}))"
+            placed = self._seeds(items.where(F.col("width").isin(widths[mask])), [mask]).where(needed)
+            return placed.select("item_id", "seed", self._context().alias("item_context"), "width")
+
+        entries = union_all([seeds(mask) for mask in widths]).groupBy("seed", "item_context", "width")
+        return entries.agg(F.min("item_id").alias("item_id"))
+
+    def _seeds(self, rows: DataFrame, masks: list[str]) -> DataFrame:
         """A row for each mask ``at`` each token. Generated code shares the ``tokens`` among them without copying."""
-        positions = f"explode(sequence(0, greatest(size(tokens) - {min(map(len, self.masks))}, 0))) AS at"
-        picks = (", ".join(f"get(tokens, at + {offset})" for offset in _picked(mask)) for mask in self.masks)
-        hashes = ", ".join(f"xxhash64({number}, {tokens})" for number, tokens in enumerate(picks))
+        positions = f"explode(sequence(0, greatest(size(tokens) - {min(map(len, masks))}, 0))) AS at"
+        picks = (", ".join(f"get(tokens, at + {offset})" for offset in _picked(mask)) for mask in masks)
+        hashes = ", ".join(f"xxhash64({int(mask, 2)}L, {tokens})" for mask, tokens in zip(masks, picks))
         return rows.selectExpr("*", positions).selectExpr("*", f"explode(array({hashes})) AS seed")
 
     def _context(self) -> Column:
@@ -116,7 +140,8 @@ class SpacedSeeds:
         def in_window(flags: str) -> str:
             return f"bit_count(shiftright({flags}, shift) & (shiftleft(1L, width) - 1))"
 
-        allowed = f"IF(width = {self.window}, {self.substitutions}, 0)"
+        if_short = f"IF(width >= {SHORT_WINDOW}, {min(self.substitutions, 1)}, 0)"
+        allowed = f"IF(width = {self.window}, {self.substitutions}, {if_short})"
         return (
             hits.selectExpr("*", f"{bits('IS NOT NULL')} AS inside", f"{bits('IS TRUE')} AS equal")
             .selectExpr("*", f"explode(sequence(0, {self._reach})) AS shift")

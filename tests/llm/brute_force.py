@@ -86,11 +86,11 @@ def within_bits(distance):
     return lambda one, other: ((one ^ other) % 2**64).bit_count() <= distance
 
 
-def leak_starts(text, items, window=13, substitutions=2, shortest=7):
+def leak_starts(text, items, window=13, substitutions=2, short_window=7):
     own, starts = re.findall(r"[^\W_]+", (text or "").lower()), set()
     for item in (re.findall(r"[^\W_]+", (item or "").lower()) for item in items):
-        width, allowed = min(len(item), window), substitutions * (len(item) >= window)
-        for start in range(len(own) - width + 1 if width >= shortest else 0):
+        width, allowed = min(len(item), window), substitutions if len(item) >= window else len(item) >= short_window
+        for start in range(len(own) - width + 1 if width else 0):
             for place in range(len(item) - width + 1):
                 if sum(own[start + step] != item[place + step] for step in range(width)) <= allowed:
                     starts.add(start)

@@ -28,7 +28,23 @@ def test_every_overlap_within_two_substitutions_is_found(spark, seeds_per_block)
     rows = sorted(found.collect())
     expected = [brute_force.leak_starts(text, [item for _, item in items]) for text in texts]
     assert [(row.starts, row.contaminated) for row in rows] == [(starts, bool(starts)) for starts in expected]
-    assert [row.item_ids for row in rows[77:]] == [[1], [], [], [2], [2], [], [3], [3], [], [], [], [], []]
+    assert [row.item_ids for row in rows[77:]] == [[1], [], [], [2], [2], [], [3], [3], [3], [4], [], [], []]
+
+
+def test_short_items_match_whole_and_from_seven_tokens_on_with_one_substitution(spark):
+    # Made-up items of 1 to 12 tokens, and a made-up question in a script without spaces.
+    words = {width: [f"w{width}x{place}" for place in range(width)] for width in range(1, 13)}
+    items = [*((width, " ".join(item)) for width, item in words.items()), (13, "小猫每天早上喝几杯牛奶？")]
+    cases = [(f"问题：{items[-1][1]}", [1], [13])]
+    for width, item in words.items():
+        cases += [(" ".join(item), [0], [width]), (" ".join(item[:-1]), [], [])]
+        for changed in [(), *combinations(range(width), 1), *combinations(range(width), 2)]:
+            text = f"so {' '.join('other' if place in changed else word for place, word in enumerate(item))} then"
+            cases.append((text, [1], [width]) if len(changed) <= (width >= 7) else (text, [], []))
+    known = benchmark(spark, [*items, (14, "?!"), (15, None)])
+    rows = sorted(SpacedSeeds().scan(table(spark, enumerate(text for text, *_ in cases)), known).collect())
+    assert [(row.starts, row.item_ids) for row in rows] == [case[1:] for case in cases]
+    assert bag(SpacedSeeds.unindexed(known)) == bag([(14, "?!"), (15, None)])
 
 
 def test_odd_rows(spark, odd_docs):
