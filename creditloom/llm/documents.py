@@ -72,14 +72,16 @@ def with_notes(rows: DataFrame, notes: DataFrame) -> DataFrame:
     return rows.join(checkpoint(notes), "row_key", "left")
 
 
-def per_text(compute: Callable[[pa.Array], Mapping[str, object]], fields: str) -> Column:
+def per_text(
+    compute: Callable[[pa.Array], Mapping[str, object]], fields: str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """A struct of ``fields`` for each text, from a function that gives those columns for a chunk of texts."""
     schema = StructType.fromDDL(fields)
     arrow_schema = pa.schema(to_arrow_type(schema))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for start, end in chunk_bounds(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
+            for start, end in chunk_bounds(pc.binary_length(texts).to_numpy(), chunk_bytes):
                 yield pa.RecordBatch.from_pydict(compute(texts[start:end]), arrow_schema).to_struct_array()
 
     return F.arrow_udf(apply, schema)(whole_text())

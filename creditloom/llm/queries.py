@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import SpacedSeeds
+from creditloom.llm.language import LanguageModel
 from creditloom.llm.licences import LicenceModel
 from creditloom.llm.line_dedup import LineIndex
 from creditloom.llm.mixing import cyclic_weights, plan_mix
@@ -14,6 +15,7 @@ from creditloom.llm.pii_examples import made_up_examples
 from creditloom.llm.quality import QualityModel
 from creditloom.llm.quality_rules import QualityRules
 from creditloom.llm.repeats import remove_repeats
+from creditloom.llm.search import SearchIndex
 from creditloom.llm.simhash import near_duplicate_groups
 from creditloom.llm.toxicity import ToxicityModel
 from creditloom.sources.tables import read_table
@@ -97,6 +99,19 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return QualityRules.fit(docs).judge(docs).drop("is_content")
 
 
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell each document's language with a model that has not seen a quarter of them."""
+    docs, held_out = read_table(spark, input_dir, "documents"), _in_fold(2, of=4)
+    found = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def benchmark_search(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten documents that match each item of the ``benchmark`` table best."""
+    index = SearchIndex.build(read_table(spark, input_dir, "documents"))
+    return index.search(read_table(spark, input_dir, "benchmark"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the id's checksum leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

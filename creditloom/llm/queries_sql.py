@@ -4,6 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from creditloom.llm.documents import LAST_ID
 from creditloom.llm.line_dedup import MIN_KEY_LENGTH
+from creditloom.llm.search import TERM
 
 _WITH_TEXTS = f"""WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(doc_id, {LAST_ID}) AS id, coalesce(text, '') AS text
@@ -44,3 +45,23 @@ REPEATED_PASSAGES = f"""{_WITH_TEXTS}, bytes AS (
 SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (removed) AS n_removed, count(*) FILTER (opens) AS n_spans,
     sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
 FROM texts LEFT JOIN runs USING (row_no) GROUP BY row_no, doc_id"""
+
+_TERMS = f"unnest(regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{TERM}')) AS term"
+
+BENCHMARK_SEARCH = f"""{_WITH_TEXTS}, counts AS (
+    SELECT row_no, doc_id, id, term, count(*) AS tf FROM (SELECT row_no, doc_id, id, {_TERMS} FROM texts) GROUP BY ALL
+), postings AS (
+    SELECT *, sum(tf) OVER (PARTITION BY row_no) AS n, count(*) OVER (PARTITION BY term) AS df,
+        (SELECT count(DISTINCT row_no) FROM counts) AS n_docs, (SELECT sum(tf) FROM counts) AS n_terms
+    FROM counts
+), asked AS (
+    SELECT DISTINCT query, item_id, {_TERMS} FROM (SELECT row_number() OVER () AS query, item_id, text FROM benchmark)
+), scores AS (
+    SELECT query, item_id, row_no, doc_id, id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_docs // n_terms)))
+    )::BIGINT AS score
+    FROM asked JOIN postings USING (term) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY query ORDER BY score DESC, id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""
