@@ -9,7 +9,8 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.runtime import checkpoint, cores
 
@@ -24,12 +25,26 @@ def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in rows.columns])
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """Each line of a matrix as a list."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def stacked(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The inverse of :func:`as_lists`, for at least one list."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def tasks_for(spark: SparkSession, n: int, rows_per_task: int = FEWEST_ROWS_PER_TASK) -> int:
+    """How many tasks a pass over ``n`` rows should have: one for each core, unless they would be tiny or huge."""
+    return max(min(math.ceil(n / rows_per_task), cores(spark)), math.ceil(n / MOST_ROWS_PER_TASK))
+
+
 class Blocks:
-    """Non-null numeric ``columns`` of about ``n`` rows, at least one, dealt over the cluster and checkpointed."""
+    """Numeric ``columns`` of about ``n`` rows, at least one, dealt over the cluster and checkpointed. Null is NaN."""
 
     def __init__(self, rows: DataFrame, columns: Sequence[str], n: int, rows_per_task: int = FEWEST_ROWS_PER_TASK):
-        useful_tasks = min(math.ceil(n / rows_per_task), cores(rows.sparkSession))
-        self.tasks = max(useful_tasks, math.ceil(n / MOST_ROWS_PER_TASK), 2)
+        self.tasks = max(tasks_for(rows.sparkSession, n, rows_per_task), 2)
         numbers = [f"double({column}) AS c{place}" for place, column in enumerate(columns)]
         self.rows = checkpoint(rows.selectExpr(*numbers).repartition(self.tasks))
 

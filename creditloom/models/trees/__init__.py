@@ -1,10 +1,9 @@
 """Gini decision trees and random forests whose size may grow with the data.
 
 MLlib assembles a whole model in one process, and an unpruned tree is as large as its training
-table. Here such a model is a table. Large nodes are split from class histograms that are summed
-over the cluster, a level of all trees at a time, and each node that is small enough is finished
-by one task (the scheme of PLANET; Panda, Herbach, Basu and Bayardo, 2009).
-A pruned tree is small whatever the data, and is held in one place.
+table. Here such a model is a table. A tree's crown is split from class histograms that are summed
+over the cluster, and each node under it is finished by one task (the scheme of PLANET; Panda,
+Herbach, Basu and Bayardo, 2009). A pruned tree is small whatever the data, and is held in one place.
 
 The root is node 1, and the children of node n are 2n and 2n + 1.
 """

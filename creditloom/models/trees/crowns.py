@@ -1,61 +1,125 @@
-"""Growing the top of one tree, a level per pass, from histograms that are summed over the cluster."""
+"""Growing one small tree, a level at a time, from histograms that are summed over the cluster.
+
+Features may be missing. Each is judged on the rows that have it, and the others follow surrogate
+splits (Breiman, Friedman, Olshen and Stone, 1984, section 5.3).
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
 from creditloom.models.blocks import Blocks
 from creditloom.models.trees.growth import MAX_DEPTH, Growth, encode
 
-# Per split node, the feature and the last of its bins that goes to the lower child.
-Splits = dict[int, tuple[int, int]]
+
+class Question(NamedTuple):
+    """Values above the threshold go to the upper child, or to the lower one if it is ``reversed``.
+
+    ``agreeing`` counts the node's train rows that have the split's own feature and go the same way by this one.
+    """
+
+    feature: int
+    threshold: float
+    reversed: bool
+    agreeing: int
+
+
+class Fork(NamedTuple):
+    """A split and its surrogates, best first. A row that can answer none joins the larger of its two ``sides``."""
+
+    questions: list[Question]
+    sides: tuple[int, int]
+
+    @property
+    def upper_is_larger(self) -> bool:
+        return self.sides[1] > self.sides[0]
+
+    def sends_up(self, values: np.ndarray) -> np.ndarray:
+        """Which rows go to the upper child. Missing values are NaN."""
+        upper = np.full(len(values), self.upper_is_larger)
+        for feature, threshold, is_reversed, _ in reversed(self.questions):
+            upper = np.where(np.isnan(values[:, feature]), upper, (values[:, feature] > threshold) != is_reversed)
+        return upper
 
 
 @dataclass
 class Crown:
-    """The splits of a tree's top, and each of its nodes' unpaid and paid rows."""
+    """The forks of a tree's top, and each of its nodes' unpaid and paid rows."""
 
-    splits: Splits = field(default_factory=dict)
+    forks: dict[int, Fork] = field(default_factory=dict)
     counts: dict[int, np.ndarray] = field(default_factory=dict)
 
 
-def grow_crown(blocks: Blocks, growth: Growth, keep_open: Callable[[Crown, int], bool]) -> Crown:
-    """Split the root of blocks of status and features, and then the few nodes that ``keep_open`` accepts."""
-    crown, waiting = Crown(), [1]
-    while waiting:
-        opened, waiting = waiting, []
-        histograms = blocks.sum(partial(_count, growth, crown.splits, opened))
-        for slot, (feature, cut, possible) in enumerate(zip(*growth.best_splits(histograms, 0, np.array(opened)))):
-            node, per_bin = opened[slot], histograms[:, :, feature, slot]
-            crown.counts[node] = per_bin.sum(axis=1)
-            if not possible:
-                continue
-            crown.splits[node] = (int(feature), int(cut))
-            for child, side in zip((2 * node, 2 * node + 1), np.hsplit(per_bin, [cut + 1])):
-                crown.counts[child] = side.sum(axis=1)
-                if child < 2**MAX_DEPTH and keep_open(crown, child):
-                    waiting.append(child)
+def grow_crown(blocks: Blocks, growth: Growth, may_split: Callable[[Crown, int], bool], surrogates: int) -> Crown:
+    """Split the few nodes that ``may_split`` accepts, on blocks of status and features.
+
+    A level takes one pass to choose its splits and, unless no ``surrogates`` are wanted, one to find those.
+    """
+    crown, level = Crown(), [1]
+    while level:
+        by_status = blocks.sum(partial(_count_by_status, growth, crown.forks, level))
+        crown.counts |= dict(zip(level, by_status[:, :, 0].sum(axis=1).T))
+        known, split = by_status[:, :-1], []
+        best = growth.best_splits(known, 0, np.array(level))
+        for slot, (node, feature, cut, possible) in enumerate(zip(level, *best)):
+            if possible and node < 2**MAX_DEPTH and may_split(crown, node):
+                sides = tuple(int(side.sum()) for side in np.hsplit(known[:, :, feature, slot], [cut + 1]))
+                own = Question(int(feature), float(growth.thresholds[feature][cut]), False, sum(sides))
+                crown.forks[node] = Fork([own], sides)
+                split.append(node)
+        if split and surrogates:
+            by_side = blocks.sum(partial(_count_by_side, growth, crown.forks, split))[:, :-1]
+            for slot, node in enumerate(split):
+                found = _surrogates(crown.forks[node], by_side[..., slot], growth.thresholds)
+                crown.forks[node].questions.extend(found[:surrogates])
+        level = [child for node in split for child in (2 * node, 2 * node + 1)]
     return crown
 
 
-def _descend(splits: Splits, bins: np.ndarray, places: np.ndarray, node: int = 1) -> Iterator[tuple[int, np.ndarray]]:
-    """Each unsplit node, with the places of the rows that reach it."""
-    if node not in splits:
-        yield node, places
-        return
-    feature, cut = splits[node]
-    upper = bins[feature].take(places) > cut
-    yield from _descend(splits, bins, places[~upper], 2 * node)
-    yield from _descend(splits, bins, places[upper], 2 * node + 1)
+def _surrogates(fork: Fork, by_side: np.ndarray, thresholds: list[np.ndarray]) -> list[Question]:
+    """Each other feature's most agreeing question, if it beats always taking the larger side; the best first."""
+    found = []
+    for feature, edges in enumerate(thresholds):
+        if feature != fork.questions[0].feature and len(edges):
+            lower, upper = by_side[:, :, feature].cumsum(axis=1)
+            agreeing = np.array([lower + upper[-1] - upper, upper + lower[-1] - lower])[:, : len(edges)]
+            is_reversed, cut = np.unravel_index(agreeing.argmax(), agreeing.shape)
+            found.append(Question(feature, float(edges[cut]), bool(is_reversed), int(agreeing.max())))
+    return sorted((own for own in found if own.agreeing > max(fork.sides)), key=lambda own: -own.agreeing)
+
+
+def _rows_by_node(forks: dict[int, Fork], block: np.ndarray, node: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    """Each node with the rows of a block that reach it."""
+    yield node, block
+    if node in forks:
+        upper = forks[node].sends_up(block[:, 1:])
+        yield from _rows_by_node(forks, block[~upper], 2 * node)
+        yield from _rows_by_node(forks, block[upper], 2 * node + 1)
+
+
+def _count_by_status(growth: Growth, forks: dict[int, Fork], nodes: list[int], block: np.ndarray) -> np.ndarray:
+    reached = dict(_rows_by_node(forks, block))
+    return np.stack([_histogram(growth, reached[node][:, 1:], reached[node][:, 0]) for node in nodes], axis=3)
+
+
+def _count_by_side(growth: Growth, forks: dict[int, Fork], nodes: list[int], block: np.ndarray) -> np.ndarray:
+    """Only the rows that have a split's own feature can show what agrees with it."""
+    reached, histograms = dict(_rows_by_node(forks, block)), []
+    for node in nodes:
+        values = reached[node][:, 1:]
+        values = values[~np.isnan(values[:, forks[node].questions[0].feature])]
+        histograms.append(_histogram(growth, values, forks[node].sends_up(values)))
+    return np.stack(histograms, axis=3)
 
 
-def _count(growth: Growth, splits: Splits, opened: list[int], block: np.ndarray) -> np.ndarray:
-    """One block's share of the histograms of the opened nodes."""
-    bins = encode(growth.thresholds, block[:, 1:])
-    reached = dict(_descend(splits, bins, np.arange(len(block))))
-    per_node = [growth.histograms(bins[:, reached[node]], block[reached[node], 0]) for node in opened]
-    return np.concatenate(per_node, axis=3)
+def _histogram(growth: Growth, values: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Rows by one of two classes, by bin and by feature. An extra last bin holds the missing values."""
+    counts = np.zeros((2, growth.bins + 1, values.shape[1]))
+    bins = np.where(np.isnan(values), np.intp(growth.bins), encode(growth.thresholds, values).T)
+    np.add.at(counts, (classes.astype(np.intp)[:, None], bins, np.arange(values.shape[1])), 1)
+    return counts

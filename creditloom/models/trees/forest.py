@@ -2,73 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+import math
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.sql import exprs
-from creditloom.models.blocks import as_matrix
-from creditloom.models.trees.growth import encode
-from creditloom.runtime import checkpoint, materialize, parallelism
+from creditloom.functions.sql import array_of
+from creditloom.models.blocks import as_lists, as_matrix
+from creditloom.models.trees.growth import bootstrap_weights, encode, row_hash
+from creditloom.models.trees.pieces import ELSEWHERE, LEAF, PIECE_SCHEMA, Piece, places_in
+from creditloom.runtime import checkpoint
 from creditloom.sources.settings import read_settings, write_settings
 
-PIECE = ["tree", "root"]
-# A piece lists its nodes in ascending order. Bins up to a node's cut go to its lower child.
-PIECE_SCHEMA = (
-    "tree bigint, root bigint, nodes array<bigint>, features array<int>, cuts array<int>, p_paid array<double>"
-)
-LEAF = -1
-ROWS_PER_VISIT = 1_000_000
-
-# Rows on their way to a piece carry their bins; rows that have arrived carry their leaves instead.
-_VISIT_SCHEMA = "tree bigint, root bigint, ids array<bigint>, bins binary, leaves array<bigint>, p_paid array<double>"
-_VISIT_TYPES = {
-    "tree": pa.int64(),
-    "root": pa.int64(),
-    "ids": pa.list_(pa.int64()),
-    "bins": pa.binary(),
-    "leaves": pa.list_(pa.int64()),
-    "p_paid": pa.list_(pa.float64()),
-}
+# About 50 MB.
+NODES_PER_BROADCAST = 2_000_000
 
 
 @dataclass(frozen=True)
 class Forest:
     """One or more ``trees``, cut into ``pieces`` of bounded size, and the upper edges of each feature's bins.
 
-    No path from a root to a leaf passes through more than ``levels`` pieces.
+    The bootstraps follow from the ``seed`` and each row's ``keys``. Without keys, every tree saw every row.
     """
 
     features: list[str]
     thresholds: list[list[float]]
     trees: int
-    levels: int
+    keys: list[str]
+    seed: int
     pieces: DataFrame
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_paid``, the mean paid share of a row's leaves, and its ``leaf`` in the first tree.
 
-        Both are null if a feature is, or if there were no rows to learn from. Rows visit the pieces in
-        parcels, and a piece is copied once for every ``ROWS_PER_VISIT`` rows that come to it.
+        Both are null if a feature is, or if there were no rows to learn from. The rows stay where they are.
+        The trees are sent to them in groups of bounded size, and each task adds up its own rows' votes.
         """
-        numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-        values = numbered.selectExpr("_row", *(f"double({feature})" for feature in self.features)).dropna()
-        visits = values.mapInArrow(partial(_set_out, self.thresholds, self.trees), _VISIT_SCHEMA)
-        arrived = visits.limit(0)
-        for _ in range(self.levels):
-            visits = materialize(visits)
-            arrived = arrived.unionByName(visits.where("bins IS NULL"))
-            visits = self._visit(visits.where("bins IS NOT NULL"))
-
-        leaves = arrived.unionByName(visits).selectExpr("tree", "inline(arrays_zip(ids, leaves, p_paid))")
-        # Rounding hides the order in which the trees were added up, so that equal rows score equally.
-        means = exprs("min_by(leaves, tree) AS leaf", "round(avg(p_paid), 14) AS p_paid")
-        return numbered.join(leaves.groupBy(F.col("ids").alias("_row")).agg(*means), "_row", "left").drop("_row")
+        voted = self._votes(rows, [self.trees], out_of_bag=False)
+        means = {"leaf": F.col("_votes.leaf"), "p_paid": _mean("_votes.paid[0]", "_votes.voters[0]")}
+        return voted.withColumns(means).drop("_votes")
+
+    def out_of_bag(self, rows: DataFrame, sizes: Sequence[int] | None = None) -> DataFrame:
+        """Score train rows by the trees whose bootstrap lacks them, which tests a forest without held-out rows.
+
+        Each row comes back once for each of the ``sizes``, with that number of first ``trees``, how many of them
+        are its ``voters``, and their ``p_paid``, which is null without any. Rows need the columns of the ``keys``.
+        """
+        sizes = sorted(set(sizes or [self.trees]))
+        if not self.keys or not 0 < sizes[0] <= sizes[-1] <= self.trees:
+            raise ValueError(f"Out-of-bag scores need bootstraps, and sizes from 1 to {self.trees}.")
+        per_size = f"inline(arrays_zip({array_of('{0}', sizes)}, _votes.voters, _votes.paid)) AS (trees, voters, _paid)"
+        voted = self._votes(rows, sizes, out_of_bag=True).drop("trees", "voters").selectExpr("*", per_size)
+        return voted.withColumn("p_paid", _mean("_paid", "voters")).drop("_votes", "_paid")
+
+    def first(self, trees: int) -> Forest:
+        """The forest that would have grown with fewer trees."""
+        return replace(self, trees=min(trees, self.trees), pieces=self.pieces.where(f"tree < {trees}"))
+
+    def cut_to(self, depth: int) -> Forest:
+        """The trees that would have grown with this limit on their depth."""
+        kept = f"size(filter(nodes, node -> node < {2 ** (depth + 1)}))"
+        upper_nodes = self.pieces.where(f"root < {2 ** (depth + 1)}").selectExpr(
+            "tree", "root", *(f"slice({name}, 1, {kept}) AS {name}" for name in Piece._fields)
+        )
+        features = F.expr(f"zip_with(nodes, features, (node, feature) -> IF(node < {2**depth}, feature, {LEAF}))")
+        return replace(self, pieces=upper_nodes.withColumn("features", features))
 
     def nodes(self) -> DataFrame:
         """Every node of every tree, with its train rows' paid share; a leaf has no ``feature`` or ``threshold``."""
@@ -89,50 +93,83 @@ class Forest:
         pieces = spark.read.schema(PIECE_SCHEMA).parquet(f"{path}/pieces")
         return cls(**read_settings(spark, f"{path}/settings"), pieces=pieces)
 
-    def _visit(self, parcels: DataFrame) -> DataFrame:
-        copies = checkpoint(parcels.groupBy(PIECE).agg(F.expr(f"ceil(sum(size(ids)) / {ROWS_PER_VISIT}) AS copies")))
-        visitors = parcels.join(copies, PIECE).selectExpr(*PIECE, "pmod(hash(ids[0]), copies) AS copy", "ids", "bins")
-        hosts = self.pieces.join(copies, PIECE).selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
-        tasks, keys = parallelism(parcels.sparkSession), [*PIECE, "copy"]
-        visitors, hosts = (side.repartition(tasks, *keys).groupBy(keys) for side in (visitors, hosts))
-        return visitors.cogroup(hosts).applyInArrow(_descend, _VISIT_SCHEMA)
-
-
-def piece(tree: int, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray, p_paid: np.ndarray) -> pa.Table:
-    """One row of ``PIECE_SCHEMA``."""
-    listed = {"nodes": nodes, "features": features.astype(np.int32), "cuts": cuts.astype(np.int32), "p_paid": p_paid}
-    return pa.table({"tree": [tree], "root": nodes[:1], **{name: [values] for name, values in listed.items()}})
-
-
-def _set_out(thresholds: list, trees: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch of rows as a parcel for the root of every tree."""
-    for batch in batches:
-        ids, bins = batch["_row"].to_numpy(), encode(thresholds, as_matrix(batch.drop_columns("_row"))).T.tobytes()
-        for tree in range(trees):
-            yield from _visits([{"tree": tree, "root": 1, "ids": ids, "bins": bins}]).to_batches()
-
-
-def _descend(parcels: pa.Table, host: pa.Table) -> pa.Table:
-    """Take the rows down one piece, to a leaf or to the root of another. A tree that drew no row has no piece."""
-    if not len(parcels) or not len(host):
-        return _visits([])
-    listed = host.select(["nodes", "features", "cuts", "p_paid"])
-    nodes, features, cuts, p_paid = (column[0].values.to_numpy() for column in listed.columns)
-    ids = parcels["ids"].combine_chunks().flatten().to_numpy()
-    bins = np.frombuffer(b"".join(parcels["bins"].to_pylist()), np.uint8).reshape(len(ids), -1)
-    reached, moving = np.full(len(ids), nodes[0]), np.arange(len(ids))
-    while len(moving):
-        places = np.searchsorted(nodes, reached[moving]).clip(max=len(nodes) - 1)
-        splits_here = (nodes[places] == reached[moving]) & (features[places] != LEAF)
-        moving, places = moving[splits_here], places[splits_here]
-        reached[moving] = 2 * nodes[places] + (bins[moving, features[places]] > cuts[places])
-
-    done = np.isin(reached, nodes)
-    visits = [{"ids": ids[done], "leaves": reached[done], "p_paid": p_paid[np.searchsorted(nodes, reached[done])]}]
-    for root in np.unique(reached[~done]):
-        visits.append({"root": root, "ids": ids[reached == root], "bins": bins[reached == root].tobytes()})
-    return _visits([{"tree": host["tree"][0].as_py(), **visit} for visit in visits])
-
-
-def _visits(rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, pa.schema(_VISIT_TYPES))
+    def _votes(self, rows: DataFrame, sizes: list[int], out_of_bag: bool) -> DataFrame:
+        """Add ``_votes``: the ``leaf``, and for each size the number of ``voters`` and their summed ``paid`` shares."""
+        values = ", ".join(f"double({feature})" for feature in self.features)
+        inputs = F.expr(f"struct({values})"), F.expr(row_hash(self.seed, self.keys if out_of_bag else []))
+        added_up = F.expr("""struct(nvl(_votes.leaf, _more.leaf) AS leaf,
+            zip_with(_votes.voters, _more.voters, (a, b) -> a + b) AS voters,
+            zip_with(_votes.paid, _more.paid, (a, b) -> a + b) AS paid)""")
+        for number, trees in enumerate(self._groups()):
+            ballot = _Ballot(trees, self.thresholds, sizes, self.seed if out_of_bag else None).column(*inputs)
+            if number:
+                rows = checkpoint(rows).withColumn("_more", ballot).withColumn("_votes", added_up).drop("_more")
+            else:
+                rows = rows.withColumn("_votes", ballot)
+        return rows
+
+    def _groups(self) -> Iterator[dict[int, Piece]]:
+        """The model in groups of about ``NODES_PER_BROADCAST`` nodes: several trees, or a part of a large one."""
+        sizes = dict(self.pieces.groupBy("tree").agg(F.sum(F.size("nodes"))).collect())
+        together, room = [], NODES_PER_BROADCAST
+        for tree, size in sorted(sizes.items()):
+            if (parts := math.ceil(size / NODES_PER_BROADCAST)) > 1:
+                yield from (self._fetch([tree], part, parts) for part in range(parts))
+                continue
+            if size > room:
+                yield self._fetch(together)
+                together, room = [], NODES_PER_BROADCAST
+            together.append(tree)
+            room -= size
+        if together or not sizes:
+            yield self._fetch(together)
+
+    def _fetch(self, trees: list[int], part: int = 0, parts: int = 1) -> dict[int, Piece]:
+        """One part of the trees' subtrees. Each part needs the crown's splits, but only the first has its leaves."""
+        own = self.pieces.where(f"tree IN ({', '.join(map(str, trees)) or 'NULL'})")
+        fetched = own.where(f"root = 1 OR pmod(xxhash64(root), {parts}) = {part}").toArrow()
+        by_tree = defaultdict(list)
+        for row, tree in enumerate(fetched["tree"].to_pylist()):
+            piece = Piece.from_row(fetched, row)
+            by_tree[tree].append(piece.only(piece.features != LEAF) if part and piece.nodes[0] == 1 else piece)
+        return {tree: Piece.joined(by_tree[tree]) for tree in sorted(by_tree)}
+
+
+@dataclass(frozen=True)
+class _Ballot:
+    """Some trees' votes, counted for several sizes of forest. Given a seed, a tree abstains on the rows it drew."""
+
+    trees: dict[int, Piece]
+    thresholds: list[list[float]]
+    sizes: list[int]
+    bootstrap_seed: int | None
+
+    def column(self, values: Column, hashes: Column) -> Column:
+        def count(values: pa.Array, hashes: pa.Array) -> pa.Array:
+            return self._count(as_matrix(pa.RecordBatch.from_struct_array(values)), hashes.to_numpy())
+
+        return F.arrow_udf(count, "leaf bigint, voters array<int>, paid array<double>")(values, hashes)
+
+    def _count(self, values: np.ndarray, hashes: np.ndarray) -> pa.Array:
+        complete, bins = np.flatnonzero(~np.isnan(values).any(axis=1)), encode(self.thresholds, values)
+        leaves, paid = np.zeros(len(values), np.int64), np.zeros((len(values), len(self.sizes)))
+        voters = np.zeros(paid.shape, np.int32)
+        for tree, piece in self.trees.items():
+            rows = complete
+            if self.bootstrap_seed is not None:
+                rows = rows[bootstrap_weights(self.bootstrap_seed, tree, hashes[rows]) == 0]
+            if (smallest_size := bisect_right(self.sizes, tree)) == len(self.sizes):
+                break
+            places = places_in(piece.nodes, piece.descend(bins[:, rows]))
+            rows, places = rows[places != ELSEWHERE], places[places != ELSEWHERE]
+            voters[rows, smallest_size] += 1
+            paid[rows, smallest_size] += piece.p_paid[places]
+            if tree == 0:
+                leaves[rows] = piece.nodes[places]
+        running = (as_lists(votes.cumsum(axis=1, dtype=votes.dtype)) for votes in (voters, paid))
+        return pa.StructArray.from_arrays([pa.array(leaves, mask=leaves == 0), *running], ["leaf", "voters", "paid"])
+
+
+def _mean(total: str, voters: str) -> Column:
+    """Rounding hides how the trees were grouped when their votes were added up."""
+    return F.expr(f"round(try_divide({total}, {voters}), 14)")

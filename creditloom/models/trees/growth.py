@@ -48,10 +48,8 @@ class Growth:
         return max(map(len, self.thresholds)) + 1
 
     def weights(self, tree: int, hashes: np.ndarray) -> np.ndarray:
-        """How often the tree sees each row. A bootstrap draws that from the row's hash, the same in every pass."""
-        if not self.bootstrap:
-            return np.ones(len(hashes))
-        return np.searchsorted(_POISSON_CDF, self._draw(tree, hashes) / 2.0**64)
+        """How often the tree sees each row."""
+        return bootstrap_weights(self.seed, tree, hashes) if self.bootstrap else np.ones(len(hashes))
 
     def histograms(
         self,
@@ -68,7 +66,7 @@ class Growth:
         return np.stack([count.reshape(shape) for count in counts], axis=2, dtype=float)
 
     def best_splits(self, histograms: np.ndarray, tree: int, nodes: np.ndarray) -> BestSplits:
-        """The split with the least Gini impurity for each node; a pure node has none.
+        """The split that takes most off each node's Gini impurity, on the rows that have its feature; none if pure.
 
         Each node has its own random order of the features, the same wherever it is grown. It chooses among
         the first ``features_per_split``, and if none of those can split it, takes the next one that can.
@@ -78,19 +76,30 @@ class Growth:
         upper = lower[-1] - lower
         with np.errstate(invalid="ignore"):
             impurity = unpaid * paid / lower + (unpaid[-1] - unpaid) * (paid[-1] - paid) / upper
+            before = unpaid[-1] * paid[-1] / lower[-1]
         impurity[np.minimum(lower, upper) < self.min_leaf] = np.inf
 
         places, slots = np.arange(len(self.thresholds))[:, None], np.arange(len(nodes))
-        order = self._draw(tree, nodes * len(places) + places).argsort(axis=0)
-        lowest = impurity.min(axis=0)[order, slots]
+        order = _draw(self.seed, tree, nodes * len(places) + places).argsort(axis=0)
+        lowest = np.where(before > 0, impurity.min(axis=0) - before, np.inf)[order, slots]
         lowest[places > np.maximum(np.isfinite(lowest).argmax(axis=0), self.features_per_split - 1)] = np.inf
         feature = order[lowest.argmin(axis=0), slots]
-        mixed = (unpaid[-1, 0] > 0) & (paid[-1, 0] > 0)
-        return BestSplits(feature, impurity[:, feature, slots].argmin(axis=0), mixed & np.isfinite(lowest.min(axis=0)))
+        return BestSplits(feature, impurity[:, feature, slots].argmin(axis=0), np.isfinite(lowest.min(axis=0)))
 
-    def _draw(self, tree: int, numbers: np.ndarray) -> np.ndarray:
-        """64 random bits that depend on the seed, the tree and the number alone."""
-        return scramble(scramble(np.array([tree + (self.seed << 32)])) + numbers.astype(np.uint64))
+
+def row_hash(seed: int, keys: Sequence[str]) -> str:
+    """SQL for the number from which a row's part in every bootstrap follows."""
+    return f"xxhash64({', '.join([str(seed), *keys])})"
+
+
+def bootstrap_weights(seed: int, tree: int, hashes: np.ndarray) -> np.ndarray:
+    """How often a tree's bootstrap holds each row: a Poisson draw that is the same in every pass."""
+    return np.searchsorted(_POISSON_CDF, _draw(seed, tree, hashes) / 2.0**64)
+
+
+def _draw(seed: int, tree: int, numbers: np.ndarray) -> np.ndarray:
+    """64 random bits that depend on the seed, the tree and the number alone."""
+    return scramble(scramble(np.array([tree + (seed << 32)])) + numbers.astype(np.uint64))
 
 
 def encode(thresholds: Sequence[Sequence[float]], values: np.ndarray) -> np.ndarray:
@@ -99,8 +108,8 @@ def encode(thresholds: Sequence[Sequence[float]], values: np.ndarray) -> np.ndar
 
 
 def candidate_thresholds(train: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
-    """Each feature's exact quantiles over all the rows."""
-    values = stack(train, features).selectExpr("*", "1 AS weight")
+    """Each feature's exact quantiles over all the rows that have it."""
+    values = stack(train, features).dropna().selectExpr("*", "1 AS weight")
     extents = values.groupBy("column_name").agg(*exprs("count(value)", "min(value)", "max(value)")).collect()
     shares = [edge / bins for edge in range(1, bins)]
     quantiles = exact_percentiles(values, map(Extent._make, extents), shares, BINS_PER_QUANTILE)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.sql import literal
 from creditloom.models.blocks import Blocks
-from creditloom.models.trees.crowns import Crown, grow_crown
+from creditloom.models.trees.crowns import Crown, Fork, Question, grow_crown
 from creditloom.models.trees.growth import PAID, UNPAID, Growth, candidate_thresholds
 from creditloom.operators.sampling import train_rows
 from creditloom.runtime import small_table
@@ -20,13 +20,16 @@ from creditloom.runtime import small_table
 MIN_SPLIT = 20
 MIN_LEAF = 7
 COMPLEXITY = Fraction(1, 100)
+# How many surrogates a split keeps in a tree that must take incomplete loans.
+SURROGATES = 5
 
 
 @dataclass(frozen=True)
 class PrunedTree:
-    """Per split node its feature and threshold, and per leaf its unpaid and paid train rows."""
+    """Per split node its fork, which numbers the ``features`` from 0, and per leaf its unpaid and paid train rows."""
 
-    splits: dict[int, tuple[str, float]]
+    features: list[str]
+    forks: dict[int, Fork]
     leaves: dict[int, tuple[int, int]]
 
     @classmethod
@@ -38,54 +41,75 @@ class PrunedTree:
         min_leaf: int = MIN_LEAF,
         complexity: Fraction | float = COMPLEXITY,
         bins: int = 128,
+        surrogates: int = 0,
     ) -> PrunedTree:
-        """Grow on the train rows, keeping subtrees that save ``complexity`` of the root's errors per split.
+        """Grow on the labelled train rows, keeping subtrees that save ``complexity`` of the root's errors per split.
 
-        A node with fewer errors than one split must save is never opened, so each level has at
-        most 1 / complexity open nodes however large the table is.
+        Features may be null. Each split keeps up to so many ``surrogates``, which stand in for its feature where
+        that is missing; nothing is imputed. A node with fewer errors than one split must save is never split,
+        so each level has at most 2 / complexity nodes however large the table is.
         """
-        train = train_rows(rows)
+        train = train_rows(rows).where("status IS NOT NULL")
         if not (n := train.count()):
-            return cls({}, {1: (0, 0)})
+            return cls(list(features), {}, {1: (0, 0)})
 
-        def worth_opening(crown: Crown, node: int) -> bool:
+        def may_split(crown: Crown, node: int) -> bool:
             return crown.counts[node].sum() >= min_split and _errors(crown, node) >= complexity * _errors(crown, 1)
 
         growth = Growth(candidate_thresholds(train, features, bins), len(features), min_leaf=min_leaf)
-        grown = grow_crown(Blocks(train, ["status", *features], n), growth, worth_opening)
+        grown = grow_crown(Blocks(train, ["status", *features], n), growth, may_split, surrogates)
         _, kept = _prune(grown, 1, complexity * _errors(grown, 1))
-
-        splits = {
-            node: (features[place], float(growth.thresholds[place][cut]))
-            for node, (place, cut) in grown.splits.items()
-            if node in kept
-        }
         leaves = {
             node: (int(counts[UNPAID]), int(counts[PAID]))
             for node, counts in sorted(grown.counts.items())
             if node not in kept and (node == 1 or node // 2 in kept)
         }
-        return cls(splits, leaves)
+        return cls(list(features), {node: grown.forks[node] for node in sorted(kept)}, leaves)
+
+    @property
+    def splits(self) -> dict[int, tuple[str, float]]:
+        """Each split node's own feature and threshold."""
+        own = {node: fork.questions[0] for node, fork in self.forks.items()}
+        return {node: (self.features[question.feature], question.threshold) for node, question in own.items()}
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``leaf`` and the share ``p_paid`` of that leaf's train rows."""
-        leaf = self._decide(lambda node: f"{node}L")
-        p_paid = self._decide(lambda node: literal(self._paid_share(node)))
-        return rows.withColumns({"leaf": F.expr(leaf), "p_paid": F.expr(p_paid)})
+        """Add each row's ``leaf`` and the share ``p_paid`` of that leaf's train rows.
+
+        A row that lacks a split's feature follows the best surrogate that it has, or else the larger side.
+        """
+        shares = ", ".join(f"{leaf}L, {literal(self._paid_share(leaf))}" for leaf in self.leaves)
+        return rows.withColumn("leaf", F.expr(self._leaf_under(1))).withColumn("p_paid", F.expr(f"map({shares})[leaf]"))
 
     def rules(self, spark: SparkSession) -> DataFrame:
-        """Each leaf with the SQL condition that leads to it, its train rows and their paid share."""
+        """Each leaf with the SQL condition that leads complete rows to it, its train rows and their paid share."""
         lines = [
             (leaf, " AND ".join(self._conditions(leaf)) or "true", sum(counts), self._paid_share(leaf))
             for leaf, counts in self.leaves.items()
         ]
         return small_table(spark, lines, "leaf bigint, rule string, train_rows bigint, p_paid double")
 
-    def _decide(self, at_leaf: Callable[[int], str], node: int = 1) -> str:
+    def surrogate_report(self, spark: SparkSession) -> DataFrame:
+        """Each split, at ``place`` 0, and its surrogates, with the condition on which a row ``goes_lower``.
+
+        ``agreement`` is the share of the train rows with the split's feature that are sent the same way,
+        and ``larger_side`` the share that always taking that side would get right.
+        """
+        lines = [
+            (node, place, self._goes_lower(own), own.agreeing / sum(fork.sides), max(fork.sides) / sum(fork.sides))
+            for node, fork in self.forks.items()
+            for place, own in enumerate(fork.questions)
+        ]
+        schema = "node bigint, place int, goes_lower string, agreement double, larger_side double"
+        return small_table(spark, lines, schema)
+
+    def _leaf_under(self, node: int) -> str:
         if node in self.leaves:
-            return at_leaf(node)
-        lower, upper = self._decide(at_leaf, 2 * node), self._decide(at_leaf, 2 * node + 1)
-        return f"IF({self._conditions(2 * node)[-1]}, {lower}, {upper})"
+            return f"{node}L"
+        answers = [*map(self._goes_lower, self.forks[node].questions), str(not self.forks[node].upper_is_larger)]
+        return f"IF(coalesce({', '.join(answers)}), {self._leaf_under(2 * node)}, {self._leaf_under(2 * node + 1)})"
+
+    def _goes_lower(self, question: Question) -> str:
+        return f"{self.features[question.feature]} {'>' if question.reversed else '<='} {question.threshold!r}D"
 
     def _conditions(self, node: int) -> list[str]:
         if node == 1:
@@ -105,7 +129,7 @@ def _errors(crown: Crown, node: int) -> int:
 
 def _prune(crown: Crown, node: int, price_of_split: Fraction | float) -> tuple[int, set[int]]:
     """The errors and the split nodes of the best pruning of a subtree."""
-    if node in crown.splits:
+    if node in crown.forks:
         lower_errors, lower = _prune(crown, 2 * node, price_of_split)
         upper_errors, upper = _prune(crown, 2 * node + 1, price_of_split)
         errors, kept = lower_errors + upper_errors, {node, *lower, *upper}

@@ -1,32 +1,37 @@
-"""Growing trees in full. The rows of each open node travel in parcels, a byte for status, weight and each bin."""
+"""Growing trees in full from one stored table of binned rows.
+
+No bootstrap is ever stored: how often a tree sees a row follows from the row's hash wherever it is needed.
+The trees grow in waves of a few teams. The crowns of a wave share their histogram passes, and then each
+row is sent once to each team, whose trees share it. So no shuffle holds more than a few copies of the table.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creditloom.models.blocks import as_matrix
-from creditloom.models.trees.forest import LEAF, PIECE, PIECE_SCHEMA, Forest, piece
-from creditloom.models.trees.growth import MAX_DEPTH, Growth, candidate_thresholds, encode
+from creditloom.models.trees.forest import Forest
+from creditloom.models.trees.growth import MAX_DEPTH, Growth, candidate_thresholds, encode, row_hash
+from creditloom.models.trees.pieces import ELSEWHERE, LEAF, PIECE_SCHEMA, Piece, no_pieces, places_in
 from creditloom.operators.columns import union_all
 from creditloom.operators.sampling import SEED
 from creditloom.runtime import checkpoint, cores, materialize
 
 FOREST_SIZE = 500
 ROWS_PER_SUBTREE = 250_000
-SUBTREES_PER_TASK = 20
-ROWS_PER_PARCEL = 10_000
-
-# The weight is that of the whole node.
-_PARCEL_SCHEMA = "tree bigint, root bigint, weight double, packed binary"
-_CELL_SCHEMA = "tree bigint, root bigint, weight double, cell bigint, sum double"
-_SPLIT_SCHEMA = f"{PIECE_SCHEMA}, weight double, sides array<double>"
+ROWS_PER_TASK = 2_000_000
+# A wave shuffles this many copies of the binned table, or as many as it takes to keep every core busy.
+TEAMS_PER_WAVE = 16
+# A task holds the histograms of this many nodes at a time.
+NODES_AT_ONCE = 1_024
 
 
 def decision_tree(
@@ -34,7 +39,7 @@ def decision_tree(
 ) -> Forest:
     """Grow one tree on complete rows. Its thresholds are among the ``bins`` quantiles of all those rows."""
     growth = Growth(candidate_thresholds(train, features, bins), len(features))
-    return _grow(train, features, "0L", growth, rows_per_subtree)
+    return _grow(train, features, [], growth, rows_per_subtree)
 
 
 def random_forest(
@@ -53,100 +58,150 @@ def random_forest(
     """
     thresholds = candidate_thresholds(train, features, bins)
     growth = Growth(thresholds, round(math.sqrt(len(features))), trees, bootstrap=True, seed=seed)
-    return _grow(train, features, f"xxhash64({seed}, {', '.join(keys)})", growth, rows_per_subtree)
-
-
-def _grow(train: DataFrame, features: Sequence[str], row_hash: str, growth: Growth, rows_per_subtree: int) -> Forest:
-    """Split all nodes above ``rows_per_subtree`` a level at a time, and finish the others. The trees are the same."""
-    n = train.count()
-    tasks = max(cores(train.sparkSession), n * growth.trees // (SUBTREES_PER_TASK * rows_per_subtree))
-    rows = train.selectExpr(f"{row_hash} AS row_hash", "status", *(f"double({feature})" for feature in features))
-    parcels = rows.mapInArrow(partial(_root_parcels, growth, n), _PARCEL_SCHEMA)
-
-    def finished(small: DataFrame) -> DataFrame:
-        nodes = small.repartition(tasks, *PIECE).groupBy(PIECE)
-        return nodes.applyInArrow(lambda own: _finish(growth, own), PIECE_SCHEMA)
-
-    levels, heaviest = [], n
-    while heaviest > rows_per_subtree:
-        parcels = materialize(parcels)
-        large, small = (parcels.where(f"weight {sign} {rows_per_subtree}") for sign in (">", "<="))
-        cells = large.mapInArrow(partial(_histogram_cells, growth), _CELL_SCHEMA)
-        histograms = cells.groupBy(*PIECE, "weight", "cell").agg(F.sum("sum").alias("sum")).groupBy(PIECE)
-        splits = checkpoint(histograms.applyInArrow(lambda own: _split(growth, own), _SPLIT_SCHEMA))
-        levels.append(checkpoint(splits.drop("weight", "sides").unionByName(finished(small))))
-
-        # A large node's parcels are divided in parts of bounded size, each with a copy of its split.
-        splits, parts = splits.where(f"features[0] != {LEAF}"), f"ceil(weight / {rows_per_subtree})"
-        copies = splits.selectExpr(*PIECE, "features", "cuts", "sides", f"explode(sequence(0, {parts} - 1)) AS part")
-        dealt = large.selectExpr("*", f"pmod(xxhash64(monotonically_increasing_id()), {parts}) AS part")
-        guided = dealt.join(copies, [*PIECE, "part"]).groupBy(*PIECE, "part")
-        parcels = guided.applyInArrow(lambda own: _divide(growth, own), _PARCEL_SCHEMA)
-        heaviest = splits.selectExpr("nvl(max(array_max(sides)), 0)").first()[0]
-    pieces = materialize(union_all([*levels, finished(parcels)]))
+    return _grow(train, features, list(keys), growth, rows_per_subtree)
+
+
+def _grow(train: DataFrame, features: Sequence[str], keys: list[str], growth: Growth, rows_per_subtree: int) -> Forest:
+    """The trees are the same however the work is divided."""
+    n, n_cores = train.count(), cores(train.sparkSession)
+    rows = train.selectExpr(f"{row_hash(growth.seed, keys)} AS hash", "status", *(f"double({f})" for f in features))
+    spread = rows.repartition(max(math.ceil(n / ROWS_PER_TASK), min(n_cores, n // rows_per_subtree), 2))
+    binned = checkpoint(spread.mapInArrow(partial(_bin_rows, growth), "packed binary"))
+
+    # Too few trees to occupy the cluster are split until their subtrees do.
+    subtrees_per_tree = 1 if growth.trees >= max(n_cores, 2) else max(n_cores / growth.trees / 2, 2)
+    heaviest = min(rows_per_subtree, n / subtrees_per_tree)
+    # Trees without a crown all need the same rows, so they can share them.
+    teams = list(batched(range(growth.trees), 1 if n > heaviest else math.ceil(growth.trees / n_cores)))
+    teams_per_wave = max(TEAMS_PER_WAVE, math.ceil(n_cores * heaviest / max(n, 1)))
+    waves = [_grow_wave(binned, growth, wave, n, heaviest) for wave in batched(teams, teams_per_wave)]
     thresholds = [edges.tolist() for edges in growth.thresholds]
-    return Forest(list(features), thresholds, growth.trees, len(levels) + 1, pieces)
-
-
-def _root_parcels(growth: Growth, n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return Forest(list(features), thresholds, growth.trees, keys, growth.seed, union_all(waves))
+
+
+def _grow_wave(binned: DataFrame, growth: Growth, teams: Sequence[tuple], n: int, heaviest: float) -> DataFrame:
+    """Split all nodes that weigh more than ``heaviest``, a level per pass, and finish the others inside tasks."""
+    spark, crowns = binned.sparkSession, {tree: Piece.joined([]) for team in teams for tree in team}
+    opened = dict.fromkeys(crowns, np.array([1])) if n > heaviest else {}
+    while opened:
+        wave = _Wave(growth, teams, crowns)
+        histograms = binned.mapInArrow(partial(wave.histograms, opened), "tree bigint, root bigint, counts binary")
+        nodes = histograms.groupBy("tree", "root")
+        splits = nodes.applyInArrow(lambda own: _split(growth, own), f"{PIECE_SCHEMA}, sides array<double>").toArrow()
+        crowns, opened = _extended(crowns, splits, heaviest)
+
+    wave, tasks = _Wave(growth, teams, crowns), max(cores(spark), n * len(teams) // ROWS_PER_TASK)
+    parcels = binned.mapInArrow(wave.parcels, "team bigint, root bigint, packed binary")
+    # Teams take the tasks in turn, where hashing so few of them would leave some tasks idle.
+    dealt = parcels.selectExpr("*", f"int(pmod(team + hash(root), {tasks})) AS task").repartitionById(tasks, "task")
+    pieces = dealt.groupBy("task", "team", "root").applyInArrow(lambda own: wave.subtrees(own), PIECE_SCHEMA)
+    if tops := [crown.as_row(tree) for tree, crown in crowns.items() if len(crown.nodes)]:
+        pieces = pieces.unionByName(spark.createDataFrame(pa.concat_tables(tops)))
+    return materialize(pieces)
+
+
+def _extended(crowns: dict[int, Piece], splits: pa.Table, heaviest: float) -> tuple[dict, dict[int, np.ndarray]]:
+    """The crowns with another level of nodes, and those of their children that are still too heavy for one task."""
+    parts, heavy = {tree: [crown] for tree, crown in crowns.items()}, {}
+    for row, split in enumerate(splits.select(["tree", "root", "sides"]).to_pylist()):
+        parts[split["tree"]].append(Piece.from_row(splits, row))
+        for child, weight in enumerate(split["sides"], 2 * split["root"]):
+            if weight > heaviest:
+                heavy.setdefault(split["tree"], []).append(child)
+    return {tree: Piece.joined(own) for tree, own in parts.items()}, {tree: np.sort(own) for tree, own in heavy.items()}
+
+
+@dataclass(frozen=True)
+class _Wave:
+    """What the tasks do for some teams of trees, whose crowns have grown so far."""
+
+    growth: Growth
+    teams: Sequence[tuple[int, ...]]
+    crowns: dict[int, Piece]
+
+    def histograms(self, opened: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """This task's share of the class histogram of each opened node."""
+        records = _unpack(self.growth, [packed for batch in batches for packed in batch["packed"].to_pylist()])
+        for tree, nodes in opened.items():
+            drawn, weights = self._bootstrap(tree, records)
+            slots = places_in(nodes, self.crowns[tree].descend(drawn["bins"].T))
+            for slot, own in _groups_of(slots):
+                if slot != ELSEWHERE:
+                    counts = self.growth.histograms(drawn["bins"][own].T, drawn["status"][own], weights[own])
+                    yield pa.record_batch({"tree": [tree], "root": [nodes[slot]], "counts": [counts.tobytes()]})
+
+    def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each team, this task's rows by the node under the crown that they reach."""
+        records = _unpack(self.growth, [packed for batch in batches for packed in batch["packed"].to_pylist()])
+        for number, (tree, *others) in enumerate(self.teams):
+            needed = records if others else self._bootstrap(tree, records)[0]
+            for root, own in _groups_of(self.crowns[tree].descend(needed["bins"].T)):
+                if root not in self.crowns[tree].nodes:
+                    yield pa.record_batch({"team": [number], "root": [root], "packed": [needed[own].tobytes()]})
+
+    def subtrees(self, parcels: pa.Table) -> pa.Table:
+        """The subtree under one node for each tree of a team. A tree that drew none of the rows has none."""
+        records, root = _unpack(self.growth, parcels["packed"].to_pylist()), parcels["root"][0].as_py()
+        pieces = [no_pieces()]
+        for tree in self.teams[parcels["team"][0].as_py()]:
+            drawn, weights = self._bootstrap(tree, records)
+            if len(drawn):
+                rows = np.vstack([drawn["status"], weights.astype(np.uint8), drawn["bins"].T])
+                pieces.append(_finish(self.growth, tree, root, np.ascontiguousarray(rows)).as_row(tree))
+        return pa.concat_tables(pieces)
+
+    def _bootstrap(self, tree: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = self.growth.weights(tree, records["hash"])
+        return records[weights > 0], weights[weights > 0]
+
+
+def _record(growth: Growth) -> np.dtype:
+    return np.dtype([("hash", np.int64), ("status", np.uint8), ("bins", np.uint8, (len(growth.thresholds),))])
+
+
+def _bin_rows(growth: Growth, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bins = encode(growth.thresholds, as_matrix(batch.drop_columns(["row_hash", "status"])))
-        for tree in range(growth.trees):
-            weights = growth.weights(tree, batch["row_hash"].to_numpy())
-            packed = np.vstack([np.array([batch["status"].to_numpy(), weights], np.uint8), bins]).T
-            yield from _parcels(tree, 1, n, packed[weights > 0])
-
-
-def _parcels(tree: int, node: int, weight: float, packed: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(packed), ROWS_PER_PARCEL):
-        content = packed[start : start + ROWS_PER_PARCEL].tobytes()
-        yield pa.record_batch({"tree": [tree], "root": [node], "weight": [float(weight)], "packed": [content]})
+        records = np.empty(len(batch), _record(growth))
+        records["hash"], records["status"] = batch["hash"].to_numpy(), batch["status"].to_numpy()
+        records["bins"] = encode(growth.thresholds, as_matrix(batch.drop_columns(["hash", "status"]))).T
+        yield pa.record_batch({"packed": [records.tobytes()]})
 
 
-def _unpack(growth: Growth, parcels: pa.Table | pa.RecordBatch) -> tuple[int, int, np.ndarray]:
-    """The tree and node of parcels that share them, and a line for each of their rows."""
-    packed = np.frombuffer(b"".join(parcels["packed"].to_pylist()), np.uint8).reshape(-1, 2 + len(growth.thresholds))
-    return parcels["tree"][0].as_py(), parcels["root"][0].as_py(), packed
+def _unpack(growth: Growth, packed: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), _record(growth))
 
 
-def _histogram_cells(growth: Growth, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for parcel in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        _, _, packed = _unpack(growth, parcel)
-        sums = growth.histograms(packed.T[2:], packed[:, 0], packed[:, 1]).ravel()
-        cells = np.flatnonzero(sums)
-        node = parcel.drop_columns("packed").take(np.zeros_like(cells))
-        yield node.append_column("cell", pa.array(cells)).append_column("sum", pa.array(sums[cells]))
+def _groups_of(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value with the places that hold it."""
+    order = values.argsort(kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
-def _split(growth: Growth, cells: pa.Table) -> pa.Table:
-    """A large node as a piece of its own, with the weights of its lower and upper ``sides``."""
-    tree, node = cells["tree"][0].as_py(), cells["root"].to_numpy()[:1]
-    histogram = np.zeros((2, growth.bins, len(growth.thresholds), 1))
-    histogram.flat[cells["cell"].to_numpy()] = cells["sum"].to_numpy()
+def _split(growth: Growth, shares: pa.Table) -> pa.Table:
+    """A heavy node as a piece of its own, with the weights of its lower and upper ``sides``, which are 0 for a leaf."""
+    tree, node = shares["tree"][0].as_py(), shares["root"].to_numpy()[:1]
+    histogram = sum(np.frombuffer(counts.as_buffer()) for counts in shares["counts"]).reshape(2, growth.bins, -1, 1)
     best, (unpaid, paid) = growth.best_splits(histogram, tree, node), histogram[:, :, 0].sum(axis=1)
-    sides = [side.sum() for side in np.hsplit(histogram[:, :, best.feature[0]], best.cut + 1)]
-    feature = np.where(best.possible & (node < 2**MAX_DEPTH), best.feature, LEAF)
-    alone = piece(tree, node, feature, best.cut, paid / (unpaid + paid))
-    return alone.append_column("weight", cells["weight"][:1]).append_column("sides", [[sides]])
-
-
-def _divide(growth: Growth, parcels: pa.Table) -> pa.Table:
-    """Repack some of a large node's rows for its two children."""
-    tree, node, packed = _unpack(growth, parcels)
-    (feature,), (cut,), sides = (parcels[name][0].as_py() for name in ("features", "cuts", "sides"))
-    side = packed[:, 2 + feature] > cut
-    children = (_parcels(tree, 2 * node + upper, sides[upper], packed[side == upper]) for upper in (0, 1))
-    return pa.Table.from_batches(parcel for child in children for parcel in child)
-
-
-def _finish(growth: Growth, parcels: pa.Table) -> pa.Table:
-    """Grow the whole subtree under one node, level by level. ``slots`` says which of a level's nodes holds each row."""
-    tree, root, packed = _unpack(growth, parcels)
-    rows, nodes, slots, levels = packed.T.copy(), np.array([root]), np.zeros(len(packed), np.intp), []
-    while len(nodes):
+    is_split = best.possible & (node < 2**MAX_DEPTH)
+    sides = is_split * [side.sum() for side in np.hsplit(histogram[:, :, best.feature[0]], best.cut + 1)]
+    alone = Piece(node, np.where(is_split, best.feature, LEAF), best.cut, paid / (unpaid + paid))
+    return alone.as_row(tree).append_column("sides", [[sides]])
+
+
+def _finish(growth: Growth, tree: int, root: int, rows: np.ndarray) -> Piece:
+    """Grow the subtree under one node from lines of status, weight and each feature's bin, many nodes at a time."""
+    waiting, grown = [(np.array([root]), rows, np.zeros(rows.shape[1], np.intp))], []
+    while waiting:
+        # The slots say which of the nodes holds each row.
+        nodes, rows, slots = waiting.pop()
+        if len(nodes) > NODES_AT_ONCE:
+            is_first = np.arange(len(nodes)) < len(nodes) // 2
+            waiting += [(nodes[half], *_keep_nodes(half, rows, slots)) for half in (is_first, ~is_first)]
+            continue
         p_paid = np.bincount(slots, rows[0] * rows[1]) / np.bincount(slots, rows[1])
         features, cuts = np.full(len(nodes), LEAF), np.zeros(len(nodes), np.intp)
-        levels.append((nodes, features, cuts, p_paid))
+        grown.append(Piece(nodes, features, cuts, p_paid))
 
         is_open = (p_paid > 0) & (p_paid < 1) & (nodes < 2**MAX_DEPTH)
         rows, slots = _keep_nodes(is_open, rows, slots)
@@ -155,8 +210,9 @@ def _finish(growth: Growth, parcels: pa.Table) -> pa.Table:
 
         rows, slots = _keep_nodes(best.possible, rows, slots)
         upper = rows[2 + best.feature[best.possible][slots], np.arange(len(slots))] > best.cut[best.possible][slots]
-        nodes, slots = (2 * nodes[features != LEAF, None] + [0, 1]).ravel(), 2 * slots + upper
-    return piece(tree, *map(np.concatenate, zip(*levels)))
+        if len(slots):
+            waiting.append(((2 * nodes[features != LEAF, None] + [0, 1]).ravel(), rows, 2 * slots + upper))
+    return Piece.joined(grown)
 
 
 def _keep_nodes(kept: np.ndarray, rows: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
