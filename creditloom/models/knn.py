@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,45 +11,67 @@ from pyspark.sql import functions as F
 from creditloom.functions.labels import predicted_status
 from creditloom.functions.sql import exprs
 from creditloom.models.neighbours import NEIGHBOURS, nearest_neighbours
-from creditloom.models.scaling import Scaler
+from creditloom.models.scaling import Scaler, Scaling
 from creditloom.operators.sampling import class_sizes
-from creditloom.runtime import concurrently, small_table
+from creditloom.runtime import checkpoint, concurrently, small_table
 from creditloom.sources.settings import read_settings, write_settings
 
 K_GRID = tuple(range(2, 200, 5))
 
+_TRIAL_SCHEMA = "k int, loans bigint, correct bigint, accuracy double, best boolean"
+
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """The scaling, the scaled loans that vote, and how many of them do."""
+    """The scaling, the scaled loans that vote, how many of them do, and the ``keys`` that order equally near ones."""
 
     scaler: Scaler
     voters: DataFrame
     k: int
+    keys: list[str]
+    trials: list[list] = field(default_factory=list)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``p_paid`` to complete rows with unscaled features, a ``status`` and a unique ``loan_id``."""
-        votes = classify(self.scaler.transform(rows), self.voters, self.scaler.features, self.k)
-        return rows.join(votes.select("loan_id", "p_paid"), "loan_id")
+        """Add ``p_paid`` to rows with unscaled features; it is null if one of them is, or if nobody votes."""
+        features, numbered = self.scaler.features, checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+        queries = self.scaler.transform(numbered.selectExpr("_row AS loan_id", "0 AS status", *features)).dropna()
+        votes = classify(queries, self.voters, features, self.k, self.keys).selectExpr("loan_id AS _row", "p_paid")
+        return numbered.join(votes, "_row", "left").drop("_row")
+
+    def tuning_report(self, spark: SparkSession) -> DataFrame:
+        """The validation accuracy of each k that was tried."""
+        return small_table(spark, self.trials, _TRIAL_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model with its scaling, replacing an earlier one."""
         self.voters.write.mode("overwrite").parquet(f"{path}/voters")
-        write_settings(spark, f"{path}/settings", {"scaler": asdict(self.scaler), "k": self.k})
+        settings = {"scaler": asdict(self.scaler), "k": self.k, "keys": self.keys, "trials": self.trials}
+        write_settings(spark, f"{path}/settings", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeighbourModel:
         """Read a model that :meth:`save` wrote."""
         stored = read_settings(spark, f"{path}/settings")
-        return cls(Scaler(**stored["scaler"]), spark.read.parquet(f"{path}/voters"), stored["k"])
+        return cls(Scaler(**stored.pop("scaler")), spark.read.parquet(f"{path}/voters"), **stored)
 
 
-def tune_neighbours(train: DataFrame, features: Sequence[str]) -> NeighbourModel:
-    """Min-max scale, and let the other rows vote with the k that gets most ``validation`` rows right."""
-    scaler = Scaler.minmax(train, features)
+def tune_neighbours(
+    train: DataFrame,
+    features: Sequence[str],
+    keys: Sequence[str] = ("loan_id",),
+    ks: Sequence[int] = K_GRID,
+    refit: bool = False,
+    scaling: Scaling = Scaler.minmax,
+) -> NeighbourModel:
+    """Scale, and choose the k by which the other rows get most ``validation`` rows right.
+
+    Afterwards only those other rows vote, or with ``refit`` all rows.
+    """
+    scaler = scaling(train, features)
     scaled = scaler.transform(train)
-    voters = scaled.where("NOT validation").select("loan_id", "status", *features)
-    return NeighbourModel(scaler, voters, accuracy_by_k(scaled, features).where("best").first().k)
+    trials = accuracy_by_k(scaled, features, ks, keys).collect()
+    voters = (scaled if refit else scaled.where("NOT validation")).select(*keys, "status", *features)
+    return NeighbourModel(scaler, voters, next(own.k for own in trials if own.best), list(keys), [*map(list, trials)])
 
 
 def classify(
@@ -88,4 +110,4 @@ def accuracy_by_k(
     correct = {k: by_voters[min(k, max(by_voters))] for k in sorted(ks)}
     best = max(correct, key=correct.get)
     lines = [(k, loans, hits, hits / loans if loans else None, k == best) for k, hits in correct.items()]
-    return small_table(train.sparkSession, lines, "k int, loans bigint, correct bigint, accuracy double, best boolean")
+    return small_table(train.sparkSession, lines, _TRIAL_SCHEMA)

@@ -20,7 +20,7 @@ from creditloom.functions.labels import probability
 from creditloom.functions.numbers import weighted_sum
 from creditloom.functions.sql import literal
 from creditloom.models.blocks import Blocks
-from creditloom.models.scaling import Scaler
+from creditloom.models.scaling import Scaler, Scaling
 from creditloom.operators.sampling import FOLDS, class_sizes, stratified_folds
 from creditloom.runtime import concurrently, small_table
 from creditloom.sources.settings import read_settings, write_settings
@@ -72,16 +72,27 @@ class LogisticModel:
         return cls(**{**stored, "scaler": Scaler(**stored["scaler"])})
 
 
-def fit_logistic(train: DataFrame, scaler: Scaler, c: float = 1.0, balanced: bool = False) -> LogisticModel:
-    """Fit one model on complete rows, which must hold both classes; ``balanced`` weights the classes equally."""
+def fit_logistic(
+    train: DataFrame, scaler: Scaler, c: float = 1.0, balanced: bool = False, weight: str = "1"
+) -> LogisticModel:
+    """Fit one model on complete rows, which must hold both classes.
+
+    ``balanced`` weights the classes equally, and each row's loss is further multiplied by the SQL ``weight``.
+    """
+    return fit_logistic_path(train, scaler, [c], balanced, weight)[0]
+
+
+def fit_logistic_path(
+    train: DataFrame, scaler: Scaler, grid: Sequence[float], balanced: bool = False, weight: str = "1"
+) -> list[LogisticModel]:
+    """:func:`fit_logistic` for each ``c`` of a grid, in shared passes."""
     sizes = class_sizes(train)
     if not all(sizes):
-        return LogisticModel(scaler)
-    class_weights = _balancing_weights(np.array([sizes])) if balanced else np.ones((1, 2))
-    blocks = Blocks(train, ["status", "0", *scaler.expressions()], sum(sizes))
-    weights, _ = _newton(blocks, len(scaler.features), np.array([_NO_FOLD]), c * class_weights)
-    intercept, *coefficients = weights[0].tolist()
-    return LogisticModel(scaler, c, intercept, coefficients)
+        return [LogisticModel(scaler)] * len(grid)
+    class_weights = np.outer(grid, _balancing_weights(np.array([sizes])) if balanced else np.ones(2))
+    blocks = Blocks(train, ["status", "0", weight, *scaler.expressions()], sum(sizes))
+    weights, _ = _newton(blocks, len(scaler.features), np.full(len(grid), _NO_FOLD), class_weights)
+    return [LogisticModel(scaler, c, own[0], own[1:]) for c, own in zip(grid, weights.tolist())]
 
 
 def tune_logistic(
@@ -90,14 +101,15 @@ def tune_logistic(
     keys: Sequence[str] = ("loan_id",),
     grid: Sequence[float] = C_GRID,
     folds: int = FOLDS,
+    scaling: Scaling = Scaler.minmax,
 ) -> LogisticModel:
-    """Min-max scale, weight the classes equally, and fit with the ``c`` that cross-validates best.
+    """Scale, weight the classes equally, and fit with the ``c`` that cross-validates best.
 
     Best is the highest mean accuracy over stratified folds, and the smallest ``c`` among equals.
     The rows must be complete and unique in ``keys``, and each class needs two of them.
     """
     spark, grid = train.sparkSession, sorted(grid)
-    scaler, sizes = concurrently(spark, partial(Scaler.minmax, train, features), partial(class_sizes, train))
+    scaler, sizes = concurrently(spark, partial(scaling, train, features), partial(class_sizes, train))
     if min(sizes) < 2:
         return LogisticModel(scaler)
 
@@ -105,7 +117,7 @@ def tune_logistic(
     left_out = [*range(folds), _NO_FOLD]
     held_out = np.array([[len(range(fold, size, folds)) for size in sizes] for fold in range(folds)] + [[0, 0]])
     class_weights = np.vstack([c * _balancing_weights(np.array(sizes) - held_out) for c in grid])
-    blocks = Blocks(stratified_folds(train, keys, folds), ["status", "fold", *scaler.expressions()], sum(sizes))
+    blocks = Blocks(stratified_folds(train, keys, folds), ["status", "fold", "1", *scaler.expressions()], sum(sizes))
     weights, correct = _newton(blocks, len(features), np.tile(left_out, len(grid)), class_weights)
 
     fold_sizes = {fold: int(size) for fold, size in enumerate(held_out.sum(axis=1)) if size}
@@ -154,11 +166,11 @@ def _newton(
 def _derivatives(weights: np.ndarray, held_out: np.ndarray, class_weights: np.ndarray, block: np.ndarray) -> np.ndarray:
     """Per regression, over one block: right held-out predictions, loss, gradient and Hessian."""
     paid, left_out = block[:, :1] == 1, block[:, 1:2] == held_out
-    x = np.column_stack([np.ones(len(block)), block[:, 2:]])
+    x = np.column_stack([np.ones(len(block)), block[:, 3:]])
     log_odds = x @ weights.T
     loss_if_paid = np.logaddexp(0, -log_odds)
     chance = np.exp(-loss_if_paid)
-    row_weights = np.where(paid, class_weights[:, 1], class_weights[:, 0]) * ~left_out
+    row_weights = np.where(paid, class_weights[:, 1], class_weights[:, 0]) * ~left_out * block[:, 2:3]
     return np.column_stack(
         [
             (left_out & ((log_odds > 0) == paid)).sum(axis=0),

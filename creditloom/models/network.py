@@ -1,12 +1,11 @@
 """Feed-forward networks with two hidden layers, for a range of widths, trained by MLlib.
 
 Every step of its L-BFGS uses the gradient over all learning rows, and it has no step size to tune.
-The validation rows decide when each width stops, and which width wins.
+A width trains until its loss has levelled off, and the validation rows decide which width wins.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -20,56 +19,69 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.labels import SMALLEST_PROBABILITY, predicted_status
 from creditloom.functions.sql import array_of, literal
-from creditloom.models.scaling import Scaler
-from creditloom.operators.sampling import SEED
+from creditloom.models.blocks import tasks_for
+from creditloom.models.scaling import Scaler, Scaling
+from creditloom.operators.sampling import SEED, class_sizes
 from creditloom.runtime import checkpoint, concurrently, map_concurrently, small_table
 from creditloom.sources.settings import read_settings, write_settings
 
 WIDTHS = tuple(range(100, 1000, 50))
-STEPS_PER_CHECK = 12
-MIN_IMPROVEMENT = 0.02
-# Each task returns a gradient as large as the network, so it should have much more than that to compute.
-ROWS_PER_TASK = 4_000
+STEPS_PER_FIT = 60
+# A fit has converged when each of its last steps took, on average, less than this share off the loss.
+TOLERANCE = 0.005
+LAST_STEPS = 10
+# On rows that can be told apart perfectly the loss halves for ever, so this much counts as none.
+NEGLIGIBLE_LOSS = 0.02
 # The rows of a block are one matrix product, which passes over the weights once for all of them.
 ROWS_PER_BLOCK = 512
 WIDTHS_AT_ONCE = 6
 
+_REPORT_SCHEMA = """width int, steps int, converged boolean, loss double, accuracy double,
+    always_paid double, best boolean"""
+
 
 class Trial(NamedTuple):
-    """How one width did on the validation rows after the ``steps`` that suited them best."""
+    """How one width did on the validation rows. One that has not ``converged`` had begun to do worse on them."""
 
     width: int
     steps: int
+    converged: bool
     loss: float | None
     accuracy: float | None
 
 
 @dataclass(frozen=True)
 class NetworkModel:
-    """The scaling, the trial of every width, and the best one's network, which is None if nothing was learned."""
+    """The scaling, the trial of every width, and the best one's network, which is None if nothing was learned.
+
+    ``always_paid`` is the validation accuracy of answering "paid" for every loan.
+    """
 
     scaler: Scaler
     width: int
     trials: list[Trial]
+    always_paid: float | None
     network: Perceptron | None
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``p_paid`` to complete rows with unscaled features."""
+        """Add ``p_paid`` to rows with unscaled features; it is null if one of them is."""
         if self.network is None:
             return rows.withColumn("p_paid", F.expr(literal(None)))
-        return _scored(self.network, _with_vectors(rows, self.scaler)).select(*rows.columns, "p_paid")
+        is_complete = " AND ".join(f"{feature} IS NOT NULL" for feature in self.scaler.features)
+        scored = _scored(self.network, _with_vectors(rows, self.scaler))
+        return scored.select(*rows.drop("p_paid").columns, F.expr(f"IF({is_complete}, p_paid, NULL) AS p_paid"))
 
     def tuning_report(self, spark: SparkSession) -> DataFrame:
-        """The steps, validation loss and validation accuracy of each width that was tried."""
-        lines = [(*trial, trial.width == self.width) for trial in self.trials]
-        return small_table(spark, lines, "width int, steps int, loss double, accuracy double, best boolean")
+        """Each width's training, its validation loss and accuracy, and its ``lift`` over always answering "paid"."""
+        lines = [(*trial, self.always_paid, trial.width == self.width) for trial in self.trials]
+        return small_table(spark, lines, _REPORT_SCHEMA).selectExpr("*", "accuracy - always_paid AS lift")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model with its scaling, replacing an earlier one."""
         if self.network is not None:
             self.network.write().overwrite().save(f"{path}/network")
-        settings = {"scaler": asdict(self.scaler), "width": self.width, "trials": self.trials}
-        write_settings(spark, f"{path}/settings", settings)
+        settings = {"width": self.width, "trials": self.trials, "always_paid": self.always_paid}
+        write_settings(spark, f"{path}/settings", {"scaler": asdict(self.scaler), **settings})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NetworkModel:
@@ -77,7 +89,7 @@ class NetworkModel:
         stored = read_settings(spark, f"{path}/settings")
         trials = [Trial(*trial) for trial in stored["trials"]]
         network = Perceptron.load(f"{path}/network") if trials[0].steps else None
-        return cls(Scaler(**stored["scaler"]), stored["width"], trials, network)
+        return cls(Scaler(**stored["scaler"]), stored["width"], trials, stored["always_paid"], network)
 
 
 def tune_network(
@@ -85,64 +97,71 @@ def tune_network(
     features: Sequence[str],
     keys: Sequence[str] = ("loan_id",),
     widths: Sequence[int] = WIDTHS,
-    steps_per_check: int = STEPS_PER_CHECK,
-    min_improvement: float = MIN_IMPROVEMENT,
+    steps_per_fit: int = STEPS_PER_FIT,
+    tolerance: float = TOLERANCE,
     seed: int = SEED,
+    scaling: Scaling = Scaler.standard,
 ) -> NetworkModel:
-    """Train a network of ``width`` and ``width / 2`` sigmoid units for each width, on standardised features.
+    """Train a network of ``width`` and ``width / 2`` sigmoid units for each width, on scaled features.
 
-    The rows marked ``validation`` are not learned from. A width trains on for as long as ``steps_per_check``
-    steps take ``min_improvement`` off their log loss, and the smallest width that gets most of them right wins.
-    The other rows are laid out by their ``keys``, so that neither their order nor the cluster's size matters.
+    The rows marked ``validation`` are not learned from, and the smallest width that gets most of them right wins.
+    The other rows are laid out by their ``keys``, so that their order does not matter.
     """
     spark, widths = train.sparkSession, sorted(widths)
-    learning = train.where("NOT validation")
-    scaler, n = concurrently(spark, partial(Scaler.standard, train, features), learning.count)
+    learning, validation = train.where("NOT validation"), train.where("validation")
+    measures = partial(scaling, train, features), learning.count, partial(class_sizes, validation)
+    scaler, n, (unpaid, paid) = concurrently(spark, *measures)
+    always_paid = paid / (unpaid + paid) if unpaid + paid else None
     if not n:
-        return NetworkModel(scaler, widths[0], [Trial(width, 0, None, None) for width in widths], None)
+        return NetworkModel(scaler, widths[0], [Trial(own, 0, False, None, None) for own in widths], always_paid, None)
 
-    dealt = learning.repartition(math.ceil(n / ROWS_PER_TASK), *keys).sortWithinPartitions(F.xxhash64(*keys))
+    # Each task returns a gradient as large as the network, so there are no more of them than the cluster needs.
+    dealt = learning.repartition(tasks_for(spark, n), *keys).sortWithinPartitions(F.xxhash64(*keys))
     learning, validation = (
-        checkpoint(_with_vectors(rows, scaler).select("status", "features"))
-        for rows in (dealt, train.where("validation"))
+        checkpoint(_with_vectors(rows, scaler).select("status", "features")) for rows in (dealt, validation)
     )
 
     def fit(width: int) -> tuple[Trial, Perceptron]:
         layers = [len(features), width, width // 2, 2]
         trainer = MultilayerPerceptronClassifier(
-            labelCol="status", layers=layers, maxIter=steps_per_check, blockSize=ROWS_PER_BLOCK, seed=seed
+            labelCol="status", layers=layers, maxIter=steps_per_fit, blockSize=ROWS_PER_BLOCK, seed=seed
         )
-        return _train_while_improving(trainer, learning, validation, min_improvement)
+        return _train(trainer, learning, validation, tolerance)
 
     # The widest take longest, so they start first.
     results = map_concurrently(spark, fit, widths[::-1], at_once=WIDTHS_AT_ONCE)[::-1]
     best, network = max(results, key=lambda result: result[0].accuracy or 0)
-    return NetworkModel(scaler, best.width, [trial for trial, _ in results], network)
+    return NetworkModel(scaler, best.width, [trial for trial, _ in results], always_paid, network)
 
 
-def _train_while_improving(
-    trainer: MultilayerPerceptronClassifier, learning: DataFrame, validation: DataFrame, min_improvement: float
+def _train(
+    trainer: MultilayerPerceptronClassifier, learning: DataFrame, validation: DataFrame, tolerance: float
 ) -> tuple[Trial, Perceptron]:
-    """A loss cannot fall for ever, so this needs no limit. Without validation rows it stops at the first check."""
+    """One long fit usually converges. If not, more follow for as long as each lowers the validation loss."""
     loss = F.expr(f"-avg(ln(greatest(IF(status = 1, p_paid, 1 - p_paid), {SMALLEST_PROBABILITY})))")
     accuracy = F.avg((predicted_status() == F.col("status")).cast("int"))
 
     def go_on(steps_so_far: int) -> tuple[Trial, Perceptron]:
         network = trainer.fit(learning)
+        losses = network.summary().objectiveHistory
+        steps, last = len(losses) - 1, losses[-LAST_STEPS - 1 :]
+        levelled_off = last[-1] >= last[0] * (1 - tolerance) ** (len(last) - 1)
+        converged = levelled_off or last[-1] < NEGLIGIBLE_LOSS or steps < trainer.getMaxIter()
         measures = _scored(network, validation).agg(loss, accuracy).first()
-        return Trial(trainer.getLayers()[1], steps_so_far + trainer.getMaxIter(), *measures), network
+        return Trial(trainer.getLayers()[1], steps_so_far + max(steps, 1), converged, *measures), network
 
-    (trial, network), improvement = go_on(0), math.inf
-    while trial.loss is not None and improvement > min_improvement:
+    trial, network = go_on(0)
+    while not trial.converged:
         trainer.setInitialWeights(network.weights)
         further = go_on(trial.steps)
-        if (improvement := trial.loss - further[0].loss) > 0:
-            trial, network = further
+        if trial.loss is not None and further[0].loss >= trial.loss:
+            break
+        trial, network = further
     return trial, network
 
 
 def _with_vectors(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.expr(array_of("{0}", scaler.expressions()))))
+    return rows.withColumn("features", array_to_vector(F.expr(array_of("nvl({0}, 0D)", scaler.expressions()))))
 
 
 def _scored(network: Perceptron, rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,11 @@ class Scaler:
         deviation = "stddev_samp" if sample else "stddev_pop"
         return cls._fit(rows, features, "avg({0})", "IF(min({0}) = max({0}), 0, " + deviation + "({0}))")
 
+    @classmethod
+    def unchanged(cls, rows: DataFrame, features: Sequence[str]) -> Scaler:
+        """Leave as they are features that an earlier step has scaled."""
+        return cls(list(features), [0.0] * len(features), [1.0] * len(features))
+
     @classmethod
     def _fit(cls, rows: DataFrame, features: Sequence[str], origin: str, unit: str) -> Scaler:
         values = [f"double({feature})" for feature in features]
@@ -48,3 +53,6 @@ class Scaler:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the features by their scaled values."""
         return rows.withColumns(dict(zip(self.features, map(F.expr, self.expressions()))))
+
+
+Scaling = Callable[[DataFrame, Sequence[str]], Scaler]

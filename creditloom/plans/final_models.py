@@ -4,31 +4,28 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.models.knn import NeighbourModel, tune_neighbours
-from creditloom.models.logistic import LogisticModel, tune_logistic
-from creditloom.models.network import NetworkModel, tune_network
+from creditloom.functions.labels import DECISION_THRESHOLD
 from creditloom.models.trees import Forest, decision_tree, random_forest
-from creditloom.operators import features
-from creditloom.operators.accounts import flag_disponent
 from creditloom.operators.columns import union_all
 from creditloom.operators.features import MODEL_FEATURES
 from creditloom.operators.metrics import RankedScores
-from creditloom.operators.sampling import class_sizes, held_out_rows, train_rows
+from creditloom.operators.sampling import class_sizes, train_rows
+from creditloom.pipelines.units import FAMILIES, describe, load_model, pipeline_of, save_model
+from creditloom.plans.applications import all_applications, complete_applications, with_test_loans
 from creditloom.plans.bank import Bank, labelled_loans
 from creditloom.plans.scoring import as_submission
 from creditloom.plans.self_training import ENLARGED_KEY, enlarged_table, labelled_train_rows
 from creditloom.runtime import checkpoint, concurrently, map_concurrently, small_table
-from creditloom.sources.bank_files import read_bank_file
 from creditloom.sources.outputs import Outputs
 from creditloom.sources.settings import read_settings, write_settings
 
-# In the order that breaks ties.
-FAMILIES = {"logistic": LogisticModel, "knn": NeighbourModel, "tree": Forest, "forest": Forest, "network": NetworkModel}
 TUNED_SETTINGS = {"logistic": "c", "knn": "k", "network": "width"}
 
+_DECISION_SCHEMA = "source string, loan_id bigint, status int, model string, p_default double, decision string"
 _SCORE_SCHEMA = "model string, source string, loan_id bigint, status int, p_paid double"
 _REPORT_SCHEMA = """model string, setting string, validation_auc double, chosen boolean,
     test_auc double, test_precision double, test_accuracy double"""
@@ -63,7 +60,7 @@ def score_delivery(
     The files lie in ``delivery_dir``, and ``export_dir`` is the output folder of ``save_trees``.
     Of the input folder, only the account rights are read.
     """
-    applications = _applications(Bank(spark, input_dir), delivery_dir)
+    applications = complete_applications(Bank(spark, input_dir), delivery_dir)
     return _score_with_trees(applications, export_dir, Outputs(spark, output_dir))
 
 
@@ -76,9 +73,8 @@ def score_with_saved_trees(
     """
     bank, outputs = Bank(spark, input_dir), Outputs(spark, output_dir)
     save_trees(spark, input_dir, outputs.folder)
-    test_loans = held_out_rows(enlarged_table(bank, outputs, outputs.folder)).withColumn("source", F.lit("test"))
-    applications = _applications(bank, delivery_dir)
-    return _score_with_trees(applications.unionByName(test_loans.select(applications.columns)), outputs.folder, outputs)
+    rows = with_test_loans(complete_applications(bank, delivery_dir), enlarged_table(bank, outputs, outputs.folder))
+    return _score_with_trees(rows, outputs.folder, outputs)
 
 
 def select_final_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,70 +84,113 @@ def select_final_model(spark: SparkSession, input_dir: str, output_dir: str | No
     or no validation loan, there is no winner and there are no rows.
     """
     bank, outputs = Bank(spark, input_dir), Outputs(spark, output_dir)
-    loans = labelled_loans(bank.loan_features(), MODEL_FEATURES)
-    models = _candidates(train_rows(loans))
-    unseen = loans.selectExpr("*", "IF(validation, 'validation', split) AS source").where("source != 'train'")
-    nothing = small_table(spark, [], _SCORE_SCHEMA)
-
-    def scores(name: str, rows: DataFrame) -> DataFrame:
-        return models[name].score(rows).withColumn("model", F.lit(name)).select(nothing.columns)
-
-    scored = checkpoint(union_all([nothing, *map_concurrently(spark, partial(scores, rows=unseen), models)]))
-    summary = RankedScores(scored, ["model", "source"]).summary().collect()
-    on_validation, on_test = ({row.model: row for row in summary if row.source == s} for s in ("validation", "test"))
-    winner = max(models, key=lambda name: on_validation[name].auc, default=None)
-    lines = [
-        (
-            name,
-            f"{TUNED_SETTINGS[name]} = {getattr(model, TUNED_SETTINGS[name])}" if name in TUNED_SETTINGS else None,
-            on_validation[name].auc,
-            name == winner,
-            *(getattr(on_test.get(name), measure, None) for measure in ("auc", "precision_paid", "accuracy")),
-        )
-        for name, model in models.items()
-    ]
-    report = small_table(spark, lines, _REPORT_SCHEMA)
+    choice = _Choice(bank, outputs)
+    applications = choice.scored.limit(0)
+    if choice.winner:
+        applications = checkpoint(choice.scores(choice.winner, complete_applications(bank)))
+    outputs.export("final_scores", as_submission(applications.selectExpr("*", "1 - p_paid AS p_default")))
+    standing = choice.report.select("model", "validation_auc", "chosen")
+    return choice.scored.unionByName(applications).join(standing, "model")
+
+
+def save_final_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Choose and save the final model before any application is known, and tell how each family did."""
+    return _Choice(Bank(spark, input_dir), Outputs(spark, output_dir)).report
+
+
+def decide_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    export_dir: str,
+    delivery_dir: str | None = None,
+) -> DataFrame:
+    """Grant or refuse each application by the final model in ``export_dir``, and set aside those it cannot score.
+
+    Nothing is trained, and neither the ledger nor the granted loans are read. The applications come from
+    the two raw files in ``delivery_dir``, or else from the input tables.
+    """
+    applications = all_applications(Bank(spark, input_dir), delivery_dir)
+    return _decide(applications, load_final_model(spark, export_dir), Outputs(spark, output_dir))
 
-    applications = checkpoint(scores(winner, _applications(bank))) if winner else nothing
-    if winner:
-        models[winner].save(spark, outputs.path(f"models/final_model/{winner}"))
-    concurrently(
-        spark,
-        partial(write_settings, spark, outputs.path("models/final_model/choice"), {"family": winner}),
-        partial(outputs.report, "model_selection", report),
-        partial(outputs.export, "final_scores", as_submission(applications.selectExpr("*", "1 - p_paid AS p_default"))),
-    )
-    return scored.unionByName(applications).join(report.select("model", "validation_auc", "chosen"), "model")
 
+def score_with_final_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Choose and save the final model, then decide the applications and, as a control, the test loans with it reloaded.
 
-def load_final_model(spark: SparkSession, output_dir: str) -> LogisticModel | NeighbourModel | Forest | NetworkModel:
-    """The model that ``select_final_model`` chose. Its ``score`` adds ``p_paid`` to rows with unscaled features."""
-    if not (family := read_settings(spark, f"{output_dir}/models/final_model/choice")["family"]):
+    If no model can be chosen, there are no rows.
+    """
+    bank, outputs = Bank(spark, input_dir), Outputs(spark, output_dir)
+    choice = _Choice(bank, outputs)
+    if not choice.winner:
+        return small_table(spark, [], _DECISION_SCHEMA)
+    rows = with_test_loans(all_applications(bank), choice.loans)
+    return _decide(rows, load_final_model(spark, outputs.folder), outputs)
+
+
+def load_final_model(spark: SparkSession, output_dir: str) -> PipelineModel:
+    """The pipeline that was last chosen for an output folder. It scores rows with unscaled features."""
+    if not read_settings(spark, f"{output_dir}/models/final_choice")["family"]:
         raise LookupError(f"The selection in {output_dir} had too few loans to choose a model.")
-    return FAMILIES[family].load(spark, f"{output_dir}/models/final_model/{family}")
+    return load_model(output_dir, "final_model")
+
 
+class _Choice:
+    """The five families' ``models``, the unseen loans as they ``scored`` them, and the ``winner``, which is saved."""
 
-def _candidates(train: DataFrame) -> dict:
+    def __init__(self, bank: Bank, outputs: Outputs):
+        spark, self.loans = bank.spark, labelled_loans(bank.loan_features(), MODEL_FEATURES)
+        self.models = _candidates(train_rows(self.loans))
+        unseen = self.loans.selectExpr("*", "IF(validation, 'validation', split) AS source").where("source != 'train'")
+        per_model = map_concurrently(spark, partial(self.scores, rows=unseen), self.models)
+        self.scored = checkpoint(union_all([small_table(spark, [], _SCORE_SCHEMA), *per_model]))
+
+        summary = RankedScores(self.scored, ["model", "source"]).summary().collect()
+        self._measures = {(row.model, row.source): row for row in summary}
+        self.winner = max(self.models, key=lambda name: self._measures[name, "validation"].auc, default=None)
+        self.report = small_table(spark, map(self._report_line, self.models), _REPORT_SCHEMA)
+        if self.winner:
+            save_model(self.models[self.winner], outputs.folder, "final_model")
+        write_settings(spark, outputs.path("models/final_choice"), {"family": self.winner})
+        outputs.report("model_selection", self.report)
+
+    def scores(self, name: str, rows: DataFrame) -> DataFrame:
+        scored = self.models[name].transform(rows)
+        return scored.select(F.lit(name).alias("model"), "source", "loan_id", "status", "p_paid")
+
+    def _report_line(self, name: str) -> tuple:
+        setting = f"{TUNED_SETTINGS[name]} = {describe(self.models[name]).setting}" if name in TUNED_SETTINGS else None
+        tested = self._measures.get((name, "test"))
+        on_test = (getattr(tested, measure, None) for measure in ("auc", "precision_paid", "accuracy"))
+        return name, setting, self._measures[name, "validation"].auc, name == self.winner, *on_test
+
+
+def _candidates(train: DataFrame) -> dict[str, PipelineModel]:
     """A model of each family that has learned from all but the validation loans, or none if too few are there."""
     learning = train.where("NOT validation")
     if min(class_sizes(learning)) < 2 or not all(class_sizes(train.where("validation"))):
         return {}
-    fits = [
-        partial(tune_logistic, learning),
-        partial(tune_neighbours, train),
-        partial(decision_tree, learning),
-        partial(random_forest, learning),
-        partial(tune_network, train),
-    ]
-    return dict(zip(FAMILIES, map_concurrently(train.sparkSession, lambda fit: fit(MODEL_FEATURES), fits)))
-
-
-def _applications(bank: Bank, delivery_dir: str | None = None) -> DataFrame:
-    """The applications that have all the model's features, from raw files or else from the bank's tables."""
-    read = partial(read_bank_file, bank.spark, delivery_dir) if delivery_dir else bank.table
-    accounts = flag_disponent(features.account_features(read("trans_comp")), bank.disp())
-    complete = features.loan_features(accounts, read("loan_comp")).dropna(subset=MODEL_FEATURES)
-    return checkpoint(complete.selectExpr("'application' AS source", "loan_id", "int(NULL) AS status", *MODEL_FEATURES))
+
+    def fit(family: str) -> PipelineModel:
+        pipeline = pipeline_of(family, MODEL_FEATURES, **({"refit": False} if family == "knn" else {}))
+        # These two are tuned on the validation loans, and do not learn from them.
+        return pipeline.fit(train if family in ("knn", "network") else learning)
+
+    return dict(zip(FAMILIES, map_concurrently(train.sparkSession, fit, FAMILIES)))
+
+
+def _decide(rows: DataFrame, model: PipelineModel, outputs: Outputs) -> DataFrame:
+    decision = f"nvl(obstacle, IF(p_default < {DECISION_THRESHOLD}, 'grant', 'refuse')) AS decision"
+    columns = ("source", "loan_id", "status", f"'{describe(model).family}' AS model", "p_default", decision)
+    decided = checkpoint(model.transform(checkpoint(rows)).selectExpr(*columns, "obstacle"))
+    applications = decided.where("source = 'application'")
+    set_aside = applications.where("obstacle IS NOT NULL").selectExpr("loan_id", "obstacle AS reason")
+    concurrently(
+        outputs.spark,
+        partial(outputs.table, "unscored_applications", set_aside),
+        partial(outputs.export, "final_scores", as_submission(applications.where("obstacle IS NULL"))),
+    )
+    return decided.drop("obstacle")
 
 
 def _score_with_trees(rows: DataFrame, saved_dir: str, outputs: Outputs) -> DataFrame:

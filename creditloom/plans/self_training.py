@@ -10,16 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.labels import predicted_status
-from creditloom.models import knn
 from creditloom.models.logistic import tune_logistic
-from creditloom.models.network import tune_network
-from creditloom.models.scaling import Scaler
 from creditloom.models.trees import decision_tree, random_forest
 from creditloom.operators import features, statistics
 from creditloom.operators.features import LOAN_MEASURES, MODEL_FEATURES
 from creditloom.operators.offers import loan_offers
 from creditloom.operators.sampling import held_out_rows, train_rows
 from creditloom.operators.tabulation import class_balance, crosstab
+from creditloom.pipelines.classifiers import Scorer
+from creditloom.pipelines.units import describe, pipeline_of, save_model
 from creditloom.plans.bank import Bank, labelled_loans
 from creditloom.plans.exports import exported
 from creditloom.plans.reports import report_ranking
@@ -70,16 +69,9 @@ def self_training(spark: SparkSession, input_dir: str, output_dir: str | None =
 def train_knn(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, export_dir: str | None = None
 ) -> DataFrame:
-    """Tune a nearest-neighbour classifier on the enlarged table and evaluate it on the test loans."""
-    outputs = Outputs(spark, output_dir)
-    rows = enlarged_table(Bank(spark, input_dir), outputs, export_dir).where("status IS NOT NULL")
-    rows = Scaler.minmax(train_rows(rows), MODEL_FEATURES).transform(rows)
-    train = train_rows(rows)
-    trials = knn.accuracy_by_k(train, MODEL_FEATURES, tie_break=ENLARGED_KEY)
-    k = trials.where("best").first().k
-    scored = checkpoint(knn.classify(held_out_rows(rows), train, MODEL_FEATURES, k, ENLARGED_KEY))
-    concurrently(spark, partial(outputs.report, "knn_tuning", trials), partial(report_ranking, outputs, "knn", scored))
-    return scored.selectExpr("loan_id", "status", f"{k} AS k", "p_paid", "predicted")
+    """Tune a nearest-neighbour classifier on the enlarged table, save it and evaluate it on the test loans."""
+    model, scored = _tune_and_test("knn", "knn", Bank(spark, input_dir), Outputs(spark, output_dir), export_dir)
+    return _with_prediction(scored.selectExpr("loan_id", "status", f"{model.k} AS k", "p_paid"))
 
 
 def train_decision_tree(
@@ -108,17 +100,10 @@ def train_random_forest(
 def train_neural_net(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, export_dir: str | None = None
 ) -> DataFrame:
-    """Find the best width for a two-layer network on the enlarged table and evaluate it on the test loans."""
-    outputs = Outputs(spark, output_dir)
-    rows = enlarged_table(Bank(spark, input_dir), outputs, export_dir).where("status IS NOT NULL")
-    network = tune_network(train_rows(rows), MODEL_FEATURES, ENLARGED_KEY)
-    scored = checkpoint(network.score(held_out_rows(rows)))
-    concurrently(
-        spark,
-        partial(outputs.report, "neural_net_tuning", network.tuning_report(spark)),
-        partial(report_ranking, outputs, "neural_net", scored),
-    )
-    return _with_prediction(scored.selectExpr("loan_id", "status", f"{network.width} AS width", "p_paid"))
+    """Find the best width for a two-layer network on the enlarged table, save it and evaluate it on the test loans."""
+    bank, outputs = Bank(spark, input_dir), Outputs(spark, output_dir)
+    model, scored = _tune_and_test("network", "neural_net", bank, outputs, export_dir)
+    return _with_prediction(scored.selectExpr("loan_id", "status", f"{model.width} AS width", "p_paid"))
 
 
 def enlarged_table(bank: Bank, outputs: Outputs, export_dir: str | None) -> DataFrame:
@@ -131,6 +116,22 @@ def labelled_train_rows(rows: DataFrame) -> DataFrame:
     return train_rows(rows).where("status IS NOT NULL")
 
 
+def _tune_and_test(
+    family: str, report_name: str, bank: Bank, outputs: Outputs, export_dir: str | None
+) -> tuple[Scorer, DataFrame]:
+    """Fit the family's pipeline and save it as ``models/<family>``. Returns its scorer and the scored test loans."""
+    rows = enlarged_table(bank, outputs, export_dir)
+    model = pipeline_of(family, MODEL_FEATURES, keys=ENLARGED_KEY).fit(labelled_train_rows(rows))
+    scorer, scored = describe(model).scorer, checkpoint(model.transform(held_out_rows(rows)))
+    concurrently(
+        bank.spark,
+        partial(save_model, model, outputs.folder, family),
+        partial(outputs.report, f"{report_name}_tuning", scorer.tuning_report(bank.spark)),
+        partial(report_ranking, outputs, report_name, scored),
+    )
+    return scorer, scored
+
+
 def _with_prediction(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", predicted_status())
 

@@ -11,13 +11,14 @@ from creditloom.models.logistic import fit_logistic, tune_logistic
 from creditloom.models.naive_bayes import NaiveBayesModel
 from creditloom.models.neighbours import nearest_neighbours
 from creditloom.models.scaling import Scaler
-from creditloom.models.trees import PrunedTree
-from creditloom.operators.features import BASELINE_FEATURES, COMPARISON_FEATURES, MODEL_FEATURES
-from creditloom.operators.sampling import held_out_rows, train_rows
+from creditloom.models.trees.pruned import SURROGATES, PrunedTree
+from creditloom.operators.features import BASELINE_FEATURES, COMPARISON_FEATURES, MODEL_FEATURES, model_table
+from creditloom.operators.sampling import held_out_rows, train_rows, train_test_split
+from creditloom.plans.applications import all_applications
 from creditloom.plans.bank import Bank, labelled_loans
 from creditloom.plans.preparation import LABELS
 from creditloom.plans.reports import report_decisions, report_ranking
-from creditloom.runtime import concurrently
+from creditloom.runtime import checkpoint, concurrently
 from creditloom.sources.outputs import Outputs
 
 # The approximate search visits only the regions within half of a loan's search radius.
@@ -83,6 +84,25 @@ def pruned_tree_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     return PrunedTree.fit(loans, MODEL_FEATURES).rules(spark)
 
 
+def score_incomplete_loans(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the pruned tree with surrogate splits, and score all loans and applications, also those that lack features.
+
+    Incomplete train loans are learned from, not dropped. ``missing`` counts a row's null features.
+    """
+    bank, outputs = Bank(spark, input_dir), Outputs(spark, output_dir)
+    loans = checkpoint(train_test_split(model_table(bank.loan_features())))
+    tree = PrunedTree.fit(loans, MODEL_FEATURES, surrogates=SURROGATES)
+    concurrently(
+        spark,
+        partial(outputs.report, "surrogate_splits", tree.surrogate_report(spark)),
+        partial(report_ranking, outputs, "surrogate_tree", tree.score(held_out_rows(loans))),
+    )
+    applications = all_applications(bank).where("NOT obstacle <=> 'no_transactions'").drop("obstacle")
+    rows = applications.unionByName(loans.withColumnRenamed("split", "source").select(applications.columns))
+    missing = " + ".join(f"int({feature} IS NULL)" for feature in MODEL_FEATURES)
+    return tree.score(rows).selectExpr("source", "loan_id", "status", f"{missing} AS missing", "leaf", "p_paid")
+
+
 def knn_classify(spark: SparkSession, input_dir: str) -> DataFrame:
     """Classify each held-out loan by the vote of its five nearest training loans."""
     loans = _scaled_loans(spark, input_dir)

@@ -1,10 +1,14 @@
 import os
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from creditloom.operators.sampling import train_test_split
+from creditloom.runtime import checkpoint
 from creditloom.session import build_session
-from tests.made_up_bank import write_odd_bank
+from tests.made_up_bank import AXES, write_odd_bank
 
 # Thousands of tiny queries generate much code.
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
@@ -86,3 +90,32 @@ def rows_scanned(spark, settings):
         return sum(sum(scanned(query, path_part)) for query in range(first, last_query() + 1))
 
     return count
+
+
+@pytest.fixture
+def loans_at(spark):
+    """Loans with the given coordinates and status, numbered from 0 and split."""
+
+    def build(points, status=0):
+        rows = pd.DataFrame(points, columns=AXES[: points.shape[1]]).assign(status=np.int32(status))
+        return checkpoint(train_test_split(spark.createDataFrame(rows.reset_index(names="loan_id"))))
+
+    return build
+
+
+@pytest.fixture
+def draw():
+    return np.random.default_rng(5)
+
+
+@pytest.fixture
+def ring(loans_at, draw):
+    """Loans that are paid near the z axis, which no linear model can tell; z is noise."""
+    points = draw.normal(size=(3_000, 3))
+    return loans_at(points, np.hypot(points[:, 0], points[:, 1]) < 1.1)
+
+
+@pytest.fixture
+def narrow_networks(monkeypatch):
+    """Two small widths in place of eighteen, for tests of what is done with a network rather than of its tuning."""
+    monkeypatch.setattr("creditloom.pipelines.classifiers.WIDTHS", (20, 100))

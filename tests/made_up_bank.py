@@ -26,6 +26,8 @@ ARROW_TYPES = {
 ODD_TEXTS = [None, "", " ", " padded ", 'say "hi"', "a;b,c", "back\\slash\\", "žluťá 𝔃", "a\nb", "NaN", "x" * 5000]
 ODD_DATES = [None, 0, -5, 980230, 999999, 1_000_101, 10229]
 HOT_ACCOUNT = 1
+# The features of loans that are made-up points.
+AXES = ["x", "y", "z"]
 
 
 def booking(

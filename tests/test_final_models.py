@@ -37,7 +37,7 @@ def test_saved_trees_score_a_later_delivery_without_any_training_row(spark, bank
         assert_array_equal(exported, rows[["loan_id", "p_default"]])
 
 
-def test_the_best_family_on_the_validation_loans_is_handed_on(spark, bank_dir, tmp_path):
+def test_the_best_family_on_the_validation_loans_is_handed_on(spark, bank_dir, tmp_path, narrow_networks):
     result = frame(final_models.select_final_model(spark, bank_dir, str(tmp_path)), "loan_id")
     loans = brute_force.labelled_loans(bank_dir, MODEL_FEATURES)
     by_model = result[result.source == "validation"].groupby("model")
@@ -58,7 +58,7 @@ def test_the_best_family_on_the_validation_loans_is_handed_on(spark, bank_dir, t
     assert applications.chosen.all() and list(exported.Id) == list(application_ids(bank_dir))
     assert_allclose(exported.Predicted, 1 - applications.p_paid)
     unscaled = spark.createDataFrame(loans[loans.validation][["loan_id", "status", *MODEL_FEATURES]])
-    reloaded = frame(final_models.load_final_model(spark, str(tmp_path)).score(unscaled), "loan_id")
+    reloaded = frame(final_models.load_final_model(spark, str(tmp_path)).transform(unscaled), "loan_id")
     assert_allclose(reloaded.p_paid, validation[winner].p_paid, atol=1e-6)
 
 

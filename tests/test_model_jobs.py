@@ -11,6 +11,8 @@ from creditloom.models.network import WIDTHS
 from creditloom.operators.features import APPLICATION_FEATURES, BASELINE_FEATURES, COMPARISON_FEATURES, MODEL_FEATURES
 from creditloom.plans import comparison, features_sql, scoring, self_training, streams, training
 from creditloom.plans.bank import Bank
+from creditloom.plans.bank_sql import WITH_BANK
+from creditloom.plans.transaction_model import TRANSACTION_FEATURES, train_on_transactions
 from creditloom.sources.outputs import Outputs
 from tests import brute_force
 from tests.comparing import frame, read_export, run_sql
@@ -311,3 +313,24 @@ def test_balancing_the_classes_catches_more_unpaid_loans(spark, bank_dir):
         assert_measured(result.loc[name], held_out.status, brute_force.logistic(x, train.status, at, 1, balanced))
     assert result.recall_unpaid["undersample"] >= result.recall_unpaid["none"]
     assert result.fn["undersample"] > result.fn["none"]
+
+
+def test_the_model_on_transactions_weighs_every_loan_alike(spark, bank_dir, tmp_path):
+    sql = f"""{WITH_BANK} SELECT loan_id, amount::DOUBLE AS amount_trans, balance::DOUBLE AS balance,
+        (clean_type IS NOT DISTINCT FROM 'credit')::INT AS is_credit,
+        (clean_type IS NOT DISTINCT FROM 'withdrawal')::INT AS is_withdrawal FROM pairs"""
+    examples = frame(run_sql(sql, bank_dir), "loan_id").dropna()
+    examples, features = examples.merge(brute_force.labelled_loans(bank_dir, BASELINE_FEATURES)), TRANSACTION_FEATURES
+    train = split(examples)[0]
+    x, at = (brute_force.standardise(rows, train, features) for rows in (train, examples))
+    weights = 1 / train.groupby("loan_id").status.transform("size").to_numpy()
+    per_loan = examples.assign(p=brute_force.logistic(x, train.status, at, weights, balanced=False)).groupby("loan_id").p
+
+    result = frame(train_on_transactions(spark, bank_dir, str(tmp_path)), "loan_id").set_index("loan_id")
+    assert result.examples.to_dict() == per_loan.size().to_dict()
+    assert_allclose(result.p_detail, per_loan.mean(), atol=1e-8)
+    summarised = frame(training.logistic_plain(spark, bank_dir), "loan_id").set_index("loan_id")
+    assert_allclose(result.p_summary, summarised.p_paid[result.index])
+    reported, held_out = read_export(tmp_path / "reports/transaction_model_metrics").set_index("model"), split(result)[1]
+    for model in ("detail", "summary"):
+        assert reported.auc[model] == pytest.approx(brute_force.auc(held_out.status, held_out[f"p_{model}"]))

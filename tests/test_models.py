@@ -13,35 +13,10 @@ from creditloom.models.importance import feature_importance
 from creditloom.models.scaling import Scaler
 from creditloom.models.trees import forest
 from creditloom.models.ward import WardHierarchy
-from creditloom.operators.sampling import held_out_rows, stratified_folds, train_rows, train_test_split
-from creditloom.runtime import checkpoint
+from creditloom.operators.sampling import held_out_rows, stratified_folds, train_rows
 from tests import brute_force
 from tests.comparing import assert_same_rows, frame
-
-AXES = ["x", "y", "z"]
-
-
-@pytest.fixture
-def loans_at(spark):
-    """Loans with the given coordinates and status, numbered from 0 and split."""
-
-    def build(points, status=0):
-        rows = pd.DataFrame(points, columns=AXES[: points.shape[1]]).assign(status=np.int32(status))
-        return checkpoint(train_test_split(spark.createDataFrame(rows.reset_index(names="loan_id"))))
-
-    return build
-
-
-@pytest.fixture
-def draw():
-    return np.random.default_rng(5)
-
-
-@pytest.fixture
-def ring(loans_at, draw):
-    """Loans that are paid near the z axis, which no linear model can tell; z is noise."""
-    points = draw.normal(size=(3_000, 3))
-    return loans_at(points, np.hypot(points[:, 0], points[:, 1]) < 1.1)
+from tests.made_up_bank import AXES
 
 
 def test_block_sums_pass_through_several_levels(spark, monkeypatch):
@@ -114,11 +89,11 @@ def test_all_candidates_vote_when_there_are_fewer_than_k_and_a_tie_means_unpaid(
 
 
 def test_unpruned_tree_learns_a_ring_the_same_whether_cluster_or_tasks_do_the_work(ring, monkeypatch):
-    monkeypatch.setattr(forest, "ROWS_PER_VISIT", 700)
     scored = frame(trees.decision_tree(train_rows(ring), AXES).score(ring), "loan_id")
     right = (scored.p_paid > 0.5) == scored.status
     assert len(scored) == 3_000 and right[scored.split == "train"].all() and right[scored.split == "test"].mean() > 0.93
     in_pieces = trees.decision_tree(train_rows(ring), AXES, rows_per_subtree=20)
+    monkeypatch.setattr(forest, "NODES_PER_BROADCAST", 40)
     assert_array_equal(frame(in_pieces.score(ring), "loan_id"), scored)
 
 
@@ -136,7 +111,7 @@ def test_forest_learns_a_ring_whatever_the_row_order_and_subtree_size(ring):
     scored = frame(grown.score(held_out_rows(ring)), "loan_id")
     assert brute_force.auc(scored.status, scored.p_paid) > 0.98 and scored.p_paid.nunique() > 10
     reordered = trees.random_forest(train_rows(ring).repartition(3), AXES, trees=30, rows_per_subtree=1_500)
-    assert reordered.levels > 1
+    assert reordered.pieces.count() > 2 * grown.pieces.count()
     assert_same_rows(reordered.nodes(), grown.nodes())
 
 
@@ -170,11 +145,11 @@ def test_network_learns_a_ring_alike_on_any_partitioning_and_can_be_saved(spark,
     def scores(model):
         return frame(model.score(held_out_rows(ring)), "loan_id")
 
-    model = network.tune_network(train_rows(ring), AXES, widths=[2, 40], steps_per_check=60)
+    model = network.tune_network(train_rows(ring), AXES, widths=[2, 40])
     scored = scores(model)
     assert model.width == 40 and brute_force.auc(scored.status, scored.p_paid) > 0.97
     settings({"spark.sql.shuffle.partitions": "3"})
-    other = network.tune_network(train_rows(ring).repartition(3), AXES, widths=[40], steps_per_check=60)
+    other = network.tune_network(train_rows(ring).repartition(3), AXES, widths=[40])
     assert np.abs(scores(other).p_paid - scored.p_paid).mean() < 0.01
     model.save(spark, str(tmp_path))
     assert_array_equal(scores(network.NetworkModel.load(spark, str(tmp_path))), scored)
