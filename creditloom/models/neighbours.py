@@ -131,7 +131,7 @@ class _Search:
         if len(points) >= self.k:
             patches = Regions(points, self.patch_size)
             for patch, places in patches.visit(at):
-                squares, slack = _rough_squares(at[places], points[patches.members[patch]])
+                squares, slack = rough_squares(at[places], points[patches.members[patch]])
                 radius[places] = np.sqrt(np.partition(squares, self.k - 1)[:, self.k - 1] + 2 * slack)
         return queries.select([*_QUERY_COLUMNS, *self.axes]).append_column("radius", pa.array(radius))
 
@@ -141,7 +141,7 @@ class _Search:
         at, points = as_matrix(queries.select(self.axes)), as_matrix(candidates.select(self.axes))
         radius, patches, shortlist = queries["radius"].to_numpy(), Regions(points, self.patch_size), []
         for patch, places in patches.visit(at, self.reach * radius):
-            squares, slack = _rough_squares(at[places], points[patches.members[patch]])
+            squares, slack = rough_squares(at[places], points[patches.members[patch]])
             near_query, near_point = np.nonzero(squares <= (radius[places] ** 2 + slack)[:, None])
             shortlist.append([places[near_query], patches.members[patch][near_point]])
 
@@ -158,7 +158,7 @@ class _Search:
         )
 
 
-def _rough_squares(at: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def rough_squares(at: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Squared distances by a matrix product, and per query a bound on their rounding error."""
     origin = points[0] if len(points) else 0
     at, points = at - origin, points - origin

@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import weighted_sum
+from creditloom.models.blocks import as_lists, stacked
 from creditloom.models.scaling import Scaler
-from creditloom.operators.covariance import correlation_summary
+from creditloom.operators.covariance import CorrelationSummary, correlation_summary
 from creditloom.runtime import small_table
 
 VARIANCE_TO_KEEP = 0.8
@@ -28,18 +31,32 @@ class PrincipalComponents:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> PrincipalComponents:
         """One aggregation gives the scaling and the correlations, whose eigenvectors are the components."""
-        summary = correlation_summary(rows, features)
+        return cls.from_summary(correlation_summary(rows, features), features)
+
+    @classmethod
+    def from_summary(cls, summary: CorrelationSummary, features: Sequence[str]) -> PrincipalComponents:
+        """The components of features, or of the named entries of a vector, that have been summarised already."""
         units = summary.deviations.tolist() if summary.n > 1 else [None] * len(features)
         variances, vectors = np.linalg.eigh(summary.correlations)
         variances, loadings = variances[::-1], vectors.T[::-1]
-        largest = np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1)
+        signs = np.sign([own[np.abs(own).argmax()] for own in loadings])
         scaler = Scaler(list(features), summary.means.tolist(), units)
-        return cls(scaler, np.where(variances < SMALLEST_EIGENVALUE, 0.0, variances), loadings * np.sign(largest))
+        return cls(scaler, np.where(variances < SMALLEST_EIGENVALUE, 0.0, variances), loadings * signs[:, None])
 
     def needed_for(self, share: float = VARIANCE_TO_KEEP) -> int:
         """How many leading components hold the share of the variance; 0 if there is none."""
         running = np.cumsum(self.variances)
-        return int(np.argmax(running >= (share - SMALLEST_EIGENVALUE) * running[-1])) + 1 if running[-1] else 0
+        return int(np.argmax(running >= (share - SMALLEST_EIGENVALUE) * running[-1])) + 1 if running.any() else 0
+
+    def project(self, vector: str, count: int) -> Column:
+        """The first ``count`` components as an array, from an array of the features, by one matrix product a batch."""
+        scales = [1 / unit if unit else 0 for unit in self.scaler.units]
+        origins, weights = np.array(self.scaler.origins), (self.loadings[:count] * scales).T
+
+        def scores(vectors: pa.Array) -> pa.Array:
+            return as_lists((stacked(vectors) - origins) @ weights)
+
+        return F.arrow_udf(scores, "array<double>")(vector)
 
     def transform(self, rows: DataFrame, count: int) -> DataFrame:
         """Add the first ``count`` components as ``pc1``, ``pc2``, ...; null if fitted on under two rows."""
