@@ -1,10 +1,32 @@
 """Finding finished output on any file system that Spark can read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the folders that match a glob pattern and that Spark has marked as fully written."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+    return sorted(marker.split("/")[-2] for marker in _matching(spark, f"{pattern}/_SUCCESS"))
+
+
+def partition_values(spark: SparkSession, path: str, columns: Sequence[str]) -> list[tuple[int, ...]]:
+    """The partitions of a table that is partitioned by whole numbers, in ascending order. No file is listed."""
+    folders = _matching(spark, "/".join([path, *(f"{column}=*" for column in columns)]))
+    return sorted(tuple(int(name.split("=")[1]) for name in folder.split("/")[-len(columns) :]) for folder in folders)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelt out. A catalog would take a relative one to lie in the warehouse."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, located = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(located) or []]
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -1,174 +1,148 @@
-"""Upserts and deletes on plain Parquet, for jobs that keep a table current batch by batch."""
+"""Upserts and deletes on partitioned Parquet, for jobs that keep a table current batch by batch."""
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.sql import exprs
-from creditloom.operators.ordering import locate_in_sorted
+from creditloom.functions.sql import literal
 from creditloom.runtime import small_table
-from creditloom.sources.folders import complete_folders
+from creditloom.sources.folders import complete_folders, partition_values
+from creditloom.sources.settings import read_settings, write_settings
 
-COMPACT_EVERY = 16
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_RANGE = 1_000_000
+# Ranges beyond this number share the partitions, so that scattered keys cannot cost a folder each.
+MOST_RANGES = 16_384
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the numbered batches merged since.
+    """A table with one row per key, partitioned by ranges of its first key, which is a number or a date.
 
-    A snapshot lists files that are sorted by key, each with its range of the first key. Merging writes
-    only the batch, and reading lays the batches over the snapshot. After ``compact_every`` batches
-    they are folded into the files whose ranges they touch; the next snapshot keeps all other files.
-
-    A folder counts once Spark has marked it complete, and merging the newest batch number again
-    replaces that batch, so a job that stopped anywhere can simply repeat it.
+    Merging a numbered batch stores its changes and writes a new ``version`` of just the ranges that they touch.
+    A version counts once Spark has marked it complete, and merging the newest number again replaces it,
+    so a job that stopped anywhere can simply repeat its batch.
 
     Keys are never null. Of two rows with one key the later batch wins, unless a ``precedence``
     column is named: then the higher value wins, whichever arrived first.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        precedence: str | None = None,
-        compact_every: int = COMPACT_EVERY,
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], precedence: str | None = None):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.precedence = precedence
-        self.compact_every = compact_every
-        self._schema = None
+        self._known_layout = None
 
     def last_batch(self) -> int | None:
         """The number of the newest batch in the table, or None before the first."""
-        return max(self._complete("snapshot") + self._complete("batch"), default=None)
+        return max(self._complete("rows/version"), default=None)
 
     def create(self, rows: DataFrame, batch: int = 0) -> None:
         """Start the table, or start it afresh, from rows that hold each key once."""
-        self._write_snapshot(batch, rows.selectExpr("*", f"{batch}L AS _batch", "false AS _deleted"), kept=[])
+        marked = rows.selectExpr("*", f"{batch}L AS _batch", "false AS _deleted")
+        placed = marked.withColumn("key_range", self._key_range(marked))
+        # A deleted row gives a range its new version even if nothing is left in it.
+        emptied = self._stored(before=batch).dropDuplicates(["key_range"]).withColumn("_deleted", F.lit(True))
+        self._write(placed.unionByName(emptied).hint("rebalance", "key_range"), f"rows/version={batch}", "key_range")
 
     def merge(self, batch: int, rows: DataFrame, delete_where: str = "false", columns: Sequence[str] = ("*",)) -> None:
         """Insert or replace the ``columns`` of ``rows``; those that meet ``delete_where`` delete their key instead."""
-        snapshot, batches = self._parts(batch - 1)
-        if len(batches) >= self.compact_every:
-            files = self._files(snapshot)
-            touched = self._touched(files, self._read(batches))
-            self._write_snapshot(batch - 1, self._overlay(touched, batches), kept=sorted(set(files) - set(touched)))
         marked = rows.selectExpr(*columns, f"{batch}L AS _batch", f"({delete_where}) IS TRUE AS _deleted")
-        self._write(marked, self._name("batch", batch))
-        self._schema = marked.schema
+        self._write(marked, f"changes/batch={batch}")
+        changes = self.spark.read.schema(marked.schema).parquet(f"{self.path}/changes/batch={batch}")
+        changes = changes.withColumn("key_range", self._key_range(changes))
+        stored, changed_keys = self._stored(before=batch, near=changes), changes.select(self.keys)
+
+        # Only the keys that changed are ranked; the rest of a range just passes a filter.
+        rivals = stored.join(changed_keys, self.keys, "left_semi") if self.precedence else stored.limit(0)
+        winners = latest_per_key(changes.unionByName(rivals), self.keys, [self.precedence or "_batch", "_batch"])
+        renewed = winners.hint("rebalance", "key_range").unionByName(stored.join(changed_keys, self.keys, "left_anti"))
+        self._write(renewed, f"rows/version={batch}", "key_range")
 
     def read(self) -> DataFrame:
         """The current rows. Later merges do not change a table that was read before them."""
         if (last := self.last_batch()) is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
-        snapshot, batches = self._parts(last)
-        return self._overlay(self._files(snapshot), batches, snapshot).drop("_batch", "_deleted")
+        return self._stored(before=last + 1).drop("_batch", "_deleted", "key_range")
 
     def lookup(self, rows: DataFrame, before: int) -> DataFrame | None:
         """What the keys of ``rows`` held before a batch, or None if the table did not exist then.
 
-        ``rows`` may leave out all keys but the first. Only the files that could hold them are read.
+        ``rows`` may leave out all keys but the first. Spark reads only the partitions that could hold them.
         """
-        snapshot, batches = self._parts(before - 1)
-        if snapshot is None and not batches:
+        if not any(version < before for version in self._complete("rows/version")):
             return None
         wanted = rows.select([key for key in self.keys if key in rows.columns])
-        found = self._overlay(self._touched(self._files(snapshot), wanted), batches, snapshot, wanted)
-        return found.drop("_batch", "_deleted")
+        found = self._stored(before, near=wanted).join(wanted, wanted.columns, "left_semi")
+        return found.drop("_batch", "_deleted", "key_range")
 
     def changes_since(self, batch: int) -> DataFrame | None:
         """The rows of the one or more consecutive batches after ``batch``, or None if any of them has expired."""
         later = range(batch + 1, self.last_batch() + 1)
-        if not set(later) <= set(self._complete("batch")):
+        if not set(later) <= set(self._complete("changes/batch")):
             return None
-        return self._read([self._name("batch", number) for number in later]).drop("_batch", "_deleted")
+        reader = self.spark.read.schema(self._layout()["columns"])
+        return reader.parquet(*(f"{self.path}/changes/batch={number}" for number in later)).drop("_batch", "_deleted")
 
     def superseded(self) -> list[str]:
-        """Files and folders that the newest snapshot has made needless, for a retention policy to expire."""
-        if not (snapshots := self._complete("snapshot")):
-            return []
-        *older, newest = snapshots
-        replaced = {file for number in older for file in self._files(number)} - set(self._files(newest))
-        batches = [self._name("batch", number) for number in self._complete("batch") if number <= newest]
-        names = [*sorted(file.name for file in replaced), *batches, *(self._name("snapshot", n) for n in older)]
+        """Folders that neither the table nor a repeat of its newest batch needs, for a retention policy to expire."""
+        last = self.last_batch() or 0
+        needed = self._versions(before=last)
+        names = [f"changes/batch={number}" for number in self._complete("changes/batch") if number < last]
+        for version, key_range in self._partitions():
+            if version < needed.get(key_range, version):
+                names.append(f"rows/version={version}/key_range={key_range}")
         return [f"{self.path}/{name}" for name in names]
 
-    def _parts(self, last: int) -> tuple[int | None, list[str]]:
-        """The number of the newest snapshot up to batch ``last``, if any, and the batches after it."""
-        snapshots = [number for number in self._complete("snapshot") if number <= last]
-        batches = [number for number in self._complete("batch") if max(snapshots, default=-1) < number <= last]
-        return max(snapshots, default=None), [self._name("batch", number) for number in batches]
-
-    def _files(self, snapshot: int | None) -> list[Row]:
-        """The ``name`` and the ``low`` and ``high`` first key of each file: what Spark would list to read them."""
-        if snapshot is None:
-            return []
-        return self.spark.read.parquet(f"{self.path}/{self._name('snapshot', snapshot)}").collect()
-
-    def _touched(self, files: list[Row], rows: DataFrame) -> list[Row]:
-        """The files whose range holds a first key of the rows. The smallest key from each file's start decides."""
-        if not files:
-            return []
-        first_key, lows = self.keys[0], sorted({file.low for file in files})
-        starts = small_table(self.spark, [(lows,)], f"lows array<{rows.schema[first_key].dataType.simpleString()}>")
-        placed = locate_in_sorted(rows.withColumn("_lows", starts.scalar()), "_lows", first_key, len(lows), "_start")
-        smallest = sorted(key for _, key in placed.groupBy("_start").agg(F.min(first_key)).collect())
-        return [file for file in files if bisect_left(smallest, file.low) < bisect_right(smallest, file.high)]
-
-    def _overlay(
-        self, files: list[Row], batches: list[str], snapshot: int | None = None, wanted: DataFrame | None = None
-    ) -> DataFrame:
-        """The batches laid over the files, for the ``wanted`` keys or all. With neither, the snapshot's columns."""
-
-        def read(names: list[str]) -> DataFrame:
-            return self._read(names) if wanted is None else self._read(names).join(wanted, wanted.columns, "left_semi")
-
-        if not files:
-            return self._winners(read(batches)) if batches else read([self._name("rows", snapshot)]).limit(0)
-        settled = read([file.name for file in files])
-        if not batches:
-            return settled
-        # Only the keys that changed are ranked; the bulk of the files just passes a filter.
-        changes = read(batches)
-        changed_keys = changes.select(self.keys).distinct()
-        if self.precedence:
-            changes = changes.unionByName(settled.join(changed_keys, self.keys, "left_semi"))
-        return self._winners(changes).unionByName(settled.join(changed_keys, self.keys, "left_anti"))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        order = [self.precedence, "_batch"] if self.precedence else ["_batch"]
-        return latest_per_key(rows, self.keys, order).where("NOT _deleted")
-
-    def _write_snapshot(self, number: int, rows: DataFrame, kept: list[Row]) -> None:
-        """Write the rows as sorted files, and then the list of those and the ``kept`` ones."""
-        folder, first_key = self._name("rows", number), self.keys[0]
-        self._write(rows.orderBy(self.keys), folder)
-        self._schema = rows.schema
-        per_file = self._read([folder]).groupBy(F.expr(f"concat('{folder}/', _metadata.file_name) AS name"))
-        files = per_file.agg(*exprs(f"min({first_key}) AS low", f"max({first_key}) AS high"))
-        self._write(files.unionByName(small_table(self.spark, kept, files.schema)), self._name("snapshot", number))
-
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(f"{self.path}/{name}" for name in names))
-
-    def _write(self, rows: DataFrame, name: str) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.path}/{name}")
-
-    def _name(self, kind: str, number: int) -> str:
-        return f"{kind}-{number:010d}"
+    def _stored(self, before: int, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they were before a batch: all of them, or those in the key ranges of the rows ``near``."""
+        versions, columns = self._versions(before), f"{self._layout()['columns']}, key_range int"
+        if versions and near is not None:
+            touched = {key_range for (key_range,) in near.select(self._key_range(near)).distinct().collect()}
+            versions = {key_range: versions[key_range] for key_range in touched & versions.keys()}
+        if not versions:
+            return small_table(self.spark, [], columns)
+        reader = self.spark.read.schema(f"{columns}, version bigint").option("basePath", f"{self.path}/rows")
+        rows = reader.parquet(*(f"{self.path}/rows/version={version}" for version in set(versions.values())))
+        current = ", ".join(str(version * MOST_RANGES + key_range) for key_range, version in versions.items())
+        return rows.where(f"version * {MOST_RANGES} + key_range IN ({current}) AND NOT _deleted").drop("version")
+
+    def _versions(self, before: int) -> dict[int, int]:
+        """Each key range's newest complete version before a batch."""
+        complete = {version for version in self._complete("rows/version") if version < before}
+        return {key_range: version for version, key_range in self._partitions() if version in complete}
+
+    def _partitions(self) -> list[tuple[int, ...]]:
+        return partition_values(self.spark, f"{self.path}/rows", ["version", "key_range"])
+
+    def _key_range(self, rows: DataFrame) -> Column:
+        width = literal(self._layout(rows)["width"])
+        return F.expr(f"int(pmod(floor({self._position(rows)} / {width}), {MOST_RANGES}))")
+
+    def _position(self, rows: DataFrame) -> str:
+        return f"unix_date({self.keys[0]})" if dict(rows.dtypes)[self.keys[0]] == "date" else f"double({self.keys[0]})"
+
+    def _layout(self, first_rows: DataFrame | None = None) -> dict:
+        """The table's columns and the width of its ranges, which the density of its first rows' keys fixes for good."""
+        path = f"{self.path}/layout"
+        if self._known_layout is None and complete_folders(self.spark, path):
+            self._known_layout = read_settings(self.spark, path)
+        elif self._known_layout is None:
+            extent = f"percentile_approx({self._position(first_rows)}, array(0.01, 0.99), 200)"
+            n, (low, high) = first_rows.selectExpr("count(*)", f"nvl({extent}, array(0, 0))").first()
+            width = (high - low + 1) * max(ROWS_PER_RANGE / max(n, 1), 2 / MOST_RANGES)
+            self._known_layout = {"columns": first_rows.schema.toNullable().toDDL(), "width": max(width, 1)}
+            write_settings(self.spark, path, self._known_layout)
+        return self._known_layout
+
+    def _write(self, rows: DataFrame, name: str, partition_by: str | None = None) -> None:
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+        rows.write.options(**options).parquet(f"{self.path}/{name}", "overwrite", partition_by)
 
     def _complete(self, kind: str) -> list[int]:
-        return [int(name.removeprefix(f"{kind}-")) for name in complete_folders(self.spark, f"{self.path}/{kind}-*")]
+        return [int(name.partition("=")[2]) for name in complete_folders(self.spark, f"{self.path}/{kind}=*")]
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

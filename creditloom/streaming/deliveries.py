@@ -22,7 +22,7 @@ class StoredLedger:
     """Each transaction once, in the version of its highest line, and the lines that were rejected.
 
     The transactions are stored by id, for corrections, and their ``histories`` by account, for features.
-    So a delivery reads only the files that hold its transactions and its accounts.
+    So a delivery reads only the partitions that hold its transactions and its accounts.
     Every step can be repeated, after a stop or by mistake, and deliveries may come in any order.
     """
 

@@ -1,5 +1,7 @@
 import csv
 import random
+import re
+import shutil
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -130,8 +132,8 @@ class TestKeyedTable:
     def rows(self, spark):
         return lambda *pairs: spark.createDataFrame(pairs, "key int, value int")
 
-    def test_batches_insert_replace_and_delete_across_compactions(self, spark, rows, tmp_path):
-        table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2), {0: 0, 1: 0, 9: 0}
+    def test_batches_insert_replace_and_delete(self, spark, rows, tmp_path):
+        table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {0: 0, 1: 0, 9: 0}
         table.create(rows(*expected.items()))
         for batch in range(1, 7):
             changes = {batch % 3: batch, (batch + 1) % 3: None}
@@ -139,22 +141,37 @@ class TestKeyedTable:
             expected = {key: value for key, value in (expected | changes).items() if value is not None}
             assert sorted(KeyedTable(spark, str(tmp_path), ["key"]).read().collect()) == sorted(expected.items())
         assert table.lookup(rows((0, 0), (1, 0), (5, 0)), before=7).collect() == [(0, 6)]
-        assert len([path for path in table.superseded() if not path.endswith(".parquet")]) == 6
+        assert len(table.superseded()) == 5 + 5
         assert not any(folder in file for file in table.read().inputFiles() for folder in table.superseded())
 
-    def test_lookups_and_compactions_touch_only_the_files_of_their_keys(self, spark, rows, monkeypatch, tmp_path):
-        monkeypatch.setattr("creditloom.sources.keyed_table.ROWS_PER_FILE", 50)
-        table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=1)
+    def test_lookups_and_merges_touch_only_the_partitions_of_their_keys(
+        self, spark, rows, rows_scanned, monkeypatch, tmp_path, capsys
+    ):
+        monkeypatch.setattr("creditloom.sources.keyed_table.ROWS_PER_RANGE", 50)
+        table, changes = KeyedTable(spark, str(tmp_path), ["key"]), rows((3, 1), (998, 1))
         table.create(rows(*((key * 7 % 1_000, 0) for key in range(1_000))))
-        opening_files, changes = set(table.read().inputFiles()), rows((3, 1), (998, 1))
-        assert len(opening_files) >= 20 and len(table.lookup(changes, before=1).inputFiles()) == 2
-        table.merge(1, changes)
-        table.merge(2, rows((2_000, 1)))
-        assert len(opening_files - set(table.read().inputFiles())) == 2
-        assert dict(table.read().collect()) == dict.fromkeys(range(1_000), 0) | {3: 1, 998: 1, 2_000: 1}
+        assert len(list(tmp_path.glob("rows/version=0/key_range=*"))) >= 20
+        table.lookup(changes, before=1).explain()
+        assert re.search(r"PartitionFilters: \[[^]]*key_range", capsys.readouterr().out)
+        assert 0 < rows_scanned(lambda: table.merge(1, changes), "/rows/") <= 100
+        assert len(list(tmp_path.glob("rows/version=1/key_range=*"))) == 2
+        table.merge(2, rows((2_000, 1), (-(2**31), 1)))
+        assert dict(table.read().collect()) == dict.fromkeys(range(1_000), 0) | {3: 1, 998: 1, 2_000: 1, -(2**31): 1}
+
+    def test_emptied_ranges_stay_empty_and_superseded_folders_can_go(self, spark, rows, monkeypatch, tmp_path):
+        monkeypatch.setattr("creditloom.sources.keyed_table.ROWS_PER_RANGE", 1)
+        table = KeyedTable(spark, str(tmp_path), ["key"])
+        table.create(rows((0, 0), (10, 0), (20, 0), (30, 0)))
+        table.merge(1, rows((10, None)), delete_where="value IS NULL")
+        table.merge(2, rows())
+        assert sorted(table.read().collect()) == [(0, 0), (20, 0), (30, 0)]
+        table.create(rows((30, 3)), batch=3)
+        for folder in table.superseded():
+            shutil.rmtree(folder)
+        assert table.read().collect() == [(30, 3)]
 
     def test_precedence_beats_arrival(self, spark, rows, tmp_path):
-        table = KeyedTable(spark, str(tmp_path), ["key"], precedence="value", compact_every=1)
+        table = KeyedTable(spark, str(tmp_path), ["key"], precedence="value")
         for batch, value in enumerate([5, 9, 7]):
             table.merge(batch, rows((1, value), (1, value - 1)))
         assert table.read().collect() == [(1, 9)]

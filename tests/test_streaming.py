@@ -5,7 +5,7 @@ import shutil
 import pytest
 
 from creditloom.plans import features_sql, ingest, ingest_sql, scoring, streams
-from creditloom.sources.keyed_table import COMPACT_EVERY, KeyedTable
+from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.ledger_lines import invalid_lines
 from creditloom.sources.tables import SCHEMAS, read_table
 from creditloom.streaming.deliveries import StoredLedger
@@ -97,15 +97,15 @@ def test_an_offer_is_withdrawn_when_its_account_stops_qualifying(spark, tmp_path
         assert streams.stream_loan_offers(spark, bank, str(tmp_path / "out"), arrivals).count() == offers
 
 
-def test_a_copy_is_recognised_after_the_tables_were_compacted(spark, settings, tmp_path):
+def test_a_copy_is_recognised_many_batches_later(spark, settings, tmp_path):
     settings({"spark.sql.shuffle.partitions": "2"})
-    for batch in range(COMPACT_EVERY + 2):
+    for batch in range(18):
         rows = [booking(0, 1, 990101), booking(50 * batch + 1, 1, 990101)]
         write_table(tmp_path / "landing" / f"{batch}.parquet", "trans_dev", rows)
     arrivals = spark.readStream.schema(SCHEMAS["trans_dev"]).option("maxFilesPerTrigger", 1)
     live = live_monthly_cash_flow(arrivals.parquet(str(tmp_path / "landing")), str(tmp_path / "out"))
     (month,) = live.catch_up().collect()
-    assert month.transactions == month.income / 100 == COMPACT_EVERY + 3
+    assert month.transactions == month.income / 100 == 19
     assert live.table.superseded()
 
 
@@ -133,21 +133,20 @@ def test_a_correction_that_moves_a_transaction_changes_both_accounts_and_no_othe
 
 
 def test_a_small_delivery_reads_little_of_the_stored_ledger(spark, rows_scanned, monkeypatch, tmp_path):
-    monkeypatch.setattr("creditloom.sources.keyed_table.ROWS_PER_FILE", 200)
+    monkeypatch.setattr("creditloom.sources.keyed_table.ROWS_PER_RANGE", 100)
     lines = [(1, "week.csv", 1, "3;20;990101;credit;;5;5;;;"), (2, "week.csv", 2, "9999;90;990101;credit;;5;5;;;")]
     bank = write_bank(tmp_path, trans_dev=[booking(n, n % 100, 990101) for n in range(6_000)], trans_lines=lines)
     ingest.refresh_account_features(spark, bank, f"{tmp_path}/out", deliveries=[])
-    assert 0 < rows_scanned(lambda: ingest.refresh_account_features(spark, bank, f"{tmp_path}/out"), "/rows-") <= 1_200
+    assert 0 < rows_scanned(lambda: ingest.refresh_account_features(spark, bank, f"{tmp_path}/out"), "/rows/") <= 1_200
 
 
 def test_features_are_rebuilt_if_a_delivery_expired_before_they_saw_it(spark, tmp_path):
     bank, output = write_bank(tmp_path / "bank", **odd_tables(accounts=90)), str(tmp_path / "out")
     ingest.refresh_account_features(spark, bank, output, deliveries=[])
     stored, lines = StoredLedger(spark, output), read_table(spark, bank, "trans_lines")
-    stored.transactions.compact_every = 1
     stored.merge(lines.where("line_id < 200"))
     stored.merge(lines.where("line_id >= 200"))
-    (expired,) = (path for path in stored.transactions.superseded() if "/batch-" in path)
+    (expired,) = (path for path in stored.transactions.superseded() if "/batch=" in path)
     shutil.rmtree(expired)
     stored.refresh_features()
     assert_same_rows(stored.features.read(), run_sql(ingest_sql.MERGED_ACCOUNT_FEATURES, bank))
