@@ -21,12 +21,17 @@ from creditloom.plans import (
     monitoring,
     overview,
     preparation,
+    profiles,
+    saved_models,
     scoring,
     screening,
     segmentation,
     self_training,
+    stores,
     streams,
     training,
+    transaction_model,
+    tuning,
 )
 from creditloom.session import build_session
 from creditloom.sources.outputs import Outputs
@@ -34,15 +39,20 @@ from creditloom.sources.outputs import Outputs
 JOB_MODULES = (
     ingest,
     ledger,
+    stores,
     features,
     exploration,
     screening,
     overview,
     preparation,
+    profiles,
     segmentation,
     training,
+    transaction_model,
     self_training,
+    tuning,
     scoring,
+    saved_models,
     final_models,
     comparison,
     evaluation,

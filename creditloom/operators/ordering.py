@@ -88,6 +88,18 @@ def arrange_for_export(rows: DataFrame, groups: Sequence[str], order: Sequence[s
     return dealt.repartitionById(tasks, "_task").sortWithinPartitions(*groups, *order).drop("_task")
 
 
+def cut_into_stretches(rows: DataFrame, group: str, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add ``stretch``, which numbers from 0 the similarly sized parts of each group's ``order``.
+
+    Also gives the groups that have several, with their number of ``stretches``: a few rows for each task at most.
+    """
+    slices = _Slices(rows, [group], order)
+    sizes = [(key, len(cuts) + 1) for (key,), cuts in slices.cuts.items()]
+    schema = f"{group} {rows.schema[group].dataType.simpleString()}, stretches int"
+    numbered = slices.labelled().selectExpr(*rows.columns, "_slice AS stretch")
+    return numbered, small_table(rows.sparkSession, sizes, schema)
+
+
 def locate_in_sorted(
     rows: DataFrame, array: str, value: str, longest: int, name: str, comparison: str = "<="
 ) -> DataFrame:

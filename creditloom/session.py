@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from creditloom.sources.bucketed import TRUST_STORED_ORDER
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -16,6 +18,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Keeps hot shuffle blocks visible to adaptive execution above 2,000 partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+    **TRUST_STORED_ORDER,
 }
 
 
