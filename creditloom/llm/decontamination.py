@@ -7,7 +7,6 @@ and the tokens around each hit are compared. Only hits are shuffled, never texts
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.documents import keyed_rows, row_key, whole_text, with_notes
 from creditloom.operators.columns import union_all
-from creditloom.operators.joins import join_lookup
+from creditloom.operators.joins import join_lookup, join_summary
 from creditloom.runtime import checkpoint
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
@@ -24,6 +23,8 @@ LONGEST_WINDOW = 32
 # Wherever one of this many tokens is substituted, some placing of the short mask among them avoids it.
 SHORT_WINDOW = 7
 SHORT_MASK = "11011"
+# With its context, an entry of the index is as large as this many rows of an ordinary lookup.
+NARROW_ROWS_PER_ENTRY = 4
 
 
 @dataclass(frozen=True)
@@ -32,16 +33,22 @@ class SpacedSeeds:
 
     Tokens are lower-cased runs of letters and digits, compared by 64-bit hash. An item shorter than
     the window must appear whole: with at most one substitution if it has ``SHORT_WINDOW`` tokens, and
-    else unchanged, so an item of one word flags every text with that word. Only items without any token
-    match nothing; :meth:`unindexed` lists them. The masks are checked to miss no run.
+    else unchanged. Only items without any token match nothing; :meth:`unindexed` lists them. The masks
+    are checked to miss no run.
 
-    The benchmark's seeds are broadcast in blocks of ``seeds_per_block``; each block scans the corpus once.
+    Every match is reported. But a few words may be an everyday phrase, so an item of under ``SHORT_WINDOW``
+    tokens contaminates a text only if it has ``fewest_tokens`` and at most ``most_holders`` distinct texts hold it.
+
+    The corpus is tokenised once, whatever the benchmark's size. Its seeds pass a broadcast Bloom filter
+    of at most ``filter_words`` longs, and the few that remain are joined with the benchmark's.
     """
 
     masks: tuple[str, ...] = ("1111011", "111010011")
     window: int = 13
     substitutions: int = 2
-    seeds_per_block: int = 4_000_000
+    fewest_tokens: int = 4
+    most_holders: int = 20
+    filter_words: int = 4_000_000
 
     def __post_init__(self) -> None:
         if not max(map(len, self.masks)) <= self.window <= LONGEST_WINDOW:
@@ -56,19 +63,27 @@ class SpacedSeeds:
                 raise ValueError(f"The masks miss a window that has substitutions at {changed}.")
 
     def scan(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """For every row: ``doc_id``, whether it is ``contaminated``, and the matches' ``starts`` and ``item_ids``.
+        """For every row: ``doc_id``, whether it is ``contaminated``, and its ``matches``.
 
-        ``benchmark`` has ``item_id`` and ``text``. Starts count tokens from 0. A passage that several
-        items share is reported under the smallest id; an item without an id matches but is not listed.
-        Null and empty documents are clean, and so are all if the benchmark is empty.
+        ``benchmark`` has ``item_id`` and ``text``. A match has a ``start``, in tokens from 0, and a ``width``.
+        ``starts`` and ``item_ids`` list the distinct starts and every item that matches, unless it has no id.
+        Null and empty documents are clean, and so are all if the benchmark is empty. Repeated rows each get
+        the same result, other columns are ignored, and no rows give none.
         """
-        rows = with_notes(docs.select("doc_id", row_key()), self._overlaps(docs, benchmark))
-        listed = (F.coalesce(name, F.array()).alias(name) for name in ("starts", "item_ids"))
-        return rows.select("doc_id", F.col("starts").isNotNull().alias("contaminated"), *listed)
+        matches, members = self._matches(docs, benchmark)
+        match = F.array_sort(F.collect_set(F.struct("start", "width"))).alias("matches")
+        verdicts = matches.groupBy("row_key").agg(F.bool_or("contaminates").alias("contaminated"), match)
+        listed = join_lookup(matches.select("row_key", "items").distinct(), members, "items", salt="hash(row_key)")
+        item_ids = listed.groupBy("row_key").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+        return with_notes(docs.select("doc_id", row_key()), verdicts.join(item_ids, "row_key")).selectExpr(
+            *("doc_id", "nvl(contaminated, false) AS contaminated"),
+            "nvl(array_distinct(matches.start), array()) AS starts",
+            *(f"nvl({name}, array()) AS {name}" for name in ("item_ids", "matches")),
+        )
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows that :meth:`scan` finds clean, with all their columns."""
-        contaminated = checkpoint(self._overlaps(docs, benchmark).select("row_key"))
+        contaminated = self._matches(docs, benchmark)[0].where("contaminates").select("row_key").distinct()
         return join_lookup(keyed_rows(docs), contaminated, "row_key", "left_anti").select("row.*")
 
     @staticmethod
@@ -81,22 +96,31 @@ class SpacedSeeds:
         """How many tokens before its seed a window may start."""
         return max(self.window - min(map(len, self.masks)), SHORT_WINDOW - len(SHORT_MASK))
 
-    def _overlaps(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    def _matches(self, docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each text's matches, with a hash for the set of ``items`` that share the passage, and those sets' members."""
         items = benchmark.select("item_id", _tokens()).selectExpr("*", f"least(size(tokens), {self.window}) AS width")
         widths = self._widths_by_mask(items)
-        index = checkpoint(self._index(items, widths))
-        blocks = max(math.ceil(index.count() / self.seeds_per_block), 1)
+        index, members = self._index(items, widths)
+        n_entries = index.count()
         seeds = self._seeds(docs.select(row_key(), _tokens()), list(widths))
-        in_block = (index.where(F.pmod("seed", blocks) == block).select("seed").distinct() for block in range(blocks))
-        hits = union_all(
-            [
-                seeds.join(F.broadcast(known), "seed", "left_semi").select("row_key", "at", "seed", self._context())
-                for known in in_block
-            ]
-        )
-        windows = self._verified(hits.join(index, "seed"))
-        listed = (F.array_sort(F.collect_set(name)).alias(f"{name}s") for name in ("start", "item_id"))
-        return windows.groupBy("row_key").agg(*listed)
+        hits = checkpoint(self._filtered(seeds, index, n_entries).select("row_key", "at", "seed", self._context()))
+        met = join_lookup(hits, index, "seed", lookup_rows=NARROW_ROWS_PER_ENTRY * n_entries)
+        return self._judged(checkpoint(self._verified(met).distinct())), members
+
+    def _filtered(self, seeds: DataFrame, index: DataFrame, n_entries: int) -> DataFrame:
+        """The seeds that may be in the index. Each sets four bits in one word of the filter."""
+        word = f"pmod(seed, {min(8 * n_entries + 1, self.filter_words)}) AS word"
+        own_bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (40, 46, 52, 58))
+        words = index.groupBy(F.expr(word)).agg(F.expr(f"bit_or({own_bits}) AS bits"))
+        return seeds.selectExpr("*", word).join(F.broadcast(words), "word").where(f"(({own_bits}) & ~bits) = 0")
+
+    def _judged(self, matches: DataFrame) -> DataFrame:
+        """Add whether each match ``contaminates`` its text."""
+        short = matches.where(f"width < {min(SHORT_WINDOW, self.window)}")
+        holders = short.groupBy("items").agg(F.count_distinct("row_key.text_hash").alias("holders"))
+        is_telling = f"width >= {self.fewest_tokens} AND holders <= {self.most_holders} AS contaminates"
+        judged = join_summary(short, holders, "items").selectExpr(*matches.columns, is_telling)
+        return judged.union(matches.where(f"width >= {min(SHORT_WINDOW, self.window)}").selectExpr("*", "true"))
 
     def _widths_by_mask(self, items: DataFrame) -> dict[str, list[int]]:
         """The masks to look for, with the widths that each serves. Short items cost nothing unless there are some."""
@@ -106,8 +130,8 @@ class SpacedSeeds:
             widths.setdefault(SHORT_MASK if width >= SHORT_WINDOW else "1" * width, []).append(width)
         return widths
 
-    def _index(self, items: DataFrame, widths: dict[str, list[int]]) -> DataFrame:
-        """Each seed with the distinct contexts it has in the items, so that a shared template is one entry."""
+    def _index(self, items: DataFrame, widths: dict[str, list[int]]) -> tuple[DataFrame, DataFrame]:
+        """Each seed with its distinct contexts, so that a shared template is one entry, and their ``items``."""
 
         def seeds(mask: str) -> DataFrame:
             # An item that must appear whole is found by its first tokens.
@@ -115,8 +139,12 @@ class SpacedSeeds:
             placed = self._seeds(items.where(F.col("width").isin(widths[mask])), [mask]).where(needed)
             return placed.select("item_id", "seed", self._context().alias("item_context"), "width")
 
-        entries = union_all([seeds(mask) for mask in widths]).groupBy("seed", "item_context", "width")
-        return entries.agg(F.min("item_id").alias("item_id"))
+        entry = F.expr("xxhash64(seed, string(item_context), width)")
+        placed = checkpoint(union_all([seeds(mask) for mask in widths]).distinct().withColumn("entry", entry))
+        entries = placed.groupBy("entry", "seed", "item_context", "width")
+        index = checkpoint(entries.agg(F.expr("bit_xor(xxhash64(width, item_id)) AS items")))
+        members = join_summary(placed, index.select("entry", "items"), "entry").select("items", "item_id").distinct()
+        return index.drop("entry"), members
 
     def _seeds(self, rows: DataFrame, masks: list[str]) -> DataFrame:
         """A row for each mask ``at`` each token. Generated code shares the ``tokens`` among them without copying."""
@@ -146,7 +174,7 @@ class SpacedSeeds:
             hits.selectExpr("*", f"{bits('IS NOT NULL')} AS inside", f"{bits('IS TRUE')} AS equal")
             .selectExpr("*", f"explode(sequence(0, {self._reach})) AS shift")
             .where(f"{in_window('inside')} = width AND {in_window('equal')} >= width - {allowed}")
-            .selectExpr("row_key", "item_id", f"at + shift - {self._reach} AS start")
+            .selectExpr("row_key", "items", "width", f"at + shift - {self._reach} AS start")
         )
 
 

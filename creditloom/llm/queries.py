@@ -51,10 +51,11 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether each document holds a passage of the ``benchmark`` table, in how many windows, and of which items."""
+    """Whether each document holds a passage of the ``benchmark`` table, how often, of which items, and how wide."""
     found = SpacedSeeds().scan(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
     items = "concat_ws(',', cast(item_ids AS array<string>)) AS items"
-    return found.selectExpr("doc_id", "contaminated", "bigint(size(starts)) AS n_windows", items)
+    widest = "nvl(array_max(matches.width), 0) AS widest"
+    return found.selectExpr("doc_id", "contaminated", "bigint(size(starts)) AS n_windows", items, widest)
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:

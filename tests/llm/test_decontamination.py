@@ -12,8 +12,9 @@ def benchmark(spark, items):
     return small_table(spark, items, "item_id bigint, text string")
 
 
-@pytest.mark.parametrize("seeds_per_block", [1_000_000, 50])
-def test_every_overlap_within_two_substitutions_is_found(spark, seeds_per_block):
+@pytest.mark.parametrize("filter_words, broadcast", [(1_000_000, "10MB"), (2, "-1")])
+def test_every_overlap_within_two_substitutions_is_found(spark, settings, filter_words, broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast})
     window, long, short, tiny = prose(1, 13).split(), prose(2, 30), prose(3, 8), prose(4, 5)
     items = [(1, " ".join(window)), (2, long), (9, long), (3, short), (4, tiny), (5, None), (None, prose(5, 20))]
     texts = [
@@ -24,11 +25,11 @@ def test_every_overlap_within_two_substitutions_is_found(spark, seeds_per_block)
         *(f"{prose(6, 9)} {long.upper().replace(' ', ', ')}", long[40:], " ".join(long.split()[:10])),
         *(short, f"a {short} b", short.replace(short.split()[-1], "other"), tiny, prose(5, 20), prose(7), None),
     ]
-    found = SpacedSeeds(seeds_per_block=seeds_per_block).scan(table(spark, enumerate(texts)), benchmark(spark, items))
+    found = SpacedSeeds(filter_words=filter_words).scan(table(spark, enumerate(texts)), benchmark(spark, items))
     rows = sorted(found.collect())
     expected = [brute_force.leak_starts(text, [item for _, item in items]) for text in texts]
     assert [(row.starts, row.contaminated) for row in rows] == [(starts, bool(starts)) for starts in expected]
-    assert [row.item_ids for row in rows[77:]] == [[1], [], [], [2], [2], [], [3], [3], [3], [4], [], [], []]
+    assert [row.item_ids for row in rows[77:]] == [[1], [], [], [2, 9], [2, 9], [], [3], [3], [3], [4], [], [], []]
 
 
 def test_short_items_match_whole_and_from_seven_tokens_on_with_one_substitution(spark):
@@ -47,6 +48,16 @@ def test_short_items_match_whole_and_from_seven_tokens_on_with_one_substitution(
     assert bag(SpacedSeeds.unindexed(known)) == bag([(14, "?!"), (15, None)])
 
 
+def test_everyday_phrases_are_reported_but_drop_no_document(spark):
+    items = [(1, "in"), (2, "seldom"), (3, "at the end of the day"), (4, "who sank the purple ferry"), (5, prose(1, 20))]
+    texts = [f"{prose(100 + number)} in at the end of the day" for number in range(30)]
+    texts += ["Seldom seen.", *["Who sank the purple ferry?"] * 25, *(f"{number} {prose(1, 20)}" for number in range(25))]
+    docs, known = table(spark, enumerate(texts)), benchmark(spark, items)
+    assert sorted(row.doc_id for row in SpacedSeeds().drop_contaminated(docs, known).collect()) == list(range(31))
+    first = min(SpacedSeeds().scan(docs, known).collect())
+    assert (first.contaminated, first.item_ids, first.matches) == (False, [1, 3], [(60, 1), (61, 6)])
+
+
 def test_odd_rows(spark, odd_docs):
     passage = prose(1000, 70)
     found = SpacedSeeds().scan(odd_docs, benchmark(spark, [(1, passage)])).select("doc_id", "contaminated")
