@@ -3,7 +3,8 @@
 The word budget is cut into equal blocks. These go to the sources by highest quotients, and each
 source's go to its shards likewise, so that every shard has a whole-number quota. A shard lays its
 documents end to end in a seeded order, is taken whole as often as its quota allows, and fills the
-rest with blocks drawn by seeded hash. Shards are small, so no task ever holds a source's documents.
+rest with blocks drawn by seeded hash. What a source's whole blocks leave of its target is settled by one
+short last block, so a tiny source costs the others nothing. Shards are small, so no task ever holds a source.
 Only the table with a row per source, and each source's with a row per shard, is ranked in one task.
 """
 
@@ -19,8 +20,6 @@ from creditloom.llm.documents import WORD, distinct_rows, row_key, whole_text
 from creditloom.operators.joins import join_lookup
 from creditloom.runtime import checkpoint
 
-# Blocks are made small enough for each source to get this many, which keeps rounding below 1% of its target.
-FEWEST_BLOCKS = 200
 MOST_ROWS_PER_SHARD = 20_000
 COPIES_PER_LOT = 256
 
@@ -52,22 +51,23 @@ def plan_mix(
     sized = docs.select("doc_id", row_key(), F.struct("source").alias("origin"), size)
     units = checkpoint(sized.groupBy(sized.columns).agg(F.count("*").alias("copies")))
     sources = checkpoint(_targets(units, weights, share, max_passes))
-    n_sources, smallest = sources.selectExpr("count(*)", "min(nullif(votes, 0))").first()
-    block = max(min(block_words, int((smallest or block_words * FEWEST_BLOCKS) / FEWEST_BLOCKS)), 1)
-
-    house = F.expr(f"bigint(round(sum(votes) OVER () / {block}))")
-    n_shards = f"greatest(ceil(source_size / {block * shard_blocks}), ceil(source_rows / {MOST_ROWS_PER_SHARD}))"
+    house = F.expr(f"bigint(round(sum(votes) OVER () / {block_words}))")
+    n_shards = f"greatest(ceil(source_size / {block_words * shard_blocks}), ceil(source_rows / {MOST_ROWS_PER_SHARD}))"
     quotas = apportion(sources.withColumn("house", house), [], "origin").selectExpr(
         "origin", "source_size", "target", "exhausted", "seats AS house", f"{n_shards} AS n_shards"
     )
-    lots = _dealt(join_lookup(units, checkpoint(quotas), "origin", lookup_rows=n_sources), seed)
-    shards = lots.groupBy("origin", "shard", "exhausted", "house").agg(F.expr("sum(size * copies) AS votes"))
-    quotas_per_shard = _last_drawn(apportion(shards, ["origin"], "shard"), block, max_passes, seed)
-    return _taken(lots.join(quotas_per_shard, ["origin", "shard"]), block, seed)
+    lots = _dealt(join_lookup(units, checkpoint(quotas), "origin", lookup_rows=sources.count()), seed)
+    shards = lots.groupBy("origin", "shard", "target", "exhausted", "house").agg(F.expr("sum(size * copies) AS votes"))
+    quotas_per_shard = _last_drawn(apportion(shards, ["origin"], "shard"), block_words, max_passes, seed)
+    return _taken(lots.join(quotas_per_shard, ["origin", "shard"]), block_words, seed)
 
 
 def mixed_texts(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: a row for each pass or excerpt, with its ``text``, its ``epoch`` from 0, and its ``n_words``."""
+    """The mix itself: a row for each pass or excerpt, with its ``text``, its ``epoch`` from 0, and its ``n_words``.
+
+    A text of which nothing is taken, such as a null or empty one, has no row. Repeated rows each give their own.
+    Other columns are left out, whatever their names, and an empty plan gives no rows.
+    """
     texts = distinct_rows(docs.select("doc_id", whole_text().alias("text"))).select("row_key", "row.text")
     spaced_words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
     whole = "transform(array_repeat(text, passes), (piece, epoch) -> struct(piece, epoch, size))"
@@ -148,14 +148,20 @@ def _priority(number: str, block: int, seed: int) -> str:
 
 
 def _last_drawn(shards: DataFrame, block: int, max_passes: int, seed: int) -> DataFrame:
-    """Each shard's quota as whole ``passes`` and the priority of the last block drawn beyond them, null for none."""
+    """Each shard's quota as whole ``passes``, and the priority and ``last_words`` of the last block drawn beyond them.
+
+    The priority is null if none is drawn. A source's largest shard makes up for the rounding of its target.
+    """
     all_blocks = f"transform(sequence(0, shard_size DIV {block}), number -> {_priority('number', block, seed)})"
+    is_largest = "row_number() OVER (PARTITION BY origin ORDER BY votes DESC, shard) = 1"
+    rounding = f"IF({is_largest}, bigint(round(target)) - house * {block}, 0)"
     return (
         shards.selectExpr("*", "greatest(votes, 1) AS shard_size", f"{max_passes} * votes AS most")
-        .selectExpr("*", f"IF(exhausted, most, least(seats * {block}, most)) AS quota")
+        .selectExpr("*", f"IF(exhausted, most, greatest(least(seats * {block} + {rounding}, most), 0)) AS quota")
         .selectExpr(
             *("origin", "shard", "shard_size", "int(quota DIV shard_size) AS passes"),
-            f"get(sort_array({all_blocks}), int(round(quota % shard_size / {block})) - 1) AS last_drawn",
+            f"get(sort_array({all_blocks}), int(ceil(quota % shard_size / {block})) - 1) AS last_drawn",
+            f"pmod(quota % shard_size - 1, {block}) + 1 AS last_words",
         )
     )
 
@@ -163,23 +169,25 @@ def _last_drawn(shards: DataFrame, block: int, max_passes: int, seed: int) -> Da
 def _taken(lots: DataFrame, block: int, seed: int) -> DataFrame:
     """Line up each shard's rows, and give each the stretches of its words that lie in drawn blocks."""
 
-    def is_drawn(number: str) -> str:
-        return f"{_priority(number, block, seed)} <= last_drawn"
+    def is_drawn(number: str, comparison: str = "<=") -> str:
+        return f"{_priority(number, block, seed)} {comparison} last_drawn"
 
-    def edges(neighbour: str, outermost: str) -> str:
-        """The drawn blocks of a text that are its outermost or whose neighbour on that side is not drawn."""
-        is_edge = f"number = {outermost} OR NOT {is_drawn(neighbour)}"
+    def edges(outermost: str, earlier: str, later: str) -> str:
+        """The drawn blocks of a text that are its outermost, or that no taken word adjoins on that side."""
+        is_edge = f"number = {outermost} OR NOT ({is_drawn(earlier, '<')} AND {is_drawn(later)})"
         return f"filter(sequence(first, last), number -> size > 0 AND {is_drawn('number')} AND ({is_edge}))"
 
     in_line = Window.partitionBy("origin", "shard").orderBy("draw", "row_key").rowsBetween(Window.unboundedPreceding, 0)
-    bounds = f"greatest(low * {block} - place, 0) AS start, least((high + 1) * {block} - place, size) AS end"
-    lows, highs = edges("number - 1", "first"), edges("number + 1", "last")
+    end = f"high * {block} + IF({is_drawn('high', '=')}, last_words, {block})"
+    bounds = f"greatest(low * {block} - place, 0) AS start, least({end} - place, size) AS end"
+    lows, highs = edges("first", "number - 1", "number"), edges("last", "number", "number + 1")
+    stretches = f"zip_with({lows}, {highs}, (low, high) -> struct({bounds}))"
     return (
         lots.withColumn("lot_end", F.sum(F.col("size") * F.col("copies")).over(in_line))
         .selectExpr("*", "explode(sequence(1, copies)) AS copy")
         .selectExpr("*", "lot_end - copy * size AS place")
         .selectExpr("*", f"place DIV {block} AS first", f"(place + size - 1) DIV {block} AS last")
-        .selectExpr("*", f"zip_with({lows}, {highs}, (low, high) -> struct({bounds})) AS excerpts")
+        .selectExpr("*", f"filter({stretches}, stretch -> stretch.start < stretch.end) AS excerpts")
         .selectExpr(
             *("doc_id", "row_key", "origin.source", "shard", "size", "source_size", "target", "passes", "excerpts"),
             "aggregate(excerpts, passes * size, (total, excerpt) -> total + excerpt.end - excerpt.start) AS taken",

@@ -42,7 +42,7 @@ def test_shards_and_copies_meet_the_targets_however_the_rows_are_partitioned(spa
     rows += [(7, prose(7, 9), "s1")] * 700
 
     def planned(docs, **options):
-        return plan_mix(docs, cyclic_weights(docs), shard_blocks=100, **options).collect()
+        return plan_mix(docs, cyclic_weights(docs), block_words=8, shard_blocks=100, **options).collect()
 
     plan = planned(table(spark, rows))
     assert_meets_targets(plan, rows)
@@ -62,6 +62,26 @@ def test_mixed_texts_hold_the_planned_words_and_unweighted_sources_give_none(spa
     assert taken.total() == pytest.approx(9_000, rel=0.01)
 
 
+def test_a_tiny_source_gets_one_short_block_and_leaves_the_others_their_whole_ones(spark):
+    rows = [(number, prose(number, 7 * number), "ab"[number % 2]) for number in range(1, 60)] + [(99, prose(99), "tiny")]
+    weights = {"a": 3.0, "b": 2.0, "tiny": 0.002}
+    weighted = small_table(spark, weights.items(), "source string, weight double")
+    plan = plan_mix(table(spark, rows), weighted, block_words=100).selectExpr("*", "xxhash64(42, row_key, 0L) AS draw")
+    in_line = sorted(plan.collect(), key=lambda row: row.draw)
+    assert {row.shard for row in in_line} == {0}
+
+    for source, weight in weights.items():
+        own = [row for row in in_line if row.source == source]
+        words = [(row.doc_id, place) for row in own for place in range(row.size)]
+        passes, rest = divmod(round(sum(row.size for row in in_line) * weight / sum(weights.values())), len(words))
+        order = spark.range(len(words) // 100).selectExpr(f"xxhash64(42, '{source}', 0L, id)", "id").collect()
+        blocks = [*(number for _, number in sorted(order)), len(words) // 100]
+        drawn = [word for number in blocks for word in words[100 * number : 100 * number + 100]][:rest]
+        assert bag((row.doc_id, place) for row in own for part in row.excerpts for place in range(*part)) == bag(drawn)
+        extra = Counter(doc_id for doc_id, _ in drawn)
+        assert [row.taken for row in own] == [passes * row.size + extra[row.doc_id] for row in own]
+
+
 def test_empty_table_and_empty_texts(spark, no_docs):
     assert not bag(plan_mix(no_docs, cyclic_weights(no_docs)))
     blank = table(spark, [(1, None), (2, " ")])
