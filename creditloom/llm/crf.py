@@ -11,9 +11,7 @@ from creditloom.llm.arrays import run_of_item
 from creditloom.llm.optimiser import minimise
 
 UNLABELLED = -1
-# Training cuts sequences into pieces of this length, so that all pieces advance side by side.
-PIECE_LENGTH = 32
-FIT_STEPS = 60
+TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -25,19 +23,17 @@ class ChainCrf:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, penalty: float) -> ChainCrf:
-        """Maximise the likelihood of the given labels, summed over both labels of each ``UNLABELLED`` item."""
-        place = (np.arange(len(labels)) - bounds[run_of_item(bounds)]) % PIECE_LENGTH
-        followers = [np.flatnonzero(place == step) for step in range(1, PIECE_LENGTH)]
-        allowed = np.column_stack([labels != 1, labels != 0])
+        """Maximise the likelihood of whole sequences, summed over both labels of each ``UNLABELLED`` item."""
+        is_linked, allowed = np.diff(run_of_item(bounds)) == 0, np.array([labels != 1, labels != 0])
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             half_scores = np.clip(features @ point[4:] / 2, -100, 100)
-            potentials, links = np.exp(np.outer(half_scores, [-1, 1])), np.exp(point[:4].reshape(2, 2))
-            free, held = (_expectations(each, links, followers) for each in (potentials, potentials * allowed))
+            potentials, links = np.exp(np.outer([-1, 1], half_scores)), np.exp(point[:4].reshape(2, 2))
+            free, held = (_expectations(each, links, is_linked) for each in (potentials, potentials * allowed))
             log_ratio, ones, pairs = (whole - part for whole, part in zip(free, held))
             return log_ratio + penalty * (point @ point) / 2, np.append(pairs, ones @ features) + penalty * point
 
-        fitted = minimise(objective, np.zeros(4 + features.shape[1]), FIT_STEPS)
+        fitted = minimise(objective, np.zeros(4 + features.shape[1]), TOLERANCE)
         return cls(fitted[4:], fitted[:4].reshape(2, 2))
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -56,16 +52,36 @@ class ChainCrf:
         return np.array(labels, bool)
 
 
-def _expectations(potentials: np.ndarray, links: np.ndarray, followers: list[np.ndarray]) -> tuple:
-    """Forward and backward: the log partition sum, each item's chance of label 1, and the expected transitions."""
-    forward, backward, pairs = potentials.copy(), np.ones_like(potentials), np.zeros((2, 2))
-    for items in followers:
-        before = forward[items - 1]
-        forward[items] *= before @ links / (before @ np.ones((2, 1)))
-    scales = forward @ np.ones((2, 1))
-    forward /= scales
-    for items in reversed(followers):
-        ahead = potentials[items] * backward[items] / scales[items]
-        backward[items - 1] = ahead @ links.T
-        pairs += forward[items - 1].T @ ahead * links
-    return np.log(scales).sum(), (forward * backward)[:, 1], pairs
+def _expectations(potentials: np.ndarray, links: np.ndarray, is_linked: np.ndarray) -> tuple:
+    """Forward and backward: the log partition sum, each item's chance of label 1, and the expected transitions.
+
+    ``potentials`` has a line per label, and ``is_linked`` tells which items share a sequence with the next.
+    """
+    between = np.where(is_linked, links[:, :, None], 1)
+    forward = _filtered(potentials, between)
+    backward = _filtered(potentials[:, ::-1], between.swapaxes(0, 1)[:, :, ::-1])[:, ::-1]
+    arriving = np.hstack([np.ones((2, 1)), (forward[:, None, :-1] * between).sum(axis=0)])
+    singles, pairs = arriving * backward, forward[:, None, :-1] * between * backward[None, :, 1:]
+    log_partition = np.log((arriving * potentials).sum(axis=0)).sum()
+    return log_partition, singles[1] / singles.sum(axis=0), pairs @ (is_linked / pairs.sum(axis=(0, 1)))
+
+
+def _filtered(potentials: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The chances of each item's labels, given the items up to it."""
+    steps = np.dstack([np.ones((2, 2, 1)), between]) * (potentials / potentials.sum(axis=0))
+    reached = _running_products(steps).sum(axis=0)
+    return reached / reached.sum(axis=0)
+
+
+def _running_products(steps: np.ndarray) -> np.ndarray:
+    """The products, up to a factor, of all 2 x 2 matrices so far. Pairing neighbours halves their number each time."""
+
+    def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        multiplied = left[:, :1] * right[:1] + left[:, 1:] * right[1:]
+        return multiplied / multiplied.sum(axis=(0, 1))
+
+    running, n = steps.copy(), steps.shape[2]
+    if n > 1:
+        running[..., 1::2] = _running_products(product(steps[..., : n - 1 : 2], steps[..., 1::2]))
+        running[..., 2::2] = product(running[..., 1 : n - 1 : 2], steps[..., 2::2])
+    return running

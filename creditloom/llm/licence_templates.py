@@ -12,9 +12,9 @@ FRAMES = (
 
 # The names and SPDX identifiers of the licences of each family.
 NAMES = {
-    "MIT": ("MIT License", "MIT licence", "Expat License"),
+    "MIT": ("MIT License", "MIT licence", "MIT-style license", "Expat License"),
     "Apache": ("Apache License, Version 2.0", "Apache 2.0 license", "Apache Software License"),
-    "BSD": ("BSD License", "BSD 3-Clause License", "2-clause BSD licence"),
+    "BSD": ("BSD License", "BSD 3-Clause License", "2-clause BSD licence", "BSD-style license"),
     "GPL": ("GNU General Public License, version 3", "GNU General Public License, version 2", "GNU GPL", "GPLv3"),
     "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL"),
     "AGPL": ("GNU Affero General Public License, version 3", "GNU AGPL", "AGPLv3"),
@@ -79,17 +79,57 @@ PASSAGES = {
     ),
 }
 
+# Common choices between two licences.
+CHOICES = {
+    "MIT OR Apache-2.0": ("MIT", "Apache"),
+    "Apache-2.0 OR MIT": ("Apache", "MIT"),
+    "GPL-2.0 OR BSD-3-Clause": ("GPL", "BSD"),
+    "Unlicense OR MIT": ("public-domain", "MIT"),
+}
+
+# The words by which a notice names each family. Of two that overlap, the longer counts.
+KEYWORDS = {
+    "MIT": ("mit", "expat"),
+    "Apache": ("apache",),
+    "BSD": ("bsd",),
+    "GPL": ("gnu general public", "gpl", "gplv2", "gplv3"),
+    "LGPL": ("lesser general public", "library general public", "lgpl", "lgplv2", "lgplv3"),
+    "AGPL": ("affero", "agpl", "agplv3"),
+    "MPL": ("mozilla public", "mpl"),
+    "CC-BY": ("commons attribution", "cc by"),
+    "CC-BY-SA": ("commons attribution sharealike", "commons attribution share alike", "cc by sa"),
+    "CC-BY-ND": ("commons attribution noderivatives", "commons attribution noderivs", "cc by nd"),
+    "CC-BY-NC": ("commons attribution noncommercial", "commons attribution non commercial", "cc by nc"),
+    "public-domain": ("cc0", "unlicense", "public domain"),
+}
+# The family of notices that grant nothing. They often stand beside one that does.
+RESERVATION = "proprietary"
+
 TEMPLATES = [
+    *((family, choice) for choice, families in CHOICES.items() for family in families),
     *((family, frame.format(name)) for family, names in NAMES.items() for name in names for frame in FRAMES),
     *((family, f"SPDX-License-Identifier: {name}") for family, names in IDENTIFIERS.items() for name in names),
     *((family, passage) for family, passages in PASSAGES.items() for passage in passages),
 ]
 
-# Notices of licences outside the families, and made-up sentences that use the same words for other things.
-OTHER_LICENCES = ("Zlib License", "Artistic License, Version 2.0", "Eclipse Public License 1.0", "Open Font Licence")
+# Stands for any word that the model does not know.
+ANY_WORD = "anyword"
+# Licences outside the families. Their notices are examples of the unknown class.
+OTHER_LICENCES = (
+    *("Zlib License", "Artistic License, Version 2.0", "Eclipse Public License 1.0", "Open Font Licence"),
+    *("ISC License", "Boost Software License, Version 1.0", "European Union Public Licence v. 1.2"),
+    *("Microsoft Public License", "Open Database License", "Academic Free License, version 3.0"),
+    *("GNU All-Permissive License", "Server Side Public License, version 1", "Python Software Foundation License"),
+    *("Open Government Licence v3.0", "Free Art License 1.3", "Common Development and Distribution License"),
+)
+UNHEARD_OF = tuple(
+    name.format(ANY_WORD)
+    for name in ("{} License", "{} Public License, v. 2.0", "GNU {0} {0} License", "{} License, Version 2.0", "{} 4.0")
+)
+# Made-up sentences that use the same words for other things.
 NEAR_MISSES = (
-    *(frame.format(name) for name in OTHER_LICENCES for frame in FRAMES),
-    "SPDX-License-Identifier: Zlib",
+    f"SPDX-License-Identifier: {ANY_WORD}",
+    f"SPDX-License-Identifier: {ANY_WORD}-2.0",
     "She studied at MIT and was released from the team under protest",
     "The Apache moved camp under the terms of the treaty",
     "Install version 2.0 of the Apache web server on BSD or GNU systems",

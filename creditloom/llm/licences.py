@@ -1,15 +1,18 @@
 """Licence scans: a trained paragraph classifier whose predictions are confirmed against templates.
 
 A multinomial logistic regression on the words and word pairs of a paragraph names its licence family,
-or ``unknown``. A prediction is confirmed if the paragraph holds most of the words and word pairs of
-one of that family's templates. Scanning is one pass over the texts without a shuffle.
+or ``unknown``. All words that it has never seen count as one more word, so it notices a strange name
+where a known one should stand. A prediction is confirmed if the paragraph holds most of the words and word
+pairs of one of that family's templates, its name included. Scanning is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +23,25 @@ from creditloom.llm.arrays import bounds_of, byte_strings, distinct, run_of_item
 from creditloom.llm.documents import per_text, report
 from creditloom.llm.fitting import sample_texts
 from creditloom.llm.layout import terminated, word_edges
-from creditloom.llm.licence_templates import NEAR_MISSES, TEMPLATES
-from creditloom.llm.optimiser import minimise
+from creditloom.llm.licence_templates import (
+    ANY_WORD,
+    FRAMES,
+    KEYWORDS,
+    NEAR_MISSES,
+    OTHER_LICENCES,
+    RESERVATION,
+    TEMPLATES,
+    UNHEARD_OF,
+)
+from creditloom.llm.optimiser import minimise, sigmoid
 
 UNKNOWN = "unknown"
 # A line of this many bytes that ends in mid-sentence has been wrapped, and its paragraph goes on.
 WRAPPED_LINE_BYTES = (40, 100)
 VARIANTS_PER_FAMILY = 300
 LOST_WORD_SHARE = 0.04
-FIT_STEPS = 80
+TWO_NOTICE_SHARE = 0.2
+TOLERANCE = 1e-4
 
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 _FINDINGS = (
@@ -60,14 +73,17 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Ngrams:
-    """A fixed set of words and word pairs. A word is coded as its number, a pair as a larger one."""
+    """A fixed set of words and word pairs. A word is coded as its number, a pair as a larger one.
+
+    Word 0 is ``ANY_WORD``, which stands for all others and counts only in a pair with a known word.
+    """
 
     words: pa.Array
     codes: np.ndarray
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> Ngrams:
-        tokens = Tokens(pa.array(texts))
+        tokens = Tokens(pa.array([ANY_WORD, *texts]))
         words = pc.unique(tokens.words)
         return cls(words, distinct(_coded(words, tokens, tokens.text_bytes)[1]))
 
@@ -91,6 +107,7 @@ class LicenceModel:
 
     families: list[str]
     templates: Sequence[tuple[str, str]]
+    keywords: Mapping[str, Sequence[str]]
     ngrams: Ngrams
     shares: np.ndarray
     weights: np.ndarray
@@ -103,6 +120,7 @@ class LicenceModel:
         cls,
         docs: DataFrame,
         templates: Sequence[tuple[str, str]] = TEMPLATES,
+        keywords: Mapping[str, Sequence[str]] = KEYWORDS,
         max_docs: int = 300,
         max_bytes: int = 2**20,
         penalty: float = 0.05,
@@ -110,13 +128,14 @@ class LicenceModel:
     ) -> LicenceModel:
         """Learn the families from noisy variants of their ``templates``, pairs of a family and a notice.
 
-        ``unknown`` is learned from near misses and from the lines, unlike any template, of at most ``max_docs``
-        texts of ``max_bytes`` together; no texts will do, too. A quarter of all examples is held out to
-        calibrate the temperature and the odds of ``unknown``.
+        ``unknown`` is learned from other licences, from near misses, and from the lines, unlike any template, of at
+        most ``max_docs`` texts of ``max_bytes`` together; no texts will do, too. The temperature and the odds of
+        ``unknown`` are calibrated on a quarter of those examples and on half of the other licences, of which the
+        model never sees a word. ``keywords`` are the lower-case words by which a notice names each family.
         """
         families = [UNKNOWN, *dict(templates)]
-        # Blind to the names of other licences, the model must learn that a notice without a known name is unknown.
-        ngrams = Ngrams.of([text for _, text in templates])
+        near_misses = [*_framed([*OTHER_LICENCES[::2], *UNHEARD_OF]), *((UNKNOWN, text) for text in NEAR_MISSES)]
+        ngrams = Ngrams.of([text for _, text in [*templates, *near_misses]])
         shares = np.zeros((len(ngrams.codes), len(templates)), np.float32)
         shares.T[ngrams.in_texts([text for _, text in templates])] = 1
         shares /= shares.sum(axis=0)
@@ -126,23 +145,27 @@ class LicenceModel:
         rows, columns = ngrams.in_texts(lines)
         likeness = np.max([np.bincount(rows, column[columns], len(lines)) for column in shares.T], axis=0)
         prose = [line for line, similarity in zip(lines, likeness) if similarity < cls.min_similarity]
-        examples = _examples(families, [*templates, *((UNKNOWN, text) for text in NEAR_MISSES)], prose, seed)
+        examples = _examples(families, [*templates, *near_misses], prose, seed)
 
         held_out, train = examples[: len(examples) // 4], examples[len(examples) // 4 :]
         weights, biases = _regression(ngrams, train, len(families), penalty)
-        labels, texts = zip(*held_out)
+        labels, texts = zip(*held_out, *_examples([UNKNOWN], _framed(OTHER_LICENCES[1::2]), [], seed))
         scale, shift = _calibration(_logits(weights, biases, *ngrams.in_texts(texts), len(texts)), np.array(labels))
-        return cls(families, templates, ngrams, shares, scale * weights, scale * biases + shift)
+        return cls(families, templates, keywords, ngrams, shares, scale * weights, scale * biases + shift)
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, its ``notices``, their confirmed ``families`` in order, and its ``licence``.
 
-        A notice is a paragraph that is given a family: its first ``line``, the ``family`` and its
-        ``probability``, the nearest ``template`` and its ``similarity``, and whether that ``confirmed`` it.
-        ``licence`` is the family of the likeliest confirmed notice, the first among equals. Without
-        one, as in a null or empty text, it is ``unknown``.
+        A notice is a family that a paragraph is given: its first ``line``, the ``family`` and its ``probability``
+        against ``unknown``, the nearest ``template`` and its ``similarity``, and whether that ``confirmed`` it.
+        A paragraph has one for its likeliest family and for each further one that is confirmed.
+
+        ``licence`` is the family of the likeliest confirmed notice, the first among equals; any grant outranks
+        a mere reservation of rights. Without one, as in a null or empty text, it is ``unknown``. Repeated rows
+        each get the same result, other columns are ignored, and no rows give none.
         """
-        likeliest = "array_max(transform(confirmed, notice -> struct(notice.probability, -notice.line, notice.family)))"
+        standing = f"struct(notice.family != '{RESERVATION}', notice.probability, -place, notice.family)"
+        likeliest = f"array_max(transform(confirmed, (notice, place) -> {standing}))"
         return (
             report(docs, per_text(self._notices, _FINDINGS))
             .selectExpr("*", "filter(notices, notice -> notice.confirmed) AS confirmed")
@@ -158,41 +181,72 @@ class LicenceModel:
         tokens = Tokens(texts)
         bounds, lines = tokens.paragraphs()
         rows, columns = self.ngrams.present(tokens, bounds)
-        chances = _softmax(_logits(self.weights, self.biases, rows, columns, len(bounds) - 1))
-        predicted = np.flatnonzero(chances[1:].max(axis=0) > self.min_probability)
-        template_families = np.array([family for family, _ in self.templates])
+        logits = _logits(self.weights, self.biases, rows, columns, len(bounds) - 1)
+        odds, paragraph_words = logits[1:] - logits[0], np.searchsorted(tokens.starts, bounds)
+        predicted = np.flatnonzero(sigmoid(odds.max(axis=0)) > self.min_probability)
 
         notices = [[] for _ in range(len(texts))]
         for paragraph, text in zip(predicted, np.searchsorted(tokens.text_bytes, bounds[predicted], "right") - 1):
-            best = 1 + chances[1:, paragraph].argmax()
-            held = columns[slice(*np.searchsorted(rows, [paragraph, paragraph + 1]))]
-            similarities = np.where(template_families == self.families[best], self.shares[held].sum(axis=0), -1)
-            (family, template), similarity = self.templates[similarities.argmax()], round(float(similarities.max()), 5)
-            verdict = similarity, similarity >= self.min_similarity
-            notices[text].append((lines[paragraph], family, chances[best, paragraph], template, *verdict))
+            similarities = self.shares[columns[slice(*np.searchsorted(rows, [paragraph, paragraph + 1]))]].sum(axis=0)
+            named = self._named(tokens.words[paragraph_words[paragraph] : paragraph_words[paragraph + 1]])
+            for rank, number in enumerate(np.argsort(-odds[:, paragraph], kind="stable")):
+                if (probability := sigmoid(odds[number, paragraph])) <= self.min_probability:
+                    break
+                family = self.families[1 + number]
+                template, similarity = self._nearest_template(family, similarities, family in named)
+                if (confirmed := similarity >= self.min_similarity) or not rank:
+                    notices[text].append((lines[paragraph], family, probability, template, similarity, confirmed))
         return {"notices": notices}
 
+    def _nearest_template(self, family: str, similarities: np.ndarray, is_named: bool) -> tuple[str, float]:
+        """A template that names its licence has no similarity at all with a paragraph that does not."""
+        own = np.flatnonzero([name == family for name, _ in self.templates])
+        similarities = similarities[own] * (is_named | ~self._naming_templates[own])
+        return self.templates[own[similarities.argmax()]][1], round(float(similarities.max()), 5)
+
+    @cached_property
+    def _naming_templates(self) -> np.ndarray:
+        return np.array([family in self._named(Tokens(pa.array([text])).words) for family, text in self.templates])
+
+    def _named(self, words: pa.Array) -> set[str]:
+        """The families whose keywords stand among the words."""
+        families = {keyword.encode(): family for family, own in self.keywords.items() for keyword in own}
+        longest_first = b"|".join(map(re.escape, sorted(families, key=len, reverse=True)))
+        found = re.findall(rb"(?<!\S)(?:%s)(?!\S)" % longest_first, b" ".join(words.to_pylist()))
+        return {families[keyword] for keyword in found if keyword}
+
 
 def _coded(words: pa.Array, tokens: Tokens, byte_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stretch and the code of every occurrence of one of the words, or of two of them in a row."""
-    numbers = pc.index_in(tokens.words, words).fill_null(-1).to_numpy()
-    places = np.flatnonzero(numbers >= 0)
-    rows, numbers = run_of_item(np.searchsorted(tokens.starts[places], byte_bounds)), numbers[places].astype(np.int64)
-    pairs = np.flatnonzero((np.diff(places) == 1) & (np.diff(rows) == 0))
-    return np.append(rows, rows[pairs]), np.append(numbers, (numbers[pairs] + 1) * len(words) + numbers[pairs + 1])
+    """The stretch and the code of every known word, and of every pair in a row with at least one."""
+    numbers = pc.index_in(tokens.words, words).fill_null(0).to_numpy().astype(np.int64)
+    rows, known = run_of_item(np.searchsorted(tokens.starts, byte_bounds)), numbers > 0
+    pairs = np.flatnonzero((known[:-1] | known[1:]) & (np.diff(rows) == 0))
+    pair_codes = (numbers[pairs] + 1) * len(words) + numbers[pairs + 1]
+    return np.append(rows[known], rows[pairs]), np.append(numbers[known], pair_codes)
+
+
+def _framed(licences: Sequence[str]) -> list[tuple[str, str]]:
+    return [(UNKNOWN, frame.format(name)) for name in licences for frame in FRAMES]
 
 
 def _examples(
     families: list[str], notices: list[tuple[str, str]], prose: list[str], seed: int
 ) -> list[tuple[int, str]]:
-    """Shuffled pairs of a family's number and a paragraph: the prose, and notices that lose words or sit in prose."""
+    """Shuffled pairs of a family's number and a paragraph: the prose, and notices that lose words or sit in prose.
+
+    Some paragraphs hold the notices of two families, and are examples of both.
+    """
     draws, examples = random.Random(seed), [(0, line) for line in ["", *prose]]
-    for number, family in enumerate(families):
-        own = [text for name, text in notices if name == family]
-        for variant in range(VARIANTS_PER_FAMILY):
+    by_family = [[text for name, text in notices if name == family] for family in families]
+    for number, own in enumerate(by_family):
+        for variant in range(max(VARIANTS_PER_FAMILY, 8 * len(own))):
             words = [word for word in own[variant % len(own)].split() if draws.random() >= LOST_WORD_SHARE]
             if prose and draws.random() < 0.3:
-                words.insert(0, draws.choice(prose))
+                words.insert(draws.choice([0, len(words)]), draws.choice(prose))
+            if number and draws.random() < TWO_NOTICE_SHARE:
+                other = draws.randrange(1, len(families))
+                words.append(draws.choice(by_family[other]))
+                examples.append((other, " ".join(words)))
             examples.append((number, " ".join(words)))
     draws.shuffle(examples)
     return examples
@@ -226,7 +280,7 @@ def _regression(
         gradient = [np.append(own.sum(), np.bincount(columns, own[rows], len(ngrams.codes))) for own in slopes]
         return loss + penalty * (point @ point) / 2, np.ravel(gradient) + penalty * point
 
-    fitted = minimise(objective, np.zeros(classes * (1 + len(ngrams.codes))), FIT_STEPS).reshape(classes, -1)
+    fitted = minimise(objective, np.zeros(classes * (1 + len(ngrams.codes))), TOLERANCE).reshape(classes, -1)
     return fitted[:, 1:], fitted[:, 0]
 
 
@@ -238,5 +292,5 @@ def _calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndar
         loss, slopes = _cross_entropy(point[0] * logits + point[1] * is_unknown[:, None], labels)
         return loss, np.array([(slopes * logits).sum(), slopes[0].sum()])
 
-    scale, shift = minimise(objective, np.array([1.0, 0.0]), FIT_STEPS)
+    scale, shift = minimise(objective, np.array([1.0, 0.0]))
     return scale, shift * is_unknown

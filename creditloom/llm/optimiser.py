@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections import deque
 from collections.abc import Callable
 
@@ -19,10 +20,24 @@ def log_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]
     return float((np.logaddexp(0, logits) - labels * logits).sum()), sigmoid(logits) - labels
 
 
-def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int) -> np.ndarray:
-    """Take up to ``steps`` steps of L-BFGS (Nocedal, 1980) down a function that returns its value and gradient."""
-    point, (value, gradient), history = start, objective(start), deque(maxlen=REMEMBERED_STEPS)
-    for _ in range(steps):
+class NotConverged(UserWarning):
+    """A fit reached its limit of steps while its objective was still falling."""
+
+
+def minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    start: np.ndarray,
+    tolerance: float = 1e-5,
+    most_steps: int = 2_000,
+) -> np.ndarray:
+    """Run L-BFGS (Nocedal, 1980) down a function that returns its value and gradient.
+
+    It stops when each of its last steps took, on average, less than the share ``tolerance`` off the value,
+    or when no step leads down. If ``most_steps`` come first, it warns with :class:`NotConverged`.
+    """
+    point, (value, gradient) = start, objective(start)
+    history, values = deque(maxlen=REMEMBERED_STEPS), deque(maxlen=REMEMBERED_STEPS)
+    for _ in range(most_steps):
         step = -_scaled_by_curvature(gradient, history)
         while (trial := objective(point + step))[0] > value + 1e-4 * (gradient @ step):
             step = step / 2
@@ -30,9 +45,11 @@ def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start:
                 return point
         if step @ (trial[1] - gradient) > 1e-12:
             history.append((step, trial[1] - gradient))
-        gain, point, (value, gradient) = value - trial[0], point + step, trial
-        if gain <= 1e-7 * abs(value):
-            break
+        values.append(value)
+        point, (value, gradient) = point + step, trial
+        if len(values) == REMEMBERED_STEPS and values[0] - value <= REMEMBERED_STEPS * tolerance * abs(value):
+            return point
+    warnings.warn(f"The fit has not converged in {most_steps} steps.", NotConverged, stacklevel=2)
     return point
 
 

@@ -14,6 +14,8 @@ PROSE = """
     is now retired. Is the water safe to drink? Nobody has tested it lately, so walkers carry their own.
     Der Fluss friert nur in außergewöhnlich kalten Wintern vollständig zu, berichten ältere Anwohner
     übereinstimmend. Les promeneurs préfèrent généralement la rive gauche, plus ombragée. It is worth the trip!
+    If you take your time on this path, you can see all of our valley from the ridge. We get more rain here than
+    any other village, and this gives us the best hay for miles. You may agree, or you may prefer to read by the fire.
 """.split()
 
 FURNITURE = (
@@ -24,12 +26,29 @@ FURNITURE = (
     "Privacy Policy Terms Of Use Cookie Settings Site Map Careers",
     '<div class="footer"> {{ links }} </div>',
 )
+# Sentences that frame a page and look just like prose.
+NOTICES = (
+    "This website uses cookies to give you the best experience.",
+    "We use cookies and similar tools to personalise ads and analyse traffic.",
+    "By continuing to browse this site you agree to our use of cookies.",
+    "Accept all cookies or manage your consent preferences in the settings.",
+    "Subscribe to our newsletter and get the latest updates in your inbox.",
+    "Sign up for the weekly newsletter to receive news and special offers.",
+    "Enter your email address to subscribe. You can unsubscribe at any time.",
+    "Copyright 2019 Example Media. All rights reserved.",
+    "All content on this site is protected by copyright and trademarks belong to their owners.",
+    "Read our privacy policy, cookie policy and terms of service for more information.",
+    "Please enable JavaScript in your browser to view this page.",
+    "Follow us on social media and share this article with your friends.",
+    "Log in or create an account to post a comment.",
+    "Click here to learn more, or contact us for help.",
+)
 LINE_LENGTHS = (2, 4, 7, 12, 20, 40, 80)
 SWITCH_CHANCE = 0.3
 
 
 def made_up_pages(count: int = 200, lines: int = 12, seed: int = 0) -> list[list[tuple[int, str]]]:
-    """Pages of (label, line) in which runs of prose alternate with menus, noise, shouting and stuffed keywords."""
+    """Pages of (label, line) in which runs of prose alternate with notices, menus, noise, shouting and keywords."""
     draws, pages, label = random.Random(seed), [], CONTENT
     for _ in range(count):
         pages.append([])
@@ -42,6 +61,9 @@ def made_up_pages(count: int = 200, lines: int = 12, seed: int = 0) -> list[list
 
 
 def _plain(words: list[str], draws: random.Random) -> str:
+    """Half of the prose is misspelt, so that words which were never seen count as content."""
+    if draws.random() < 0.5:
+        words = [word[0] + word[:0:-1] if word.isalpha() else word for word in words]
     return draws.choice([" ".join(words), f"{' '.join(words[1:]).capitalize().rstrip('.,')}."])
 
 
@@ -49,6 +71,7 @@ def _spoilt(words: list[str], draws: random.Random) -> str:
     return draws.choice(
         [
             draws.choice(FURNITURE),
+            *draws.sample(NOTICES, 3),
             draws.choice([" | ", " > ", " / "]).join(words),
             " ".join(word + draws.choice("#*$%&") * 3 for word in words),
             draws.choice([" ", "!! "]).join(words).upper(),

@@ -69,7 +69,8 @@ class PiiModel:
         A span has ``start`` and exclusive ``end`` in code points, ``kind``, ``certain`` and the model's
         ``probability``. Spans are ordered by start, then as in ``KINDS``. Certain ones all stay, overlapping
         or not. Another is left out if a span covers it; of equal ones the likeliest stays.
-        A null text is redacted to an empty one, without spans.
+        A null text is redacted to an empty one, without spans. Repeated rows each get the same result,
+        other columns are ignored, and no rows give none.
         """
         rows = with_notes(docs.select("doc_id", row_key(), whole_text().alias("text")), self._spans(docs))
 
@@ -111,7 +112,7 @@ def _platt_scaling(logits: np.ndarray, labels: np.ndarray) -> list[float]:
         loss, slopes = log_loss(point[0] * logits + point[1], targets)
         return loss, np.array([slopes @ logits, slopes.sum()])
 
-    return minimise(objective, np.array([1.0, 0.0]), steps=100).tolist()
+    return minimise(objective, np.array([1.0, 0.0])).tolist()
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:

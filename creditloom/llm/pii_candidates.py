@@ -56,6 +56,8 @@ CUES = {
 }
 OTHER_CUES = ("order", "invoice", "isbn", "version", "serial", "tracking", "part", "ticket", "total", "build")
 UNITS = ("usd", "eur", "km", "kg", "bytes", "units", "people")
+# Words that stand before "at" in ordinary sentences about a web site.
+WORDS_BEFORE_AT = ("look", "us", "me", "it", "them", "online", "more", "found", "is", "are", "work", "works", "site")
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -121,7 +123,9 @@ def features() -> dict[str, Column]:
         "luhn": F.length(digits).between(12, 19) & passes_luhn(digits),
         "mod_97": (F.col("kind") == "iban") & _passes_mod_97(F.replace(value, F.lit(" "))),
         "cued": F.coalesce(*(F.when(F.col("kind") == kind, announced(cues)) for kind, cues in CUES.items())),
-        "cued_otherwise": announced(OTHER_CUES),
+        "cued_otherwise": before.rlike(rf"\b(?:{'|'.join(OTHER_CUES)})(?: (?:number|no\.?|id|is|was))*[ :#]*\z"),
+        "plain_address": F.lower(value).rlike(r"^\S+ at \S+$"),
+        "everyday_word": F.lower(value).rlike(rf"^(?:[a-z]+(?:ed|ing|able)|{'|'.join(WORDS_BEFORE_AT)}) at "),
         "has_unit": after.rlike(rf"^ ?(?:{'|'.join(UNITS)})\b"),
         "glued": before.rlike(r"(?:\w-?|\d[.,/])\z") | after.rlike(r"^(?:-?\w|[.,/]\d)"),
     }

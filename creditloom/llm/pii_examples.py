@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm.pii_candidates import CUES, KINDS, OTHER_CUES, UNITS, passes_luhn
+from creditloom.llm.pii_candidates import CUES, KINDS, OTHER_CUES, UNITS, WORDS_BEFORE_AT, passes_luhn
 
 # In the formats, # stands for a digit, ~ for a hexadecimal digit and ? for a letter. The card and
 # account numbers that are written out are published test numbers.
 WILDCARDS = {"#": "0123456789", "~": "0123456789abcdef", "?": "aeioulmnrst"}
 
-# Formats that are personal data unless their context says otherwise.
+# Formats that are personal data. Only those without a check of their own can be explained away by their context.
 DISTINCTIVE = {
     "email": ("?????@??????.com", "???.?????@????.de", "????? [at] ????? [dot] org", "??????(at)?????.net",
               "???? at ??????? dot com", "?????? @ ?????.org"),
@@ -28,7 +28,7 @@ DISTINCTIVE = {
 }
 # Formats that are personal data only after a word that announces it.
 AMBIGUOUS = {
-    "email": ("????? at ?????? dot ?????",),
+    "email": ("????? at ?????? dot ?????", "???? at ???????.com", "???.????? at ?????.org"),
     "ip": ("1##.3##.##.##", "9##.8##.##.#"),
     "card": ("4###############", "################", "5### #### #### ####", "####-####-####-####"),
     "phone": ("##########", "###-####", "### ### ###", "#### ####", "19##-20##", "## ## ## ##"),
@@ -42,7 +42,10 @@ LOOKALIKES = (
     *("978-#-###-#####-#", "~~~~~~~a#########f~~~~~~", "~~~~e##############b~~~", "AB##CDEF####", "~~:~~:~~:~~:~~:~~"),
     *("#" * 22, "#" * 60, " ".join("#" * 25), " ".join(["###"] * 20), " ".join(["#" * 11] * 3)),
 )
-PLAIN_OPENINGS = ("", "see", "it was", "and then", "the", "which is", "or")
+WEB_SITES = [f"{word} at ??????.{end}" for word in ("????ed", "????ing", *WORDS_BEFORE_AT) for end in ("com", "io")]
+SELF_EVIDENT = ("email", "card", "iban")
+# The last few mention something that has a number without announcing one.
+PLAIN_OPENINGS = ("", "see", "it was", "and then", "the", "which is", "or", "send the ticket to", "lost a part? Try")
 LINKS = (" ", ": ", " number ", " is ", " no. ")
 PLAIN_ENDINGS = ("", ".", ", and so on", " for now", " today.", "\nThe end", ") as before")
 
@@ -68,6 +71,7 @@ def made_up_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
     formats = (
         F.when(style == "distinctive", pick_for_kind("format", DISTINCTIVE))
         .when(style == "ambiguous", pick_for_kind("format", AMBIGUOUS))
+        .when(F.col("kind") == "email", pick("format", WEB_SITES))
         .otherwise(pick("format", LOOKALIKES))
     )
     cue = F.when(context == "cue", pick_for_kind("cue", CUES)).when(context == "other cue", pick("cue", OTHER_CUES))
@@ -75,7 +79,8 @@ def made_up_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
     # One random card number in ten has the right check digit, and is then as good as any other.
     is_valid_card = (F.col("kind") == "card") & passes_luhn(F.regexp_replace("value", "[^0-9]", ""))
     is_distinctive = (style == "distinctive") | is_valid_card
-    personal = (style != "lookalike") & ((context == "cue") | (is_distinctive & (context == "plain")))
+    stands_alone = is_distinctive & ((context == "plain") | F.col("kind").isin(*SELF_EVIDENT))
+    personal = (style != "lookalike") & ((context == "cue") | stands_alone)
     span = F.expr("struct(kind, length(before) AS start, length(before) + length(value) AS end)")
     return (
         spark.range(count, numPartitions=4)

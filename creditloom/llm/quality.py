@@ -13,10 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from creditloom.llm.arrays import bounds_of, lists, run_of_item
-from creditloom.llm.documents import per_text, report
+from creditloom.llm.documents import WORD, per_text, report
 from creditloom.llm.fitting import collect_encoded, flatten, sample_texts
 from creditloom.llm.layout import Layout, style_matrix
 from creditloom.llm.optimiser import log_loss, minimise, sigmoid
@@ -91,7 +92,7 @@ class QualityModel:
         max_docs: int = 6_000,
         max_bytes: int = 2**25,
         penalty: float = 0.3,
-        steps: int = 120,
+        tolerance: float = 1e-3,
         seed: int = 0,
     ) -> QualityModel:
         """Learn from at most ``max_docs`` texts, of ``max_bytes`` together, that ``labels`` marks 1 (good) or 0.
@@ -111,20 +112,22 @@ class QualityModel:
             loss, slopes = log_loss(pooling.logits.astype(float), targets)
             return loss + penalty * (point @ point) / 2, pooling.gradient(slopes).flat() + penalty * point
 
-        return cls(start.refilled(minimise(objective, start.flat(), steps)))
+        return cls(start.refilled(minimise(objective, start.flat(), tolerance)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the probability ``score`` of good quality, and each passage's ``attention``, for every row.
 
-        Only the whole text counts. A text without words, null included, is one empty passage.
+        Only the whole text counts. A text without words, null included, is one empty passage and scores 0.
+        Repeated rows each get the same result, other columns are ignored, and no rows give none.
         """
         return report(docs, per_text(self._scores, "score double, attention array<double>"))
 
     def _scores(self, texts: pa.Array) -> dict[str, object]:
         passages, bounds = passage_features(texts)
         pooling = Pooling(self.weights, passages, bounds)
+        scores = sigmoid(pooling.logits) * pc.match_substring_regex(texts, WORD).to_numpy(zero_copy_only=False)
         # Matrix products differ in their last bit with a row's place in the chunk.
-        return {"score": sigmoid(pooling.logits).round(9), "attention": lists(pooling.attention.round(9), bounds)}
+        return {"score": scores.round(9), "attention": lists(pooling.attention.round(9), bounds)}
 
 
 def initial_weights(seed: int) -> Weights:

@@ -1,31 +1,63 @@
 """Quality rules: label each line content or boilerplate, and keep documents that are mostly content.
 
-A conditional random field labels the lines. It learns from the lines of a sample that plain rules
-can label with confidence, and from made-up pages. Lines that the rules leave open, such as
-headings and short sentences, are then decided by their looks and by their neighbours.
+A conditional random field labels the lines by their looks, their words, their place and their neighbours.
+It learns from made-up pages, and from those lines of a sample that plain rules can label with confidence:
+prose is content and noise is boilerplate. So, on request, are lines that many otherwise different texts share.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from creditloom.llm.arrays import lists, run_sums
+from creditloom.llm.arrays import byte_strings, distinct, lists, run_of_item, run_sums
 from creditloom.llm.crf import UNLABELLED, ChainCrf
 from creditloom.llm.documents import per_text, report
 from creditloom.llm.fitting import collect_encoded, flatten, sample_texts
 from creditloom.llm.layout import KIND, Layout, style_matrix
 from creditloom.llm.page_examples import BOILERPLATE, CONTENT, made_up_pages
 
+WORD_BUCKETS = 2**16
+
+_EXAMPLES = "looks array<float>, buckets array<int>, words array<int>, hashes array<bigint>, labels array<tinyint>"
 _FINDINGS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, content_share double, is_content array<boolean>"
 )
 
 
+class LineFeatures:
+    """A matrix with a row per line: its ``looks``, and then its words' hash ``buckets``, which are kept sparse."""
+
+    # Makes NumPy leave a product with an array to this class.
+    __array_ufunc__ = None
+
+    def __init__(self, looks: np.ndarray, buckets: np.ndarray, words: np.ndarray):
+        self.looks, self.buckets, self.words = looks.reshape(len(words), -1), buckets, words
+        self.lines, self.scales = np.repeat(np.arange(len(words)), words), 1 / np.maximum(words, 1)
+        self.shape = (len(words), self.looks.shape[1] + WORD_BUCKETS)
+
+    @classmethod
+    def of(cls, layout: Layout, style: dict[str, np.ndarray]) -> LineFeatures:
+        is_first = np.isin(np.arange(len(style["words"])), layout.text_lines)
+        # The only line of a text is neither its header nor its footer.
+        edges = is_first & ~np.roll(is_first, -1), np.roll(is_first, -1) & ~is_first
+        looks = np.column_stack([style_matrix(style), *edges, np.ones_like(is_first)])
+        return cls(looks, (_checksums(layout.vocabulary) % WORD_BUCKETS)[layout.word_ids], style["words"])
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        by_words = np.bincount(self.lines, weights[-WORD_BUCKETS:][self.buckets], len(self.words))
+        return self.looks @ weights[:-WORD_BUCKETS] + self.scales * by_words
+
+    def __rmatmul__(self, per_line: np.ndarray) -> np.ndarray:
+        by_bucket = np.bincount(self.buckets, np.repeat(self.scales * per_line, self.words), WORD_BUCKETS)
+        return np.append(per_line @ self.looks, by_bucket)
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """The line labeller, and the limits that a document must meet."""
@@ -36,18 +68,27 @@ class QualityRules:
     min_content_share: float = 0.5
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_docs: int = 2_000, max_bytes: int = 2**23, penalty: float = 0.1) -> QualityRules:
-        """Train the labeller on at most ``max_docs`` texts, of ``max_bytes`` together. No texts will do, too."""
-        sample = sample_texts(docs, max_docs, max_bytes)
-        examples = collect_encoded(sample, per_text(_training_lines, "features array<float>, labels array<tinyint>"))
-        (features, _), (labels, bounds) = flatten(examples["features"]), flatten(examples["labels"])
-
+    def fit(
+        cls,
+        docs: DataFrame,
+        max_docs: int = 2_000,
+        max_bytes: int = 2**23,
+        penalty: float = 0.1,
+        common_from: int | None = None,
+    ) -> QualityRules:
+        """Train the labeller on at most ``max_docs`` texts, of ``max_bytes`` together. No texts will do, too.
+
+        A line in ``common_from`` or more of them is taught as boilerplate. That rejects short texts for their
+        footers, so leave it unset where line deduplication follows, which removes only the footers.
+        """
+        sampled = collect_encoded(sample_texts(docs, max_docs, max_bytes), per_text(_examples, _EXAMPLES))
         pages = made_up_pages()
-        layout = Layout(pa.array(["\n".join(line for _, line in page) for page in pages]))
-        bounds = np.append(bounds, len(labels) + layout.text_lines[1:])
-        labels = np.append(labels, [label for page in pages for label, _ in page])
-        features = np.append(features, _line_features(layout.style(layout.line_words))).reshape(len(labels), -1)
-        return cls(ChainCrf.fit(features.astype(float), labels, bounds, penalty))
+        made_up = pa.table(_examples(pa.array(["\n".join(line for _, line in page) for page in pages])))
+        weak_labels = _with_common_lines(sampled, common_from) if common_from else flatten(sampled["labels"])[0]
+        labels = np.append(weak_labels, [label for page in pages for label, _ in page])
+        examples = pa.concat_tables([sampled.select(made_up.column_names).cast(made_up.schema), made_up])
+        (looks, _), (buckets, _), (words, bounds) = (flatten(examples[name]) for name in ("looks", "buckets", "words"))
+        return cls(ChainCrf.fit(LineFeatures(looks.astype(float), buckets, words), labels, bounds, penalty))
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """For every row, ``doc_id`` and the measures and verdict of its whole text.
@@ -59,7 +100,8 @@ class QualityRules:
         - ``is_content`` for each line, and ``content_share``, the share of the words in such lines
         - ``kept``: not failed, and at least ``min_content_share`` is content
 
-        A null or empty text has one line and counts of 0, and is not kept.
+        A null or empty text has one line and counts of 0, and is not kept. A line that could as well be
+        either is content. Repeated rows each get the same result, other columns are ignored, and no rows give none.
         """
         return report(docs, per_text(self._findings, _FINDINGS))
 
@@ -70,7 +112,7 @@ class QualityRules:
     def _findings(self, texts: pa.Array) -> dict[str, object]:
         layout = Layout(texts)
         style = layout.style(layout.line_words)
-        is_content = self.labeller.decode(_line_features(style), layout.text_lines)
+        is_content = self.labeller.decode(LineFeatures.of(layout, style), layout.text_lines)
         words, repeated = np.diff(layout.text_words), run_sums(layout.repeated_words, layout.text_words)
         content_share = run_sums(style["words"] * is_content, layout.text_lines) / np.maximum(words, 1)
         failed = (words < self.min_words) | (100 * repeated > self.max_repeated_percent * words)
@@ -88,20 +130,36 @@ class QualityRules:
         }
 
 
-def _line_features(style: dict[str, np.ndarray]) -> np.ndarray:
-    return np.column_stack([style_matrix(style), np.ones(len(style["words"]), np.float32)])
+def _checksums(strings: pa.Array) -> np.ndarray:
+    """A hash of each string that ignores ASCII case and the punctuation around it."""
+    folded = (string.lower().strip(b" \t\r\n.,;:!?()'\"") for string in strings.to_numpy(zero_copy_only=False))
+    return np.fromiter(map(zlib.crc32, folded), np.int64, len(strings))
 
 
-def _training_lines(texts: pa.Array) -> dict[str, pa.Array]:
+def _examples(texts: pa.Array) -> dict[str, pa.Array]:
     layout = Layout(texts)
     style = layout.style(layout.line_words)
-    features = _line_features(style)
+    features = LineFeatures.of(layout, style)
     return {
-        "features": lists(features.ravel(), layout.text_lines * features.shape[1]),
+        "looks": lists(features.looks.ravel(), layout.text_lines * features.looks.shape[1]),
+        "buckets": lists(features.buckets, layout.text_words),
+        "words": lists(features.words, layout.text_lines),
+        "hashes": lists(_checksums(byte_strings(layout.data, layout.line_bytes)), layout.text_lines),
         "labels": lists(_rule_labels(style), layout.text_lines),
     }
 
 
+def _with_common_lines(sampled: pa.Table, common_from: int) -> np.ndarray:
+    """The rules' labels, but a common line is boilerplate unless its texts hold little else, as near copies do."""
+    (hashes, bounds), (words, _), (labels, _) = (flatten(sampled[name]) for name in ("hashes", "words", "labels"))
+    texts, (_, lines) = run_of_item(bounds), np.unique(hashes, return_inverse=True)
+    holders = np.bincount(distinct(lines * len(bounds) + texts) // len(bounds))
+    is_common = (holders[lines] >= common_from) & (words > 0)
+    common_share = run_sums(words * is_common, bounds) / np.maximum(run_sums(words, bounds), 1)
+    is_framing = np.bincount(lines, common_share[texts]) < 0.5 * np.bincount(lines)
+    return np.where(is_common & is_framing[lines], BOILERPLATE, labels)
+
+
 def _rule_labels(style: dict[str, np.ndarray]) -> np.ndarray:
     """Plain prose is content. Menus, symbol noise, shouting and stuffed keywords are boilerplate."""
     noise = np.maximum.reduce([style["decorated"], style["stuttered"], style["upper"], style["symbol"]])

@@ -27,7 +27,6 @@ NGRAM_LENGTHS = range(3, 11)
 HASH_BITS = 22
 # An odd multiplier near 2^32 divided by the golden ratio.
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
-FIT_STEPS = 200
 # Beyond this many characters, a passage needs more telling n-grams the longer it is.
 DAMPING_LENGTH = 1_000
 # A passage starts every so many characters and is twice as long.
@@ -53,18 +52,17 @@ class ToxicityModel:
         labels: DataFrame,
         max_docs: int = 16_000,
         max_bytes: int = 2**26,
-        max_ngrams: int = 4_096,
         min_chi_square: float = 20.0,
         penalty: float = 1.0,
     ) -> ToxicityModel:
         """Learn from at most ``max_docs`` texts, of ``max_bytes`` together, that ``labels`` marks 1 (toxic) or 0.
 
-        The model uses the ``max_ngrams`` n-grams most tied to the label, among those that reach
-        ``min_chi_square``: chance n-grams would otherwise add up in long texts. Without any label
-        every score is 0.5; with one class only, every score leans to it.
+        The model uses every n-gram whose tie to the label reaches ``min_chi_square``: chance n-grams would
+        otherwise add up in long texts. Without any label every score is 0.5; with one class only, every
+        score leans to it.
         """
         sample = checkpoint(sample_texts(docs, max_docs, max_bytes, labels))
-        ngrams, ratios = _log_count_ratios(sample, max_ngrams, min_chi_square)
+        ngrams, ratios = _log_count_ratios(sample, min_chi_square)
         examples = collect_encoded(sample, per_text(partial(_encode, ngrams), _ENCODED))
         (present, bounds), targets = flatten(examples["ngrams"]), examples["label"].to_numpy()
         (passages, _), (damping, text_bounds) = flatten(examples["passages"]), flatten(examples["damping"])
@@ -81,13 +79,14 @@ class ToxicityModel:
             gradient = np.append(slopes.sum(), np.bincount(columns, values * shares[rows], len(ngrams)))
             return loss + penalty * (point @ point) / 2, gradient + penalty * point
 
-        fitted = minimise(objective, np.zeros(1 + len(ngrams)), FIT_STEPS)
+        fitted = minimise(objective, np.zeros(1 + len(ngrams)))
         return cls(ngrams, ratios, fitted[1:], float(fitted[0]))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability that the text is toxic, for every row.
 
         The worst passage decides. A null or empty text gets the score of one with no telling n-gram.
+        Repeated rows each get the same result, other columns are ignored, and no rows give none.
         """
         return report(docs, per_text(self._scores, "score double"))
 
@@ -98,7 +97,7 @@ class ToxicityModel:
         return {"score": sigmoid(self.intercept + np.maximum.reduceat(evidence, text_bounds[:-1]))}
 
 
-def _log_count_ratios(sample: DataFrame, max_ngrams: int, min_chi_square: float) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(sample: DataFrame, min_chi_square: float) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams to use, and the log of each one's share among toxic texts over its share among the rest."""
     n, toxic_share = sample.agg(F.count("*"), F.avg("label")).first()
     if not n or toxic_share in (0, 1):
@@ -116,8 +115,8 @@ def _log_count_ratios(sample: DataFrame, max_ngrams: int, min_chi_square: float)
         F.log((toxic + 1) / all_toxic / ((clean + 1) / all_clean)).alias("ratio"),
         F.round(F.try_divide((toxic - (toxic + clean) * toxic_share) ** 2, variance), 6).alias("chi_square"),
     )
-    best = ranked.where(F.col("chi_square") >= min_chi_square).orderBy(F.desc("chi_square"), "ngram").limit(max_ngrams)
-    chosen = best.toArrow().sort_by("ngram")
+    # There are no more rows than hash values.
+    chosen = ranked.where(F.col("chi_square") >= min_chi_square).toArrow().sort_by("ngram")
     return chosen["ngram"].to_numpy(), chosen["ratio"].to_numpy()
 
 

@@ -1,12 +1,17 @@
+import math
+from collections import Counter
+from functools import reduce
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from creditloom.llm.fitting import sample_texts
-from creditloom.llm.optimiser import log_loss
+from creditloom.llm.optimiser import NotConverged, log_loss, minimise
 from creditloom.llm.quality import Pooling, QualityModel, initial_weights, passage_features
 from creditloom.llm.queries import DECISION_THRESHOLD
-from creditloom.llm.toxicity import ToxicityModel
+from creditloom.llm.toxicity import NGRAM_LENGTHS, ToxicityModel
 from creditloom.runtime import small_table
 from tests.llm.made_up_corpus import bag, junk, odd_rows, prose, table
 
@@ -31,6 +36,55 @@ def test_attention_gradient_matches_finite_differences():
     assert gradient.flat() == pytest.approx(numeric, abs=1e-6)
 
 
+def test_a_fit_that_runs_out_of_steps_says_so():
+    def bowl(point):
+        return 1 + np.arange(1, 51) @ point**2, 2 * np.arange(1, 51) * point
+
+    assert minimise(bowl, np.ones(50)) == pytest.approx(np.zeros(50), abs=1e-3)
+    with pytest.warns(NotConverged):
+        minimise(bowl, np.ones(50), most_steps=12)
+
+
+def test_quality_scores_match_a_plain_network(spark):
+    texts, weights = [prose(1, 200), f"{prose(2)} {junk(2, 100)}", "One.", None, " "], initial_weights(3)
+    for text, row in zip(texts, sorted(QualityModel(weights).score(table(spark, enumerate(texts))).collect())):
+        passages, _ = passage_features(pa.array([text or ""]))
+        assert len(passages) == max(math.ceil(len((text or "").split()) / 48), 1)
+        encoded = [np.tanh(passage @ weights.encoder + weights.encoder_bias) for passage in passages]
+        gated = [np.tanh(own @ weights.content) / (1 + np.exp(-own @ weights.gate)) for own in encoded]
+        raised = [math.exp(own @ weights.attention) for own in gated]
+        logit = np.average(encoded, axis=0, weights=raised) @ weights.classifier + weights.classifier_bias[0]
+        assert row.attention == pytest.approx([own / sum(raised) for own in raised])
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit)) if (text or "").strip() else 0)
+
+
+def test_toxicity_ratios_and_scores_match_plain_counting(spark):
+    def ngrams(text, start=0, end=None):
+        padded, found = f" {text.lower()} ".replace("\n", " "), set()
+        for first, length in product(range(len(padded))[start:end], NGRAM_LENGTHS):
+            if len(ngram := padded[first : first + length]) == length and " " not in ngram[1:-1]:
+                found.add(reduce(lambda mixed, letter: (mixed ^ ord(letter)) * 0x9E3779B1 % 2**32, ngram, 0) >> 10)
+        return found
+
+    rows = [(n, f"{prose(n, 9)} {INSULTS[n % 3] * (n % 4 == 0)}") for n in range(160)]
+    model = ToxicityModel.fit(table(spark, rows), labels(spark, [(n, int(n % 4 == 0)) for n in range(160)]))
+    toxic, clean = (Counter(g for n, text in rows if (n % 4 == 0) == side for g in ngrams(text)) for side in (True, False))
+    both = toxic + clean
+    telling = [g for g, n in sorted(both.items()) if n < 160 and (toxic[g] - n / 4) ** 2 >= 20 * n * (1 - n / 160) * 3 / 16]
+    evenness = (clean.total() + len(both)) / (toxic.total() + len(both))
+    assert list(model.ngrams) == telling
+    assert model.ratios == pytest.approx([math.log((toxic[g] + 1) / (clean[g] + 1) * evenness) for g in telling])
+
+    weights = dict(zip(telling, model.ratios * model.coefficients))
+    texts = ["", prose(1), "Grumbox!", f"{prose(2, 700)} twerply {prose(3, 900)} snarkwit grumbox {prose(4, 100)}"]
+    for text, (_, score) in zip(texts, sorted(model.score(table(spark, enumerate(texts))).collect())):
+        worst = max(
+            sum(weights.get(g, 0) for g in ngrams(text, start, start + 4_000)) / (1 + min(len(text) - start, 4_000) / 1_000) ** 0.5
+            for start in range(0, max(len(text) + 2 - 2_000, 1), 2_000)
+        )
+        assert score == pytest.approx(1 / (1 + math.exp(-model.intercept - worst)))
+
+
 def test_attention_finds_the_one_passage_that_spoils_a_document(spark):
     def text(number):
         passages = [prose(10 * number + place, 48) for place in range(5)]

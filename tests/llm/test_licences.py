@@ -1,8 +1,12 @@
+import math
+import re
 import textwrap
+from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 
-from creditloom.llm.licence_templates import PASSAGES
+from creditloom.llm.licence_templates import FRAMES, NAMES, PASSAGES, TEMPLATES
 from creditloom.llm.licences import LicenceModel
 from tests.llm.made_up_corpus import bag, odd_rows, prose, table
 
@@ -20,6 +24,12 @@ NOTICES = {
     "He lost his fishing licence under the new rules.": "unknown",
     "MIT released a study of the general public.": "unknown",
     "Licensed under the Frobnitz License, Version 2.0.": "unknown",
+    "Distributed under the terms of the Eclipse Public License, v. 2.0": "unknown",
+    "This manual is licensed under the GNU Free Documentation License, version 1.3.": "unknown",
+    "This Source Code Form is subject to the terms of the Netscape Public License, v. 1.1": "unknown",
+    "All rights reserved.\nLicensed under the MIT License.": "MIT",
+    f"Copyright (c) 2009 The Authors. All rights reserved.\n\n{PASSAGES['BSD'][0]}:": "BSD",
+    "Copyright 2011 The Authors. All rights reserved. Use of this source code is governed by a BSD-style license.": "BSD",
 }
 
 
@@ -43,11 +53,49 @@ def test_wrapped_and_late_notices_are_located(spark, model):
 
 
 def test_a_prediction_unlike_every_template_is_not_confirmed(spark, model):
-    (row,) = model.scan(table(spark, [(1, "We argued about the GNU Affero AGPL all night.")])).collect()
-    assert row.licence == "unknown"
+    docs = table(spark, [(1, "We argued about the GNU Affero AGPL all night.")])
+    (row,) = replace(model, min_probability=0.001).scan(docs).collect()
+    assert row.licence == model.scan(docs).first().licence == "unknown"
     assert [(notice.family, notice.confirmed) for notice in row.notices] == [("AGPL", False)]
 
 
+def test_a_choice_gives_both_families_and_the_first_of_equal_notices_decides(spark, model):
+    texts = ["MIT OR Apache-2.0", "SPDX-License-Identifier: MIT OR Apache-2.0", "SPDX-License-Identifier: MPL-2.0 OR MIT"]
+    found = [row.families for row in sorted(model.scan(table(spark, enumerate(texts))).collect())]
+    assert found == [["Apache", "MIT"], ["Apache", "MIT"], ["MIT", "MPL"]]
+
+    certain = replace(model, weights=100 * model.weights, biases=100 * model.biases)
+    notices = ["Released under the MIT License.", "Released under the BSD License."]
+    docs = table(spark, enumerate(["\n".join(notices), "\n".join(notices[::-1])]))
+    assert [row.licence for row in sorted(certain.scan(docs).collect())] == ["MIT", "BSD"]
+
+
+@pytest.mark.parametrize("left_out", [list(NAMES)[start::3] for start in range(3)])
+def test_families_left_out_of_training_are_unknown(spark, no_docs, left_out):
+    model = LicenceModel.fit(no_docs, [template for template in TEMPLATES if template[0] not in left_out])
+    notices = [frame.format(name) for family in left_out for name in NAMES[family] for frame in FRAMES]
+    assert model.scan(table(spark, enumerate(notices))).where("licence = 'unknown'").count() >= 0.9 * len(notices)
+
+
+def test_probabilities_and_similarities_match_a_plain_scorer(spark, model):
+    numbers = {word.decode(): number for number, word in enumerate(model.ngrams.words.to_pylist())}
+    columns = {code: column for column, code in enumerate(model.ngrams.codes.tolist())}
+
+    def present(text):
+        words = [numbers.get(word, 0) for word in re.findall("[a-z0-9©]+", text.lower())]
+        codes = {*words, *((first + 1) * len(numbers) + second for first, second in pairwise(words))}
+        return {columns[code] for code in codes & columns.keys()}
+
+    texts = [notice for notice in NOTICES if "\n" not in notice]
+    for text, row in zip(texts, sorted(model.scan(table(spark, enumerate(texts))).collect())):
+        logits = dict(zip(model.families, model.biases + model.weights[:, list(present(text))].sum(axis=1)))
+        assert [*(notice.family for notice in row.notices), "unknown"][0] == max(logits, key=logits.get)
+        for notice in row.notices:
+            assert notice.probability == pytest.approx(1 / (1 + math.exp(logits["unknown"] - logits[notice.family])))
+            shared = len(present(text) & present(notice.template)) / len(present(notice.template))
+            assert notice.similarity == pytest.approx(shared, abs=1e-4) or not notice.confirmed
+
+
 def test_odd_rows_and_empty_tables(spark, model, odd_docs, no_docs):
     assert bag(model.scan(odd_docs)) == bag([(row[0], "unknown", [], []) for row in odd_rows()])
     without_prose = LicenceModel.fit(no_docs)

@@ -1,6 +1,8 @@
 """All addresses and numbers here are made up, or are published test numbers."""
 
 import random
+import re
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -63,6 +65,48 @@ def test_format_and_context_decide_the_other_spans(spark, model):
     assert [row.redacted for row in rows] == list(expected.values())
 
 
+def test_sentences_that_no_generator_wrote(spark, model):
+    """The personal data of each sentence stands between angle brackets."""
+    reported = [
+        "Please pay this invoice to <DE89370400440532013000>",
+        "Questions about your order? <(202) 555-0143>",
+        "We looked at example.com today.",
+    ]
+    marked = [
+        *reported,
+        "My landlord wants the rent sent to <BE68 5390 0754 7034> by Friday.",
+        "The refund for that ticket went to <AT611904300234573201>, I believe.",
+        "If the line is busy, try <415-555-0198> instead.",
+        "Grandma still answers on <020 7946 0958> most evenings.",
+        "Her mobile is <7700900123> and she rarely picks up.",
+        "Appelez le <01 99 00 12 34> avant midi.",
+        "Drop a line to <maria (at) example (dot) org> if you are stuck.",
+        "The form listed <219-09-9999> next to the applicant's name.",
+        "The attacker connected from <2001:db8:85a3::8a2e:370:7334> overnight.",
+        "I paid for the order with <4000.0566.5566.5556> and it went through.",
+        "For a copy, email <petra at example.net> before noon.",
+        "The slides are available at example.org for everyone.",
+        "Visit us at example.com or stop by the shop.",
+        "Tracking number: 9400110200 should arrive on Monday.",
+        "The war lasted from 1914-1918 and cost 20 000 000 lives.",
+        "ISBN 978-3-16-148410-0 is out of print.",
+        "Between 2019-07-01 and 2020-06-30 we shipped 1200345 units.",
+        "The meeting runs 10:30:00 to 11:45:00 in room 4021.",
+    ]
+    rows = sorted(model.redact(table(spark, enumerate(re.sub("[<>]", "", text) for text in marked))).collect())
+    true = {(place, value) for place, text in enumerate(marked) for value in re.findall("<(.*?)>", text)}
+    spans = [(row.doc_id, span) for row in rows for span in row.spans if not span.certain]
+    added = {(place, re.sub("[<>]", "", marked[place])[span.start : span.end]) for place, span in spans}
+    assert len(added & true) >= 0.9 * max(len(added), len(true)), added ^ true
+    assert not [place for place, _ in added ^ true if place < len(reported)]
+
+
+def test_of_equal_spans_the_likeliest_stays_and_then_the_first_kind(spark, model):
+    undecided = replace(model, slope=0.0, offset=9.0, thresholds=dict.fromkeys(model.thresholds, 0.5))
+    docs = table(spark, [(1, "ssn 078-05-1120")])
+    assert [own.redact(docs).first().redacted for own in (model, undecided)] == ["ssn [SSN]", "ssn [CARD]"]
+
+
 def test_unseen_examples_are_redacted_precisely(spark, model):
     unseen = made_up_examples(spark, 15_000).where("doc_id >= 12000")
     true = set(unseen.selectExpr("doc_id", "inline(spans)").select("doc_id", "start", "end").collect())

@@ -3,7 +3,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from creditloom.llm.crf import UNLABELLED, ChainCrf
+from creditloom.llm.crf import UNLABELLED, ChainCrf, _expectations
 from creditloom.llm.quality_rules import QualityRules
 from tests.llm import brute_force
 from tests.llm.made_up_corpus import bag, junk, odd_rows, prose, table
@@ -27,6 +27,20 @@ def test_viterbi_finds_the_best_of_all_labellings():
     assert crf.decode(features, bounds).tolist() == best
 
 
+def test_training_sums_over_all_labellings_of_whole_sequences():
+    random = np.random.default_rng(0)
+    potentials, links, is_linked = random.lognormal(size=(2, 11)), random.lognormal(size=(2, 2)), np.arange(10) != 6
+    total, ones, pairs = 0, np.zeros(11), np.zeros((2, 2))
+    for path in map(np.array, product([0, 1], repeat=11)):
+        steps = path[:-1][is_linked], path[1:][is_linked]
+        weight = potentials[path, range(11)].prod() * links[steps].prod()
+        total, ones = total + weight, ones + weight * path
+        np.add.at(pairs, steps, weight)
+    for found, expected in zip(_expectations(potentials, links, is_linked), (np.log(total), ones / total, pairs / total)):
+        assert found == pytest.approx(expected)
+    assert _expectations(random.lognormal(size=(2, 5_000)), links, np.ones(4_999, bool))[2].sum() == pytest.approx(4_999)
+
+
 def test_transitions_learned_from_partial_labels_beat_judging_items_alone():
     random = np.random.default_rng(0)
     labels = np.cumsum(random.random(4_000) < 0.05) % 2
@@ -54,5 +68,30 @@ def test_content_share_decides(spark, rules):
     assert rows[0].is_content == [False, True, True, True, False]
 
 
+def test_a_page_of_notices_is_dropped_and_an_article_about_cookies_is_kept(spark, rules):
+    notices = [
+        "We use cookies to improve your experience on our website.",
+        "Sign up to our newsletter for the latest news and offers.",
+        "Copyright 2024 Acme Widgets Ltd, all rights reserved.",
+        "By using this site you accept our privacy policy and terms of use.",
+    ]
+    article = [
+        "Cream the butter with the sugar, then fold in the flour and a pinch of salt.",
+        "Bake the cookies for twelve minutes, until their edges turn a light brown.",
+        "We like them best on the second day, when they have softened in the tin.",
+    ]
+    rows = sorted(rules.judge(table(spark, enumerate(map("\n".join, [notices, article + notices[:1]])))).collect())
+    assert [row.kept for row in rows] == [False, True]
+
+
+def test_a_line_that_frames_many_texts_is_boilerplate_but_near_copies_are_not(spark):
+    footer = "Brought to readers by the harbour guild of lantern makers since long ago."
+    framed, copies = [f"{prose(n)}\n{footer}" for n in range(40)], [f"{prose(500, 90)}\n{prose(n, 7)}" for n in range(40)]
+    docs = table(spark, enumerate([*framed, *copies, *map(prose, range(100, 200))]))
+    rows = sorted(QualityRules.fit(docs, common_from=10).judge(docs).collect())
+    assert all(row.kept for row in rows)
+    assert [row.is_content.count(False) for row in rows] == [1] * 40 + [0] * 140
+
+
 def test_empty_table(no_docs):
     assert not bag(QualityRules.fit(no_docs).judge(no_docs))

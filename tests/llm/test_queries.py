@@ -100,10 +100,39 @@ def test_held_out_accuracy(spark, data_dir, query, column, fold):
         assert verdicts.count(label) > 0.88 * len(verdicts)
 
 
+@pytest.mark.parametrize("query, folds, fold", [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 4, 2)])
+def test_held_out_labels_change_nothing(spark, small, tmp_path, query, folds, fold):
+    flipped = (f"IF(crc32(string(doc_id)) % {folds} = {fold}, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic"))
+    read_table(spark, small, "labels").selectExpr("doc_id", *flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, small, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(query(spark, str(tmp_path))) == bag(query(spark, small))
+
+
+def test_quality_verdicts_count_rightly_and_follow_the_labels(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    rows, good = queries.quality_verdicts(spark, folder).collect(), {row[0]: row[1] for row in stored(folder, "labels")}
+    expected = [(row[0], *brute_force.base_measures(row[1])) for row in stored(folder, "documents")]
+    assert bag(row[:7] for row in rows) == bag(expected)
+    assert all(row.kept == (not row.base_failed and row.content_share >= 0.5) for row in rows)
+    for label in (0, 1):
+        verdicts = [row.kept for row in rows if good.get(row.doc_id) == label and not row.base_failed]
+        assert verdicts.count(label) > 0.98 * len(verdicts)
+
+
 @pytest.mark.parametrize("query", NATIVE)
-def test_native_queries_run_no_python(spark, small, query, capsys):
-    query(spark, small).explain()
-    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
+def test_native_queries_run_no_python_in_any_of_their_plans(spark, small, query):
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_plan():
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    first = last_plan()
+    query(spark, small).collect()
+    plans = [history.execution(number).get().physicalPlanDescription() for number in range(first, last_plan())]
+    assert sum("documents.parquet" in plan for plan in plans) >= 1 and len(plans) > 2
+    assert not re.search("Python|Pandas|Arrow", "".join(plans))
 
 
 def test_the_example_in_the_guide_runs(spark, small, capsys):
