@@ -1,10 +1,10 @@
-"""Preparing a text corpus for training: scans, filters, deduplication and mixing.
+"""Preparing a text corpus for training: scans, filters, deduplication, mixing, search and repair.
 
 The operators take a DataFrame of documents with ``doc_id`` and ``text``. Unless its docstring adds
 to them, each treats odd input by these rules:
 
 - A null text is an empty text. Texts are processed whole, however long.
-- Every input row gets one result row, so repeated rows get the same result each time.
+- A scan gives every input row one result row, so repeated rows get the same result each time.
 - A null ``doc_id`` stays null. Where ids decide who keeps something, it comes after every other id.
 - Other columns are never read, whatever their names. Reports leave them out; filters pass them on.
 - An empty table gives an empty result with the usual columns.

@@ -40,7 +40,7 @@ class TermCounts:
         starts, ends = word_edges(data != 0)
         terms = byte_strings(data[data != 0], bounds_of(ends - starts)).dictionary_encode()
         text_terms, width = np.searchsorted(starts, bounds), max(len(terms.dictionary), 1)
-        self.vocabulary, self.lengths = terms.dictionary.cast(pa.string()), np.diff(text_terms)
+        self.vocabulary, self.lengths = terms.dictionary.cast(pa.string(), safe=False), np.diff(text_terms)
         occurrences = run_of_item(text_terms) * width + terms.indices.to_numpy()
         self._keys, self.count = np.unique(occurrences, return_counts=True)
         self.text, self.term = np.divmod(self._keys, width)

@@ -68,9 +68,12 @@ def test_toxicity_ratios_and_scores_match_plain_counting(spark):
 
     rows = [(n, f"{prose(n, 9)} {INSULTS[n % 3] * (n % 4 == 0)}") for n in range(160)]
     model = ToxicityModel.fit(table(spark, rows), labels(spark, [(n, int(n % 4 == 0)) for n in range(160)]))
-    toxic, clean = (Counter(g for n, text in rows if (n % 4 == 0) == side for g in ngrams(text)) for side in (True, False))
+    toxic, clean = Counter(), Counter()
+    for n, text in rows:
+        (clean if n % 4 else toxic).update(ngrams(text))
     both = toxic + clean
-    telling = [g for g, n in sorted(both.items()) if n < 160 and (toxic[g] - n / 4) ** 2 >= 20 * n * (1 - n / 160) * 3 / 16]
+    chi_squares = {g: (toxic[g] - n / 4) ** 2 / (n * (1 - n / 160) * 3 / 16) for g, n in both.items() if n < 160}
+    telling = sorted(g for g in chi_squares if round(chi_squares[g], 6) >= 20)
     evenness = (clean.total() + len(both)) / (toxic.total() + len(both))
     assert list(model.ngrams) == telling
     assert model.ratios == pytest.approx([math.log((toxic[g] + 1) / (clean[g] + 1) * evenness) for g in telling])
@@ -79,7 +82,8 @@ def test_toxicity_ratios_and_scores_match_plain_counting(spark):
     texts = ["", prose(1), "Grumbox!", f"{prose(2, 700)} twerply {prose(3, 900)} snarkwit grumbox {prose(4, 100)}"]
     for text, (_, score) in zip(texts, sorted(model.score(table(spark, enumerate(texts))).collect())):
         worst = max(
-            sum(weights.get(g, 0) for g in ngrams(text, start, start + 4_000)) / (1 + min(len(text) - start, 4_000) / 1_000) ** 0.5
+            sum(weights.get(g, 0) for g in ngrams(text, start, start + 4_000))
+            / (1 + min(len(text) - start, 4_000) / 1_000) ** 0.5
             for start in range(0, max(len(text) + 2 - 2_000, 1), 2_000)
         )
         assert score == pytest.approx(1 / (1 + math.exp(-model.intercept - worst)))

@@ -49,9 +49,9 @@ def test_short_items_match_whole_and_from_seven_tokens_on_with_one_substitution(
 
 
 def test_everyday_phrases_are_reported_but_drop_no_document(spark):
-    items = [(1, "in"), (2, "seldom"), (3, "at the end of the day"), (4, "who sank the purple ferry"), (5, prose(1, 20))]
+    items = enumerate(["in", "seldom", "at the end of the day", "who sank the purple ferry", prose(1, 20)], 1)
     texts = [f"{prose(100 + number)} in at the end of the day" for number in range(30)]
-    texts += ["Seldom seen.", *["Who sank the purple ferry?"] * 25, *(f"{number} {prose(1, 20)}" for number in range(25))]
+    texts += ["Seldom seen.", *["Who sank the purple ferry?"] * 25, *(f"{n} {prose(1, 20)}" for n in range(25))]
     docs, known = table(spark, enumerate(texts)), benchmark(spark, items)
     assert sorted(row.doc_id for row in SpacedSeeds().drop_contaminated(docs, known).collect()) == list(range(31))
     first = min(SpacedSeeds().scan(docs, known).collect())

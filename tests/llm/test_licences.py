@@ -29,7 +29,7 @@ NOTICES = {
     "This Source Code Form is subject to the terms of the Netscape Public License, v. 1.1": "unknown",
     "All rights reserved.\nLicensed under the MIT License.": "MIT",
     f"Copyright (c) 2009 The Authors. All rights reserved.\n\n{PASSAGES['BSD'][0]}:": "BSD",
-    "Copyright 2011 The Authors. All rights reserved. Use of this source code is governed by a BSD-style license.": "BSD",
+    "Copyright 2011. All rights reserved. Use of this source code is governed by a BSD-style license.": "BSD",
 }
 
 
@@ -60,7 +60,7 @@ def test_a_prediction_unlike_every_template_is_not_confirmed(spark, model):
 
 
 def test_a_choice_gives_both_families_and_the_first_of_equal_notices_decides(spark, model):
-    texts = ["MIT OR Apache-2.0", "SPDX-License-Identifier: MIT OR Apache-2.0", "SPDX-License-Identifier: MPL-2.0 OR MIT"]
+    texts = ["MIT OR Apache-2.0", *(f"SPDX-License-Identifier: {own} OR MIT" for own in ("Apache-2.0", "MPL-2.0"))]
     found = [row.families for row in sorted(model.scan(table(spark, enumerate(texts))).collect())]
     assert found == [["Apache", "MIT"], ["Apache", "MIT"], ["MIT", "MPL"]]
 

@@ -63,7 +63,7 @@ def test_mixed_texts_hold_the_planned_words_and_unweighted_sources_give_none(spa
 
 
 def test_a_tiny_source_gets_one_short_block_and_leaves_the_others_their_whole_ones(spark):
-    rows = [(number, prose(number, 7 * number), "ab"[number % 2]) for number in range(1, 60)] + [(99, prose(99), "tiny")]
+    rows = [(n, prose(n, 7 * n), "ab"[n % 2]) for n in range(1, 60)] + [(99, prose(99), "tiny")]
     weights = {"a": 3.0, "b": 2.0, "tiny": 0.002}
     weighted = small_table(spark, weights.items(), "source string, weight double")
     plan = plan_mix(table(spark, rows), weighted, block_words=100).selectExpr("*", "xxhash64(42, row_key, 0L) AS draw")

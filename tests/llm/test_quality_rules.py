@@ -36,9 +36,11 @@ def test_training_sums_over_all_labellings_of_whole_sequences():
         weight = potentials[path, range(11)].prod() * links[steps].prod()
         total, ones = total + weight, ones + weight * path
         np.add.at(pairs, steps, weight)
-    for found, expected in zip(_expectations(potentials, links, is_linked), (np.log(total), ones / total, pairs / total)):
+    by_enumeration = np.log(total), ones / total, pairs / total
+    for found, expected in zip(_expectations(potentials, links, is_linked), by_enumeration):
         assert found == pytest.approx(expected)
-    assert _expectations(random.lognormal(size=(2, 5_000)), links, np.ones(4_999, bool))[2].sum() == pytest.approx(4_999)
+    *_, transitions = _expectations(random.lognormal(size=(2, 5_000)), links, np.ones(4_999, bool))
+    assert transitions.sum() == pytest.approx(4_999)
 
 
 def test_transitions_learned_from_partial_labels_beat_judging_items_alone():
@@ -86,7 +88,8 @@ def test_a_page_of_notices_is_dropped_and_an_article_about_cookies_is_kept(spark
 
 def test_a_line_that_frames_many_texts_is_boilerplate_but_near_copies_are_not(spark):
     footer = "Brought to readers by the harbour guild of lantern makers since long ago."
-    framed, copies = [f"{prose(n)}\n{footer}" for n in range(40)], [f"{prose(500, 90)}\n{prose(n, 7)}" for n in range(40)]
+    framed = [f"{prose(n)}\n{footer}" for n in range(40)]
+    copies = [f"{prose(500, 90)}\n{prose(n, 7)}" for n in range(40)]
     docs = table(spark, enumerate([*framed, *copies, *map(prose, range(100, 200))]))
     rows = sorted(QualityRules.fit(docs, common_from=10).judge(docs).collect())
     assert all(row.kept for row in rows)

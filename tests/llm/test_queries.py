@@ -102,7 +102,8 @@ def test_held_out_accuracy(spark, data_dir, query, column, fold):
 
 @pytest.mark.parametrize("query, folds, fold", [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 4, 2)])
 def test_held_out_labels_change_nothing(spark, small, tmp_path, query, folds, fold):
-    flipped = (f"IF(crc32(string(doc_id)) % {folds} = {fold}, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic"))
+    held_out = f"crc32(string(doc_id)) % {folds} = {fold}"
+    flipped = (f"IF({held_out}, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic"))
     read_table(spark, small, "labels").selectExpr("doc_id", *flipped).write.parquet(f"{tmp_path}/labels.parquet")
     read_table(spark, small, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(query(spark, str(tmp_path))) == bag(query(spark, small))
