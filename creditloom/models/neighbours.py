@@ -26,6 +26,8 @@ from creditloom.runtime import checkpoint, cores
 NEIGHBOURS = 5
 
 CANDIDATES_PER_REGION = 100_000
+# Bounds the probes that are collected and the table of regions that is broadcast. Beyond it, regions grow.
+MOST_REGIONS = 50_000
 REGIONS_PER_TASK = 4
 PROBES_PER_REGION = 32
 CANDIDATES_PER_PATCH = 256
@@ -79,7 +81,7 @@ def _cut_regions(points: DataFrame, patch_size: int) -> Regions:
     """Cuts placed on a few sampled points per region. They affect the speed of the search, never its result."""
     n = max(points.count(), 1)
     to_fill_cluster = min(2 * cores(points.sparkSession), n // (2 * patch_size))
-    wanted = max(to_fill_cluster, math.ceil(n / CANDIDATES_PER_REGION))
+    wanted = min(max(to_fill_cluster, math.ceil(n / CANDIDATES_PER_REGION)), MOST_REGIONS)
     probes = points.sample(min(PROBES_PER_REGION * wanted / n, 1.0), SEED)
     return Regions(as_matrix(probes.toArrow()), PROBES_PER_REGION // 2)
 

@@ -37,17 +37,19 @@ def read_csv(
     *,
     separator: str = ",",
     multiline: bool | None = None,
+    written_by_spark: bool = False,
 ) -> DataFrame:
     """Read text files with headers. Empty fields are null, and a malformed row fails the read.
 
     A given schema names the columns by position; without one, names and types are inferred.
     Files are split among tasks. They are scanned first for quoted values that span lines, which cost
     a shuffle to put together. ``multiline`` skips that scan: False if there are none, and True to
-    read each file whole, which suits the many small files that Spark writes.
+    read each file whole, which suits the many small files that Spark writes. Line ends within values stay as
+    they are, unless the files were ``written_by_spark``, which turns them into its own.
     """
     options = {**DIALECT, "sep": separator, "mode": "FAILFAST"}
     if multiline is not None or not has_multiline_values(spark, path, separator):
         return spark.read.options(**options).csv(path, schema, multiLine=multiline, inferSchema=schema is None)
     schema = schema or read_csv(spark, path, separator=separator, multiline=True).schema
     parsed = F.from_csv("value", schema if isinstance(schema, str) else schema.toDDL(), options)
-    return read_records(spark, path, separator).select(F.inline(F.array(parsed)))
+    return read_records(spark, path, separator, written_by_spark).select(F.inline(F.array(parsed)))

@@ -20,10 +20,11 @@ def has_multiline_values(spark: SparkSession, path: str, separator: str) -> bool
     return spark.read.text(path).where(line.contains('"') & _ends_inside(line, separator)).count() > 0
 
 
-def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, separator: str, written_by_spark: bool = False) -> DataFrame:
     """The ``value`` of every record but each file's header, without its line end. Blank lines are skipped.
 
-    As in Spark's own reader and writer, the line end of a record stands for a line feed within its values.
+    Values keep their line ends as they are. Only Spark's own writer puts the record's line end for each
+    line feed in a value, which is undone for files that were ``written_by_spark``.
     """
     from_outside = _ends_inside(F.col("value"), separator)
     from_inside = _ends_inside(F.concat(F.lit('"'), "value"), separator)
@@ -49,7 +50,7 @@ def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
     pieces = checkpoint(_joined(placed, "file, split", "place"))
     across_splits = _joined(pieces.where("continues + open > 0"), "file", "split, place")
     records = pieces.where("continues + open = 0").unionByName(across_splits, allowMissingColumns=True)
-    without_returns = F.regexp_replace("value", r"\r(?=\n|\z)", "")
+    without_returns = F.regexp_replace("value", r"\r(?=\n|\z)" if written_by_spark else r"\r\z", "")
     value = F.when(F.col("value").endswith("\r"), without_returns).otherwise(F.col("value"))
     return records.where("NOT is_header").select(value.alias("value")).where("value != ''")
 

@@ -7,7 +7,9 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from creditloom.operators import columns, features, joins, offers, ordering, sampling, sketches, statistics
 from creditloom.operators.accounts import flag_disponent
+from creditloom.operators.drift import feature_drift
 from creditloom.operators.encoding import CategoryEncoder
+from creditloom.operators.ledger import unreconciled_balances
 from creditloom.operators.metrics import RankedScores
 from creditloom.operators.quantiles import Extent, exact_percentiles
 from creditloom.sources.tables import LEDGER_SCHEMA, LOAN_SCHEMA, SCHEMAS
@@ -231,3 +233,25 @@ def test_columns_are_chosen_by_type_matched_by_name_and_rounded_to_even(spark):
     assert (columns.text_columns(rows), columns.numeric_columns(rows)) == (["text"], ["whole", "part"])
     twice = columns.union_all([rows, rows.select("part", "whole", "text")])
     assert columns.round_report(twice, 2).collect() == [("a", 1, 0.12)] * 2
+
+
+def test_unreconciled_balances_by_hand(spark):
+    ledger = [
+        booking(9, 1, 991230, "credit", 100, 5_000),
+        *[booking(2, 1, 101, "withdrawal in cash", 300, 4_600.01)] * 2,
+        booking(8, 1, 991231, "withdrawal", 100, 4_900),
+        booking(3, 1, 101, "Withdrawal", 50, 4_550.01),
+        booking(4, 1, 102, "credit", 1, None),
+        booking(5, 1, 103, "credit", 1, 77),
+        booking(6, 1, 980230, "credit", 1, 1),
+        booking(7, 2, 104, "credit", 1, 3),
+    ]
+    found = frame(unreconciled_balances(spark.createDataFrame(ledger, LEDGER_SCHEMA)), "trans_id")
+    figures = found[["trans_id", "previous_trans_id", "expected_balance", "difference"]].astype(float)
+    assert_array_equal(figures, [[2, 8, 4_600, 0.01], [3, 2, 4_650.01, -100]])
+
+
+def test_drift_by_hand(spark):
+    train, applications = (spark.createDataFrame(zip(own), "x int") for own in ([1, 2, 2, 5], [0, 3, 5, 6, 6, None]))
+    # At 2, three quarters of the train loans lie below, and a fifth of the applications.
+    assert feature_drift(train, applications, ["x"]).collect() == [("x", 4, 5, 1, 2.5, 4, pytest.approx(0.55), 3)]

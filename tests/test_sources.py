@@ -23,7 +23,8 @@ def test_every_text_survives_a_round_trip(spark, tmp_path, line_end):
     texts = [*ODD_TEXTS, "#hash", '"', "a\r\nb", "\\N"]
     rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], "first string, n int, last string")
     write_csv(rows, str(tmp_path / "texts"), separator=";", line_end=line_end)
-    assert_same_rows(read_csv(spark, str(tmp_path / "texts"), rows.schema, separator=";"), rows.replace("", None))
+    loaded = read_csv(spark, str(tmp_path / "texts"), rows.schema, separator=";", written_by_spark=True)
+    assert_same_rows(loaded, rows.replace("", None))
 
 
 def test_files_without_multiline_values_are_split_among_tasks(spark, settings, tmp_path):
@@ -43,7 +44,7 @@ def test_multiline_values_and_stray_quotes_load_unchanged_in_many_tasks(spark, s
     (tmp_path / "one.csv").write_text(line_end.join(["n;a;b;c", *lines, "", ""]), encoding="utf-8", newline="")
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     loaded = read_csv(spark, str(tmp_path / "one.csv"), "n int, a string, b string, c string", separator=";")
-    assert sorted(loaded.collect()) == [(n, a, text.replace(line_end, "\n"), c) for n, a, text, c in rows]
+    assert sorted(loaded.collect()) == rows
     assert loaded.selectExpr("spark_partition_id()").distinct().count() > 4
 
 
