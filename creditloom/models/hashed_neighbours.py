@@ -1,11 +1,13 @@
 """Nearest neighbours among wide vectors by locality-sensitive hashing, to a recall that is measured.
 
 In hundreds of dimensions no spatial region can be ruled out. Here each hash table gives a row a string of
-symbols, each naming the nearest of a few random rows (Voronoi hashing; Kang and Jung, 2012). Near rows tend
-to share long prefixes, so in the order of the strings they lie close together (Bawa, Condie and Ganesan, 2005).
+symbols. The first ones each name the nearest of some random rows (Voronoi hashing; Kang and Jung, 2012). The
+others are the bits of random projections, coarsest first, which go on to divide a dense cluster (Tao et al.,
+2009). Near rows tend to share long prefixes, so in the order of the strings they lie close together.
+
 That order is cut into blocks of equal size, and only a block's rows are compared. So no bucket is ever too
-large or too small, however dense a cluster or unusual a row. Tables are added until a set of probe rows,
-whose true neighbours are known from a scan of all rows, shows that enough neighbours have been found.
+large or too small, however common or unusual a row. Tables are added until a set of probe rows, whose true
+neighbours are known from a scan of all rows, shows that enough neighbours have been found.
 """
 
 from __future__ import annotations
@@ -30,9 +32,9 @@ ROWS_PER_BLOCK = 512
 BLOCKS_PER_TASK = 100
 TABLES_PER_ROUND = 4
 MOST_TABLES = 256
-# Each symbol names one of 2**4 anchors, and 15 symbols fill a long.
-BITS_PER_SYMBOL = 4
-SYMBOLS = 15
+# A symbol names one of 2**6 anchors, or holds a bit of each of 6 projections. Ten of either kind fill a long.
+BITS_PER_SYMBOL = 6
+SYMBOLS = 10
 
 _PAIRS = "id bigint, neighbour_id bigint, distance double"
 
@@ -98,14 +100,16 @@ def _true_radii(points: DataFrame, probes: pa.Table, k: int) -> DataFrame:
 def _blocks(points: DataFrame, anchors: np.ndarray, draws: np.random.Generator, n: int, n_blocks: int) -> GroupedData:
     """The blocks of a round's tables. Only ids and hashes are sorted; the vectors follow them by a join."""
     chosen = draws.integers(len(anchors), size=(TABLES_PER_ROUND, SYMBOLS, 2**BITS_PER_SYMBOL))
+    directions = draws.normal(size=(TABLES_PER_ROUND, anchors.shape[1], BITS_PER_SYMBOL))
 
     def hashes(vectors: pa.Array) -> pa.Array:
-        squares, _ = rough_squares(stacked(vectors), anchors)
-        symbols = np.stack([squares[:, table].argmin(axis=2) for table in chosen], axis=1)
-        return as_lists((symbols << BITS_PER_SYMBOL * np.arange(SYMBOLS)[::-1]).sum(axis=2))
+        parts = _by_anchors(stacked(vectors), anchors, chosen), _by_projections(stacked(vectors), anchors, directions)
+        return pa.StructArray.from_arrays([as_lists(_packed(symbols).T) for symbols in parts], ["coarse", "fine"])
 
-    hashed = points.select("id", F.posexplode(F.arrow_udf(hashes, "array<bigint>")("vector")).alias("table_no", "hash"))
-    placed = row_numbers(checkpoint(hashed), ["table_no"], ["hash", "id"], "place")
+    hashed = points.select("id", F.arrow_udf(hashes, "coarse array<bigint>, fine array<bigint>")("vector").alias("own"))
+    per_table = hashed.selectExpr("id", "posexplode(arrays_zip(own.coarse, own.fine)) AS (table_no, hash)")
+    entries = checkpoint(per_table.select("table_no", "hash.*", "id"))
+    placed = row_numbers(entries, ["table_no"], ["coarse", "fine", "id"], "place")
     block = f"table_no * {n_blocks}L + (place - 1) * {n_blocks}BD DIV {n}L"
     memberships = placed.groupBy("id").agg(F.expr(f"collect_list({block}) AS blocks"))
     members = points.join(memberships, "id").selectExpr("id", "vector", "explode(blocks) AS block")
@@ -114,6 +118,24 @@ def _blocks(points: DataFrame, anchors: np.ndarray, draws: np.random.Generator,
     return members.repartition(tasks, "block").groupBy("block")
 
 
+def _by_anchors(vectors: np.ndarray, anchors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """By table, vector and place: which of the anchors ``chosen`` for that place is nearest."""
+    squares, _ = rough_squares(vectors, anchors)
+    return np.array([squares[:, of_table].argmin(axis=2) for of_table in chosen])
+
+
+def _by_projections(vectors: np.ndarray, anchors: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """By table, vector and place: one bit of each projection, measured within the range of the anchors."""
+    low, span = (anchors @ directions).min(axis=1, keepdims=True), np.ptp(anchors @ directions, axis=1, keepdims=True)
+    shares = (vectors @ directions - low) / np.where(span > 0, span, 1)
+    levels = (shares.clip(0, 1) * (2**SYMBOLS - 1)).astype(np.int64)
+    return (levels[:, :, None] >> np.arange(SYMBOLS)[::-1, None] & 1) @ (1 << np.arange(BITS_PER_SYMBOL))
+
+
+def _packed(symbols: np.ndarray) -> np.ndarray:
+    return (symbols << BITS_PER_SYMBOL * np.arange(SYMBOLS)[::-1]).sum(axis=2)
+
+
 def _nearest(block: pa.Table, k: int) -> pa.Table:
     """Each row's k nearest others within a block, which has more than k rows."""
     ids, vectors = block["id"].to_numpy(), stacked(block["vector"])
