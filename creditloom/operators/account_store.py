@@ -83,9 +83,10 @@ class AccountStore:
         """
         grant_days = F.expr("sort_array(collect_set(grant_day)) AS grant_days")
         grants = _in_every_stretch(self.loans.groupBy(*BUCKET_KEYS, "stretches").agg(grant_days))
-        dated = self.ledger.where("account_id IS NOT NULL").join(grants, BUCKET_KEYS, "left")
-        placed = locate_in_sorted(dated, "grant_days", "trans_day", DAYS_PER_CENTURY, "grants_so_far")
-        figures = (f"{add}({of}) FILTER (WHERE trans_day IS NOT NULL) AS {name}" for name, (add, of) in _FIGURES.items())
+        booked = self.ledger.where("account_id IS NOT NULL").join(grants, BUCKET_KEYS, "left")
+        placed = locate_in_sorted(booked, "grant_days", "trans_day", DAYS_PER_CENTURY, "grants_so_far")
+        if_dated = "FILTER (WHERE trans_day IS NOT NULL)"
+        figures = (f"{combine}({value}) {if_dated} AS {name}" for name, (combine, value) in _FIGURES.items())
         return placed.groupBy(*BUCKET_KEYS, F.expr("get(grant_days, grants_so_far) AS until")).agg(*exprs(*figures))
 
     def histories(self) -> DataFrame:
@@ -94,17 +95,15 @@ class AccountStore:
         ``source`` tells which, and ``id`` is the account's or the loan's. A loan without a valid date has no history.
         """
         grants = self.loans.selectExpr("account_id", "grant_day AS until").dropna()
-        combined = [f"{add}({name})" for name, (add, _) in _FIGURES.items()]
+        combined = {"booked": "any(booked)"} | {name: f"{combine}({name})" for name, (combine, _) in _FIGURES.items()}
         periods = self.periods().withColumn("booked", F.lit(True)).unionByName(grants, allowMissingColumns=True)
-        timeline = periods.groupBy("account_id", "until").agg(
-            *exprs("any(booked) AS booked", *(f"{value} AS {name}" for name, value in zip(_FIGURES, combined)))
-        )
+        totals = (F.expr(value).alias(name) for name, value in combined.items())
+        timeline = periods.groupBy("account_id", "until").agg(*totals)
+
+        # An account has no more rows here than the calendar has days.
         in_time = "PARTITION BY account_id ORDER BY until NULLS LAST"
-        so_far = timeline.selectExpr(
-            *("account_id", "until", f"lead(true) OVER ({in_time}) IS NULL AS is_last"),
-            f"any(booked) OVER ({in_time} ROWS UNBOUNDED PRECEDING) AS booked",
-            *(f"{value} OVER ({in_time} ROWS UNBOUNDED PRECEDING) AS {name}" for name, value in zip(_FIGURES, combined)),
-        )
+        running = (f"{value} OVER ({in_time} ROWS UNBOUNDED PRECEDING) AS {name}" for name, value in combined.items())
+        so_far = timeline.selectExpr("account_id", "until", f"lead(true) OVER ({in_time}) IS NULL AS is_last", *running)
         with default_settings(so_far.sparkSession, TRUST_STORED_ORDER):
             so_far = checkpoint(so_far)
 

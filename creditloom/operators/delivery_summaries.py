@@ -30,7 +30,7 @@ WITNESSES = 128
 # No task merges the sketches of more than about this many others.
 FAN_IN = 1_024
 
-_PERIODS = """array(date_format(month, 'yyyy-MM'), concat(year(month), '-Q', quarter(month)), string(year(month)), 'all')"""
+_PERIOD_FORMATS = ("yyyy-MM", "yyyy-QQQ", "yyyy")
 
 
 class DeliverySummaries:
@@ -60,11 +60,15 @@ class DeliverySummaries:
 
     def profile_calendar(self) -> DataFrame:
         """The :func:`profile_periods` of every month, quarter and year, and of ``all``."""
-        return profile_periods(self.read().withColumn("period", F.explode(F.expr(_PERIODS))))
+        periods = F.array(*(F.date_format("month", pattern) for pattern in _PERIOD_FORMATS), F.lit("all"))
+        return profile_periods(self.read().withColumn("period", F.explode(periods)))
 
 
 def monthly_sketches(ledger: DataFrame) -> DataFrame:
-    """Per ``month`` and ``column_name`` with values: their number ``n``, their ``quantiles`` and, for amounts, more."""
+    """Per ``month`` and ``column_name``: the number ``n`` of values, if any, and a sketch of their ``quantiles``.
+
+    Amounts also have their ``counters``, and some that were ``seen``.
+    """
     month = F.trunc("trans_day", "month").alias("month")
     values = with_day(ledger).select(month, *(F.col(name).cast("double") for name in PROFILED_COLUMNS))
     values = values.where("month IS NOT NULL")
@@ -75,9 +79,9 @@ def monthly_sketches(ledger: DataFrame) -> DataFrame:
     sketched = by_tasks.agg(*exprs(f"{array_of(per_column, PROFILED_COLUMNS)} AS columns", counters))
     parts = checkpoint(sketched.selectExpr("month", "inline(columns)", "counters"))
 
-    classes = values.groupBy("month", F.expr(f"pmod(xxhash64(amount), {WITNESSES})"))
-    witnesses = classes.agg(F.min("amount").alias("amount")).groupBy("month").agg(F.collect_list("amount").alias("seen"))
-    return _merged(parts, "month").join(witnesses.selectExpr("*", "'amount' AS column_name"), ["month", "column_name"], "left")
+    by_class = values.groupBy("month", F.expr(f"pmod(xxhash64(amount), {WITNESSES})")).agg(F.min("amount").alias("one"))
+    witnesses = by_class.groupBy("month").agg(*exprs("'amount' AS column_name", "collect_list(one) AS seen"))
+    return _merged(parts, "month").join(witnesses, ["month", "column_name"], "left")
 
 
 def profile_periods(
@@ -89,10 +93,10 @@ def profile_periods(
     and are placed by that and then by value.
     """
     merged = checkpoint(_merged(summaries, "period"))
-    ranks = array_of("{0}D / 100", percents)
+    estimates = f"kll_sketch_get_quantile_double(quantiles, {array_of('{0}D / 100', percents)})"
     percentiles = merged.selectExpr(
         *("period", "column_name", "'percentile' AS kind", "n", "bigint(NULL) AS frequency"),
-        f"inline(arrays_zip({array_of('{0}', percents)}, kll_sketch_get_quantile_double(quantiles, {ranks}))) (place, value)",
+        f"inline(arrays_zip({array_of('{0}', percents)}, {estimates})) AS (place, value)",
     )
     amounts = merged.where("column_name = 'amount'")
     counted = amounts.selectExpr("period", f"inline(approx_top_k_estimate(counters, {COUNTERS})) AS (value, frequency)")

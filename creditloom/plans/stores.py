@@ -35,7 +35,11 @@ def store_by_account(
 
 
 def summarise_delivery(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = "trans_dev", name: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table: str = "trans_dev",
+    name: str | None = None,
 ) -> DataFrame:
     """Add the monthly summaries of one ledger ``table`` under a ``name``, and tell what all summaries now cover."""
     summaries = DeliverySummaries(spark, Outputs(spark, output_dir).folder)

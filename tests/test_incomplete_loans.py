@@ -70,7 +70,8 @@ def test_every_loan_and_application_gets_a_leaf(spark, bank_dir, tmp_path):
         (False, features_sql.TRAINING_TABLE, MODEL_FEATURES),
         (True, features_sql.APPLICATION_FEATURES, APPLICATION_FEATURES),
     ]:
-        own, expected = result[(result.source == "application") == is_application], frame(run_sql(sql, bank_dir), "loan_id")
+        own = result[(result.source == "application") == is_application]
+        expected = frame(run_sql(sql, bank_dir), "loan_id")
         assert_array_equal(own.loan_id, expected.loan_id)
         assert list(own.missing) == list(expected[features].isna().sum(axis=1)) and own.missing.any()
     shares = result[result.source == "train"].groupby("leaf").status.mean()
@@ -80,5 +81,6 @@ def test_every_loan_and_application_gets_a_leaf(spark, bank_dir, tmp_path):
 
 
 def test_the_tree_with_surrogates_ranks_held_out_loans_well(spark, data_dir):
-    tested = frame(training.score_incomplete_loans(spark, f"{data_dir}/sf0.1").where("source = 'test'").dropna(), "leaf")
+    scored = frame(training.score_incomplete_loans(spark, f"{data_dir}/sf0.1"), "loan_id")
+    tested = scored[scored.source == "test"].dropna(subset="status")
     assert len(tested) >= 1_000 and brute_force.auc(tested.status, tested.p_paid) >= 0.55

@@ -324,13 +324,15 @@ def test_the_model_on_transactions_weighs_every_loan_alike(spark, bank_dir, tmp_
     train = split(examples)[0]
     x, at = (brute_force.standardise(rows, train, features) for rows in (train, examples))
     weights = 1 / train.groupby("loan_id").status.transform("size").to_numpy()
-    per_loan = examples.assign(p=brute_force.logistic(x, train.status, at, weights, balanced=False)).groupby("loan_id").p
+    examples["p_paid"] = brute_force.logistic(x, train.status, at, weights, balanced=False)
+    per_loan = examples.groupby("loan_id").p_paid
 
     result = frame(train_on_transactions(spark, bank_dir, str(tmp_path)), "loan_id").set_index("loan_id")
     assert result.examples.to_dict() == per_loan.size().to_dict()
     assert_allclose(result.p_detail, per_loan.mean(), atol=1e-8)
     summarised = frame(training.logistic_plain(spark, bank_dir), "loan_id").set_index("loan_id")
     assert_allclose(result.p_summary, summarised.p_paid[result.index])
-    reported, held_out = read_export(tmp_path / "reports/transaction_model_metrics").set_index("model"), split(result)[1]
+    reported = read_export(tmp_path / "reports/transaction_model_metrics").set_index("model")
+    held_out = split(result)[1]
     for model in ("detail", "summary"):
         assert reported.auc[model] == pytest.approx(brute_force.auc(held_out.status, held_out[f"p_{model}"]))

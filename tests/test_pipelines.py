@@ -20,7 +20,12 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, frame, read_export, run_sql
 from tests.made_up_bank import AXES, write_bank
 
-SETTINGS = {"logistic": {"c": 1}, "knn": {"k": 7}, "tree": {"maxDepth": 6}, "forest": {"numTrees": 9}, "network": {"width": 30}}
+SETTINGS = {"logistic": 1, "knn": 7, "tree": 6, "forest": 9, "network": 30}
+OWN_JOBS = {"knn": (self_training.train_knn, "k"), "network": (self_training.train_neural_net, "width")}
+
+
+def assert_exported(folder, rows):
+    assert_array_equal(read_export(folder).sort_values("Id")[["Id", "Predicted"]], rows[["loan_id", "p_default"]])
 
 
 def files_in(folder):
@@ -35,11 +40,11 @@ def delivery_alone(spark, bank_dir, folder):
 
 @pytest.mark.parametrize("family", FAMILIES)
 def test_a_reloaded_pipeline_scores_any_rows_as_before(ring, tmp_path, family):
-    pipeline_of(family, AXES, **SETTINGS[family]).save(str(tmp_path / "recipe"))
+    pipeline_of(family, AXES, **{FAMILIES[family][0].SETTING: SETTINGS[family]}).save(str(tmp_path / "recipe"))
     fitted = Pipeline.load(str(tmp_path / "recipe")).fit(train_rows(ring))
     fitted.save(str(tmp_path / "model"))
     reloaded = PipelineModel.load(str(tmp_path / "model"))
-    assert describe(reloaded)[:3] == (family, AXES, *SETTINGS[family].values())
+    assert describe(reloaded)[:3] == (family, AXES, SETTINGS[family])
 
     # Rows to score need no label and no unique key, may lack a feature, and keep whatever else they hold.
     rows = held_out_rows(ring).selectExpr("x", "y", "IF(x > 1, NULL, z) AS z", "7 AS c", "8 AS features", "9 AS leaf")
@@ -64,7 +69,7 @@ def test_saved_models_are_those_of_their_own_jobs(spark, bank_dir, tmp_path, nar
     by_part = result.groupby(["model", "source"])
     direct = frame(scoring.score_applications(spark, bank_dir), "loan_id")
     assert_allclose(by_part.get_group(("logistic", "application"))[["loan_id", "setting", "p_default"]], direct)
-    for name, job, setting in [("knn", self_training.train_knn, "k"), ("network", self_training.train_neural_net, "width")]:
+    for name, (job, setting) in OWN_JOBS.items():
         unsaved, own = frame(job(spark, bank_dir, export_dir=saved), "loan_id"), by_part.get_group((name, "test"))
         assert_array_equal(own[["loan_id", "status", "setting"]], unsaved[["loan_id", "status", setting]])
         assert_allclose(own.p_default, 1 - unsaved.p_paid, atol=1e-6)
@@ -73,7 +78,7 @@ def test_saved_models_are_those_of_their_own_jobs(spark, bank_dir, tmp_path, nar
     later = frame(saved_models.apply_saved_models(spark, delivery, f"{tmp_path}/out", export_dir=saved), "loan_id")
     for name, rows in later.groupby("model"):
         assert_array_equal(rows.p_default, by_part.get_group((name, "application")).p_default)
-        assert_array_equal(read_export(tmp_path / f"out/{name}_scores").sort_values("Id"), rows[["loan_id", "p_default"]])
+        assert_exported(tmp_path / f"out/{name}_scores", rows)
 
     Bank(spark, bank_dir).applications().dropna(subset=APPLICATION_FEATURES).write.parquet(f"{tmp_path}/unscaled")
     script = f"""
@@ -105,7 +110,7 @@ def test_a_delivery_is_decided_from_the_saved_folder_alone(spark, bank_dir, tmp_
     assert list(decided.decision) == list(expected) and {"grant", "incomplete", "no_transactions"} <= set(expected)
     is_scored = expected.isin(["grant", "refuse"])
     assert_array_equal(decided.p_default.notna(), is_scored)
-    assert_array_equal(read_export(out / "final_scores").sort_values("Id"), decided[is_scored][["loan_id", "p_default"]])
+    assert_exported(out / "final_scores", decided[is_scored])
     set_aside = frame(pq.read_table(out / "unscored_applications.parquet"), "loan_id")
     assert_array_equal(set_aside, decided[~is_scored][["loan_id", "decision"]])
 

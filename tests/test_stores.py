@@ -41,7 +41,8 @@ def test_every_row_is_stored_in_order_and_the_large_account_is_spread(spark, ban
     order = [*BUCKET_KEYS, "trans_day", "trans_id"]
     files = [pq.read_table(file, columns=order) for file in tmp_path.glob("ledger_by_account/rows/*.parquet")]
     assert len(files) == 16
-    assert all(file.equals(file.sort_by([(key, "ascending") for key in order], null_placement="at_start")) for file in files)
+    ascending = [(key, "ascending") for key in order]
+    assert all(file.equals(file.sort_by(ascending, null_placement="at_start")) for file in files)
     largest, size = bank.ledger().groupBy("account_id").count().orderBy("count").tail(1)[0]
     assert max(file["account_id"].to_pylist().count(largest) for file in files) < size / 2
 
@@ -63,8 +64,9 @@ def test_a_rerun_replaces_the_store_and_a_catalog_that_never_knew_it_can_answer(
     stores.store_accounts(spark, write_bank(tmp_path / "bank", trans_dev=ledger, loan_dev=loans), str(tmp_path), 3)
     for table in spark.catalog.listTables(pattern="creditloom_*"):
         spark.sql(f"DROP TABLE {table.name}")
-    found = stores.stored_histories(spark, str(tmp_path)).select("id", "transactions", "opening_balance", "closing_balance")
-    assert sorted(found.collect()) == [(1, 1, 9, 9), (2, 0, None, None), (3, 0, None, None), (7, 2, 9, 5), (8, 0, None, None)]
+    found = stores.stored_histories(spark, str(tmp_path)).collect()
+    figures = {row.id: (row.transactions, row.opening_balance, row.closing_balance) for row in found}
+    assert figures == {1: (1, 9, 9), 7: (2, 9, 5)} | dict.fromkeys([2, 3, 8], (0, None, None))
 
 
 def assert_within_error(rows, values):
@@ -77,13 +79,15 @@ def assert_within_error(rows, values):
         assert (values < value).sum() - 1 - 0.005 * n <= place / 100 * n <= (values <= value).sum() + 1 + 0.005 * n
     assert list(frequent.place) == list(range(1, 1 + min(20, len(counts)) * (values.name == "amount")))
     if len(frequent):
-        assert frequent.value.is_unique and (abs(frequent.frequency - counts[frequent.value].to_numpy()) <= 0.002 * n).all()
+        assert frequent.value.is_unique
+        assert (abs(frequent.frequency - counts[frequent.value].to_numpy()) <= 0.002 * n).all()
         assert not (counts.drop(frequent.value) > counts[frequent.value].min() + 0.004 * n).any()
         assert frequent.sort_values(["frequency", "value"], ascending=[False, True]).place.is_monotonic_increasing
 
 
 def dated_values(folder):
-    columns = f"strftime({calendar_day('trans_date')}, '%Y-%m') AS month, amount::DOUBLE amount, balance::DOUBLE balance"
+    month = f"strftime({calendar_day('trans_date')}, '%Y-%m') AS month"
+    columns = f"{month}, amount::DOUBLE AS amount, balance::DOUBLE AS balance"
     both = run_sql(f"SELECT {columns} FROM (FROM trans_dev UNION ALL FROM trans_comp)", folder)
     return both.to_pandas().dropna(subset="month")
 
@@ -91,7 +95,8 @@ def dated_values(folder):
 @pytest.mark.parametrize("size", ["small", "large"])
 def test_every_period_is_profiled_within_the_error(spark, bank_dir, data_dir, size):
     folder = bank_dir if size == "small" else f"{data_dir}/sf0.1"
-    found = dict(iter(frame(stores.profile_across_deliveries(spark, folder), "place").groupby(["period", "column_name"])))
+    result = frame(stores.profile_across_deliveries(spark, folder), "place")
+    found = dict(iter(result.groupby(["period", "column_name"])))
     rows = dated_values(folder)
     quarters = rows.month.map({month: f"{month[:4]}-Q{(int(month[5:]) + 2) // 3}" for month in rows.month.unique()})
     for periods in (rows.month, quarters, rows.month.str[:4], pd.Series("all", rows.index)):
@@ -111,7 +116,7 @@ def test_deliveries_are_added_alone_replaced_and_answered_without_the_ledger(spa
         stores.summarise_delivery(spark, bank_dir, folder, table, name)
 
     def answer():
-        results.append(frame(stores.profile_months(spark, folder, first_month="1999-11", last_month="2000-02"), "place"))
+        results.append(stores.profile_months(spark, folder, first_month="1999-11", last_month="2000-02").toPandas())
 
     assert rows_scanned(answer, "trans_") == 0
     within = dated_values(bank_dir).query("'1999-11' <= month <= '2000-02'")

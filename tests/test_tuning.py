@@ -94,7 +94,8 @@ def test_a_tree_cut_to_a_depth_gives_the_shares_of_its_nodes_there(ring):
 
 def test_no_task_grows_a_single_tree_from_the_whole_table(ring):
     tree = trees.decision_tree(ring, AXES)
-    leaves, roots = frame(tree.score(ring), "loan_id").leaf, [row.root for row in tree.pieces.where("root > 1").collect()]
+    leaves = frame(tree.score(ring), "loan_id").leaf
+    roots = [row.root for row in tree.pieces.where("root > 1").collect()]
     assert max(leaves.map(bin).str.startswith(bin(root)).sum() for root in roots) <= 3_000 / 2
 
 

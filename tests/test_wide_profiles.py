@@ -19,14 +19,16 @@ def profile_matrix(bank_dir):
 
 
 def vector_table(spark, vectors, partitions=3):
-    return checkpoint(small_table(spark, enumerate(vectors), "account_id bigint, v array<double>").repartition(partitions))
+    rows = small_table(spark, enumerate(vectors), "account_id bigint, v array<double>")
+    return checkpoint(rows.repartition(partitions))
 
 
 def recall_of(found, matrix, queries):
     """Check that every account has five other accounts at their true distances, and measure the queries' recall."""
     assert_array_equal(found.account_id, matrix.index.repeat(5))
-    assert_array_equal(found.sort_values(["account_id", "distance", "neighbour_id"]).neighbour_no, [1, 2, 3, 4, 5] * len(matrix))
-    assert not (found.account_id == found.neighbour_id).any() and not found.duplicated(["account_id", "neighbour_id"]).any()
+    by_distance = found.sort_values(["account_id", "distance", "neighbour_id"])
+    assert_array_equal(by_distance.neighbour_no, [1, 2, 3, 4, 5] * len(matrix))
+    assert not ((found.account_id == found.neighbour_id) | found.duplicated(["account_id", "neighbour_id"])).any()
     gaps = matrix.loc[found.account_id].to_numpy() - matrix.loc[found.neighbour_id].to_numpy()
     assert_allclose(found.distance, np.linalg.norm(gaps, axis=1), atol=1e-9)
     _, distances = brute_force.nearest(matrix.loc[queries].to_numpy(), matrix.to_numpy(), 6)
@@ -63,7 +65,8 @@ def test_all_correlations_take_one_scan_of_the_ledger(spark, data_dir, rows_scan
 
 
 def test_similar_accounts_carry_their_outcomes(spark, bank_dir):
-    found, matrix = frame(profiles.similar_accounts(spark, bank_dir), "account_id", "neighbour_no"), profile_matrix(bank_dir)
+    found = frame(profiles.similar_accounts(spark, bank_dir), "account_id", "neighbour_no")
+    matrix = profile_matrix(bank_dir)
     assert recall_of(found, matrix, matrix.index) >= 0.9
     outcomes = run_sql(ledger_sql.ACCOUNT_OUTCOMES, bank_dir).to_pandas().set_index("account_id").outcome
     assert list(found.neighbour_outcome) == list(outcomes[found.neighbour_id])
@@ -82,7 +85,8 @@ def test_tables_are_added_until_noise_copies_and_an_outlier_are_searched_well(sp
     vectors[::3], vectors[1] = vectors[0], 1e4
 
     def searched(partitions):
-        return hashed_neighbours.hashed_neighbours(vector_table(spark, vectors, partitions), "account_id", "v", rows_per_block=200)
+        rows = vector_table(spark, vectors, partitions)
+        return hashed_neighbours.hashed_neighbours(rows, "account_id", "v", rows_per_block=200)
 
     found, matrix = searched(3), pd.DataFrame(vectors)
     assert len(found.recall_by_tables) > 1
