@@ -1,7 +1,7 @@
 """The ledger and the loans, stored once by account and date, and the histories that follow without a shuffle.
 
 Both tables are bucketed by ``account_id`` and ``stretch``. An ordinary account is one stretch, number 0.
-The history of a large one is cut into many, which fall into different buckets, so it never fills one task.
+The rows of a large one are cut by date into many, which fall into different buckets, so it never fills one task.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ _SHOWN = [
 class AccountStore:
     """Every row and column of both tables. The ``ledger`` adds ``trans_day`` and ``stretch``.
 
-    The ``loans`` add ``grant_day`` and their account's number of ``stretches``, and lie with its first.
+    The ``loans`` add ``grant_day``, a ``stretch`` of their own, and their account's ``stretches`` in the ledger.
     """
 
     ledger: DataFrame
@@ -55,15 +55,16 @@ class AccountStore:
     @classmethod
     def write(cls, ledger: DataFrame, loans: DataFrame, folder: str, buckets: int | None = None) -> AccountStore:
         """Store both tables, replacing earlier ones, in as many ``buckets`` as a large shuffle has tasks by default."""
-        spark, by_date = ledger.sparkSession, ["trans_day", "trans_id"]
+        spark, by_date, by_grant = ledger.sparkSession, ["trans_day", "trans_id"], ["grant_day", "loan_id"]
+        loans = loans.withColumn("grant_day", parse_yymmdd("loan_date"))
         bookings, large_accounts = cut_into_stretches(with_day(ledger), "account_id", by_date)
-        placed = {"grant_day": parse_yymmdd("loan_date"), "stretch": F.lit(0), "stretches": F.expr("nvl(stretches, 1)")}
-        granted = loans.join(F.broadcast(large_accounts), "account_id", "left").withColumns(placed)
+        granted, _ = cut_into_stretches(loans, "account_id", by_grant)
+        granted = granted.join(F.broadcast(large_accounts), "account_id", "left").fillna(1, "stretches")
         store = partial(write_bucketed, keys=BUCKET_KEYS, buckets=buckets or parallelism(spark))
         concurrently(
             spark,
             partial(store, bookings, f"{folder}/ledger_by_account", order=by_date),
-            partial(store, granted.select(*loans.columns, *placed), f"{folder}/loans_by_account", order=["grant_day"]),
+            partial(store, granted, f"{folder}/loans_by_account", order=by_grant),
         )
         return cls.open(spark, folder)
 
@@ -81,8 +82,9 @@ class AccountStore:
 
         This is the only step that reads the ledger. It does not shuffle it, and more loans never mean more rows.
         """
-        grant_days = F.expr("sort_array(collect_set(grant_day)) AS grant_days")
-        grants = _in_every_stretch(self.loans.groupBy(*BUCKET_KEYS, "stretches").agg(grant_days))
+        days = self.loans.groupBy(*BUCKET_KEYS, "stretches").agg(F.collect_set("grant_day").alias("days"))
+        all_days = F.expr("sort_array(array_distinct(flatten(collect_list(days)))) AS grant_days")
+        grants = _in_every_stretch(days).groupBy(BUCKET_KEYS).agg(all_days)
         booked = self.ledger.where("account_id IS NOT NULL").join(grants, BUCKET_KEYS, "left")
         placed = locate_in_sorted(booked, "grant_days", "trans_day", DAYS_PER_CENTURY, "grants_so_far")
         if_dated = "FILTER (WHERE trans_day IS NOT NULL)"
@@ -114,4 +116,5 @@ class AccountStore:
 
 
 def _in_every_stretch(rows: DataFrame) -> DataFrame:
+    """In a join with the ledger, these few rows are sent to its buckets."""
     return rows.withColumn("stretch", F.expr("explode(sequence(0, stretches - 1))")).drop("stretches")

@@ -19,7 +19,8 @@ def store_accounts(
 ) -> DataFrame:
     """Store ledger and loans grouped alike by account and in date order, and tell how many rows each has."""
     store = _write_store(Bank(spark, input_dir), Outputs(spark, output_dir), buckets)
-    return union_all(rows.selectExpr(f"'{name}' AS stored", "count(*) AS rows") for name, rows in vars(store).items())
+    tables = {"ledger": store.ledger, "loans": store.loans}
+    return union_all(rows.selectExpr(f"'{name}' AS stored", "count(*) AS rows") for name, rows in tables.items())
 
 
 def stored_histories(spark: SparkSession, input_dir: str) -> DataFrame:

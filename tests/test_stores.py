@@ -58,6 +58,15 @@ def test_joins_and_aggregates_neither_shuffle_nor_sort_the_stored_ledger(spark,
     assert_same_rows(store.histories(), run_sql(stores_sql.STORE_BY_ACCOUNT, bank_dir))
 
 
+def test_an_account_with_most_loans_is_spread_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("creditloom.operators.ordering.FEWEST_ROWS_PER_SLICE", 40)
+    ledger = [booking(n, min(n % 9, 2), 990101 + n % 28, balance=n) for n in range(900)]
+    loans = [(n, min(n % 5, 2), 990101 + n % 31, 100, 12, 9, 1) for n in range(600)]
+    bank = write_bank(tmp_path / "bank", trans_dev=ledger, loan_dev=loans)
+    assert_same_rows(stores.store_by_account(spark, bank, str(tmp_path)), run_sql(stores_sql.STORE_BY_ACCOUNT, bank))
+    assert max(len(pq.read_table(file)) for file in tmp_path.glob("loans_by_account/rows/*.parquet")) < 300
+
+
 def test_a_rerun_replaces_the_store_and_a_catalog_that_never_knew_it_can_answer(spark, store, tmp_path):
     ledger = [booking(2, 7, 101, balance=5), booking(1, 7, 991231, balance=9), booking(3, 8, 0)]
     loans = [(1, 7, 101, 100, 12, 9, 1), (2, 7, 980230, 100, 12, 9, 1), (3, 99, 101, 100, 12, 9, 1)]
