@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import flat_bytes, lists, opens_run, run_of_item
 from creditloom.llm.documents import per_text, report, whole_text
 from creditloom.llm.recurrent import PADDING, UNLABELLED, Network, train
-from creditloom.runtime import collect_bounded, small_table
+from creditloom.runtime import checkpoint, collect_bounded, small_table
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -100,17 +100,19 @@ class LanguageModel:
 
 
 def _sample(docs: DataFrame, docs_per_language: int, bytes_per_language: int) -> pa.Table:
-    """Each task keeps only its first hashes of a language, so a common one does not gather in one place."""
+    """A language's count says below which hash enough of its texts lie, so no language is ranked in one task."""
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     labelled = labelled.where(F.col("text").rlike(LETTER)).selectExpr("*", "xxhash64(lang, text) AS key")
-    sizes = labelled.selectExpr("lang", "key", "octet_length(text) AS size").distinct()
-    ranked = sizes.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY key) AS place")
-    drawn = ranked.where(f"place <= {docs_per_language}").drop("place")
-
-    chosen, taken = [], Counter()
-    for lang, key, size in sorted(collect_bounded(drawn, MOST_LANGUAGES * docs_per_language, "texts to learn from")):
-        if taken[lang] + size <= bytes_per_language:
+    sizes = checkpoint(labelled.selectExpr("lang", "key", "octet_length(text) AS size").distinct())
+    counts = collect_bounded(sizes.groupBy("lang").count(), MOST_LANGUAGES, "languages")
+    counted = sizes.join(F.broadcast(small_table(docs.sparkSession, counts, "lang string, n bigint")), "lang")
+    drawn = counted.where(f"(key / {2.0**64}D + 0.5) * n <= {2 * docs_per_language + 50}").drop("n")
+
+    chosen, texts, taken = [], Counter(), Counter()
+    for lang, key, size in sorted(drawn.collect()):
+        if texts[lang] < docs_per_language and taken[lang] + size <= bytes_per_language:
             chosen.append((key,))
+            texts[lang] += 1
             taken[lang] += size
     keys = F.broadcast(small_table(docs.sparkSession, chosen, "key bigint"))
     return labelled.join(keys, "key").distinct().toArrow().sort_by([("lang", "ascending"), ("key", "ascending")])
