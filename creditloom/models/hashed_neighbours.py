@@ -25,7 +25,7 @@ from creditloom.models.blocks import as_lists, stacked
 from creditloom.models.neighbours import NEIGHBOURS, rough_squares
 from creditloom.operators.ordering import row_numbers
 from creditloom.operators.sampling import SEED
-from creditloom.runtime import checkpoint, cores, materialize, small_table
+from creditloom.runtime import checkpoint, cores, materialize, release, small_table
 
 PROBES = 1_000
 ROWS_PER_BLOCK = 512
@@ -72,7 +72,8 @@ def hashed_neighbours(
         for tables in range(TABLES_PER_ROUND, MOST_TABLES + 1, TABLES_PER_ROUND):
             blocks = _blocks(points, stacked(probes["vector"]), draws, n, n_blocks)
             in_blocks = blocks.applyInArrow(lambda block: _nearest(block.sort_by("id"), k), _PAIRS)
-            found = materialize(_first(in_blocks.unionByName(found.drop("neighbour_no")), k))
+            earlier, found = found, materialize(_first(in_blocks.unionByName(found.drop("neighbour_no")), k))
+            release(earlier)
             hits = found.join(F.broadcast(radii), "id").where("distance <= radius * (1 + 1e-12)")
             recalls[tables] = hits.count() / (k * len(probes))
             if recalls[tables] >= recall:

@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,8 +19,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from creditloom.sources.folders import locate
+
 T = TypeVar("T")
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -57,7 +62,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(rows: DataFrame) -> None:
+    """Remove the files of a table that :func:`materialize` returned and that nothing will read again.
+
+    Any other table is left alone.
+    """
+    if folder := _MATERIALIZED.pop(rows, None):
+        file_system, path = locate(rows.sparkSession, folder)
+        file_system.delete(path, True)
 
 
 def cores(spark: SparkSession) -> int:

@@ -18,15 +18,16 @@ def partition_values(spark: SparkSession, path: str, columns: Sequence[str]) ->
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its file system spelt out. A catalog would take a relative one to lie in the warehouse."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toString()
 
 
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, located = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(located) or []]
-
-
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and the path as Hadoop holds it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, located = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(located) or []]

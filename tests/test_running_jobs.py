@@ -6,6 +6,7 @@ import subprocess
 import sys
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -100,6 +101,18 @@ def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
             runtime.shared_folder(session_on(master, {}))
 
 
+def test_only_tables_that_the_library_stored_itself_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    stored = runtime.materialize(given)
+    file = Path(urlparse(stored.inputFiles()[0]).path)
+    for rows in (given, stored.where("id > 0")):
+        runtime.release(rows)
+    assert given.count() == stored.count() == 3 and file.exists()
+    runtime.release(stored)
+    assert not file.parent.exists()
+
+
 def test_default_settings_yield_to_the_session_and_leave_no_trace(spark, settings):
     settings({"example.chosen": "by the user"})
     with runtime.default_settings(spark, {"example.chosen": "by default", "example.open": "by default"}):
