@@ -15,7 +15,7 @@ from creditloom.llm.line_dedup import LineIndex
 from creditloom.llm.mixing import cyclic_weights, mixed_texts, plan_mix
 from creditloom.llm.quality_rules import QualityRules
 from creditloom.llm.simhash import drop_near_duplicates
-from creditloom.runtime import materialize
+from creditloom.runtime import materialize, release
 from creditloom.sources.tables import read_table
 
 
@@ -54,8 +54,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table, storing each result as Parquet in the shared folder."""
+    """Apply the stages to the ``documents`` table, storing each result as Parquet in the shared folder.
+
+    A stage's result is removed as soon as the next one is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
