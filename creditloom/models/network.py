@@ -32,22 +32,25 @@ TOLERANCE = 0.005
 LAST_STEPS = 10
 # On rows that can be told apart perfectly the loss halves for ever, so this much counts as none.
 NEGLIGIBLE_LOSS = 0.02
+# A network whose validation loss is this many times its training loss is only learning its rows by heart.
+OVERFIT_RATIO = 2
 # The rows of a block are one matrix product, which passes over the weights once for all of them.
 ROWS_PER_BLOCK = 512
 WIDTHS_AT_ONCE = 6
 
-_REPORT_SCHEMA = """width int, steps int, converged boolean, loss double, accuracy double,
+_REPORT_SCHEMA = """width int, steps int, converged boolean, train_loss double, loss double, accuracy double,
     always_paid double, best boolean"""
 
 
 class Trial(NamedTuple):
-    """How one width did on the validation rows. One that has not ``converged`` had begun to do worse on them."""
+    """How one width did on the validation rows. One that has not ``converged`` was stopped for overfitting."""
 
     width: int
-    steps: int
-    converged: bool
-    loss: float | None
-    accuracy: float | None
+    steps: int = 0
+    converged: bool = False
+    train_loss: float | None = None
+    loss: float | None = None
+    accuracy: float | None = None
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,7 @@ def tune_network(
     scaler, n, (unpaid, paid) = concurrently(spark, *measures)
     always_paid = paid / (unpaid + paid) if unpaid + paid else None
     if not n:
-        return NetworkModel(scaler, widths[0], [Trial(own, 0, False, None, None) for own in widths], always_paid, None)
+        return NetworkModel(scaler, widths[0], [Trial(own) for own in widths], always_paid, None)
 
     # Each task returns a gradient as large as the network, so there are no more of them than the cluster needs.
     dealt = learning.repartition(tasks_for(spark, n), *keys).sortWithinPartitions(F.xxhash64(*keys))
@@ -137,7 +140,7 @@ def tune_network(
 def _train(
     trainer: MultilayerPerceptronClassifier, learning: DataFrame, validation: DataFrame, tolerance: float
 ) -> tuple[Trial, Perceptron]:
-    """One long fit usually converges. If not, more follow for as long as each lowers the validation loss."""
+    """One long fit usually converges. If not, more follow until it does or the validation rows show overfitting."""
     loss = F.expr(f"-avg(ln(greatest(IF(status = 1, p_paid, 1 - p_paid), {SMALLEST_PROBABILITY})))")
     accuracy = F.avg((predicted_status() == F.col("status")).cast("int"))
 
@@ -148,10 +151,10 @@ def _train(
         levelled_off = last[-1] >= last[0] * (1 - tolerance) ** (len(last) - 1)
         converged = levelled_off or last[-1] < NEGLIGIBLE_LOSS or steps < trainer.getMaxIter()
         measures = _scored(network, validation).agg(loss, accuracy).first()
-        return Trial(trainer.getLayers()[1], steps_so_far + max(steps, 1), converged, *measures), network
+        return Trial(trainer.getLayers()[1], steps_so_far + max(steps, 1), converged, losses[-1], *measures), network
 
     trial, network = go_on(0)
-    while not trial.converged:
+    while not trial.converged and (trial.loss or 0) < OVERFIT_RATIO * trial.train_loss:
         trainer.setInitialWeights(network.weights)
         further = go_on(trial.steps)
         if trial.loss is not None and further[0].loss >= trial.loss:
