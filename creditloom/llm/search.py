@@ -11,6 +11,7 @@ that df documents hold weighs ``w = floor(1000 ln((2N + 2) / (2df + 1)))``, and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,7 +30,7 @@ from creditloom.llm.documents import chunk_bounds, precedence, whole_text
 from creditloom.llm.signatures import TermCounts, possible_holders, signature_blocks, term_hashes
 from creditloom.operators.columns import union_all
 from creditloom.operators.joins import join_lookup
-from creditloom.runtime import checkpoint, materialize, small_table
+from creditloom.runtime import checkpoint, materialize, parallelism, small_table
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CHUNK_BYTES = 2**22
@@ -205,9 +206,14 @@ def _terms() -> Column:
 
 
 def _best(scores: DataFrame, most: int) -> DataFrame:
-    """Each query's ``most`` highest scores. Spark cuts every task's rows to that many before it shuffles them."""
-    rank = "row_number() OVER (PARTITION BY query ORDER BY score DESC, id) AS rank"
-    return scores.selectExpr("*", rank).where(f"rank <= {most}")
+    """Each query's ``most`` highest scores: first of each task, then of each group of tasks, and then of all."""
+
+    def best_per(keys: str, rows: DataFrame) -> DataFrame:
+        rank = F.expr(f"row_number() OVER (PARTITION BY {keys} ORDER BY score DESC, id)")
+        return rows.withColumn("rank", rank).where(f"rank <= {most}")
+
+    grouped = scores.withColumn("tasks", F.spark_partition_id() % math.isqrt(parallelism(scores.sparkSession)))
+    return best_per("query", best_per("query, tasks", grouped).drop("tasks"))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
