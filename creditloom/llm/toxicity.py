@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import bounds_of, distinct, lists, ranges, run_of_item
-from creditloom.llm.documents import CHUNK_BYTES, per_text, report
+from creditloom.llm.documents import CHUNK_BYTES, chunk_bounds, per_text, report
 from creditloom.llm.fitting import collect_encoded, flatten, sample_texts
 from creditloom.llm.optimiser import log_loss, minimise, sigmoid
 from creditloom.runtime import checkpoint
@@ -31,9 +31,11 @@ HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 DAMPING_LENGTH = 1_000
 # A passage starts every so many characters and is twice as long.
 PASSAGE_STRIDE = 2_000
+# A fit works on this many pairs of a passage and an n-gram at a time.
+PAIRS_PER_STEP = 2**18
 
-# Each n-gram with the number of a passage that holds it, counted within the text, and each passage's damping.
-_ENCODED = "ngrams array<int>, passages array<int>, damping array<double>"
+# The places in the model of each passage's n-grams in turn, how many each passage has, and its damping.
+_ENCODED = "columns array<int>, sizes array<int>, damping array<double>"
 
 
 @dataclass(frozen=True)
@@ -64,19 +66,22 @@ class ToxicityModel:
         sample = checkpoint(sample_texts(docs, max_docs, max_bytes, labels))
         ngrams, ratios = _log_count_ratios(sample, min_chi_square)
         examples = collect_encoded(sample, per_text(partial(_encode, ngrams), _ENCODED))
-        (present, bounds), targets = flatten(examples["ngrams"]), examples["label"].to_numpy()
-        (passages, _), (damping, text_bounds) = flatten(examples["passages"]), flatten(examples["damping"])
-        rows, columns = text_bounds[run_of_item(bounds)] + passages, np.searchsorted(ngrams, present)
-        values, owners = ratios[columns] * damping[rows], run_of_item(text_bounds)
+        (columns, _), (sizes, _), (damping, text_bounds) = map(flatten, examples.columns[-3:])
+        targets, owners, bounds = examples["label"].to_numpy(), run_of_item(text_bounds), bounds_of(sizes)
+        parts = [(slice(a, b), columns[bounds[a] : bounds[b]]) for a, b in chunk_bounds(sizes, PAIRS_PER_STEP)]
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            evidence = np.bincount(rows, values * point[1:][columns], len(damping))
+            weights, evidence, pulls = ratios * point[1:], damping.copy(), np.zeros(len(ngrams))
+            for own, present in parts:
+                evidence[own] *= np.bincount(run_of_item(bounds_of(sizes[own])), weights[present], len(sizes[own]))
             worst = np.maximum.reduceat(evidence, text_bounds[:-1])
             loss, slopes = log_loss(point[0] + worst, targets)
             # Passages that tie for the worst share their text's slope.
             is_worst = evidence == worst[owners]
-            shares = is_worst * (slopes / np.bincount(owners, is_worst))[owners]
-            gradient = np.append(slopes.sum(), np.bincount(columns, values * shares[rows], len(ngrams)))
+            shares = damping * is_worst * (slopes / np.bincount(owners, is_worst))[owners]
+            for own, present in parts:
+                pulls += np.bincount(present, np.repeat(shares[own], sizes[own]), len(ngrams))
+            gradient = np.append(slopes.sum(), ratios * pulls)
             return loss + penalty * (point @ point) / 2, gradient + penalty * point
 
         fitted = minimise(objective, np.zeros(1 + len(ngrams)))
@@ -127,10 +132,9 @@ def _text_ngrams(texts: pa.Array) -> dict[str, object]:
 
 def _encode(wanted: np.ndarray, texts: pa.Array) -> dict[str, object]:
     passages, present, damping, text_bounds = _passage_ngrams(wanted, texts)
-    bounds = np.searchsorted(passages, text_bounds)
     return {
-        "ngrams": lists(present.astype(np.int32), bounds),
-        "passages": lists((passages - text_bounds[run_of_item(bounds)]).astype(np.int32), bounds),
+        "columns": lists(np.searchsorted(wanted, present).astype(np.int32), np.searchsorted(passages, text_bounds)),
+        "sizes": lists(np.bincount(passages, minlength=len(damping)).astype(np.int32), text_bounds),
         "damping": lists(damping, text_bounds),
     }
 
