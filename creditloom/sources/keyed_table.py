@@ -99,7 +99,7 @@ class KeyedTable:
     def _stored(self, before: int, near: DataFrame | None = None) -> DataFrame:
         """The rows as they were before a batch: all of them, or those in the key ranges of the rows ``near``."""
         versions, columns = self._versions(before), f"{self._layout()['columns']}, key_range int"
-        if versions and near is not None:
+        if len(versions) > 1 and near is not None:
             touched = {key_range for (key_range,) in near.select(self._key_range(near)).distinct().collect()}
             versions = {key_range: versions[key_range] for key_range in touched & versions.keys()}
         if not versions:
