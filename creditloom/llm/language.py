@@ -8,10 +8,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import flat_bytes, lists, opens_run, run_of_item
+from creditloom.llm.arrays import bounds_of, flat_bytes, lists, opens_run, run_of_item
 from creditloom.llm.documents import per_text, report, whole_text
 from creditloom.llm.recurrent import PADDING, UNLABELLED, Network, train
 from creditloom.runtime import checkpoint, collect_bounded, small_table
@@ -21,9 +21,13 @@ LETTER = r"\p{L}"
 MOST_LANGUAGES = 500
 SEQUENCE_BYTES = 64
 SEQUENCES_PER_STEP = 96
+# Languages are practised in proportion to this power of their number of texts (Conneau et al., 2020).
+PRACTICE_POWER = 0.3
 # The network reads all texts of a chunk side by side, which pays with a thousand or so.
 CHUNK_BYTES = 2**20
 
+_STORED = "languages array<string>, weights array<struct<shape: array<int>, values: array<float>>>, loss double"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -48,6 +52,8 @@ class LanguageModel:
 
         Each language gives at most ``docs_per_language`` distinct whole texts of ``bytes_per_language``
         together, chosen by their hash, so the model does not depend on order, partitioning or repeats.
+        A language that has only longer texts gives that many bytes from the middle of one, and a rare
+        language is practised more often than its share, so that neither goes unlearned.
         The default ``units`` of each direction suit a handful of languages; reading time grows with them.
         """
         sample = _sample(docs, docs_per_language, bytes_per_language)
@@ -79,6 +85,18 @@ class LanguageModel:
         fields = "spans array<struct<start: bigint, end: bigint, lang: string>>"
         return report(docs, per_text(self._runs, fields, CHUNK_BYTES))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one row of Parquet, at a path that is not yet in use."""
+        weights = [(part.shape, part.ravel()) for part in self.network or ()]
+        small_table(spark, [(self.languages, weights, self.loss)], _STORED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a model that :meth:`save` wrote."""
+        languages, weights, loss = spark.read.schema(_STORED).parquet(path).first()
+        parts = [np.array(values, np.float32).reshape(shape) for shape, values in weights]
+        return cls(languages, Network(*parts) if parts else None, loss)
+
     def _means(self, texts: pa.Array) -> dict:
         data, bounds = flat_bytes(texts)
         means, filled = np.zeros((len(texts), len(self.languages))), np.flatnonzero(np.diff(bounds))
@@ -109,13 +127,15 @@ def _sample(docs: DataFrame, docs_per_language: int, bytes_per_language: int) ->
     drawn = counted.where(f"(key / {2.0**64}D + 0.5) * n <= {2 * docs_per_language + 50}").drop("n")
 
     chosen, texts, taken = [], Counter(), Counter()
-    for lang, key, size in sorted(drawn.collect()):
-        if texts[lang] < docs_per_language and taken[lang] + size <= bytes_per_language:
+    for lang, key, size in sorted(drawn.collect(), key=lambda text: (text.size > bytes_per_language, text.key)):
+        if texts[lang] < docs_per_language and (taken[lang] + size <= bytes_per_language or not texts[lang]):
             chosen.append((key,))
             texts[lang] += 1
             taken[lang] += size
     keys = F.broadcast(small_table(docs.sparkSession, chosen, "key bigint"))
-    return labelled.join(keys, "key").distinct().toArrow().sort_by([("lang", "ascending"), ("key", "ascending")])
+    start = f"int(greatest(octet_length(text) - {bytes_per_language}, 0) DIV 2) + 1"
+    cut = labelled.join(keys, "key").withColumn("text", F.expr(f"substr(binary(text), {start}, {bytes_per_language})"))
+    return cut.distinct().toArrow().sort_by([("lang", "ascending"), ("key", "ascending")])
 
 
 def _draw_sequences(
@@ -124,8 +144,12 @@ def _draw_sequences(
     """Symbols and labels of stretches from anywhere in the texts, a column each.
 
     Half of them go on with another text midway, which teaches the network to label each position for itself.
+    The texts must be in the order of their labels.
     """
-    texts = draws.integers(len(labels), size=(2, SEQUENCES_PER_STEP))
+    counts = np.bincount(labels)
+    practice, firsts = counts**PRACTICE_POWER, bounds_of(counts)
+    languages = draws.choice(len(counts), (2, SEQUENCES_PER_STEP), p=practice / practice.sum())
+    texts = draws.integers(firsts[languages], firsts[languages + 1])
     ends = bounds[texts + 1]
     starts = draws.integers(bounds[texts], np.maximum(ends - SEQUENCE_BYTES // 2, bounds[texts] + 1))
     positions, switch = np.arange(SEQUENCE_BYTES)[:, None], draws.integers(1, 2 * SEQUENCE_BYTES, SEQUENCES_PER_STEP)

@@ -91,6 +91,34 @@ def test_the_sample_is_bounded_and_ignores_order_and_repeats(spark):
         np.testing.assert_array_equal(first, second)
 
 
+def languages_told(model, spark):
+    rows = [(place, text, lang) for place, (_, text, lang) in enumerate(labelled_rows(range(5_000, 5_010)))]
+    return [found.lang for found in sorted(model.identify(table(spark, rows)).collect())], [row[2] for row in rows]
+
+
+def test_a_rare_language_is_learned_only_because_it_is_practised_more(spark, monkeypatch):
+    rows = [row for row in labelled_rows(range(1_000)) if row[2] != "down" or row[0] < 2]
+    docs = small_table(spark, rows, SCHEMA)
+    told, true = languages_told(LanguageModel.fit(docs, steps=150), spark)
+    assert told == true
+    monkeypatch.setattr("creditloom.llm.language.PRACTICE_POWER", 1)
+    assert "down" not in languages_told(LanguageModel.fit(docs, steps=150), spark)[0]
+
+
+def test_a_language_with_only_very_long_texts_is_learned(spark):
+    rows = [row for row in labelled_rows(range(20)) if row[2] != "other"]
+    rows.append((0, written_in("other", 0, 9_000), "other"))
+    model = LanguageModel.fit(small_table(spark, rows, SCHEMA), bytes_per_language=4_001, steps=150)
+    told, true = languages_told(model, spark)
+    assert told == true
+
+
+def test_a_saved_model_tells_the_same(spark, model, odd_docs, tmp_path):
+    for name, saved in {"trained": model, "ignorant": LanguageModel([])}.items():
+        saved.save(spark, f"{tmp_path}/{name}")
+        assert bag(LanguageModel.load(spark, f"{tmp_path}/{name}").identify(odd_docs)) == bag(saved.identify(odd_docs))
+
+
 def test_odd_rows_and_empty_tables(model, odd_docs, no_docs):
     found = model.identify(odd_docs.selectExpr("*", "1 AS lang", "2 AS pooled")).collect()
     has_letter = [(doc_id, any(map(str.isalpha, text or ""))) for doc_id, text, _ in odd_rows()]
