@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from creditloom.llm.documents import WORD, whole_text
 from creditloom.llm.repair_grammar import ASKED, END, INITIALS, OTHER, START, UNUSABLE, Cell, Costs, Parser, combine
 from creditloom.operators.joins import join_lookup
-from creditloom.operators.ordering import row_numbers
+from creditloom.operators.ordering import row_numbers, running_sums
 from creditloom.runtime import checkpoint, materialize
 
 SECTION_TURNS = 512
@@ -83,6 +83,23 @@ def repair_report(sections: DataFrame) -> DataFrame:
     return short.unionByName(in_order.mapInArrow(add_up, short.schema.toNullable()))
 
 
+def repaired_turns(sections: DataFrame) -> DataFrame:
+    """The repaired conversations as a table to train on: ``conv_id``, ``turn``, ``role``, ``text``, ``given_turn``.
+
+    Turns are numbered anew from 0, and ``given_turn`` is the number that one had, or null if it was inserted.
+    A conversation of which nothing is left has no rows. The sections are read three times, so store them first.
+    """
+    short = sections.where("whole").selectExpr("conv_id", "repaired", "0L AS start")
+    parts = sections.where("NOT whole").withColumn("id", F.struct("conv_id"))
+    sizes = checkpoint(parts.selectExpr("id", "conv_id", "section", "size(repaired) AS n"))
+    starts = running_sums(sizes, ["conv_id"], ["section"], ["n"]).selectExpr("id", "section", "running_n - n AS start")
+    return (
+        short.unionByName(parts.join(starts, ["id", "section"]).select(short.columns))
+        .selectExpr("conv_id", "start", "posexplode(repaired) AS (place, said)")
+        .selectExpr("conv_id", "start + place AS turn", "said.role", "said.text", "said.turn AS given_turn")
+    )
+
+
 def _repair_short(rows: DataFrame, costs: Costs) -> DataFrame:
     sections = _gathered(rows.selectExpr("*", "false AS seen"), ["id"]).selectExpr(
         "*", "0L AS section", "true AS whole", "cast(NULL AS struct<turn: bigint, role: string>) AS before"

@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from creditloom.llm.conversations import repair_conversations, repair_report
+from creditloom.llm.conversations import repair_conversations, repair_report, repaired_turns
 from creditloom.llm.repair_grammar import END, FINISHED, START, Costs, Parser
 from creditloom.runtime import checkpoint, small_table
 from tests.llm import repair_by_search as search
@@ -70,6 +70,11 @@ def test_odd_rows_get_the_same_repair_however_conversations_are_cut(spark, secti
     assert len(own) == -(-90 // section_turns)
     repaired = search.cheapest_repair(expected[100], search.faults_of(expected[100]))[2]
     assert [tuple(turn) for section in own for turn in section.repaired] == list(repaired)
+    assert bag(repaired_turns(sections)) == bag(
+        (conv_id, place, role, text, given_turn)
+        for conv_id, said in expected.items()
+        for place, (given_turn, role, text) in enumerate(search.cheapest_repair(said, search.faults_of(said))[2])
+    )
 
 
 def test_a_conversation_of_most_rows_is_repaired_in_bounded_sections(spark):
@@ -79,7 +84,10 @@ def test_a_conversation_of_most_rows_is_repaired_in_bounded_sections(spark):
     assert sections.selectExpr("max(size(repaired))").first()[0] == 513
     (row,) = repair_report(sections).collect()
     assert (row.gaps, row.illegal, row.cost, row.audit) == (1, 1, 2, "K" * 25_001 + "I" + "K" * 14_998)
+    renumbered = repaired_turns(sections)
+    assert bag(renumbered.where("NOT turn <=> given_turn")) == bag([(1, 25_001, "assistant", "", None)])
 
 
 def test_empty_table(spark):
-    assert not bag(repair_report(repair_conversations(small_table(spark, [], SCHEMA))))
+    sections = repair_conversations(small_table(spark, [], SCHEMA))
+    assert not bag(repair_report(sections)) and not bag(repaired_turns(sections))
