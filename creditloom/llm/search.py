@@ -20,7 +20,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +31,7 @@ from creditloom.llm.signatures import TermCounts, possible_holders, signature_bl
 from creditloom.operators.columns import union_all
 from creditloom.operators.joins import join_lookup
 from creditloom.runtime import checkpoint, materialize, parallelism, small_table
+from creditloom.sources.folders import complete_folders
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CHUNK_BYTES = 2**22
@@ -42,6 +43,7 @@ TERMS_PER_PRODUCT = 2_048
 
 # A chunk of texts is one row with its vocabulary, and a row for each block of signatures.
 _INDEX = "ids array<bigint>, lengths array<bigint>, slices binary, terms array<string>, holders array<int>"
+_TEXTS = "doc_id bigint, id bigint, text string"
 _SCORES = "query bigint, id bigint, score bigint"
 
 
@@ -79,6 +81,25 @@ class SearchIndex:
         index = partial(_index_entries, to_arrow_schema(StructType.fromDDL(_INDEX)))
         return cls(texts, materialize(texts.drop("doc_id").mapInArrow(index, _INDEX)))
 
+    def save(self, folder: str) -> None:
+        """Write the index with its texts into a folder that holds no other."""
+        self.texts.write.parquet(f"{folder}/texts")
+        self.entries.write.parquet(f"{folder}/entries")
+
+    @classmethod
+    def load(cls, spark: SparkSession, *folders: str) -> SearchIndex:
+        """One index over the saved ones of several deliveries. It ranks as if they had been indexed together.
+
+        An index holds no weights, so a delivery is added or withdrawn by naming its folder or leaving it out.
+        """
+        if unfinished := [folder for folder in folders if not complete_folders(spark, f"{folder}/entries")]:
+            raise FileNotFoundError(f"No complete index lies in {', '.join(unfinished)}.")
+
+        def read(name: str, schema: str) -> DataFrame:
+            return spark.read.schema(schema).parquet(*{f"{folder}/{name}" for folder in folders})
+
+        return cls(read("texts", _TEXTS), read("entries", _INDEX))
+
     def search(
         self, queries: DataFrame, k: int = 10, k1: int = 8, b: int = 90, terms_per_block: int = TERMS_PER_BLOCK
     ) -> DataFrame:

@@ -69,6 +69,20 @@ def test_frequent_terms_and_many_ties_lose_nothing(spark):
     assert bag(SearchIndex.build(table(spark, docs)).search(asking(spark, items))) == bag(score_everything(docs, items))
 
 
+def test_saved_deliveries_are_searched_as_one_corpus(spark, tmp_path):
+    deliveries = {"first": odd_rows()[::2], "second": odd_rows()[1::2], "empty": []}
+    for name, rows in deliveries.items():
+        SearchIndex.build(table(spark, rows)).save(f"{tmp_path}/{name}")
+    items = [(1, prose(1000, 70)), (2, prose(3)), (3, prose(28))]
+    for names in (deliveries, ["second"]):
+        found = SearchIndex.load(spark, *(f"{tmp_path}/{name}" for name in names)).search(asking(spark, items))
+        assert bag(found) == bag(score_everything([row for name in names for row in deliveries[name]], items))
+
+    (tmp_path / "stopped/entries").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="stopped"):
+        SearchIndex.load(spark, f"{tmp_path}/first", f"{tmp_path}/stopped")
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     assert not bag(SearchIndex.build(odd_docs).search(asking(spark, [])))
     for docs in (no_docs, table(spark, [(1, None), (2, "...")])):
