@@ -8,6 +8,9 @@ others are the bits of random projections, coarsest first, which go on to divide
 That order is cut into blocks of equal size, and only a block's rows are compared. So no bucket is ever too
 large or too small, however common or unusual a row. Tables are added until a set of probe rows, whose true
 neighbours are known from a scan of all rows, shows that enough neighbours have been found.
+
+When one table is searched for the rows of another, both share the order and the candidates alone decide its
+cuts. Queries that crowd into a block are split into parts, each of which gets a copy of the block's candidates.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 
 from creditloom.models.blocks import as_lists, stacked
 from creditloom.models.neighbours import NEIGHBOURS, rough_squares
-from creditloom.operators.ordering import row_numbers
+from creditloom.operators.ordering import running_sums
 from creditloom.operators.sampling import SEED
 from creditloom.runtime import checkpoint, cores, materialize, release, small_table
 
@@ -55,23 +59,26 @@ def hashed_neighbours(
     recall: float = 0.95,
     rows_per_block: int = ROWS_PER_BLOCK,
     seed: int = SEED,
+    among: DataFrame | None = None,
 ) -> Neighbours:
-    """For every row ``k`` near other rows, or all others if there are fewer, by ascending distance and then key.
+    """For every row ``k`` near candidates, or all if there are fewer, by ascending distance and then key.
 
-    Rows have a unique whole-number ``key`` and equally long arrays of doubles, and are read several times.
+    The candidates are the other rows, or those of the table ``among``, whose keys may coincide with the rows'.
+    Each table has a unique whole-number ``key`` and equally long arrays of doubles, and is read several times.
     Distances are the true Euclidean ones. A neighbour counts as found if it is no farther than the true k-th.
     The result depends on the rows and the seed alone. A ``recall`` that cannot be reached raises an error.
     """
-    spark, points = rows.sparkSession, rows.selectExpr(f"bigint({key}) AS id", f"{vector} AS vector")
-    found, recalls = small_table(spark, [], f"{_PAIRS}, neighbour_no int"), {}
-    if (n := points.count()) > 1:
-        k = min(k, n - 1)
-        probes = points.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(PROBES).toArrow()
-        radii = checkpoint(_true_radii(points, probes, k))
-        n_blocks, draws = math.ceil(n / max(rows_per_block, 2 * (k + 1))), np.random.default_rng(seed)
+    sides = _Sides(rows, among, key, vector)
+    found, recalls = small_table(rows.sparkSession, [], f"{_PAIRS}, neighbour_no int"), {}
+    if sides.n_queries and (k := min(k, sides.n_candidates - sides.one_table)) > 0:
+        probes = _drawn(sides.queries, seed)
+        anchors = stacked((probes if sides.one_table else _drawn(sides.candidates, seed))["vector"])
+        radii = checkpoint(_true_radii(sides.candidates, probes, k, sides.one_table))
+        size, draws = max(rows_per_block, 2 * (k + 1)), np.random.default_rng(seed)
+        nearest = partial(_nearest, k, sides.one_table)
         for tables in range(TABLES_PER_ROUND, MOST_TABLES + 1, TABLES_PER_ROUND):
-            blocks = _blocks(points, stacked(probes["vector"]), draws, n, n_blocks)
-            in_blocks = blocks.applyInArrow(lambda block: _nearest(block.sort_by("id"), k), _PAIRS)
+            blocks = sides.blocks(_hashed(sides.points, anchors, draws), size)
+            in_blocks = blocks.applyInArrow(lambda block: nearest(block.sort_by("id")), _PAIRS)
             earlier, found = found, materialize(_first(in_blocks.unionByName(found.drop("neighbour_no")), k))
             release(earlier)
             hits = found.join(F.broadcast(radii), "id").where("distance <= radius * (1 + 1e-12)")
@@ -83,23 +90,70 @@ def hashed_neighbours(
     return Neighbours(found.selectExpr(f"id AS {key}", "neighbour_no", "neighbour_id", "distance"), recalls)
 
 
-def _true_radii(points: DataFrame, probes: pa.Table, k: int) -> DataFrame:
-    """Each probe's distance to its k-th nearest of all rows. A task keeps only its k nearest for each."""
+class _Sides:
+    """The ``queries``, the ``candidates``, and both as ``points``, of which each ``asks``, ``answers`` or does both."""
+
+    def __init__(self, rows: DataFrame, among: DataFrame | None, key: str, vector: str):
+        def side(table: DataFrame, asks: bool, answers: bool) -> DataFrame:
+            roles = f"{asks:d} AS asks", f"{answers:d} AS answers"
+            return table.selectExpr(f"bigint({key}) AS id", f"{vector} AS vector", *roles)
+
+        self.one_table = among is None
+        self.queries = self.candidates = self.points = side(rows, asks=True, answers=self.one_table)
+        self.n_queries = self.n_candidates = rows.count()
+        if not self.one_table:
+            self.candidates, self.n_candidates = side(among, asks=False, answers=True), among.count()
+            self.points = self.queries.unionByName(self.candidates)
+
+    def blocks(self, entries: DataFrame, size: int) -> GroupedData:
+        """Groups of at most ``size`` queries and as many candidates that lie together in the order of a hash table.
+
+        Only ids and hashes are sorted; the vectors follow them by a join.
+        """
+        n_parts, n_blocks = math.ceil(self.n_queries / size), math.ceil(self.n_candidates / size)
+        counted = running_sums(entries, ["table_no"], ["coarse", "fine", "id", "asks"], ["asks", "answers"])
+        block = f"greatest(running_answers - 1, 0) * {n_blocks}BD DIV {self.n_candidates}L"
+        part = f"greatest(running_asks - 1, 0) * {n_parts}BD DIV {self.n_queries}L"
+        placed = counted.selectExpr("id", "asks", f"table_no * {n_blocks}L + {block} AS block", f"{part} AS part")
+        parts = "array(part, part)"
+        if not self.one_table:
+            placed = checkpoint(placed)
+            visits = placed.where("asks = 1").groupBy("block").agg(F.expr("array(min(part), max(part)) AS visitors"))
+            visited = placed.where("asks = 0").join(visits, "block")
+            placed = placed.where("asks = 1").unionByName(visited, allowMissingColumns=True)
+            parts = f"nvl(visitors, {parts})"
+
+        places = placed.groupBy("id", "asks").agg(F.expr(f"collect_list(struct(block, {parts} AS parts)) AS places"))
+        members = (
+            self.points.join(places, ["id", "asks"])
+            .selectExpr(*self.points.columns, "inline(places)")
+            .selectExpr(*self.points.columns, "block", "explode(sequence(parts[0], parts[1])) AS part")
+        )
+        # The blocks are small but costly, so adaptive execution must not merge them by their size.
+        tasks = max(cores(entries.sparkSession), TABLES_PER_ROUND * max(n_blocks, n_parts) // BLOCKS_PER_TASK)
+        return members.repartition(tasks, "block", "part").groupBy("block", "part")
+
+
+def _drawn(points: DataFrame, seed: int) -> pa.Table:
+    return points.select("id", "vector").orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(PROBES).toArrow()
+
+
+def _true_radii(candidates: DataFrame, probes: pa.Table, k: int, one_table: bool) -> DataFrame:
+    """Each probe's distance to its k-th nearest of all candidates. A task keeps only its k nearest for each."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors = probes["id"].to_numpy(), stacked(probes["vector"])
-        nearest = np.full((len(ids), k), np.inf)
+        nearest = np.full((len(probes), k), np.inf)
         for batch in batches:
-            _, distances = _closest(ids, vectors, batch["id"].to_numpy(), stacked(batch["vector"]), k)
+            _, distances = _closest(probes, batch, k, one_table)
             nearest = np.sort(np.hstack([nearest, distances]))[:, :k]
-        yield pa.record_batch({"id": ids.repeat(k), "radius": nearest.ravel()})
+        yield pa.record_batch({"id": probes["id"].to_numpy().repeat(k), "radius": nearest.ravel()})
 
     place = "row_number() OVER (PARTITION BY id ORDER BY radius) AS place"
-    return points.mapInArrow(scan, "id bigint, radius double").selectExpr("*", place).where(f"place = {k}")
+    return candidates.mapInArrow(scan, "id bigint, radius double").selectExpr("*", place).where(f"place = {k}")
 
 
-def _blocks(points: DataFrame, anchors: np.ndarray, draws: np.random.Generator, n: int, n_blocks: int) -> GroupedData:
-    """The blocks of a round's tables. Only ids and hashes are sorted; the vectors follow them by a join."""
+def _hashed(points: DataFrame, anchors: np.ndarray, draws: np.random.Generator) -> DataFrame:
+    """Each point's ``coarse`` and ``fine`` hash in each of a round's tables."""
     chosen = draws.integers(len(anchors), size=(TABLES_PER_ROUND, SYMBOLS, 2**BITS_PER_SYMBOL))
     directions = draws.normal(size=(TABLES_PER_ROUND, anchors.shape[1], BITS_PER_SYMBOL))
 
@@ -107,16 +161,9 @@ def _blocks(points: DataFrame, anchors: np.ndarray, draws: np.random.Generator,
         parts = _by_anchors(stacked(vectors), anchors, chosen), _by_projections(stacked(vectors), anchors, directions)
         return pa.StructArray.from_arrays([as_lists(_packed(symbols).T) for symbols in parts], ["coarse", "fine"])
 
-    hashed = points.select("id", F.arrow_udf(hashes, "coarse array<bigint>, fine array<bigint>")("vector").alias("own"))
-    per_table = hashed.selectExpr("id", "posexplode(arrays_zip(own.coarse, own.fine)) AS (table_no, hash)")
-    entries = checkpoint(per_table.select("table_no", "hash.*", "id"))
-    placed = row_numbers(entries, ["table_no"], ["coarse", "fine", "id"], "place")
-    block = f"table_no * {n_blocks}L + (place - 1) * {n_blocks}BD DIV {n}L"
-    memberships = placed.groupBy("id").agg(F.expr(f"collect_list({block}) AS blocks"))
-    members = points.join(memberships, "id").selectExpr("id", "vector", "explode(blocks) AS block")
-    # The blocks are small but costly, so adaptive execution must not merge them by their size.
-    tasks = max(cores(points.sparkSession), TABLES_PER_ROUND * n_blocks // BLOCKS_PER_TASK)
-    return members.repartition(tasks, "block").groupBy("block")
+    hashed = points.withColumn("own", F.arrow_udf(hashes, "coarse array<bigint>, fine array<bigint>")("vector"))
+    per_table = hashed.selectExpr("*", "posexplode(arrays_zip(own.coarse, own.fine)) AS (table_no, hash)")
+    return checkpoint(per_table.select("table_no", "hash.*", "id", "asks", "answers"))
 
 
 def _by_anchors(vectors: np.ndarray, anchors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -137,22 +184,25 @@ def _packed(symbols: np.ndarray) -> np.ndarray:
     return (symbols << BITS_PER_SYMBOL * np.arange(SYMBOLS)[::-1]).sum(axis=2)
 
 
-def _nearest(block: pa.Table, k: int) -> pa.Table:
-    """Each row's k nearest others within a block, which has more than k rows."""
-    ids, vectors = block["id"].to_numpy(), stacked(block["vector"])
-    places, distances = _closest(ids, vectors, ids, vectors, k)
-    return pa.table({"id": ids.repeat(k), "neighbour_id": ids[places].ravel(), "distance": distances.ravel()})
+def _nearest(k: int, one_table: bool, block: pa.Table) -> pa.Table:
+    """Each query's k nearest candidates within a block, which has enough of them."""
+    queries, candidates = (block.filter(block[role].to_numpy() == 1) for role in ("asks", "answers"))
+    places, distances = _closest(queries, candidates, k, one_table)
+    ids, neighbour_ids = queries["id"].to_numpy().repeat(k), candidates["id"].to_numpy()[places]
+    return pa.table({"id": ids, "neighbour_id": neighbour_ids.ravel(), "distance": distances.ravel()})
 
 
 def _closest(
-    ids: np.ndarray, vectors: np.ndarray, other_ids: np.ndarray, others: np.ndarray, k: int
+    queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int, one_table: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The places of up to k others nearest to each vector, and their distances; a row is infinitely far from itself."""
+    """The places of each query's up to k nearest candidates and their distances, a row's own being infinite."""
+    vectors, others = stacked(queries["vector"]), stacked(candidates["vector"])
+    is_itself = one_table & (queries["id"].to_numpy()[:, None] == candidates["id"].to_numpy())
     squares, _ = rough_squares(vectors, others)
-    squares[ids[:, None] == other_ids] = np.inf
+    squares[is_itself] = np.inf
     places = np.argpartition(squares, min(k, len(others)) - 1, axis=1)[:, :k]
     distances = np.column_stack([np.sqrt(((vectors - others[own]) ** 2).sum(axis=1)) for own in places.T])
-    return places, np.where(ids[:, None] == other_ids[places], np.inf, distances)
+    return places, np.where(np.take_along_axis(is_itself, places, axis=1), np.inf, distances)
 
 
 def _first(pairs: DataFrame, k: int) -> DataFrame:

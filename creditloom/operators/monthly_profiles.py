@@ -1,4 +1,4 @@
-"""Each account's whole history as one wide vector: three measures for every month of the ledger."""
+"""Histories as wide vectors with a few measures a month: an account's whole one, or that before a decision."""
 
 from __future__ import annotations
 
@@ -7,11 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.dates import parse_yymmdd
+from creditloom.functions.money import CENTS_PER_UNIT, cents, signed_amount
 from creditloom.functions.sql import array_of
 from creditloom.operators.cash_flow import monthly_cash_flow
+from creditloom.operators.joins import join_summary
+from creditloom.operators.ledger import dated_bookings
 from creditloom.runtime import checkpoint
 
 MONTHLY_MEASURES = ["income", "transactions", "withdrawn"]
+MONTHS_BEFORE_DECISION = 24
+DECISION_MEASURES = {
+    "income": "sum(greatest(amount, 0))",
+    "withdrawn": "sum(greatest(-amount, 0))",
+    "mean_balance": "avg(balance)",
+    "lowest_balance": "min(balance)",
+}
 
 
 @dataclass(frozen=True)
@@ -30,7 +41,7 @@ class MonthlyProfiles:
         """
         flows = monthly_cash_flow(ledger).selectExpr(
             "account_id",
-            "12 * year(month_start) + month(month_start) - 1 AS month",
+            f"{_month_number('month_start')} AS month",
             f"{array_of('log1p(double({0}))', MONTHLY_MEASURES)} AS logs",
         )
         by_month = F.expr("map_from_entries(collect_list(struct(month, logs))) AS by_month")
@@ -41,3 +52,38 @@ class MonthlyProfiles:
         profile = f"flatten(transform(cast({array_of('{0}', months)} AS array<int>), {in_month})) AS profile"
         names = [f"{month // 12}-{month % 12 + 1:02d}:{name}" for month in months for name in MONTHLY_MEASURES]
         return cls(names, checkpoint(active.selectExpr("account_id", profile)))
+
+
+def decision_profiles(ledger: DataFrame, loans: DataFrame, months: int = MONTHS_BEFORE_DECISION) -> DataFrame:
+    """Add to each loan the ``profile`` of its account in the ``months`` before the month of its ``loan_date``.
+
+    Loans of different years are comparable that way, and nothing after a decision enters its profile. Each month,
+    the latest first, has the ``DECISION_MEASURES`` of the bookings that state a balance. They are counted in
+    monthly ``payments`` and damped by the inverse hyperbolic sine. An idle month gets the means of the others,
+    so that a short history is not far from a long one for that alone. The profile is null for a loan
+    without a possible date, a positive payment or any booking in those months.
+    """
+    bookings = dated_bookings(ledger).where("balance IS NOT NULL").withColumn("amount", signed_amount())
+    in_cents = bookings.withColumns({name: cents(name) for name in ("amount", "balance")})
+    measures = F.expr(f"{array_of('{0}', DECISION_MEASURES.values())} AS measures")
+    active = in_cents.groupBy("account_id", F.expr(f"{_month_number('trans_day')} AS month")).agg(measures)
+    accounts = active.groupBy("account_id").agg(F.expr("map_from_entries(collect_list((month, measures))) AS by_month"))
+
+    decided = loans.select("account_id", F.struct("*").alias("loan"), parse_yymmdd("loan_date").alias("day"))
+    in_payments = f"money -> asinh(money / IF(loan.payments > 0, {CENTS_PER_UNIT}D * loan.payments, NULL))"
+    month = f"back -> transform(by_month[{_month_number('day')} - back], {in_payments})"
+    zeros = f"array_repeat(0D, {len(DECISION_MEASURES)})"
+    sums = f"aggregate(known, {zeros}, (sums, own) -> zip_with(sums, own, (total, value) -> total + value))"
+    filled = "flatten(transform(history, own -> nvl(own, means)))"
+    # Without the explode, Spark would inline the means and work them out again for each idle month.
+    return (
+        join_summary(decided, accounts, "account_id", "left")
+        .selectExpr("loan", f"transform(sequence(1, {months}), {month}) AS history")
+        .selectExpr("*", "array_compact(history) AS known")
+        .selectExpr("*", f"explode(array(transform({sums}, total -> try_divide(total, size(known))))) AS means")
+        .selectExpr("loan.*", f"IF(means[0] IS NULL, NULL, {filled}) AS profile")
+    )
+
+
+def _month_number(day: str) -> str:
+    return f"(12 * year({day}) + month({day}) - 1)"

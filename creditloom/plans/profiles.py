@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.labels import binary_status, predicted_status
+from creditloom.functions.sql import exprs
 from creditloom.models.hashed_neighbours import hashed_neighbours
 from creditloom.models.neighbours import NEIGHBOURS
 from creditloom.models.pca import VARIANCE_TO_KEEP, PrincipalComponents
 from creditloom.operators.accounts import fill_no_loan, loans_per_account
-from creditloom.operators.joins import join_summary
-from creditloom.operators.monthly_profiles import MonthlyProfiles
+from creditloom.operators.joins import join_lookup, join_summary
+from creditloom.operators.monthly_profiles import MONTHS_BEFORE_DECISION, MonthlyProfiles, decision_profiles
+from creditloom.operators.sampling import held_out_rows, train_rows, train_test_split
 from creditloom.operators.wide import correlation_pairs, vector_summary
 from creditloom.plans.bank import Bank
-from creditloom.runtime import small_table
+from creditloom.plans.reports import report_ranking
+from creditloom.runtime import checkpoint, concurrently, map_concurrently, small_table
 from creditloom.sources.outputs import Outputs
 
+PROFILE_VOTERS = 25
+
 
 def monthly_profile_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate all monthly measures over all accounts, to see which months and measures move together."""
@@ -52,3 +60,46 @@ def similar_accounts(
     return fill_no_loan(join_summary(found.pairs, outcomes, "neighbour_id", "left")).selectExpr(
         "account_id", "neighbour_no", "neighbour_id", "outcome AS neighbour_outcome", "distance"
     )
+
+
+def knn_classify_profiles(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    k: int = PROFILE_VOTERS,
+    months: int = MONTHS_BEFORE_DECISION,
+    recall: float = 0.95,
+) -> DataFrame:
+    """Score test loans and applications by the vote of the train loans whose months before the decision were alike.
+
+    ``radius`` is the distance to the farthest of the ``voters``, which the table ``similar_loans`` lists with their
+    outcomes. A loan without a profile has no voters and no score. The search is approximate, and the reports
+    give its measured recall and the test loans' ROC curve and metrics.
+    """
+    bank, outputs = Bank(spark, input_dir), Outputs(spark, output_dir)
+    labelled = train_test_split(bank.loans().withColumn("status", binary_status()).where("status IS NOT NULL"))
+    open_ones = bank.table("loan_comp").withColumn("status", F.expr("int(NULL)"))
+    sides = (bank.ledger(), labelled), (bank.table("trans_comp"), open_ones)
+    loans, applications = map_concurrently(spark, lambda side: checkpoint(decision_profiles(*side, months)), sides)
+    voters = train_rows(loans).dropna(subset="profile")
+    to_score = {"test": held_out_rows(loans), "application": applications}
+
+    def search(source: str) -> tuple[DataFrame, ...]:
+        rows = to_score[source]
+        found = hashed_neighbours(rows.dropna(subset="profile"), "loan_id", "profile", k, recall, among=voters)
+        progress = small_table(spark, found.recall_by_tables.items(), "tables int, recall double")
+        tables = rows.select("loan_id", "status"), found.pairs, progress
+        return tuple(table.selectExpr(f"'{source}' AS source", "*") for table in tables)
+
+    rows, pairs, progress = (one.unionByName(other) for one, other in zip(*map_concurrently(spark, search, to_score)))
+    votes = voters.selectExpr("loan_id AS neighbour_id", "status AS neighbour_status")
+    pairs = outputs.table("similar_loans", join_lookup(pairs, votes, "neighbour_id"))
+    tally = exprs("int(count(*)) AS voters", "max(distance) AS radius", "avg(neighbour_status) AS p_paid")
+    voted = rows.join(pairs.groupBy("source", "loan_id").agg(*tally), ["source", "loan_id"], "left")
+    scored = checkpoint(voted.fillna(0, "voters").withColumn("predicted", predicted_status()))
+    concurrently(
+        spark,
+        partial(outputs.report, "knn_profiles_recall", progress),
+        partial(report_ranking, outputs, "knn_profiles", scored),
+    )
+    return scored

@@ -1,5 +1,6 @@
-"""The correlations of the monthly profiles in DuckDB's SQL."""
+"""The monthly profiles and their correlations in DuckDB's SQL."""
 
+from creditloom.plans.bank_sql import WITH_BANK
 from creditloom.plans.features_sql import MONTHLY_CASH_FLOW
 
 MONTHLY_PROFILES = f"""
@@ -16,3 +17,15 @@ WITH profiles AS MATERIALIZED ({MONTHLY_PROFILES}), correlated AS (
     FROM profiles a JOIN profiles b ON a.account_id = b.account_id AND a.measure < b.measure GROUP BY ALL
 )
 SELECT x, y, n, CASE WHEN both_vary THEN IF(abs(r) < 1e-9, 0, r) END AS r FROM correlated"""
+
+DECISION_PROFILES = f"""{WITH_BANK}, active AS (
+    SELECT loan_id, payments, 12 * (year(grant_day) - year(trans_day)) + month(grant_day) - month(trans_day) AS back,
+        [sum(greatest(signed_amount, 0)), sum(greatest(-signed_amount, 0)), avg(balance), min(balance)] AS measures
+    FROM pairs WHERE balance IS NOT NULL AND payments > 0 AND back BETWEEN 1 AND 24 GROUP BY ALL
+), cells AS (
+    SELECT loan_id, back, unnest(range(4)) AS measure, asinh(unnest(measures) / payments) AS value FROM active
+), means AS (
+    SELECT loan_id, measure, avg(value) AS mean, unnest(range(1, 25)) AS back FROM cells GROUP BY loan_id, measure
+)
+SELECT loan_id, 4 * (back - 1) + measure AS place, coalesce(value, mean) AS value
+FROM means LEFT JOIN cells USING (loan_id, measure, back)"""

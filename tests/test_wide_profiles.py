@@ -6,11 +6,15 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from creditloom.models import hashed_neighbours
+from creditloom.operators.monthly_profiles import decision_profiles
+from creditloom.operators.sampling import train_test_split
 from creditloom.operators.wide import correlation_pairs, vector_summary
 from creditloom.plans import ledger_sql, profiles, profiles_sql
+from creditloom.plans.bank import Bank
 from creditloom.runtime import checkpoint, small_table
 from tests import brute_force
 from tests.comparing import assert_same_rows, frame, read_export, run_sql
+from tests.made_up_bank import booking, write_bank
 
 
 def profile_matrix(bank_dir):
@@ -95,3 +99,89 @@ def test_tables_are_added_until_noise_copies_and_an_outlier_are_searched_well(sp
     monkeypatch.setattr(hashed_neighbours, "MOST_TABLES", 4)
     with pytest.raises(ArithmeticError, match="recall"):
         searched(3)
+
+
+def test_one_table_is_searched_for_another_in_bounded_groups(spark, draw, monkeypatch):
+    candidates, queries = draw.normal(size=(900, 20)), draw.normal(size=(1_200, 20))
+    queries[::3], queries[1], queries[2] = queries[0], candidates[1], 1e4
+    nearest = hashed_neighbours._nearest
+
+    def bounded(k, one_table, block):
+        assert max(block["asks"].to_numpy().sum(), block["answers"].to_numpy().sum()) <= 150
+        return nearest(k, one_table, block)
+
+    monkeypatch.setattr(hashed_neighbours, "_nearest", bounded)
+    rows, among = vector_table(spark, queries), vector_table(spark, candidates)
+    found = hashed_neighbours.hashed_neighbours(rows, "account_id", "v", rows_per_block=150, among=among)
+    pairs = frame(found.pairs, "account_id", "neighbour_no")
+    assert_array_equal(pairs.account_id, np.arange(len(queries)).repeat(5))
+    assert not pairs.duplicated(["account_id", "neighbour_id"]).any()
+    assert_allclose(pairs.distance, np.linalg.norm(queries[pairs.account_id] - candidates[pairs.neighbour_id], axis=1))
+    assert (pairs.distance <= brute_force.nearest(queries, candidates, 5)[1][:, -1].repeat(5) + 1e-9).mean() >= 0.93
+    # Equal keys in the two tables are different rows.
+    assert tuple(pairs.iloc[5]) == (1, 1, 1, 0)
+
+
+@pytest.mark.parametrize(("n_queries", "n_candidates"), [(1, 3), (3, 1), (0, 3), (3, 0)])
+def test_a_few_candidates_are_all_found(spark, draw, n_queries, n_candidates):
+    rows, among = (vector_table(spark, draw.normal(size=(n, 8))) for n in (n_queries, n_candidates))
+    pairs = hashed_neighbours.hashed_neighbours(rows, "account_id", "v", among=among).pairs
+    assert sorted(pairs.select("account_id", "neighbour_id").collect()) == list(np.ndindex(n_queries, n_candidates))
+
+
+def test_a_hand_made_profile_holds_nothing_from_the_month_of_the_decision_on(spark, tmp_path):
+    ledger = [
+        booking(1, 1, 990930, amount=9_999, balance=9_999),
+        booking(2, 1, 991001, amount=300, balance=300),
+        booking(3, 1, 991205, amount=100, balance=400),
+        booking(4, 1, 991231, "withdrawal in cash", amount=600, balance=-200),
+        booking(5, 1, 991231, amount=5_000, balance=None),
+        booking(6, 1, 101, amount=7_777, balance=7_577),
+    ]
+    terms = [(1, 115, 100), (1, 115, 0), (1, 115, None), (1, 980230, 100), (1, 990930, 100), (2, 115, 100)]
+    loans = [(number, account, day, 1_200, 12, payment, 1) for number, (account, day, payment) in enumerate(terms)]
+    bank = Bank(spark, write_bank(tmp_path, trans_dev=ledger, loan_dev=loans))
+    clashing = bank.loans().selectExpr("*", "1 AS day", "2 AS loan", "3 AS known", "4 AS means", "5 AS back")
+    first, *others = decision_profiles(bank.ledger(), clashing, months=3).orderBy("loan_id").collect()
+    december, october = np.arcsinh([[1, 6, 1, -2], [3, 0, 3, 3]])
+    assert_allclose(first.profile, [*december, *(december + october) / 2, *october])
+    assert [loan.profile for loan in others] == [None] * 5 and first[-6:-1] == (1, 2, 3, 4, 5)
+
+
+def decision_matrix(bank_dir, side="dev"):
+    cells = run_sql(profiles_sql.DECISION_PROFILES.replace("_dev", f"_{side}"), bank_dir).to_pandas()
+    return cells.pivot(index="loan_id", columns="place", values="value")
+
+
+def checked_votes(spark, bank_dir, folder):
+    """Run the job, and compare who is scored, who votes, the distances, the recall and the votes with NumPy."""
+    scored, bank = frame(profiles.knn_classify_profiles(spark, bank_dir, str(folder)), "loan_id"), Bank(spark, bank_dir)
+    pairs = pd.read_parquet(folder / "similar_loans.parquet").sort_values(["loan_id", "neighbour_no"])
+    loans = frame(train_test_split(bank.loans().dropna(subset="status")), "loan_id").set_index("loan_id")
+    past, new = decision_matrix(bank_dir), decision_matrix(bank_dir, "comp")
+    voters = past[past.index.isin(loans.index[loans.split == "train"])]
+    ids = {"test": loans.index[loans.split == "test"], "application": frame(bank.table("loan_comp"), "loan_id").loan_id}
+    for source, matrix in {"test": past, "application": new}.items():
+        rows, own = scored[scored.source == source].set_index("loan_id"), pairs[pairs.source == source]
+        queries = matrix[matrix.index.isin(ids[source])]
+        assert_array_equal(rows.index, ids[source])
+        assert_array_equal(rows.voters, 25 * rows.index.isin(queries.index))
+        gaps = queries.loc[own.loan_id].to_numpy() - voters.loc[own.neighbour_id].to_numpy()
+        assert_allclose(own.distance, np.linalg.norm(gaps, axis=1), atol=1e-9)
+        _, distances = brute_force.nearest(queries.to_numpy(), voters.to_numpy(), 25)
+        assert (own.distance <= distances[:, -1].repeat(25) + 1e-9).mean() >= 0.9
+        assert_array_equal(own.neighbour_status, loans.status[own.neighbour_id] == 1)
+        votes = own.groupby("loan_id").agg({"distance": "max", "neighbour_status": "mean"}).reindex(rows.index)
+        assert_allclose(rows[["radius", "p_paid"]], votes)
+    return scored
+
+
+def test_profiles_vote_on_odd_loans_and_applications(spark, bank_dir, tmp_path):
+    assert checked_votes(spark, bank_dir, tmp_path).p_paid.isna().any()
+
+
+def test_profile_votes_rank_held_out_loans_well(spark, data_dir, tmp_path):
+    tested = checked_votes(spark, f"{data_dir}/sf0.1", tmp_path).dropna()
+    auc = brute_force.auc(tested.status, tested.p_paid)
+    assert len(tested) >= 1_000 and auc >= 0.75
+    assert_allclose(read_export(tmp_path / "reports/knn_profiles_metrics").auc, auc)
