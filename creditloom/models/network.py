@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.labels import SMALLEST_PROBABILITY, predicted_status
 from creditloom.functions.sql import array_of, literal
 from creditloom.models.blocks import tasks_for
+from creditloom.models.calibration import Calibration
 from creditloom.models.scaling import Scaler, Scaling
 from creditloom.operators.sampling import SEED, class_sizes
 from creditloom.runtime import checkpoint, concurrently, map_concurrently, small_table
@@ -39,11 +40,14 @@ ROWS_PER_BLOCK = 512
 WIDTHS_AT_ONCE = 6
 
 _REPORT_SCHEMA = """width int, steps int, converged boolean, train_loss double, loss double, accuracy double,
-    always_paid double, best boolean"""
+    raw_accuracy double, always_paid double, best boolean"""
 
 
 class Trial(NamedTuple):
-    """How one width did on the validation rows. One that has not ``converged`` was stopped for overfitting."""
+    """How one width did on the validation rows. One that has not ``converged`` was stopped for overfitting.
+
+    ``raw_accuracy`` is that before any calibration.
+    """
 
     width: int
     steps: int = 0
@@ -51,6 +55,7 @@ class Trial(NamedTuple):
     train_loss: float | None = None
     loss: float | None = None
     accuracy: float | None = None
+    raw_accuracy: float | None = None
 
 
 @dataclass(frozen=True)
@@ -65,13 +70,14 @@ class NetworkModel:
     trials: list[Trial]
     always_paid: float | None
     network: Perceptron | None
+    calibration: Calibration = Calibration()
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_paid`` to rows with unscaled features; it is null if one of them is."""
         if self.network is None:
             return rows.withColumn("p_paid", F.expr(literal(None)))
         is_complete = " AND ".join(f"{feature} IS NOT NULL" for feature in self.scaler.features)
-        scored = _scored(self.network, _with_vectors(rows, self.scaler))
+        scored = self.calibration.apply(_scored(self.network, _with_vectors(rows, self.scaler)))
         return scored.select(*rows.drop("p_paid").columns, F.expr(f"IF({is_complete}, p_paid, NULL) AS p_paid"))
 
     def tuning_report(self, spark: SparkSession) -> DataFrame:
@@ -84,7 +90,8 @@ class NetworkModel:
         if self.network is not None:
             self.network.write().overwrite().save(f"{path}/network")
         settings = {"width": self.width, "trials": self.trials, "always_paid": self.always_paid}
-        write_settings(spark, f"{path}/settings", {"scaler": asdict(self.scaler), **settings})
+        settings |= {"scaler": asdict(self.scaler), "calibration": self.calibration}
+        write_settings(spark, f"{path}/settings", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NetworkModel:
@@ -92,7 +99,8 @@ class NetworkModel:
         stored = read_settings(spark, f"{path}/settings")
         trials = [Trial(*trial) for trial in stored["trials"]]
         network = Perceptron.load(f"{path}/network") if trials[0].steps else None
-        return cls(Scaler(**stored["scaler"]), stored["width"], trials, stored["always_paid"], network)
+        calibration = Calibration(*stored.get("calibration", ()))
+        return cls(Scaler(**stored["scaler"]), stored["width"], trials, stored["always_paid"], network, calibration)
 
 
 def tune_network(
@@ -104,11 +112,15 @@ def tune_network(
     tolerance: float = TOLERANCE,
     seed: int = SEED,
     scaling: Scaling = Scaler.standard,
+    observed: str | None = None,
 ) -> NetworkModel:
     """Train a network of ``width`` and ``width / 2`` sigmoid units for each width, on scaled features.
 
     The rows marked ``validation`` are not learned from, and the smallest width that gets most of them right wins.
     The other rows are laid out by their ``keys``, so that their order does not matter.
+
+    Labels that another model guessed can shift the share of unpaid rows, and with it every decision. So if the
+    SQL condition ``observed`` picks the rows with a real outcome, each network is calibrated on the learning ones.
     """
     spark, widths = train.sparkSession, sorted(widths)
     learning, validation = train.where("NOT validation"), train.where("validation")
@@ -121,28 +133,32 @@ def tune_network(
     # Each task returns a gradient as large as the network, so there are no more of them than the cluster needs.
     dealt = learning.repartition(tasks_for(spark, n), *keys).sortWithinPartitions(F.xxhash64(*keys))
     learning, validation = (
-        checkpoint(_with_vectors(rows, scaler).select("status", "features")) for rows in (dealt, validation)
+        checkpoint(_with_vectors(rows, scaler).selectExpr("status", "features", f"{observed or 'true'} AS observed"))
+        for rows in (dealt, validation)
     )
 
-    def fit(width: int) -> tuple[Trial, Perceptron]:
+    def fit(width: int) -> tuple[Trial, Perceptron, Calibration]:
         layers = [len(features), width, width // 2, 2]
         trainer = MultilayerPerceptronClassifier(
             labelCol="status", layers=layers, maxIter=steps_per_fit, blockSize=ROWS_PER_BLOCK, seed=seed
         )
-        return _train(trainer, learning, validation, tolerance)
+        trial, network = _train(trainer, learning, validation, tolerance)
+        trial, calibration = trial._replace(raw_accuracy=trial.accuracy), Calibration()
+        if observed:
+            calibration = Calibration.fit(_scored(network, learning.where("observed")))
+            trial = trial._replace(**_measured(calibration.apply(_scored(network, validation))))
+        return trial, network, calibration
 
     # The widest take longest, so they start first.
     results = map_concurrently(spark, fit, widths[::-1], at_once=WIDTHS_AT_ONCE)[::-1]
-    best, network = max(results, key=lambda result: result[0].accuracy or 0)
-    return NetworkModel(scaler, best.width, [trial for trial, _ in results], always_paid, network)
+    best, network, calibration = max(results, key=lambda result: result[0].accuracy or 0)
+    return NetworkModel(scaler, best.width, [trial for trial, *_ in results], always_paid, network, calibration)
 
 
 def _train(
     trainer: MultilayerPerceptronClassifier, learning: DataFrame, validation: DataFrame, tolerance: float
 ) -> tuple[Trial, Perceptron]:
     """One long fit usually converges. If not, more follow until it does or the validation rows show overfitting."""
-    loss = F.expr(f"-avg(ln(greatest(IF(status = 1, p_paid, 1 - p_paid), {SMALLEST_PROBABILITY})))")
-    accuracy = F.avg((predicted_status() == F.col("status")).cast("int"))
 
     def go_on(steps_so_far: int) -> tuple[Trial, Perceptron]:
         network = trainer.fit(learning)
@@ -150,8 +166,8 @@ def _train(
         steps, last = len(losses) - 1, losses[-LAST_STEPS - 1 :]
         levelled_off = last[-1] >= last[0] * (1 - tolerance) ** (len(last) - 1)
         converged = levelled_off or last[-1] < NEGLIGIBLE_LOSS or steps < trainer.getMaxIter()
-        measures = _scored(network, validation).agg(loss, accuracy).first()
-        return Trial(trainer.getLayers()[1], steps_so_far + max(steps, 1), converged, losses[-1], *measures), network
+        measures = _measured(_scored(network, validation))
+        return Trial(trainer.getLayers()[1], steps_so_far + max(steps, 1), converged, losses[-1], **measures), network
 
     trial, network = go_on(0)
     while not trial.converged and (trial.loss or 0) < OVERFIT_RATIO * trial.train_loss:
@@ -163,6 +179,12 @@ def _train(
     return trial, network
 
 
+def _measured(scored: DataFrame) -> dict[str, float | None]:
+    loss = F.expr(f"-avg(ln(greatest(IF(status = 1, p_paid, 1 - p_paid), {SMALLEST_PROBABILITY})))")
+    accuracy = F.avg((predicted_status() == F.col("status")).cast("int"))
+    return scored.agg(loss.alias("loss"), accuracy.alias("accuracy")).first().asDict()
+
+
 def _with_vectors(rows: DataFrame, scaler: Scaler) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(array_of("nvl({0}, 0D)", scaler.expressions()))))
 

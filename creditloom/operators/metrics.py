@@ -7,12 +7,15 @@ either, and measures each group of the columns ``by`` apart. Paid is the positiv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from creditloom.functions.labels import DECISION_THRESHOLD
+from creditloom.functions.labels import DECISION_THRESHOLD, SMALLEST_PROBABILITY
 from creditloom.functions.sql import exprs, literal
 from creditloom.operators.ordering import running_sums
 from creditloom.runtime import checkpoint
 
+SCORE_BANDS = 10
+
 _RATES = [
     "try_divide(tp + tn, tn + fp + fn + tp) AS accuracy",
     "1 - try_divide(tp + tn, tn + fp + fn + tp) AS error_rate",
@@ -46,6 +49,31 @@ def per_class_report(scored: DataFrame, by: Sequence[str] = (), threshold: float
     )
 
 
+def reliability(scored: DataFrame, by: Sequence[str] = (), bands: int = SCORE_BANDS) -> DataFrame:
+    """For each equally wide ``band`` of scores that has ``loans``: the ``expected`` and the ``observed`` paid share.
+
+    Bands count from 1 and hold their lower edge; the last also holds 1. ``brier`` is the mean squared error of
+    the band's scores, and ``log_loss`` their mean surprise, which stays finite for a wrong certainty.
+    """
+    band = F.expr(f"int(least(floor(p_paid * {bands}) + 1, {bands})) AS band")
+    measures = exprs(
+        "count(*) AS loans",
+        "avg(p_paid) AS expected",
+        "avg(paid) AS observed",
+        "avg(pow(p_paid - paid, 2)) AS brier",
+        f"avg(-ln(greatest(IF(paid = 1, p_paid, 1 - p_paid), {literal(SMALLEST_PROBABILITY)}))) AS log_loss",
+    )
+    return _outcomes(scored, by).groupBy(*by, band).agg(*measures)
+
+
+def calibration_errors(banded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The means of a :func:`reliability` table over its loans, and the mean ``gap`` between expected and observed."""
+    measures = {name: name for name in ("expected", "observed", "brier", "log_loss")}
+    measures["gap"] = "abs(expected - observed)"
+    means = (f"sum(loans * {value}) / sum(loans) AS {name}" for name, value in measures.items())
+    return banded.groupBy(*by).agg(*exprs("sum(loans) AS total_loans", *means))
+
+
 class RankedScores:
     """Rows counted per distinct score and accumulated from the highest down.
 

@@ -162,9 +162,15 @@ class NetworkClassifier(Classifier):
 
     FAMILY, SETTING = "network", "width"
     width = Param(Params._dummy(), "width", "the units of the first hidden layer", TypeConverters.toInt)
+    observed = Param(Params._dummy(), "observed", "SQL for the rows with a real outcome, if others' were guessed")
+
+    def __init__(self, **params):
+        super().__init__(**params)
+        self._setDefault(observed=None)
 
     def _learn(self, train: DataFrame, features: list[str], keys: list[str], settings: list) -> list[tuple]:
         rows = train if settings == [None] else train.withColumn("validation", F.lit(False))
         grids = (WIDTHS if width is None else [width] for width in settings)
-        models = [tune_network(rows, features, keys, widths, scaling=Scaler.unchanged) for widths in grids]
+        observed = self.getOrDefault(self.observed)
+        models = [tune_network(rows, features, keys, own, scaling=Scaler.unchanged, observed=observed) for own in grids]
         return [(model, model.network and model.width) for model in models]

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.ml import Pipeline, PipelineModel
 
 from creditloom.pipelines.classifiers import (
+    ClassifierModel,
     ForestClassifier,
     LogisticClassifier,
     NeighbourClassifier,
@@ -47,7 +48,7 @@ def pipeline_of(family: str, features: Sequence[str], **params) -> Pipeline:
 
 def describe(model: PipelineModel) -> Description:
     """The family, the unscaled features, the main setting and the scorer of a fitted :func:`pipeline_of`."""
-    first, last = model.stages[0], model.stages[-1]
+    first, (last,) = model.stages[0], (stage for stage in model.stages if isinstance(stage, ClassifierModel))
     return Description(last.getOrDefault("family"), first.getInputCols(), last.getOrDefault("setting"), last.scorer)
 
 

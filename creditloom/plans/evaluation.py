@@ -29,6 +29,11 @@ def roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     return ranked.summary().select("scorer", "paid", "unpaid", "auc")
 
 
+def calibration_by_score(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each scorer's expected against the observed share of paid loans, by tenths of the score."""
+    return metrics.reliability(_labelled_scores(spark, input_dir), ["scorer"])
+
+
 def _labelled_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """The scores that are probabilities, and not codes such as -1 or 99, of loans with a known outcome."""
     bank = Bank(spark, input_dir)

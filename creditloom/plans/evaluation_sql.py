@@ -43,3 +43,11 @@ ROC_AUC = f"""{_WITH_SCORES}, ranked AS (
 SELECT scorer, count(*) FILTER (is_paid) AS paid, count(*) FILTER (NOT is_paid) AS unpaid,
     (sum(mid_rank) FILTER (is_paid) - paid * (paid + 1) / 2) / nullif(paid * unpaid, 0) AS auc
 FROM ranked GROUP BY scorer"""
+
+CALIBRATION_BY_SCORE = f"""{_WITH_SCORES}, misses AS (
+    SELECT *, IF(is_paid, probability, 1 - probability) AS chance_of_outcome FROM scores
+)
+SELECT scorer, IF(probability = 1, 10, floor(10 * probability) + 1)::INT AS band, count(*) AS loans,
+    avg(probability) AS expected, avg(is_paid::INT) AS observed, avg((1 - chance_of_outcome) ** 2) AS brier,
+    avg(-ln(greatest(chance_of_outcome, 1e-12))) AS log_loss
+FROM misses GROUP BY ALL"""

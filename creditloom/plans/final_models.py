@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -12,8 +13,9 @@ from creditloom.functions.labels import DECISION_THRESHOLD
 from creditloom.models.trees import Forest, decision_tree, random_forest
 from creditloom.operators.columns import union_all
 from creditloom.operators.features import MODEL_FEATURES
-from creditloom.operators.metrics import RankedScores
+from creditloom.operators.metrics import RankedScores, calibration_errors, reliability
 from creditloom.operators.sampling import class_sizes, train_rows
+from creditloom.pipelines.calibration import calibrated
 from creditloom.pipelines.units import FAMILIES, describe, load_model, pipeline_of, save_model
 from creditloom.plans.applications import all_applications, complete_applications, with_test_loans
 from creditloom.plans.bank import Bank, labelled_loans
@@ -24,6 +26,8 @@ from creditloom.sources.outputs import Outputs
 from creditloom.sources.settings import read_settings, write_settings
 
 TUNED_SETTINGS = {"logistic": "c", "knn": "k", "network": "width"}
+# A network learns unweighted log loss, so on real loans its scores are chances already.
+NEED_CALIBRATION = ("logistic", "knn", "tree", "forest")
 
 _DECISION_SCHEMA = "source string, loan_id bigint, status int, model string, p_default double, decision string"
 _SCORE_SCHEMA = "model string, source string, loan_id bigint, status int, p_paid double"
@@ -128,6 +132,33 @@ def score_with_final_model(spark: SparkSession, input_dir: str, output_dir: str
     return _decide(rows, load_final_model(spark, outputs.folder), outputs)
 
 
+def calibrate_models(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, families: Collection[str] = NEED_CALIBRATION
+) -> DataFrame:
+    """Turn each family's scores into real chances of repayment, and give both for test loans and applications.
+
+    A model learns from all but the validation loans, is calibrated on those, and is saved as the one pipeline
+    ``models/calibrated_<family>``, which then does the scoring. The reports set the test loans' expected against
+    their observed outcomes, before and after. If either part lacks a class, there are no rows.
+    """
+    bank, outputs = Bank(spark, input_dir), Outputs(spark, output_dir)
+    labelled = partial(labelled_loans, bank.loan_features(), MODEL_FEATURES)
+    loans, applications = concurrently(spark, labelled, partial(complete_applications, bank))
+    models = _candidates(train_rows(loans), families)
+    nothing = small_table(spark, [], f"{_SCORE_SCHEMA}, raw_p_paid double")
+
+    def calibrate_and_score(family: str) -> DataFrame:
+        save_model(calibrated(models[family], loans.where("validation")), outputs.folder, f"calibrated_{family}")
+        scored = load_model(outputs.folder, f"calibrated_{family}").transform(with_test_loans(applications, loans))
+        return scored.withColumn("model", F.lit(family)).select(nothing.columns)
+
+    scored = checkpoint(union_all([nothing, *map_concurrently(spark, calibrate_and_score, models)]))
+    versions = "stack(2, 'raw', raw_p_paid, 'calibrated', p_paid) AS (scores, p_paid)"
+    banded = checkpoint(reliability(scored.selectExpr("model", "status", versions), ["model", "scores"]))
+    outputs.reports({"reliability": banded, "calibration_errors": calibration_errors(banded, ["model", "scores"])})
+    return scored
+
+
 def load_final_model(spark: SparkSession, output_dir: str) -> PipelineModel:
     """The pipeline that was last chosen for an output folder. It scores rows with unscaled features."""
     if not read_settings(spark, f"{output_dir}/models/final_choice")["family"]:
@@ -165,7 +196,7 @@ class _Choice:
         return name, setting, self._measures[name, "validation"].auc, name == self.winner, *on_test
 
 
-def _candidates(train: DataFrame) -> dict[str, PipelineModel]:
+def _candidates(train: DataFrame, families: Collection[str] = FAMILIES) -> dict[str, PipelineModel]:
     """A model of each family that has learned from all but the validation loans, or none if too few are there."""
     learning = train.where("NOT validation")
     if min(class_sizes(learning)) < 2 or not all(class_sizes(train.where("validation"))):
@@ -176,7 +207,7 @@ def _candidates(train: DataFrame) -> dict[str, PipelineModel]:
         # These two are tuned on the validation loans, and do not learn from them.
         return pipeline.fit(train if family in ("knn", "network") else learning)
 
-    return dict(zip(FAMILIES, map_concurrently(train.sparkSession, fit, FAMILIES)))
+    return dict(zip(families, map_concurrently(train.sparkSession, fit, families)))
 
 
 def _decide(rows: DataFrame, model: PipelineModel, outputs: Outputs) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.sql import literal
 from creditloom.operators.columns import union_all
-from creditloom.operators.features import APPLICATION_FEATURES, MODEL_FEATURES
+from creditloom.operators.features import APPLICATION_FEATURES
 from creditloom.pipelines.units import describe, load_model, pipeline_of, save_model
 from creditloom.plans.applications import complete_applications, with_test_loans
 from creditloom.plans.bank import Bank
 from creditloom.plans.scoring import as_submission
-from creditloom.plans.self_training import ENLARGED_KEY, enlarged_table, labelled_train_rows
+from creditloom.plans.self_training import enlarged_pipeline, enlarged_table, labelled_train_rows
 from creditloom.runtime import checkpoint, concurrently, map_concurrently, small_table
 from creditloom.sources.outputs import Outputs
 
@@ -34,7 +34,7 @@ def save_models(
         if name == "logistic":
             model = pipeline_of(name, APPLICATION_FEATURES).fit(train.where("source = 'loan'"))
         else:
-            model = pipeline_of(name, MODEL_FEATURES, keys=ENLARGED_KEY).fit(train)
+            model = enlarged_pipeline(name).fit(train)
         save_model(model, outputs.folder, name)
         return describe(model)[:3]
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.labels import predicted_status
@@ -116,12 +117,21 @@ def labelled_train_rows(rows: DataFrame) -> DataFrame:
     return train_rows(rows).where("status IS NOT NULL")
 
 
+def enlarged_pipeline(family: str) -> Pipeline:
+    """A family's pipeline for the enlarged table.
+
+    The class-balanced first model calls far more offers unpaid than loans are, so a network is calibrated on the loans.
+    """
+    params = {"observed": "source = 'loan'"} if family == "network" else {}
+    return pipeline_of(family, MODEL_FEATURES, keys=ENLARGED_KEY, **params)
+
+
 def _tune_and_test(
     family: str, report_name: str, bank: Bank, outputs: Outputs, export_dir: str | None
 ) -> tuple[Scorer, DataFrame]:
     """Fit the family's pipeline and save it as ``models/<family>``. Returns its scorer and the scored test loans."""
     rows = enlarged_table(bank, outputs, export_dir)
-    model = pipeline_of(family, MODEL_FEATURES, keys=ENLARGED_KEY).fit(labelled_train_rows(rows))
+    model = enlarged_pipeline(family).fit(labelled_train_rows(rows))
     scorer, scored = describe(model).scorer, checkpoint(model.transform(held_out_rows(rows)))
     concurrently(
         bank.spark,
