@@ -1,44 +1,51 @@
-"""Feed-forward networks with two hidden layers, for a range of widths, trained by MLlib.
+"""Feed-forward networks with two hidden layers, for a range of widths that share their Spark jobs.
 
-Every step of its L-BFGS uses the gradient over all learning rows, and it has no step size to tune.
+The learning rows are dealt into shards of bounded size. In a fit, each width learns from all rows of each
+shard in a task of its own, and its weights are then averaged over the shards (McDonald, Hall and Mann, 2010).
 A width trains until its loss has levelled off, and the validation rows decide which width wins.
+The winner is kept and saved as one of MLlib's perceptrons.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel as Perceptron
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.labels import SMALLEST_PROBABILITY, predicted_status
 from creditloom.functions.sql import array_of, literal
-from creditloom.models.blocks import tasks_for
+from creditloom.models.blocks import FAN_IN, stacked, tasks_for
 from creditloom.models.calibration import Calibration
+from creditloom.models.layers import ROWS_PER_BLOCK, Layers, perceptron_chances
 from creditloom.models.scaling import Scaler, Scaling
 from creditloom.operators.sampling import SEED, class_sizes
-from creditloom.runtime import checkpoint, concurrently, map_concurrently, small_table
+from creditloom.runtime import checkpoint, concurrently, map_concurrently, materialize, release, small_table
 from creditloom.sources.settings import read_settings, write_settings
 
 WIDTHS = tuple(range(100, 1000, 50))
+# A fit passes over all rows, and over a small shard as often as it takes to make this many steps.
 STEPS_PER_FIT = 60
-# A fit has converged when each of its last steps took, on average, less than this share off the loss.
+# A width has converged when each pass of its last fit took, on average, less than this share off the loss.
 TOLERANCE = 0.005
-LAST_STEPS = 10
 # On rows that can be told apart perfectly the loss halves for ever, so this much counts as none.
 NEGLIGIBLE_LOSS = 0.02
 # A network whose validation loss is this many times its training loss is only learning its rows by heart.
 OVERFIT_RATIO = 2
-# The rows of a block are one matrix product, which passes over the weights once for all of them.
-ROWS_PER_BLOCK = 512
+ROWS_PER_SHARD = 250_000
 WIDTHS_AT_ONCE = 6
 
+_FIT_SCHEMA = "width bigint, shard bigint, rows bigint, steps double, passes double, loss double, weights binary"
 _REPORT_SCHEMA = """width int, steps int, converged boolean, train_loss double, loss double, accuracy double,
     raw_accuracy double, always_paid double, best boolean"""
 
@@ -46,7 +53,7 @@ _REPORT_SCHEMA = """width int, steps int, converged boolean, train_loss double,
 class Trial(NamedTuple):
     """How one width did on the validation rows. One that has not ``converged`` was stopped for overfitting.
 
-    ``raw_accuracy`` is that before any calibration.
+    ``steps`` are those of an average shard, and ``raw_accuracy`` is the accuracy before any calibration.
     """
 
     width: int
@@ -77,7 +84,7 @@ class NetworkModel:
         if self.network is None:
             return rows.withColumn("p_paid", F.expr(literal(None)))
         is_complete = " AND ".join(f"{feature} IS NOT NULL" for feature in self.scaler.features)
-        scored = self.calibration.apply(_scored(self.network, _with_vectors(rows, self.scaler)))
+        scored = self.calibration.apply(rows.withColumn("p_paid", _chance(self.network, self.scaler)))
         return scored.select(*rows.drop("p_paid").columns, F.expr(f"IF({is_complete}, p_paid, NULL) AS p_paid"))
 
     def tuning_report(self, spark: SparkSession) -> DataFrame:
@@ -130,64 +137,150 @@ def tune_network(
     if not n:
         return NetworkModel(scaler, widths[0], [Trial(own) for own in widths], always_paid, None)
 
-    # Each task returns a gradient as large as the network, so there are no more of them than the cluster needs.
-    dealt = learning.repartition(tasks_for(spark, n), *keys).sortWithinPartitions(F.xxhash64(*keys))
-    learning, validation = (
-        checkpoint(_with_vectors(rows, scaler).selectExpr("status", "features", f"{observed or 'true'} AS observed"))
-        for rows in (dealt, validation)
-    )
-
-    def fit(width: int) -> tuple[Trial, Perceptron, Calibration]:
-        layers = [len(features), width, width // 2, 2]
-        trainer = MultilayerPerceptronClassifier(
-            labelCol="status", layers=layers, maxIter=steps_per_fit, blockSize=ROWS_PER_BLOCK, seed=seed
-        )
-        trial, network = _train(trainer, learning, validation, tolerance)
-        trial, calibration = trial._replace(raw_accuracy=trial.accuracy), Calibration()
-        if observed:
-            calibration = Calibration.fit(_scored(network, learning.where("observed")))
-            trial = trial._replace(**_measured(calibration.apply(_scored(network, validation))))
-        return trial, network, calibration
-
-    # The widest take longest, so they start first.
-    results = map_concurrently(spark, fit, widths[::-1], at_once=WIDTHS_AT_ONCE)[::-1]
-    best, network, calibration = max(results, key=lambda result: result[0].accuracy or 0)
-    return NetworkModel(scaler, best.width, [trial for trial, *_ in results], always_paid, network, calibration)
+    values = f"cast({array_of('nvl({0}, 0D)', scaler.expressions())} AS array<float>) AS values"
+    hashed = learning.select("status", F.expr(values), F.xxhash64(*keys).alias("hash"))
+    shards = _Shards(hashed, n, len(features))
+    validation = checkpoint(validation.selectExpr("status", values).repartition(tasks_for(spark, unpaid + paid + 1)))
+    trials, weights = _train(shards, validation, widths, steps_per_fit, tolerance, seed)
+
+    results = [(trials[width]._replace(raw_accuracy=trials[width].accuracy), Calibration()) for width in widths]
+    if observed:
+        real = learning.where(observed).selectExpr("status", values).repartition(tasks_for(spark, n))
+        results = _calibrated([trial for trial, _ in results], *(_scores(own, weights) for own in (real, validation)))
+    best, calibration = max(results, key=lambda result: result[0].accuracy or 0)
+    network = _perceptron(spark, Layers(len(features), best.width), weights[best.width])
+    return NetworkModel(scaler, best.width, [trial for trial, _ in results], always_paid, network, calibration)
+
+
+class _Shards:
+    """The ``status`` and ``values`` of ``n`` rows, dealt by their ``hash`` and stored as a matrix for each shard."""
+
+    def __init__(self, rows: DataFrame, n: int, features: int):
+        def packed(shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by("hash")
+            matrix = np.column_stack([shard["status"].to_numpy(), stacked(shard["values"])]).astype(np.float32)
+            return pa.table({"shard": shard["shard"][:1], "matrix": [matrix.tobytes()]})
+
+        self.count, self.features = max(math.ceil(n / ROWS_PER_SHARD), 2), features
+        dealt = rows.selectExpr("*", f"int(pmod(hash, {self.count})) AS shard").repartitionById(self.count, "shard")
+        self.matrices = checkpoint(dealt.groupBy("shard").applyInArrow(packed, "shard int, matrix binary"))
+
+    def fit(self, weights: dict[int, np.ndarray], fewest_steps: int) -> list[dict]:
+        """Train each width's weights further on all rows. Only their averages over the shards leave the cluster."""
+        # The widest take longest, so they start first.
+        widths = f"posexplode({array_of('{0}', sorted(weights, reverse=True))}) AS (place, width)"
+        tasks = self.matrices.selectExpr("*", widths).selectExpr("*", f"place * {self.count} + shard AS task")
+        learn, shards = partial(_learn, self.features, weights, fewest_steps), self.count
+        fits = tasks.repartitionById(len(weights) * shards, "task").mapInArrow(learn, _FIT_SCHEMA)
+        while shards > 1:
+            merged = fits.withColumn("shard", F.expr(f"shard DIV {FAN_IN}")).groupBy("width", "shard")
+            fits, shards = merged.applyInArrow(_averaged, _FIT_SCHEMA), math.ceil(shards / FAN_IN)
+        return fits.toArrow().to_pylist()
+
+
+def _learn(
+    features: int, weights: dict[int, np.ndarray], fewest_steps: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for task in (task for batch in batches for task in batch.to_pylist()):
+        width, rows = task["width"], np.frombuffer(task["matrix"], np.float32).reshape(-1, features + 1)
+        fit = Layers(features, width).fitted(weights[width], rows, fewest_steps)
+        line = {"width": width, "shard": task["shard"], "rows": len(rows), **fit._asdict()}
+        yield pa.RecordBatch.from_pylist([line | {"weights": fit.weights.tobytes()}])
+
+
+def _averaged(fits: pa.Table) -> pa.Table:
+    """Some shards' fits of one width as one, each counting by its rows. Sorting makes the rounding repeatable."""
+    fits = fits.sort_by([("rows", "ascending"), ("loss", "ascending")])
+    rows = fits["rows"].to_numpy()
+    means = {name: [np.average(fits[name].to_numpy(), weights=rows)] for name in ("steps", "passes", "loss")}
+    weights = np.average([np.frombuffer(own.as_buffer(), np.float32) for own in fits["weights"]], 0, rows)
+    merged = {"rows": [rows.sum()], **means, "weights": [weights.astype(np.float32).tobytes()]}
+    return pa.table({"width": fits["width"][:1], "shard": fits["shard"][:1], **merged})
 
 
 def _train(
-    trainer: MultilayerPerceptronClassifier, learning: DataFrame, validation: DataFrame, tolerance: float
-) -> tuple[Trial, Perceptron]:
-    """One long fit usually converges. If not, more follow until it does or the validation rows show overfitting."""
-
-    def go_on(steps_so_far: int) -> tuple[Trial, Perceptron]:
-        network = trainer.fit(learning)
-        losses = network.summary().objectiveHistory
-        steps, last = len(losses) - 1, losses[-LAST_STEPS - 1 :]
-        levelled_off = last[-1] >= last[0] * (1 - tolerance) ** (len(last) - 1)
-        converged = levelled_off or last[-1] < NEGLIGIBLE_LOSS or steps < trainer.getMaxIter()
-        measures = _measured(_scored(network, validation))
-        return Trial(trainer.getLayers()[1], steps_so_far + max(steps, 1), converged, losses[-1], **measures), network
-
-    trial, network = go_on(0)
-    while not trial.converged and (trial.loss or 0) < OVERFIT_RATIO * trial.train_loss:
-        trainer.setInitialWeights(network.weights)
-        further = go_on(trial.steps)
-        if trial.loss is not None and further[0].loss >= trial.loss:
-            break
-        trial, network = further
-    return trial, network
-
-
-def _measured(scored: DataFrame) -> dict[str, float | None]:
+    shards: _Shards, validation: DataFrame, widths: list[int], steps_per_fit: int, tolerance: float, seed: int
+) -> tuple[dict[int, Trial], dict[int, np.ndarray]]:
+    """Fit after fit follows for each width, until it converges or the validation rows show overfitting."""
+    trials = {width: Trial(width) for width in widths}
+    weights = {width: Layers(shards.features, width).initial_weights(seed) for width in widths}
+    while widths:
+        fits = shards.fit({width: weights[width] for width in widths}, steps_per_fit)
+        further = {fit["width"]: np.frombuffer(fit["weights"], np.float32) for fit in fits}
+        scored = _scores(validation, further).unpivot("status", None, "width", "p_paid")
+        measured = {int(width): own for width, *own in scored.groupBy("width").agg(*_measures()).collect()}
+        widths = []
+        for fit in fits:
+            width, train_loss = fit["width"], fit["loss"]
+            before, (loss, accuracy) = trials[width], measured.get(width, (None, None))
+            if not math.isfinite(train_loss):
+                raise ArithmeticError("The network's loss is not a number; its features and status must be finite.")
+            if before.loss is not None and loss >= before.loss:
+                continue
+            levelled_off = bool(before.steps) and train_loss >= before.train_loss * (1 - tolerance) ** fit["passes"]
+            converged = levelled_off or train_loss < NEGLIGIBLE_LOSS
+            trials[width] = Trial(width, before.steps + round(fit["steps"]), converged, train_loss, loss, accuracy)
+            weights[width] = further[width]
+            # In the first fit the shards drift far apart, so a poor average says nothing about overfitting.
+            overfits = bool(before.steps) and (loss or 0) >= OVERFIT_RATIO * train_loss
+            if not converged and not overfits:
+                widths.append(width)
+    return trials, weights
+
+
+def _calibrated(trials: list[Trial], real: DataFrame, validation: DataFrame) -> list[tuple[Trial, Calibration]]:
+    """Calibrate each width on its :func:`_scores` of the ``real`` rows, and measure it anew."""
+    spark = real.sparkSession
+    real, validation = map_concurrently(spark, materialize, (real, validation))
+
+    def calibrate(trial: Trial) -> tuple[Trial, Calibration]:
+        own = "status", f"`{trial.width}` AS p_paid"
+        calibration = Calibration.fit(real.selectExpr(*own))
+        measured = calibration.apply(validation.selectExpr(*own)).agg(*_measures()).first()
+        return trial._replace(**measured.asDict()), calibration
+
+    results = map_concurrently(spark, calibrate, trials, at_once=WIDTHS_AT_ONCE)
+    release(real)
+    release(validation)
+    return results
+
+
+def _scores(rows: DataFrame, weights: dict[int, np.ndarray]) -> DataFrame:
+    """Each row's ``status`` and, in a column named after each width, that network's chance of paid."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, columns = stacked(batch["values"]), {"status": batch["status"]}
+            for width, own in weights.items():
+                log_odds = Layers(values.shape[1], width).log_odds(own, values).astype(float)
+                columns[str(width)] = np.exp(-np.logaddexp(0, -log_odds))
+            yield pa.record_batch(columns)
+
+    schema = ", ".join(["status int", *(f"`{width}` double" for width in weights)])
+    return rows.selectExpr("int(status) AS status", "values").mapInArrow(score, schema)
+
+
+def _measures() -> tuple[Column, Column]:
     loss = F.expr(f"-avg(ln(greatest(IF(status = 1, p_paid, 1 - p_paid), {SMALLEST_PROBABILITY})))")
-    accuracy = F.avg((predicted_status() == F.col("status")).cast("int"))
-    return scored.agg(loss.alias("loss"), accuracy.alias("accuracy")).first().asDict()
+    return loss.alias("loss"), F.avg((predicted_status() == F.col("status")).cast("int")).alias("accuracy")
 
 
-def _with_vectors(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.expr(array_of("nvl({0}, 0D)", scaler.expressions()))))
+def _perceptron(spark: SparkSession, layers: Layers, weights: np.ndarray) -> Perceptron:
+    """MLlib makes a model of given weights only by a fit, which here takes no step from them."""
+    trainer = MultilayerPerceptronClassifier(labelCol="status", layers=[*layers, layers.width // 2, 2], maxIter=0)
+    trainer.setInitialWeights(Vectors.dense(layers.for_perceptron(weights)))
+    origin = array_to_vector(F.array_repeat(F.lit(0.0), layers.features)).alias("features")
+    network = trainer.fit(spark.range(1, numPartitions=1).select(F.col("id").alias("status"), origin))
+    network.clear(network.initialWeights)
+    return network
 
 
-def _scored(network: Perceptron, rows: DataFrame) -> DataFrame:
-    return network.transform(rows).withColumn("p_paid", vector_to_array(F.col("probability"))[1])
+def _chance(network: Perceptron, scaler: Scaler) -> Column:
+    """The network's chance of paid. Its own ``transform`` gives the same, but can take milliseconds a row."""
+    chances = partial(perceptron_chances, network.getLayers(), network.weights.toArray())
+
+    def score(values: pa.Array) -> pa.Array:
+        blocks = np.array_split(stacked(values), math.ceil(len(values) / ROWS_PER_BLOCK))
+        return pa.array(np.concatenate([chances(block) for block in blocks]))
+
+    return F.arrow_udf(score, "double")(F.expr(array_of("nvl({0}, 0D)", scaler.expressions())))

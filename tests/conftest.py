@@ -119,3 +119,20 @@ def ring(loans_at, draw):
 def narrow_networks(monkeypatch):
     """Two small widths in place of eighteen, for tests of what is done with a network rather than of its tuning."""
     monkeypatch.setattr("creditloom.pipelines.classifiers.WIDTHS", (20, 100))
+
+
+@pytest.fixture
+def jobs_run(spark):
+    """Counts the Spark jobs of an action."""
+
+    def count(action):
+        context, group = spark.sparkContext, os.urandom(8).hex()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    return count
