@@ -20,3 +20,15 @@ def test_all_widths_share_their_jobs(ring, jobs_run):
     assert [trial.width for trial in models[0].trials] == list(widths)
     assert all(trial.steps >= network.STEPS_PER_FIT and trial.accuracy > 0.95 for trial in models[0].trials)
     assert 0 < jobs < 2 * network.STEPS_PER_FIT
+
+
+def test_a_saved_perceptron_is_the_network_that_was_trained(spark, loans_at, draw, tmp_path):
+    layers, points = Layers(3, 9), draw.normal(size=(50, 3))
+    weights, rows = 3 * layers.initial_weights(1), loans_at(points)
+    perceptron = network._perceptron(spark, layers, weights)
+    model = network.NetworkModel(Scaler.unchanged(rows, AXES), 9, [network.Trial(9, 1)], None, perceptron)
+    model.save(spark, str(tmp_path))
+    scored = frame(network.NetworkModel.load(spark, str(tmp_path)).score(rows), "loan_id")
+    assert_allclose(scored.p_paid, 1 / (1 + np.exp(-layers.log_odds(weights, points))), rtol=1e-9)
+    assert_allclose(scored.p_paid, [perceptron.predictProbability(Vectors.dense(own))[1] for own in points], rtol=1e-9)
+    assert model.score(loans_at(np.tile(points[:3], (41, 1)))).select("p_paid").distinct().count() == 3
