@@ -32,3 +32,16 @@ def test_a_saved_perceptron_is_the_network_that_was_trained(spark, loans_at, dra
     assert_allclose(scored.p_paid, 1 / (1 + np.exp(-layers.log_odds(weights, points))), rtol=1e-9)
     assert_allclose(scored.p_paid, [perceptron.predictProbability(Vectors.dense(own))[1] for own in points], rtol=1e-9)
     assert model.score(loans_at(np.tile(points[:3], (41, 1)))).select("p_paid").distinct().count() == 3
+
+
+def test_a_fit_is_the_mean_over_shards_that_hold_every_row(ring, monkeypatch):
+    monkeypatch.setattr(network, "ROWS_PER_SHARD", 600)
+    monkeypatch.setattr(network, "FAN_IN", 2)
+    layers, rows = Layers(3, 6), frame(ring, "loan_id")[["status", *AXES]].to_numpy(np.float32)[:2_998]
+    values = f"cast(array({', '.join(AXES)}) AS array<float>) AS values"
+    shards = network._Shards(ring.where("loan_id < 2998").selectExpr("status", values, "loan_id AS hash"), 2_998, 3)
+    (fit,) = shards.fit({6: layers.initial_weights(1)}, 5)
+    alone = [layers.fitted(layers.initial_weights(1), rows[shard::5].copy(), 5).weights for shard in range(5)]
+    assert fit["rows"] == 2_998
+    expected = np.average(alone, 0, [600, 600, 600, 599, 599])
+    assert_allclose(np.frombuffer(fit["weights"], np.float32), expected, atol=1e-5)
