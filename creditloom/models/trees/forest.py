@@ -3,24 +3,20 @@
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.sql import array_of
-from creditloom.models.blocks import as_lists, as_matrix
-from creditloom.models.trees.growth import bootstrap_weights, encode, row_hash
-from creditloom.models.trees.pieces import ELSEWHERE, LEAF, PIECE_SCHEMA, Piece, places_in
-from creditloom.runtime import checkpoint
+from creditloom.models.trees.growth import row_hash
+from creditloom.models.trees.pieces import LEAF, PIECE_SCHEMA, Piece
+from creditloom.models.trees.votes import Ballot
+from creditloom.runtime import cores, small_table
 from creditloom.sources.settings import read_settings, write_settings
 
-# About 50 MB.
+# About 50 MB. A larger forest never leaves the cluster, and no task gets much more of it than this.
 NODES_PER_BROADCAST = 2_000_000
 
 
@@ -41,8 +37,8 @@ class Forest:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_paid``, the mean paid share of a row's leaves, and its ``leaf`` in the first tree.
 
-        Both are null if a feature is, or if there were no rows to learn from. The rows stay where they are.
-        The trees are sent to them in groups of bounded size, and each task adds up its own rows' votes.
+        Both are null if a feature is, or if there were no rows to learn from. A small forest is sent to the rows.
+        A large one is joined to them in groups of trees, and the rows then come back in no particular order.
         """
         voted = self._votes(rows, [self.trees], out_of_bag=False)
         means = {"leaf": F.col("_votes.leaf"), "p_paid": _mean("_votes.paid[0]", "_votes.voters[0]")}
@@ -97,77 +93,26 @@ class Forest:
         """Add ``_votes``: the ``leaf``, and for each size the number of ``voters`` and their summed ``paid`` shares."""
         values = ", ".join(f"double({feature})" for feature in self.features)
         inputs = F.expr(f"struct({values})"), F.expr(row_hash(self.seed, self.keys if out_of_bag else []))
-        added_up = F.expr("""struct(nvl(_votes.leaf, _more.leaf) AS leaf,
-            zip_with(_votes.voters, _more.voters, (a, b) -> a + b) AS voters,
-            zip_with(_votes.paid, _more.paid, (a, b) -> a + b) AS paid)""")
-        for number, trees in enumerate(self._groups()):
-            ballot = _Ballot(trees, self.thresholds, sizes, self.seed if out_of_bag else None).column(*inputs)
-            if number:
-                rows = checkpoint(rows).withColumn("_more", ballot).withColumn("_votes", added_up).drop("_more")
-            else:
-                rows = rows.withColumn("_votes", ballot)
-        return rows
-
-    def _groups(self) -> Iterator[dict[int, Piece]]:
-        """The model in groups of about ``NODES_PER_BROADCAST`` nodes: several trees, or a part of a large one."""
-        sizes = dict(self.pieces.groupBy("tree").agg(F.sum(F.size("nodes"))).collect())
-        together, room = [], NODES_PER_BROADCAST
-        for tree, size in sorted(sizes.items()):
-            if (parts := math.ceil(size / NODES_PER_BROADCAST)) > 1:
-                yield from (self._fetch([tree], part, parts) for part in range(parts))
-                continue
-            if size > room:
-                yield self._fetch(together)
-                together, room = [], NODES_PER_BROADCAST
-            together.append(tree)
-            room -= size
-        if together or not sizes:
-            yield self._fetch(together)
-
-    def _fetch(self, trees: list[int], part: int = 0, parts: int = 1) -> dict[int, Piece]:
-        """One part of the trees' subtrees. Each part needs the crown's splits, but only the first has its leaves."""
-        own = self.pieces.where(f"tree IN ({', '.join(map(str, trees)) or 'NULL'})")
-        fetched = own.where(f"root = 1 OR pmod(xxhash64(root), {parts}) = {part}").toArrow()
-        by_tree = defaultdict(list)
-        for row, tree in enumerate(fetched["tree"].to_pylist()):
-            piece = Piece.from_row(fetched, row)
-            by_tree[tree].append(piece.only(piece.features != LEAF) if part and piece.nodes[0] == 1 else piece)
-        return {tree: Piece.joined(by_tree[tree]) for tree in sorted(by_tree)}
-
-
-@dataclass(frozen=True)
-class _Ballot:
-    """Some trees' votes, counted for several sizes of forest. Given a seed, a tree abstains on the rows it drew."""
-
-    trees: dict[int, Piece]
-    thresholds: list[list[float]]
-    sizes: list[int]
-    bootstrap_seed: int | None
-
-    def column(self, values: Column, hashes: Column) -> Column:
-        def count(values: pa.Array, hashes: pa.Array) -> pa.Array:
-            return self._count(as_matrix(pa.RecordBatch.from_struct_array(values)), hashes.to_numpy())
-
-        return F.arrow_udf(count, "leaf bigint, voters array<int>, paid array<double>")(values, hashes)
-
-    def _count(self, values: np.ndarray, hashes: np.ndarray) -> pa.Array:
-        complete, bins = np.flatnonzero(~np.isnan(values).any(axis=1)), encode(self.thresholds, values)
-        leaves, paid = np.zeros(len(values), np.int64), np.zeros((len(values), len(self.sizes)))
-        voters = np.zeros(paid.shape, np.int32)
-        for tree, piece in self.trees.items():
-            rows = complete
-            if self.bootstrap_seed is not None:
-                rows = rows[bootstrap_weights(self.bootstrap_seed, tree, hashes[rows]) == 0]
-            if (smallest_size := bisect_right(self.sizes, tree)) == len(self.sizes):
-                break
-            places = places_in(piece.nodes, piece.descend(bins[:, rows]))
-            rows, places = rows[places != ELSEWHERE], places[places != ELSEWHERE]
-            voters[rows, smallest_size] += 1
-            paid[rows, smallest_size] += piece.p_paid[places]
-            if tree == 0:
-                leaves[rows] = piece.nodes[places]
-        running = (as_lists(votes.cumsum(axis=1, dtype=votes.dtype)) for votes in (voters, paid))
-        return pa.StructArray.from_arrays([pa.array(leaves, mask=leaves == 0), *running], ["leaf", "voters", "paid"])
+        ballot = Ballot(self.thresholds, sizes, self.seed if out_of_bag else None)
+        pieces = self.first(sizes[-1]).pieces
+        nodes = dict(pieces.groupBy("tree").agg(F.sum(F.size("cuts"))).collect())
+        if sum(nodes.values()) <= NODES_PER_BROADCAST:
+            return ballot.in_place(rows, *inputs, pieces.toArrow())
+        return ballot.joined(rows, *inputs, *_grouped(pieces, nodes))
+
+
+def _grouped(pieces: DataFrame, nodes: dict[int, int]) -> tuple[DataFrame, int]:
+    """Give each piece a ``group`` of bounded size, several trees or a ``part`` of a large one, and count the groups."""
+    spark, places, groups, room = pieces.sparkSession, [], 0, 0
+    for tree, size in sorted(nodes.items()):
+        parts = math.ceil(size / NODES_PER_BROADCAST)
+        if size > room:
+            groups, room = groups + parts, min(NODES_PER_BROADCAST, sum(nodes.values()) / cores(spark) + size)
+        places.append((tree, groups - parts, parts))
+        room -= size
+    placed = pieces.join(F.broadcast(small_table(spark, places, "tree bigint, first int, parts int")), "tree")
+    part = "explode(IF(root = 1, sequence(0, parts - 1), array(pmod(xxhash64(root), parts)))) AS part"
+    return placed.selectExpr("*", part).selectExpr(*pieces.columns, "part", "first + part AS group"), groups
 
 
 def _mean(total: str, voters: str) -> Column:

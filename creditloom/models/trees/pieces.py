@@ -14,6 +14,10 @@ PIECE_SCHEMA = (
 LEAF = -1
 # The place of a node that a piece does not hold.
 ELSEWHERE = -1
+# So many rows go down a tree together, which keeps their arrays in the processor's cache.
+ROWS_AT_ONCE = 32_768
+# Rows that have reached their leaf are set aside after this many levels.
+LEVELS_AT_ONCE = 4
 
 _TYPES = ("int64", "int32", "int32", "float64")
 
@@ -47,6 +51,25 @@ class Piece(NamedTuple):
         """The nodes at some places."""
         return Piece(*(values[places] for values in self))
 
+    def leaves(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The place of the leaf of each of the ``rows``, or ``ELSEWHERE``. ``bins`` has a line for each row."""
+        # A leaf leads to itself, and so does an extra last place, which is where ``ELSEWHERE`` points.
+        splits = np.flatnonzero(is_split := np.append(self.features != LEAF, False))
+        children = np.append(np.arange(len(self.nodes)), ELSEWHERE).repeat(2).reshape(-1, 2)
+        children[splits] = places_in(self.nodes, 2 * self.nodes[splits, None] + [0, 1])
+        features, cuts = np.append(self.features.clip(0), 0), np.append(self.cuts, 0).astype(np.uint8)
+        reached = np.full(len(rows), places_in(self.nodes, 1))
+        for first in range(0, len(rows), ROWS_AT_ONCE):
+            moving = np.arange(first, min(first + ROWS_AT_ONCE, len(rows)))
+            starts, places = rows[moving] * bins.shape[1], reached[moving]
+            while len(moving):
+                for _ in range(LEVELS_AT_ONCE):
+                    upper = bins.take(starts + features.take(places)) > cuts.take(places)
+                    places = children.take(2 * places + upper)
+                reached[moving], goes_on = places, np.flatnonzero(is_split.take(places))
+                moving, starts, places = moving.take(goes_on), starts.take(goes_on), places.take(goes_on)
+        return reached
+
     def descend(self, bins: np.ndarray) -> np.ndarray:
         """The node at which each row stops on its way from the tree's root: a leaf, or the first one not held here."""
         reached, children = np.ones(bins.shape[1], np.int64), places_in(self.nodes, 2 * self.nodes[:, None] + [0, 1])
