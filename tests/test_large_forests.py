@@ -38,3 +38,12 @@ def test_a_large_forest_is_calibrated_in_the_cluster(ring, treat_as_large):
     expected = checkpoint(calibrated(model, ring.where("validation")).transform(ring))
     treat_as_large()
     assert_same_rows(calibrated(model, ring.where("validation")).transform(ring), expected)
+
+
+def test_a_large_forest_scores_copies_incomplete_rows_and_none_in_the_cluster(ring, treat_as_large):
+    grown = trees.random_forest(ring, AXES, trees=6)
+    rows = ring.union(ring).selectExpr("loan_id", "x", "y", "IF(z < 1, z, NULL) AS z")
+    expected = grown.score(rows)
+    treat_as_large()
+    assert_same_rows(grown.score(rows), expected)
+    assert grown.score(rows.where("x > 100")).collect() == []
