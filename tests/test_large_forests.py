@@ -47,3 +47,11 @@ def test_a_large_forest_scores_copies_incomplete_rows_and_none_in_the_cluster(ri
     treat_as_large()
     assert_same_rows(grown.score(rows), expected)
     assert grown.score(rows.where("x > 100")).collect() == []
+
+
+def test_a_reloaded_large_forest_scores_in_the_cluster(spark, ring, treat_as_large, tmp_path):
+    grown = trees.random_forest(ring, AXES, trees=6)
+    grown.save(spark, str(tmp_path))
+    expected = grown.out_of_bag(ring, [2, 5])
+    treat_as_large()
+    assert_same_rows(trees.Forest.load(spark, str(tmp_path)).out_of_bag(ring, [2, 5]), expected)
