@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import exprs
 from creditloom.models.draws import scramble
+from creditloom.models.trees.pieces import ROWS_AT_ONCE
 from creditloom.operators.columns import stack
 from creditloom.operators.quantiles import Extent, exact_percentiles
 from creditloom.operators.sampling import SEED
@@ -49,7 +50,12 @@ class Growth:
 
     def weights(self, tree: int, hashes: np.ndarray) -> np.ndarray:
         """How often the tree sees each row."""
-        return bootstrap_weights(self.seed, tree, hashes) if self.bootstrap else np.ones(len(hashes))
+        return bootstrap_weights(self.seed, tree, hashes) if self.bootstrap else np.ones(len(hashes), np.uint8)
+
+    def feature_order(self, tree: int, nodes: np.ndarray) -> np.ndarray:
+        """Each node's own random order of the features, the same wherever it is grown, with a column per node."""
+        features = len(self.thresholds)
+        return _draw(self.seed, tree, nodes * features + np.arange(features)[:, None]).argsort(axis=0)
 
     def histograms(
         self,
@@ -68,8 +74,8 @@ class Growth:
     def best_splits(self, histograms: np.ndarray, tree: int, nodes: np.ndarray) -> BestSplits:
         """The split that takes most off each node's Gini impurity, on the rows that have its feature; none if pure.
 
-        Each node has its own random order of the features, the same wherever it is grown. It chooses among
-        the first ``features_per_split``, and if none of those can split it, takes the next one that can.
+        A node chooses among the first ``features_per_split`` of its :meth:`feature_order`, and if none of those
+        can split it, takes the next one that can.
         """
         unpaid, paid = histograms.cumsum(axis=1)
         lower = unpaid + paid
@@ -80,7 +86,7 @@ class Growth:
         impurity[np.minimum(lower, upper) < self.min_leaf] = np.inf
 
         places, slots = np.arange(len(self.thresholds))[:, None], np.arange(len(nodes))
-        order = _draw(self.seed, tree, nodes * len(places) + places).argsort(axis=0)
+        order = self.feature_order(tree, nodes)
         lowest = np.where(before > 0, impurity.min(axis=0) - before, np.inf)[order, slots]
         lowest[places > np.maximum(np.isfinite(lowest).argmax(axis=0), self.features_per_split - 1)] = np.inf
         feature = order[lowest.argmin(axis=0), slots]
@@ -94,7 +100,11 @@ def row_hash(seed: int, keys: Sequence[str]) -> str:
 
 def bootstrap_weights(seed: int, tree: int, hashes: np.ndarray) -> np.ndarray:
     """How often a tree's bootstrap holds each row: a Poisson draw that is the same in every pass."""
-    return np.searchsorted(_POISSON_CDF, _draw(seed, tree, hashes) / 2.0**64)
+    weights = np.zeros(len(hashes), np.uint8)
+    for first in range(0, len(hashes), ROWS_AT_ONCE):
+        rows = slice(first, first + ROWS_AT_ONCE)
+        weights[rows] = (_draw(seed, tree, hashes[rows]) / 2.0**64 > _POISSON_CDF[:, None]).sum(axis=0, dtype=np.uint8)
+    return weights
 
 
 def _draw(seed: int, tree: int, numbers: np.ndarray) -> np.ndarray:

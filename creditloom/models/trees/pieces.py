@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -70,16 +70,20 @@ class Piece(NamedTuple):
                 moving, starts, places = moving.take(goes_on), starts.take(goes_on), places.take(goes_on)
         return reached
 
-    def descend(self, bins: np.ndarray) -> np.ndarray:
-        """The node at which each row stops on its way from the tree's root: a leaf, or the first one not held here."""
-        reached, children = np.ones(bins.shape[1], np.int64), places_in(self.nodes, 2 * self.nodes[:, None] + [0, 1])
-        moving, places = np.arange(len(reached)), places_in(self.nodes, reached)
-        is_split = np.append(self.features != LEAF, False)
-        while (goes_on := is_split[places]).any():
-            moving, places = moving[goes_on], places[goes_on]
-            upper = (bins[self.features[places], moving] > self.cuts[places]).astype(np.intp)
-            reached[moving], places = 2 * self.nodes[places] + upper, children[places, upper]
-        return reached
+    def divide(self, bins: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each node just under this top of a tree, with those of the ``rows`` that reach it, if there are any.
+
+        ``bins`` has a line for each feature.
+        """
+        splits, waiting = dict(zip(self.nodes.tolist(), zip(self.features.tolist(), self.cuts.tolist()))), [(1, rows)]
+        while waiting:
+            node, rows = waiting.pop()
+            if node not in splits and len(rows):
+                yield node, rows
+            elif len(rows) and splits[node][0] != LEAF:
+                feature, cut = splits[node]
+                upper = bins[feature].take(rows) > cut
+                waiting += [(2 * node, rows.compress(~upper)), (2 * node + 1, rows.compress(upper))]
 
 
 def no_pieces() -> pa.Table:

@@ -1,7 +1,7 @@
 """Growing trees in full from one stored table of binned rows.
 
 No bootstrap is ever stored: how often a tree sees a row follows from the row's hash wherever it is needed.
-The trees grow in waves of a few teams. The crowns of a wave share their histogram passes, and then each
+The crowns of many trees share their histogram passes. The trees are then finished in waves of a few teams: each
 row is sent once to each team, whose trees share it. So no shuffle holds more than a few copies of the table.
 """
 
@@ -17,21 +17,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from creditloom.models.blocks import as_matrix
+from creditloom.models.blocks import as_matrix, tasks_for
 from creditloom.models.trees.forest import Forest
 from creditloom.models.trees.growth import MAX_DEPTH, Growth, candidate_thresholds, encode, row_hash
-from creditloom.models.trees.pieces import ELSEWHERE, LEAF, PIECE_SCHEMA, Piece, no_pieces, places_in
+from creditloom.models.trees.levels import MOST_WEIGHT, Level, unpacked
+from creditloom.models.trees.pieces import LEAF, PIECE_SCHEMA, ROWS_AT_ONCE, Piece, no_pieces
 from creditloom.operators.columns import union_all
 from creditloom.operators.sampling import SEED
-from creditloom.runtime import checkpoint, cores, materialize
+from creditloom.runtime import checkpoint, cores, map_concurrently, materialize
 
 FOREST_SIZE = 500
 ROWS_PER_SUBTREE = 250_000
+FEWEST_ROWS_PER_TASK = 20_000
 ROWS_PER_TASK = 2_000_000
 # A wave shuffles this many copies of the binned table, or as many as it takes to keep every core busy.
 TEAMS_PER_WAVE = 16
+# The next wave takes the cores that the last tasks of one leave idle.
+WAVES_AT_ONCE = 2
+CROWNS_AT_ONCE = 256
 # A task holds the histograms of this many nodes at a time.
-NODES_AT_ONCE = 1_024
+NODES_AT_ONCE = 4_096
 
 
 def decision_tree(
@@ -63,35 +68,46 @@ def random_forest(
 
 def _grow(train: DataFrame, features: Sequence[str], keys: list[str], growth: Growth, rows_per_subtree: int) -> Forest:
     """The trees are the same however the work is divided."""
-    n, n_cores = train.count(), cores(train.sparkSession)
+    spark = train.sparkSession
+    n, n_cores = train.count(), cores(spark)
     rows = train.selectExpr(f"{row_hash(growth.seed, keys)} AS hash", "status", *(f"double({f})" for f in features))
-    spread = rows.repartition(max(math.ceil(n / ROWS_PER_TASK), min(n_cores, n // rows_per_subtree), 2))
+    spread = rows.repartition(max(tasks_for(spark, n, FEWEST_ROWS_PER_TASK), 2))
     binned = checkpoint(spread.mapInArrow(partial(_bin_rows, growth), "packed binary"))
 
     # Too few trees to occupy the cluster are split until their subtrees do.
     subtrees_per_tree = 1 if growth.trees >= max(n_cores, 2) else max(n_cores / growth.trees / 2, 2)
-    heaviest = min(rows_per_subtree, n / subtrees_per_tree)
+    heaviest = min(rows_per_subtree, n / subtrees_per_tree, MOST_WEIGHT / 2)
     # Trees without a crown all need the same rows, so they can share them.
     teams = list(batched(range(growth.trees), 1 if n > heaviest else math.ceil(growth.trees / n_cores)))
     teams_per_wave = max(TEAMS_PER_WAVE, math.ceil(n_cores * heaviest / max(n, 1)))
-    waves = [_grow_wave(binned, growth, wave, n, heaviest) for wave in batched(teams, teams_per_wave)]
+    crowns = dict.fromkeys(range(growth.trees), Piece.joined([]))
+    if n > heaviest:
+        for trees in batched(range(growth.trees), CROWNS_AT_ONCE):
+            crowns |= _grow_crowns(binned, growth, trees, heaviest)
+    grow = partial(_grow_wave, binned, growth, crowns, n)
+    waves = map_concurrently(spark, grow, batched(teams, teams_per_wave), at_once=WAVES_AT_ONCE)
     thresholds = [edges.tolist() for edges in growth.thresholds]
     return Forest(list(features), thresholds, growth.trees, keys, growth.seed, union_all(waves))
 
 
-def _grow_wave(binned: DataFrame, growth: Growth, teams: Sequence[tuple], n: int, heaviest: float) -> DataFrame:
-    """Split all nodes that weigh more than ``heaviest``, a level per pass, and finish the others inside tasks."""
-    spark, crowns = binned.sparkSession, {tree: Piece.joined([]) for team in teams for tree in team}
-    opened = dict.fromkeys(crowns, np.array([1])) if n > heaviest else {}
+def _grow_crowns(binned: DataFrame, growth: Growth, trees: Sequence[int], heaviest: float) -> dict[int, Piece]:
+    """Split all nodes that weigh more than ``heaviest``, a level of every tree per pass."""
+    crowns, opened = dict.fromkeys(trees, Piece.joined([])), dict.fromkeys(trees, np.array([1]))
     while opened:
-        wave = _Wave(growth, teams, crowns)
-        histograms = binned.mapInArrow(partial(wave.histograms, opened), "tree bigint, root bigint, counts binary")
-        nodes = histograms.groupBy("tree", "root")
+        count = partial(_histograms, growth, crowns, opened)
+        nodes = binned.mapInArrow(count, "tree bigint, root bigint, counts binary").groupBy("tree", "root")
         splits = nodes.applyInArrow(lambda own: _split(growth, own), f"{PIECE_SCHEMA}, sides array<double>").toArrow()
         crowns, opened = _extended(crowns, splits, heaviest)
+    return crowns
 
+
+def _grow_wave(
+    binned: DataFrame, growth: Growth, crowns: dict[int, Piece], n: int, teams: Sequence[tuple]
+) -> DataFrame:
+    """Finish the nodes under the crowns of some teams' trees inside tasks."""
+    spark, crowns = binned.sparkSession, {tree: crowns[tree] for team in teams for tree in team}
     wave, tasks = _Wave(growth, teams, crowns), max(cores(spark), n * len(teams) // ROWS_PER_TASK)
-    parcels = binned.mapInArrow(wave.parcels, "team bigint, root bigint, packed binary")
+    parcels = binned.mapInArrow(wave.parcels, "team bigint, root bigint, lines binary, hashes binary")
     # Teams take the tasks in turn, where hashing so few of them would leave some tasks idle.
     dealt = parcels.selectExpr("*", f"int(pmod(team + hash(root), {tasks})) AS task").repartitionById(tasks, "task")
     pieces = dealt.groupBy("task", "team", "root").applyInArrow(lambda own: wave.subtrees(own), PIECE_SCHEMA)
@@ -111,71 +127,83 @@ def _extended(crowns: dict[int, Piece], splits: pa.Table, heaviest: float) -> tu
     return {tree: Piece.joined(own) for tree, own in parts.items()}, {tree: np.sort(own) for tree, own in heavy.items()}
 
 
+def _histograms(
+    growth: Growth, crowns: dict[int, Piece], opened: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """This task's share of the class histogram of each opened node."""
+    hashes, lines = _unpack(growth, batches)
+    for tree, nodes in opened.items():
+        weights, shares = growth.weights(tree, hashes), []
+        for node, rows in crowns[tree].divide(lines[1:], np.flatnonzero(weights > 0)):
+            if node in nodes:
+                own = lines.take(rows, axis=1)
+                counts = growth.histograms(own[1:], own[0], weights.take(rows))
+                shares.append({"tree": tree, "root": node, "counts": counts.tobytes()})
+        if shares:
+            yield pa.RecordBatch.from_pylist(shares)
+
+
 @dataclass(frozen=True)
 class _Wave:
-    """What the tasks do for some teams of trees, whose crowns have grown so far."""
+    """What the tasks do for some teams of trees, whose crowns are complete."""
 
     growth: Growth
     teams: Sequence[tuple[int, ...]]
     crowns: dict[int, Piece]
 
-    def histograms(self, opened: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """This task's share of the class histogram of each opened node."""
-        records = _unpack(self.growth, [packed for batch in batches for packed in batch["packed"].to_pylist()])
-        for tree, nodes in opened.items():
-            drawn, weights = self._bootstrap(tree, records)
-            slots = places_in(nodes, self.crowns[tree].descend(drawn["bins"].T))
-            for slot, own in _groups_of(slots):
-                if slot != ELSEWHERE:
-                    counts = self.growth.histograms(drawn["bins"][own].T, drawn["status"][own], weights[own])
-                    yield pa.record_batch({"tree": [tree], "root": [nodes[slot]], "counts": [counts.tobytes()]})
-
     def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each team, this task's rows by the node under the crown that they reach."""
-        records = _unpack(self.growth, [packed for batch in batches for packed in batch["packed"].to_pylist()])
+        """For each team, this task's rows by the node under the crown that they reach.
+
+        Trees that share the rows need their hashes. A tree on its own gets just the rows it drew, and their weights.
+        """
+        hashes, lines = _unpack(self.growth, batches)
         for number, (tree, *others) in enumerate(self.teams):
-            needed = records if others else self._bootstrap(tree, records)[0]
-            for root, own in _groups_of(self.crowns[tree].descend(needed["bins"].T)):
-                if root not in self.crowns[tree].nodes:
-                    yield pa.record_batch({"team": [number], "root": [root], "packed": [needed[own].tobytes()]})
+            weights, parcels = np.ones(len(hashes), np.uint8) if others else self.growth.weights(tree, hashes), []
+            for root, rows in self.crowns[tree].divide(lines[1:], np.flatnonzero(weights > 0)):
+                own = np.vstack([weights.take(rows), lines.take(rows, axis=1)]).tobytes()
+                drawn_by = hashes[rows].tobytes() if others else b""
+                parcels.append({"team": number, "root": root, "lines": own, "hashes": drawn_by})
+            if parcels:
+                yield pa.RecordBatch.from_pylist(parcels)
 
     def subtrees(self, parcels: pa.Table) -> pa.Table:
         """The subtree under one node for each tree of a team. A tree that drew none of the rows has none."""
-        records, root = _unpack(self.growth, parcels["packed"].to_pylist()), parcels["root"][0].as_py()
-        pieces = [no_pieces()]
+        parts = (np.frombuffer(own.as_buffer(), np.uint8) for own in parcels["lines"])
+        lines = np.hstack([own.reshape(len(self.growth.thresholds) + 2, -1) for own in parts])
+        hashes, pieces = np.frombuffer(b"".join(parcels["hashes"].to_pylist()), np.int64), [no_pieces()]
         for tree in self.teams[parcels["team"][0].as_py()]:
-            drawn, weights = self._bootstrap(tree, records)
-            if len(drawn):
-                rows = np.vstack([drawn["status"], weights.astype(np.uint8), drawn["bins"].T])
-                pieces.append(_finish(self.growth, tree, root, np.ascontiguousarray(rows)).as_row(tree))
+            drawn = lines
+            if len(hashes):
+                lines[0] = self.growth.weights(tree, hashes)
+                drawn = lines.compress(lines[0] > 0, axis=1)
+            if drawn.size:
+                pieces.append(_finish(self.growth, tree, parcels["root"][0].as_py(), drawn).as_row(tree))
         return pa.concat_tables(pieces)
 
-    def _bootstrap(self, tree: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = self.growth.weights(tree, records["hash"])
-        return records[weights > 0], weights[weights > 0]
-
 
 def _record(growth: Growth) -> np.dtype:
     return np.dtype([("hash", np.int64), ("status", np.uint8), ("bins", np.uint8, (len(growth.thresholds),))])
 
 
 def _bin_rows(growth: Growth, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows in the order of their bins, in which every later shuffle compresses them well."""
+    parts = [np.empty(0, _record(growth))]
     for batch in batches:
         records = np.empty(len(batch), _record(growth))
         records["hash"], records["status"] = batch["hash"].to_numpy(), batch["status"].to_numpy()
         records["bins"] = encode(growth.thresholds, as_matrix(batch.drop_columns(["hash", "status"]))).T
-        yield pa.record_batch({"packed": [records.tobytes()]})
-
-
-def _unpack(growth: Growth, packed: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(packed), _record(growth))
+        parts.append(records)
+    records, finest_first = np.concatenate(parts), np.argsort([-len(edges) for edges in growth.thresholds])
+    records = records[np.lexsort([*records["bins"].T[finest_first], records["status"]])]
+    for first in range(0, len(records), ROWS_AT_ONCE):
+        yield pa.record_batch({"packed": [records[first : first + ROWS_AT_ONCE].tobytes()]})
 
 
-def _groups_of(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct value with the places that hold it."""
-    order = values.argsort(kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
+def _unpack(growth: Growth, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a task's rows, and lines of their status and of each feature's bin."""
+    packed = b"".join(own for batch in batches for own in batch["packed"].to_pylist())
+    records = np.frombuffer(packed, _record(growth))
+    return records["hash"].copy(), np.ascontiguousarray(np.vstack([records["status"], records["bins"].T]))
 
 
 def _split(growth: Growth, shares: pa.Table) -> pa.Table:
@@ -189,32 +217,20 @@ def _split(growth: Growth, shares: pa.Table) -> pa.Table:
     return alone.as_row(tree).append_column("sides", [[sides]])
 
 
-def _finish(growth: Growth, tree: int, root: int, rows: np.ndarray) -> Piece:
-    """Grow the subtree under one node from lines of status, weight and each feature's bin, many nodes at a time."""
-    waiting, grown = [(np.array([root]), rows, np.zeros(rows.shape[1], np.intp))], []
+def _finish(growth: Growth, tree: int, root: int, lines: np.ndarray) -> Piece:
+    """Grow the subtree under one node from lines of weight, status and each feature's bin, many nodes at a time."""
+    bins, waiting, grown = np.ascontiguousarray(lines[2:].T), [Level.of(root, *lines[:2], len(lines) - 2)], []
     while waiting:
-        # The slots say which of the nodes holds each row.
-        nodes, rows, slots = waiting.pop()
-        if len(nodes) > NODES_AT_ONCE:
-            is_first = np.arange(len(nodes)) < len(nodes) // 2
-            waiting += [(nodes[half], *_keep_nodes(half, rows, slots)) for half in (is_first, ~is_first)]
+        level = waiting.pop()
+        weight, paid = unpacked(level.totals)
+        is_open = (paid > 0) & (paid < weight) & (level.nodes < 2**MAX_DEPTH)
+        if is_open.sum() > NODES_AT_ONCE:
+            is_first = np.arange(len(is_open)) < len(is_open) // 2
+            waiting += [level.only(is_first), level.only(~is_first)]
             continue
-        p_paid = np.bincount(slots, rows[0] * rows[1]) / np.bincount(slots, rows[1])
-        features, cuts = np.full(len(nodes), LEAF), np.zeros(len(nodes), np.intp)
-        grown.append(Piece(nodes, features, cuts, p_paid))
-
-        is_open = (p_paid > 0) & (p_paid < 1) & (nodes < 2**MAX_DEPTH)
-        rows, slots = _keep_nodes(is_open, rows, slots)
-        best = growth.best_splits(growth.histograms(rows[2:], *rows[:2], slots, is_open.sum()), tree, nodes[is_open])
-        features[is_open], cuts[is_open] = np.where(best.possible, best.feature, LEAF), best.cut
-
-        rows, slots = _keep_nodes(best.possible, rows, slots)
-        upper = rows[2 + best.feature[best.possible][slots], np.arange(len(slots))] > best.cut[best.possible][slots]
-        if len(slots):
-            waiting.append(((2 * nodes[features != LEAF, None] + [0, 1]).ravel(), rows, 2 * slots + upper))
+        features, cuts = np.full(len(is_open), LEAF), np.zeros(len(is_open), np.intp)
+        grown.append(Piece(level.nodes, features, cuts, paid / weight))
+        if is_open.any():
+            features[is_open], cuts[is_open], children = level.only(is_open).split(growth, tree, bins)
+            waiting.append(children)
     return Piece.joined(grown)
-
-
-def _keep_nodes(kept: np.ndarray, rows: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the kept nodes, and their slots among those."""
-    return rows.compress(kept[slots], axis=1), (np.cumsum(kept) - 1)[slots[kept[slots]]]

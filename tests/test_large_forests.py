@@ -55,3 +55,19 @@ def test_a_reloaded_large_forest_scores_in_the_cluster(spark, ring, treat_as_lar
     expected = grown.out_of_bag(ring, [2, 5])
     treat_as_large()
     assert_same_rows(trees.Forest.load(spark, str(tmp_path)).out_of_bag(ring, [2, 5]), expected)
+
+
+@pytest.mark.parametrize("features_per_split", [1, 2, 5])
+def test_judging_only_filled_bins_gives_the_splits_of_whole_histograms(draw, features_per_split):
+    growth = Growth([np.arange(7.0)] * 5, features_per_split)
+    bins = draw.integers(0, [[8], [2], [1], [3], [4]], (5, 600))
+    lines = np.vstack([draw.integers(1, 4, 600), draw.integers(0, 2, 600), bins]).astype(np.uint8)
+    waiting = {1: lines}
+    for node, feature, cut, p_paid in zip(*unpruned._finish(growth, 3, 1, lines)):
+        own = waiting.pop(node)
+        best = growth.best_splits(growth.histograms(own[2:], own[1], own[0]), 3, np.array([node]))
+        assert p_paid == np.average(own[1], weights=own[0]) and (feature != LEAF) == best.possible[0]
+        if feature != LEAF:
+            assert_array_equal([[feature], [cut]], best[:2])
+            waiting |= {2 * node + side: own[:, (own[2 + feature] > cut) == side] for side in (0, 1)}
+    assert not waiting
