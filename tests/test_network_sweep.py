@@ -45,3 +45,10 @@ def test_a_fit_is_the_mean_over_shards_that_hold_every_row(ring, monkeypatch):
     assert fit["rows"] == 2_998
     expected = np.average(alone, 0, [600, 600, 600, 599, 599])
     assert_allclose(np.frombuffer(fit["weights"], np.float32), expected, atol=1e-5)
+
+
+def test_the_candidate_pipeline_learns_from_many_shards(ring, narrow_networks, monkeypatch):
+    monkeypatch.setattr(network, "ROWS_PER_SHARD", 400)
+    model = pipeline_of("network", AXES).fit(train_rows(ring))
+    scored = frame(model.transform(held_out_rows(ring)), "loan_id")
+    assert brute_force.auc(scored.status, scored.p_paid) > 0.97
