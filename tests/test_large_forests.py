@@ -71,3 +71,10 @@ def test_judging_only_filled_bins_gives_the_splits_of_whole_histograms(draw, fea
             assert_array_equal([[feature], [cut]], best[:2])
             waiting |= {2 * node + side: own[:, (own[2 + feature] > cut) == side] for side in (0, 1)}
     assert not waiting
+
+
+def test_the_crowns_of_all_waves_share_their_passes(ring, jobs_run):
+    def jobs_for(size):
+        return jobs_run(lambda: trees.random_forest(ring, AXES, trees=size, rows_per_subtree=2_500))
+
+    assert jobs_for(80) - jobs_for(16) <= 4 * 3 + 4
