@@ -11,6 +11,9 @@ neighbours are known from a scan of all rows, shows that enough neighbours have
 
 When one table is searched for the rows of another, both share the order and the candidates alone decide its
 cuts. Queries that crowd into a block are split into parts, each of which gets a copy of the block's candidates.
+
+Each random table moves every vector, and more candidates need more tables. So beyond some dozens of blocks,
+one learned table takes their place, and queries visit more of its blocks until the same recall is measured.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creditloom.models.blocks import as_lists, stacked
+from creditloom.models.cell_search import FEWEST_CELLS, cell_rounds
 from creditloom.models.neighbours import NEIGHBOURS, rough_squares
 from creditloom.operators.ordering import running_sums
 from creditloom.operators.sampling import SEED
@@ -45,7 +49,10 @@ _PAIRS = "id bigint, neighbour_id bigint, distance double"
 
 @dataclass(frozen=True)
 class Neighbours:
-    """``pairs`` of the key, ``neighbour_no``, ``neighbour_id`` and ``distance``, and the probes' recall by tables."""
+    """``pairs`` of the key, ``neighbour_no``, ``neighbour_id`` and ``distance``, and the probes' recall by tables.
+
+    A query visits one block of each random table. In a learned one, each block that it visits counts as a table.
+    """
 
     pairs: DataFrame
     recall_by_tables: dict[int, float]
@@ -72,15 +79,14 @@ def hashed_neighbours(
     found, recalls = small_table(rows.sparkSession, [], f"{_PAIRS}, neighbour_no int"), {}
     if sides.n_queries and (k := min(k, sides.n_candidates - sides.one_table)) > 0:
         probes = _drawn(sides.queries, seed)
-        anchors = stacked((probes if sides.one_table else _drawn(sides.candidates, seed))["vector"])
         radii = checkpoint(_true_radii(sides.candidates, probes, k, sides.one_table))
-        size, draws = max(rows_per_block, 2 * (k + 1)), np.random.default_rng(seed)
-        nearest = partial(_nearest, k, sides.one_table)
-        for tables in range(TABLES_PER_ROUND, MOST_TABLES + 1, TABLES_PER_ROUND):
-            blocks = sides.blocks(_hashed(sides.points, anchors, draws), size)
-            in_blocks = blocks.applyInArrow(lambda block: nearest(block.sort_by("id")), _PAIRS)
-            earlier, found = found, materialize(_first(in_blocks.unionByName(found.drop("neighbour_no")), k))
-            release(earlier)
+        if sides.n_candidates > FEWEST_CELLS * (size := max(rows_per_block, 2 * (k + 1))):
+            closest = partial(_closest, k=k, one_table=sides.one_table)
+            rounds = cell_rounds(sides.queries, sides.candidates, k, closest, TABLES_PER_ROUND, seed)
+        else:
+            anchors = stacked((probes if sides.one_table else _drawn(sides.candidates, seed))["vector"])
+            rounds = _table_rounds(sides, found, anchors, k, size, seed)
+        for tables, found in zip(range(TABLES_PER_ROUND, MOST_TABLES + 1, TABLES_PER_ROUND), rounds):
             hits = found.join(F.broadcast(radii), "id").where("distance <= radius * (1 + 1e-12)")
             recalls[tables] = hits.count() / (k * len(probes))
             if recalls[tables] >= recall:
@@ -134,6 +140,19 @@ class _Sides:
         return members.repartition(tasks, "block", "part").groupBy("block", "part")
 
 
+def _table_rounds(
+    sides: _Sides, found: DataFrame, anchors: np.ndarray, k: int, size: int, seed: int
+) -> Iterator[DataFrame]:
+    """Each query's ``k`` nearest so far, after each round of further random tables."""
+    draws, nearest = np.random.default_rng(seed), partial(_nearest, k, sides.one_table)
+    while True:
+        blocks = sides.blocks(_hashed(sides.points, anchors, draws), size)
+        in_blocks = blocks.applyInArrow(lambda block: nearest(block.sort_by("id")), _PAIRS)
+        earlier, found = found, materialize(_first(in_blocks.unionByName(found.drop("neighbour_no")), k))
+        release(earlier)
+        yield found
+
+
 def _drawn(points: DataFrame, seed: int) -> pa.Table:
     return points.select("id", "vector").orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(PROBES).toArrow()
 
