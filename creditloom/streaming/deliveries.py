@@ -37,7 +37,7 @@ class StoredLedger:
         """Store the opening ledger without its repeated rows, unless a ledger is stored already."""
         if self.transactions.last_batch() is None:
             bookkeeping = ["bigint(NULL) AS line_id", "'kept' AS origin", "bigint(NULL) AS previous_account_id"]
-            self.transactions.create(ledger.select(*LEDGER_FIELDS).distinct().selectExpr("*", *bookkeeping))
+            self.transactions.create(ledger.selectExpr(*LEDGER_FIELDS, *bookkeeping), drop_copies=True)
 
     def merge(self, lines: DataFrame) -> None:
         """Insert a delivery's new transactions, apply its corrections and set its broken lines aside."""
