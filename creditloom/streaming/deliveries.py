@@ -74,7 +74,7 @@ class StoredLedger:
             return
         if done is None or (changes := self.transactions.changes_since(done)) is None:
             self.histories.create(self.read().where("account_id IS NOT NULL").select(HISTORY_FIELDS), newest)
-            self.features.create(account_features(self.histories.read()), newest)
+            self.features.create(checkpoint(account_features(self.histories.read())), newest)
             return
 
         # Each change leaves the transaction's previous account and enters its present one.
@@ -84,6 +84,7 @@ class StoredLedger:
         self.histories.merge(newest, latest, delete_where="NOT entered", columns=HISTORY_FIELDS)
 
         touched = distinct_accounts(latest)
-        histories = self.histories.lookup(touched, before=newest + 1)
+        # Histories are summarised where they are read, so only a row for each account is shuffled to the join.
+        histories = self.histories.around(touched, before=newest + 1)
         renewed = touched.join(account_features(histories), "account_id", "left")
         self.features.merge(newest, renewed, delete_where="num_transactions IS NULL")

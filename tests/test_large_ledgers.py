@@ -50,3 +50,10 @@ def test_a_filter_of_many_keys_splits_rows_exactly_however_full_it_is(spark, mon
     keys = spark.range(-700, 700, 7).selectExpr("int(id) AS a", "int(id % 3) AS b")
     for found, how in zip(joins.split_by_keys(rows, keys), ["left_semi", "left_anti"]):
         assert_same_rows(found, rows.join(keys, ["a", "b"], how))
+
+
+def test_histories_are_summarised_before_they_meet_the_touched_accounts(written_by):
+    rows, plans = written_by(ingest.refresh_account_features)
+    assert rows == 11
+    assert "SortMergeJoin" not in plans["account_histories/rows/version=1"]
+    assert "LeftSemi" not in plans["account_features/changes/batch=1"]
