@@ -17,7 +17,7 @@ from creditloom.operators.ledger import clean
 from creditloom.operators.sampling import held_out_rows, train_rows
 from creditloom.plans.bank import Bank, labelled_loans
 from creditloom.plans.reports import report_ranking
-from creditloom.runtime import checkpoint, concurrently
+from creditloom.runtime import checkpoint, concurrently, materialize, release
 from creditloom.sources.outputs import Outputs
 
 TRANSACTION_FEATURES = ["amount_trans", "balance", "amount_loan", "duration", "is_credit", "is_withdrawal"]
@@ -36,7 +36,8 @@ def train_on_transactions(spark: SparkSession, input_dir: str, output_dir: str |
     sizes = bookings.groupBy("account_id").agg(F.count("*").alias("examples"))
     counted = checkpoint(join_summary(loans, sizes, "account_id"))
     terms = counted.select("account_id", "loan_id", "amount_loan", "duration", "split", "status", "examples")
-    examples = join_lookup(bookings, terms, "account_id", lookup_rows=counted.count())
+    # Scaling, fitting and scoring all read the examples, and with many loans each join would shuffle the ledger.
+    examples = materialize(join_lookup(bookings, terms, "account_id", lookup_rows=counted.count()).drop("account_id"))
 
     detailed, summarised = concurrently(
         spark,
@@ -46,6 +47,7 @@ def train_on_transactions(spark: SparkSession, input_dir: str, output_dir: str |
     mean_score = F.expr(f"IF(avg(p_paid) < {SMALLEST_PROBABILITY}, 0, avg(p_paid)) AS p_detail")
     both = summarised.score(counted).join(detailed.score(examples).groupBy("loan_id").agg(mean_score), "loan_id")
     scored = checkpoint(both.selectExpr("loan_id", "split", "status", "examples", "p_detail", "p_paid AS p_summary"))
+    release(examples)
     per_model = "stack(2, 'detail', p_detail, 'summary', p_summary) AS (model, p_paid)"
     held_out = held_out_rows(scored).selectExpr("status", per_model)
     report_ranking(Outputs(spark, output_dir), "transaction_model", held_out, by=["model"])

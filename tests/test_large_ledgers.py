@@ -57,3 +57,9 @@ def test_histories_are_summarised_before_they_meet_the_touched_accounts(written_
     assert rows == 11
     assert "SortMergeJoin" not in plans["account_histories/rows/version=1"]
     assert "LeftSemi" not in plans["account_features/changes/batch=1"]
+
+
+def test_transactions_are_joined_to_their_loans_only_once(spark, data_dir, rows_scanned):
+    folder = f"{data_dir}/sf0.001"
+    scanned = rows_scanned(lambda: transaction_model.train_on_transactions(spark, folder), "trans_dev.parquet")
+    assert 0 < scanned <= 3 * pq.read_metadata(f"{folder}/trans_dev.parquet").num_rows
