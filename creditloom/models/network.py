@@ -9,6 +9,7 @@ The winner is kept and saved as one of MLlib's perceptrons.
 from __future__ import annotations
 
 import math
+from collections import ChainMap
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -44,6 +45,8 @@ NEGLIGIBLE_LOSS = 0.02
 OVERFIT_RATIO = 2
 ROWS_PER_SHARD = 250_000
 WIDTHS_AT_ONCE = 6
+# The widths train in this many teams. One takes the cores that another leaves idle while it is averaged and judged.
+TEAMS = 2
 
 _FIT_SCHEMA = "width bigint, shard bigint, rows bigint, steps double, passes double, loss double, weights binary"
 _REPORT_SCHEMA = """width int, steps int, converged boolean, train_loss double, loss double, accuracy double,
@@ -140,8 +143,11 @@ def tune_network(
     values = f"cast({array_of('nvl({0}, 0D)', scaler.expressions())} AS array<float>) AS values"
     hashed = learning.select("status", F.expr(values), F.xxhash64(*keys).alias("hash"))
     shards = _Shards(hashed, n, len(features))
-    validation = checkpoint(validation.selectExpr("status", values).repartition(tasks_for(spark, unpaid + paid + 1)))
-    trials, weights = _train(shards, validation, widths, steps_per_fit, tolerance, seed)
+    tasks = tasks_for(spark, unpaid + paid + 1, ROWS_PER_BLOCK)
+    validation = checkpoint(validation.selectExpr("status", values).repartition(tasks))
+    sweep = partial(_train, shards, validation, steps_per_fit=steps_per_fit, tolerance=tolerance, seed=seed)
+    teams = map_concurrently(spark, sweep, [widths[first::TEAMS] for first in range(TEAMS)])
+    trials, weights = (dict(ChainMap(*own)) for own in zip(*teams))
 
     results = [(trials[width]._replace(raw_accuracy=trials[width].accuracy), Calibration()) for width in widths]
     if observed:

@@ -1,5 +1,7 @@
 """The widths of a network learn from all rows in a few Spark jobs that they share."""
 
+from threading import Barrier
+
 import numpy as np
 from numpy.testing import assert_allclose
 from pyspark.ml.linalg import Vectors
@@ -52,3 +54,17 @@ def test_the_candidate_pipeline_learns_from_many_shards(ring, narrow_networks, m
     model = pipeline_of("network", AXES).fit(train_rows(ring))
     scored = frame(model.transform(held_out_rows(ring)), "loan_id")
     assert brute_force.auc(scored.status, scored.p_paid) > 0.97
+
+
+def test_teams_of_widths_train_side_by_side_to_the_same_trials(ring, monkeypatch):
+    train, both_started = network._train, Barrier(2, timeout=60)
+
+    def train_together(*args, **options):
+        both_started.wait()
+        return train(*args, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(network, "_train", train_together)
+        trials = network.tune_network(train_rows(ring), AXES, widths=[20, 30]).trials
+    monkeypatch.setattr(network, "TEAMS", 1)
+    assert_allclose(network.tune_network(train_rows(ring), AXES, widths=[20, 30]).trials, trials, rtol=1e-6)
