@@ -33,6 +33,8 @@ PROBES_PER_REGION = 32
 CANDIDATES_PER_PATCH = 256
 # A task takes about this many queries at a time, however many fall into one region.
 QUERIES_PER_GROUP = 5_000
+# A query's candidates are counted in this many rings around it, and only the inner ones are sorted.
+RINGS = 128
 
 _QUERY_COLUMNS = ["loan_id", "status"]
 
@@ -69,7 +71,8 @@ def nearest_neighbours(
     both_sides = [*queries.select(_QUERY_COLUMNS).schema, *candidates.drop(*axes).schema]
     pair = StructType(both_sides).add("distance", "double")
     found = _meet(_send(with_radius, regions, axes, reach), residents, tasks, search.nearest, pair)
-    return _first(found, k, per=["loan_id"], order=["distance", *order])
+    # A task has few of any query's regions, so ranking before the shuffle as well would cost a sort and drop little.
+    return _first(found.repartition("loan_id"), k, per=["loan_id"], order=["distance", *order])
 
 
 def _first(rows: DataFrame, k: int, per: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -150,6 +153,8 @@ class _Search:
         # Summed axis by axis, equal points get bit-identical distances in whichever task they are met.
         query, point = np.hstack(shortlist)
         distance = np.sqrt(sum((a[query] - b[point]) ** 2 for a, b in zip(at.T.copy(), points.T.copy())))
+        inner = _inner_rings(query, distance, len(at), self.k)
+        query, point, distance = query[inner], point[inner], distance[inner]
         ranked = np.lexsort((point, distance, query))
         place_in_own_list = np.arange(len(ranked)) - np.searchsorted(query[ranked], query[ranked])
         best = ranked[place_in_own_list < self.k]
@@ -160,6 +165,16 @@ class _Search:
         )
 
 
+def _inner_rings(query: np.ndarray, distance: np.ndarray, queries: int, k: int) -> np.ndarray:
+    """The places of the pairs in as many rings around each query as hold its k nearest. Ties share their ring."""
+    farthest = np.zeros(queries)
+    np.maximum.at(farthest, query, distance)
+    with np.errstate(invalid="ignore"):
+        rings = query * RINGS + np.fmin(distance / farthest[query] * RINGS, RINGS - 1).astype(np.intp)
+    counts = np.bincount(rings, minlength=queries * RINGS).reshape(queries, RINGS)
+    return np.flatnonzero((counts.cumsum(axis=1) - counts < k).take(rings))
+
+
 def rough_squares(at: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Squared distances by a matrix product, and per query a bound on their rounding error."""
     origin = points[0] if len(points) else 0
