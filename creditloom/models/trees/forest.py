@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,16 +65,16 @@ class Forest:
 
     def cut_to(self, depth: int) -> Forest:
         """The trees that would have grown with this limit on their depth."""
-        kept = f"size(filter(nodes, node -> node < {2 ** (depth + 1)}))"
-        upper_nodes = self.pieces.where(f"root < {2 ** (depth + 1)}").selectExpr(
-            "tree", "root", *(f"slice({name}, 1, {kept}) AS {name}" for name in Piece._fields)
-        )
-        features = F.expr(f"zip_with(nodes, features, (node, feature) -> IF(node < {2**depth}, feature, {LEAF}))")
-        return replace(self, pieces=upper_nodes.withColumn("features", features))
+
+        def cut(tree: int, piece: Piece) -> pa.Table:
+            upper = piece.only(piece.nodes < 2 ** (depth + 1))
+            return upper._replace(features=np.where(upper.nodes < 2**depth, upper.features, LEAF)).as_row(tree)
+
+        return replace(self, pieces=_map_pieces(self.pieces.where(f"root < {2 ** (depth + 1)}"), cut, PIECE_SCHEMA))
 
     def nodes(self) -> DataFrame:
         """Every node of every tree, with its train rows' paid share; a leaf has no ``feature`` or ``threshold``."""
-        nodes = self.pieces.selectExpr("tree", "inline(arrays_zip(nodes, features, cuts, p_paid))")
+        nodes = _map_pieces(self.pieces, _listed, "tree bigint, nodes bigint, features int, cuts int, p_paid double")
         feature = F.get(F.lit(self.features), "features").alias("feature")
         threshold = F.get(F.get(F.lit(self.thresholds), "features"), "cuts").alias("threshold")
         return nodes.select("tree", F.col("nodes").alias("node"), feature, threshold, "p_paid")
@@ -85,8 +87,10 @@ class Forest:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
-        """Read a model that :meth:`save` wrote."""
-        pieces = spark.read.schema(PIECE_SCHEMA).parquet(f"{path}/pieces")
+        """Read a model that :meth:`save` wrote, also one from when it stored the nodes as arrays."""
+        pieces = spark.read.parquet(f"{path}/pieces")
+        if "size" not in pieces.columns:
+            pieces = pieces.mapInArrow(_from_arrays, PIECE_SCHEMA)
         return cls(**read_settings(spark, f"{path}/settings"), pieces=pieces)
 
     def _votes(self, rows: DataFrame, sizes: list[int], out_of_bag: bool) -> DataFrame:
@@ -95,12 +99,33 @@ class Forest:
         inputs = F.expr(f"struct({values})"), F.expr(row_hash(self.seed, self.keys if out_of_bag else []))
         ballot = Ballot(self.thresholds, sizes, self.seed if out_of_bag else None)
         pieces = self.first(sizes[-1]).pieces
-        nodes = dict(pieces.groupBy("tree").agg(F.sum(F.size("cuts"))).collect())
+        nodes = dict(pieces.groupBy("tree").agg(F.sum("size")).collect())
         if sum(nodes.values()) <= NODES_PER_BROADCAST:
             return ballot.in_place(rows, *inputs, pieces.toArrow())
         return ballot.joined(rows, *inputs, *_grouped(pieces, nodes))
 
 
+def _map_pieces(pieces: DataFrame, change: Callable[[int, Piece], pa.Table], schema: str) -> DataFrame:
+    """The rows that ``change`` makes of each piece and the number of its tree."""
+
+    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, tree in enumerate(batch["tree"].to_pylist()):
+                yield from change(tree, Piece.from_row(batch, row)).to_batches()
+
+    return pieces.mapInArrow(changed, schema)
+
+
+def _listed(tree: int, piece: Piece) -> pa.Table:
+    return pa.table({"tree": np.full(len(piece.nodes), tree), **piece._asdict()})
+
+
+def _from_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, tree in enumerate(batch["tree"].to_pylist()):
+            yield from Piece(*(batch[name][row].values.to_numpy() for name in Piece._fields)).as_row(tree).to_batches()
+
+
 def _grouped(pieces: DataFrame, nodes: dict[int, int]) -> tuple[DataFrame, int]:
     """Give each piece a ``group`` of bounded size, several trees or a ``part`` of a large one, and count the groups."""
     spark, places, groups, room = pieces.sparkSession, [], 0, 0

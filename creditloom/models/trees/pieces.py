@@ -8,9 +8,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_SCHEMA = (
-    "tree bigint, root bigint, nodes array<bigint>, features array<int>, cuts array<int>, p_paid array<double>"
-)
+# Arrays travel as their bytes, which Spark copies whole instead of handling each of the ``size`` nodes.
+PIECE_SCHEMA = "tree bigint, root bigint, size bigint, nodes binary, features binary, cuts binary, p_paid binary"
 LEAF = -1
 # The place of a node that a piece does not hold.
 ELSEWHERE = -1
@@ -20,6 +19,7 @@ ROWS_AT_ONCE = 32_768
 LEVELS_AT_ONCE = 4
 
 _TYPES = ("int64", "int32", "int32", "float64")
+_STORED_TYPES = ("<i4", "<i4", "u1", "<f8")
 
 
 class Piece(NamedTuple):
@@ -35,17 +35,18 @@ class Piece(NamedTuple):
         """The nodes of several parts of a tree, or of none, as one piece."""
         nothing = cls(*(np.empty(0, kind) for kind in _TYPES))
         whole = cls(*map(np.concatenate, zip(nothing, *parts)))
-        return whole.only(whole.nodes.argsort())
+        return whole.only(whole.nodes.argsort(kind="stable"))
 
     @classmethod
     def from_row(cls, pieces: pa.Table, row: int) -> Piece:
         """One row of a table of ``PIECE_SCHEMA``."""
-        return cls(*(pieces[name][row].values.to_numpy() for name in cls._fields))
+        stored = (np.frombuffer(pieces[name][row].as_buffer(), kind) for name, kind in zip(cls._fields, _STORED_TYPES))
+        return cls(*(values.astype(kind) for values, kind in zip(stored, _TYPES)))
 
     def as_row(self, tree: int) -> pa.Table:
         """The inverse of :meth:`from_row`."""
-        listed = {name: [values.astype(kind)] for (name, values), kind in zip(self._asdict().items(), _TYPES)}
-        return pa.table({"tree": [tree], "root": self.nodes[:1], **listed})
+        packed = {name: [own.astype(kind).tobytes()] for name, own, kind in zip(self._fields, self, _STORED_TYPES)}
+        return pa.table({"tree": [tree], "root": self.nodes[:1], "size": [len(self.nodes)], **packed})
 
     def only(self, places: np.ndarray) -> Piece:
         """The nodes at some places."""
@@ -70,14 +71,19 @@ class Piece(NamedTuple):
                 moving, starts, places = moving.take(goes_on), starts.take(goes_on), places.take(goes_on)
         return reached
 
-    def divide(self, bins: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def divide(
+        self, bins: np.ndarray, rows: np.ndarray, towards: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Each node just under this top of a tree, with those of the ``rows`` that reach it, if there are any.
 
-        ``bins`` has a line for each feature.
+        ``bins`` has a line for each feature. Rows are followed only ``towards`` some of those nodes, if any are named.
         """
         splits, waiting = dict(zip(self.nodes.tolist(), zip(self.features.tolist(), self.cuts.tolist()))), [(1, rows)]
+        ways = None if towards is None else {node >> up for node in towards.tolist() for up in range(node.bit_length())}
         while waiting:
             node, rows = waiting.pop()
+            if ways is not None and node not in ways:
+                continue
             if node not in splits and len(rows):
                 yield node, rows
             elif len(rows) and splits[node][0] != LEAF:
@@ -88,8 +94,8 @@ class Piece(NamedTuple):
 
 def no_pieces() -> pa.Table:
     """An empty table of ``PIECE_SCHEMA``."""
-    listed = {name: pa.list_(pa.type_for_alias(kind)) for name, kind in zip(Piece._fields, _TYPES)}
-    return pa.schema({"tree": pa.int64(), "root": pa.int64(), **listed}).empty_table()
+    numbers = dict.fromkeys(["tree", "root", "size"], pa.int64())
+    return pa.schema(numbers | dict.fromkeys(Piece._fields, pa.binary())).empty_table()
 
 
 def places_in(ascending: np.ndarray, nodes: np.ndarray) -> np.ndarray:

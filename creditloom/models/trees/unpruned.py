@@ -134,15 +134,32 @@ def _histograms(
     hashes, lines = _unpack(growth, batches)
     for tree, nodes in opened.items():
         weights, shares = growth.weights(tree, hashes), []
-        for node, rows in crowns[tree].divide(lines[1:], np.flatnonzero(weights > 0)):
-            if node in nodes:
-                own = lines.take(rows, axis=1)
-                counts = growth.histograms(own[1:], own[0], weights.take(rows))
-                shares.append({"tree": tree, "root": node, "counts": counts.tobytes()})
+        orders = dict(zip(nodes.tolist(), growth.feature_order(tree, nodes).T))
+        for node, rows in crowns[tree].divide(lines[1:], np.flatnonzero(weights > 0), nodes):
+            counts = _needed_counts(growth, orders[node], lines, rows, weights)
+            shares.append({"tree": tree, "root": node, "counts": counts.tobytes()})
         if shares:
             yield pa.RecordBatch.from_pylist(shares)
 
 
+def _needed_counts(
+    growth: Growth, order: np.ndarray, lines: np.ndarray, rows: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """The weights of a node's ``rows`` by status, bin and feature, left at 0 for features that it cannot choose.
+
+    A feature that divides these rows divides the whole node, which then looks no further down its ``order``.
+    """
+    counts, divides = np.zeros((2, growth.bins, len(order))), False
+    first_bins, weights = lines[0].take(rows) * np.intp(growth.bins), weights.take(rows).astype(float)
+    for tried, feature in enumerate(order, 1):
+        own = np.bincount(first_bins + lines[1 + feature].take(rows), weights, 2 * growth.bins).reshape(2, -1)
+        counts[:, :, feature] = own
+        divides |= (own.sum(axis=0) >= growth.min_leaf).sum() > 1
+        if divides and tried >= growth.features_per_split:
+            break
+    return counts
+
+
 @dataclass(frozen=True)
 class _Wave:
     """What the tasks do for some teams of trees, whose crowns are complete."""
@@ -210,7 +227,8 @@ def _split(growth: Growth, shares: pa.Table) -> pa.Table:
     """A heavy node as a piece of its own, with the weights of its lower and upper ``sides``, which are 0 for a leaf."""
     tree, node = shares["tree"][0].as_py(), shares["root"].to_numpy()[:1]
     histogram = sum(np.frombuffer(counts.as_buffer()) for counts in shares["counts"]).reshape(2, growth.bins, -1, 1)
-    best, (unpaid, paid) = growth.best_splits(histogram, tree, node), histogram[:, :, 0].sum(axis=1)
+    best = growth.best_splits(histogram, tree, node)
+    unpaid, paid = histogram[:, :, growth.feature_order(tree, node)[0, 0]].sum(axis=1)
     is_split = best.possible & (node < 2**MAX_DEPTH)
     sides = is_split * [side.sum() for side in np.hsplit(histogram[:, :, best.feature[0]], best.cut + 1)]
     alone = Piece(node, np.where(is_split, best.feature, LEAF), best.cut, paid / (unpaid + paid))

@@ -1,6 +1,7 @@
 """Large forests grow in few jobs, and score rows without leaving the cluster."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_array_equal
 
@@ -78,3 +79,35 @@ def test_the_crowns_of_all_waves_share_their_passes(ring, jobs_run):
         return jobs_run(lambda: trees.random_forest(ring, AXES, trees=size, rows_per_subtree=2_500))
 
     assert jobs_for(80) - jobs_for(16) <= 4 * 3 + 4
+
+
+@pytest.mark.parametrize("node", range(1, 4))
+@pytest.mark.parametrize("levels", [[8, 8, 8, 8, 8], [1, 1, 1, 2, 4]])
+def test_crowns_count_only_needed_features_and_split_as_on_all(draw, node, levels):
+    growth = Growth([np.arange(7.0)] * 5, 2, trees=12, bootstrap=True)
+    bins, status, hashes = draw.integers(0, levels, (600, 5)).T.copy(), draw.integers(0, 2, 600), np.arange(600)
+    rows = pa.record_batch({"hash": hashes, "status": status} | dict(zip("abcde", bins)))
+    # Neither task sees on its own that the two-valued feature can split a node.
+    tasks = [list(unpruned._bin_rows(growth, [rows.filter(bins[3] % 2 == half)])) for half in (0, 1)]
+    crown = unpruned.Piece(*map(np.array, ([1], [4], [1], [0.5]))).only([node > 1])
+    reached, opened = (node == 1) | ((bins[4] > 1) == node % 2), np.array([node])
+    for tree in range(growth.trees):
+        shares = [next(unpruned._histograms(growth, {tree: crown}, {tree: opened}, task)) for task in tasks]
+        if min(levels) > 2:
+            assert np.frombuffer(shares[0]["counts"][0].as_py()).reshape(-1, 5).any(axis=0).sum() == 2
+        found = unpruned.Piece.from_row(unpruned._split(growth, pa.Table.from_batches(shares)), 0)
+        weights = growth.weights(tree, hashes) * reached
+        assert_array_equal(found[1:3], growth.best_splits(growth.histograms(bins, status, weights), tree, opened)[:2])
+        assert found.p_paid == np.average(status, weights=weights)
+
+
+def test_forests_are_saved_as_bytes_and_those_saved_as_arrays_still_load(spark, ring, tmp_path):
+    grown, path = trees.random_forest(ring, AXES, trees=3), str(tmp_path)
+    grown.save(spark, path)
+    assert {kind for _, kind in spark.read.parquet(f"{path}/pieces").dtypes} == {"bigint", "binary"}
+    stored = grown.pieces.toArrow()
+    pieces = ((tree, unpruned.Piece.from_row(stored, row)) for row, tree in enumerate(stored["tree"].to_pylist()))
+    lines = [(tree, int(piece.nodes[0]), *(own.tolist() for own in piece)) for tree, piece in pieces]
+    schema = "tree long, root long, nodes array<long>, features array<int>, cuts array<int>, p_paid array<double>"
+    spark.createDataFrame(lines, schema).write.mode("overwrite").parquet(f"{path}/pieces")
+    assert_same_rows(trees.Forest.load(spark, path).score(ring), grown.score(ring))
