@@ -7,22 +7,20 @@ chances of being paid. A threshold of one half, or a price, needs those chances.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.labels import probability
-from creditloom.models.logistic import fit_logistic
-from creditloom.models.scaling import Scaler
+from creditloom.models.logistic import fit_logistic_each
 from creditloom.operators.sampling import class_sizes
 from creditloom.runtime import checkpoint
 
 # Added to both chances, so that scores of 0 and 1 have log odds and no two scores get the same.
 SMOOTHING = 0.001
 
-_LOG_ODDS = f"ln((p_paid + {SMOOTHING}D) / (1 - p_paid + {SMOOTHING}D))"
-
 
 class Calibration(NamedTuple):
     """The line that takes a score's log odds to the observed ones. Without a line, scores stay as they are."""
@@ -36,18 +34,33 @@ class Calibration(NamedTuple):
 
         The order of the scores is never reversed: if they do not rise with repayment, all get the paid share.
         """
-        rows = checkpoint(scored.selectExpr("status", f"{_LOG_ODDS} AS log_odds")).dropna()
-        model = fit_logistic(rows, Scaler.unchanged(rows, ["log_odds"]))
-        if model.coefficients is None:
-            return cls()
-        if model.coefficients[0] > 0:
-            return cls(model.coefficients[0], model.intercept)
+        return cls.fit_each(scored, ["p_paid"])[0]
+
+    @classmethod
+    def fit_each(cls, scored: DataFrame, columns: Sequence[str]) -> list[Calibration]:
+        """:meth:`fit` for several columns of scores, in shared passes over the rows that have them all."""
+        log_odds = {f"log_odds_{place}": _log_odds(column) for place, column in enumerate(columns)}
+        rows = checkpoint(scored.withColumns(log_odds).select("status", *log_odds)).dropna()
+        models = fit_logistic_each(rows, list(log_odds))
+        if models[0].coefficients is None:
+            return [cls()] * len(models)
+        lines = [cls(model.coefficients[0], model.intercept) for model in models]
+        if all(line.slope > 0 for line in lines):
+            return lines
         unpaid, paid = class_sizes(rows)
-        return cls(0.0, math.log(paid / unpaid))
+        return [line if line.slope > 0 else cls(0.0, math.log(paid / unpaid)) for line in lines]
+
+    def p_paid(self, column: str) -> Column:
+        """The calibrated chance of paid for a column of scores."""
+        return F.col(column) if self.slope is None else probability(self.slope * _log_odds(column) + self.offset)
 
     def apply(self, scored: DataFrame) -> DataFrame:
         """Set ``p_paid`` and ``p_default`` to the calibrated chances; a null score stays null."""
         if self.slope is None:
             return scored.withColumn("p_default", 1 - F.col("p_paid"))
-        log_odds = self.slope * F.expr(_LOG_ODDS) + self.offset
+        log_odds = self.slope * _log_odds("p_paid") + self.offset
         return scored.withColumns({"p_paid": probability(log_odds), "p_default": probability(-log_odds)})
+
+
+def _log_odds(column: str) -> Column:
+    return F.expr(f"ln((`{column}` + {SMOOTHING}D) / (1 - `{column}` + {SMOOTHING}D))")

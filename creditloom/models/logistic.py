@@ -7,7 +7,7 @@ and each pass serves every ``c`` and every fold of a cross-validation at once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from fractions import Fraction
 from functools import partial
@@ -95,6 +95,16 @@ def fit_logistic_path(
     return [LogisticModel(scaler, c, own[0], own[1:]) for c, own in zip(grid, weights.tolist())]
 
 
+def fit_logistic_each(train: DataFrame, features: Sequence[str]) -> list[LogisticModel]:
+    """:func:`fit_logistic` on each of the unscaled features alone, in shared passes."""
+    sizes, scalers = class_sizes(train), [Scaler.unchanged(train, [feature]) for feature in features]
+    if not all(sizes):
+        return [LogisticModel(scaler) for scaler in scalers]
+    blocks = Blocks(train, ["status", "0", "1", *features], sum(sizes))
+    weights, _ = _newton(blocks, 1, np.full(len(features), _NO_FOLD), np.ones((len(features), 2)), _own_derivatives)
+    return [LogisticModel(scaler, 1.0, own[0], own[1:]) for scaler, own in zip(scalers, weights.tolist())]
+
+
 def tune_logistic(
     train: DataFrame,
     features: Sequence[str],
@@ -137,7 +147,7 @@ def _balancing_weights(sizes: np.ndarray) -> np.ndarray:
 
 
 def _newton(
-    blocks: Blocks, features: int, held_out: np.ndarray, class_weights: np.ndarray
+    blocks: Blocks, features: int, held_out: np.ndarray, class_weights: np.ndarray, derivatives: Callable | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Solve one regression per entry of ``held_out``, the fold it leaves out, and of ``class_weights``.
 
@@ -148,7 +158,7 @@ def _newton(
     step, lowest = np.zeros_like(weights), np.full(len(held_out), np.inf)
     for _ in range(MAX_PASSES):
         trial = weights + step
-        sums = blocks.sum(partial(_derivatives, trial, held_out, class_weights))
+        sums = blocks.sum(partial(derivatives or _derivatives, trial, held_out, class_weights))
         objective = sums[:, 1] + (penalised * trial**2).sum(axis=1) / 2
         gradient = sums[:, 2 : features + 3] + penalised * trial
         hessian = sums[:, features + 3 :].reshape(-1, features + 1, features + 1) + np.diag(penalised)
@@ -179,3 +189,11 @@ def _derivatives(weights: np.ndarray, held_out: np.ndarray, class_weights: np.nd
             (row_weights * chance * (1 - chance)).T @ (x[:, :, None] * x[:, None, :]).reshape(len(x), -1),
         ]
     )
+
+
+def _own_derivatives(
+    weights: np.ndarray, held_out: np.ndarray, class_weights: np.ndarray, block: np.ndarray
+) -> np.ndarray:
+    """:func:`_derivatives` of regressions that each have one of the block's features to themselves."""
+    alone = zip(weights[:, None], held_out[:, None], class_weights[:, None])
+    return np.vstack([_derivatives(*own, block[:, [0, 1, 2, column]]) for column, own in enumerate(alone, 3)])

@@ -31,7 +31,7 @@ from creditloom.models.calibration import Calibration
 from creditloom.models.layers import ROWS_PER_BLOCK, Layers, perceptron_chances
 from creditloom.models.scaling import Scaler, Scaling
 from creditloom.operators.sampling import SEED, class_sizes
-from creditloom.runtime import checkpoint, concurrently, map_concurrently, materialize, release, small_table
+from creditloom.runtime import checkpoint, concurrently, map_concurrently, small_table
 from creditloom.sources.settings import read_settings, write_settings
 
 WIDTHS = tuple(range(100, 1000, 50))
@@ -44,7 +44,6 @@ NEGLIGIBLE_LOSS = 0.02
 # A network whose validation loss is this many times its training loss is only learning its rows by heart.
 OVERFIT_RATIO = 2
 ROWS_PER_SHARD = 250_000
-WIDTHS_AT_ONCE = 6
 # The widths train in this many teams. One takes the cores that another leaves idle while it is averaged and judged.
 TEAMS = 2
 
@@ -213,9 +212,7 @@ def _train(
     while widths:
         fits = shards.fit({width: weights[width] for width in widths}, steps_per_fit)
         further = {fit["width"]: np.frombuffer(fit["weights"], np.float32) for fit in fits}
-        scored = _scores(validation, further).unpivot("status", None, "width", "p_paid")
-        measured = {int(width): own for width, *own in scored.groupBy("width").agg(*_measures()).collect()}
-        widths = []
+        measured, widths = _measured(_scores(validation, further)), []
         for fit in fits:
             width, train_loss = fit["width"], fit["loss"]
             before, (loss, accuracy) = trials[width], measured.get(width, (None, None))
@@ -236,18 +233,13 @@ def _train(
 
 def _calibrated(trials: list[Trial], real: DataFrame, validation: DataFrame) -> list[tuple[Trial, Calibration]]:
     """Calibrate each width on its :func:`_scores` of the ``real`` rows, and measure it anew."""
-    spark = real.sparkSession
-    real, validation = map_concurrently(spark, materialize, (real, validation))
-
-    def calibrate(trial: Trial) -> tuple[Trial, Calibration]:
-        own = "status", f"`{trial.width}` AS p_paid"
-        calibration = Calibration.fit(real.selectExpr(*own))
-        measured = calibration.apply(validation.selectExpr(*own)).agg(*_measures()).first()
-        return trial._replace(**measured.asDict()), calibration
-
-    results = map_concurrently(spark, calibrate, trials, at_once=WIDTHS_AT_ONCE)
-    release(real)
-    release(validation)
+    columns = [str(trial.width) for trial in trials]
+    calibrations = Calibration.fit_each(real, columns)
+    measured = _measured(validation.withColumns({name: own.p_paid(name) for name, own in zip(columns, calibrations)}))
+    results = []
+    for trial, calibration in zip(trials, calibrations):
+        loss, accuracy = measured.get(trial.width, (None, None))
+        results.append((trial._replace(loss=loss, accuracy=accuracy), calibration))
     return results
 
 
@@ -266,9 +258,12 @@ def _scores(rows: DataFrame, weights: dict[int, np.ndarray]) -> DataFrame:
     return rows.selectExpr("int(status) AS status", "values").mapInArrow(score, schema)
 
 
-def _measures() -> tuple[Column, Column]:
+def _measured(scores: DataFrame) -> dict[int, list[float]]:
+    """Each width's loss and accuracy, from its column of :func:`_scores`."""
     loss = F.expr(f"-avg(ln(greatest(IF(status = 1, p_paid, 1 - p_paid), {SMALLEST_PROBABILITY})))")
-    return loss.alias("loss"), F.avg((predicted_status() == F.col("status")).cast("int")).alias("accuracy")
+    accuracy = F.avg((predicted_status() == F.col("status")).cast("int"))
+    by_width = scores.unpivot("status", None, "width", "p_paid").groupBy("width")
+    return {int(width): own for width, *own in by_width.agg(loss, accuracy).collect()}
 
 
 def _perceptron(spark: SparkSession, layers: Layers, weights: np.ndarray) -> Perceptron:

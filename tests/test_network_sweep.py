@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose
 from pyspark.ml.linalg import Vectors
 
 from creditloom.models import network
+from creditloom.models.calibration import Calibration
 from creditloom.models.layers import Layers
 from creditloom.models.scaling import Scaler
 from creditloom.operators.sampling import held_out_rows, train_rows
@@ -68,3 +69,18 @@ def test_teams_of_widths_train_side_by_side_to_the_same_trials(ring, monkeypatch
         trials = network.tune_network(train_rows(ring), AXES, widths=[20, 30]).trials
     monkeypatch.setattr(network, "TEAMS", 1)
     assert_allclose(network.tune_network(train_rows(ring), AXES, widths=[20, 30]).trials, trials, rtol=1e-6)
+
+
+def test_all_widths_are_calibrated_in_shared_jobs_as_each_would_be_alone(ring, jobs_run):
+    widths, results = range(12), []
+    chances = (f"1 / (1 + exp(({width} - 0.5) * (hypot(x, y) + z / 2 - 1.1))) AS `{width}`" for width in widths)
+    scores, trials = ring.selectExpr("status", *chances), [network.Trial(width) for width in widths]
+    shared = jobs_run(lambda: results.extend(network._calibrated(trials, scores, scores)))
+    assert shared < 2 * jobs_run(lambda: network._calibrated(trials[1:2], scores, scores))
+    assert results[0][1].slope == 0
+    for trial, calibration in results[::11]:
+        own = scores.selectExpr("status", f"`{trial.width}` AS p_paid")
+        assert_allclose(calibration, Calibration.fit(own), rtol=1e-8)
+        found = calibration.apply(own).toPandas()
+        assert_allclose(trial.accuracy, ((found.p_paid > 0.5) == found.status).mean())
+        assert_allclose(trial.loss, -np.log(np.where(found.status, found.p_paid, found.p_default)).mean())
