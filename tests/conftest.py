@@ -136,3 +136,25 @@ def jobs_run(spark):
         return len(context.statusTracker().getJobIdsForGroup(group))
 
     return count
+
+
+@pytest.fixture
+def task_memory(spark):
+    """The most bytes that any one task of an action holds for its sorts, aggregations and joins."""
+    context = spark.sparkContext
+    history = context._jsc.sc().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def measure(action):
+        group, tracker = os.urandom(8).hex(), context.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        tasks = (task for stage in stages for task in as_java(history.taskList(stage, 0, 10_000)))
+        return max(task.taskMetrics().get().peakExecutionMemory() for task in tasks)
+
+    return measure

@@ -1,10 +1,13 @@
 """Jobs on the whole ledger move its rows as seldom as they can."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 from creditloom.operators import joins
 from creditloom.plans import ingest, transaction_model
+from creditloom.runtime import small_table
 from creditloom.sources.keyed_table import KeyedTable
 from tests.comparing import assert_same_rows
 from tests.made_up_bank import booking, write_bank
@@ -42,6 +45,41 @@ def test_a_mass_of_copies_is_stored_once(spark, monkeypatch, tmp_path):
     assert sorted(key for (key,) in table.read().collect()) == list(range(500))
 
 
+def test_a_merge_does_not_hold_the_rows_that_it_leaves_unchanged(spark, task_memory, tmp_path):
+    def held_for(n):
+        rows = spark.range(n).selectExpr("id AS key", "repeat('x', 4000) AS text")
+        table = KeyedTable(spark, f"{tmp_path}/{n}", ["key"])
+        table.create(rows)
+        return task_memory(lambda: table.merge(1, rows.where("key = 3")))
+
+    assert held_for(50_000) < 1.5 * held_for(10)
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 1_000])
+def test_a_merge_keeps_odd_rows_in_more_ranges_than_a_task_has_open_files(spark, monkeypatch, tmp_path, broadcast_rows):
+    monkeypatch.setattr("creditloom.sources.keyed_table.ROWS_PER_RANGE", 20)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    kept = [(1, None), (1, ""), *((key, "old") for key in range(1, 500, 2))]
+    old, new = ([(key, text) for key in range(0, 500, 2)] for text in ("old", None))
+    table, schema = KeyedTable(spark, str(tmp_path), ["key"]), "key int, text string"
+    table.create(small_table(spark, kept + old, schema))
+    table.merge(1, small_table(spark, new + new, schema))
+    assert Counter(map(tuple, table.read().collect())) == Counter(kept + new)
+
+
+def test_a_merge_follows_the_settings_of_its_session_and_never_changes_them(spark, settings, monkeypatch, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "3m"})
+    before, seen, write = spark.conf.getAll, [], KeyedTable._write
+
+    def look_and_write(table, rows, *target):
+        seen.append((rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"), spark.conf.getAll))
+        write(table, rows, *target)
+
+    monkeypatch.setattr(KeyedTable, "_write", look_and_write)
+    KeyedTable(spark, str(tmp_path), ["id"]).merge(0, spark.range(3))
+    assert seen == [("3m", before)] * 2
+
+
 @pytest.mark.parametrize("most_words", [1, 1_000])
 def test_a_filter_of_many_keys_splits_rows_exactly_however_full_it_is(spark, monkeypatch, most_words):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
