@@ -45,6 +45,21 @@ def test_a_mass_of_copies_is_stored_once(spark, monkeypatch, tmp_path):
     assert sorted(key for (key,) in table.read().collect()) == list(range(500))
 
 
+def test_dropping_copies_takes_no_more_memory_than_storing_the_rows(spark, task_memory, tmp_path):
+    rows = spark.range(20_000).selectExpr("id AS key", "string(id) AS text")
+    plain, without_copies = (KeyedTable(spark, f"{tmp_path}/{name}", ["key"]) for name in ("plain", "without_copies"))
+    storing = task_memory(lambda: plain.create(rows))
+    assert task_memory(lambda: without_copies.create(rows, drop_copies=True)) < 1.5 * storing
+
+
+def test_only_rows_that_are_equal_in_every_column_are_copies(spark, tmp_path):
+    rows = [(1, "a"), (1, "A"), (1, ""), (1, None), (2, None), (2, "a")]
+    table, schema = KeyedTable(spark, str(tmp_path), ["key"]), "key int, text string"
+    for batch, expected in enumerate([rows, rows[2:], []]):
+        table.create(small_table(spark, expected * 3, schema), batch, drop_copies=True)
+        assert Counter(map(tuple, table.read().collect())) == Counter(expected)
+
+
 def test_a_merge_does_not_hold_the_rows_that_it_leaves_unchanged(spark, task_memory, tmp_path):
     def held_for(n):
         rows = spark.range(n).selectExpr("id AS key", "repeat('x', 4000) AS text")
