load_bank_files: count distinct values in tasks of bounded size

Symptom: A counting task held every distinct value of all the files that it was given, so larger extracts spilled.
Evidence: The hash table ahead of the shuffle took 101 MB for 436,000 rows on ten times sf0.1 and grows with the split; the tasks after the shuffle were fixed in number. Nothing spills yet at that size.
Fix: Write the typed tables in row groups of 4 MB and count them in splits of that size, with a shuffle partition for each split. The caller's session keeps its settings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1359 -> 1267 s, shuffle 1.04 -> 1.74 GB, spill 0.52 -> 0.00 GB, read 14.37 -> 14.48 GB, longest task 42 -> 12 s, peak JVM execution memory of a task 772 -> 185 MB; at 6 GB of input CPU 7486 -> 6079 s, shuffle 5.52 -> 11.10 GB, spill 4.37 -> 0.00 GB, read 88.27 -> 88.84 GB, longest task 59 -> 12 s, peak JVM execution memory of a task 772 -> 185 MB; with hot keys, at 1 GB of input CPU 1408 -> 1483 s, shuffle 1.11 -> 1.69 GB, spill 0.31 -> 0.00 GB, read 14.40 -> 14.49 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 772 -> 117 MB.

@@ -11,13 +11,23 @@ from creditloom.operators.columns import union_all
 from creditloom.operators.profiling import column_counts
 from creditloom.operators.validation import check_cards, check_ledger, check_loans
 from creditloom.plans.bank import Bank
-from creditloom.runtime import concurrently, map_concurrently
+from creditloom.runtime import (
+    concurrently,
+    default_settings,
+    map_concurrently,
+    parallelism,
+    separate_session,
+    small_table,
+)
 from creditloom.sources.bank_files import FILE_SCHEMAS, read_bank_file
 from creditloom.sources.ledger_lines import invalid_lines, valid_transactions
 from creditloom.sources.outputs import Outputs
 from creditloom.sources.tables import LEDGER_FIELDS
 from creditloom.streaming.deliveries import StoredLedger
 
+# A task that counts distinct values holds all that it reads, and in memory they take over ten times their stored size.
+COUNTED_BYTES_PER_TASK = 4 * 2**20
+
 
 def load_bank_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, tables: Iterable[str] = tuple(FILE_SCHEMAS)
@@ -26,12 +36,18 @@ def load_bank_files(
 
     Only the named ``tables`` need to be there. The output folder can serve as the input folder of the other jobs.
     """
-    outputs = Outputs(spark, output_dir)
+    counting = separate_session(spark, defaults={})
+    outputs = Outputs(counting, output_dir)
 
     def load(name: str) -> tuple[str, DataFrame]:
         return name, outputs.table(name, read_bank_file(spark, input_dir, name))
 
-    return column_counts(dict(map_concurrently(spark, load, tables)))
+    # No task can read less than a row group.
+    with default_settings(spark, {"parquet.block.size": str(COUNTED_BYTES_PER_TASK)}):
+        loaded = dict(map_concurrently(spark, load, tables))
+    _size_counting_tasks(counting, loaded.values())
+    counts = column_counts(loaded)
+    return small_table(spark, counts.collect(), counts.schema)
 
 
 def load_ledger_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,3 +95,11 @@ def refresh_account_features(
         stored.merge(lines)
         stored.refresh_features()
     return stored.features.read()
+
+
+def _size_counting_tasks(session: SparkSession, tables: Iterable[DataFrame]) -> None:
+    """Give larger tables more tasks instead of larger ones, before and after the shuffle, in their ``session``."""
+    session.conf.set("spark.sql.files.maxPartitionBytes", COUNTED_BYTES_PER_TASK)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", COUNTED_BYTES_PER_TASK)
+    splits = sum(rows.rdd.getNumPartitions() for rows in tables)
+    session.conf.set("spark.sql.shuffle.partitions", max(splits, parallelism(session)))

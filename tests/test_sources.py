@@ -87,6 +87,31 @@ def test_only_the_named_extracts_need_to_be_there(spark, tmp_path):
     assert {row.table_name for row in counts.collect()} == {"disp"}
 
 
+def test_counts_keep_repeated_rows_and_tell_odd_texts_apart(spark, tmp_path):
+    (tmp_path / "disp.csv").write_text("a;b;c;d\n1;2;;OWNER\n1;2;;OWNER\n;3;;owner\n4;3;; \n5;;;\n")
+    (tmp_path / "card_dev.csv").write_text("a;b;c;d\n")
+    before = spark.conf.getAll
+    counts = ingest.load_bank_files(spark, str(tmp_path), tables=["disp", "card_dev"])
+    disp = {"disp_id": (5, 1, 3), "client_id": (5, 1, 2), "account_id": (5, 5, 0), "disp_type": (5, 1, 3)}
+    assert {row.column_name: row[2:] for row in counts.collect() if row.table_name == "disp"} == disp
+    assert [row[2:] for row in counts.collect() if row.table_name == "card_dev"] == [(0, 0, 0)] * 4
+    assert counts.sparkSession is spark and spark.conf.getAll == before
+
+
+def test_a_larger_extract_is_counted_in_tasks_of_the_same_size(spark, settings, task_memory, monkeypatch, tmp_path):
+    monkeypatch.setattr(ingest, "COUNTED_BYTES_PER_TASK", 2**19)
+    settings({"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"})
+
+    def held_for(n):
+        (tmp_path / "disp.csv").write_text("a;b;c;d\n" + "".join(f"{i};{i};{i};OWNER\n" for i in range(n)))
+        counts = []
+        held = task_memory(lambda: counts.append(ingest.load_bank_files(spark, str(tmp_path), tables=["disp"])))
+        assert [row.distinct_values for row in counts[0].collect()] == [n, n, n, 1]
+        return held
+
+    assert held_for(1_000_000) < 1.2 * held_for(10)
+
+
 def test_broken_lines_are_rejected_with_a_reason(spark):
     # Made-up lines, all but the first three corrupted on purpose.
     reasons = {
